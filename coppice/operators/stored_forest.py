@@ -1,0 +1,98 @@
+"""Applying forests that are stored as tables of nodes.
+
+MLlib can't load trees it didn't write, and thousands of nested ``CASE`` branches are too large for
+generated code. So each task walks the trees for a whole Arrow batch at a time. Only the walk is done
+here; choosing rows, decoding and all grouping stay in Spark.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coppice.functions.numbers import all_finite
+from coppice.operators.tree_walk import Tree
+from coppice.runtime import small_table
+
+
+@dataclass(frozen=True)
+class StoredForest:
+    """A complete model of the registry: a class's code is its position in ``classes``."""
+
+    model_id: int
+    features: tuple[str, ...]
+    classes: tuple[str, ...]
+    trees: Sequence[Tree]
+
+    def with_probabilities(self, rows: DataFrame, required: Sequence[str]) -> DataFrame:
+        """Add ``probabilities`` in code order, null unless all ``required`` columns are finite."""
+        return rows.withColumn("probabilities", probabilities_by([self], F.lit(0), required))
+
+
+def probabilities_by(forests: Sequence[StoredForest], choice: Column, required: Sequence[str]) -> Column:
+    """The mean leaf shares of the forest at position ``choice``.
+
+    The result is null if ``choice`` is, or if one of the ``required`` columns is not finite. These must
+    include the features of all the forests.
+    """
+    trees_of = [forest.trees for forest in forests]
+    widths = np.array([len(forest.classes) for forest in forests] + [0])
+
+    @F.arrow_udf("array<double>")
+    def walk_trees(choices: pa.Array, *columns: pa.Array) -> pa.Array:
+        chosen = choices.to_numpy()
+        values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(required, columns, strict=True)}
+        means = np.zeros((len(chosen), widths.max()))
+        for position in np.unique(chosen[chosen >= 0]):
+            trees, rows = trees_of[position], np.flatnonzero(chosen == position)
+            own = {name: column[rows] for name, column in values.items()}
+            means[rows, : widths[position]] = sum(tree.leaf_shares(own, len(rows)) for tree in trees) / len(trees)
+        lengths = widths[chosen]
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        flat = means[np.arange(means.shape[1]) < lengths[:, None]]
+        return pa.ListArray.from_arrays(offsets, flat, mask=pa.array(chosen < 0))
+
+    usable = F.coalesce(F.when(all_finite(required), choice), F.lit(-1))
+    return walk_trees(usable, *[F.col(name).cast("double") for name in required])
+
+
+def accuracy_by_tree_count(table: DataFrame, label: str, model: StoredForest) -> DataFrame:
+    """For each forest made of a model's first trees: its correct rows, accuracy and changed predictions.
+
+    Every task adds up its own rows, so just one row per tree and task is shuffled.
+    """
+    schema = "num_trees int, num_rows bigint, correct bigint, changed bigint"
+    trees, num_classes = model.trees, len(model.classes)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(trees), 3), dtype=np.int64)
+        for batch in batches:
+            values = {name: batch[name].to_numpy() for name in batch.schema.names}
+            sums, before = np.zeros((batch.num_rows, num_classes)), None
+            for position, tree in enumerate(trees):
+                sums += tree.leaf_shares(values, batch.num_rows)
+                predicted = sums.argmax(axis=1)
+                changed = 0 if before is None else np.count_nonzero(predicted != before)
+                counts[position] += (batch.num_rows, np.count_nonzero(predicted == values["_code"]), changed)
+                before = predicted
+        num_trees = np.arange(1, len(trees) + 1, dtype=np.int32)
+        yield pa.record_batch([num_trees, *counts.T], names=["num_trees", "num_rows", "correct", "changed"])
+
+    code = F.zeroifnull(F.array_position(F.lit(list(model.classes)), F.col(label))) - 1
+    coded = table.select(*[F.col(name).cast("double") for name in model.features], code.alias("_code"))
+    zeros = small_table(table.sparkSession, [(count + 1, 0, 0, 0) for count in range(len(trees))], schema)
+    return (
+        coded.mapInArrow(tally, schema)
+        .unionByName(zeros)
+        .groupBy("num_trees")
+        .agg(
+            F.sum("correct").alias("correct"),
+            F.try_divide(F.sum("correct"), F.sum("num_rows")).alias("accuracy"),
+            F.sum("changed").alias("changed"),
+        )
+    )

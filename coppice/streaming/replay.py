@@ -1,0 +1,34 @@
+"""Feeding stored tables to a streaming job, with a stop and restart in between."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from coppice.sources.tables import read_table, stream_table
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    output_dir: str,
+    start: Callable[..., StreamingQuery],
+    arrivals: int = 2,
+) -> None:
+    """Deliver all rows of the named tables in ``arrivals`` parts, starting the job anew for each part.
+
+    ``start`` takes one stream per table and starts a query that stops when it has caught up. Rows are
+    dealt out by their place in the files, so old rows arrive late and copies of a row arrive apart. Parts
+    land in ``output_dir``, and one that is already there is not delivered again.
+    """
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    arrival_no = F.least(F.width_bucket(place, F.lit(-(2.0**63)), F.lit(2.0**63), arrivals), F.lit(arrivals))
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    for arrival in range(1, arrivals + 1):
+        for name, table in tables.items():
+            table.where(arrival_no == arrival).write.parquet(f"{output_dir}/landing/{name}/{arrival}", mode="ignore")
+        start(*[stream_table(spark, f"{output_dir}/landing/{name}", name) for name in names]).awaitTermination()
