@@ -1,0 +1,180 @@
+"""The command line. Every command exits with 0 if its checks passed and with 1 if one failed."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from coppice.operators.profile import class_distribution, profile_table
+from coppice.operators.quality import all_passed, clean_rows
+from coppice.operators.scoring import describe_model, score
+from coppice.plans import intake, release, serving, training
+from coppice.queries.catalog import jobs
+from coppice.runtime import pin, run_folder
+from coppice.session import build_session
+from coppice.sources.model_store import has_model, load_model
+from coppice.sources.sinks import store
+from coppice.sources.tables import read_first, stream_table
+from coppice.spec import FLOWERS, ForestSettings, Gate, SplitSettings, TableSpec
+from coppice.streaming.requests import start_service
+
+_SHOWN_ROWS = 50
+
+
+def _spec(args: Namespace) -> TableSpec:
+    classes = tuple(args.classes) if args.classes else None
+    return TableSpec(tuple(args.features), args.label, tuple(args.key), classes, args.minimum)
+
+
+def _forest(args: Namespace) -> ForestSettings:
+    return ForestSettings(args.trees, args.depth, args.bins, args.seed)
+
+
+def _evaluation(args: Namespace) -> tuple[SplitSettings, ForestSettings, Gate]:
+    return SplitSettings(args.test_share, args.seed), _forest(args), Gate(args.min_accuracy)
+
+
+def _training_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return pin(clean_rows(read_first(spark, args.table), _spec(args)))
+
+
+def _show(result: DataFrame) -> bool:
+    """Print the start of a result. If it is a report, tell whether everything in it passed."""
+    result.show(_SHOWN_ROWS, truncate=80)
+    return "passed" not in result.columns or all_passed(result)
+
+
+def _validate(spark: SparkSession, args: Namespace) -> bool:
+    """Run the data checks on a labelled table."""
+    return _show(pin(intake.validate_source(spark, args.table, _spec(args), args.rows)))
+
+
+def _profile(spark: SparkSession, args: Namespace) -> bool:
+    """Show a labelled table's shape and class distribution."""
+    table = read_first(spark, args.table)
+    return _show(profile_table(table, args.label)) and _show(class_distribution(table, args.label).sort("size_rank"))
+
+
+def _evaluate(spark: SparkSession, args: Namespace) -> bool:
+    """Measure hold-out accuracy, write metrics.csv and apply the gate to it."""
+    return _show(release.evaluate_and_gate(_training_rows(spark, args), _spec(args), args.output, *_evaluation(args)))
+
+
+def _train(spark: SparkSession, args: Namespace) -> bool:
+    """Fit a forest on all clean rows and save it."""
+    model = training.train_and_save(_training_rows(spark, args), _spec(args), args.model, _forest(args))
+    return _show(describe_model(spark, model))
+
+
+def _release(spark: SparkSession, args: Namespace) -> bool:
+    """Save a new model only if the table passes the data checks and the forest the gate."""
+    outcome = release.release(read_first(spark, args.table), _spec(args), args.model, args.output, *_evaluation(args))
+    print(outcome)
+    return outcome.released
+
+
+def _health(spark: SparkSession, args: Namespace) -> bool:
+    """Tell whether a model can be served, and with which features and classes."""
+    model = load_model(spark, args.model) if has_model(spark, args.model) else None
+    return _show(describe_model(spark, model)) and model is not None
+
+
+def _score(spark: SparkSession, args: Namespace) -> bool:
+    """Add a saved model's predictions to a table."""
+    scored = score(read_first(spark, args.table), load_model(spark, args.model))
+    return _show(store(scored, f"{args.output}/scored"))
+
+
+def _serve(spark: SparkSession, args: Namespace) -> bool:
+    """Answer captured requests, once or as a stream; train first if there is no model yet."""
+    spec = _spec(args)
+    model = training.load_or_train(spark, args.model, lambda: _training_rows(spark, args), spec, _forest(args)).model
+    if args.stream:
+        calls = stream_table(spark, args.calls, "score_requests")
+        start_service(calls, model, spec, args.output, args.interval).awaitTermination()
+        return True
+    answered = serving.serve(spark.read.parquet(args.calls), model, spec, args.output)
+    return _show(answered.groupBy("endpoint", "outcome").count())
+
+
+def _run(spark: SparkSession, args: Namespace) -> bool:
+    """Run a ready-made job on a data folder and store its result."""
+    job, output = jobs()[args.job], run_folder(spark, args.output)
+    writes = {"output_dir": output} if "output_dir" in inspect.signature(job).parameters else {}
+    print(f"writing to {output}")
+    return _show(store(job(spark, args.data, **writes), f"{output}/results/{args.job}"))
+
+
+def _shared_options() -> dict[str, ArgumentParser]:
+    groups = {name: ArgumentParser(add_help=False) for name in ("table", "spec", "forest", "gate", "model", "output")}
+    groups["table"].add_argument("table", nargs="+", help="CSV or *.parquet paths; the first that exists is read")
+    groups["model"].add_argument("--model", required=True, help="the model folder")
+    groups["output"].add_argument("--output", required=True, help="the folder for results")
+
+    spec = groups["spec"].add_argument
+    spec("--features", nargs="+", default=FLOWERS.features, help="the numeric input columns")
+    spec("--label", default=FLOWERS.label, help="the class column")
+    spec("--key", nargs="+", default=(), help="columns that identify a row, if any")
+    spec("--classes", nargs="+", help="the expected labels; any by default")
+    spec("--minimum", type=float, help="the least allowed feature value; none by default")
+
+    forest = groups["forest"].add_argument
+    forest("--trees", type=int, default=ForestSettings.num_trees, help="the number of trees")
+    forest("--depth", type=int, default=ForestSettings.max_depth, help="the greatest depth of a tree, up to 30")
+    forest("--bins", type=int, default=ForestSettings.max_bins, help="the bins per feature")
+    forest("--seed", type=int, default=ForestSettings.seed, help="the seed of the split and the forest")
+
+    gate = groups["gate"].add_argument
+    gate("--test-share", type=float, default=SplitSettings.test_share, help="the share of rows to hold out")
+    gate("--min-accuracy", type=float, default=Gate.min_accuracy, help="the accuracy that passes")
+    return groups
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="coppice", description=__doc__)
+    parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or this machine")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    commands, shared = parser.add_subparsers(required=True, dest="command"), _shared_options()
+
+    def command(name: str, handler, *options: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=handler.__doc__, parents=[shared[option] for option in options])
+        added.set_defaults(handler=handler)
+        return added
+
+    command("validate", _validate, "table", "spec").add_argument("--rows", type=int, help="the expected row count")
+    command("profile", _profile, "table", "spec")
+    command("evaluate", _evaluate, "table", "spec", "forest", "gate", "output")
+    command("train", _train, "table", "spec", "forest", "model")
+    command("release", _release, "table", "spec", "forest", "gate", "model", "output")
+    command("health", _health, "model")
+    command("score", _score, "table", "model", "output")
+
+    serve = command("serve", _serve, "spec", "forest", "model", "output").add_argument
+    serve("calls", help="Parquet files of captured calls")
+    serve("--table", nargs="+", default=(), help="where to look for training data if there is no model")
+    serve("--stream", action="store_true", help="handle only the files that have landed since the last run")
+    serve("--interval", help="with --stream, keep running and look for files this often, as in '10 seconds'")
+
+    run = command("run", _run).add_argument
+    run("job", choices=jobs(), metavar="job", help="one of those listed by the command 'jobs'")
+    run("--data", required=True, help="the data folder")
+    run("--output", help="the folder for results; by default a new one under spark.checkpoint.dir")
+    commands.add_parser("jobs", help="List the ready-made jobs.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or a new one, and return its exit status."""
+    args = _parser().parse_args(argv)
+    if args.command == "jobs":
+        for name, job in jobs().items():
+            print(f"{name:28}{job.__doc__.splitlines()[0]}")
+        return 0
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("coppice").setLevel(logging.INFO)
+    spark = spark or build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    return 0 if args.handler(spark, args) else 1

@@ -56,6 +56,14 @@ def read_object(text: Column, schema: StructType) -> Column:
     )
 
 
+def read_objects(text: Column, schema: StructType) -> Column:
+    """Like :func:`read_object` for an array, which may hold only objects and nulls."""
+    return let(
+        _read_whole(text, '[{"end":"end"}]', ArrayType(_tagged_schema(schema).add("end", StringType()))),
+        lambda read: F.when(F.get(F.get(read, 1), 0)["end"] == "end", F.get(read, 0)),
+    )
+
+
 def elements(value: Column) -> Column:
     """The tagged elements of a tagged value, or null if it is no array."""
     return F.when(value.startswith("["), F.from_json(value, "array<string>"))
@@ -86,13 +94,14 @@ def as_string(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A tagged value as a double if it is a JSON number, else null."""
     # Spark prints a number beyond the range of a double as "Infinity", quotes included.
-    return F.when(~value.startswith(_TAG), F.btrim(value, F.lit('"')).try_cast("double"))
+    other_type = F.ascii(value).isin([ord(start) for start in (_TAG, "[", "{", "t", "f")])
+    return F.when(~other_type, F.btrim(value, F.lit('"')).cast("double"))
 
 
 def as_whole_number(value: Column) -> Column:
     """A tagged value as a bigint if it is a whole JSON number, else null."""
     number = as_number(value)
-    return F.coalesce(value.try_cast("bigint"), F.when(number % 1 == 0, number.try_cast("bigint")))
+    return F.when(number % 1 == 0, F.coalesce(value.try_cast("bigint"), number.try_cast("bigint")))
 
 
 def as_boolean(value: Column) -> Column:

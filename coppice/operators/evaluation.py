@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from coppice.functions.numbers import holds
 from coppice.operators.quality import is_clean
-from coppice.operators.scoring import Classifier, score, score_with_each
-from coppice.operators.stored_forest import StoredForest
+from coppice.operators.forest import Forest
+from coppice.operators.scoring import score, score_with_each
+from coppice.operators.forest import Forest
 from coppice.runtime import small_table
 from coppice.spec import Gate, TableSpec
 
@@ -38,7 +39,7 @@ def is_golden_answer(label: str, gate: Gate) -> Column:
     return is_correct(label) & (F.col("confidence") > gate.golden_confidence)
 
 
-def gated_accuracy(table: DataFrame, spec: TableSpec, model: Classifier, group: str, gate: Gate = Gate()) -> DataFrame:
+def gated_accuracy(table: DataFrame, spec: TableSpec, model: Forest, group: str, gate: Gate = Gate()) -> DataFrame:
     """Per group of a table or stream: its rows, and the model's accuracy on the clean ones."""
     scored = score(table.withColumn("_clean", is_clean(spec)), model, spec.features)
     clean, correct = F.count_if("_clean"), F.count_if(F.col("_clean") & is_correct(spec.label))
@@ -85,7 +86,7 @@ def calibration(scored: DataFrame, label: str, num_bands: int = 10) -> DataFrame
     )
 
 
-def _class_tallies(table: DataFrame, spec: TableSpec, models: Sequence[StoredForest]) -> DataFrame:
+def _class_tallies(table: DataFrame, spec: TableSpec, models: Sequence[Forest]) -> DataFrame:
     """``support``, ``predicted_rows`` and ``correct`` per model and class, with all expected classes."""
     pairs = score_with_each(table, models, spec.features).groupBy("model_id", spec.label, "prediction").count()
     rows, zero = F.col("count"), F.lit(0).cast("bigint")
@@ -101,7 +102,7 @@ def _class_tallies(table: DataFrame, spec: TableSpec, models: Sequence[StoredFor
     )
 
 
-def per_class_report(table: DataFrame, spec: TableSpec, models: Sequence[StoredForest]) -> DataFrame:
+def per_class_report(table: DataFrame, spec: TableSpec, models: Sequence[Forest]) -> DataFrame:
     """Precision, recall and F1 of every model for every expected class; 0 where undefined."""
     correct, support, predicted = F.col("correct"), F.col("support"), F.col("predicted_rows")
     scores = {
@@ -113,7 +114,7 @@ def per_class_report(table: DataFrame, spec: TableSpec, models: Sequence[StoredF
     return tallies.withColumns({name: F.zeroifnull(value) for name, value in scores.items()})
 
 
-def model_metrics(table: DataFrame, spec: TableSpec, models: Sequence[StoredForest], gate: Gate = Gate()) -> DataFrame:
+def model_metrics(table: DataFrame, spec: TableSpec, models: Sequence[Forest], gate: Gate = Gate()) -> DataFrame:
     """The four metrics of every model on one table, and whether it passes the gate."""
     widths = [F.lit(value) for model in models for value in (model.model_id, len(model.features))]
     totals = _class_tallies(table, spec, models).groupBy("model_id").agg(
@@ -127,7 +128,7 @@ def model_metrics(table: DataFrame, spec: TableSpec, models: Sequence[StoredFore
 
 
 def check_golden_rows(
-    golden: DataFrame, spec: TableSpec, models: Sequence[StoredForest], gate: Gate = Gate()
+    golden: DataFrame, spec: TableSpec, models: Sequence[Forest], gate: Gate = Gate()
 ) -> DataFrame:
     """Every model's answer for every golden row, and whether it is right and confident enough."""
     return score_with_each(golden, models, spec.features).select(

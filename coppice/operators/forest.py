@@ -1,182 +1,130 @@
-"""Fitting a random forest with MLlib: Gini splits, bootstrap samples and sqrt(p) features per split."""
+"""A forest in the form in which it is applied, whether it was just fitted or comes from the registry.
+
+Each task walks the trees for a whole Arrow batch at a time. MLlib can't load trees it didn't write and
+walks its own row by row, several times slower; thousands of nested ``CASE`` branches are too large for
+generated code. Only the walk is done in Python: choosing rows, decoding and grouping stay in Spark.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from coppice.functions.numbers import all_finite
-from coppice.operators.labels import class_sizes, select_features
-from coppice.runtime import pin, small_table
-from coppice.spec import ForestSettings, TableSpec
-
-# Larger tables are condensed to weighted points before the trees are grown.
-MAX_UNCONDENSED_ROWS = 200_000
+from coppice.operators.labels import class_code
+from coppice.operators.tree_walk import Tree
+from coppice.runtime import small_table
 
-_GRID_SAMPLE_ROWS = 20_000
-_MAX_POINTS_PER_TASK = 250_000
+# Forests are sent to every task, so their size is checked before they are fetched.
+MAX_NODES = 5_000_000
 
 
-@dataclass(frozen=True)
-class FittedForest:
-    """An MLlib forest together with its label dictionary: a class's code is its position in ``classes``."""
+@dataclass(frozen=True, eq=False)
+class Forest:
+    """Trees and their label dictionary: a class's code is its position in ``classes``."""
 
     features: tuple[str, ...]
     classes: tuple
-    training_rows: int
-    forest: RandomForestClassificationModel
-
-    @property
-    def num_trees(self) -> int:
-        """The number of trees."""
-        return len(self.forest.treeWeights)
-
-    @property
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the decrease in Gini impurity, averaged over the trees."""
-        return dict(zip(self.features, self.forest.featureImportances.toArray().tolist(), strict=True))
-
-    def with_probabilities(self, rows: DataFrame, required: Sequence[str]) -> DataFrame:
-        """Add ``probabilities`` in code order, null unless all ``required`` columns are finite."""
-        values = F.array(*[F.zeroifnull(F.col(name).cast("double")) for name in self.features])
-        applied = self.forest.transform(rows.withColumn("_features", array_to_vector(values)))
-        probabilities = F.when(all_finite(required), vector_to_array(F.col("_probability")))
-        return applied.withColumn("probabilities", probabilities).drop("_features", "_votes", "_probability", "_prediction")
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Coded and weighted points in a fixed order, on which any number of forests can be fitted."""
-
-    features: tuple[str, ...]
-    classes: tuple
-    num_rows: int
-    points: DataFrame
-
-    def fit(self, settings: ForestSettings) -> FittedForest:
-        """Grow one forest."""
-        estimator = RandomForestClassifier(
-            featuresCol="_features",
-            labelCol="_code",
-            weightCol="_weight",
-            rawPredictionCol="_votes",
-            probabilityCol="_probability",
-            predictionCol="_prediction",
-            numTrees=settings.num_trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-        )
-        return FittedForest(self.features, self.classes, self.num_rows, estimator.fit(self.points))
-
-
-def _value_grids(table: DataFrame, spec: TableSpec, num_rows: int, settings: ForestSettings) -> list[np.ndarray]:
-    """For each feature, at most ``max_bins`` values that cover it evenly.
-
-    As in MLlib they are quantiles of a sample, here one drawn by hash so that it can be repeated.
-    """
-    population = table if spec.key else pin(table.distinct())
-    size = num_rows if spec.key else population.count()
-    draw = F.pmod(F.xxhash64(F.lit(f"grid:{settings.seed}"), *(spec.key or spec.columns)), F.lit(size))
-    sample = population.where(draw < _GRID_SAMPLE_ROWS).select(*spec.features).limit(2 * _GRID_SAMPLE_ROWS)
-    levels = (np.arange(settings.max_bins) + 0.5) / settings.max_bins
-    grids = []
-    for column in sample.toArrow().columns:
-        values = column.to_numpy()
-        few = len(np.unique(values)) <= settings.max_bins
-        grids.append(np.unique(values if few else np.quantile(values, levels, method="nearest")))
-    return grids
-
-
-def _condense(coded: DataFrame, features: Sequence[str], grids: Sequence[np.ndarray], block_rows: int) -> DataFrame:
-    """Merge rows that no split can tell apart into points weighing at most ``block_rows`` rows.
-
-    Trees split only halfway between grid values, so moving each value to its nearest one changes no
-    split's class counts. Every row keeps its weight; the bootstrap draws blocks instead of single rows.
-    This takes one aggregation, whereas growing visits every point once per tree and level.
+    trees: Sequence[Tree]
+    model_id: int | None = None
+
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table, features: Sequence[str], classes: Sequence, model_id: int | None = None) -> Forest:
+        """Assemble a forest from one row per node.
+
+        Every node has ``tree_id`` and ``node_no``, from 0 at the root. A split has ``measure``,
+        ``threshold``, ``low_node`` and ``high_node``; a leaf has only ``shares``, one per class.
+        """
+        nodes = nodes.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
+        is_leaf, own = nodes["measure"].is_null(), nodes["node_no"]
+        features = tuple(dict.fromkeys([*features, *nodes["measure"].drop_null().unique().to_pylist()]))
+        shares = np.zeros((len(nodes), len(classes)))
+        shares[is_leaf.to_numpy()] = pc.list_flatten(nodes["shares"].filter(is_leaf)).to_numpy().reshape(-1, len(classes))
+        columns = [
+            pc.index_in(nodes["measure"], pa.array(features, pa.string())).fill_null(0).to_numpy().astype(np.intp),
+            nodes["threshold"].fill_null(0.0).to_numpy(),
+            np.column_stack([pc.if_else(is_leaf, own, nodes[side]) for side in ("low_node", "high_node")]).astype(np.intp),
+            shares,
+        ]
+        roots = np.flatnonzero(own.to_numpy() == 0)[1:]
+        per_tree = zip(*(np.split(column, roots) for column in columns), strict=True)
+        return cls(features, tuple(classes), [Tree(*arrays, _depth(arrays[2])) for arrays in per_tree], model_id)
+
+
+def _depth(children: np.ndarray) -> int:
+    level = np.array([0])
+    for depth in range(len(children)):
+        level = children[level[children[level, 0] != level]].ravel()
+        if not len(level):
+            return depth
+    raise ValueError("the nodes don't form a tree")
+
+
+def probabilities_by(forests: Sequence[Forest], choice: Column, required: Sequence[str]) -> Column:
+    """The mean leaf shares of the forest at position ``choice``.
+
+    The result is null if ``choice`` is, or if one of the ``required`` columns is not finite. These must
+    include the features of all the forests.
     """
-    bins = [f"_bin_{position}" for position in range(len(features))]
-    edges = [np.nextafter(grid[:-1] / 2 + grid[1:] / 2, math.inf).tolist() or [0.0] for grid in grids]
-    binner = Bucketizer(
-        splitsArray=[[-math.inf, *inner, math.inf] for inner in edges], inputCols=list(features), outputCols=bins
-    )
-    cells = binner.transform(coded).groupBy(*bins, "_code").agg(F.count("*").alias("_rows"))
-    blocks = F.ceil(F.col("_rows") / block_rows)
-    snapped = [
-        F.lit(grid.tolist())[F.least(F.col(column).cast("int"), F.lit(len(grid) - 1))].alias(name)
-        for name, column, grid in zip(features, bins, grids, strict=True)
-    ]
-    return cells.select(
-        *snapped, "_code", (F.col("_rows") / blocks).alias("_weight"), F.explode(F.sequence(F.lit(1), blocks))
-    )
-
-
-def _num_tasks(num_points: int) -> int:
-    """Balance the work per task against the histograms that every task has to send."""
-    balanced = 2 ** max(0, round(math.log2(num_points / 500) / 2))
-    return max(balanced, math.ceil(num_points / _MAX_POINTS_PER_TASK))
-
-
-def prepare_training(
-    table: DataFrame,
-    spec: TableSpec,
-    settings: ForestSettings = ForestSettings(),
-    classes: Sequence | None = None,
-    max_uncondensed_rows: int = MAX_UNCONDENSED_ROWS,
-) -> TrainingSet:
-    """Code the labels and lay the rows out for fitting. All rows must be labelled and finite.
-
-    ``classes`` fixes the label dictionary, for instance to that of the table before it was split. By
-    default it holds the table's own labels in sorted order.
-
-    MLlib draws bootstrap weights by partition and position. Both are made to depend on the rows alone,
-    so equal tables give equal forests on any cluster, and a lost executor doesn't change the sample.
+    trees_of = [forest.trees for forest in forests]
+    inputs_of = [[required.index(name) for name in forest.features] for forest in forests]
+    widths = np.array([len(forest.classes) for forest in forests] + [0])
+
+    @F.arrow_udf("array<double>")
+    def walk_trees(choices: pa.Array, *columns: pa.Array) -> pa.Array:
+        chosen, values = choices.to_numpy(), np.column_stack(columns)
+        means = np.zeros((len(chosen), widths.max()))
+        for position in np.unique(chosen[chosen >= 0]):
+            trees, rows = trees_of[position], np.flatnonzero(chosen == position)
+            own = values[np.ix_(rows, inputs_of[position])]
+            means[rows, : widths[position]] = sum(tree.leaf_shares(own) for tree in trees) / len(trees)
+        lengths = widths[chosen]
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        flat = means[np.arange(means.shape[1]) < lengths[:, None]]
+        return pa.ListArray.from_arrays(offsets, flat, mask=pa.array(chosen < 0))
+
+    usable = F.coalesce(F.when(all_finite(required), choice), F.lit(-1))
+    return walk_trees(usable, *[F.col(name).cast("double") for name in required])
+
+
+def accuracy_by_tree_count(table: DataFrame, label: str, model: Forest) -> DataFrame:
+    """For each forest made of a model's first trees: its correct rows, accuracy and changed predictions.
+
+    Every task adds up its own rows, so just one row per tree and task is shuffled.
     """
-    table = select_features(table, spec)
-    sizes = {label: size for (label,), size in class_sizes(table, [spec.label]).items()}
-    classes = tuple(sizes if classes is None else classes)
-    if not sizes:
-        raise ValueError("there are no rows to train on")
-    if unknown := sizes.keys() - set(classes):
-        raise ValueError(f"the label dictionary lacks {sorted(unknown)}")
-    num_rows = num_points = sum(sizes.values())
-
-    schema = table.select(spec.label).schema.toNullable().add("_code", DoubleType())
-    codes = small_table(table.sparkSession, [(label, code) for code, label in enumerate(classes)], schema)
-    table = table.where(F.assert_true(all_finite(spec.features), "training features must be finite").isNull())
-    points = table.join(F.broadcast(codes), spec.label).select(*spec.features, "_code", F.lit(1.0).alias("_weight"))
-    if num_rows > max_uncondensed_rows:
-        grids = _value_grids(table, spec, num_rows, settings)
-        points = pin(_condense(points, spec.features, grids, math.ceil(num_rows / max_uncondensed_rows)))
-        num_points = points.count()
-
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    laid_out = (
-        points.repartition(_num_tasks(num_points), *points.columns)
-        .sortWithinPartitions(*points.columns)
-        .select(
-            array_to_vector(F.array(*spec.features)).alias("_features"),
-            F.col("_code").alias("_code", metadata=nominal),
-            "_weight",
+    schema = "num_trees int, num_rows bigint, correct bigint, changed bigint"
+    trees = model.trees
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(trees), 3), dtype=np.int64)
+        for batch in batches:
+            values, codes = np.column_stack(batch.columns[:-1]), batch["_code"].to_numpy()
+            sums, before = 0, None
+            for position, tree in enumerate(trees):
+                sums += tree.leaf_shares(values)
+                predicted = sums.argmax(axis=1)
+                changed = 0 if before is None else np.count_nonzero(predicted != before)
+                counts[position] += (batch.num_rows, np.count_nonzero(predicted == codes), changed)
+                before = predicted
+        num_trees = np.arange(1, len(trees) + 1, dtype=np.int32)
+        yield pa.record_batch([num_trees, *counts.T], names=["num_trees", "num_rows", "correct", "changed"])
+
+    code = F.coalesce(class_code(model.classes, label), F.lit(-1))
+    coded = table.select(*[F.col(name).cast("double") for name in model.features], code.alias("_code"))
+    zeros = small_table(table.sparkSession, [(count + 1, 0, 0, 0) for count in range(len(trees))], schema)
+    return (
+        coded.mapInArrow(tally, schema)
+        .unionByName(zeros)
+        .groupBy("num_trees")
+        .agg(
+            F.sum("correct").alias("correct"),
+            F.try_divide(F.sum("correct"), F.sum("num_rows")).alias("accuracy"),
+            F.sum("changed").alias("changed"),
         )
     )
-    return TrainingSet(spec.features, classes, num_rows, pin(laid_out))
-
-
-def fit_forest(
-    table: DataFrame, spec: TableSpec, settings: ForestSettings = ForestSettings(), classes: Sequence | None = None
-) -> FittedForest:
-    """Fit one forest on all rows of a table."""
-    return prepare_training(table, spec, settings, classes).fit(settings)

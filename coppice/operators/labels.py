@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_finite
@@ -39,6 +39,11 @@ def class_sizes(table: DataFrame, columns: Sequence[str]) -> dict[tuple, int]:
     return dict(sorted(sizes.items()))
 
 
+def class_code(classes: Sequence, label: str) -> Column:
+    """The position of each row's label in a model's few ``classes``, or null."""
+    return (F.nullif(F.array_position(F.lit(list(classes)), F.col(label)), F.lit(0)) - 1).cast("int")
+
+
 def label_dictionary(table: DataFrame, label: str) -> DataFrame:
     """``(class_code, label)`` for every distinct non-null label, however many there are."""
     labels = table.select(F.col(label).alias("label")).dropna().distinct()

@@ -7,17 +7,18 @@ is NaN or infinite; otherwise ``ok``. One bad record decides for its whole batch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from coppice.functions import json_text
 from coppice.functions.arrays import let
 from coppice.functions.numbers import all_of, is_finite, parse_float
-from coppice.operators.scoring import Classifier, score
+from coppice.operators.forest import Forest
+from coppice.operators.scoring import score
 from coppice.runtime import with_fields
 
 SINGLE, BATCH = "/predict", "/predict_batch"
@@ -27,6 +28,9 @@ OK, REJECTED, FAILED = "ok", "rejected", "failed"
 # The record_no of a fault that lies in the payload as a whole.
 WHOLE_PAYLOAD = -1
 
+# Every field's value starts like a number, and the only closing bracket comes last, so nothing can trail.
+_ONLY_NUMBERS = r"\A\[(?:[^\]:]++|:\s*+[-0-9])*+\]\z"
+
 
 def is_single() -> Column:
     """Whether a request carries one record rather than a batch."""
@@ -38,54 +42,68 @@ def has_outcome(*outcomes: str) -> Column:
     return F.col("outcome").isin(*outcomes)
 
 
-def _parsed(records: Column, faults: Column, outcome: Column) -> Column:
-    return F.struct(records.alias("records"), faults.alias("faults"), outcome.alias("outcome"))
+def _as_list() -> Column:
+    """The payload as a JSON array of records, so that both endpoints are read alike."""
+    return F.when(is_single(), F.concat(F.lit("["), "payload", F.lit("]"))).otherwise(F.col("payload"))
 
 
-def _fault(record_no: Column, field_name: Column, reason: Column) -> Column:
-    return F.struct(record_no.alias("record_no"), field_name.alias("field_name"), reason.alias("reason"))
+def _every_value(records: Column, features: Sequence[str], rule: Callable[[Column], Column]) -> Column:
+    right_length = ~is_single() | (F.size(records) == 1)
+    return right_length & F.forall(records, lambda record: all_of(rule(record[name]) for name in features))
 
 
-def _all_finite(records: Column, features: Sequence[str]) -> Column:
-    return F.forall(records, lambda record: all_of(is_finite(record[name]) for name in features))
+def _parsed(records: Column, outcome: str) -> Column:
+    return F.struct(records.alias("records"), F.lit(outcome).alias("outcome"))
 
 
 def _parse_plain(features: Sequence[str]) -> Column:
-    """Read the usual payload, which holds only finite JSON numbers, in one pass; null for any other."""
-    listed = F.when(is_single(), F.concat(F.lit("["), "payload", F.lit("]"))).otherwise(F.col("payload"))
+    """Read the usual payload, which holds only finite JSON numbers, without conversions; null for any other."""
     record = StructType([StructField(name, DoubleType()) for name in features])
-    schema = StructType().add("records", ArrayType(record)).add("unread", StringType())
-    options = {**json_text.STANDARD_JSON, "columnNameOfCorruptRecord": "unread"}
-
-    def accept(read: Column) -> Column:
-        records = read["records"]
-        whole = read["unread"].isNull() & (~is_single() | (F.size(records) == 1))
-        return F.when(whole & _all_finite(records, features), _parsed(records, F.array(), F.lit(OK)))
-
-    # If the only closing bracket comes last, nothing can follow the list unnoticed.
     return F.when(
-        listed.rlike(r"\A\[[^\]]*+\]\z"),
-        let(F.from_json(F.concat(F.lit('{"records":'), listed, F.lit("}")), schema, options), accept),
+        _as_list().rlike(_ONLY_NUMBERS),
+        let(
+            F.from_json(_as_list(), ArrayType(record), json_text.STANDARD_JSON),
+            lambda records: F.when(_every_value(records, features, is_finite), _parsed(records, OK)),
+        ),
     )
 
 
 def _to_float(value: Column) -> Column:
     return F.coalesce(
-        json_text.as_boolean(value).cast("double"), json_text.as_number(value), parse_float(json_text.as_string(value))
+        json_text.as_number(value), json_text.as_boolean(value).cast("double"), parse_float(json_text.as_string(value))
     )
 
 
 def _parse_any(features: Sequence[str]) -> Column:
-    """Read any payload level by level, converting what can be converted and naming every fault."""
-    names = F.lit(list(features))
+    """Read any payload, converting booleans and numeric strings."""
+
+    def convert(found: Column) -> Column:
+        return F.struct(*[_to_float(json_text.field(found, name)).alias(name) for name in features])
 
-    def field_values(element: Column) -> Column:
-        return let(
-            json_text.fields(element, features),
-            lambda found: F.when(found.isNotNull(), F.array(*[json_text.field(found, name) for name in features])),
+    def conclude(records: Column) -> Column:
+        return (
+            F.when(_every_value(records, features, is_finite), _parsed(records, OK))
+            .when(_every_value(records, features, F.isnotnull), _parsed(records, FAILED))
+            .otherwise(_parsed(F.lit(None), REJECTED))
         )
 
-    def judge_record(element: Column, record_no: Column) -> Column:
+    return let(F.transform(json_text.read_objects(_as_list(), json_text.text_fields(features)), convert), conclude)
+
+
+@cache
+def _parse_payload(features: tuple[str, ...]) -> Column:
+    return F.coalesce(_parse_plain(features), _parse_any(features))
+
+
+def _fault(record_no: Column, field_name: Column, reason: Column) -> Column:
+    return F.struct(record_no.alias("record_no"), field_name.alias("field_name"), reason.alias("reason"))
+
+
+@cache
+def _diagnosis(features: tuple[str, ...]) -> Column:
+    """Take a rejected payload apart level by level, to count its elements and name every fault."""
+
+    def record_faults(element: Column, record_no: Column) -> Column:
         def field_fault(value: Column, name: Column) -> Column:
             reason = (
                 F.when(value.isNotNull(), "not_number")
@@ -94,50 +112,45 @@ def _parse_any(features: Sequence[str]) -> Column:
             )
             return F.when(_to_float(value).isNull(), _fault(record_no, name, reason))
 
-        def judge(values: Column) -> Column:
-            record = let(
-                F.transform(values, _to_float),
-                lambda floats: F.struct(*[floats[index].alias(name) for index, name in enumerate(features)]),
-            )
-            faults = F.coalesce(
-                F.array_compact(F.zip_with(values, names, field_fault)),
-                F.array(_fault(record_no, F.lit(""), F.lit("not_object"))),
-            )
-            return F.struct(record.alias("record"), faults.alias("faults"))
+        def judge(found: Column) -> Column:
+            values = F.array(*[json_text.field(found, name) for name in features])
+            no_object = F.array(_fault(record_no, F.lit(""), F.lit("not_object")))
+            return F.when(found.isNull(), no_object).otherwise(F.zip_with(values, F.lit(list(features)), field_fault))
 
-        return let(field_values(element), judge)
+        return let(json_text.fields(element, features), judge)
 
     def judge_document(document: Column) -> Column:
         reason = F.when(document.isNull(), "no_json").otherwise("not_array")
         wrong_shape = F.array(_fault(F.lit(WHOLE_PAYLOAD), F.lit(""), reason))
 
-        def conclude(judged: Column) -> Column:
-            records, faults = judged["record"], F.coalesce(F.flatten(judged["faults"]), wrong_shape)
-            outcome = F.when(F.size(faults) > 0, REJECTED).when(_all_finite(records, features), OK).otherwise(FAILED)
-            return _parsed(records, faults, outcome)
+        def conclude(elements: Column) -> Column:
+            faults = F.coalesce(F.array_compact(F.flatten(F.transform(elements, record_faults))), wrong_shape)
+            return F.struct(F.array_size(elements).alias("num_records"), faults.alias("faults"))
 
-        elements = F.when(is_single(), document).otherwise(json_text.elements(document[0]))
-        return let(F.transform(elements, judge_record), conclude)
+        return let(F.when(is_single(), document).otherwise(json_text.elements(document[0])), conclude)
 
-    return let(json_text.read_document(F.col("payload")), judge_document)
-
-
-@cache
-def _parse_payload(features: tuple[str, ...]) -> Column:
-    return F.coalesce(_parse_plain(features), _parse_any(features))
+    faultless = F.struct(F.array_size("records").alias("num_records"), F.array().alias("faults"))
+    document = json_text.read_document(F.col("payload"))
+    return F.when(has_outcome(REJECTED), let(document, judge_document)).otherwise(faultless)
 
 
 def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``records``, ``faults`` and ``outcome`` to a table or stream of requests.
+    """Add ``outcome`` and ``records``, one struct of features per record, to a table or stream of requests.
 
-    ``records`` has one struct of features per element of the payload, null where a value is unusable,
-    and is null itself if the payload has the wrong shape. ``faults`` lists ``(record_no, field_name,
-    reason)`` for everything that rejects the request. Only requests that aren't ok keep their ``payload``.
+    A rejected request has null ``records``. Only requests that aren't ok keep their ``payload``.
     """
     parsed = with_fields(requests, _parse_payload(tuple(features)))
     return parsed.withColumn("payload", F.when(~has_outcome(OK), F.col("payload")))
 
 
+def with_faults(parsed: DataFrame) -> DataFrame:
+    """Add ``faults``, a list of ``(record_no, field_name, reason)`` that is empty unless the request is rejected.
+
+    ``num_records`` is added too: the payload's elements of any kind, or null if it has the wrong shape.
+    """
+    return with_fields(parsed, _diagnosis(tuple(parsed.schema["records"].dataType.elementType.names)))
+
+
 def parse_requests(calls: DataFrame, features: Sequence[str], endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
     """One parsed row per request to these endpoints, however often its call was captured.
 
@@ -167,15 +180,15 @@ def single_records(parsed: DataFrame) -> DataFrame:
 
 def list_faults(parsed: DataFrame) -> DataFrame:
     """One row per fault of every rejected request."""
-    return parsed.select("request_id", F.inline("faults"))
+    return with_faults(parsed.where(has_outcome(REJECTED))).select("request_id", F.inline("faults"))
 
 
 def batch_verdicts(parsed: DataFrame) -> DataFrame:
     """For every batch its size, how many records are invalid and which is the first, and its outcome."""
-    invalid = F.when(F.col("records").isNotNull(), F.array_distinct("faults.record_no"))
-    return parsed.where(~is_single()).select(
+    invalid = F.when(F.col("num_records").isNotNull(), F.array_distinct("faults.record_no"))
+    return with_faults(parsed.where(~is_single())).select(
         "request_id",
-        F.array_size("records").alias("num_records"),
+        "num_records",
         F.array_size(invalid).alias("invalid_records"),
         F.array_min(invalid).alias("first_invalid"),
         "outcome",
@@ -186,13 +199,13 @@ def _answer(label: str) -> Column:
     return F.struct(F.col("prediction").alias(label), "confidence").alias("answer")
 
 
-def answer_singles(parsed: DataFrame, model: Classifier | None, label: str) -> DataFrame:
+def answer_singles(parsed: DataFrame, model: Forest | None, label: str) -> DataFrame:
     """The ok single requests with their ``answers``. Having one record each, they need no regrouping."""
     singles = parsed.where(is_single() & has_outcome(OK)).select("*", F.inline("records"))
     return score(singles, model).select(*parsed.columns, F.array(_answer(label)).alias("answers"))
 
 
-def answer_requests(parsed: DataFrame, model: Classifier | None, label: str) -> DataFrame:
+def answer_requests(parsed: DataFrame, model: Forest | None, label: str) -> DataFrame:
     """Add ``answers``: one ``(label, confidence)`` per record in input order; null unless the request is ok.
 
     A group is the records of one payload, and stays in the partition where its request was made unique.
@@ -219,7 +232,7 @@ def responses(answered: DataFrame) -> DataFrame:
 
 def unanswered(parsed: DataFrame, *outcomes: str) -> DataFrame:
     """The requests with these outcomes as they go into quarantine, with their payload and faults."""
-    return parsed.where(has_outcome(*outcomes)).select(
+    return with_faults(parsed.where(has_outcome(*outcomes))).select(
         "request_id", "endpoint", "received_at", "outcome", "faults", "payload"
     )
 

@@ -8,7 +8,6 @@ that can't be scored.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,25 +15,15 @@ from pyspark.sql import functions as F
 from coppice.functions.arrays import arg_max
 from coppice.operators.labels import require_columns
 from coppice.operators.ordering import as_of_join
-from coppice.operators.stored_forest import StoredForest, probabilities_by
-from coppice.runtime import small_table, with_fields
+from coppice.operators.forest import Forest, probabilities_by
+from coppice.runtime import with_fields
 
 
 class NoModelError(LookupError):
     """A job needs a model, and no complete one is there."""
 
 
-class Classifier(Protocol):
-    """What scoring needs of a model, be it freshly fitted or taken from the registry."""
-
-    features: tuple[str, ...]
-    classes: tuple
-
-    def with_probabilities(self, rows: DataFrame, required: Sequence[str]) -> DataFrame:
-        """Add ``probabilities`` in code order, null unless all ``required`` columns are finite."""
-
-
-def _inputs(rows: DataFrame, models: Iterable[Classifier], required: Sequence[str]) -> list[str]:
+def _inputs(rows: DataFrame, models: Iterable[Forest], required: Sequence[str]) -> list[str]:
     names = list(dict.fromkeys([*required, *(name for model in models for name in model.features)]))
     require_columns(rows, names)
     return names
@@ -48,15 +37,15 @@ def _decode(rows: DataFrame, classes: Column) -> DataFrame:
     return with_fields(rows.drop("class_code", "prediction", "confidence"), answer)
 
 
-def score(rows: DataFrame, model: Classifier | None, required: Sequence[str] = ()) -> DataFrame:
+def score(rows: DataFrame, model: Forest | None, required: Sequence[str] = ()) -> DataFrame:
     """Score every row whose features, and any further ``required`` columns, are finite."""
     if model is None:
         raise NoModelError("there is no model to score with")
-    scored = model.with_probabilities(rows, _inputs(rows, [model], required))
+    scored = rows.withColumn("probabilities", probabilities_by([model], F.lit(0), _inputs(rows, [model], required)))
     return _decode(scored, F.lit(list(model.classes)))
 
 
-def score_by_model_id(rows: DataFrame, models: Sequence[StoredForest], required: Sequence[str]) -> DataFrame:
+def score_by_model_id(rows: DataFrame, models: Sequence[Forest], required: Sequence[str]) -> DataFrame:
     """Score each row with the model that its ``model_id`` names, if that is one of ``models``."""
     ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
     choice = F.nullif(F.array_position(ids, F.col("model_id")), F.lit(0)).cast("int") - 1
@@ -65,7 +54,7 @@ def score_by_model_id(rows: DataFrame, models: Sequence[StoredForest], required:
     return _decode(scored, F.get(classes, choice))
 
 
-def score_with_each(rows: DataFrame, models: Sequence[StoredForest], required: Sequence[str]) -> DataFrame:
+def score_with_each(rows: DataFrame, models: Sequence[Forest], required: Sequence[str]) -> DataFrame:
     """Score every row once per model in one pass, adding ``model_id``."""
     ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
     return score_by_model_id(rows.withColumn("model_id", F.explode(ids)), models, required)
@@ -87,7 +76,7 @@ def with_rollout(requests: DataFrame, rollouts: DataFrame, complete_ids: Sequenc
     return matched.select(*requests.columns, "_rollout.rollout_id", "_rollout.model_id", loaded.alias("model_loaded"))
 
 
-def model_health(model: Classifier | None) -> list[Column]:
+def model_health(model: Forest | None) -> list[Column]:
     """The columns ``status``, ``model_loaded``, ``feature_names`` and ``classes`` for a model, or for none."""
     loaded = model is not None
     return [
@@ -98,6 +87,6 @@ def model_health(model: Classifier | None) -> list[Column]:
     ]
 
 
-def describe_model(spark: SparkSession, model: Classifier | None) -> DataFrame:
+def describe_model(spark: SparkSession, model: Forest | None) -> DataFrame:
     """One row with the :func:`model_health` columns."""
     return spark.range(1, numPartitions=1).select(*model_health(model))

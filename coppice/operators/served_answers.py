@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_finite, holds
-from coppice.operators.scoring import Classifier, score
+from coppice.operators.forest import Forest
+from coppice.operators.scoring import score
 from coppice.spec import Gate, TableSpec
 
 
@@ -47,7 +48,7 @@ def disagreements(predictions: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def changed_answers(predictions: DataFrame, spec: TableSpec, model: Classifier) -> DataFrame:
+def changed_answers(predictions: DataFrame, spec: TableSpec, model: Forest) -> DataFrame:
     """The logged answers to which ``model`` would give another class."""
     logged = predictions.where(all_finite(spec.features)).withColumnRenamed("confidence", "logged_confidence")
     return (

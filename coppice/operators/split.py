@@ -1,8 +1,9 @@
 """Seeded random splits of exact size that neither sort nor shuffle the table.
 
-Every row draws a ticket, a hash of the seed and its key. To take exactly ``q`` rows of a class it is
-enough to know the class's ``q``-th smallest ticket. A histogram of tickets shows which narrow bucket
-holds it, only that bucket is ranked, and each row is then compared with the cut-off where it lies. The
+Every row draws a ticket, a hash of the seed and its key. To take exactly ``q`` of a class's ``n`` rows it is
+enough to know its ``q``-th smallest ticket. Tickets are uniform, so that one lies in a narrow band around
+``q / n``: one scan counts the tickets below the band and ranks the few in it (Meng, "Scalable simple random
+sampling and stratified sampling", 2013). Each row is then compared with the cut-off where it lies. The
 result depends on the rows alone, not on their order, the file layout or retried tasks.
 """
 
@@ -11,11 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import LongType, StructType
 
 from coppice.operators.labels import class_sizes
 from coppice.runtime import pin, small_table
@@ -64,72 +65,82 @@ def _draw(key: Sequence[str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
 
 
-def _cutoffs(drawn: DataFrame, strata: Sequence[str], cuts: Mapping[tuple, Sequence[int]]) -> DataFrame:
-    """One row per stratum and cut: the ticket at that rank. A cut at rank 0 has no row."""
-    schema = drawn.select(*strata).schema.toNullable().add("_cut", IntegerType()).add("_rank", LongType())
-    ranks = [(*stratum, cut, rank) for stratum, ranks in cuts.items() for cut, rank in enumerate(ranks)]
-    wanted = F.broadcast(small_table(drawn.sparkSession, ranks, schema))
-
-    # About sqrt(n) buckets of about sqrt(n) rows keep both windows below small.
-    bits = max(1, max((rank for *_, rank in ranks), default=0).bit_length() // 2)
-    tickets = drawn.select(*strata, "_ticket", F.shiftright("_ticket.draw", 64 - bits).alias("_bucket"))
-    through = F.sum("_rows").over(Window.partitionBy(*strata).orderBy("_bucket"))
-    histogram = (
-        tickets.groupBy(*strata, "_bucket")
+def _band(rank: int, size: int) -> tuple[int, int]:
+    """Draws between which the ticket of this rank lies, except with a probability below 1e-13."""
+    margin = 4 / math.sqrt(size) + 1 / size
+    low, high = (math.floor((rank / size + side * margin) * 2**64) - 2**63 for side in (-1, 1))
+    return max(low, -(2**63)), min(high, 2**63 - 1)
+
+
+def _cutoffs(drawn: DataFrame, strata: Sequence[str], parts: Mapping[tuple, Sequence[int]], num_cuts: int) -> DataFrame:
+    """One row per stratum with ``_cutoffs``: the last ticket of each part but the last, null at rank 0."""
+    cuts = [
+        (*stratum, cut, rank, *_band(rank, sum(sizes)))
+        for stratum, sizes in parts.items()
+        for cut, rank in enumerate(accumulate(sizes[:-1]))
+        if rank
+    ]
+    fields = StructType.fromDDL("_cut int, _rank bigint, _low bigint, _high bigint").fields
+    bands = small_table(drawn.sparkSession, cuts, StructType(drawn.select(*strata).schema.fields + fields))
+    draw, cut = F.col("_ticket.draw"), [*strata, "_cut", "_rank"]
+    counted = (
+        drawn.join(F.broadcast(bands), list(strata))
+        .where(draw <= F.col("_high"))
+        .groupBy(*cut, F.when(draw >= F.col("_low"), F.col("_ticket")).alias("_near"))
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_before", through - F.col("_rows"))
-    )
-    edges = (
-        histogram.join(wanted, list(strata))
-        .withColumn("_place", F.col("_rank") - F.col("_before"))
-        .where(F.col("_place").between(1, F.col("_rows")))
-        .select(*strata, "_bucket", "_cut", "_place")
     )
-    place = F.row_number().over(Window.partitionBy(*strata, "_cut").orderBy("_ticket"))
-    return (
-        tickets.join(F.broadcast(edges), [*strata, "_bucket"])
-        .repartition(*strata)
-        .withColumn("_found", place == F.col("_place"))
-        .where("_found")
+    rank = F.sum("_rows").over(Window.partitionBy(*cut).orderBy(F.asc_nulls_first("_near")))
+    cutoff = F.when(F.col("_reached") == F.col("_rank"), F.col("_near"))
+    found = (
+        counted.repartition(*strata)
+        .withColumn("_reached", rank)
+        .groupBy(*strata)
+        .agg(
+            F.array(*[F.max(F.when(F.col("_cut") == index, cutoff)) for index in range(num_cuts)]).alias("_cutoffs"),
+            F.count(cutoff).alias("_found"),
+        )
+        .toArrow()
     )
+    if sum(found["_found"].to_pylist()) < len(cuts):
+        raise ValueError("the rows can't be dealt out exactly; their key must be unique")
+    return drawn.sparkSession.createDataFrame(found.drop_columns("_found"))
 
 
 def deal(
     table: DataFrame,
     strata: Sequence[str],
     key: Sequence[str],
-    cuts: Mapping[tuple, Sequence[int]],
+    parts: Mapping[tuple, Sequence[int]],
     seed: int,
     name: str,
 ) -> DataFrame:
-    """Put each stratum in random order and cut it after the given ascending ranks.
+    """Deal each stratum's rows at random into parts of the given sizes, which add up to its own.
 
     The new column ``name`` numbers the parts from 0. Deals under different names are independent.
-    Without a ``key``, rows are told apart by their values and a copy number. Only ``cuts``, which
-    already fits in memory, and as many tickets are broadcast.
+    Without a ``key``, rows are told apart by their values and a copy number. What is fetched and
+    broadcast is one row per entry of ``parts``.
     """
     if not key:
         numbered = number_copies(table)
-        return deal(numbered, strata, numbered.columns, cuts, seed, name).drop(_COPY_NO)
-    ticket = F.struct(_draw(key, seed, name).alias("draw"), F.struct(*key).alias("key"))
-    drawn = table.withColumn("_ticket", ticket)
-    columns = [f"_cutoff_{cut}" for cut in range(max(map(len, cuts.values()), default=1))]
-    cutoffs = (
-        _cutoffs(drawn, strata, cuts)
-        .groupBy(*strata)
-        .agg(*[F.max(F.when(F.col("_cut") == cut, F.col("_ticket"))).alias(column) for cut, column in enumerate(columns)])
-    )
-    passed = [F.coalesce(F.col("_ticket") > F.col(column), F.lit(True)).cast("int") for column in columns]
-    dealt = drawn.join(F.broadcast(pin(cutoffs)), list(strata), "left")
-    return dealt.select(*table.columns, sum(passed).alias(name))
+        return deal(numbered, strata, numbered.columns, parts, seed, name).drop(_COPY_NO)
+    drawn = table.withColumn("_ticket", F.struct(_draw(key, seed, name).alias("draw"), F.struct(*key).alias("key")))
+    num_cuts = max(map(len, parts.values()), default=2) - 1
+    passed = [F.coalesce(F.col("_ticket") > F.col("_cutoffs")[cut], F.lit(True)).cast("int") for cut in range(num_cuts)]
+    dealt = drawn.join(F.broadcast(_cutoffs(drawn, strata, parts, num_cuts)), list(strata), "left")
+    return dealt.select(*table.columns, sum(passed, F.lit(0)).alias(name))
 
 
 def hold_out(
-    table: DataFrame, strata: Sequence[str], key: Sequence[str], quotas: Mapping[tuple, int], seed: int
+    table: DataFrame,
+    strata: Sequence[str],
+    key: Sequence[str],
+    sizes: Mapping[tuple, int],
+    quotas: Mapping[tuple, int],
+    seed: int,
 ) -> DataFrame:
-    """Add ``is_test``, true for exactly each stratum's quota of rows."""
-    dealt = deal(table, strata, key, {stratum: [quota] for stratum, quota in quotas.items()}, seed, "is_test")
-    return dealt.withColumn("is_test", F.col("is_test") == 0)
+    """Add ``is_test``, true for exactly each stratum's quota of rows; none if it has no quota."""
+    parts = {stratum: [quota, sizes[stratum] - quota] for stratum, quota in quotas.items()}
+    return deal(table, strata, key, parts, seed, "is_test").withColumn("is_test", F.col("is_test") == 0)
 
 
 @dataclass(frozen=True)
@@ -166,6 +177,11 @@ class Split:
         """The size of the held-out side."""
         return sum(self.quotas.values())
 
+    @property
+    def train_rows(self) -> int:
+        """The size of the training side."""
+        return self.num_rows - self.test_rows
+
     def with_quota(self, table: DataFrame) -> DataFrame:
         """Add ``class_test_rows``, the number of rows held out of each row's class."""
         schema = table.select(self.label).schema.toNullable().add("class_test_rows", LongType())
@@ -184,7 +200,7 @@ def stratified_split(
     if not allow_rare and (obstacle := split_obstacle(sizes, settings)):
         raise ValueError(f"the table can't be stratified: {obstacle}")
     quotas = class_quotas(sizes, settings.test_rows(sum(sizes.values())))
-    return Split(hold_out(table, [spec.label], spec.key, quotas, settings.seed), spec.label, sizes, quotas)
+    return Split(hold_out(table, [spec.label], spec.key, sizes, quotas, settings.seed), spec.label, sizes, quotas)
 
 
 def stable_split(table: DataFrame, spec: TableSpec, settings: SplitSettings = SplitSettings()) -> DataFrame:
@@ -198,21 +214,28 @@ def stable_split(table: DataFrame, spec: TableSpec, settings: SplitSettings = Sp
     return table.withColumn("is_test", _draw(spec.key, settings.seed, "is_test") < cutoff)
 
 
-def stratified_folds(table: DataFrame, spec: TableSpec, num_folds: int, seed: int) -> DataFrame:
-    """Add ``fold_no``, from 1. The folds' sizes differ by at most one, within each class and overall."""
+def fold_sizes(sizes: Mapping[tuple, int], num_folds: int) -> dict[tuple, list[int]]:
+    """Each class's rows per fold, differing by at most one within the class and overall."""
     if num_folds < 2:
         raise ValueError("there must be at least two folds")
-    cuts, rows_dealt = {}, 0
-    for name, size in class_sizes(table, [spec.label]).items():
+    parts, rows_dealt = {}, 0
+    for name, size in sizes.items():
         even, spare = divmod(size, num_folds)
-        fold_sizes = [even + ((fold - rows_dealt) % num_folds < spare) for fold in range(num_folds)]
-        cuts[name] = list(accumulate(fold_sizes[:-1]))
+        parts[name] = [even + ((fold - rows_dealt) % num_folds < spare) for fold in range(num_folds)]
         rows_dealt += size
-    dealt = deal(table, [spec.label], spec.key, cuts, seed, "fold_no")
-    return dealt.withColumn("fold_no", F.col("fold_no") + 1)
+    return parts
+
+
+def stratified_folds(table: DataFrame, spec: TableSpec, parts: Mapping[tuple, Sequence[int]], seed: int) -> DataFrame:
+    """Add ``fold_no``, from 1, for folds of the sizes that :func:`fold_sizes` gave."""
+    return deal(table, [spec.label], spec.key, parts, seed, "fold_no").withColumn("fold_no", F.col("fold_no") + 1)
 
 
 def nested_samples(table: DataFrame, spec: TableSpec, sizes: Sequence[int], seed: int) -> DataFrame:
-    """Add ``sample_no``: the rows with a number up to ``i`` are a random sample of ``sizes[i - 1]`` rows."""
-    dealt = deal(table.withColumn("_whole", F.lit(0)), ["_whole"], spec.key, {(0,): sizes}, seed, "sample_no")
+    """Add ``sample_no``: the rows with a number up to ``i`` are a random sample of ``sizes[i - 1]`` rows.
+
+    The sizes ascend, and the last is that of the table.
+    """
+    parts = {(0,): [size - smaller for smaller, size in pairwise([0, *sizes])]}
+    dealt = deal(table.withColumn("_whole", F.lit(0)), ["_whole"], spec.key, parts, seed, "sample_no")
     return dealt.drop("_whole").withColumn("sample_no", F.col("sample_no") + 1)

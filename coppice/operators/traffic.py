@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.times import hour_start
 from coppice.operators.requests import ok_records, outcome_counts
-from coppice.operators.scoring import Classifier, score
+from coppice.operators.forest import Forest
+from coppice.operators.scoring import score
 
 # 2**14 registers give distinct counts with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -48,7 +49,7 @@ def distinct_inputs(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def compare_models(
-    records: DataFrame, previous: Classifier, current: Classifier, features: Sequence[str], label: str
+    records: DataFrame, previous: Forest, current: Forest, features: Sequence[str], label: str
 ) -> DataFrame:
     """How many records, and requests, get each pair of answers from two models."""
     before, after = f"previous_{label}", f"current_{label}"

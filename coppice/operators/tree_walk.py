@@ -1,35 +1,33 @@
-"""Walking one stored tree with a batch of rows. This runs inside tasks."""
+"""Walking one tree with a batch of rows. This runs inside tasks."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
 
-# Sends the tree walk along with each job, so executors don't need this package installed.
+# Sends the walk along with each job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Tree:
-    """One tree. ``splits[i]`` is ``(feature, threshold, low, high)``, or ``None`` if node ``i`` is a leaf."""
+    """One array entry per node, the root first. ``children`` holds (low, high); a leaf is its own child."""
 
-    splits: Sequence[tuple[str, float, int, int] | None]
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
     shares: np.ndarray
-
-    def leaf_shares(self, values: Mapping[str, np.ndarray], num_rows: int) -> np.ndarray:
-        """The class shares of the leaf that each row reaches."""
-        leaves = np.empty(num_rows, dtype=np.intp)
-        pending = [(0, np.arange(num_rows))]
-        while pending:
-            node, rows = pending.pop()
-            if self.splits[node] is None:
-                leaves[rows] = node
-            elif len(rows):
-                feature, threshold, low, high = self.splits[node]
-                goes_low = values[feature].take(rows) <= threshold
-                pending += [(low, rows.compress(goes_low)), (high, rows.compress(~goes_low))]
-        return self.shares.take(leaves, axis=0)
+    depth: int
+
+    def leaf_shares(self, values: np.ndarray) -> np.ndarray:
+        """The class shares of the leaf that each row of ``values`` reaches, all rows descending in step."""
+        cells, children = values.ravel(), self.children.ravel()
+        row_starts = np.arange(len(values)) * values.shape[1]
+        nodes = 0 if self.depth else np.zeros(len(values), dtype=np.intp)
+        for _ in range(self.depth):
+            goes_high = cells[row_starts + self.feature[nodes]] > self.threshold[nodes]
+            nodes = children[nodes + nodes + goes_high]
+        return self.shares.take(nodes, axis=0)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from coppice.operators.evaluation import accuracy, passes
-from coppice.operators.forest import FittedForest, fit_forest, prepare_training
+from coppice.operators.fitting import FittedForest, fit_forest, prepare_training
 from coppice.operators.labels import class_sizes, select_features
 from coppice.operators.scoring import score
 from coppice.operators.split import (
     class_quotas,
+    fold_sizes,
     hold_out,
     nested_samples,
     split_obstacle,
@@ -34,7 +35,7 @@ log = logging.getLogger(__name__)
 
 
 def _count_correct(model: FittedForest, test: DataFrame, spec: TableSpec) -> int:
-    return accuracy(score(test, model), spec.label).first().correct
+    return accuracy(score(test, model.export(test.sparkSession)), spec.label).first().correct
 
 
 def cross_validate(
@@ -42,12 +43,14 @@ def cross_validate(
 ) -> DataFrame:
     """Every row with its ``fold_no``, scored by the forest that was fitted on the other folds."""
     table = select_features(table, spec)
-    classes = [label for (label,) in class_sizes(table, [spec.label])]
-    folded = stratified_folds(table, spec, num_folds, forest.seed)
+    parts = fold_sizes(class_sizes(table, [spec.label]), num_folds)
+    classes, folded = [label for (label,) in parts], stratified_folds(table, spec, parts, forest.seed)
 
     def predict_fold(fold_no: int) -> DataFrame:
         inside = F.col("fold_no") == fold_no
-        return score(folded.where(inside), fit_forest(folded.where(~inside), spec, forest, classes))
+        other_rows = sum(sum(sizes) - sizes[fold_no - 1] for sizes in parts.values())
+        fitted = prepare_training(folded.where(~inside), spec, forest, classes, other_rows).fit(forest)
+        return score(folded.where(inside), fitted.export(table.sparkSession))
 
     return reduce(DataFrame.unionByName, concurrently(table.sparkSession, predict_fold, range(1, num_folds + 1)))
 
@@ -61,12 +64,12 @@ def learning_curve(
 ) -> DataFrame:
     """The hold-out accuracy of forests fitted on nested samples that double up to the whole training side."""
     sides = stratified_split(select_features(table, spec), spec, split)
-    available = sides.num_rows - sides.test_rows
-    sizes = [-(-available // 2**halvings) for halvings in reversed(range(num_steps))]
+    sizes = [-(-sides.train_rows // 2**halvings) for halvings in reversed(range(num_steps))]
     samples = nested_samples(sides.train, spec, sizes, split.seed)
 
     def measure(sample_no: int) -> tuple:
-        model = fit_forest(samples.where(F.col("sample_no") <= sample_no), spec, forest, sides.classes)
+        sample = samples.where(F.col("sample_no") <= sample_no)
+        model = prepare_training(sample, spec, forest, sides.classes, sizes[sample_no - 1]).fit(forest)
         correct = _count_correct(model, sides.test, spec)
         return sample_no, model.training_rows, sides.test_rows, correct, correct / sides.test_rows
 
@@ -87,7 +90,7 @@ def smallest_passing_forest(
     """Try every tree count with every depth, and save the passing forest of fewest trees, then least depth."""
     spark = table.sparkSession
     sides = stratified_split(select_features(table, spec), spec, split)
-    training = prepare_training(sides.train, spec, forest, sides.classes)
+    training = prepare_training(sides.train, spec, forest, sides.classes, sides.train_rows)
 
     def attempt(shape: tuple[int, int]) -> tuple[FittedForest, int]:
         model = training.fit(replace(forest, num_trees=shape[0], max_depth=shape[1]))
@@ -123,8 +126,8 @@ def train_per_group(
     """
     spark = table.sparkSession
     table = table.where(F.col(group).isNotNull()).select(group, *spec.key, *spec.columns)
-    sizes = defaultdict(dict)
-    for stratum, size in class_sizes(table, [group, spec.label]).items():
+    strata, sizes = class_sizes(table, [group, spec.label]), defaultdict(dict)
+    for stratum, size in strata.items():
         sizes[stratum[0]][stratum] = size
     quotas, numbers = {}, {}
     for name, own in sizes.items():
@@ -137,7 +140,7 @@ def train_per_group(
     group_field = table.select(group).schema.toNullable().fields
     numbered = small_table(spark, numbers.items(), StructType(list(group_field)).add("group_no", IntegerType()))
     staged = run_folder(spark)
-    sides = hold_out(table, [group, spec.label], spec.key, quotas, split.seed)
+    sides = hold_out(table, [group, spec.label], spec.key, strata, quotas, split.seed)
     sides.join(F.broadcast(numbered), group).drop(group).write.partitionBy("group_no").parquet(staged)
 
     def evaluate(name) -> tuple:
@@ -145,12 +148,13 @@ def train_per_group(
         if name not in numbers:
             return name, num_samples, num_classes, False, None, None
         rows = spark.read.parquet(f"{staged}/group_no={numbers[name]}")
-        model = fit_forest(rows.where(~F.col("is_test")), spec, forest, [label for _, label in sizes[name]])
-        measured = accuracy(score(rows.where("is_test"), model), spec.label).first()
+        classes, test_rows = [label for _, label in sizes[name]], split.test_rows(num_samples)
+        training = prepare_training(rows.where(~F.col("is_test")), spec, forest, classes, num_samples - test_rows)
+        share_correct = _count_correct(training.fit(forest), rows.where("is_test"), spec) / test_rows
         file_name = f"{numbers[name]:04d}-{re.sub('[^0-9A-Za-z]+', '-', str(name)):.40}.csv"
-        metrics = Metrics(measured.accuracy, num_samples, len(spec.features), num_classes)
+        metrics = Metrics(share_correct, num_samples, len(spec.features), num_classes)
         write_metrics(spark, metrics, f"{metrics_dir}/{file_name}")
-        return name, num_samples, num_classes, True, measured.num_rows, measured.accuracy
+        return name, num_samples, num_classes, True, test_rows, share_correct
 
     largest_first = sorted(sizes, key=lambda name: -sum(sizes[name].values()))
     results = StructType.fromDDL("num_samples bigint, num_classes int, trained boolean, test_rows bigint, accuracy double")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from coppice.operators.quality import (
     validate,
 )
 from coppice.runtime import cached, small_table
-from coppice.sources.csv_files import scan_first
 from coppice.sources.sinks import store
+from coppice.sources.tables import read_first
 from coppice.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -56,17 +57,17 @@ def encode_table(table: DataFrame, spec: TableSpec, output_dir: str) -> DataFram
     return decode_labels(coded, dictionary, f"decoded_{spec.label}")
 
 
-def validate_csv(spark: SparkSession, paths: Sequence[str], spec: TableSpec, num_rows: int | None = None) -> DataFrame:
-    """Check the first existing CSV table of any size, one row per check.
+def validate_source(spark: SparkSession, paths: Sequence[str], spec: TableSpec, num_rows: int | None = None) -> DataFrame:
+    """Check the table at the first of ``paths`` that exists, one row per check.
 
     A table that is absent or unreadable is reported as failing ``exists`` or ``loads``, not raised.
     """
     found, table = True, None
     try:
-        table = scan_first(spark, paths)
+        table = read_first(spark, paths)
     except FileNotFoundError:
         found = False
-    except (AnalysisException, ValueError) as error:
+    except (PySparkException, Py4JJavaError, ValueError) as error:
         log.warning("can't load %s: %s", list(paths), error)
     access = small_table(
         spark,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,15 +54,17 @@ def gate_metrics_file(spark: SparkSession, path: str, expected: dict[str, int],
     return small_table(spark, report, "check_name string, observed double, passed boolean")
 
 
-def _attempt_folder(output_dir: str) -> str:
-    """A new folder, so that no file of an earlier attempt can be taken for this one's."""
-    return f"{output_dir}/attempt-{uuid.uuid4().hex}"
+def _blank_metrics_file(spark: SparkSession, output_dir: str) -> str:
+    """Empty the folder's metrics file, so that an earlier run's figures can't pass for this one's."""
+    path = f"{output_dir}/metrics.csv"
+    files.write_text(spark, path, "")
+    return path
 
 
 def _gated_evaluation(
-    table: DataFrame, spec: TableSpec, attempt: str, split: SplitSettings, forest: ForestSettings, gate: Gate
+    table: DataFrame, spec: TableSpec, output_dir: str, split: SplitSettings, forest: ForestSettings, gate: Gate
 ) -> tuple[float, DataFrame]:
-    path = f"{attempt}/metrics.csv"
+    path = _blank_metrics_file(table.sparkSession, output_dir)
     evaluation = train_and_evaluate(table, spec, path, split, forest)
     expected = {
         "num_samples": table.count(),
@@ -82,7 +83,7 @@ def evaluate_and_gate(
     gate: Gate = Gate(),
 ) -> DataFrame:
     """Train and evaluate on a table, then judge the metrics file that this very run wrote."""
-    return _gated_evaluation(table, spec, _attempt_folder(output_dir), split, forest, gate)[1]
+    return _gated_evaluation(table, spec, output_dir, split, forest, gate)[1]
 
 
 def release(
@@ -96,10 +97,11 @@ def release(
 ) -> Release:
     """Check the data, evaluate a forest and, if both pass, publish one fitted on all rows.
 
-    The data report and the metrics go to a new folder in ``output_dir``. After any failure ``model_dir``
+    The data report and the metrics go to a new numbered folder in ``output_dir``. After any failure ``model_dir``
     is as it was.
     """
-    spark, attempt = candidate.sparkSession, _attempt_folder(output_dir)
+    spark = candidate.sparkSession
+    attempt = files.next_numbered(spark, output_dir, "attempt-")
     checked = validate(candidate, standard_checks(spec) + [expect_finite(name) for name in spec.features])
     checked.write.json(f"{attempt}/data_checks")
     report = spark.read.json(f"{attempt}/data_checks", checked.schema)

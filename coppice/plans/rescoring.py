@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coppice.operators.requests import ok_records, parse_requests
 from coppice.operators.scoring import score
-from coppice.operators.stored_forest import StoredForest
+from coppice.operators.forest import Forest
 from coppice.sources.sinks import read_stored, upsert
 from coppice.spec import TableSpec
 
@@ -26,7 +26,7 @@ def read_answers(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 
 
 def rescore(
-    calls: DataFrame, model: StoredForest, spec: TableSpec, path: str, since: date | None = None, before: date | None = None
+    calls: DataFrame, model: Forest, spec: TableSpec, path: str, since: date | None = None, before: date | None = None
 ) -> None:
     """Score the records received in a range of days that ``model`` hasn't answered yet, and upsert them.
 

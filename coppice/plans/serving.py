@@ -21,7 +21,8 @@ from coppice.operators.requests import (
     responses,
     unanswered,
 )
-from coppice.operators.scoring import Classifier, describe_model, score
+from coppice.operators.forest import Forest
+from coppice.operators.scoring import describe_model, score
 from coppice.runtime import concurrently, pin
 from coppice.sources.audit_log import append_events
 from coppice.sources.responses import write_responses
@@ -29,7 +30,7 @@ from coppice.spec import Gate, TableSpec
 
 
 def serve(
-    calls: DataFrame, model: Classifier | None, spec: TableSpec, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
+    calls: DataFrame, model: Forest | None, spec: TableSpec, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
 ) -> DataFrame:
     """Answer every request once and return the requests with their ``outcome`` and ``answers``.
 
@@ -83,7 +84,7 @@ def check_answered(answered: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def acceptance(model: Classifier, calls: DataFrame, golden: DataFrame, spec: TableSpec, gate: Gate = Gate()) -> DataFrame:
+def acceptance(model: Forest, calls: DataFrame, golden: DataFrame, spec: TableSpec, gate: Gate = Gate()) -> DataFrame:
     """Test a model's health, its answers to captured requests and its answers for golden rows."""
     always = F.lit(True)
     healthy = F.col("model_loaded") & (F.size("classes") == len(spec.classes))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.evaluation import accuracy
-from coppice.operators.forest import FittedForest, fit_forest
+from coppice.operators.fitting import fit_forest, prepare_training
+from coppice.operators.forest import Forest
 from coppice.operators.labels import select_features
 from coppice.operators.scoring import score
 from coppice.operators.split import Split, stratified_split
@@ -26,7 +27,7 @@ class HoldoutRun:
     """A split, and a forest fitted on its training side."""
 
     split: Split
-    model: FittedForest
+    model: Forest
 
     def predictions(self) -> DataFrame:
         """All rows with ``is_test``. Only the held-out ones are scored; the others have nulls."""
@@ -47,7 +48,7 @@ class Evaluation:
 class Startup:
     """The model to serve with, and whether it was ``loaded`` or ``trained``."""
 
-    model: FittedForest
+    model: Forest
     action: str
 
 
@@ -62,7 +63,8 @@ def fit_with_holdout(
     sides = stratified_split(select_features(table, spec), spec, split, allow_rare)
     by_size = sorted(((label, size) for (label,), size in sides.sizes.items()), key=lambda item: -item[1])
     log.info("training table: %d rows, columns %s, classes %s", sides.num_rows, list(spec.columns), by_size)
-    return HoldoutRun(sides, fit_forest(sides.train, spec, forest, sides.classes))
+    fitted = prepare_training(sides.train, spec, forest, sides.classes, sides.train_rows).fit(forest)
+    return HoldoutRun(sides, fitted.export(table.sparkSession))
 
 
 def train_and_evaluate(
@@ -84,12 +86,11 @@ def train_and_evaluate(
 
 def train_and_save(
     table: DataFrame, spec: TableSpec, model_dir: str, forest: ForestSettings = ForestSettings()
-) -> FittedForest:
+) -> Forest:
     """Fit a forest on all rows and make it the model of ``model_dir``."""
-    model = fit_forest(table, spec, forest)
-    save_model(table.sparkSession, model, model_dir)
-    log.info("saved a forest fitted on %d rows to %s", model.training_rows, model_dir)
-    return model
+    fitted = fit_forest(table, spec, forest)
+    log.info("saving a forest fitted on %d rows to %s", fitted.training_rows, model_dir)
+    return save_model(table.sparkSession, fitted, model_dir)
 
 
 def load_or_train(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.quality import clean_rows
 from coppice.operators.requests import ENDPOINTS, parse_requests
-from coppice.operators.stored_forest import StoredForest
+from coppice.operators.forest import Forest
 from coppice.plans.training import Startup, load_or_train
 from coppice.sources.registry import ModelRegistry
 from coppice.sources.tables import read_table
@@ -26,11 +26,11 @@ def clean_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_requests(spark: SparkSession, data_dir: str, endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
-    """Each captured request once, with its records, faults and outcome."""
+    """Each captured request once, with its outcome and records."""
     return parse_requests(read_table(spark, data_dir, "score_requests"), MEASURES, endpoints)
 
 
-def current_model(spark: SparkSession, data_dir: str) -> StoredForest:
+def current_model(spark: SparkSession, data_dir: str) -> Forest:
     """The registry's newest complete model."""
     return ModelRegistry.read(spark, data_dir).current()
 

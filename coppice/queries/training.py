@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import is_finite
 from coppice.operators.deliveries import ROW_KEY, source_files
 from coppice.operators.evaluation import accuracy
 from coppice.operators.gini_tree import grow_tree
+from coppice.operators.labels import class_code
 from coppice.operators.quality import clean_rows
 from coppice.operators.scoring import model_health, score
 from coppice.plans import experiments, intake, release, training
@@ -19,16 +19,15 @@ from coppice.queries.inputs import clean_specimens, specimens, start_up
 from coppice.runtime import concurrently, pin, run_folder, small_table
 from coppice.sources.model_store import load_model, save_dictionary
 from coppice.sources.tables import read_table
-from coppice.spec import FLOWERS, SPECIMENS, TableSpec
+from coppice.spec import FLOWERS, SPECIMENS, ForestSettings, TableSpec
 
 DELIVERED = FLOWERS.keyed_by(*ROW_KEY)
 LETTERS = "aeho"
 DOCUMENTS = TableSpec(features=tuple(f"share_of_{letter}" for letter in LETTERS), label="lang", key=("doc_id",))
 EMBEDDINGS = TableSpec(features=tuple(f"x{index}" for index in range(64)), label="label", key=("vec_id",))
 
-
-def _class_code(classes: Sequence, label: str) -> Column:
-    return (F.array_position(F.lit(list(classes)), F.col(label)) - 1).cast("int").alias("class_code")
+# A node's histogram grows with features x bins x classes, so the wide table gets coarser, shallower trees.
+WIDE_FOREST = ForestSettings(max_depth=6, max_bins=32)
 
 
 def _delivered_rows(files: DataFrame, output_dir: str) -> DataFrame:
@@ -60,10 +59,10 @@ def train_and_save(spark: SparkSession, data_dir: str, output_dir: str | None =
     model = load_model(spark, f"{output_dir}/model")
     return accuracy(score(rows, model), "species", "species").select(
         "species",
-        _class_code(model.classes, "species"),
+        class_code(model.classes, "species").alias("class_code"),
         F.col("num_rows").alias("training_rows"),
         "correct",
-        F.lit(model.num_trees).alias("num_trees"),
+        F.lit(len(model.trees)).alias("num_trees"),
     )
 
 
@@ -165,7 +164,8 @@ def train_wide_features(spark: SparkSession, data_dir: str, output_dir: str | No
     features = [F.get("embedding", index).alias(name) for index, name in enumerate(EMBEDDINGS.features)]
     table = read_table(spark, data_dir, "embeddings").where(usable).select("vec_id", *features, "label")
     model_dir = f"{run_folder(spark, output_dir)}/model"
-    training.train_and_save(table.dropna(subset="label"), EMBEDDINGS, model_dir)
+    training.train_and_save(table.dropna(subset="label"), EMBEDDINGS, model_dir, WIDE_FOREST)
     model = load_model(spark, model_dir)
     predicted = F.col("prediction").alias("predicted_label")
-    return score(table, model).select("vec_id", _class_code(model.classes, "label"), predicted, "confidence", "probabilities")
+    code = class_code(model.classes, "label").alias("class_code")
+    return score(table, model).select("vec_id", code, predicted, "confidence", "probabilities")

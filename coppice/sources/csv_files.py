@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
@@ -30,6 +27,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     if schema is not None:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
     texts = reader.csv(path)
+    if not texts.columns:
+        raise ValueError(f"{path} has no header")
     cells = [null_if_missing(F.col(f"`{name.replace('`', '``')}`")) for name in texts.columns]
     if schema is None:
         types = texts.agg(*map(_column_type, cells)).first()
@@ -42,17 +41,6 @@ def _column_type(cell: Column) -> Column:
     return narrowest_type(F.count("*") > 0, lambda fits: F.bool_and(fits(cell)))
 
 
-def scan_first(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """Read the first of ``paths`` that exists, and no other."""
-    for path in paths:
-        try:
-            return scan_csv(spark, path, schema)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-    raise FileNotFoundError(f"none of these paths exists: {list(paths)}")
-
-
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, file_text)`` of every ``.csv`` file below a folder, for files small enough to be a row."""
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def numbered(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The paths of a folder's entries that are named ``prefix`` and six digits, in ascending order."""
+    return [f"{folder}/{name}" for name in list_names(spark, folder) if re.fullmatch(rf"{prefix}\d{{6}}", name)]
+
+
+def next_numbered(spark: SparkSession, folder: str, prefix: str) -> str:
+    """The path that comes after all :func:`numbered` entries."""
+    latest = max((int(path[-6:]) for path in numbered(spark, folder, prefix)), default=0)
+    return f"{folder}/{prefix}{latest + 1:06d}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text as one UTF-8 file, replacing that file's earlier content."""
     system, location = _locate(spark, path)

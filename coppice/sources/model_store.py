@@ -1,54 +1,48 @@
 """Saving and loading fitted forests.
 
 Every save goes to a new numbered folder, ``<model folder>/v000001`` and so on, which holds the label
-dictionary and the forest. The model of a folder is its newest whole version. So both parts are
+dictionary and the MLlib forest. The model of a folder is its newest whole version. So both parts are
 published together, a save that stops halfway harms nothing, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators.forest import FittedForest
+from coppice.operators.fitting import FittedForest, read_forest
+from coppice.operators.forest import Forest
 from coppice.operators.scoring import NoModelError
 from coppice.sources import files
 
 _DICTIONARY, _FOREST, _SEAL = "dictionary", "forest", "_SAVED"
 
 
-def _versions(spark: SparkSession, model_dir: str) -> list[str]:
-    return [name for name in files.list_names(spark, model_dir) if re.fullmatch(r"v\d{6}", name)]
-
-
 def _whole_version(spark: SparkSession, model_dir: str) -> str | None:
-    for name in reversed(_versions(spark, model_dir)):
-        if {_DICTIONARY, _FOREST, _SEAL} <= set(files.list_names(spark, f"{model_dir}/{name}")):
-            return f"{model_dir}/{name}"
+    for version in reversed(files.numbered(spark, model_dir, "v")):
+        if {_DICTIONARY, _FOREST, _SEAL} <= set(files.list_names(spark, version)):
+            return version
     return None
 
 
-def save_dictionary(spark: SparkSession, model: FittedForest, model_dir: str) -> str:
+def save_dictionary(spark: SparkSession, model: FittedForest | Forest, model_dir: str, training_rows: int | None = None) -> str:
     """The first half of a save: open a new version, write the dictionary and return the version's folder."""
-    latest = max((int(name[1:]) for name in _versions(spark, model_dir)), default=0)
-    version = f"{model_dir}/v{latest + 1:06d}"
+    version = files.next_numbered(spark, model_dir, "v")
     dictionary = spark.range(1, numPartitions=1).select(
         F.lit(list(model.features)).alias("features"),
         F.lit(list(model.classes)).alias("classes"),
-        F.lit(model.training_rows).cast("bigint").alias("training_rows"),
+        F.lit(training_rows).cast("bigint").alias("training_rows"),
     )
     dictionary.write.parquet(f"{version}/{_DICTIONARY}")
     return version
 
 
-def save_model(spark: SparkSession, model: FittedForest, model_dir: str) -> None:
-    """Make ``model`` the folder's model in place of any earlier one."""
-    version = save_dictionary(spark, model, model_dir)
-    model.forest.save(f"{version}/{_FOREST}")
+def save_model(spark: SparkSession, model: FittedForest, model_dir: str) -> Forest:
+    """Make ``model`` the folder's model in place of any earlier one, and return it ready for scoring."""
+    version = save_dictionary(spark, model, model_dir, model.training_rows)
+    forest = model.export(spark, f"{version}/{_FOREST}")
     files.write_text(spark, f"{version}/{_SEAL}", "")
+    return forest
 
 
 def has_model(spark: SparkSession, model_dir: str) -> bool:
@@ -56,14 +50,13 @@ def has_model(spark: SparkSession, model_dir: str) -> bool:
     return _whole_version(spark, model_dir) is not None
 
 
-def load_model(spark: SparkSession, model_dir: str) -> FittedForest:
+def load_model(spark: SparkSession, model_dir: str) -> Forest:
     """The folder's model. It is an error if there is none, or if its files are corrupt."""
     version = _whole_version(spark, model_dir)
     if version is None:
         raise NoModelError(f"{model_dir} holds no whole model")
-    features, classes, training_rows = spark.read.parquet(f"{version}/{_DICTIONARY}").first()
-    forest = RandomForestClassificationModel.load(f"{version}/{_FOREST}")
-    return FittedForest(tuple(features), tuple(classes), training_rows, forest)
+    dictionary = spark.read.parquet(f"{version}/{_DICTIONARY}").first()
+    return read_forest(spark, f"{version}/{_FOREST}", dictionary.features, dictionary.classes)
 
 
 def saved_training_rows(spark: SparkSession, model_dir: str) -> int | None:

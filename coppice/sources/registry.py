@@ -5,26 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.scoring import NoModelError
-from coppice.operators.stored_forest import StoredForest, Tree
+from coppice.operators.forest import MAX_NODES, Forest
 from coppice.runtime import TooLargeError, collect_bounded
 from coppice.sources.tables import read_table
 
-# Models are sent to every task, so their size is checked before they are fetched.
 MAX_MODELS = 1_000
-MAX_NODES = 2_000_000
-
-
-def _tree(nodes: Sequence[dict], num_classes: int) -> Tree:
-    splits = [
-        None if node["measure"] is None else (node["measure"], node["threshold"], node["low_node"], node["high_node"])
-        for node in nodes
-    ]
-    return Tree(splits, np.array([node["shares"] or [0.0] * num_classes for node in nodes]))
 
 
 @dataclass(frozen=True)
@@ -58,35 +48,31 @@ class ModelRegistry:
             F.col("model_id").eqNullSafe(current_id).alias("is_current"),
         )
 
-    def complete(self) -> list[StoredForest]:
+    def complete(self) -> list[Forest]:
         """All complete models, oldest first."""
         found = collect_bounded(self._sized().where("model_loaded"), MAX_MODELS, "complete models")
         return self._fetch(sorted(found, key=lambda model: model.model_id))
 
-    def newest(self, count: int) -> list[StoredForest]:
+    def newest(self, count: int) -> list[Forest]:
         """The ``count`` complete models with the greatest ids, newest first; an error if there are fewer."""
         found = self._sized().where("model_loaded").orderBy(F.desc("model_id")).take(count)
         if len(found) < count:
             raise NoModelError(f"the job needs {count} complete model(s), and the registry has {len(found)}")
         return self._fetch(found)
 
-    def current(self) -> StoredForest:
+    def current(self) -> Forest:
         """The newest complete model."""
         return self.newest(1)[0]
 
-    def _fetch(self, models: Sequence[Row]) -> list[StoredForest]:
+    def _fetch(self, models: Sequence[Row]) -> list[Forest]:
         if sum(model.num_nodes for model in models) > MAX_NODES:
             raise TooLargeError(f"the models have more than {MAX_NODES:,} nodes")
-        nodes = {model.model_id: [] for model in models}
-        wanted = self.trees.where(F.col("model_id").isin(list(nodes)))
-        for tree in wanted.toArrow().sort_by("tree_id").to_pylist():
-            nodes[tree["model_id"]].append(tree["nodes"])
+        wanted = self.trees.where(F.col("model_id").isin([model.model_id for model in models]))
+        numbered = wanted.select("model_id", "tree_id", F.posexplode("nodes").alias("node_no", "node"))
+        nodes = numbered.select("model_id", "tree_id", "node_no", "node.*").toArrow()
         return [
-            StoredForest(
-                model.model_id,
-                tuple(model.feature_names),
-                tuple(model.classes),
-                [_tree(tree, len(model.classes)) for tree in nodes[model.model_id]],
+            Forest.from_nodes(
+                nodes.filter(pc.equal(nodes["model_id"], model.model_id)), model.feature_names, model.classes, model.model_id
             )
             for model in models
         ]

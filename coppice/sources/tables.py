@@ -1,9 +1,14 @@
-"""The service's Parquet tables, stored as ``<data folder>/<name>.parquet``."""
+"""Opening input tables: the service's own, stored as ``<data folder>/<name>.parquet``, and any other."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from coppice.sources.csv_files import scan_csv
+
 # The declared schemas of the tables that can be read as streams.
 STREAM_SCHEMAS = {
     "specimens": (
@@ -31,6 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_first(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The first of ``paths`` that exists, and no other: as Parquet if it is named so, else as CSV."""
+    for path in paths:
+        try:
+            return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else scan_csv(spark, path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    raise FileNotFoundError(f"none of these paths exists: {list(paths)}")
+
+
 def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """The Parquet files that land in or below a folder, as a stream with the named table's schema.
 

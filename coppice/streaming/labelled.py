@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coppice.operators.deliveries import ACCEPTED, judge_files, labelled_rows, parse_files
 from coppice.operators.evaluation import gated_accuracy
-from coppice.operators.scoring import Classifier
+from coppice.operators.scoring import Forest
 from coppice.runtime import cached
 from coppice.spec import TableSpec
 from coppice.streaming.common import read_upserted, start_query, start_upserts, write_batch
@@ -39,7 +39,7 @@ def read_intake_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_running_accuracy(
-    rows: DataFrame, model: Classifier, spec: TableSpec, group: str, output_dir: str, interval: str | None = None
+    rows: DataFrame, model: Forest, spec: TableSpec, group: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``running_accuracy`` per group current. The state is three counts per group."""
     return start_upserts(gated_accuracy(rows, spec, model, group), f"{output_dir}/running_accuracy", output_dir, interval)

@@ -22,7 +22,8 @@ from coppice.operators.requests import (
     responses,
     unanswered,
 )
-from coppice.operators.scoring import Classifier, score
+from coppice.operators.forest import Forest
+from coppice.operators.scoring import score
 from coppice.operators.traffic import hourly_outcomes
 from coppice.runtime import cached
 from coppice.sources.audit_log import as_logged, read_events
@@ -36,7 +37,7 @@ def _new_requests(calls: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def start_service(
-    calls: DataFrame, model: Classifier, spec: TableSpec, output_dir: str, interval: str | None = None
+    calls: DataFrame, model: Forest, spec: TableSpec, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Answer each request once into ``responses``, ``quarantine`` and ``audit``. No request stops the job."""
 
@@ -63,7 +64,7 @@ def read_service_ledger(spark: SparkSession, spec: TableSpec, output_dir: str) -
 
 
 def start_record_scoring(
-    calls: DataFrame, model: Classifier, spec: TableSpec, output_dir: str, interval: str | None = None
+    calls: DataFrame, model: Forest, spec: TableSpec, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append every record of every ok request to ``scored_records``, and other requests to ``quarantine``."""
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from coppice.session import build_session
+from tests.odd_tables import MODELS, SCHEMAS, TREES, odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,15 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    """A data folder with models, and no rows in any other table."""
+    tables = dict.fromkeys(SCHEMAS, ()) | {"saved_models": MODELS, "saved_trees": TREES}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
