@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coppice.functions.arrays import let
 from coppice.functions.csv_text import narrowest_type, null_if_missing, split_cells, split_lines
 from coppice.functions.numbers import holds, is_number, parse_number
-from coppice.runtime import with_fields
+from coppice.runtime import pin, with_fields
 from coppice.spec import TableSpec
 
 ROW_KEY = ("file_path", "row_no")
@@ -166,9 +166,12 @@ def resolve_sources(datasets: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def source_files(datasets: DataFrame, files: DataFrame) -> DataFrame:
-    """The files that are some dataset's source, each once."""
-    paths = resolve_sources(datasets.select("dataset_id", "search_paths"), files.select("file_path"))
-    return files.join(paths.select("file_path").distinct(), "file_path", "left_semi")
+    """The files that are some dataset's source, each once. It is an error if there is none."""
+    resolved = resolve_sources(datasets.select("dataset_id", "search_paths"), files.select("file_path"))
+    paths = pin(resolved.select("file_path").dropna().distinct())
+    if paths.isEmpty():
+        raise FileNotFoundError("no dataset has a file at any of its search paths")
+    return files.join(paths, "file_path", "left_semi")
 
 
 def check_datasets(datasets: DataFrame, files: DataFrame, spec: TableSpec) -> DataFrame:

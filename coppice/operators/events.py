@@ -77,7 +77,7 @@ def exception_events(requests: DataFrame, error: BaseException) -> DataFrame:
     return requests.select(
         *_heading(F.lit(UNHANDLED_EXCEPTION)),
         F.col("endpoint").alias("request_path"),
-        F.lit(f"{type(error).__name__}: {error}".splitlines()[0]).alias("error_text"),
+        F.lit(f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]).alias("error_text"),
     )
 
 

@@ -31,6 +31,8 @@ def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes
     stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
     is_split = F.col("leftChild") >= 0
     weight = F.aggregate("impurityStats", F.lit(0.0), lambda total, part: total + part)
+    # On a tiny table a bootstrap sample can be empty, and its tree then favours no class.
+    shares = F.transform("impurityStats", lambda part: F.coalesce(F.try_divide(part, "weight"), F.lit(1 / len(classes))))
     nodes = stored.withColumn("weight", weight).select(
         F.col("treeID").alias("tree_id"),
         F.col("id").alias("node_no"),
@@ -38,10 +40,9 @@ def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         F.col("leftChild").alias("low_node"),
         F.col("rightChild").alias("high_node"),
-        F.when(~is_split, F.transform("impurityStats", lambda part: part / F.col("weight"))).alias("shares"),
+        F.when(~is_split, shares).alias("shares"),
     )
-    # On a tiny table a bootstrap sample can be empty. MLlib leaves such a tree out of its votes too.
-    fetched = nodes.where(F.col("weight") > 0).limit(MAX_NODES + 1).toArrow()
+    fetched = nodes.limit(MAX_NODES + 1).toArrow()
     if len(fetched) > MAX_NODES:
         raise TooLargeError(f"the forest has more than {MAX_NODES:,} nodes")
     return Forest.from_nodes(fetched, features, classes)

@@ -15,10 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from coppice.functions.numbers import all_finite
 from coppice.operators.labels import class_code
-from coppice.operators.tree_walk import Tree
+from coppice.operators.tree_walk import Tree, mean_shares
 from coppice.runtime import small_table
 
 # Forests are sent to every task, so their size is checked before they are fetched.
@@ -81,9 +83,9 @@ def probabilities_by(forests: Sequence[Forest], choice: Column, required: Sequen
         chosen, values = choices.to_numpy(), np.column_stack(columns)
         means = np.zeros((len(chosen), widths.max()))
         for position in np.unique(chosen[chosen >= 0]):
-            trees, rows = trees_of[position], np.flatnonzero(chosen == position)
+            rows = np.flatnonzero(chosen == position)
             own = values[np.ix_(rows, inputs_of[position])]
-            means[rows, : widths[position]] = sum(tree.leaf_shares(own) for tree in trees) / len(trees)
+            means[rows, : widths[position]] = mean_shares(trees_of[position], own)
         lengths = widths[chosen]
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         flat = means[np.arange(means.shape[1]) < lengths[:, None]]
@@ -93,6 +95,23 @@ def probabilities_by(forests: Sequence[Forest], choice: Column, required: Sequen
     return walk_trees(usable, *[F.col(name).cast("double") for name in required])
 
 
+def answers_to(records: Column, model: Forest, label: str) -> Column:
+    """For an array of finite records, the array of their ``(label, confidence)``; null for null.
+
+    Scoring the arrays as they are spares taking them apart and the shuffle that would rejoin them.
+    """
+    trees, classes = model.trees, pa.array(model.classes)
+
+    @F.arrow_udf(ArrayType(StructType().add(label, from_arrow_type(classes.type)).add("confidence", "double")))
+    def answer_records(*features: pa.Array) -> pa.Array:
+        means = mean_shares(trees, np.column_stack([values.flatten() for values in features]))
+        answers = pa.StructArray.from_arrays([classes.take(means.argmax(axis=1)), means.max(axis=1)], [label, "confidence"])
+        offsets = np.concatenate([[0], np.cumsum(features[0].value_lengths().fill_null(0))]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, answers, mask=features[0].is_null())
+
+    return answer_records(*[records[name] for name in model.features])
+
+
 def accuracy_by_tree_count(table: DataFrame, label: str, model: Forest) -> DataFrame:
     """For each forest made of a model's first trees: its correct rows, accuracy and changed predictions.
 

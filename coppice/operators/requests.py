@@ -1,4 +1,4 @@
-"""From captured calls to validated records, and from scored records back to answers.
+"""From captured calls to validated records, and on to answers and responses.
 
 A request's ``outcome`` is ``rejected`` unless its payload is standard JSON of the right shape in which
 every record has every feature as something that converts to a float; otherwise ``failed`` if a value
@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from coppice.functions import json_text
 from coppice.functions.arrays import let
 from coppice.functions.numbers import all_of, is_finite, parse_float
-from coppice.operators.forest import Forest
-from coppice.operators.scoring import score
+from coppice.operators.forest import Forest, answers_to
+from coppice.operators.scoring import require_model
 from coppice.runtime import with_fields
 
 SINGLE, BATCH = "/predict", "/predict_batch"
@@ -154,8 +154,7 @@ def with_faults(parsed: DataFrame) -> DataFrame:
 def parse_requests(calls: DataFrame, features: Sequence[str], endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
     """One parsed row per request to these endpoints, however often its call was captured.
 
-    Copies collapse before the shuffle. The result is partitioned by ``request_id``, so splitting
-    requests into records and putting them together again needs no further shuffle.
+    Copies collapse before the one shuffle, which also spreads the parsing evenly over the tasks.
     """
     return parse_payloads(calls.where(F.col("endpoint").isin(*endpoints)).dropDuplicates(["request_id"]), features)
 
@@ -195,33 +194,10 @@ def batch_verdicts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _answer(label: str) -> Column:
-    return F.struct(F.col("prediction").alias(label), "confidence").alias("answer")
-
-
-def answer_singles(parsed: DataFrame, model: Forest | None, label: str) -> DataFrame:
-    """The ok single requests with their ``answers``. Having one record each, they need no regrouping."""
-    singles = parsed.where(is_single() & has_outcome(OK)).select("*", F.inline("records"))
-    return score(singles, model).select(*parsed.columns, F.array(_answer(label)).alias("answers"))
-
-
 def answer_requests(parsed: DataFrame, model: Forest | None, label: str) -> DataFrame:
-    """Add ``answers``: one ``(label, confidence)`` per record in input order; null unless the request is ok.
-
-    A group is the records of one payload, and stays in the partition where its request was made unique.
-    """
-    ok = has_outcome(OK)
-    # The request itself rides along with its first record only, or alone if it has none to score.
-    riders = F.arrays_zip(
-        F.when(ok, F.col("records")).otherwise(F.array()).alias("record"), F.array(F.struct("*")).alias("request")
-    )
-    exploded = parsed.select("request_id", F.posexplode(riders).alias("_no", "_rider"))
-    scored = score(exploded.select("request_id", "_no", F.col("_rider.request").alias("_request"), "_rider.record.*"), model)
-    in_order = F.sort_array(F.collect_list(F.when(F.col("prediction").isNotNull(), F.struct("_no", _answer(label)))))
-    gathered = scored.groupBy("request_id").agg(
-        F.first("_request", ignorenulls=True).dropFields("request_id").alias("_request"), in_order["answer"].alias("answers")
-    )
-    return gathered.select("request_id", "_request.*", "answers").withColumn("answers", F.when(ok, F.col("answers")))
+    """Add ``answers``: one ``(label, confidence)`` per record in input order; null unless the request is ok."""
+    answerable = F.when(has_outcome(OK), F.col("records"))
+    return with_fields(parsed, F.struct(answers_to(answerable, require_model(model), label).alias("answers")))
 
 
 def responses(answered: DataFrame) -> DataFrame:

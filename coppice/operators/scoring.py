@@ -23,6 +23,13 @@ class NoModelError(LookupError):
     """A job needs a model, and no complete one is there."""
 
 
+def require_model(model: Forest | None) -> Forest:
+    """The model, which must be there."""
+    if model is None:
+        raise NoModelError("there is no model to score with")
+    return model
+
+
 def _inputs(rows: DataFrame, models: Iterable[Forest], required: Sequence[str]) -> list[str]:
     names = list(dict.fromkeys([*required, *(name for model in models for name in model.features)]))
     require_columns(rows, names)
@@ -39,8 +46,7 @@ def _decode(rows: DataFrame, classes: Column) -> DataFrame:
 
 def score(rows: DataFrame, model: Forest | None, required: Sequence[str] = ()) -> DataFrame:
     """Score every row whose features, and any further ``required`` columns, are finite."""
-    if model is None:
-        raise NoModelError("there is no model to score with")
+    model = require_model(model)
     scored = rows.withColumn("probabilities", probabilities_by([model], F.lit(0), _inputs(rows, [model], required)))
     return _decode(scored, F.lit(list(model.classes)))
 

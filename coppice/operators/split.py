@@ -90,7 +90,8 @@ def _cutoffs(drawn: DataFrame, strata: Sequence[str], parts: Mapping[tuple, Sequ
         .agg(F.count("*").alias("_rows"))
     )
     rank = F.sum("_rows").over(Window.partitionBy(*cut).orderBy(F.asc_nulls_first("_near")))
-    cutoff = F.when(F.col("_reached") == F.col("_rank"), F.col("_near"))
+    nullable_ticket = drawn.schema.toNullable()["_ticket"].dataType
+    cutoff = F.when(F.col("_reached") == F.col("_rank"), F.col("_near").cast(nullable_ticket))
     found = (
         counted.repartition(*strata)
         .withColumn("_reached", rank)

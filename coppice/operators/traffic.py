@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.times import hour_start
-from coppice.operators.requests import ok_records, outcome_counts
-from coppice.operators.forest import Forest
-from coppice.operators.scoring import score
+from coppice.operators.forest import Forest, answers_to
+from coppice.operators.requests import OK, has_outcome, ok_records, outcome_counts
 
 # 2**14 registers give distinct counts with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -48,23 +47,31 @@ def distinct_inputs(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_models(
-    records: DataFrame, previous: Forest, current: Forest, features: Sequence[str], label: str
-) -> DataFrame:
-    """How many records, and requests, get each pair of answers from two models."""
+def compare_models(parsed: DataFrame, previous: Forest, current: Forest, label: str) -> DataFrame:
+    """How many records of ok requests, and how many such requests, get each pair of answers from two models."""
     before, after = f"previous_{label}", f"current_{label}"
-    scored = score(records, previous, features).withColumnsRenamed({"prediction": before, "confidence": "_earlier"})
-    # Records lie with their request, so counting per request first takes the place of a distinct shuffle.
-    per_request = (
-        score(scored, current, features)
-        .groupBy("request_id", before, F.col("prediction").alias(after))
-        .agg(F.count("*").alias("_records"), F.sum("_earlier").alias("_earlier"), F.sum("confidence").alias("_later"))
+    answered = parsed.where(has_outcome(OK)).select(
+        answers_to(F.col("records"), previous, before).alias("earlier"),
+        answers_to(F.col("records"), current, after).alias("later"),
     )
-    return per_request.groupBy(before, after).agg(
-        F.sum("_records").alias("num_records"),
-        F.count("*").alias("num_requests"),
-        (F.sum("_earlier") / F.sum("_records")).alias("previous_confidence"),
-        (F.sum("_later") / F.sum("_records")).alias("current_confidence"),
+    pairs = F.arrays_zip(F.col("earlier")[before].alias(before), F.col("later")[after].alias(after))
+    per_record = F.arrays_zip(
+        pairs.alias("pair"), F.col("earlier.confidence").alias("earlier"), F.col("later.confidence").alias("later")
+    )
+    # Each request adds one entry without confidences per distinct pair, which spares a distinct count.
+    per_request = F.transform(
+        F.array_distinct(pairs),
+        lambda pair: F.struct(pair.alias("pair"), F.lit(None).alias("earlier"), F.lit(None).alias("later")),
+    )
+    return (
+        answered.select(F.inline(F.concat(per_record, per_request)))
+        .groupBy(F.col("pair")[before].alias(before), F.col("pair")[after].alias(after))
+        .agg(
+            F.count("later").alias("num_records"),
+            F.count_if(F.col("later").isNull()).alias("num_requests"),
+            F.avg("earlier").alias("previous_confidence"),
+            F.avg("later").alias("current_confidence"),
+        )
     )
 
 

@@ -1,8 +1,9 @@
-"""Walking one tree with a batch of rows. This runs inside tasks."""
+"""Walking trees with a batch of rows. This runs inside tasks."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,9 @@ from pyspark import cloudpickle
 # Sends the walk along with each job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Few enough rows for a step's arrays to stay in the processor's cache.
+_ROWS_PER_STEP = 10_000
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -31,3 +35,9 @@ class Tree:
             goes_high = cells[row_starts + self.feature[nodes]] > self.threshold[nodes]
             nodes = children[nodes + nodes + goes_high]
         return self.shares.take(nodes, axis=0)
+
+
+def mean_shares(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
+    """For each row of ``values``, the mean over all trees of the class shares that it reaches."""
+    steps = np.split(values, range(_ROWS_PER_STEP, len(values), _ROWS_PER_STEP))
+    return np.concatenate([sum(tree.leaf_shares(rows) for tree in trees) for rows in steps]) / len(trees)

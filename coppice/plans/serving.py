@@ -88,7 +88,7 @@ def acceptance(model: Forest, calls: DataFrame, golden: DataFrame, spec: TableSp
     """Test a model's health, its answers to captured requests and its answers for golden rows."""
     always = F.lit(True)
     healthy = F.col("model_loaded") & (F.size("classes") == len(spec.classes))
-    answered = answer_requests(parse_requests(calls.select("request_id", "endpoint", "payload"), spec.features), model, spec.label)
+    answered = answer_requests(parse_requests(calls, spec.features), model, spec.label)
     return (
         _report(describe_model(calls.sparkSession, model), _check("health", always, healthy))
         .unionByName(check_answered(answered, spec))

@@ -29,8 +29,7 @@ RESCORE_SINCE = date(2025, 3, 9)
 
 def _answered(spark: SparkSession, data_dir: str, endpoints: Sequence[str]) -> DataFrame:
     answerable = parsed_requests(spark, data_dir, endpoints).where(has_outcome(OK))
-    narrow = answerable.select("request_id", "endpoint", "outcome", "records")
-    return requests.answer_requests(narrow, current_model(spark, data_dir), "species")
+    return requests.answer_requests(answerable, current_model(spark, data_dir), "species")
 
 
 def _batch_answers(answered: DataFrame, *leading: str) -> DataFrame:
@@ -97,7 +96,7 @@ def write_response_json(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def prediction_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log each single request that the current model answers, and return the events as logged."""
-    answered = requests.answer_singles(parsed_requests(spark, data_dir, [SINGLE]), current_model(spark, data_dir), "species")
+    answered = _answered(spark, data_dir, [SINGLE])
     logged = _audited(events.prediction_events(answered), [events.PREDICTION], output_dir)
     return logged.select("request_id", "event_name", "trace_id", "event_time", "input.*", "result.*", "latency_ms", "status")
 
@@ -117,7 +116,7 @@ def error_events(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the previous and the current model's answers to the captured traffic."""
     current, previous = ModelRegistry.read(spark, data_dir).newest(2)
-    return traffic.compare_models(ok_records(parsed_requests(spark, data_dir)), previous, current, MEASURES, "species")
+    return traffic.compare_models(parsed_requests(spark, data_dir), previous, current, "species")
 
 
 def least_confident_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-from coppice.functions.csv_text import narrowest_type, null_if_missing
+from coppice.functions.csv_text import narrowest_type, null_if_missing, split_cells
+from coppice.functions.numbers import holds
 
+_RAGGED_LINE = "_ragged_line"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -18,23 +20,24 @@ _DIALECT = {
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headed CSV file or folder of any size, in parallel; the usual missing-value texts become null.
+    """Read a headed CSV file or folder of any size, in parallel.
 
-    Every file's header must match ``schema``, and a cell that doesn't fit its type is an error. Without a
-    schema, one pass over all rows finds each column's narrowest type.
+    The usual missing-value texts become null, as do the cells that a short row lacks. A row longer than
+    the header is an error, as is a header or cell that doesn't fit ``schema``. Without a schema, one pass
+    over all rows finds each column's narrowest type.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
-    texts = reader.csv(path)
-    if not texts.columns:
+    names = spark.read.options(**_DIALECT).csv(path).columns if schema is None else schema.names
+    if not names:
         raise ValueError(f"{path} has no header")
-    cells = [null_if_missing(F.col(f"`{name.replace('`', '``')}`")) for name in texts.columns]
-    if schema is None:
-        types = texts.agg(*map(_column_type, cells)).first()
-    else:
-        types = [field.dataType for field in schema]
-    return texts.select(*[cell.cast(kind).alias(name) for cell, kind, name in zip(cells, types, texts.columns, strict=True)])
+    as_text = StructType([StructField(name, StringType()) for name in [*names, _RAGGED_LINE]])
+    texts = spark.read.options(**_DIALECT).csv(path, as_text, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED_LINE)
+    texts = texts.toDF(*[f"cell_{position}" for position in range(len(names))], _RAGGED_LINE)
+    cells = [null_if_missing(texts[position]) for position in range(len(names))]
+    too_long = holds(F.array_size(split_cells(texts[_RAGGED_LINE])) > len(names))
+    complaint = F.concat(F.lit("more cells than the header has follow on "), F.concat_ws(",", *cells))
+    texts = texts.where(F.assert_true(~too_long, complaint).isNull())
+    types = texts.agg(*map(_column_type, cells)).first() if schema is None else [field.dataType for field in schema]
+    return texts.select(*[cell.cast(kind).alias(name) for cell, kind, name in zip(cells, types, names, strict=True)])
 
 
 def _column_type(cell: Column) -> Column:

@@ -41,13 +41,14 @@ def start_service(
 ) -> StreamingQuery:
     """Answer each request once into ``responses``, ``quarantine`` and ``audit``. No request stops the job."""
 
-    def write(parsed: DataFrame, batch_id: int) -> None:
-        with cached(answer_requests(parsed, model, spec.label)) as answered:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as answered:
             write_responses(responses(answered), batch_path(f"{output_dir}/responses", batch_id))
             write_batch(unanswered(answered, REJECTED, FAILED), f"{output_dir}/quarantine", batch_id)
             write_batch(as_logged(all_events(answered, spec.features)), f"{output_dir}/audit", batch_id, "json")
 
-    return start_query(_new_requests(calls, spec.features), write, output_dir, interval)
+    answered = answer_requests(_new_requests(calls, spec.features), model, spec.label)
+    return start_query(answered, write, output_dir, interval)
 
 
 def read_service_ledger(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:

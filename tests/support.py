@@ -1,5 +1,6 @@
 """Helpers for comparing results and for inspecting plans."""
 
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -89,3 +90,21 @@ def final_plan(frame):
     """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def snapshot(folder):
+    """Every file below a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def mutated(text, alphabet, draw):
+    """The text after one to three random insertions, deletions or replacements."""
+    for _ in range(draw.randint(1, 3)):
+        place = draw.randint(0, len(text))
+        text = text[:place] + draw.choice(["", draw.choice(alphabet)]) + text[place + draw.randint(0, 1) :]
+    return text
+
+
+def json_lines(folder):
+    """The parsed lines of all data files below a folder."""
+    return [json.loads(line) for path in Path(folder).rglob("part-*") for line in path.read_text().splitlines()]
