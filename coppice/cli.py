@@ -16,10 +16,12 @@ from coppice.plans import intake, release, serving, training
 from coppice.queries.catalog import jobs
 from coppice.runtime import pin, run_folder
 from coppice.session import build_session
+from coppice.sources.csv_files import read_deliveries
 from coppice.sources.model_store import has_model, load_model
 from coppice.sources.sinks import store
 from coppice.sources.tables import read_first, stream_table
 from coppice.spec import FLOWERS, ForestSettings, Gate, SplitSettings, TableSpec
+from coppice.streaming.common import Schedule
 from coppice.streaming.requests import start_service
 
 _SHOWN_ROWS = 50
@@ -53,6 +55,13 @@ def _validate(spark: SparkSession, args: Namespace) -> bool:
     return _show(pin(intake.validate_source(spark, args.table, _spec(args), args.rows)))
 
 
+def _intake(spark: SparkSession, args: Namespace) -> bool:
+    """Gather a folder of small CSV deliveries into a training table, setting aside what is unusable."""
+    rows = intake.load_deliveries(read_deliveries(spark, args.folder), _spec(args), args.output)
+    intake.set_aside_faulty(rows, _spec(args), args.output)
+    return _show(profile_table(intake.store_training_table(rows, _spec(args), args.output), args.label))
+
+
 def _profile(spark: SparkSession, args: Namespace) -> bool:
     """Show a labelled table's shape and class distribution."""
     table = read_first(spark, args.table)
@@ -95,7 +104,7 @@ def _serve(spark: SparkSession, args: Namespace) -> bool:
     model = training.load_or_train(spark, args.model, lambda: _training_rows(spark, args), spec, _forest(args)).model
     if args.stream:
         calls = stream_table(spark, args.calls, "score_requests")
-        start_service(calls, model, spec, args.output, args.interval).awaitTermination()
+        start_service(calls, model, spec, args.output, Schedule(args.interval, args.max_lateness)).awaitTermination()
         return True
     answered = serving.serve(spark.read.parquet(args.calls), model, spec, args.output)
     return _show(answered.groupBy("endpoint", "outcome").count())
@@ -146,6 +155,7 @@ def _parser() -> ArgumentParser:
         return added
 
     command("validate", _validate, "table", "spec").add_argument("--rows", type=int, help="the expected row count")
+    command("intake", _intake, "spec", "output").add_argument("folder", help="the folder of CSV files")
     command("profile", _profile, "table", "spec")
     command("evaluate", _evaluate, "table", "spec", "forest", "gate", "output")
     command("train", _train, "table", "spec", "forest", "model")
@@ -158,6 +168,9 @@ def _parser() -> ArgumentParser:
     serve("--table", nargs="+", default=(), help="where to look for training data if there is no model")
     serve("--stream", action="store_true", help="handle only the files that have landed since the last run")
     serve("--interval", help="with --stream, keep running and look for files this often, as in '10 seconds'")
+    serve(
+        "--max-lateness", help="with --stream, forget requests after this long and ignore later ones, as in '30 days'"
+    )
 
     run = command("run", _run).add_argument
     run("job", choices=jobs(), metavar="job", help="one of those listed by the command 'jobs'")

@@ -41,7 +41,10 @@ def _success() -> list[Column]:
 def prediction_events(answered: DataFrame) -> DataFrame:
     """One event per answered single request, with its ``input`` and ``result``."""
     return answered.where(is_single() & has_outcome(OK)).select(
-        *_heading(F.lit(PREDICTION)), F.get("records", 0).alias("input"), F.get("answers", 0).alias("result"), *_success()
+        *_heading(F.lit(PREDICTION)),
+        F.get("records", 0).alias("input"),
+        F.get("answers", 0).alias("result"),
+        *_success(),
     )
 
 

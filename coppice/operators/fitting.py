@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_finite
-from coppice.operators.forest import MAX_NODES, Forest
+from coppice.operators.forest import Forest, fetch_nodes
 from coppice.operators.labels import class_code, class_sizes, select_features
-from coppice.runtime import TooLargeError, pin, run_folder
+from coppice.runtime import pin, run_folder
 from coppice.spec import ForestSettings, TableSpec
 
 # Larger tables are condensed to weighted points before the trees are grown.
@@ -32,7 +32,9 @@ def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes
     is_split = F.col("leftChild") >= 0
     weight = F.aggregate("impurityStats", F.lit(0.0), lambda total, part: total + part)
     # On a tiny table a bootstrap sample can be empty, and its tree then favours no class.
-    shares = F.transform("impurityStats", lambda part: F.coalesce(F.try_divide(part, "weight"), F.lit(1 / len(classes))))
+    shares = F.transform(
+        "impurityStats", lambda part: F.coalesce(F.try_divide(part, "weight"), F.lit(1 / len(classes)))
+    )
     nodes = stored.withColumn("weight", weight).select(
         F.col("treeID").alias("tree_id"),
         F.col("id").alias("node_no"),
@@ -42,10 +44,7 @@ def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes
         F.col("rightChild").alias("high_node"),
         F.when(~is_split, shares).alias("shares"),
     )
-    fetched = nodes.limit(MAX_NODES + 1).toArrow()
-    if len(fetched) > MAX_NODES:
-        raise TooLargeError(f"the forest has more than {MAX_NODES:,} nodes")
-    return Forest.from_nodes(fetched, features, classes)
+    return Forest.from_nodes(fetch_nodes(nodes), features, classes)
 
 
 @dataclass(frozen=True)

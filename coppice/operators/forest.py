@@ -21,9 +21,8 @@ from pyspark.sql.types import ArrayType, StructType
 from coppice.functions.numbers import all_finite
 from coppice.operators.labels import class_code
 from coppice.operators.tree_walk import Tree, mean_shares
-from coppice.runtime import small_table
+from coppice.runtime import TooLargeError, small_table
 
-# Forests are sent to every task, so their size is checked before they are fetched.
 MAX_NODES = 5_000_000
 
 
@@ -37,7 +36,9 @@ class Forest:
     model_id: int | None = None
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table, features: Sequence[str], classes: Sequence, model_id: int | None = None) -> Forest:
+    def from_nodes(
+        cls, nodes: pa.Table, features: Sequence[str], classes: Sequence, model_id: int | None = None
+    ) -> Forest:
         """Assemble a forest from one row per node.
 
         Every node has ``tree_id`` and ``node_no``, from 0 at the root. A split has ``measure``,
@@ -47,11 +48,14 @@ class Forest:
         is_leaf, own = nodes["measure"].is_null(), nodes["node_no"]
         features = tuple(dict.fromkeys([*features, *nodes["measure"].drop_null().unique().to_pylist()]))
         shares = np.zeros((len(nodes), len(classes)))
-        shares[is_leaf.to_numpy()] = pc.list_flatten(nodes["shares"].filter(is_leaf)).to_numpy().reshape(-1, len(classes))
+        leaf_shares = pc.list_flatten(nodes["shares"].filter(is_leaf))
+        shares[is_leaf.to_numpy()] = leaf_shares.to_numpy().reshape(-1, len(classes))
         columns = [
             pc.index_in(nodes["measure"], pa.array(features, pa.string())).fill_null(0).to_numpy().astype(np.intp),
             nodes["threshold"].fill_null(0.0).to_numpy(),
-            np.column_stack([pc.if_else(is_leaf, own, nodes[side]) for side in ("low_node", "high_node")]).astype(np.intp),
+            np.column_stack(
+                [pc.if_else(is_leaf, own, nodes[side]) for side in ("low_node", "high_node")]
+            ).astype(np.intp),
             shares,
         ]
         roots = np.flatnonzero(own.to_numpy() == 0)[1:]
@@ -59,6 +63,14 @@ class Forest:
         return cls(features, tuple(classes), [Tree(*arrays, _depth(arrays[2])) for arrays in per_tree], model_id)
 
 
+def fetch_nodes(nodes: DataFrame) -> pa.Table:
+    """Fetch a table of tree nodes, or fail if it is too large to be sent to every task."""
+    fetched = nodes.coalesce(1).limit(MAX_NODES + 1).toArrow()
+    if len(fetched) > MAX_NODES:
+        raise TooLargeError(f"the trees have more than {MAX_NODES:,} nodes")
+    return fetched
+
+
 def _depth(children: np.ndarray) -> int:
     level = np.array([0])
     for depth in range(len(children)):
@@ -80,11 +92,11 @@ def probabilities_by(forests: Sequence[Forest], choice: Column, required: Sequen
 
     @F.arrow_udf("array<double>")
     def walk_trees(choices: pa.Array, *columns: pa.Array) -> pa.Array:
-        chosen, values = choices.to_numpy(), np.column_stack(columns)
+        chosen, values = choices.to_numpy(), np.stack(columns)
         means = np.zeros((len(chosen), widths.max()))
         for position in np.unique(chosen[chosen >= 0]):
             rows = np.flatnonzero(chosen == position)
-            own = values[np.ix_(rows, inputs_of[position])]
+            own = values[np.ix_(inputs_of[position], rows)]
             means[rows, : widths[position]] = mean_shares(trees_of[position], own)
         lengths = widths[chosen]
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
@@ -104,8 +116,10 @@ def answers_to(records: Column, model: Forest, label: str) -> Column:
 
     @F.arrow_udf(ArrayType(StructType().add(label, from_arrow_type(classes.type)).add("confidence", "double")))
     def answer_records(*features: pa.Array) -> pa.Array:
-        means = mean_shares(trees, np.column_stack([values.flatten() for values in features]))
-        answers = pa.StructArray.from_arrays([classes.take(means.argmax(axis=1)), means.max(axis=1)], [label, "confidence"])
+        means = mean_shares(trees, np.stack([values.flatten() for values in features]))
+        answers = pa.StructArray.from_arrays(
+            [classes.take(means.argmax(axis=1)), means.max(axis=1)], [label, "confidence"]
+        )
         offsets = np.concatenate([[0], np.cumsum(features[0].value_lengths().fill_null(0))]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, answers, mask=features[0].is_null())
 
@@ -123,7 +137,7 @@ def accuracy_by_tree_count(table: DataFrame, label: str, model: Forest) -> DataF
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(trees), 3), dtype=np.int64)
         for batch in batches:
-            values, codes = np.column_stack(batch.columns[:-1]), batch["_code"].to_numpy()
+            values, codes = np.stack(batch.columns[:-1]), batch["_code"].to_numpy()
             sums, before = 0, None
             for position, tree in enumerate(trees):
                 sums += tree.leaf_shares(values)

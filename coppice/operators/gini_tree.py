@@ -48,7 +48,9 @@ def _best_splits(placed: DataFrame, spec: TableSpec, classes: Sequence) -> dict[
     """The best split of every node in ``placed`` whose rows differ in some feature."""
     codes = range(len(classes))
     histogram = (
-        placed.select("_node", F.col(spec.label).alias("_label"), F.posexplode(F.array(*spec.features)).alias("feature", "value"))
+        placed.select(
+            "_node", F.col(spec.label).alias("_label"), F.posexplode(F.array(*spec.features)).alias("feature", "value")
+        )
         .groupBy("_node", "feature", "value")
         .agg(*[F.count_if(F.col("_label") == classes[code]).alias(f"rows_{code}") for code in codes])
     )

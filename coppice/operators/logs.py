@@ -29,7 +29,7 @@ _LATEST_EPOCH_SECOND = 10**10
 
 
 def event_lines(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
-    """``(line_id, pod, body)`` of the lines that may hold an event with one of these names, or with any."""
+    """``(line_id, pod, logged_at, body)`` of the lines that may hold an event with one of these names, or any."""
     line = F.col("log_line")
     if names:
         # Drops most other lines before the shuffle. An escape could spell a name differently.
@@ -37,7 +37,7 @@ def event_lines(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     bodies = F.when(line.startswith("{"), F.regexp_extract_all(line, F.lit(_WRAPPED_EVENT))).otherwise(
         F.regexp_extract_all(line, F.lit(_PLAIN_EVENT))
     )
-    return lines.select("line_id", "pod", F.explode(bodies).alias("body"))
+    return lines.select("line_id", "pod", "logged_at", F.explode(bodies).alias("body"))
 
 
 def event_id() -> Column:

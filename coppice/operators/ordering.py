@@ -112,7 +112,9 @@ def as_of_join(
 
     def entry(order: tuple[str, str], turn: bool, content: str) -> Column:
         time, row_id = map(F.col, order)
-        return F.struct(time.alias("_time"), F.lit(turn).alias("_turn"), row_id.alias("_id"), F.struct("*").alias(content))
+        return F.struct(
+            time.alias("_time"), F.lit(turn).alias("_turn"), row_id.alias("_id"), F.struct("*").alias(content)
+        )
 
     asking, known = entry(rows_order, not strictly_before, "_row"), entry(history_order, strictly_before, name)
     if not group and history.limit(INLINE_HISTORY_ROWS + 1).count() <= INLINE_HISTORY_ROWS:

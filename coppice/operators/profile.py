@@ -80,7 +80,10 @@ def feature_quantiles(table: DataFrame, spec: TableSpec, percents: Sequence[int]
     levels = [percent / 100 for percent in percents]
     sketched = table.groupBy(spec.label).agg(
         F.count("*").alias("num_rows"),
-        *[F.percentile_approx(F.col(name).cast("double"), levels, QUANTILE_ACCURACY).alias(name) for name in spec.features],
+        *[
+            F.percentile_approx(F.col(name).cast("double"), levels, QUANTILE_ACCURACY).alias(name)
+            for name in spec.features
+        ],
     )
     return (
         sketched.unpivot([spec.label, "num_rows"], list(spec.features), "measure_name", "_quantiles")

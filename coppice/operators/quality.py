@@ -152,7 +152,8 @@ def faulty_rows(table: DataFrame, spec: TableSpec) -> DataFrame:
         "missing_label": label.isNull(),
         "unexpected_label": F.lit(False) if spec.classes is None else ~label.isin(*spec.classes),
     }
-    return table.where(~is_clean(spec)).withColumns({name: holds(flags[name]) for name in FAULT_FLAGS})
+    # Parquet statistics leave NaN out, so the negated test must not be pushed into the scan.
+    return table.where(~holds(is_clean(spec))).withColumns({name: holds(flags[name]) for name in FAULT_FLAGS})
 
 
 def value_faults_by(table: DataFrame, spec: TableSpec, group: str, row_id: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.arrays import arg_max
+from coppice.operators.forest import Forest, probabilities_by
 from coppice.operators.labels import require_columns
 from coppice.operators.ordering import as_of_join
-from coppice.operators.forest import Forest, probabilities_by
 from coppice.runtime import with_fields
 
 
@@ -36,19 +36,23 @@ def _inputs(rows: DataFrame, models: Iterable[Forest], required: Sequence[str])
     return names
 
 
-def _decode(rows: DataFrame, classes: Column) -> DataFrame:
-    code = arg_max(F.col("probabilities"))
-    answer = F.struct(
-        code.alias("class_code"), F.get(classes, code).alias("prediction"), F.array_max("probabilities").alias("confidence")
-    )
-    return with_fields(rows.drop("class_code", "prediction", "confidence"), answer)
+def _decode(rows: DataFrame, probabilities: Column, classes: Column) -> DataFrame:
+    shares = F.col("_shares")
+    answer = {
+        "probabilities": shares,
+        "class_code": arg_max(shares),
+        "prediction": F.get(classes, arg_max(shares)),
+        "confidence": F.array_max(shares),
+    }
+    walked = rows.withColumn("_shares", probabilities).drop(*answer)
+    return with_fields(walked, F.struct(*[value.alias(name) for name, value in answer.items()])).drop("_shares")
 
 
 def score(rows: DataFrame, model: Forest | None, required: Sequence[str] = ()) -> DataFrame:
     """Score every row whose features, and any further ``required`` columns, are finite."""
     model = require_model(model)
-    scored = rows.withColumn("probabilities", probabilities_by([model], F.lit(0), _inputs(rows, [model], required)))
-    return _decode(scored, F.lit(list(model.classes)))
+    probabilities = probabilities_by([model], F.lit(0), _inputs(rows, [model], required))
+    return _decode(rows, probabilities, F.lit(list(model.classes)))
 
 
 def score_by_model_id(rows: DataFrame, models: Sequence[Forest], required: Sequence[str]) -> DataFrame:
@@ -56,8 +60,7 @@ def score_by_model_id(rows: DataFrame, models: Sequence[Forest], required: Seque
     ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
     choice = F.nullif(F.array_position(ids, F.col("model_id")), F.lit(0)).cast("int") - 1
     classes = F.array(*[F.lit(list(model.classes)) for model in models]).cast("array<array<string>>")
-    scored = rows.withColumn("probabilities", probabilities_by(models, choice, _inputs(rows, models, required)))
-    return _decode(scored, F.get(classes, choice))
+    return _decode(rows, probabilities_by(models, choice, _inputs(rows, models, required)), F.get(classes, choice))
 
 
 def score_with_each(rows: DataFrame, models: Sequence[Forest], required: Sequence[str]) -> DataFrame:

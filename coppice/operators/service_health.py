@@ -116,9 +116,14 @@ def reconcile_traces(events: DataFrame, spans: DataFrame) -> DataFrame:
         "trace_id", F.lit(True).alias("is_event"), "latency_ms", F.col("event_name").isin(*ERROR_EVENTS).alias("failed")
     )
     traced = spans.select(
-        "span_id", "trace_id", F.lit(False).alias("is_event"), span_ms(), (F.col("status_code") == "ERROR").alias("failed")
+        "span_id",
+        "trace_id",
+        F.lit(False).alias("is_event"),
+        span_ms(),
+        (F.col("status_code") == "ERROR").alias("failed"),
     ).distinct()
     num_events, num_spans = F.count_if("is_event"), F.count_if(~F.col("is_event"))
+    state = F.when(num_spans == 0, "event_only").when(num_events == 0, "span_only").otherwise("both")
     return (
         logged.unionByName(traced, allowMissingColumns=True)
         .withColumn("trace_id", bare_trace_id(F.col("trace_id")))
@@ -127,7 +132,7 @@ def reconcile_traces(events: DataFrame, spans: DataFrame) -> DataFrame:
         .agg(
             num_events.alias("num_events"),
             num_spans.alias("num_spans"),
-            F.when(num_spans == 0, "event_only").when(num_events == 0, "span_only").otherwise("both").alias("match_state"),
+            state.alias("match_state"),
             F.max("latency_ms").alias("latency_ms"),
             F.max("span_ms").alias("span_ms"),
             F.bool_or("failed").alias("has_error"),

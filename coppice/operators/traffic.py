@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coppice.functions.times import hour_start
 from coppice.operators.forest import Forest, answers_to
 from coppice.operators.requests import OK, has_outcome, ok_records, outcome_counts
+from coppice.runtime import pin
 
 # 2**14 registers give distinct counts with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -28,7 +29,7 @@ def hourly_outcomes(parsed: DataFrame) -> DataFrame:
 
 def distinct_inputs(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     """Estimated distinct records and callers per day, and for ``all`` days by merging the daily sketches."""
-    daily = (
+    daily = pin(
         ok_records(parsed, "caller_id", "received_at")
         .groupBy(F.col("received_at").cast("date").alias("day"))
         .agg(

@@ -14,6 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Few enough rows for a step's arrays to stay in the processor's cache.
 _ROWS_PER_STEP = 10_000
+_SMALL_TREE = 63
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,18 +27,28 @@ class Tree:
     shares: np.ndarray
     depth: int
 
-    def leaf_shares(self, values: np.ndarray) -> np.ndarray:
-        """The class shares of the leaf that each row of ``values`` reaches, all rows descending in step."""
-        cells, children = values.ravel(), self.children.ravel()
-        row_starts = np.arange(len(values)) * values.shape[1]
-        nodes = 0 if self.depth else np.zeros(len(values), dtype=np.intp)
+    def leaf_shares(self, columns: np.ndarray) -> np.ndarray:
+        """The class shares of the leaf that each row reaches, given one array of values per feature."""
+        leaves = self._select(columns, 0) if len(self.children) <= _SMALL_TREE else self._descend(columns)
+        return self.shares.take(np.broadcast_to(leaves, columns.shape[1]), axis=0)
+
+    def _select(self, columns: np.ndarray, node: int) -> np.ndarray:
+        """Test every split on all rows, which needs no lookups and so is fastest while splits are few."""
+        if self.children[node, 0] == node:
+            return np.int8(node)
+        low, high = (self._select(columns, child) for child in self.children[node])
+        return low + (columns[self.feature[node]] > self.threshold[node]).view(np.int8) * (high - low)
+
+    def _descend(self, columns: np.ndarray) -> np.ndarray:
+        """Move all rows down one level at a time, at a cost that depends only on the depth."""
+        rows, starts = np.arange(columns.shape[1]), self.feature * columns.shape[1]
+        values, children, nodes = columns.ravel(), self.children.ravel(), 0
         for _ in range(self.depth):
-            goes_high = cells[row_starts + self.feature[nodes]] > self.threshold[nodes]
-            nodes = children[nodes + nodes + goes_high]
-        return self.shares.take(nodes, axis=0)
+            nodes = children[nodes + nodes + (values[starts[nodes] + rows] > self.threshold[nodes])]
+        return nodes
 
 
-def mean_shares(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
-    """For each row of ``values``, the mean over all trees of the class shares that it reaches."""
-    steps = np.split(values, range(_ROWS_PER_STEP, len(values), _ROWS_PER_STEP))
-    return np.concatenate([sum(tree.leaf_shares(rows) for tree in trees) for rows in steps]) / len(trees)
+def mean_shares(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
+    """For each row, the mean over all trees of the class shares that it reaches."""
+    steps = map(np.ascontiguousarray, np.hsplit(columns, range(_ROWS_PER_STEP, columns.shape[1], _ROWS_PER_STEP)))
+    return np.concatenate([sum(tree.leaf_shares(step) for tree in trees) for step in steps]) / len(trees)

@@ -61,13 +61,18 @@ def _markdown(spec: TableSpec, gate: Gate, main_branch: str) -> Column:
         "## Model performance",
         "",
         "| Metric | Value | Required | Result |\n| --- | --- | --- | --- |",
-        _table_row("Metrics file", F.when(F.col("file_ok"), "readable").otherwise("unusable"), "readable", _mark(F.col("file_ok"))),
+        _table_row(
+            "Metrics file",
+            F.when(F.col("file_ok"), "readable").otherwise("unusable"),
+            "readable",
+            _mark(F.col("file_ok")),
+        ),
         _table_row("Accuracy", _shown(F.col("accuracy"), "%.4f"), f"{gate.min_accuracy} to 1", _mark(accuracy_ok)),
         _table_row("Samples", count("num_samples"), count("expected_rows"), _mark(F.col("samples_ok"))),
         _table_row("Features", count("num_features"), len(spec.features), _mark(F.col("features_ok"))),
         _table_row("Classes", count("num_classes"), len(spec.classes), _mark(F.col("classes_ok"))),
         "",
-        F.when(F.col("baseline_run_id").isNotNull(), comparison).otherwise(f"There is no comparable run on {main_branch}."),
+        F.when(F.col("baseline_run_id").isNotNull(), comparison).otherwise(f"{main_branch} has no comparable run."),
         "",
     ]
     return F.concat_ws("\n", *map(F.lit, lines))
@@ -92,6 +97,11 @@ def write_change_reports(
         .withColumn("data_passed", holds(all_of(map(F.col, DATASET_CHECKS))))
     )
     reports = facts.select(
-        "run_id", "dataset_id", "branch_name", "data_passed", "gate_passed", _markdown(spec, gate, main_branch).alias("report")
+        "run_id",
+        "dataset_id",
+        "branch_name",
+        "data_passed",
+        "gate_passed",
+        _markdown(spec, gate, main_branch).alias("report"),
     )
     return store(reports, f"{output_dir}/reports")

@@ -106,7 +106,10 @@ def smallest_passing_forest(
         (*shape, sides.test_rows, correct, correct / sides.test_rows, shape in passing, shape == chosen)
         for shape, (_, correct) in reversed(attempts.items())
     ]
-    schema = "num_trees int, max_depth int, test_rows bigint, correct bigint, accuracy double, passed boolean, chosen boolean"
+    schema = (
+        "num_trees int, max_depth int, test_rows bigint, correct bigint, "
+        "accuracy double, passed boolean, chosen boolean"
+    )
     return small_table(spark, rows, schema)
 
 
@@ -157,7 +160,9 @@ def train_per_group(
         return name, num_samples, num_classes, True, test_rows, share_correct
 
     largest_first = sorted(sizes, key=lambda name: -sum(sizes[name].values()))
-    results = StructType.fromDDL("num_samples bigint, num_classes int, trained boolean, test_rows bigint, accuracy double")
+    results = StructType.fromDDL(
+        "num_samples bigint, num_classes int, trained boolean, test_rows bigint, accuracy double"
+    )
     summary = small_table(spark, concurrently(spark, evaluate, largest_first), StructType(group_field + results.fields))
     return summary.withColumn("passed", passes(gate))
 

@@ -42,8 +42,8 @@ def set_aside_faulty(table: DataFrame, spec: TableSpec, output_dir: str) -> Data
 
 
 def store_training_table(table: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:
-    """Write the rows that are fit for training to ``training`` and return it."""
-    return store(clean_rows(table, spec), f"{output_dir}/training")
+    """Write the rows that are fit for training to ``training.parquet`` and return it."""
+    return store(clean_rows(table, spec), f"{output_dir}/training.parquet")
 
 
 def encode_table(table: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:
@@ -57,7 +57,9 @@ def encode_table(table: DataFrame, spec: TableSpec, output_dir: str) -> DataFram
     return decode_labels(coded, dictionary, f"decoded_{spec.label}")
 
 
-def validate_source(spark: SparkSession, paths: Sequence[str], spec: TableSpec, num_rows: int | None = None) -> DataFrame:
+def validate_source(
+    spark: SparkSession, paths: Sequence[str], spec: TableSpec, num_rows: int | None = None
+) -> DataFrame:
     """Check the table at the first of ``paths`` that exists, one row per check.
 
     A table that is absent or unreadable is reported as failing ``exists`` or ``loads``, not raised.
@@ -71,7 +73,10 @@ def validate_source(spark: SparkSession, paths: Sequence[str], spec: TableSpec,
         log.warning("can't load %s: %s", list(paths), error)
     access = small_table(
         spark,
-        [(name, WHOLE_TABLE, 0, int(not passed), passed) for name, passed in [("exists", found), ("loads", table is not None)]],
+        [
+            (name, WHOLE_TABLE, 0, int(not passed), passed)
+            for name, passed in [("exists", found), ("loads", table is not None)]
+        ],
         "check_name string, column_name string, rows_checked bigint, violations bigint, passed boolean",
     )
     if table is None:

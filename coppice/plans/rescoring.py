@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.operators.forest import Forest
 from coppice.operators.requests import ok_records, parse_requests
 from coppice.operators.scoring import score
-from coppice.operators.forest import Forest
 from coppice.sources.sinks import read_stored, upsert
 from coppice.spec import TableSpec
 
@@ -38,7 +38,7 @@ def rescore(
         return rows if before is None else rows.where(F.col(column) < F.lit(before))
 
     records = ok_records(parse_requests(in_range(calls, "received_at"), spec.features), "received_at")
-    stored = in_range(read_answers(calls.sparkSession, path, spec), "received_day").select(*_KEY, "model_id", spec.label)
+    stored = in_range(read_answers(calls.sparkSession, path, spec), "received_day").drop("confidence")
     due = records.join(stored, _KEY, "left").where(~F.col("model_id").eqNullSafe(model.model_id))
     changes = score(due, model, spec.features).select(
         *_KEY,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coppice.functions.numbers import holds
 from coppice.operators.evaluation import is_golden_answer
 from coppice.operators.events import all_events, exception_events
+from coppice.operators.forest import Forest
 from coppice.operators.requests import (
     ENDPOINTS,
     OK,
@@ -21,7 +22,6 @@ from coppice.operators.requests import (
     responses,
     unanswered,
 )
-from coppice.operators.forest import Forest
 from coppice.operators.scoring import describe_model, score
 from coppice.runtime import concurrently, pin
 from coppice.sources.audit_log import append_events
@@ -54,7 +54,9 @@ def serve(
 
 
 def _tally(name: str, cases: Column, failures: Column) -> Column:
-    return F.struct(F.lit(name).alias("check_name"), F.zeroifnull(cases).alias("cases"), F.zeroifnull(failures).alias("failures"))
+    return F.struct(
+        F.lit(name).alias("check_name"), F.zeroifnull(cases).alias("cases"), F.zeroifnull(failures).alias("failures")
+    )
 
 
 def _check(name: str, applies: Column, rule: Column) -> Column:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.operators.deliveries import ROW_KEY, source_files
 from coppice.operators.evaluation import accuracy
 from coppice.operators.fitting import fit_forest, prepare_training
 from coppice.operators.forest import Forest
 from coppice.operators.labels import select_features
+from coppice.operators.quality import clean_rows
 from coppice.operators.scoring import score
 from coppice.operators.split import Split, stratified_split
+from coppice.plans.intake import load_deliveries, set_aside_faulty
+from coppice.sources.files import write_text
 from coppice.sources.metrics_file import Metrics, write_metrics
 from coppice.sources.model_store import has_model, load_model, save_model
 from coppice.spec import ForestSettings, SplitSettings, TableSpec
@@ -61,8 +67,6 @@ def fit_with_holdout(
 ) -> HoldoutRun:
     """Split a table of labelled, finite rows and fit on one side, with the labels of both coded."""
     sides = stratified_split(select_features(table, spec), spec, split, allow_rare)
-    by_size = sorted(((label, size) for (label,), size in sides.sizes.items()), key=lambda item: -item[1])
-    log.info("training table: %d rows, columns %s, classes %s", sides.num_rows, list(spec.columns), by_size)
     fitted = prepare_training(sides.train, spec, forest, sides.classes, sides.train_rows).fit(forest)
     return HoldoutRun(sides, fitted.export(table.sparkSession))
 
@@ -84,6 +88,25 @@ def train_and_evaluate(
     return Evaluation(run, measured.correct, metrics)
 
 
+def evaluate_deliveries(files: DataFrame, spec: TableSpec, output_dir: str) -> tuple[int, Evaluation]:
+    """Train and evaluate on delivered CSV files, returning the number of rows read and the evaluation.
+
+    ``output_dir`` gets what was set aside, ``metrics.csv``, and ``profile.json`` with the training table's
+    shape, columns and class distribution.
+    """
+    rows = load_deliveries(files, spec, output_dir)
+    set_aside_faulty(rows, spec, output_dir)
+    evaluation = train_and_evaluate(clean_rows(rows, spec), spec.keyed_by(*ROW_KEY), f"{output_dir}/metrics.csv")
+    sizes = Counter({label: size for (label,), size in evaluation.run.split.sizes.items()})
+    profile = {
+        "shape": [sizes.total(), len(spec.columns)],
+        "columns": spec.columns,
+        "classes": dict(sizes.most_common()),
+    }
+    write_text(files.sparkSession, f"{output_dir}/profile.json", json.dumps(profile, indent=2))
+    return rows.count(), evaluation
+
+
 def train_and_save(
     table: DataFrame, spec: TableSpec, model_dir: str, forest: ForestSettings = ForestSettings()
 ) -> Forest:
@@ -93,6 +116,20 @@ def train_and_save(
     return save_model(table.sparkSession, fitted, model_dir)
 
 
+def train_on_datasets(
+    datasets: DataFrame, files: DataFrame, spec: TableSpec, model_dir: str, output_dir: str
+) -> DataFrame:
+    """Fit and save a forest on the files that the datasets' search paths lead to; return its training rows.
+
+    Files that don't load and rows that aren't clean are set aside in ``output_dir``.
+    """
+    rows = load_deliveries(source_files(datasets, files), spec, output_dir)
+    set_aside_faulty(rows, spec, output_dir)
+    usable = clean_rows(rows, spec)
+    train_and_save(usable, spec.keyed_by(*ROW_KEY), model_dir)
+    return usable
+
+
 def load_or_train(
     spark: SparkSession,
     model_dir: str,

@@ -91,14 +91,18 @@ def write_response_json(spark: SparkSession, data_dir: str, output_dir: str | No
     path = f"{run_folder(spark, output_dir)}/responses"
     write_responses(requests.responses(_answered(spark, data_dir, ENDPOINTS)), path)
     is_array = F.col("response_json").startswith("[").alias("is_array")
-    return read_responses(spark, path, "species").select("request_id", is_array, F.size("answers").alias("answers"), "response_json")
+    return read_responses(spark, path, "species").select(
+        "request_id", is_array, F.size("answers").alias("answers"), "response_json"
+    )
 
 
 def prediction_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log each single request that the current model answers, and return the events as logged."""
     answered = _answered(spark, data_dir, [SINGLE])
     logged = _audited(events.prediction_events(answered), [events.PREDICTION], output_dir)
-    return logged.select("request_id", "event_name", "trace_id", "event_time", "input.*", "result.*", "latency_ms", "status")
+    return logged.select(
+        "request_id", "event_name", "trace_id", "event_time", "input.*", "result.*", "latency_ms", "status"
+    )
 
 
 def batch_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,7 +127,9 @@ def least_confident_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick, per predicted species, the hundred requested records most worth labelling by hand."""
     scored = score(ok_records(parsed_requests(spark, data_dir)), current_model(spark, data_dir))
     doubtful = traffic.least_confident(scored, ["request_id", "record_no"], limit=100)
-    return doubtful.select(F.col("prediction").alias("species"), "doubt_rank", "request_id", "record_no", "confidence", *MEASURES)
+    return doubtful.select(
+        F.col("prediction").alias("species"), "doubt_rank", "request_id", "record_no", "confidence", *MEASURES
+    )
 
 
 def score_by_rollout(spark: SparkSession, data_dir: str) -> DataFrame:

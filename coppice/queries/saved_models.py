@@ -23,18 +23,25 @@ def describe_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_specimens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the current model's answer for every specimen; null where a measure isn't finite."""
     scored = score(specimens(spark, data_dir), current_model(spark, data_dir), MEASURES)
-    answers = scored.select("specimen_id", "class_code", F.col("prediction").alias("predicted_species"), "confidence")
-    return store(answers, f"{run_folder(spark, output_dir)}/scored_specimens")
+    answered = scored.drop("probabilities").withColumnRenamed("prediction", "predicted_species")
+    stored = store(answered, f"{run_folder(spark, output_dir)}/scored_specimens")
+    return stored.select("specimen_id", "class_code", "predicted_species", "confidence")
 
 
 def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current model's probability of each class for each specimen that it can score."""
     model = current_model(spark, data_dir)
     scored = score(specimens(spark, data_dir).where(all_finite(MEASURES)), model)
-    per_class = scored.select("specimen_id", "prediction", F.posexplode("probabilities").alias("class_code", "probability"))
+    per_class = scored.select(
+        "specimen_id", "prediction", F.posexplode("probabilities").alias("class_code", "probability")
+    )
     name = F.lit(list(model.classes))[F.col("class_code")]
     return per_class.select(
-        "specimen_id", "class_code", name.alias("class_name"), "probability", (name == F.col("prediction")).alias("is_predicted")
+        "specimen_id",
+        "class_code",
+        name.alias("class_name"),
+        "probability",
+        (name == F.col("prediction")).alias("is_predicted"),
     )
 
 

@@ -35,14 +35,22 @@ def serve_request_stream(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_score_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the current model's answer for each record as its request comes in."""
     output, model = run_folder(spark, output_dir), current_model(spark, data_dir)
-    replay(spark, data_dir, ["score_requests"], output, lambda calls: requests.start_record_scoring(calls, model, FLOWERS, output))
+    replay(
+        spark,
+        data_dir,
+        ["score_requests"],
+        output,
+        lambda calls: requests.start_record_scoring(calls, model, FLOWERS, output),
+    )
     return requests.read_scored_records(spark, output)
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count arriving requests by hour, endpoint and outcome, revising hours for late ones."""
     output = run_folder(spark, output_dir)
-    replay(spark, data_dir, ["score_requests"], output, lambda calls: requests.start_outcome_counts(calls, FLOWERS, output))
+    replay(
+        spark, data_dir, ["score_requests"], output, lambda calls: requests.start_outcome_counts(calls, FLOWERS, output)
+    )
     return requests.read_outcome_counts(spark, output)
 
 
@@ -56,7 +64,13 @@ def stream_file_intake(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_running_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each site's accuracy under the current model up to date as specimens come in."""
     output, model = run_folder(spark, output_dir), current_model(spark, data_dir)
-    replay(spark, data_dir, ["specimens"], output, lambda rows: labelled.start_running_accuracy(rows, model, FLOWERS, "site", output))
+    replay(
+        spark,
+        data_dir,
+        ["specimens"],
+        output,
+        lambda rows: labelled.start_running_accuracy(rows, model, FLOWERS, "site", output),
+    )
     return labelled.read_running_accuracy(spark, "site", output)
 
 

@@ -8,20 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import is_finite
-from coppice.operators.deliveries import ROW_KEY, source_files
 from coppice.operators.evaluation import accuracy
 from coppice.operators.gini_tree import grow_tree
 from coppice.operators.labels import class_code
-from coppice.operators.quality import clean_rows
 from coppice.operators.scoring import model_health, score
-from coppice.plans import experiments, intake, release, training
+from coppice.plans import experiments, release, training
 from coppice.queries.inputs import clean_specimens, specimens, start_up
 from coppice.runtime import concurrently, pin, run_folder, small_table
 from coppice.sources.model_store import load_model, save_dictionary
 from coppice.sources.tables import read_table
 from coppice.spec import FLOWERS, SPECIMENS, ForestSettings, TableSpec
 
-DELIVERED = FLOWERS.keyed_by(*ROW_KEY)
 LETTERS = "aeho"
 DOCUMENTS = TableSpec(features=tuple(f"share_of_{letter}" for letter in LETTERS), label="lang", key=("doc_id",))
 EMBEDDINGS = TableSpec(features=tuple(f"x{index}" for index in range(64)), label="label", key=("vec_id",))
@@ -30,21 +27,14 @@ EMBEDDINGS = TableSpec(features=tuple(f"x{index}" for index in range(64)), label
 WIDE_FOREST = ForestSettings(max_depth=6, max_bins=32)
 
 
-def _delivered_rows(files: DataFrame, output_dir: str) -> DataFrame:
-    rows = intake.load_deliveries(files, FLOWERS, output_dir)
-    intake.set_aside_faulty(rows, FLOWERS, output_dir)
-    return rows
-
-
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a forest on 70% of the clean delivered rows, test it on the rest and write ``metrics.csv``."""
-    output_dir = run_folder(spark, output_dir)
-    rows = _delivered_rows(read_table(spark, data_dir, "csv_files"), output_dir)
-    result = training.train_and_evaluate(clean_rows(rows, FLOWERS), DELIVERED, f"{output_dir}/metrics.csv")
+    files = read_table(spark, data_dir, "csv_files")
+    rows_read, result = training.evaluate_deliveries(files, FLOWERS, run_folder(spark, output_dir))
     held_out_accuracy, *counts = result.metrics
     return small_table(
         spark,
-        [(rows.count(), *counts, result.run.split.test_rows, result.correct, held_out_accuracy)],
+        [(rows_read, *counts, result.run.split.test_rows, result.correct, held_out_accuracy)],
         "rows_read bigint, num_samples bigint, num_features int, num_classes int, "
         "test_rows bigint, correct bigint, accuracy double",
     )
@@ -53,9 +43,8 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
 def train_and_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the serving forest on the datasets' files, save it, and show per species how it does once reloaded."""
     output_dir = run_folder(spark, output_dir)
-    files = source_files(read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "csv_files"))
-    rows = clean_rows(_delivered_rows(files, output_dir), FLOWERS)
-    training.train_and_save(rows, DELIVERED, f"{output_dir}/model")
+    datasets, files = read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "csv_files")
+    rows = training.train_on_datasets(datasets, files, FLOWERS, f"{output_dir}/model", output_dir)
     model = load_model(spark, f"{output_dir}/model")
     return accuracy(score(rows, model), "species", "species").select(
         "species",
@@ -99,8 +88,12 @@ def gated_release(spark: SparkSession, data_dir: str, output_dir: str | None = N
     candidates = {"clean": clean_specimens(spark, data_dir), "raw": specimens(spark, data_dir)}
     return small_table(
         spark,
-        [(name, *release.release(table, SPECIMENS, f"{output_dir}/model", output_dir)) for name, table in candidates.items()],
-        "candidate string, num_samples bigint, data_passed boolean, accuracy double, released boolean, serving_rows bigint",
+        [
+            (name, *release.release(table, SPECIMENS, f"{output_dir}/model", output_dir))
+            for name, table in candidates.items()
+        ],
+        "candidate string, num_samples bigint, data_passed boolean, "
+        "accuracy double, released boolean, serving_rows bigint",
     )
 
 
@@ -114,12 +107,15 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every clean specimen with a forest fitted on the other two of three stratified folds."""
     scored = experiments.cross_validate(clean_specimens(spark, data_dir), SPECIMENS)
-    return scored.select("specimen_id", "species", "fold_no", F.col("prediction").alias("predicted_species"), "confidence")
+    return scored.select(
+        "specimen_id", "species", "fold_no", F.col("prediction").alias("predicted_species"), "confidence"
+    )
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure accuracy with an eighth, a quarter, half and all of the training side."""
-    return experiments.learning_curve(clean_specimens(spark, data_dir), SPECIMENS).withColumnRenamed("sample_no", "round_no")
+    curve = experiments.learning_curve(clean_specimens(spark, data_dir), SPECIMENS)
+    return curve.withColumnRenamed("sample_no", "round_no")
 
 
 def tune_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,10 +145,14 @@ def train_language_classifier(spark: SparkSession, data_dir: str, output_dir: st
     """Apply the same training job to documents: tell the language from how often four letters occur."""
     length = F.length("text")
     shares = [
-        F.zeroifnull(F.try_divide(F.octet_length("text") - F.octet_length(F.replace("text", F.lit(letter))), length)).alias(name)
+        F.zeroifnull(
+            F.try_divide(F.octet_length("text") - F.octet_length(F.replace("text", F.lit(letter))), length)
+        ).alias(name)
         for letter, name in zip(LETTERS, DOCUMENTS.features, strict=True)
     ]
-    table = pin(read_table(spark, data_dir, "documents").dropna(subset=["text", "lang"]).select("doc_id", *shares, "lang"))
+    table = pin(
+        read_table(spark, data_dir, "documents").dropna(subset=["text", "lang"]).select("doc_id", *shares, "lang")
+    )
     metrics_path = f"{run_folder(spark, output_dir)}/metrics.csv"
     scored = training.train_and_evaluate(table, DOCUMENTS, metrics_path, allow_rare=True).run.predictions()
     return scored.select("doc_id", "lang", "is_test", F.col("prediction").alias("predicted_lang"), "confidence")

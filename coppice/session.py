@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -30,7 +30,9 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     if not names:
         raise ValueError(f"{path} has no header")
     as_text = StructType([StructField(name, StringType()) for name in [*names, _RAGGED_LINE]])
-    texts = spark.read.options(**_DIALECT).csv(path, as_text, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED_LINE)
+    texts = spark.read.options(**_DIALECT).csv(
+        path, as_text, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED_LINE
+    )
     texts = texts.toDF(*[f"cell_{position}" for position in range(len(names))], _RAGGED_LINE)
     cells = [null_if_missing(texts[position]) for position in range(len(names))]
     too_long = holds(F.array_size(split_cells(texts[_RAGGED_LINE])) > len(names))

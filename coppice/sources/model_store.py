@@ -25,7 +25,9 @@ def _whole_version(spark: SparkSession, model_dir: str) -> str | None:
     return None
 
 
-def save_dictionary(spark: SparkSession, model: FittedForest | Forest, model_dir: str, training_rows: int | None = None) -> str:
+def save_dictionary(
+    spark: SparkSession, model: FittedForest | Forest, model_dir: str, training_rows: int | None = None
+) -> str:
     """The first half of a save: open a new version, write the dictionary and return the version's folder."""
     version = files.next_numbered(spark, model_dir, "v")
     dictionary = spark.range(1, numPartitions=1).select(

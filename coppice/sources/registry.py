@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.operators.forest import Forest, fetch_nodes
 from coppice.operators.scoring import NoModelError
-from coppice.operators.forest import MAX_NODES, Forest
-from coppice.runtime import TooLargeError, collect_bounded
+from coppice.runtime import collect_bounded
 from coppice.sources.tables import read_table
 
-MAX_MODELS = 1_000
+MAX_MODELS = 100_000
 
 
 @dataclass(frozen=True)
@@ -29,19 +30,16 @@ class ModelRegistry:
         """The registry of a data folder."""
         return cls(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "saved_trees"))
 
-    def _sized(self) -> DataFrame:
-        sizes = self.trees.groupBy("model_id").agg(F.count("*").alias("num_trees"), F.sum(F.size("nodes")).alias("num_nodes"))
-        complete = F.col("classes").isNotNull() & F.col("num_trees").isNotNull()
-        return self.models.join(sizes, "model_id", "left").withColumn("model_loaded", complete)
-
     def describe(self) -> DataFrame:
         """The health of every model, and which one is current."""
-        sized, loaded = self._sized(), F.col("model_loaded")
+        sizes = self.trees.groupBy("model_id").agg(F.count("*").cast("int").alias("num_trees"))
+        sized = self.models.join(sizes, "model_id", "left")
+        loaded = F.col("classes").isNotNull() & F.col("num_trees").isNotNull()
         current_id = sized.where(loaded).agg(F.max("model_id")).scalar()
         return sized.select(
             "model_id",
-            F.zeroifnull("num_trees").cast("int").alias("num_trees"),
-            loaded,
+            F.zeroifnull("num_trees").alias("num_trees"),
+            loaded.alias("model_loaded"),
             F.when(loaded, "healthy").otherwise("unavailable").alias("status"),
             F.when(loaded, F.col("feature_names")).alias("feature_names"),
             F.when(loaded, F.col("classes")).alias("classes"),
@@ -49,30 +47,33 @@ class ModelRegistry:
         )
 
     def complete(self) -> list[Forest]:
-        """All complete models, oldest first."""
-        found = collect_bounded(self._sized().where("model_loaded"), MAX_MODELS, "complete models")
-        return self._fetch(sorted(found, key=lambda model: model.model_id))
+        """All complete models, newest first."""
+        return self._fetch(self._with_dictionary())
 
     def newest(self, count: int) -> list[Forest]:
         """The ``count`` complete models with the greatest ids, newest first; an error if there are fewer."""
-        found = self._sized().where("model_loaded").orderBy(F.desc("model_id")).take(count)
+        candidates, found = iter(self._with_dictionary()), []
+        while batch := list(islice(candidates, count - len(found))):
+            found += self._fetch(batch)
         if len(found) < count:
             raise NoModelError(f"the job needs {count} complete model(s), and the registry has {len(found)}")
-        return self._fetch(found)
+        return found
 
     def current(self) -> Forest:
         """The newest complete model."""
         return self.newest(1)[0]
 
+    def _with_dictionary(self) -> list[Row]:
+        listed = collect_bounded(self.models.where(F.col("classes").isNotNull()), MAX_MODELS, "saved models")
+        return sorted(listed, key=lambda model: -model.model_id)
+
     def _fetch(self, models: Sequence[Row]) -> list[Forest]:
-        if sum(model.num_nodes for model in models) > MAX_NODES:
-            raise TooLargeError(f"the models have more than {MAX_NODES:,} nodes")
+        """Those of the models that have trees."""
         wanted = self.trees.where(F.col("model_id").isin([model.model_id for model in models]))
         numbered = wanted.select("model_id", "tree_id", F.posexplode("nodes").alias("node_no", "node"))
-        nodes = numbered.select("model_id", "tree_id", "node_no", "node.*").toArrow()
+        nodes = fetch_nodes(numbered.select("model_id", "tree_id", "node_no", "node.*"))
         return [
-            Forest.from_nodes(
-                nodes.filter(pc.equal(nodes["model_id"], model.model_id)), model.feature_names, model.classes, model.model_id
-            )
+            Forest.from_nodes(own, model.feature_names, model.classes, model.model_id)
             for model in models
+            if len(own := nodes.filter(pc.equal(nodes["model_id"], model.model_id)))
         ]

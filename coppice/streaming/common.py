@@ -1,13 +1,15 @@
 """What the streaming jobs share: starting a query, dropping repeats and writing each batch once.
 
-Rows may arrive any time late and must still count once, so no job sets a watermark. State is therefore
-kept small per row, just a key where possible, and lives in RocksDB rather than on the heap.
+By default a row counts exactly once however late it arrives, so nothing may be forgotten. State is
+therefore kept small per row, just a key where possible, and lives in RocksDB rather than on the heap.
+Where lateness has a known limit, ``Schedule.max_lateness`` sets a watermark that bounds the state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coppice.functions.times import epoch_seconds
+
+# The column that carries the watermark, if there is one.
+WATERMARKED = "watermarked_at"
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +31,19 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """When a job looks for input and how long it remembers rows, in Spark's words such as ``"30 days"``.
+
+    Attributes:
+        interval: How often to look for input. ``None`` handles what has arrived and then stops.
+        max_lateness: Rows this far behind the newest are ignored and forgotten. ``None`` accepts every row.
+    """
+
+    interval: str | None = None
+    max_lateness: str | None = None
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
@@ -39,23 +59,20 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 def start_query(
     stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
+    write: Callable[[DataFrame, int], None],
     output_dir: str,
-    interval: str | None,
+    schedule: Schedule,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume a query whose checkpoint lies in ``output_dir``.
-
-    It looks for input at the given ``interval``, or without one handles what has arrived and stops.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
+    """Start or resume a query whose checkpoint lies in ``output_dir``."""
+    trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(write).outputMode(output_mode).trigger(**trigger)
     with _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each key, where all rows of a key are copies.
+def first_arrivals(stream: DataFrame, key: str, time: str, schedule: Schedule) -> DataFrame:
+    """The first row of each key, where all rows of a key are copies made at about the same ``time``.
 
     Spark's streaming de-duplication sends every copy to the task that owns the key. Copies are thinned
     out within each Arrow batch first, so that a row delivered millions of times doesn't flood that task.
@@ -67,7 +84,11 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
         first[np.unique(keys.dictionary_encode("encode").indices.to_numpy(), return_index=True)[1]] = True
         return pa.array(first)
 
-    return stream.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
+    thinned = stream.where(is_first_in_batch.asNondeterministic()(key))
+    if schedule.max_lateness is None:
+        return thinned.dropDuplicates([key])
+    timed = thinned.withColumn(WATERMARKED, F.timestamp_seconds(epoch_seconds(F.col(time))))
+    return timed.withWatermark(WATERMARKED, schedule.max_lateness).dropDuplicatesWithinWatermark([key])
 
 
 def batch_path(table: str, batch_id: int) -> str:
@@ -80,13 +101,13 @@ def write_batch(rows: DataFrame, table: str, batch_id: int, file_format: str = "
     rows.write.save(batch_path(table, batch_id), file_format, mode="overwrite")
 
 
-def start_upserts(aggregate: DataFrame, table: str, output_dir: str, interval: str | None) -> StreamingQuery:
+def start_upserts(aggregate: DataFrame, table: str, output_dir: str, schedule: Schedule) -> StreamingQuery:
     """Keep a streaming aggregate in a table: every micro-batch writes a new version of the rows it changed."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, table, batch_id)
 
-    return start_query(aggregate, write, output_dir, interval, "update")
+    return start_query(aggregate, write, output_dir, schedule, "update")
 
 
 def read_upserted(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:

@@ -11,10 +11,12 @@ from coppice.operators.evaluation import gated_accuracy
 from coppice.operators.scoring import Forest
 from coppice.runtime import cached
 from coppice.spec import TableSpec
-from coppice.streaming.common import read_upserted, start_query, start_upserts, write_batch
+from coppice.streaming.common import Schedule, read_upserted, start_query, start_upserts, write_batch
 
 
-def start_file_intake(files: DataFrame, spec: TableSpec, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_file_intake(
+    files: DataFrame, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
+) -> StreamingQuery:
     """Append the rows of wholly sound files to ``training``; other files go to ``quarantine`` whole."""
     accepted = F.col("verdict") == ACCEPTED
 
@@ -26,7 +28,7 @@ def start_file_intake(files: DataFrame, spec: TableSpec, output_dir: str, interv
     judged = judge_files(parse_files(files), spec).select(
         "file_path", "verdict", "header", "rows", F.when(~accepted, F.col("file_text")).alias("file_text")
     )
-    return start_query(judged, write, output_dir, interval)
+    return start_query(judged, write, output_dir, schedule)
 
 
 def read_intake_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -34,15 +36,19 @@ def read_intake_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
     appended = spark.read.parquet(f"{output_dir}/training").groupBy("file_path").agg(
         F.lit(ACCEPTED).alias("verdict"), F.count("*").alias("rows_appended")
     )
-    refused = spark.read.parquet(f"{output_dir}/quarantine").select("file_path", "verdict", F.lit(0).alias("rows_appended"))
+    refused = spark.read.parquet(f"{output_dir}/quarantine").select(
+        "file_path", "verdict", F.lit(0).alias("rows_appended")
+    )
     return appended.unionByName(refused)
 
 
 def start_running_accuracy(
-    rows: DataFrame, model: Forest, spec: TableSpec, group: str, output_dir: str, interval: str | None = None
+    rows: DataFrame, model: Forest, spec: TableSpec, group: str, output_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Keep ``running_accuracy`` per group current. The state is three counts per group."""
-    return start_upserts(gated_accuracy(rows, spec, model, group), f"{output_dir}/running_accuracy", output_dir, interval)
+    return start_upserts(
+        gated_accuracy(rows, spec, model, group), f"{output_dir}/running_accuracy", output_dir, schedule
+    )
 
 
 def read_running_accuracy(spark: SparkSession, group: str, output_dir: str) -> DataFrame:

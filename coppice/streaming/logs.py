@@ -12,7 +12,15 @@ from coppice.operators.events import BATCH_PREDICTION, PREDICTION
 from coppice.operators.logs import event_id, event_lines, parse_bodies, span_ms
 from coppice.operators.served_answers import daily_mix
 from coppice.spec import TableSpec
-from coppice.streaming.common import first_arrivals, read_upserted, start_query, start_upserts, write_batch
+from coppice.streaming.common import (
+    WATERMARKED,
+    Schedule,
+    first_arrivals,
+    read_upserted,
+    start_query,
+    start_upserts,
+    write_batch,
+)
 
 BATCH_SPAN = "model_prediction_batch"
 
@@ -20,15 +28,17 @@ BATCH_SPAN = "model_prediction_batch"
 MAX_SECONDS_APART = 60
 
 
-def _new_events(lines: DataFrame, spec: TableSpec, name: str) -> DataFrame:
-    bodies = event_lines(lines, [name]).select(event_id().alias("event_id"), "body")
-    return parse_bodies(first_arrivals(bodies, "event_id"), spec, [name])
+def _new_events(lines: DataFrame, spec: TableSpec, name: str, schedule: Schedule) -> DataFrame:
+    bodies = event_lines(lines, [name]).select(event_id().alias("event_id"), "logged_at", "body")
+    return parse_bodies(first_arrivals(bodies, "event_id", "logged_at", schedule), spec, [name])
 
 
-def start_prediction_mix(lines: DataFrame, spec: TableSpec, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_prediction_mix(
+    lines: DataFrame, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
+) -> StreamingQuery:
     """Keep ``prediction_mix`` per day and class current; a late line corrects the day of its event."""
-    mix = daily_mix(_new_events(lines, spec, PREDICTION), spec)
-    return start_upserts(mix, f"{output_dir}/prediction_mix", output_dir, interval)
+    mix = daily_mix(_new_events(lines, spec, PREDICTION, schedule), spec)
+    return start_upserts(mix, f"{output_dir}/prediction_mix", output_dir, schedule)
 
 
 def read_prediction_mix(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:
@@ -40,41 +50,51 @@ def _time_slot(time: str, shift: int = 0) -> Column:
     return F.floor((epoch_seconds(F.col(time)) + shift) / (2 * MAX_SECONDS_APART))
 
 
-def start_batch_traces(
-    lines: DataFrame, spans: DataFrame, spec: TableSpec, output_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append every batch event to ``batch_traces`` with the attributes of its span, whichever comes first.
-
-    The join key includes a time slot, so a trace id that is reused all day is spread over many tasks and
-    only rows near each other in time are compared.
-    """
-    slots = F.array(_time_slot("event_time", -MAX_SECONDS_APART), _time_slot("event_time", MAX_SECONDS_APART))
-    events = (
-        _new_events(lines, spec, BATCH_PREDICTION)
-        .where(is_traced(F.col("trace_id")))
-        .select("trace_id", "event_time", "batch_size", "latency_ms", F.explode(slots).alias("slot"))
-    )
+def _batch_spans(spans: DataFrame) -> DataFrame:
     traced = F.col("trace_id").startswith("0x") & (F.col("trace_id") != f"0x{UNKNOWN_TRACE}")
-    batch_spans = spans.where((F.col("span_name") == BATCH_SPAN) & traced).select(
+    return spans.where((F.col("span_name") == BATCH_SPAN) & traced).select(
         F.concat_ws(":", F.length("span_id"), "span_id", "trace_id").alias("span_key"),
-        F.substr("trace_id", F.lit(3)).alias("trace_id"),
-        _time_slot("ended_at").alias("slot"),
+        F.substr("trace_id", F.lit(3)).alias("span_trace_id"),
+        _time_slot("ended_at").alias("span_slot"),
         "span_id",
         "ended_at",
         "span_attributes.model_type",
         "span_attributes.feature_count",
         span_ms(),
     )
+
+
+def start_batch_traces(
+    lines: DataFrame, spans: DataFrame, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
+) -> StreamingQuery:
+    """Append every batch event to ``batch_traces`` with the attributes of its span, whichever comes first.
+
+    The join key includes a time slot, so a trace id that is reused all day is spread over many tasks and
+    only rows near each other in time are compared.
+    """
+    slots = F.array(_time_slot("event_time", -MAX_SECONDS_APART), _time_slot("event_time", MAX_SECONDS_APART))
+    event_columns = ["trace_id", "event_time", "batch_size", "latency_ms", F.explode(slots).alias("slot")]
+    matches = (F.col("trace_id") == F.col("span_trace_id")) & (F.col("slot") == F.col("span_slot"))
+    matches &= F.abs(seconds_between(F.col("event_time"), F.col("ended_at"))) <= MAX_SECONDS_APART
+    if schedule.max_lateness:
+        # Spark forgets a row only if the join bounds the distance between the two watermarked times.
+        event_columns.append(F.col(WATERMARKED).alias("printed_at"))
+        reach = F.expr(f"INTERVAL '{schedule.max_lateness}'")
+        matches &= F.col(WATERMARKED).between(F.col("printed_at") - reach, F.col("printed_at") + reach)
     joined = (
-        events.join(first_arrivals(batch_spans, "span_key").drop("span_key"), ["trace_id", "slot"])
-        .where(F.abs(seconds_between(F.col("event_time"), F.col("ended_at"))) <= MAX_SECONDS_APART)
-        .select("trace_id", "span_id", "event_time", "batch_size", "latency_ms", "model_type", "feature_count", "span_ms")
+        _new_events(lines, spec, BATCH_PREDICTION, schedule)
+        .where(is_traced(F.col("trace_id")))
+        .select(*event_columns)
+        .join(first_arrivals(_batch_spans(spans), "span_key", "ended_at", schedule), matches)
+        .select(
+            "trace_id", "span_id", "event_time", "batch_size", "latency_ms", "model_type", "feature_count", "span_ms"
+        )
     )
 
     def write(rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, f"{output_dir}/batch_traces", batch_id)
 
-    return start_query(joined, write, output_dir, interval)
+    return start_query(joined, write, output_dir, schedule)
 
 
 def read_batch_traces(spark: SparkSession, output_dir: str) -> DataFrame:

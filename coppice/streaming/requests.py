@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.operators.events import all_events
+from coppice.operators.forest import Forest
 from coppice.operators.requests import (
     BATCH,
     ENDPOINTS,
@@ -22,22 +21,30 @@ from coppice.operators.requests import (
     responses,
     unanswered,
 )
-from coppice.operators.forest import Forest
 from coppice.operators.scoring import score
 from coppice.operators.traffic import hourly_outcomes
 from coppice.runtime import cached
 from coppice.sources.audit_log import as_logged, read_events
 from coppice.sources.responses import read_responses, write_responses
 from coppice.spec import TableSpec
-from coppice.streaming.common import batch_path, first_arrivals, read_upserted, start_query, start_upserts, write_batch
+from coppice.streaming.common import (
+    Schedule,
+    batch_path,
+    first_arrivals,
+    read_upserted,
+    start_query,
+    start_upserts,
+    write_batch,
+)
 
 
-def _new_requests(calls: DataFrame, features: Sequence[str]) -> DataFrame:
-    return parse_payloads(first_arrivals(calls.where(F.col("endpoint").isin(*ENDPOINTS)), "request_id"), features)
+def _new_requests(calls: DataFrame, spec: TableSpec, schedule: Schedule) -> DataFrame:
+    requests = calls.where(F.col("endpoint").isin(*ENDPOINTS))
+    return parse_payloads(first_arrivals(requests, "request_id", "received_at", schedule), spec.features)
 
 
 def start_service(
-    calls: DataFrame, model: Forest, spec: TableSpec, output_dir: str, interval: str | None = None
+    calls: DataFrame, model: Forest, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Answer each request once into ``responses``, ``quarantine`` and ``audit``. No request stops the job."""
 
@@ -47,8 +54,8 @@ def start_service(
             write_batch(unanswered(answered, REJECTED, FAILED), f"{output_dir}/quarantine", batch_id)
             write_batch(as_logged(all_events(answered, spec.features)), f"{output_dir}/audit", batch_id, "json")
 
-    answered = answer_requests(_new_requests(calls, spec.features), model, spec.label)
-    return start_query(answered, write, output_dir, interval)
+    answered = answer_requests(_new_requests(calls, spec, schedule), model, spec.label)
+    return start_query(answered, write, output_dir, schedule)
 
 
 def read_service_ledger(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:
@@ -59,13 +66,15 @@ def read_service_ledger(spark: SparkSession, spec: TableSpec, output_dir: str) -
         F.lit(OK).alias("outcome"),
         "answers",
     )
-    refused = spark.read.parquet(f"{output_dir}/quarantine").select("request_id", "endpoint", "outcome", F.array().alias("answers"))
+    refused = spark.read.parquet(f"{output_dir}/quarantine").select(
+        "request_id", "endpoint", "outcome", F.array().alias("answers")
+    )
     events = read_events(spark, f"{output_dir}/audit", spec).select("request_id", "event_name")
     return answered.unionByName(refused).join(events, "request_id", "left")
 
 
 def start_record_scoring(
-    calls: DataFrame, model: Forest, spec: TableSpec, output_dir: str, interval: str | None = None
+    calls: DataFrame, model: Forest, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Append every record of every ok request to ``scored_records``, and other requests to ``quarantine``."""
 
@@ -78,7 +87,7 @@ def start_record_scoring(
             write_batch(unanswered(parsed, REJECTED, FAILED), f"{output_dir}/quarantine", batch_id)
 
     needed = calls.select("request_id", "endpoint", "received_at", "payload")
-    return start_query(_new_requests(needed, spec.features), write, output_dir, interval)
+    return start_query(_new_requests(needed, spec, schedule), write, output_dir, schedule)
 
 
 def read_scored_records(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -86,10 +95,12 @@ def read_scored_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/scored_records").drop("batch_id")
 
 
-def start_outcome_counts(calls: DataFrame, spec: TableSpec, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_outcome_counts(
+    calls: DataFrame, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
+) -> StreamingQuery:
     """Keep ``hourly_outcomes`` current; a late request updates the hour in which it was received."""
-    parsed = _new_requests(calls.select("request_id", "endpoint", "received_at", "payload"), spec.features)
-    return start_upserts(hourly_outcomes(parsed), f"{output_dir}/hourly_outcomes", output_dir, interval)
+    parsed = _new_requests(calls.select("request_id", "endpoint", "received_at", "payload"), spec, schedule)
+    return start_upserts(hourly_outcomes(parsed), f"{output_dir}/hourly_outcomes", output_dir, schedule)
 
 
 def read_outcome_counts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -40,7 +40,19 @@ def record(first="1", third="3", extra=""):
 
 
 VALUES = [
-    *["0", "-1.5", "1E2", "1e999", "-1e999", "12345678901234567890123", "true", "false", "null", "[1]", '{"a": 1, "a": 2}'],
+    *[
+        "0",
+        "-1.5",
+        "1E2",
+        "1e999",
+        "-1e999",
+        "12345678901234567890123",
+        "true",
+        "false",
+        "null",
+        "[1]",
+        '{"a": 1, "a": 2}',
+    ],
     *['" 5. "', '"+.5e1"', '"\\u0035"', '"-NaN"', '"+inf"', '"INFINITY"', '"true"', '"\\u0074rue"', '"5d"', '"0x10"'],
     *['""', '"\\t5"', '"5\\n"', '"~5"', '"５"', "NaN", "Infinity", "01", "1.", "+1", "'1'"],
 ]
@@ -51,7 +63,19 @@ SINGLES = [
     *[record('"x"', extra=', "sepal_length": 7'), record(extra=', "end": "end", "note": "a\\"], [b:"')],
     *[record() + tail for tail in (" \n", "x", "]", f", {record()}", ', "end"]', '], [{"end": "end"}]]', "\x00")],
     *[record().replace("sepal_length", name) for name in ("Sepal_Length", "sepal\\u005flength", "~sepal_length")],
-    *[None, "", " ", "null", "7", "{}", "[]", f"[{record()}]", json.dumps(record()), f'{{"inner": {record()}}}', record()[:-1]],
+    *[
+        None,
+        "",
+        " ",
+        "null",
+        "7",
+        "{}",
+        "[]",
+        f"[{record()}]",
+        json.dumps(record()),
+        f'{{"inner": {record()}}}',
+        record()[:-1],
+    ],
 ]
 BATCHES = [
     *[f"[{record()}, {single}, {record(third='9')}]" for single in SINGLES if single],
@@ -66,22 +90,48 @@ def _requests():
     calls = [("/predict", body) for body in SINGLES] + [("/predict_batch", body) for body in BATCHES]
     rows = []
     for index, (endpoint, body) in enumerate([*calls, ("/Predict", record())]):
-        received = [at(days=-1), datetime(2025, 3, 9), NOW, at(hours=1), datetime(2025, 3, 12), at(days=4), at(days=5)][index % 7]
+        received = [
+            at(days=-1),
+            datetime(2025, 3, 9),
+            NOW,
+            at(hours=1),
+            datetime(2025, 3, 12),
+            at(days=4),
+            at(days=5),
+        ][index % 7]
         wait = waits[index % len(waits)]
         answered = None if wait is None else received + timedelta(microseconds=wait)
-        rows.append((index - 3, [None, 1, 2][index % 3], endpoint, traces[index % len(traces)], received, answered, body))
+        rows.append(
+            (index - 3, [None, 1, 2][index % 3], endpoint, traces[index % len(traces)], received, answered, body)
+        )
     return rows + rows[::2] + rows[:1] * 50
 
 
 def _specimens():
-    labels = [*SPECIES, *SPECIES, None, "", "NA", "10", "2", " corvella ", 'a,"b"\\', "two\r\nlines", "ｔ", "\U0001f338", "#"]
+    labels = [
+        *SPECIES,
+        *SPECIES,
+        None,
+        "",
+        "NA",
+        "10",
+        "2",
+        " corvella ",
+        'a,"b"\\',
+        "two\r\nlines",
+        "ｔ",
+        "\U0001f338",
+        "#",
+    ]
     values = [1.0, 2.5, 5.0, 7.25, 0.0, -0.0, 1e-300, 1 / 3, -1.0, None, math.nan, math.inf, -math.inf]
     rows = [
         (index * 7 - 40, index % 5, [None, "", "north"][index % 3], values[index % 13], 2.0, values[index % 4], 1.0)
         + (labels[index % len(labels)], [True, False, None, True, True][index % 5])
         for index in range(221)
     ]
-    sound_lot = [(5_000 + index, 9, "south", 1.0, 1.0, 3.0 * index, 1.0, name, True) for index, name in enumerate(SPECIES)]
+    sound_lot = [
+        (5_000 + index, 9, "south", 1.0, 1.0, 3.0 * index, 1.0, name, True) for index, name in enumerate(SPECIES)
+    ]
     return [*rows, *sound_lot, (6_000, 10, "void", None, None, None, None, None, True)]
 
 
@@ -89,24 +139,61 @@ FILE_TEXTS = [
     f"{HEADER}\n{SOUND_ROWS}",
     f"\ufeff\r\n{HEADER}\r\n\r\n" + SOUND_ROWS.replace("\n", "\r\n"),
     '"' + f"{HEADER}\n{SOUND_ROWS}".strip().replace(",", '","').replace("\n", '"\n"') + '"',
-    *[None, "", "\ufeff", "\n\n", HEADER, f"{HEADER},species\n", HEADER.replace(",", ";") + "\n1;2;3;4;a", f" {HEADER}\n{SOUND_ROWS}"],
+    *[
+        None,
+        "",
+        "\ufeff",
+        "\n\n",
+        HEADER,
+        f"{HEADER},species\n",
+        HEADER.replace(",", ";") + "\n1;2;3;4;a",
+        f" {HEADER}\n{SOUND_ROWS}",
+    ],
     *[
         f"{HEADER}\n{SOUND_ROWS}{line}"
         for line in [
-            *["1,2,3,4,corvella,extra", "1,2,3,4,corvella,", '1,2,3,4,"open', '1,2,3,4,st"ray', '1,2,3,4,"a"b', '1,2,3,4, "a"'],
-            *["1,2", ",,,,", " ", '1,2,3,"NA",None', "1,2,3,wide,corvella", "1,2,3,inf,corvella", "1,2,3,-0.1,corvella"],
-            *[" 1 ,+2.,.3e1,1e999,corvella", "1,2,3,-0,corvella", '1,2,3,4,"a,""b"""', "1,2,3,4,corvella\r", '1,2,3,4,""""'],
+            *[
+                "1,2,3,4,corvella,extra",
+                "1,2,3,4,corvella,",
+                '1,2,3,4,"open',
+                '1,2,3,4,st"ray',
+                '1,2,3,4,"a"b',
+                '1,2,3,4, "a"',
+            ],
+            *[
+                "1,2",
+                ",,,,",
+                " ",
+                '1,2,3,"NA",None',
+                "1,2,3,wide,corvella",
+                "1,2,3,inf,corvella",
+                "1,2,3,-0.1,corvella",
+            ],
+            *[
+                " 1 ,+2.,.3e1,1e999,corvella",
+                "1,2,3,-0,corvella",
+                '1,2,3,4,"a,""b"""',
+                "1,2,3,4,corvella\r",
+                '1,2,3,4,""""',
+            ],
         ]
     ],
-    "species,flag,big,huge,gap,,petal_width\n1,TRUE,9223372036854775807,9223372036854775808,1,x, 7\n2,false,-5,1,,,+8\n",
+    "species,flag,big,huge,gap,,petal_width\n"
+    "1,TRUE,9223372036854775807,9223372036854775808,1,x, 7\n2,false,-5,1,,,+8\n",
     f"{HEADER}\n1,2,3,4,corvella\n",
 ]
 
 METRICS = "metric,value\naccuracy,{}\nnum_samples,{}\nnum_features,4.9\nnum_classes,3\n"
 METRIC_TEXTS = [
-    *[METRICS.format(accuracy, 3) for accuracy in ("0.88", "0.8799", "1", "0", "95", "-0.1", "nan", "95%", " .9 ", '"0.91"')],
+    *[
+        METRICS.format(accuracy, 3)
+        for accuracy in ("0.88", "0.8799", "1", "0", "95", "-0.1", "nan", "95%", " .9 ", '"0.91"')
+    ],
     *[METRICS.format("0.9", samples) for samples in ("3.99", "2.99", "1e999", "1e30", "-0.5", "")],
-    *[METRICS.format("0.9", 3) + tail for tail in ("accuracy,0.5", "accuracy", "NA,1", '"a,b",2', "a,b,c", "Accuracy,0.1")],
+    *[
+        METRICS.format("0.9", 3) + tail
+        for tail in ("accuracy,0.5", "accuracy", "NA,1", '"a,b",2', "a,b,c", "Accuracy,0.1")
+    ],
     *[None, "", "metric,value", "value,metric\n0.9,accuracy", "metric\naccuracy"],
 ]
 
@@ -117,11 +204,16 @@ def event_body(name, seconds=0.0, trace="a" * 32, **fields):
 
 def prediction_body(seconds, species="corvella", confidence=0.9, first=1.0, **fields):
     inputs = dict(zip(MEASURES, [first, 2, 3.0, 4.0], strict=True))
-    return event_body("prediction", seconds, input=inputs, result={"species": species, "confidence": confidence}, **fields)
+    return event_body(
+        "prediction", seconds, input=inputs, result={"species": species, "confidence": confidence}, **fields
+    )
 
 
 def printed(body, level="INFO"):
-    return [f'{{"severity": "{level}", "message": "{body}", "timestamp": "2025-03-09 02:30:00,000"}}', f"{level}:     {body}"]
+    return [
+        f'{{"severity": "{level}", "message": "{body}", "timestamp": "2025-03-09 02:30:00,000"}}',
+        f"{level}:     {body}",
+    ]
 
 
 def access(code, method="GET", path="/health"):
@@ -129,28 +221,62 @@ def access(code, method="GET", path="/health"):
 
 
 def _log_lines():
-    answers = [("corvella", 0.8), ("melandra", 1), (None, None), ("Corvella", -0.1), (7, "0.9"), ("melandra", 1.5), ("", 0)]
+    answers = [
+        ("corvella", 0.8),
+        ("melandra", 1),
+        (None, None),
+        ("Corvella", -0.1),
+        (7, "0.9"),
+        ("melandra", 1.5),
+        ("", 0),
+    ]
     bodies = [
         *[prediction_body(index, *answer, latency_ms=index) for index, answer in enumerate(answers)],
-        *[prediction_body(20, name, first=first) for name, first in [("a", 0.0), ("b", -0.0), ("a", "1"), ("a", True), ("a", None)]],
+        *[
+            prediction_body(20, name, first=first)
+            for name, first in [("a", 0.0), ("b", -0.0), ("a", "1"), ("a", True), ("a", None)]
+        ],
         prediction_body(21).replace("1.0, ", "1e999, ", 2).replace(f"{NOW_SECONDS + 21}e999", str(NOW_SECONDS)),
         prediction_body(22).replace('"prediction"', '"\\u0070rediction"'),
         prediction_body(90_000.1234567, trace=None),
         *[event_body("prediction", 23, input=odd, result=odd, status=odd) for odd in ([{"a": 1}], 5, "text", {}, [])],
-        *[event_body("batch_prediction", 30, "b" * 32, batch_size=size, latency_ms=2.5) for size in (0, 1, 3, 4.0, 2.5, "4", None, 2**40)],
-        *[event_body("batch_prediction", seconds, "c" * 32, batch_size=2) for seconds in (-60.000001, -60, 0, 60, 60.000001)],
+        *[
+            event_body("batch_prediction", 30, "b" * 32, batch_size=size, latency_ms=2.5)
+            for size in (0, 1, 3, 4.0, 2.5, "4", None, 2**40)
+        ],
+        *[
+            event_body("batch_prediction", seconds, "c" * 32, batch_size=2)
+            for seconds in (-60.000001, -60, 0, 60, 60.000001)
+        ],
         *[event_body("batch_prediction", 0, trace, batch_size=2) for trace in ("0" * 32, None, "D" * 32)],
-        *[event_body("prediction_error", 40, "0" * 32, error=text) for text in ("", None, 5, 'say "no"\né', "No", "no")],
+        *[
+            event_body("prediction_error", 40, "0" * 32, error=text)
+            for text in ("", None, 5, 'say "no"\né', "No", "no")
+        ],
         event_body("unhandled_exception", 41, "0x" + "e" * 32, error='", "timestamp": "x', path="/predict"),
         event_body("other", 7_200),
         " " + event_body("padded") + " ",
         *[event_body("late")[:-1] + tail for tail in ("", ",}", "} x", '}, {"end": "end"}', ', "latency_ms": NaN}')],
-        *[json.dumps({"event": name, "timestamp": time}) for name, time in [(5, 1), ("a", "1"), ("a", -1), ("a", 1e11), ("a", 0), ("a", 1e10)]],
+        *[
+            json.dumps({"event": name, "timestamp": time})
+            for name, time in [(5, 1), ("a", "1"), ("a", -1), ("a", 1e11), ("a", 0), ("a", 1e10)]
+        ],
     ]
     probes = [access(code) for code in (503, 503, 200, 200, 503, 500, 503, 200, 503, 503)]
-    others = [access(503, "POST"), access(200, path="/healthz"), access(422, "POST", "/predict"), None, "Traceback", "INFO:     5"]
-    starts = [f"startup: {step}" for step in ("model saved", "training", "training", "model saved", "model loaded", "training ", "training")]
-    texts = [line for body in bodies for line in printed(body)] + printed(event_body("a"), "DEBUG") + probes + others + starts
+    others = [
+        access(503, "POST"),
+        access(200, path="/healthz"),
+        access(422, "POST", "/predict"),
+        None,
+        "Traceback",
+        "INFO:     5",
+    ]
+    starts = [
+        f"startup: {step}"
+        for step in ("model saved", "training", "training", "model saved", "model loaded", "training ", "training")
+    ]
+    texts = [line for body in bodies for line in printed(body)]
+    texts += printed(event_body("a"), "DEBUG") + probes + others + starts
     ids = count()
     rows = [
         (next(ids), pod, at(milliseconds=250 * (index // 2)), at(days=index % 3), text)
@@ -162,9 +288,25 @@ def _log_lines():
 
 def _spans():
     attributes = {"batch_size": 2, "model_type": "RandomForestClassifier", "feature_count": 4}
-    spans = [("s1", "c", attributes), ("s2", "c", None), ("s1", "b", attributes), ("s3", "0", None), ("s4", "d", None), ("s5", "F", None)]
+    spans = [
+        ("s1", "c", attributes),
+        ("s2", "c", None),
+        ("s1", "b", attributes),
+        ("s3", "0", None),
+        ("s4", "d", None),
+        ("s5", "F", None),
+    ]
     rows = [
-        (span, f"0x{digit * 32}", None, "model_prediction_batch", at(microseconds=-1_234), NOW, ["UNSET", "ERROR"][index % 2], details)
+        (
+            span,
+            f"0x{digit * 32}",
+            None,
+            "model_prediction_batch",
+            at(microseconds=-1_234),
+            NOW,
+            ["UNSET", "ERROR"][index % 2],
+            details,
+        )
         for index, (span, digit, details) in enumerate(spans)
     ]
     return [*rows, *rows[:2], ("s6", f"0x{'c' * 32}", "a", "model_inference", at(seconds=1), NOW, "UNSET", None)]
@@ -186,7 +328,11 @@ MODELS = [
 ]
 TREES = [
     (10, 1, [fork("petal_length", 2.5, 1, 2), leaf(1, 0), leaf(0.5, 0.5)]),
-    (32, 3, [fork("petal_length", 2.5, 4, 1), fork("petal_length", 5.0, 3, 2), leaf(0, 0, 1), leaf(0, 1, 0), leaf(1, 0, 0)]),
+    (
+        32,
+        3,
+        [fork("petal_length", 2.5, 4, 1), fork("petal_length", 5.0, 3, 2), leaf(0, 0, 1), leaf(0, 1, 0), leaf(1, 0, 0)],
+    ),
     (30, 3, [leaf(0.25, 0.375, 0.375)]),
     (31, 3, [fork("sepal_length", 0.0, 1, 2), leaf(0, 0, 1), leaf(0.5, 0.25, 0.25)]),
     (40, 4, [leaf(1, 0, 0)]),
@@ -197,7 +343,14 @@ TREES = [
 def odd_rows():
     """The rows of every table, by name."""
     paths = [f"in/{index}.csv" for index in range(len(FILE_TEXTS))]
-    searches = [[path] for path in paths] + [None, [], [None], ["IN/0.csv"], [None, "gone", paths[3], paths[0]], [paths[0]] * 2]
+    searches = [[path] for path in paths] + [
+        None,
+        [],
+        [None],
+        ["IN/0.csv"],
+        [None, "gone", paths[3], paths[0]],
+        [paths[0]] * 2,
+    ]
     branches = ["main", "fix", None, "main", "Main"]
     return {
         "specimens": _specimens(),

@@ -16,7 +16,9 @@ QUICK = "--trees 5 --depth 3"
 
 @pytest.fixture
 def run(spark, tmp_path):
-    rows = [f"{width + index % 3},{index % 7},{kind}" for width, kind in [(1, "narrow"), (9, "wide")] for index in range(30)]
+    rows = [
+        f"{width + index % 3},{index % 7},{kind}" for width, kind in [(1, "narrow"), (9, "wide")] for index in range(30)
+    ]
     (tmp_path / "boxes.csv").write_text("\n".join(["width,height,kind", *rows]))
     return lambda command: main(command.replace("@", f"{tmp_path}/").split(), spark)
 
@@ -28,9 +30,16 @@ def test_validate_and_profile(run, capsys):
     assert "[width, height, kind]" in capsys.readouterr().out
 
 
+def test_intake_and_train(run):
+    assert run(f"intake @ {COLUMNS} --output @out") == 0
+    assert run(f"train @out/training.parquet {COLUMNS} {QUICK} --model @model") == 0
+    assert run("health --model @model") == 0
+
+
 def test_evaluate(run, tmp_path):
     assert run(f"evaluate @boxes.csv {COLUMNS} {QUICK} --output @out") == 0
-    assert (tmp_path / "out/metrics.csv").read_text() == "metric,value\naccuracy,1.0\nnum_samples,60\nnum_features,2\nnum_classes,2\n"
+    written = (tmp_path / "out/metrics.csv").read_text()
+    assert written == "metric,value\naccuracy,1.0\nnum_samples,60\nnum_features,2\nnum_classes,2\n"
     assert run(f"evaluate @boxes.csv --features height --label kind {QUICK} --output @out") == 1
 
 
@@ -48,7 +57,9 @@ def test_serve_trains_when_there_is_no_model(spark, run, tmp_path, mode):
     call = (7, None, "/predict", None, datetime(2025, 3, 3), None, json.dumps({"height": 2, "width": "10"}))
     small_table(spark, [call], STREAM_SCHEMAS["score_requests"]).write.parquet(str(tmp_path / "calls"))
     assert run(f"serve @calls --table @boxes.csv {COLUMNS} {QUICK} --model @model --output @out {mode}") == 0
-    assert json_lines(tmp_path / "out/responses") == [{"request_id": 7, "response": {"kind": "wide", "confidence": 1.0}}]
+    assert json_lines(tmp_path / "out/responses") == [
+        {"request_id": 7, "response": {"kind": "wide", "confidence": 1.0}}
+    ]
 
 
 def test_ready_made_jobs(spark, run, small_data, tmp_path, capsys):

@@ -41,9 +41,13 @@ def parsed_by_hand(text):
 
 def test_randomly_damaged_files_parse_as_by_hand(spark):
     draw = random.Random(4)
-    texts = [mutated(text, '",\r\n \ufeffa', draw) for text in draw.choices([text for text in FILE_TEXTS if text], k=5_000)]
+    texts = [
+        mutated(text, '",\r\n \ufeffa', draw) for text in draw.choices([text for text in FILE_TEXTS if text], k=5_000)
+    ]
     parsed = deliveries.parse_files(small_table(spark, enumerate(texts), "id int, file_text string"))
-    assert_rows(parsed.select("id", "header", "rows"), [(index, *parsed_by_hand(text)) for index, text in enumerate(texts)])
+    assert_rows(
+        parsed.select("id", "header", "rows"), [(index, *parsed_by_hand(text)) for index, text in enumerate(texts)]
+    )
 
 
 def test_a_file_gets_the_first_verdict_that_applies_without_a_shuffle(spark):
@@ -58,7 +62,9 @@ def test_a_file_gets_the_first_verdict_that_applies_without_a_shuffle(spark):
         ("classes", sound + "1,2,3,4,other"),
         ("classes", HEADER),
     ]
-    judged = deliveries.judge_files(deliveries.parse_files(small_table(spark, cases, "wanted string, file_text string")), FLOWERS)
+    judged = deliveries.judge_files(
+        deliveries.parse_files(small_table(spark, cases, "wanted string, file_text string")), FLOWERS
+    )
     assert all(wanted == verdict for wanted, verdict in tuples(judged, "wanted", "verdict"))
     assert "Exchange" not in final_plan(judged)
 
@@ -99,8 +105,11 @@ def test_only_the_first_existing_path_is_read(spark, tmp_path):
 
 def test_written_csv_reads_back_exactly_and_replaces_earlier_files(spark, tmp_path):
     draw = random.Random(5)
-    texts = ["".join(draw.choices('",\\\r\n\t #é\ufeff\'a', k=draw.randint(1, 6))) for _ in range(2_000)] + ["NA", "null", "label"]
-    rows = [(draw.choice([None, -math.inf, math.inf, 5e-324, draw.random() * 1e300]), text) for text in texts] + [(None, None)] * 2
+    texts = ["".join(draw.choices('",\\\r\n\t #é\ufeff\'a', k=draw.randint(1, 6))) for _ in range(2_000)]
+    texts += ["NA", "null", "label"]
+    rows = [
+        (draw.choice([None, -math.inf, math.inf, 5e-324, draw.random() * 1e300]), text) for text in texts
+    ] + [(None, None)] * 2
     table, path = small_table(spark, rows, "x double, label string"), str(tmp_path / "out")
     write_csv(table, path)
     write_csv(table, path)

@@ -13,7 +13,7 @@ from coppice.operators.fitting import fit_forest, prepare_training
 from coppice.operators.scoring import NoModelError, describe_model, score
 from coppice.plans.training import load_or_train
 from coppice.runtime import TooLargeError, small_table
-from coppice.sources import model_store, registry
+from coppice.sources import model_store
 from coppice.sources.registry import ModelRegistry
 from coppice.spec import ForestSettings, TableSpec
 from tests.support import assert_rows, final_plan, snapshot, tuples
@@ -27,7 +27,9 @@ def ruled_table(spark, num_rows):
     """A label that is a step function of one feature."""
     size = F.pmod(F.hash("id"), F.lit(50)) + 1
     label = F.when(size <= 15, "small").when(size <= 35, "medium").otherwise("large")
-    return spark.range(num_rows).select("id", size.alias("size"), (F.hash("id", "id") / 1e9).alias("noise"), label.alias("label"))
+    return spark.range(num_rows).select(
+        "id", size.alias("size"), (F.hash("id", "id") / 1e9).alias("noise"), label.alias("label")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +60,9 @@ def test_a_known_rule_is_recovered(spark, table):
 
 def test_scores_equal_those_of_mllib(table, fitted, model):
     vectors = table.withColumn("_features", array_to_vector(F.array(*SPEC.features)))
-    theirs = fitted.mllib.transform(vectors).select("id", vector_to_array(F.col("probability")), F.col("prediction").cast("int"))
+    theirs = fitted.mllib.transform(vectors).select(
+        "id", vector_to_array(F.col("probability")), F.col("prediction").cast("int")
+    )
     assert_rows(score(table, model).select("id", "probabilities", "class_code"), theirs.collect())
 
 
@@ -79,17 +83,23 @@ def test_condensing_keeps_the_weight_of_every_row(spark, spec):
 
 def test_condensing_copes_with_a_constant_feature_and_a_hot_row(spark):
     large = ruled_table(spark, 30_000).withColumn("noise", F.lit(-1.0))
-    hot = large.unionByName(spark.range(30_000, 60_000).selectExpr("id", "7 AS size", "-1d AS noise", "'small' AS label"))
+    hot = large.unionByName(
+        spark.range(30_000, 60_000).selectExpr("id", "7 AS size", "-1d AS noise", "'small' AS label")
+    )
     training = prepare_training(hot, SPEC, SMALL, CLASSES, 60_000, max_uncondensed_rows=1_000)
     assert training.points.agg(F.max("_weight")).first()[0] <= 60
 
 
-@pytest.mark.parametrize("rows", [[(0, 1, 1.0, "a")], [(0, 1, 1.0, "a"), (1, 1, 1.0, "a"), (2, 5, 1.0, "b"), (3, 9, 1.0, "c")]])
+@pytest.mark.parametrize(
+    "rows", [[(0, 1, 1.0, "a")], [(0, 1, 1.0, "a"), (1, 1, 1.0, "a"), (2, 5, 1.0, "b"), (3, 9, 1.0, "c")]]
+)
 def test_tiny_tables_can_be_fitted_whole(spark, rows):
     tiny = small_table(spark, rows, "id int, size int, noise double, label string")
     learnt = fit_forest(tiny, SPEC, replace(SMALL, num_trees=100)).export(spark)
     assert len(learnt.trees) == 100
-    assert all(math.isclose(sum(row.probabilities), 1) and row.prediction == row.label for row in score(tiny, learnt).collect())
+    assert all(
+        math.isclose(sum(row.probabilities), 1) and row.prediction == row.label for row in score(tiny, learnt).collect()
+    )
 
 
 def test_unusable_training_rows_are_an_error(table):
@@ -101,7 +111,9 @@ def test_unusable_training_rows_are_an_error(table):
 
 def test_scoring_matches_columns_by_name_and_does_not_shuffle(table, model):
     turned = score(table.select("noise", "id", "size"), model)
-    assert tuples(turned, "id", "prediction", "confidence") == tuples(score(table, model), "id", "prediction", "confidence")
+    assert tuples(turned, "id", "prediction", "confidence") == tuples(
+        score(table, model), "id", "prediction", "confidence"
+    )
     plan = final_plan(turned.where(F.col("confidence") > 0.5))
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
@@ -123,7 +135,7 @@ def test_scoring_needs_a_model_and_its_features(spark, table, model):
 
 
 def test_a_tie_goes_to_the_lowest_code_and_a_threshold_to_the_low_side(spark, odd_data):
-    oldest = ModelRegistry.read(spark, odd_data).complete()[0]
+    oldest = ModelRegistry.read(spark, odd_data).complete()[-1]
     rows = small_table(spark, [(2.5,), (np.nextafter(2.5, 3),)], "petal_length double")
     assert tuples(score(rows, oldest), "confidence", "prediction") == [(0.5, "corvella"), (1.0, "corvella")]
 
@@ -133,7 +145,7 @@ def test_the_registry_refuses_too_few_and_too_large_models(spark, odd_data, monk
     assert [model.model_id for model in saved.newest(2)] == [3, 1]
     with pytest.raises(NoModelError):
         saved.newest(3)
-    monkeypatch.setattr(registry, "MAX_NODES", 5)
+    monkeypatch.setattr("coppice.operators.forest.MAX_NODES", 5)
     with pytest.raises(TooLargeError):
         saved.current()
 

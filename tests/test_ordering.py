@@ -27,7 +27,11 @@ def scanned_by_loop(rows):
 def test_scans_carry_across_ranges(spark, filled, coalesced):
     draw = random.Random(1)
     rows = [
-        (draw.choice(["hot"] * 6 + [None, f"rare{index % 20}"]), index, draw.randrange(9) if draw.random() < filled else None)
+        (
+            draw.choice(["hot"] * 6 + [None, f"rare{index % 20}"]),
+            index,
+            draw.randrange(9) if draw.random() < filled else None,
+        )
         for index in draw.sample(range(10_000), 800)
     ]
     value = F.col("value")

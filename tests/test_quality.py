@@ -10,6 +10,7 @@ from coppice.queries import labelled
 from coppice.runtime import small_table
 from coppice.sources.tables import read_table
 from coppice.spec import TableSpec
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, final_plan, tuples
 
 SPEC = TableSpec(("x",), "label", classes=("a", "b"), minimum=0.0)
@@ -84,16 +85,23 @@ def test_a_source_is_reported_on_even_if_it_is_unusable(spark, tmp_path, text, f
 
 def test_training_table_and_quarantine_hold_every_row_unchanged(spark, odd_data, tmp_path):
     labelled.quarantine_specimens(spark, odd_data, str(tmp_path))
-    training, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("training", "quarantine"))
-    assert_rows(training.union(quarantine.drop(*quality.FAULT_FLAGS)), read_table(spark, odd_data, "specimens").collect())
+    training, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("training.parquet", "quarantine"))
+    assert_rows(
+        training.union(quarantine.drop(*quality.FAULT_FLAGS)), read_table(spark, odd_data, "specimens").collect()
+    )
     assert all(any(flags) for flags in tuples(quarantine, *quality.FAULT_FLAGS))
 
 
 def test_null_is_a_class_when_counted_but_has_no_share(spark):
     table = table_of(spark, [(1.0, "b"), (2.0, None), (3.0, "b"), (4.0, "a"), (5.0, "c")])
     assert tuples(profile.count_classes(table, "label")) == [(4,)]
-    assert tuples(profile.class_distribution(table, "label")) == [("a", 1, 0.25, 2), ("b", 2, 0.5, 1), ("c", 1, 0.25, 3)]
-    assert tuples(profile.classes_first_seen(table, "label", "x"), "seen_no", "label") == [(1, "b"), (2, None), (3, "a"), (4, "c")]
+    assert tuples(profile.class_distribution(table, "label")) == [
+        ("a", 1, 0.25, 2),
+        ("b", 2, 0.5, 1),
+        ("c", 1, 0.25, 3),
+    ]
+    first_seen = profile.classes_first_seen(table, "label", "x")
+    assert tuples(first_seen, "seen_no", "label") == [(1, "b"), (2, None), (3, "a"), (4, "c")]
 
 
 @pytest.mark.parametrize(("kind", "values", "first"), [("string", ["2", "2", "10"], "10"), ("int", [10, 10, 2], 2)])
@@ -108,3 +116,9 @@ def test_labels_are_coded_in_their_natural_order_and_decode_again(spark, kind, v
 def test_an_absent_feature_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match=r"lacks the columns \['x'\]"):
         intake.encode_table(table_of(spark, SOUND).drop("x"), SPEC, str(tmp_path))
+
+
+def test_a_lone_nan_is_found_although_file_statistics_leave_it_out(spark, tmp_path):
+    rows = [(index, 1, None, value, 1.0, 1.0, 1.0, "corvella", None) for index, value in enumerate([1.0, math.nan])]
+    data = write_tables(tmp_path, {"specimens": rows})
+    assert tuples(labelled.quarantine_specimens(spark, data), "specimen_id", "missing_measure") == [(1, True)]

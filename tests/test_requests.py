@@ -15,7 +15,9 @@ from coppice.spec import MEASURES
 from tests.odd_tables import BATCHES, SINGLES, record
 from tests.support import assert_rows, final_plan, mutated, tuples
 
-FLOAT_TEXT = re.compile(r" *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *", re.IGNORECASE | re.ASCII)
+FLOAT_TEXT = re.compile(
+    r" *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *", re.IGNORECASE | re.ASCII
+)
 
 
 def calls_of(spark, calls):
@@ -63,14 +65,24 @@ def test_awkward_and_randomly_damaged_payloads(spark):
     calls = [(SINGLE, payload) for payload in SINGLES] + [(BATCH, payload) for payload in BATCHES[:-1]]
     draw = random.Random(3)
     seeds = [call for call in calls if call[1]] + [(SINGLE, record()), (BATCH, f"[{record()},{record()}]")] * 60
-    calls += [(endpoint, mutated(payload, '[]{}",:\\ \n\f0.e-~t', draw)) for endpoint, payload in draw.choices(seeds, k=20_000)]
+    calls += [
+        (endpoint, mutated(payload, '[]{}",:\\ \n\f0.e-~t', draw))
+        for endpoint, payload in draw.choices(seeds, k=20_000)
+    ]
     judged = requests.with_faults(parse(spark, *calls)).select("request_id", "outcome", "records", "faults")
     assert_rows(judged, [(index, *judged_in_python(*call)) for index, call in enumerate(calls)])
 
 
 @pytest.mark.parametrize(
     ("value", "outcome"),
-    [("-3", "ok"), ('" 5.1 "', "ok"), ("true", "ok"), ('"nan"', "failed"), ('"invalid"', "rejected"), ("null", "rejected")],
+    [
+        ("-3", "ok"),
+        ('" 5.1 "', "ok"),
+        ("true", "ok"),
+        ('"nan"', "failed"),
+        ('"invalid"', "rejected"),
+        ("null", "rejected"),
+    ],
 )
 def test_one_record_decides_for_its_batch(spark, value, outcome):
     parsed = parse(spark, (SINGLE, record(value)), (BATCH, f"[{record()}, {record(value)}]"))

@@ -88,10 +88,16 @@ def test_the_least_confident_records_are_limited_before_the_shuffle(spark, small
 
 def test_hot_join_keys_are_split_when_nothing_is_broadcast(spark):
     name = F.when(F.rand(1) < 0.4, "0").otherwise(F.col("id").cast("string"))
-    rows = spark.range(100_000, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("dataset_id"), name.alias("name"))
-    dictionary = spark.range(100_000).select(F.col("id").cast("int").alias("class_code"), F.col("id").cast("string").alias("label"))
+    rows = spark.range(100_000, numPartitions=8).select(
+        F.md5(F.col("id").cast("string")).alias("dataset_id"), name.alias("name")
+    )
+    dictionary = spark.range(100_000).select(
+        F.col("id").cast("int").alias("class_code"), F.col("id").cast("string").alias("label")
+    )
     with settings(spark, SKEW_AT_TEST_SIZE):
         decoded = decode_labels(encode_labels(rows, "name", dictionary), dictionary, "again")
         assert final_plan(decoded).count("skew=true") == 2
         datasets = rows.select("dataset_id", F.array("name").alias("search_paths"))
-        assert "skew=true" in final_plan(resolve_sources(datasets, dictionary.select(F.col("label").alias("file_path"))))
+        assert "skew=true" in final_plan(
+            resolve_sources(datasets, dictionary.select(F.col("label").alias("file_path")))
+        )

@@ -33,7 +33,9 @@ def calls(spark, odd_data):
 def test_every_request_ends_up_in_the_right_outputs_once(calls, model, tmp_path):
     serving.serve(calls, model, FLOWERS, str(tmp_path))
     answered = serving.serve(calls, model, FLOWERS, str(tmp_path)).collect()
-    ok, rejected, failed = ([row for row in answered if row.outcome == outcome] for outcome in ("ok", "rejected", "failed"))
+    ok, rejected, failed = (
+        [row for row in answered if row.outcome == outcome] for outcome in ("ok", "rejected", "failed")
+    )
     assert ok and rejected and failed
 
     responses = json_lines(tmp_path / "responses")
@@ -48,7 +50,8 @@ def test_every_request_ends_up_in_the_right_outputs_once(calls, model, tmp_path)
     assert all(row.faults for row in quarantine)
 
     def event_of(row):
-        return ("prediction" if row.endpoint == "/predict" else "batch_prediction") + "_error" * (row.outcome == "failed")
+        name = "prediction" if row.endpoint == "/predict" else "batch_prediction"
+        return f"{name}_error" if row.outcome == "failed" else name
 
     events = json_lines(tmp_path / "audit")
     wanted = [(row.request_id, event_of(row)) for row in ok + failed if row.records]
@@ -76,7 +79,9 @@ def test_batch_and_stream_service_agree_and_answer_sensibly(spark, small_data, t
     assert [path.name for path in (tmp_path / "model").iterdir()] == ["v000001"]
     assert all(set(row[2:]) == {None} for row in singles + batches if row.outcome != "ok")
     answers = {row.request_id: [(row.species, row.confidence)] for row in singles if row.outcome == "ok"}
-    answers |= {row.request_id: list(zip(row.species, row.confidences, strict=True)) for row in batches if row.outcome == "ok"}
+    answers |= {
+        row.request_id: list(zip(row.species, row.confidences, strict=True)) for row in batches if row.outcome == "ok"
+    }
 
     streamed = streams.serve_request_stream(spark, small_data).collect()
     assert sorted((row.request_id, row.outcome) for row in streamed) == sorted(row[:2] for row in singles + batches)
@@ -99,7 +104,8 @@ def test_written_responses_hold_the_batch_results(spark, odd_data):
     for row in requests.collect_batch_results(spark, odd_data).collect():
         response = written.pop(row.request_id)
         assert (response.is_array, response.answers) == (True, row.batch_size)
-        assert [tuple(answer.values()) for answer in json.loads(response.response_json)] == list(zip(*row[2:], strict=True))
+        answers = [tuple(answer.values()) for answer in json.loads(response.response_json)]
+        assert answers == list(zip(*row[2:], strict=True))
     for row in requests.prediction_events(spark, odd_data).collect():
         response = written.pop(row.request_id)
         assert (response.is_array, response.answers) == (False, 1)
@@ -121,11 +127,15 @@ def test_a_fresh_model_is_accepted(spark, small_data):
         ("answers", set()),
         ("slice(answers, 1, 1)", {"batch", "answer_form"}),
         ("transform(answers, a -> struct(a.species, 1.5d AS confidence))", {"answer_form"}),
-        ("concat(coalesce(answers, array()), array(struct('melandra' AS species, 1d AS confidence)))", {"single", "batch", "empty_batch", "rejection"}),
+        (
+            "concat(coalesce(answers, array()), array(struct('melandra' AS species, 1d AS confidence)))",
+            {"single", "batch", "empty_batch", "rejection"},
+        ),
     ],
 )
 def test_acceptance_notices_wrong_answers(spark, odd_data, model, answers, failed):
-    answered = answer_requests(parsed_requests(spark, odd_data), model, "species").withColumn("answers", F.expr(answers))
+    answered = answer_requests(parsed_requests(spark, odd_data), model, "species")
+    answered = answered.withColumn("answers", F.expr(answers))
     assert {row.check_name for row in serving.check_answered(answered, FLOWERS).collect() if not row.passed} == failed
 
 
@@ -140,7 +150,9 @@ def test_rescoring_touches_only_its_days_and_a_repeat_nothing(calls, model, tmp_
     assert snapshot(path) == everything
 
 
-@pytest.mark.parametrize("job", [logs.parse_log_events, requests.prediction_events, requests.batch_events, requests.error_events])
+@pytest.mark.parametrize(
+    "job", [logs.parse_log_events, requests.prediction_events, requests.batch_events, requests.error_events]
+)
 def test_a_second_run_logs_nothing_twice(spark, odd_data, tmp_path, job):
     first = tuples(job(spark, odd_data, str(tmp_path)))
     assert tuples(job(spark, odd_data, str(tmp_path))) == first != []

@@ -28,7 +28,9 @@ CLASS_SIZES = st.dictionaries(st.tuples(st.text(max_size=2)), st.integers(1, 10*
 
 def table_of(spark, **sizes):
     labels = [label for label, size in sizes.items() for _ in range(size)]
-    return small_table(spark, [(index, 1.0, label) for index, label in enumerate(labels)], "id bigint, x double, label string")
+    return small_table(
+        spark, [(index, 1.0, label) for index, label in enumerate(labels)], "id bigint, x double, label string"
+    )
 
 
 def held_out(split):
@@ -132,7 +134,11 @@ def test_specimen_splits_have_their_sizes(spark, medium_data):
 
 def test_order_lines_are_split_without_loss(spark, small_data):
     copies = labelled.split_keyless_table(spark, small_data)
-    counted = duck(small_data).sql("SELECT l_quantity, l_discount, l_tax, l_returnflag, count(*) FROM lineitem GROUP BY ALL")
-    assert_rows(copies.select(*labelled.ORDER_LINES.columns, F.col("train_rows") + F.col("test_rows")), counted.fetchall())
+    counted = duck(small_data).sql(
+        "SELECT l_quantity, l_discount, l_tax, l_returnflag, count(*) FROM lineitem GROUP BY ALL"
+    )
+    assert_rows(
+        copies.select(*labelled.ORDER_LINES.columns, F.col("train_rows") + F.col("test_rows")), counted.fetchall()
+    )
     for _, quota, held in tuples(copies.groupBy("l_returnflag", "class_test_rows").sum("test_rows")):
         assert held == quota

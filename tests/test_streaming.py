@@ -11,6 +11,7 @@ from coppice.runtime import small_table
 from coppice.sources.tables import STREAM_SCHEMAS, stream_table
 from coppice.spec import FLOWERS
 from coppice.streaming import common, logs, requests
+from coppice.streaming.common import Schedule
 from coppice.streaming.replay import replay
 from tests.odd_tables import at, record
 from tests.support import assert_matches_sql, tuples
@@ -26,7 +27,14 @@ def test_a_crash_between_two_sinks_loses_and_repeats_nothing(spark, odd_data, tm
     model, output = current_model(spark, odd_data), str(tmp_path)
 
     def run():
-        replay(spark, odd_data, ["score_requests"], output, lambda calls: requests.start_record_scoring(calls, model, FLOWERS, output), 3)
+        replay(
+            spark,
+            odd_data,
+            ["score_requests"],
+            output,
+            lambda calls: requests.start_record_scoring(calls, model, FLOWERS, output),
+            3,
+        )
 
     def crashing(rows, table, batch_id):
         if batch_id == 1 and table.endswith("quarantine"):
@@ -56,7 +64,9 @@ def test_the_copies_of_a_hot_request_are_thinned_out_before_the_shuffle(spark, t
     query = requests.start_outcome_counts(calls, FLOWERS, str(tmp_path / "out"))
     query.awaitTermination()
     assert tuples(requests.read_outcome_counts(spark, str(tmp_path / "out")), "ok_requests") == [(1,)]
-    assert sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in query.lastProgress.stateOperators) < 10
+    assert sum(
+        state.customMetrics.get("numDroppedDuplicateRows", 0) for state in query.lastProgress.stateOperators
+    ) < 10
 
 
 @pytest.mark.parametrize("arrivals", [1, 4])
@@ -77,3 +87,28 @@ def test_starting_a_query_leaves_the_session_settings_as_they_were(spark, tmp_pa
     before = spark.conf.getAll
     requests.start_outcome_counts(land(spark, tmp_path / "in"), FLOWERS, str(tmp_path / "out")).awaitTermination()
     assert spark.conf.getAll == before
+
+
+def test_a_limit_on_lateness_frees_the_state_of_old_requests(spark, tmp_path):
+    early, late, output = datetime(2025, 3, 3, 10), datetime(2026, 3, 3, 10), str(tmp_path / "out")
+    removed = 0
+    for calls in [[(1, early), (1, early), (2, late)], [(2, late)], [(3, early)]]:
+        query = requests.start_outcome_counts(
+            land(spark, tmp_path / "in", *calls), FLOWERS, output, Schedule(None, "30 days")
+        )
+        query.awaitTermination()
+        removed += sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
+    assert tuples(requests.read_outcome_counts(spark, output), "hour_start", "ok_requests") == [(early, 1), (late, 1)]
+    assert removed == 1
+
+
+def test_a_limit_on_lateness_frees_the_state_of_the_join(spark, small_data, tmp_path):
+    output, started = str(tmp_path), []
+
+    def start(lines, spans):
+        started.append(logs.start_batch_traces(lines, spans, FLOWERS, output, Schedule(None, "1 day")))
+        return started[0]
+
+    replay(spark, small_data, ["service_logs", "trace_spans"], output, start, arrivals=1)
+    assert_matches_sql(logs.read_batch_traces(spark, output), small_data, expected_sql("stream_batch_traces"))
+    assert all(state.numRowsRemoved for state in started[0].lastProgress.stateOperators)

@@ -39,7 +39,10 @@ def test_training_on_deliveries(spark, small_data, tmp_path):
     [(rows_read, clean)] = duck(small_data).sql(counts).fetchall()
     assert result[:5] == (rows_read, clean, 4, 3, held_out(clean))
     assert result.accuracy == result.correct / result.test_rows >= 0.88
-    assert (tmp_path / "metrics.csv").read_text().splitlines()[1:3] == [f"accuracy,{result.accuracy}", f"num_samples,{clean}"]
+    assert (tmp_path / "metrics.csv").read_text().splitlines()[1:3] == [
+        f"accuracy,{result.accuracy}",
+        f"num_samples,{clean}",
+    ]
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == rows_read - clean
 
 
@@ -61,7 +64,11 @@ def test_training_without_any_source_file_is_an_error(spark, empty_data):
 
 def test_cold_warm_and_partial_starts(spark, small_data, num_clean):
     starts = {row.start_kind: row for row in training.load_or_train(spark, small_data).collect()}
-    assert {kind: row.start_action for kind, row in starts.items()} == {"cold": "trained", "warm": "loaded", "partial": "trained"}
+    assert {kind: row.start_action for kind, row in starts.items()} == {
+        "cold": "trained",
+        "warm": "loaded",
+        "partial": "trained",
+    }
     for row in starts.values():
         assert row[2:7] == ("healthy", True, list(MEASURES), list(SPECIES), num_clean)
         assert row.correct == starts["cold"].correct >= 0.88 * num_clean
@@ -125,7 +132,8 @@ def test_only_held_out_rows_get_predictions(spark, small_data, num_clean):
 
 def test_held_out_labels_are_never_learnt(spark):
     coin = F.pmod(F.hash("id", "id"), F.lit(2)).alias("label")
-    table, spec = spark.range(200).select("id", (F.hash("id") / 1e9).alias("x"), coin), TableSpec(("x",), "label", ("id",))
+    table = spark.range(200).select("id", (F.hash("id") / 1e9).alias("x"), coin)
+    spec = TableSpec(("x",), "label", ("id",))
     memoriser, right = ForestSettings(num_trees=9, max_depth=20, max_bins=256), F.col("prediction") == F.col("label")
     assert fit_with_holdout(table, spec, forest=memoriser).predictions().where(right).count() < 0.7 * 60
     assert experiments.cross_validate(table, spec, forest=memoriser).where(right).count() < 0.7 * 200
@@ -180,7 +188,9 @@ def test_each_group_learns_its_own_rule_and_small_ones_are_skipped(spark, tmp_pa
 
 def test_large_sites_pass(spark, medium_data):
     sites = training.train_per_site(spark, medium_data).collect()
-    assert all(site.passed and site.test_rows == held_out(site.num_samples) for site in sites if site.num_samples >= 500)
+    assert all(
+        site.passed and site.test_rows == held_out(site.num_samples) for site in sites if site.num_samples >= 500
+    )
 
 
 def test_the_petals_matter_most(spark, small_data):
