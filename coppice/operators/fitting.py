@@ -19,9 +19,6 @@ from coppice.operators.labels import class_code, class_sizes, select_features
 from coppice.runtime import pin, run_folder
 from coppice.spec import ForestSettings, TableSpec
 
-# Larger tables are condensed to weighted points before the trees are grown.
-MAX_UNCONDENSED_ROWS = 200_000
-
 _GRID_SAMPLE_ROWS = 20_000
 _MAX_POINTS_PER_TASK = 250_000
 
@@ -95,15 +92,15 @@ class TrainingSet:
 
 
 def _value_grids(table: DataFrame, spec: TableSpec, num_rows: int, settings: ForestSettings) -> list[np.ndarray]:
-    """For each feature, at most ``max_bins`` values that cover it evenly.
+    """For each feature, its values if they are few, and else ``condensed_bins`` quantiles.
 
-    As in MLlib they are quantiles of a sample, here one drawn by hash so that it can be repeated.
+    As in MLlib they are taken from a sample, here one drawn by hash so that it can be repeated.
     """
     population = table if spec.key else pin(table.distinct())
     size = num_rows if spec.key else population.count()
     draw = F.pmod(F.xxhash64(F.lit(f"grid:{settings.seed}"), *(spec.key or spec.columns)), F.lit(size))
     sample = population.where(draw < _GRID_SAMPLE_ROWS).select(*spec.features).limit(2 * _GRID_SAMPLE_ROWS)
-    levels = (np.arange(settings.max_bins) + 0.5) / settings.max_bins
+    levels = (np.arange(settings.condensed_bins) + 0.5) / settings.condensed_bins
     grids = []
     for column in sample.toArrow().columns:
         values = column.to_numpy()
@@ -147,7 +144,6 @@ def prepare_training(
     settings: ForestSettings,
     classes: Sequence,
     num_rows: int,
-    max_uncondensed_rows: int = MAX_UNCONDENSED_ROWS,
 ) -> TrainingSet:
     """Code the labels and lay out a table of ``num_rows`` finite rows, all labelled with one of ``classes``.
 
@@ -161,9 +157,9 @@ def prepare_training(
         F.raise_error("every training row needs finite features and a label of the dictionary")
     )
     points = table.select(*spec.features, checked_code.cast("double").alias("_code"), F.lit(1.0).alias("_weight"))
-    if num_rows > max_uncondensed_rows:
+    if num_rows > settings.condense_above:
         grids = _value_grids(table, spec, num_rows, settings)
-        points = pin(_condense(points, spec.features, grids, math.ceil(num_rows / max_uncondensed_rows)))
+        points = pin(_condense(points, spec.features, grids, math.ceil(num_rows / settings.condense_above)))
         num_points = points.count()
 
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}

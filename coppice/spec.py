@@ -62,16 +62,24 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a random forest.
+    """The shape of a random forest, and how it is fitted.
 
-    Fully grown trees get bigger with every noisy row, so depth is limited: whatever the size of the
-    table, a forest has fewer than ``num_trees * 2 ** (max_depth + 1)`` nodes. Spark allows up to 30.
+    Attributes:
+        num_trees: The number of trees.
+        max_depth: The most splits on a path, up to 30. Fully grown trees would get bigger with every noisy
+            row; with a limit, a forest's size has a bound that doesn't depend on the table.
+        max_bins: The number of quantile bins between which a feature can be split.
+        seed: The seed of the bootstrap samples and feature subsets.
+        condense_above: A table with more rows is first aggregated to weighted points.
+        condensed_bins: In doing so, a feature with more than ``max_bins`` values gets this many bins.
     """
 
     num_trees: int = 100
     max_depth: int = 10
     max_bins: int = 64
     seed: int = 42
+    condense_above: int = 100_000
+    condensed_bins: int = 32
 
 
 @dataclass(frozen=True)

@@ -74,7 +74,7 @@ def test_equal_tables_give_equal_forests(spark, noisy, model):
 @pytest.mark.parametrize("spec", [SPEC, SPEC.keyed_by()])
 def test_condensing_keeps_the_weight_of_every_row(spark, spec):
     large = ruled_table(spark, 100_000)
-    training = prepare_training(large, spec, SMALL, CLASSES, 100_000, max_uncondensed_rows=5_000)
+    training = prepare_training(large, spec, replace(SMALL, condense_above=5_000), CLASSES, 100_000)
     assert training.points.count() < 10_000
     weights = training.points.groupBy("_code").agg(F.round(F.sum("_weight"), 3))
     assert [weight for _, weight in tuples(weights)] == [rows for _, rows in tuples(large.groupBy("label").count())]
@@ -86,7 +86,7 @@ def test_condensing_copes_with_a_constant_feature_and_a_hot_row(spark):
     hot = large.unionByName(
         spark.range(30_000, 60_000).selectExpr("id", "7 AS size", "-1d AS noise", "'small' AS label")
     )
-    training = prepare_training(hot, SPEC, SMALL, CLASSES, 60_000, max_uncondensed_rows=1_000)
+    training = prepare_training(hot, SPEC, replace(SMALL, condense_above=1_000), CLASSES, 60_000)
     assert training.points.agg(F.max("_weight")).first()[0] <= 60
 
 
