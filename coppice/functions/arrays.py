@@ -13,6 +13,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def position_in(values: Column, value: Column | str) -> Column:
+    """The 0-based position at which ``value`` first occurs, or null."""
+    return (F.nullif(F.array_position(values, value), F.lit(0)) - 1).cast("int")
+
+
 def arg_max(values: Column) -> Column:
     """The 0-based position of the greatest element; the first one if several are equal."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

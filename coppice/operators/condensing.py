@@ -1,0 +1,79 @@
+"""Shrinking a large training table to weighted points, without leaving out any row.
+
+Growing a forest visits every point once per tree and level. But trees split only at bin edges, so rows in
+the same bin of every feature always stay together. One aggregation merges them into grid cells, whose
+number depends on the grid and not on the table.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coppice.runtime import pin
+from coppice.spec import ForestSettings, TableSpec
+
+ROWS, WEIGHT = "_rows", "_weight"
+
+_GRID_SAMPLE_ROWS = 20_000
+
+# On a grid with more cells per row than this, hardly any two rows share a cell.
+_MAX_CELLS_PER_ROW = 1_000
+
+
+def value_grids(table: DataFrame, spec: TableSpec, num_rows: int, settings: ForestSettings) -> list[np.ndarray]:
+    """For each feature, its values if they are few, and else ``condensed_bins`` quantiles.
+
+    Like MLlib's bin edges they are read off a sample, here one drawn by hash so that it can be repeated.
+    """
+    population = table if spec.key else pin(table.select(*spec.columns).distinct())
+    size = num_rows if spec.key else population.count()
+    draw = F.pmod(F.xxhash64(F.lit(f"grid:{settings.seed}"), *(spec.key or spec.columns)), F.lit(size))
+    sample = population.where(draw < _GRID_SAMPLE_ROWS).select(*spec.features).limit(2 * _GRID_SAMPLE_ROWS)
+    levels = (np.arange(settings.condensed_bins) + 0.5) / settings.condensed_bins
+    grids = []
+    for column in sample.toArrow().columns:
+        values = column.to_numpy()
+        few = len(np.unique(values)) <= settings.max_bins
+        grids.append(np.unique(values if few else np.quantile(values, levels, method="nearest")))
+    return grids
+
+
+def is_worth_condensing(grids: Sequence[np.ndarray], num_rows: int) -> bool:
+    """Whether the grid is coarse enough to merge rows. With many features it never is."""
+    return math.prod(map(len, grids)) <= _MAX_CELLS_PER_ROW * num_rows
+
+
+def count_cells(table: DataFrame, features: Sequence[str], grids: Sequence[np.ndarray]) -> DataFrame:
+    """Move each feature to its nearest grid value, and count the ``ROWS`` that are then equal in all columns.
+
+    Trees split halfway between grid values, so the move changes no split's class counts.
+    """
+    others = [name for name in table.columns if name not in features]
+    bins = [f"_bin_{position}" for position in range(len(features))]
+    # A bin includes its lower edge, whereas a value at a threshold goes low. Bucketizer needs one inner edge.
+    edges = [np.nextafter(grid[:-1] / 2 + grid[1:] / 2, math.inf).tolist() or [0.0] for grid in grids]
+    binner = Bucketizer(
+        splitsArray=[[-math.inf, *inner, math.inf] for inner in edges], inputCols=list(features), outputCols=bins
+    )
+    cells = binner.transform(table).groupBy(*bins, *others).agg(F.count("*").alias(ROWS))
+    nearest = [
+        F.lit(grid.tolist())[F.least(F.col(column).cast("int"), F.lit(len(grid) - 1))].alias(name)
+        for name, column, grid in zip(features, bins, grids, strict=True)
+    ]
+    return cells.select(*nearest, *others, ROWS)
+
+
+def as_blocks(cells: DataFrame, columns: Sequence[str], block_rows: int) -> DataFrame:
+    """Cut the cells, merged by ``columns``, into points with a ``WEIGHT`` of at most ``block_rows`` rows.
+
+    The bootstrap draws whole points, so a crowded cell in one piece would be missing from a third of the trees.
+    """
+    merged = cells.groupBy(*columns).agg(F.sum(ROWS).alias(ROWS))
+    blocks = F.ceil(F.col(ROWS) / block_rows).cast("int")
+    return merged.select(*columns, F.explode(F.array_repeat(F.col(ROWS) / blocks, blocks)).alias(WEIGHT))

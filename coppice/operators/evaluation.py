@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import holds
 from coppice.operators.forest import Forest
-from coppice.operators.forest import Forest
 from coppice.operators.quality import is_clean
 from coppice.operators.scoring import score, score_with_each
-from coppice.runtime import small_table
+from coppice.runtime import collect_bounded, small_table
 from coppice.spec import Gate, TableSpec
 
 
@@ -29,6 +29,14 @@ def accuracy(scored: DataFrame, label: str, *groups: str) -> DataFrame:
     )
 
 
+def count_correct(table: DataFrame, label: str, models: Sequence[Forest]) -> list[int]:
+    """How many of a table's rows each model predicts as their label, from one pass."""
+    numbered = [replace(model, model_id=number) for number, model in enumerate(models)]
+    tallies = accuracy(score_with_each(table, numbered), label, "model_id").select("model_id", "correct")
+    correct = dict(collect_bounded(tallies, len(models), "models"))
+    return [correct.get(model.model_id, 0) for model in numbered]
+
+
 def passes(gate: Gate) -> Column:
     """Whether the column ``accuracy`` reaches the gate; never null."""
     return holds(F.col("accuracy") >= gate.min_accuracy)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.numbers import is_finite
 from coppice.functions.times import latency_ms
 from coppice.functions.traces import format_trace_id
+from coppice.operators.answers import with_failure
 from coppice.operators.requests import FAILED, OK, has_outcome, is_single
 
 # The names of the events, and the fixed values that they carry.
@@ -50,9 +50,9 @@ def prediction_events(answered: DataFrame) -> DataFrame:
 
 def batch_events(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     """One event per ok batch that has records, with its size and the model's attributes."""
-    return parsed.where(~is_single() & has_outcome(OK) & (F.size("records") > 0)).select(
+    return parsed.where(~is_single() & has_outcome(OK) & (F.col("num_records") > 0)).select(
         *_heading(F.lit(BATCH_PREDICTION)),
-        F.size("records").alias("batch_size"),
+        F.col("num_records").alias("batch_size"),
         *_success(),
         F.lit(MODEL_TYPE).alias("model_type"),
         F.lit(len(features)).alias("feature_count"),
@@ -61,18 +61,9 @@ def batch_events(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def error_events(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     """One event per failed request, naming its first value that is not finite."""
-
-    def culprit(record: Column, record_no: Column) -> Column:
-        name = F.coalesce(*[F.when(~is_finite(record[name]), name) for name in features])
-        return F.when(name.isNotNull(), F.struct(record_no.alias("record_no"), name.alias("field_name")))
-
-    first = F.slice(F.array_compact(F.transform("records", culprit)), 1, 1)
-    message = F.format_string("%s of record %d is not finite", "field_name", "record_no")
-    return (
-        parsed.where(has_outcome(FAILED))
-        .select(*_heading(F.when(is_single(), PREDICTION_ERROR).otherwise(BATCH_PREDICTION_ERROR)), F.inline(first))
-        .withColumn("error_text", message)
-    )
+    name = F.when(is_single(), PREDICTION_ERROR).otherwise(BATCH_PREDICTION_ERROR)
+    failed = with_failure(parsed.where(has_outcome(FAILED)), features)
+    return failed.select(*_heading(name), "record_no", "field_name", "error_text")
 
 
 def exception_events(requests: DataFrame, error: BaseException) -> DataFrame:

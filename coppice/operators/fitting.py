@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_finite
+from coppice.operators.condensing import WEIGHT, as_blocks, count_cells, is_worth_condensing, value_grids
 from coppice.operators.forest import Forest, fetch_nodes
 from coppice.operators.labels import class_code, class_sizes, select_features
-from coppice.runtime import pin, run_folder
+from coppice.runtime import concurrently, pin, run_folder
 from coppice.spec import ForestSettings, TableSpec
 
-_GRID_SAMPLE_ROWS = 20_000
+_CODE, _VECTOR = "_code", "_features"
+
+# Sending a task's histograms costs about as much as visiting this many points.
+_HISTOGRAM_COST_IN_POINTS = 500
 _MAX_POINTS_PER_TASK = 250_000
 
 
@@ -65,77 +67,80 @@ class FittedForest:
         return read_forest(spark, path, self.features, self.classes)
 
 
+def _num_tasks(num_points: int) -> int:
+    """More tasks each visit fewer points but send more histograms; the square root balances the two."""
+    balanced = math.sqrt(num_points / _HISTOGRAM_COST_IN_POINTS)
+    return max(2 ** max(0, round(math.log2(balanced))), math.ceil(num_points / _MAX_POINTS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Coded and weighted points in a fixed order, on which any number of forests can be fitted."""
+    """Coded rows on which, or on parts of which, any number of forests can be fitted.
+
+    Attributes:
+        features: The input columns, in order.
+        classes: The label dictionary.
+        num_rows: How many rows of the table the set stands for.
+        rows: Those rows, or their grid cells if the table was condensed.
+        min_blocks: Into how many points the cells are cut at least. ``None`` if the table wasn't condensed.
+    """
 
     features: tuple[str, ...]
     classes: tuple
     num_rows: int
-    points: DataFrame
+    rows: DataFrame
+    min_blocks: int | None = None
+
+    def __post_init__(self) -> None:
+        if not self.num_rows:
+            raise ValueError("there are no rows to train on")
+
+    def part(self, condition: Column, num_rows: int) -> TrainingSet:
+        """The ``num_rows`` rows that meet a condition on the carried columns."""
+        return replace(self, rows=self.rows.where(condition), num_rows=num_rows)
+
+    def points(self) -> DataFrame:
+        """The weighted vectors that MLlib is given.
+
+        MLlib draws bootstrap weights by partition and position. Both are made to depend on the rows alone,
+        so equal tables give equal forests on any cluster, and a lost executor doesn't change the sample.
+        """
+        columns = [*self.features, _CODE]
+        if self.min_blocks is None:
+            points, num_points = self.rows.select(*columns, F.lit(1.0).alias(WEIGHT)), self.num_rows
+        else:
+            points = as_blocks(self.rows, columns, math.ceil(self.num_rows / self.min_blocks))
+            num_points = points.count()
+        ordered = points.repartition(_num_tasks(num_points), *points.columns).sortWithinPartitions(*points.columns)
+        vector = array_to_vector(F.array(*self.features)).alias(_VECTOR)
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
+        return pin(ordered.select(vector, F.col(_CODE).alias(_CODE, metadata=nominal), WEIGHT))
+
+    def fit_each(self, shapes: Sequence[ForestSettings]) -> list[FittedForest]:
+        """Grow one forest per entry of ``shapes``, a few side by side."""
+        points = self.points()
+
+        def grow(settings: ForestSettings) -> FittedForest:
+            estimator = RandomForestClassifier(
+                featuresCol=_VECTOR,
+                labelCol=_CODE,
+                weightCol=WEIGHT,
+                rawPredictionCol="",
+                numTrees=settings.num_trees,
+                maxDepth=settings.max_depth,
+                maxBins=settings.max_bins,
+                seed=settings.seed,
+                impurity="gini",
+                featureSubsetStrategy="sqrt",
+                cacheNodeIds=True,
+            )
+            return FittedForest(self.features, self.classes, self.num_rows, estimator.fit(points))
+
+        return concurrently(points.sparkSession, grow, shapes)
 
     def fit(self, settings: ForestSettings) -> FittedForest:
         """Grow one forest."""
-        estimator = RandomForestClassifier(
-            featuresCol="_features",
-            labelCol="_code",
-            weightCol="_weight",
-            numTrees=settings.num_trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-        )
-        return FittedForest(self.features, self.classes, self.num_rows, estimator.fit(self.points))
-
-
-def _value_grids(table: DataFrame, spec: TableSpec, num_rows: int, settings: ForestSettings) -> list[np.ndarray]:
-    """For each feature, its values if they are few, and else ``condensed_bins`` quantiles.
-
-    As in MLlib they are taken from a sample, here one drawn by hash so that it can be repeated.
-    """
-    population = table if spec.key else pin(table.distinct())
-    size = num_rows if spec.key else population.count()
-    draw = F.pmod(F.xxhash64(F.lit(f"grid:{settings.seed}"), *(spec.key or spec.columns)), F.lit(size))
-    sample = population.where(draw < _GRID_SAMPLE_ROWS).select(*spec.features).limit(2 * _GRID_SAMPLE_ROWS)
-    levels = (np.arange(settings.condensed_bins) + 0.5) / settings.condensed_bins
-    grids = []
-    for column in sample.toArrow().columns:
-        values = column.to_numpy()
-        few = len(np.unique(values)) <= settings.max_bins
-        grids.append(np.unique(values if few else np.quantile(values, levels, method="nearest")))
-    return grids
-
-
-def _condense(coded: DataFrame, features: Sequence[str], grids: Sequence[np.ndarray], block_rows: int) -> DataFrame:
-    """Merge rows that no split can tell apart into points weighing at most ``block_rows`` rows.
-
-    Trees split only halfway between grid values, so moving each value to its nearest one changes no
-    split's class counts. Every row keeps its weight; the bootstrap draws blocks instead of single rows.
-    This takes one aggregation, whereas growing visits every point once per tree and level.
-    """
-    bins = [f"_bin_{position}" for position in range(len(features))]
-    edges = [np.nextafter(grid[:-1] / 2 + grid[1:] / 2, math.inf).tolist() or [0.0] for grid in grids]
-    binner = Bucketizer(
-        splitsArray=[[-math.inf, *inner, math.inf] for inner in edges], inputCols=list(features), outputCols=bins
-    )
-    cells = binner.transform(coded).groupBy(*bins, "_code").agg(F.count("*").alias("_rows"))
-    blocks = F.ceil(F.col("_rows") / block_rows)
-    snapped = [
-        F.lit(grid.tolist())[F.least(F.col(column).cast("int"), F.lit(len(grid) - 1))].alias(name)
-        for name, column, grid in zip(features, bins, grids, strict=True)
-    ]
-    return cells.select(
-        *snapped, "_code", (F.col("_rows") / blocks).alias("_weight"), F.explode(F.sequence(F.lit(1), blocks))
-    )
-
-
-def _num_tasks(num_points: int) -> int:
-    """Balance the work per task against the histograms that every task has to send."""
-    balanced = 2 ** max(0, round(math.log2(num_points / 500) / 2))
-    return max(balanced, math.ceil(num_points / _MAX_POINTS_PER_TASK))
+        return self.fit_each([settings])[0]
 
 
 def prepare_training(
@@ -144,35 +149,24 @@ def prepare_training(
     settings: ForestSettings,
     classes: Sequence,
     num_rows: int,
+    carried: Sequence[str] = (),
 ) -> TrainingSet:
-    """Code the labels and lay out a table of ``num_rows`` finite rows, all labelled with one of ``classes``.
+    """Code a table of ``num_rows`` finite rows, all labelled with one of ``classes``, and condense it if it is large.
 
-    MLlib draws bootstrap weights by partition and position. Both are made to depend on the rows alone,
-    so equal tables give equal forests on any cluster, and a lost executor doesn't change the sample.
+    The ``carried`` columns are kept for :meth:`TrainingSet.part`, so that all parts share one pass over the table.
     """
-    if not num_rows:
-        raise ValueError("there are no rows to train on")
-    table, code, num_points = select_features(table, spec), class_code(classes, spec.label), num_rows
+    table, code = select_features(table, spec, *carried), class_code(classes, spec.label)
     checked_code = F.when(all_finite(spec.features) & code.isNotNull(), code).otherwise(
         F.raise_error("every training row needs finite features and a label of the dictionary")
     )
-    points = table.select(*spec.features, checked_code.cast("double").alias("_code"), F.lit(1.0).alias("_weight"))
-    if num_rows > settings.condense_above:
-        grids = _value_grids(table, spec, num_rows, settings)
-        points = pin(_condense(points, spec.features, grids, math.ceil(num_rows / settings.condense_above)))
-        num_points = points.count()
-
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    laid_out = (
-        points.repartition(_num_tasks(num_points), *points.columns)
-        .sortWithinPartitions(*points.columns)
-        .select(
-            array_to_vector(F.array(*spec.features)).alias("_features"),
-            F.col("_code").alias("_code", metadata=nominal),
-            "_weight",
-        )
-    )
-    return TrainingSet(spec.features, tuple(classes), num_rows, pin(laid_out))
+    coded = table.select(*spec.features, checked_code.cast("double").alias(_CODE), *carried)
+    training = TrainingSet(spec.features, tuple(classes), num_rows, coded)
+    if num_rows <= settings.condense_above:
+        return training
+    grids = value_grids(table, spec, num_rows, settings)
+    if not is_worth_condensing(grids, num_rows):
+        return training
+    return replace(training, rows=pin(count_cells(coded, spec.features, grids)), min_blocks=settings.condense_above)
 
 
 def fit_forest(table: DataFrame, spec: TableSpec, settings: ForestSettings = ForestSettings()) -> FittedForest:

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.arrays import position_in
 from coppice.functions.numbers import all_finite
 from coppice.operators.ordering import RunningSum, scan_in_order
 from coppice.runtime import collect_bounded
@@ -23,11 +24,11 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"the table lacks the columns {absent}; it has {table.columns}")
 
 
-def select_features(table: DataFrame, spec: TableSpec) -> DataFrame:
-    """The key, the features as doubles in declared order, and the label."""
-    require_columns(table, (*spec.key, *spec.columns))
+def select_features(table: DataFrame, spec: TableSpec, *carried: str) -> DataFrame:
+    """The key, the features as doubles in declared order, the label and any ``carried`` columns."""
+    require_columns(table, (*spec.key, *spec.columns, *carried))
     features = [F.col(name).cast("double").alias(name) for name in spec.features]
-    return table.select(*spec.key, *features, spec.label)
+    return table.select(*spec.key, *features, spec.label, *carried)
 
 
 def class_sizes(table: DataFrame, columns: Sequence[str]) -> dict[tuple, int]:
@@ -41,7 +42,7 @@ def class_sizes(table: DataFrame, columns: Sequence[str]) -> dict[tuple, int]:
 
 def class_code(classes: Sequence, label: str) -> Column:
     """The position of each row's label in a model's few ``classes``, or null."""
-    return (F.nullif(F.array_position(F.lit(list(classes)), F.col(label)), F.lit(0)) - 1).cast("int")
+    return position_in(F.lit(list(classes)), F.col(label))
 
 
 def label_dictionary(table: DataFrame, label: str) -> DataFrame:

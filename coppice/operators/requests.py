@@ -1,4 +1,4 @@
-"""From captured calls to validated records, and on to answers and responses.
+"""From captured calls to validated records.
 
 A request's ``outcome`` is ``rejected`` unless its payload is standard JSON of the right shape in which
 every record has every feature as something that converts to a float; otherwise ``failed`` if a value
@@ -17,13 +17,12 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from coppice.functions import json_text
 from coppice.functions.arrays import let
 from coppice.functions.numbers import all_of, is_finite, parse_float
-from coppice.operators.forest import Forest, answers_to
-from coppice.operators.scoring import require_model
-from coppice.runtime import with_fields
+from coppice.runtime import is_large, with_fields
 
 SINGLE, BATCH = "/predict", "/predict_batch"
 ENDPOINTS = (SINGLE, BATCH)
 OK, REJECTED, FAILED = "ok", "rejected", "failed"
+OUTCOMES = (OK, REJECTED, FAILED)
 
 # The record_no of a fault that lies in the payload as a whole.
 WHOLE_PAYLOAD = -1
@@ -125,38 +124,53 @@ def _diagnosis(features: tuple[str, ...]) -> Column:
 
         def conclude(elements: Column) -> Column:
             faults = F.coalesce(F.array_compact(F.flatten(F.transform(elements, record_faults))), wrong_shape)
-            return F.struct(F.array_size(elements).alias("num_records"), faults.alias("faults"))
+            return F.struct(F.array_size(elements).alias("num_elements"), faults.alias("faults"))
 
         return let(F.when(is_single(), document).otherwise(json_text.elements(document[0])), conclude)
 
-    faultless = F.struct(F.array_size("records").alias("num_records"), F.array().alias("faults"))
+    faultless = F.struct(F.array_size("records").alias("num_elements"), F.array().alias("faults"))
     document = json_text.read_document(F.col("payload"))
     return F.when(has_outcome(REJECTED), let(document, judge_document)).otherwise(faultless)
 
 
 def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``outcome`` and ``records``, one struct of features per record, to a table or stream of requests.
+    """Add ``outcome``, ``records`` (one struct of features each) and ``num_records`` to a table or stream.
 
-    A rejected request has null ``records``. Only requests that aren't ok keep their ``payload``.
+    A rejected request has null for the last two. Only requests that aren't ok keep their ``payload``.
     """
     parsed = with_fields(requests, _parse_payload(tuple(features)))
-    return parsed.withColumn("payload", F.when(~has_outcome(OK), F.col("payload")))
+    return parsed.withColumns(
+        {"payload": F.when(~has_outcome(OK), F.col("payload")), "num_records": F.array_size("records")}
+    )
 
 
 def with_faults(parsed: DataFrame) -> DataFrame:
     """Add ``faults``, a list of ``(record_no, field_name, reason)`` that is empty unless the request is rejected.
 
-    ``num_records`` is added too: the payload's elements of any kind, or null if it has the wrong shape.
+    ``num_elements`` is added too: the payload's elements of any kind, or null if it has the wrong shape.
     """
     return with_fields(parsed, _diagnosis(tuple(parsed.schema["records"].dataType.elementType.names)))
 
 
-def parse_requests(calls: DataFrame, features: Sequence[str], endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
-    """One parsed row per request to these endpoints, however often its call was captured.
+def distinct_requests(calls: DataFrame) -> DataFrame:
+    """One row per request, however often it was captured. Copies collapse before the shuffle."""
+    return calls.where(F.col("endpoint").isin(*ENDPOINTS)).dropDuplicates(["request_id"])
+
 
-    Copies collapse before the one shuffle, which also spreads the parsing evenly over the tasks.
+def parse_requests(
+    calls: DataFrame, features: Sequence[str], endpoints: Sequence[str] = ENDPOINTS, outcomes: Sequence[str] = OUTCOMES
+) -> DataFrame:
+    """One parsed row per request to these endpoints that has one of these outcomes.
+
+    A large table is parsed where it is read, so the one shuffle carries just the requests and columns that are
+    asked for, and not their JSON. A smaller one is shuffled first, which spreads the parsing over all cores.
     """
-    return parse_payloads(calls.where(F.col("endpoint").isin(*endpoints)).dropDuplicates(["request_id"]), features)
+
+    def parse(requests: DataFrame) -> DataFrame:
+        return parse_payloads(requests, features).where(has_outcome(*outcomes))
+
+    addressed = calls.where(F.col("endpoint").isin(*endpoints))
+    return distinct_requests(parse(addressed)) if is_large(calls) else parse(distinct_requests(addressed))
 
 
 def explode_records(parsed: DataFrame, *carried: str) -> DataFrame:
@@ -184,38 +198,11 @@ def list_faults(parsed: DataFrame) -> DataFrame:
 
 def batch_verdicts(parsed: DataFrame) -> DataFrame:
     """For every batch its size, how many records are invalid and which is the first, and its outcome."""
-    invalid = F.when(F.col("num_records").isNotNull(), F.array_distinct("faults.record_no"))
+    invalid = F.when(F.col("num_elements").isNotNull(), F.array_distinct("faults.record_no"))
     return with_faults(parsed.where(~is_single())).select(
         "request_id",
-        "num_records",
+        F.col("num_elements").alias("num_records"),
         F.array_size(invalid).alias("invalid_records"),
         F.array_min(invalid).alias("first_invalid"),
         "outcome",
     )
-
-
-def answer_requests(parsed: DataFrame, model: Forest | None, label: str) -> DataFrame:
-    """Add ``answers``: one ``(label, confidence)`` per record in input order; null unless the request is ok."""
-    answerable = F.when(has_outcome(OK), F.col("records"))
-    return with_fields(parsed, F.struct(answers_to(answerable, require_model(model), label).alias("answers")))
-
-
-def responses(answered: DataFrame) -> DataFrame:
-    """The ``response_json`` of every ok request: an object for a single record, an array for a batch."""
-    body = F.when(is_single(), F.to_json(F.get("answers", 0))).otherwise(F.to_json("answers"))
-    return answered.where(has_outcome(OK)).select("request_id", "endpoint", body.alias("response_json"))
-
-
-def unanswered(parsed: DataFrame, *outcomes: str) -> DataFrame:
-    """The requests with these outcomes as they go into quarantine, with their payload and faults."""
-    return with_faults(parsed.where(has_outcome(*outcomes))).select(
-        "request_id", "endpoint", "received_at", "outcome", "faults", "payload"
-    )
-
-
-def outcome_counts() -> list[Column]:
-    """Aggregates that count parsed requests by outcome, and the records of the ok ones."""
-    return [
-        *[F.count_if(has_outcome(outcome)).alias(f"{outcome}_requests") for outcome in (OK, REJECTED, FAILED)],
-        F.sum(F.when(has_outcome(OK), F.size("records")).otherwise(0)).alias("ok_records"),
-    ]

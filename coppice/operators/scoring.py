@@ -12,11 +12,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.functions.arrays import arg_max
+from coppice.functions.arrays import arg_max, position_in
 from coppice.operators.forest import Forest, probabilities_by
 from coppice.operators.labels import require_columns
 from coppice.operators.ordering import as_of_join
-from coppice.runtime import with_fields
+from coppice.runtime import small_table, with_fields
+
+HEALTHY, UNAVAILABLE = "healthy", "unavailable"
+HEALTH_COLUMNS = "status string, model_loaded boolean, feature_names array<string>, classes array<string>"
 
 
 class NoModelError(LookupError):
@@ -55,18 +58,21 @@ def score(rows: DataFrame, model: Forest | None, required: Sequence[str] = ()) -
     return _decode(rows, probabilities, F.lit(list(model.classes)))
 
 
-def score_by_model_id(rows: DataFrame, models: Sequence[Forest], required: Sequence[str]) -> DataFrame:
+def _ids(models: Sequence[Forest]) -> Column:
+    return F.lit([model.model_id for model in models]).cast("array<bigint>")
+
+
+def score_by_model_id(rows: DataFrame, models: Sequence[Forest], required: Sequence[str] = ()) -> DataFrame:
     """Score each row with the model that its ``model_id`` names, if that is one of ``models``."""
-    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    choice = F.nullif(F.array_position(ids, F.col("model_id")), F.lit(0)).cast("int") - 1
-    classes = F.array(*[F.lit(list(model.classes)) for model in models]).cast("array<array<string>>")
-    return _decode(rows, probabilities_by(models, choice, _inputs(rows, models, required)), F.get(classes, choice))
+    choice = position_in(_ids(models), F.col("model_id"))
+    dictionaries = [F.lit(list(model.classes)) for model in models] or [F.array().cast("array<string>")]
+    probabilities = probabilities_by(models, choice, _inputs(rows, models, required))
+    return _decode(rows, probabilities, F.get(F.array(*dictionaries), choice))
 
 
-def score_with_each(rows: DataFrame, models: Sequence[Forest], required: Sequence[str]) -> DataFrame:
+def score_with_each(rows: DataFrame, models: Sequence[Forest], required: Sequence[str] = ()) -> DataFrame:
     """Score every row once per model in one pass, adding ``model_id``."""
-    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    return score_by_model_id(rows.withColumn("model_id", F.explode(ids)), models, required)
+    return score_by_model_id(rows.withColumn("model_id", F.explode(_ids(models))), models, required)
 
 
 def with_rollout(requests: DataFrame, rollouts: DataFrame, complete_ids: Sequence[int]) -> DataFrame:
@@ -85,17 +91,13 @@ def with_rollout(requests: DataFrame, rollouts: DataFrame, complete_ids: Sequenc
     return matched.select(*requests.columns, "_rollout.rollout_id", "_rollout.model_id", loaded.alias("model_loaded"))
 
 
-def model_health(model: Forest | None) -> list[Column]:
-    """The columns ``status``, ``model_loaded``, ``feature_names`` and ``classes`` for a model, or for none."""
-    loaded = model is not None
-    return [
-        F.lit("healthy" if loaded else "unavailable").alias("status"),
-        F.lit(loaded).alias("model_loaded"),
-        F.lit(list(model.features) if loaded else None).cast("array<string>").alias("feature_names"),
-        F.lit(list(model.classes) if loaded else None).cast("array<string>").alias("classes"),
-    ]
+def model_health(model: Forest | None) -> tuple:
+    """The values of the ``HEALTH_COLUMNS`` for a model, or for none."""
+    if model is None:
+        return UNAVAILABLE, False, None, None
+    return HEALTHY, True, list(model.features), [str(label) for label in model.classes]
 
 
 def describe_model(spark: SparkSession, model: Forest | None) -> DataFrame:
-    """One row with the :func:`model_health` columns."""
-    return spark.range(1, numPartitions=1).select(*model_health(model))
+    """One row that tells whether there is a model to serve, and what it takes and gives."""
+    return small_table(spark, [model_health(model)], HEALTH_COLUMNS)

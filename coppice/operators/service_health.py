@@ -16,7 +16,7 @@ from coppice.operators.profile import QUANTILE_ACCURACY
 
 LATENCY_PERCENTS = (50, 95, 99)
 
-# The status codes of access lines, and the lines that a replica prints as it starts.
+# The status codes of access lines, the path that is probed, and the lines that a replica prints as it starts.
 HEALTHY, UNPROCESSABLE, UNAVAILABLE = 200, 422, 503
 HEALTH_PATH = "/health"
 MODEL_LOADED, TRAINING, MODEL_SAVED = "startup: model loaded", "startup: training", "startup: model saved"

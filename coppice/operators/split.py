@@ -16,14 +16,14 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from coppice.operators.labels import class_sizes
-from coppice.runtime import pin, small_table
+from coppice.runtime import pin, schema_with, small_table
 from coppice.spec import SplitSettings, TableSpec
 
 _COPY_NO = "_copy_no"
-_COPIES_PER_CHUNK = 10_000
+_MIN_COPIES_PER_TASK, _MAX_COPIES_PER_TASK = 50_000, 10_000_000
+_CHUNKS_PER_TASK = 100
 
 
 def class_quotas(sizes: Mapping[tuple, int], places: int) -> dict[tuple, int]:
@@ -48,16 +48,20 @@ def split_obstacle(sizes: Mapping[tuple, int], settings: SplitSettings) -> str |
     return None
 
 
-def number_copies(table: DataFrame) -> DataFrame:
-    """Number the copies of each distinct row, so that all columns together become a key.
+def number_copies(table: DataFrame, num_rows: int) -> DataFrame:
+    """Number the copies of each distinct one of ``num_rows`` rows, so that all columns together become a key.
 
     Copies are counted and then written out again in chunks, so a row that makes up much of the table is
-    neither shuffled copy by copy nor expanded by one task.
+    neither shuffled copy by copy nor expanded by one task. The number of tasks is stated because Spark
+    would choose it by the chunks' size in bytes, which says nothing about how far they expand.
     """
+    busy_cores = min(table.sparkSession.sparkContext.defaultParallelism, num_rows // _MIN_COPIES_PER_TASK)
+    num_tasks = max(1, busy_cores, math.ceil(num_rows / _MAX_COPIES_PER_TASK))
+    chunk_size = num_rows // (num_tasks * _CHUNKS_PER_TASK) + 1
     counted = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-    starts = F.sequence(F.lit(1).cast("bigint"), F.col("_copies"), F.lit(_COPIES_PER_CHUNK))
-    chunks = pin(counted.withColumn("_start", F.explode(starts)).repartition(*table.columns, "_start"))
-    stop = F.least(F.col("_start") + (_COPIES_PER_CHUNK - 1), F.col("_copies"))
+    starts = F.sequence(F.lit(1).cast("bigint"), F.col("_copies"), F.lit(chunk_size))
+    chunks = pin(counted.withColumn("_start", F.explode(starts)).repartition(num_tasks, *table.columns, "_start"))
+    stop = F.least(F.col("_start") + (chunk_size - 1), F.col("_copies"))
     return chunks.select(*table.columns, F.explode(F.sequence("_start", stop)).alias(_COPY_NO))
 
 
@@ -80,8 +84,8 @@ def _cutoffs(drawn: DataFrame, strata: Sequence[str], parts: Mapping[tuple, Sequ
         for cut, rank in enumerate(accumulate(sizes[:-1]))
         if rank
     ]
-    fields = StructType.fromDDL("_cut int, _rank bigint, _low bigint, _high bigint").fields
-    bands = small_table(drawn.sparkSession, cuts, StructType(drawn.select(*strata).schema.fields + fields))
+    schema = schema_with(drawn, strata, "_cut int, _rank bigint, _low bigint, _high bigint")
+    bands = small_table(drawn.sparkSession, cuts, schema)
     draw, cut = F.col("_ticket.draw"), [*strata, "_cut", "_rank"]
     counted = (
         drawn.join(F.broadcast(bands), list(strata))
@@ -122,7 +126,7 @@ def deal(
     broadcast is one row per entry of ``parts``.
     """
     if not key:
-        numbered = number_copies(table)
+        numbered = number_copies(table, sum(map(sum, parts.values())))
         return deal(numbered, strata, numbered.columns, parts, seed, name).drop(_COPY_NO)
     drawn = table.withColumn("_ticket", F.struct(_draw(key, seed, name).alias("draw"), F.struct(*key).alias("key")))
     num_cuts = max(map(len, parts.values()), default=2) - 1
@@ -185,7 +189,7 @@ class Split:
 
     def with_quota(self, table: DataFrame) -> DataFrame:
         """Add ``class_test_rows``, the number of rows held out of each row's class."""
-        schema = table.select(self.label).schema.toNullable().add("class_test_rows", LongType())
+        schema = schema_with(table, [self.label], "class_test_rows bigint")
         quotas = small_table(table.sparkSession, [(*name, quota) for name, quota in self.quotas.items()], schema)
         return table.join(F.broadcast(quotas), self.label, "left").select(*table.columns, "class_test_rows")
 

@@ -4,27 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.times import hour_start
 from coppice.operators.forest import Forest, answers_to
-from coppice.operators.requests import OK, has_outcome, ok_records, outcome_counts
+from coppice.operators.requests import OK, OUTCOMES, has_outcome, ok_records
 from coppice.runtime import pin
 
 # 2**14 registers give distinct counts with a standard error below 1%.
 _SKETCH_BITS = 14
 
 
+def _outcome_counts() -> list[Column]:
+    """Aggregates that count parsed requests by outcome, and the records of the ok ones."""
+    return [
+        *[F.count_if(has_outcome(outcome)).alias(f"{outcome}_requests") for outcome in OUTCOMES],
+        F.sum(F.when(has_outcome(OK), F.col("num_records")).otherwise(0)).alias("ok_records"),
+    ]
+
+
 def caller_outcomes(parsed: DataFrame) -> DataFrame:
     """Requests by outcome for every caller and endpoint."""
-    counted = parsed.groupBy("caller_id", "endpoint").agg(F.count("*").alias("requests"), *outcome_counts())
+    counted = parsed.groupBy("caller_id", "endpoint").agg(F.count("*").alias("requests"), *_outcome_counts())
     return counted.withColumn("reject_share", F.col("rejected_requests") / F.col("requests"))
 
 
 def hourly_outcomes(parsed: DataFrame) -> DataFrame:
     """Requests by outcome for every clock hour and endpoint."""
-    return parsed.groupBy(hour_start(F.col("received_at")).alias("hour_start"), "endpoint").agg(*outcome_counts())
+    return parsed.groupBy(hour_start(F.col("received_at")).alias("hour_start"), "endpoint").agg(*_outcome_counts())
 
 
 def distinct_inputs(parsed: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_of, holds
@@ -105,3 +105,8 @@ def write_change_reports(
         _markdown(spec, gate, main_branch).alias("report"),
     )
     return store(reports, f"{output_dir}/reports")
+
+
+def read_change_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The reports that :func:`write_change_reports` left in a folder."""
+    return spark.read.parquet(f"{output_dir}/reports")

@@ -1,58 +1,45 @@
-"""Jobs that fit several forests. Every fit is distributed, and a few run side by side."""
+"""Jobs that fit several forests on one table.
+
+The table is prepared once for all of them. Every fit is distributed, a few run side by side, and one
+further pass applies all the forests.
+"""
 
 from __future__ import annotations
 
-import logging
-import re
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
-from coppice.operators.evaluation import accuracy, passes
-from coppice.operators.fitting import FittedForest, fit_forest, prepare_training
+from coppice.operators.evaluation import count_correct
+from coppice.operators.fitting import fit_forest, prepare_training
+from coppice.operators.forest import Forest
 from coppice.operators.labels import class_sizes, select_features
-from coppice.operators.scoring import score
-from coppice.operators.split import (
-    class_quotas,
-    fold_sizes,
-    hold_out,
-    nested_samples,
-    split_obstacle,
-    stratified_folds,
-    stratified_split,
-)
-from coppice.runtime import concurrently, run_folder, small_table
-from coppice.sources.metrics_file import Metrics, write_metrics
+from coppice.operators.scoring import score_by_model_id
+from coppice.operators.split import fold_sizes, nested_samples, stratified_folds, stratified_split
+from coppice.runtime import concurrently, small_table
 from coppice.sources.model_store import save_model
 from coppice.spec import ForestSettings, Gate, SplitSettings, TableSpec
 
-log = logging.getLogger(__name__)
-
-
-def _count_correct(model: FittedForest, test: DataFrame, spec: TableSpec) -> int:
-    return accuracy(score(test, model.export(test.sparkSession)), spec.label).first().correct
-
 
 def cross_validate(
     table: DataFrame, spec: TableSpec, num_folds: int = 3, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Every row with its ``fold_no``, scored by the forest that was fitted on the other folds."""
-    table = select_features(table, spec)
-    parts = fold_sizes(class_sizes(table, [spec.label]), num_folds)
-    classes, folded = [label for (label,) in parts], stratified_folds(table, spec, parts, forest.seed)
+    spark, table = table.sparkSession, select_features(table, spec)
+    sizes = class_sizes(table, [spec.label])
+    folds, num_rows = fold_sizes(sizes, num_folds), sum(sizes.values())
+    folded = stratified_folds(table, spec, folds, forest.seed)
+    training = prepare_training(folded, spec, forest, [label for (label,) in sizes], num_rows, carried=["fold_no"])
 
-    def predict_fold(fold_no: int) -> DataFrame:
-        inside = F.col("fold_no") == fold_no
-        other_rows = sum(sum(sizes) - sizes[fold_no - 1] for sizes in parts.values())
-        fitted = prepare_training(folded.where(~inside), spec, forest, classes, other_rows).fit(forest)
-        return score(folded.where(inside), fitted.export(table.sparkSession))
+    def fit_without(fold_no: int) -> Forest:
+        fold_rows = sum(class_folds[fold_no - 1] for class_folds in folds.values())
+        others = training.part(F.col("fold_no") != fold_no, num_rows - fold_rows)
+        return replace(others.fit(forest).export(spark), model_id=fold_no)
 
-    return reduce(DataFrame.unionByName, concurrently(table.sparkSession, predict_fold, range(1, num_folds + 1)))
+    models = concurrently(spark, fit_without, range(1, num_folds + 1))
+    return score_by_model_id(folded.withColumn("model_id", F.col("fold_no")), models).drop("model_id")
 
 
 def learning_curve(
@@ -63,18 +50,21 @@ def learning_curve(
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """The hold-out accuracy of forests fitted on nested samples that double up to the whole training side."""
-    sides = stratified_split(select_features(table, spec), spec, split)
-    sizes = [-(-sides.train_rows // 2**halvings) for halvings in reversed(range(num_steps))]
-    samples = nested_samples(sides.train, spec, sizes, split.seed)
+    spark, sides = table.sparkSession, stratified_split(select_features(table, spec), spec, split)
+    sizes = {step: -(-sides.train_rows // 2 ** (num_steps - step)) for step in range(1, num_steps + 1)}
+    samples = nested_samples(sides.train, spec, list(sizes.values()), split.seed)
+    training = prepare_training(samples, spec, forest, sides.classes, sides.train_rows, carried=["sample_no"])
 
-    def measure(sample_no: int) -> tuple:
-        sample = samples.where(F.col("sample_no") <= sample_no)
-        model = prepare_training(sample, spec, forest, sides.classes, sizes[sample_no - 1]).fit(forest)
-        correct = _count_correct(model, sides.test, spec)
-        return sample_no, model.training_rows, sides.test_rows, correct, correct / sides.test_rows
+    def fit_sample(step: int) -> Forest:
+        return training.part(F.col("sample_no") <= step, sizes[step]).fit(forest).export(spark)
 
+    results = count_correct(sides.test, spec.label, concurrently(spark, fit_sample, sizes))
+    rows = [
+        (step, sizes[step], sides.test_rows, correct, correct / sides.test_rows)
+        for step, correct in zip(sizes, results, strict=True)
+    ]
     schema = "sample_no int, train_rows bigint, test_rows bigint, correct bigint, accuracy double"
-    return small_table(table.sparkSession, concurrently(table.sparkSession, measure, range(1, num_steps + 1)), schema)
+    return small_table(spark, rows, schema)
 
 
 def smallest_passing_forest(
@@ -88,23 +78,21 @@ def smallest_passing_forest(
     gate: Gate = Gate(),
 ) -> DataFrame:
     """Try every tree count with every depth, and save the passing forest of fewest trees, then least depth."""
-    spark = table.sparkSession
-    sides = stratified_split(select_features(table, spec), spec, split)
+    spark, sides = table.sparkSession, stratified_split(select_features(table, spec), spec, split)
     training = prepare_training(sides.train, spec, forest, sides.classes, sides.train_rows)
+    # The largest forest takes longest, so it starts first.
+    shapes = sorted(((trees, depth) for trees in tree_counts for depth in depths), reverse=True)
+    fitted = training.fit_each([replace(forest, num_trees=trees, max_depth=depth) for trees, depth in shapes])
+    models = concurrently(spark, lambda model: model.export(spark), fitted)
+    results = dict(zip(shapes, count_correct(sides.test, spec.label, models), strict=True))
 
-    def attempt(shape: tuple[int, int]) -> tuple[FittedForest, int]:
-        model = training.fit(replace(forest, num_trees=shape[0], max_depth=shape[1]))
-        return model, _count_correct(model, sides.test, spec)
-
-    largest_first = sorted(((trees, depth) for trees in tree_counts for depth in depths), reverse=True)
-    attempts = dict(zip(largest_first, concurrently(spark, attempt, largest_first), strict=True))
-    passing = [shape for shape, (_, correct) in attempts.items() if correct / sides.test_rows >= gate.min_accuracy]
+    passing = [shape for shape, correct in results.items() if correct / sides.test_rows >= gate.min_accuracy]
     chosen = min(passing, default=None)
     if chosen:
-        save_model(spark, attempts[chosen][0], model_dir)
+        save_model(spark, fitted[shapes.index(chosen)], model_dir)
     rows = [
         (*shape, sides.test_rows, correct, correct / sides.test_rows, shape in passing, shape == chosen)
-        for shape, (_, correct) in reversed(attempts.items())
+        for shape, correct in sorted(results.items())
     ]
     schema = (
         "num_trees int, max_depth int, test_rows bigint, correct bigint, "
@@ -113,60 +101,6 @@ def smallest_passing_forest(
     return small_table(spark, rows, schema)
 
 
-def train_per_group(
-    table: DataFrame,
-    spec: TableSpec,
-    group: str,
-    metrics_dir: str,
-    split: SplitSettings = SplitSettings(),
-    forest: ForestSettings = ForestSettings(),
-    gate: Gate = Gate(),
-) -> DataFrame:
-    """Train, evaluate and gate one forest per non-null value of ``group``, writing a metrics file for each.
-
-    All groups are split at once and staged in a folder each, so a fit reads only its own rows and a large
-    group still uses the whole cluster. A group that can't be stratified is reported as not trained.
-    """
-    spark = table.sparkSession
-    table = table.where(F.col(group).isNotNull()).select(group, *spec.key, *spec.columns)
-    strata, sizes = class_sizes(table, [group, spec.label]), defaultdict(dict)
-    for stratum, size in strata.items():
-        sizes[stratum[0]][stratum] = size
-    quotas, numbers = {}, {}
-    for name, own in sizes.items():
-        if obstacle := split_obstacle(own, split):
-            log.warning("skipping %s %r: %s", group, name, obstacle)
-        else:
-            numbers[name] = len(numbers) + 1
-            quotas |= class_quotas(own, split.test_rows(sum(own.values())))
-
-    group_field = table.select(group).schema.toNullable().fields
-    numbered = small_table(spark, numbers.items(), StructType(list(group_field)).add("group_no", IntegerType()))
-    staged = run_folder(spark)
-    sides = hold_out(table, [group, spec.label], spec.key, strata, quotas, split.seed)
-    sides.join(F.broadcast(numbered), group).drop(group).write.partitionBy("group_no").parquet(staged)
-
-    def evaluate(name) -> tuple:
-        num_samples, num_classes = sum(sizes[name].values()), len(sizes[name])
-        if name not in numbers:
-            return name, num_samples, num_classes, False, None, None
-        rows = spark.read.parquet(f"{staged}/group_no={numbers[name]}")
-        classes, test_rows = [label for _, label in sizes[name]], split.test_rows(num_samples)
-        training = prepare_training(rows.where(~F.col("is_test")), spec, forest, classes, num_samples - test_rows)
-        share_correct = _count_correct(training.fit(forest), rows.where("is_test"), spec) / test_rows
-        file_name = f"{numbers[name]:04d}-{re.sub('[^0-9A-Za-z]+', '-', str(name)):.40}.csv"
-        metrics = Metrics(share_correct, num_samples, len(spec.features), num_classes)
-        write_metrics(spark, metrics, f"{metrics_dir}/{file_name}")
-        return name, num_samples, num_classes, True, test_rows, share_correct
-
-    largest_first = sorted(sizes, key=lambda name: -sum(sizes[name].values()))
-    results = StructType.fromDDL(
-        "num_samples bigint, num_classes int, trained boolean, test_rows bigint, accuracy double"
-    )
-    summary = small_table(spark, concurrently(spark, evaluate, largest_first), StructType(group_field + results.fields))
-    return summary.withColumn("passed", passes(gate))
-
-
 def feature_importance(table: DataFrame, spec: TableSpec, forest: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit on all rows and rank the features by their share of the decrease in Gini impurity."""
     model = fit_forest(table, spec, forest)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.deliveries import labelled_rows, parse_files
-from coppice.operators.labels import decode_labels, encode_labels, feature_matrix, label_dictionary
+from coppice.operators.labels import decode_labels, encode_labels, feature_matrix, label_dictionary, select_features
 from coppice.operators.quality import (
     WHOLE_TABLE,
     clean_rows,
@@ -21,9 +21,9 @@ from coppice.operators.quality import (
     standard_checks,
     validate,
 )
-from coppice.runtime import cached, small_table
+from coppice.runtime import cached, run_folder, small_table
 from coppice.sources.sinks import store
-from coppice.sources.tables import read_first
+from coppice.sources.tables import is_parquet, read_first
 from coppice.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,12 @@ def store_training_table(table: DataFrame, spec: TableSpec, output_dir: str) ->
     return store(clean_rows(table, spec), f"{output_dir}/training.parquet")
 
 
+def open_training_table(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
+    """The clean rows at the first of ``paths`` that exists. Training reads them often, so CSV is parsed just once."""
+    rows = select_features(clean_rows(read_first(spark, paths), spec), spec)
+    return rows if all(map(is_parquet, paths)) else store(rows, run_folder(spark))
+
+
 def encode_table(table: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:
     """The feature matrix with class codes, and the labels that the saved ``label_dictionary`` gives back.
 

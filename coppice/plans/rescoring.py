@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.forest import Forest
-from coppice.operators.requests import ok_records, parse_requests
+from coppice.operators.requests import distinct_requests, ok_records, parse_payloads
 from coppice.operators.scoring import score
-from coppice.sources.sinks import read_stored, upsert
+from coppice.sources.sinks import KeyedTable
 from coppice.spec import TableSpec
 
-_KEY = ["request_id", "record_no"]
+
+def _answer_table(path: str) -> KeyedTable:
+    return KeyedTable(path, key=["request_id", "record_no"], partition="received_day")
 
 
 def read_answers(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -22,30 +24,33 @@ def read_answers(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
         f"request_id bigint, record_no int, model_id bigint, `{spec.label}` string, confidence double, "
         f"`replaced_{spec.label}` string, received_day date"
     )
-    return read_stored(spark, path, schema)
+    return _answer_table(path).read(spark, schema)
 
 
 def rescore(
     calls: DataFrame, model: Forest, spec: TableSpec, path: str, since: date | None = None, before: date | None = None
 ) -> None:
-    """Score the records received in a range of days that ``model`` hasn't answered yet, and upsert them.
+    """Score the requests received in a range of days that ``model`` hasn't answered yet, and upsert the answers.
 
-    Running it again finds nothing to do and writes nothing.
+    Answered requests are left out before they are parsed, so running it again is cheap and writes nothing.
     """
 
     def in_range(rows: DataFrame, column: str) -> DataFrame:
         rows = rows if since is None else rows.where(F.col(column) >= F.lit(since))
         return rows if before is None else rows.where(F.col(column) < F.lit(before))
 
-    records = ok_records(parse_requests(in_range(calls, "received_at"), spec.features), "received_at")
-    stored = in_range(read_answers(calls.sparkSession, path, spec), "received_day").drop("confidence")
-    due = records.join(stored, _KEY, "left").where(~F.col("model_id").eqNullSafe(model.model_id))
-    changes = score(due, model, spec.features).select(
-        *_KEY,
+    stored = in_range(read_answers(calls.sparkSession, path, spec), "received_day")
+    # A request's records share a partition and so are written together: the first stands for all.
+    answered = stored.where((F.col("model_id") == model.model_id) & (F.col("record_no") == 0))
+    due = distinct_requests(in_range(calls, "received_at")).join(answered, "request_id", "left_anti")
+    replaced = f"replaced_{spec.label}"
+    answers = score(ok_records(parse_payloads(due, spec.features), "received_at"), model, spec.features).select(
+        "request_id",
+        "record_no",
         F.lit(model.model_id).cast("bigint").alias("model_id"),
-        F.col("prediction").alias(spec.label),
+        F.col("prediction").cast("string").alias(spec.label),
         "confidence",
-        F.col(spec.label).alias(f"replaced_{spec.label}"),
+        F.lit(None).cast("string").alias(replaced),
         F.col("received_at").cast("date").alias("received_day"),
     )
-    upsert(changes, path, _KEY, "received_day")
+    _answer_table(path).upsert(answers, remember={replaced: spec.label})

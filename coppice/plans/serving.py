@@ -8,24 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import holds
+from coppice.operators.answers import answer_requests, responses, unanswered
 from coppice.operators.evaluation import is_golden_answer
 from coppice.operators.events import all_events, exception_events
 from coppice.operators.forest import Forest
-from coppice.operators.requests import (
-    ENDPOINTS,
-    OK,
-    REJECTED,
-    answer_requests,
-    has_outcome,
-    is_single,
-    parse_requests,
-    responses,
-    unanswered,
-)
+from coppice.operators.requests import ENDPOINTS, OK, REJECTED, has_outcome, is_single, parse_requests
 from coppice.operators.scoring import describe_model, score
 from coppice.runtime import concurrently, pin
 from coppice.sources.audit_log import append_events
 from coppice.sources.responses import write_responses
+from coppice.sources.sinks import store
 from coppice.spec import Gate, TableSpec
 
 
@@ -47,7 +39,7 @@ def serve(
     writes = [
         lambda: append_events(all_events(answered, spec.features), f"{output_dir}/audit"),
         lambda: write_responses(responses(answered), f"{output_dir}/responses"),
-        lambda: unanswered(answered, REJECTED).write.parquet(f"{output_dir}/quarantine", mode="overwrite"),
+        lambda: store(unanswered(answered), f"{output_dir}/quarantine"),
     ]
     concurrently(calls.sparkSession, lambda write: write(), writes)
     return answered
@@ -74,7 +66,7 @@ def check_answered(answered: DataFrame, spec: TableSpec) -> DataFrame:
     def well_formed(answer: Column) -> Column:
         return answer[spec.label].isin(*spec.classes) & answer["confidence"].between(0, 1)
 
-    ok, asked, given = has_outcome(OK), F.array_size("records"), F.array_size("answers")
+    ok, asked, given = has_outcome(OK), F.col("num_records"), F.array_size("answers")
     sound = F.zeroifnull(F.array_size(F.filter("answers", well_formed)))
     return _report(
         answered,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.forest import Forest
 from coppice.operators.quality import clean_rows
-from coppice.operators.requests import ENDPOINTS, parse_requests
+from coppice.operators.requests import ENDPOINTS, OUTCOMES, parse_requests
 from coppice.plans.training import Startup, load_or_train
 from coppice.sources.registry import ModelRegistry
 from coppice.sources.tables import read_table
@@ -25,9 +25,11 @@ def clean_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(specimens(spark, data_dir), SPECIMENS)
 
 
-def parsed_requests(spark: SparkSession, data_dir: str, endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
+def parsed_requests(
+    spark: SparkSession, data_dir: str, endpoints: Sequence[str] = ENDPOINTS, outcomes: Sequence[str] = OUTCOMES
+) -> DataFrame:
     """Each captured request once, with its outcome and records."""
-    return parse_requests(read_table(spark, data_dir, "score_requests"), MEASURES, endpoints)
+    return parse_requests(read_table(spark, data_dir, "score_requests"), MEASURES, endpoints, outcomes)
 
 
 def current_model(spark: SparkSession, data_dir: str) -> Forest:

@@ -12,7 +12,7 @@ from coppice.runtime import run_folder
 from coppice.sources.csv_files import read_written_csv, write_csv
 from coppice.sources.sinks import store
 from coppice.sources.tables import read_table
-from coppice.spec import SPECIMENS, TableSpec
+from coppice.spec import FLOWERS, SPECIMENS, TableSpec
 
 ORDER_LINES = TableSpec(features=("l_quantity", "l_discount", "l_tax"), label="l_returnflag")
 
@@ -47,6 +47,14 @@ def export_labelled_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     return read_written_csv(spark, path, table.schema)
 
 
+def validate_exported_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the clean specimens as CSV and check the files as their recipient would, types and shape included."""
+    table = clean_specimens(spark, data_dir).select(*FLOWERS.columns)
+    path = f"{run_folder(spark, output_dir)}/training_csv"
+    write_csv(table, path)
+    return intake.validate_source(spark, [path], FLOWERS, num_rows=table.count())
+
+
 def profile_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the labelled table's shape, column list and number of classes."""
     return profile.profile_table(specimens(spark, data_dir), SPECIMENS.label)

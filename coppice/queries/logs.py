@@ -10,7 +10,7 @@ from coppice.operators.events import ERROR_EVENTS, PREDICTION, SCORING_EVENTS
 from coppice.operators.logs import access_lines, log_events
 from coppice.queries.inputs import clean_specimens, current_model
 from coppice.runtime import run_folder
-from coppice.sources.sinks import append_once, read_stored
+from coppice.sources.sinks import KeyedTable
 from coppice.sources.tables import read_table
 from coppice.spec import FLOWERS
 
@@ -25,10 +25,10 @@ def _events(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 def parse_log_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the events in the raw logs to one typed table, each once however often the job runs."""
-    events, path = _events(spark, data_dir), f"{run_folder(spark, output_dir)}/logged_events"
-    dated = events.withColumn("event_day", F.col("event_time").cast("date"))
-    append_once(dated, path, ["event_id"], "event_day")
-    return read_stored(spark, path, dated.schema).drop("event_id", "event_day")
+    table = KeyedTable(f"{run_folder(spark, output_dir)}/logged_events", key=["event_id"], partition="event_day")
+    events = _events(spark, data_dir).withColumn("event_day", F.col("event_time").cast("date"))
+    table.append_new(events)
+    return table.read(spark, events.schema).drop("event_id", "event_day")
 
 
 def hourly_service_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators import events, requests, traffic
-from coppice.operators.requests import BATCH, ENDPOINTS, FAILED, OK, SINGLE, has_outcome, ok_records
+from coppice.operators import answers, events, requests, traffic
+from coppice.operators.requests import BATCH, ENDPOINTS, FAILED, OK, REJECTED, SINGLE, ok_records
 from coppice.operators.scoring import score, score_by_model_id, with_rollout
 from coppice.plans import serving
 from coppice.plans.rescoring import read_answers, rescore
@@ -22,14 +22,10 @@ from coppice.sources.responses import read_responses, write_responses
 from coppice.sources.tables import read_table
 from coppice.spec import FLOWERS, MEASURES, SPECIMENS
 
-# The previous model served until the first of these days; answers from the second on are redone.
-MODEL_CHANGE_DAY = date(2025, 3, 12)
-RESCORE_SINCE = date(2025, 3, 9)
-
 
 def _answered(spark: SparkSession, data_dir: str, endpoints: Sequence[str]) -> DataFrame:
-    answerable = parsed_requests(spark, data_dir, endpoints).where(has_outcome(OK))
-    return requests.answer_requests(answerable, current_model(spark, data_dir), "species")
+    answerable = parsed_requests(spark, data_dir, endpoints, [OK])
+    return answers.answer_requests(answerable, current_model(spark, data_dir), "species")
 
 
 def _batch_answers(answered: DataFrame, *leading: str) -> DataFrame:
@@ -58,7 +54,12 @@ def parse_single_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every rejection: which record, which field and what is wrong with it."""
-    return requests.list_faults(parsed_requests(spark, data_dir))
+    return requests.list_faults(parsed_requests(spark, data_dir, outcomes=[REJECTED]))
+
+
+def error_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the status and the JSON error body with which each rejected or failed request is turned away."""
+    return answers.error_responses(parsed_requests(spark, data_dir, outcomes=[REJECTED, FAILED]), MEASURES)
 
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of the batches that pass validation, each with its position."""
-    return requests.explode_records(parsed_requests(spark, data_dir, [BATCH]).where(has_outcome(OK, FAILED)))
+    return requests.explode_records(parsed_requests(spark, data_dir, [BATCH], [OK, FAILED]))
 
 
 def caller_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def collect_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_response_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the current model's JSON response to each ok request, and return them as stored."""
     path = f"{run_folder(spark, output_dir)}/responses"
-    write_responses(requests.responses(_answered(spark, data_dir, ENDPOINTS)), path)
+    write_responses(answers.responses(_answered(spark, data_dir, ENDPOINTS)), path)
     is_array = F.col("response_json").startswith("[").alias("is_array")
     return read_responses(spark, path, "species").select(
         "request_id", is_array, F.size("answers").alias("answers"), "response_json"
@@ -113,7 +114,7 @@ def batch_events(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def error_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log each valid request that holds a NaN or an infinity, and return the events as logged."""
-    new_events = events.error_events(parsed_requests(spark, data_dir), MEASURES)
+    new_events = events.error_events(parsed_requests(spark, data_dir, outcomes=[FAILED]), MEASURES)
     return _audited(new_events, [events.PREDICTION_ERROR, events.BATCH_PREDICTION_ERROR], output_dir)
 
 
@@ -142,13 +143,23 @@ def score_by_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rescore_and_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the previous model's answers, then bring recent days up to the current model, twice over."""
+def rescore_and_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    changed_on: date = date(2025, 3, 12),
+    redo_since: date = date(2025, 3, 9),
+) -> DataFrame:
+    """Store the previous model's answers, then bring the recent days up to the current model.
+
+    The previous model answers what came before ``changed_on``, and the current one everything from ``redo_since``.
+    That step is run twice, as it would be after a stop, which changes nothing.
+    """
     path, calls = f"{run_folder(spark, output_dir)}/answers", read_table(spark, data_dir, "score_requests")
     current, previous = ModelRegistry.read(spark, data_dir).newest(2)
-    rescore(calls, previous, FLOWERS, path, before=MODEL_CHANGE_DAY)
-    rescore(calls, current, FLOWERS, path, since=RESCORE_SINCE)
-    rescore(calls, current, FLOWERS, path, since=RESCORE_SINCE)
+    rescore(calls, previous, FLOWERS, path, before=changed_on)
+    rescore(calls, current, FLOWERS, path, since=redo_since)
+    rescore(calls, current, FLOWERS, path, since=redo_since)
     return read_answers(spark, path, FLOWERS).drop("received_day")
 
 

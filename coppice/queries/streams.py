@@ -1,7 +1,13 @@
-"""The streaming jobs, fed with the stored tables in two arrivals and restarted in between."""
+"""The streaming jobs. Each returns what its outputs hold once it has stopped.
+
+By default a job streams the stored tables, and is stopped and restarted midway. Given a ``schedule``, it
+instead follows the files that land in the tables' folders, resuming from the checkpoint in ``output_dir``.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,18 +16,22 @@ from coppice.queries.inputs import current_model, start_up
 from coppice.runtime import run_folder
 from coppice.spec import FLOWERS
 from coppice.streaming import labelled, logs, requests
-from coppice.streaming.replay import replay
+from coppice.streaming.common import Schedule
+from coppice.streaming.feeding import feed
 
 
-def serve_request_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def serve_request_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule | None = None
+) -> DataFrame:
     """Run the service on arriving requests; it trains at its first start and reloads at the next."""
-    output = run_folder(spark, output_dir)
+    output_dir = run_folder(spark, output_dir)
 
-    def start(calls: DataFrame) -> StreamingQuery:
-        return requests.start_service(calls, start_up(spark, data_dir, f"{output}/model").model, FLOWERS, output)
+    def start(calls: DataFrame, schedule: Schedule) -> StreamingQuery:
+        model = start_up(spark, data_dir, f"{output_dir}/model").model
+        return requests.start_service(calls, model, FLOWERS, output_dir, schedule)
 
-    replay(spark, data_dir, ["score_requests"], output, start)
-    return requests.read_service_ledger(spark, FLOWERS, output).select(
+    feed(spark, data_dir, ["score_requests"], output_dir, start, schedule)
+    return requests.read_service_ledger(spark, FLOWERS, output_dir).select(
         "request_id",
         "endpoint",
         "outcome",
@@ -32,58 +42,61 @@ def serve_request_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def stream_score_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule | None = None
+) -> DataFrame:
     """Append the current model's answer for each record as its request comes in."""
-    output, model = run_folder(spark, output_dir), current_model(spark, data_dir)
-    replay(
-        spark,
-        data_dir,
-        ["score_requests"],
-        output,
-        lambda calls: requests.start_record_scoring(calls, model, FLOWERS, output),
-    )
-    return requests.read_scored_records(spark, output)
+    output_dir, model = run_folder(spark, output_dir), current_model(spark, data_dir)
+    start = partial(requests.start_record_scoring, model=model, spec=FLOWERS, output_dir=output_dir)
+    feed(spark, data_dir, ["score_requests"], output_dir, start, schedule)
+    return requests.read_scored_records(spark, output_dir)
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule | None = None
+) -> DataFrame:
     """Count arriving requests by hour, endpoint and outcome, revising hours for late ones."""
-    output = run_folder(spark, output_dir)
-    replay(
-        spark, data_dir, ["score_requests"], output, lambda calls: requests.start_outcome_counts(calls, FLOWERS, output)
-    )
-    return requests.read_outcome_counts(spark, output)
+    output_dir = run_folder(spark, output_dir)
+    start = partial(requests.start_outcome_counts, spec=FLOWERS, output_dir=output_dir)
+    feed(spark, data_dir, ["score_requests"], output_dir, start, schedule)
+    return requests.read_outcome_counts(spark, output_dir)
 
 
-def stream_file_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_file_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule | None = None
+) -> DataFrame:
     """Let only faultless deliveries into the training table as they land, and say why others stay out."""
-    output = run_folder(spark, output_dir)
-    replay(spark, data_dir, ["csv_files"], output, lambda files: labelled.start_file_intake(files, FLOWERS, output))
-    return labelled.read_intake_ledger(spark, output)
+    output_dir = run_folder(spark, output_dir)
+    start = partial(labelled.start_file_intake, spec=FLOWERS, output_dir=output_dir)
+    feed(spark, data_dir, ["csv_files"], output_dir, start, schedule)
+    return labelled.read_intake_ledger(spark, output_dir)
 
 
-def stream_running_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_running_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule | None = None
+) -> DataFrame:
     """Keep each site's accuracy under the current model up to date as specimens come in."""
-    output, model = run_folder(spark, output_dir), current_model(spark, data_dir)
-    replay(
-        spark,
-        data_dir,
-        ["specimens"],
-        output,
-        lambda rows: labelled.start_running_accuracy(rows, model, FLOWERS, "site", output),
-    )
-    return labelled.read_running_accuracy(spark, "site", output)
+    output_dir, model = run_folder(spark, output_dir), current_model(spark, data_dir)
+    start = partial(labelled.start_running_accuracy, model=model, spec=FLOWERS, group="site", output_dir=output_dir)
+    feed(spark, data_dir, ["specimens"], output_dir, start, schedule)
+    return labelled.read_running_accuracy(spark, output_dir)
 
 
-def stream_prediction_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_prediction_mix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule | None = None
+) -> DataFrame:
     """Keep a daily tally of the served species and their confidence as log lines come in."""
-    output = run_folder(spark, output_dir)
-    replay(spark, data_dir, ["service_logs"], output, lambda lines: logs.start_prediction_mix(lines, FLOWERS, output))
-    return logs.read_prediction_mix(spark, FLOWERS, output)
+    output_dir = run_folder(spark, output_dir)
+    start = partial(logs.start_prediction_mix, spec=FLOWERS, output_dir=output_dir)
+    feed(spark, data_dir, ["service_logs"], output_dir, start, schedule)
+    return logs.read_prediction_mix(spark, FLOWERS, output_dir)
 
 
-def stream_batch_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_batch_traces(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule | None = None
+) -> DataFrame:
     """Pair arriving batch events with their spans, which alone name the model's attributes."""
-    output = run_folder(spark, output_dir)
-    tables = ["service_logs", "trace_spans"]
-    replay(spark, data_dir, tables, output, lambda lines, spans: logs.start_batch_traces(lines, spans, FLOWERS, output))
-    return logs.read_batch_traces(spark, output)
+    output_dir = run_folder(spark, output_dir)
+    start = partial(logs.start_batch_traces, spec=FLOWERS, output_dir=output_dir)
+    feed(spark, data_dir, ["service_logs", "trace_spans"], output_dir, start, schedule)
+    return logs.read_batch_traces(spark, output_dir)

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import is_finite
-from coppice.operators.evaluation import accuracy
+from coppice.operators.evaluation import accuracy, count_correct
 from coppice.operators.gini_tree import grow_tree
 from coppice.operators.labels import class_code
-from coppice.operators.scoring import model_health, score
-from coppice.plans import experiments, release, training
+from coppice.operators.scoring import HEALTH_COLUMNS, model_health, score
+from coppice.plans import experiments, per_group, release, training
 from coppice.queries.inputs import clean_specimens, specimens, start_up
 from coppice.runtime import concurrently, pin, run_folder, small_table
 from coppice.sources.model_store import load_model, save_dictionary
@@ -64,17 +62,13 @@ def load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda name: start_up(spark, data_dir, f"{folder}/{name}"), ["model", "interrupted"]
     )
     table = clean_specimens(spark, data_dir)
+    num_rows, results = table.count(), count_correct(table, "species", [start.model for start in starts.values()])
     reports = [
-        accuracy(score(table, start.model), "species").select(
-            F.lit(kind).alias("start_kind"),
-            F.lit(start.action).alias("start_action"),
-            *model_health(start.model),
-            F.col("num_rows").alias("scored_rows"),
-            "correct",
-        )
-        for kind, start in starts.items()
+        (kind, start.action, *model_health(start.model), num_rows, correct)
+        for (kind, start), correct in zip(starts.items(), results, strict=True)
     ]
-    return reduce(DataFrame.unionByName, reports)
+    schema = f"start_kind string, start_action string, {HEALTH_COLUMNS}, scored_rows bigint, correct bigint"
+    return small_table(spark, reports, schema)
 
 
 def evaluate_and_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,7 +122,7 @@ def tune_forest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def train_per_site(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every site a forest of its own, with its own metrics file and verdict."""
     metrics_dir = f"{run_folder(spark, output_dir)}/site_metrics"
-    return experiments.train_per_group(clean_specimens(spark, data_dir), SPECIMENS, "site", metrics_dir)
+    return per_group.train_per_group(clean_specimens(spark, data_dir), SPECIMENS, "site", metrics_dir)
 
 
 def measure_importance(spark: SparkSession, data_dir: str) -> DataFrame:

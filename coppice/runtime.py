@@ -84,6 +84,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def schema_with(table: DataFrame, columns: Sequence[str], more: str) -> StructType:
+    """The schema of some of a table's columns, followed by ``more`` as in ``"n bigint, share double"``."""
+    return StructType([*(table.schema[name] for name in columns), *StructType.fromDDL(more)])
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computing it exactly once per row.
 
@@ -93,6 +98,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
+def is_large(scan: DataFrame) -> bool:
+    """Whether reading a stored table takes more tasks than the cluster can run at once."""
+    return scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark job per item, a few at a time, so that small stages share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.times import SECONDS, epoch_seconds, from_epoch_seconds
-from coppice.sources.sinks import append_once, read_stored
+from coppice.sources.sinks import KeyedTable, read_stored
 from coppice.spec import TableSpec
 
 # Event columns that have another name in the log.
@@ -21,7 +21,7 @@ def as_logged(events: DataFrame) -> DataFrame:
 def append_events(events: DataFrame, path: str) -> None:
     """Log the events that aren't logged yet."""
     dated = events.withColumn("event_day", F.col("event_time").cast("date"))
-    append_once(as_logged(dated), path, ["request_id", "event"], "event_day", "json")
+    KeyedTable(path, ["request_id", "event"], "event_day", "json").append_new(as_logged(dated))
 
 
 def read_events(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    """How much there is at or below a path."""
+
+    num_files: int
+    num_bytes: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -18,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def measure(spark: SparkSession, path: str) -> Size:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    summary = system.getContentSummary(location)
+    return Size(summary.getFileCount(), summary.getLength())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder doesn't exist."""
     system, location = _locate(spark, folder)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.forest import Forest, fetch_nodes
-from coppice.operators.scoring import NoModelError
+from coppice.operators.scoring import HEALTHY, UNAVAILABLE, NoModelError
 from coppice.runtime import collect_bounded
 from coppice.sources.tables import read_table
 
@@ -40,7 +40,7 @@ class ModelRegistry:
             "model_id",
             F.zeroifnull("num_trees").alias("num_trees"),
             loaded.alias("model_loaded"),
-            F.when(loaded, "healthy").otherwise("unavailable").alias("status"),
+            F.when(loaded, HEALTHY).otherwise(UNAVAILABLE).alias("status"),
             F.when(loaded, F.col("feature_names")).alias("feature_names"),
             F.when(loaded, F.col("classes")).alias("classes"),
             F.col("model_id").eqNullSafe(current_id).alias("is_current"),

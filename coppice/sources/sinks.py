@@ -6,7 +6,8 @@ with the history. A key must always fall into the same partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -31,32 +32,64 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _partitions(rows: DataFrame, partition: str) -> list:
-    return [value for (value,) in collect_bounded(rows.select(partition).distinct(), _MAX_PARTITIONS, "partitions")]
+def store_once(rows: DataFrame, path: str, version: int = 0) -> DataFrame:
+    """Like :func:`store`, but keeping the table as it is if this ``version`` of it was already written whole."""
+    spark, seal = rows.sparkSession, f"{path}/_VERSION_{version}"
+    if not files.exists(spark, seal):
+        store(rows, path)
+        files.write_text(spark, seal, "")
+    return read_stored(spark, path, rows.schema)
 
 
-def _writer(rows: DataFrame, partition: str) -> DataFrameWriter:
-    # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-    return rows.hint("rebalance", partition).write.partitionBy(partition)
+@dataclass(frozen=True)
+class KeyedTable:
+    """A plain partitioned table that holds one row per ``key``."""
 
+    path: str
+    key: Sequence[str]
+    partition: str
+    file_format: str = "parquet"
 
-def append_once(rows: DataFrame, path: str, key: Sequence[str], partition: str, file_format: str = "parquet") -> None:
-    """Append the rows whose key the table doesn't have yet."""
-    spark = rows.sparkSession
-    if files.exists(spark, path):
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """The stored rows; none if nothing has been written yet."""
+        return read_stored(spark, self.path, schema, self.file_format)
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Append the rows whose key, which must not be null, isn't there yet."""
+        if files.exists(rows.sparkSession, self.path):
+            rows = pin(rows)
+            rows = rows.join(self._beside(rows), list(self.key), "left_anti").select(*rows.columns)
+        self._writer(rows).save(self.path, mode="append")
+
+    def upsert(self, rows: DataFrame, remember: Mapping[str, str] | None = None) -> None:
+        """Insert the rows, replacing stored ones of the same key. Other partitions are not rewritten."""
         rows = pin(rows)
-        stored = read_stored(spark, path, rows.select(*key, partition).schema, file_format)
-        nearby = stored.where(F.col(partition).isin(_partitions(rows, partition)))
-        rows = rows.join(nearby, list(key), "left_anti").select(*rows.columns)
-    _writer(rows, partition).save(path, file_format, mode="append")
-
-
-def upsert(rows: DataFrame, path: str, key: Sequence[str], partition: str) -> None:
-    """Insert the rows, replacing stored ones of the same key. Other partitions are not rewritten."""
-    rows = pin(rows)
-    touched = _partitions(rows, partition)
-    if not touched:
-        return
-    stored = read_stored(rows.sparkSession, path, rows.schema).where(F.col(partition).isin(touched))
-    merged = rows.unionByName(stored.join(rows, list(key), "left_anti"))
-    _writer(merged, partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+        if not rows.isEmpty():
+            self.replace_partitions(self.merged(rows, remember))
+
+    def merged(self, rows: DataFrame, remember: Mapping[str, str] | None = None) -> DataFrame:
+        """What the partitions of ``rows``, which is read twice, hold after an upsert. Null keys are equal.
+
+        With ``remember={"a": "b"}``, a row's column ``a`` gets the ``b`` of the row that it replaces.
+        """
+        if not files.exists(rows.sparkSession, self.path):
+            return rows
+        whole_row, old, new = F.struct(*rows.columns), F.col("old"), F.col("new")
+        stored, incoming = self._beside(rows).select(whole_row.alias("old")), rows.select(whole_row.alias("new"))
+        pairs = stored.join(incoming, [old[name].eqNullSafe(new[name]) for name in self.key], "full")
+        for name, replaced in (remember or {}).items():
+            new = new.withField(f"`{name}`", old[replaced])
+        return pairs.select(F.coalesce(new, old).alias("row")).select("row.*")
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into."""
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def _beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into."""
+        touched = collect_bounded(rows.select(self.partition).distinct(), _MAX_PARTITIONS, "partitions")
+        stored = self.read(rows.sparkSession, rows.schema)
+        return stored.where(F.col(self.partition).isin([value for (value,) in touched]))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).partitionBy(self.partition)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -30,28 +31,41 @@ STREAM_SCHEMAS = {
 
 _BYTES_PER_CORE_AND_BATCH = 256 * 2**20
 
+# By default Spark skips a file that was written a week before the newest one, even if it has only just landed.
+_ANY_FILE_AGE = "36500d"
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def is_parquet(path: str) -> bool:
+    """Whether a file or folder is named as Parquet. Any other is taken to be CSV."""
+    return path.rstrip("/").endswith(".parquet")
 
 
 def read_first(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The first of ``paths`` that exists, and no other: as Parquet if it is named so, else as CSV."""
+    """The table at the first of ``paths`` that exists, and at no other."""
     for path in paths:
         try:
-            return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else scan_csv(spark, path)
+            return spark.read.parquet(path) if is_parquet(path) else scan_csv(spark, path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
     raise FileNotFoundError(f"none of these paths exists: {list(paths)}")
 
 
-def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """The Parquet files that land in or below a folder, as a stream with the named table's schema.
+def stream_table(spark: SparkSession, landing_dir: str, name: str, max_batch_bytes: int = sys.maxsize) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the named table's schema.
 
     A backlog is worked off in micro-batches sized to the cluster.
     """
-    batch_bytes = _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    batch_bytes = min(max_batch_bytes, _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
     return reader.schema(STREAM_SCHEMAS[name]).parquet(landing_dir)

@@ -7,7 +7,7 @@ Where lateness has a known limit, ``Schedule.max_lateness`` sets a watermark tha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.functions.times import epoch_seconds
+from coppice.runtime import pin
+from coppice.sources.sinks import KeyedTable, store_once
 
 # The column that carries the watermark, if there is one.
 WATERMARKED = "watermarked_at"
@@ -101,17 +103,15 @@ def write_batch(rows: DataFrame, table: str, batch_id: int, file_format: str = "
     rows.write.save(batch_path(table, batch_id), file_format, mode="overwrite")
 
 
-def start_upserts(aggregate: DataFrame, table: str, output_dir: str, schedule: Schedule) -> StreamingQuery:
-    """Keep a streaming aggregate in a table: every micro-batch writes a new version of the rows it changed."""
+def start_upserts(aggregate: DataFrame, table: KeyedTable, output_dir: str, schedule: Schedule) -> StreamingQuery:
+    """Keep a streaming aggregate in a table: every micro-batch upserts the rows that it changed.
+
+    Swapping partitions isn't atomic. So their new content is staged first, and a batch that is run again
+    publishes what it had staged instead of merging with a table that may be half swapped.
+    """
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, table, batch_id)
+        merged = table.merged(pin(changed)).hint("rebalance")
+        table.replace_partitions(store_once(merged, f"{output_dir}/checkpoint/staged", version=batch_id))
 
     return start_query(aggregate, write, output_dir, schedule, "update")
-
-
-def read_upserted(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
-    """The newest version of each row of a table kept by :func:`start_upserts`."""
-    versions = spark.read.parquet(table)
-    values = [name for name in versions.columns if name not in (*key, "batch_id")]
-    return versions.groupBy(*key).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coppice.operators.deliveries import ACCEPTED, judge_files, labelled_rows, parse_files
 from coppice.operators.evaluation import gated_accuracy
-from coppice.operators.scoring import Forest
+from coppice.operators.forest import Forest
 from coppice.runtime import cached
+from coppice.sources.sinks import store
 from coppice.spec import TableSpec
-from coppice.streaming.common import Schedule, read_upserted, start_query, start_upserts, write_batch
+from coppice.streaming.common import Schedule, start_query, write_batch
 
 
 def start_file_intake(
@@ -45,12 +46,14 @@ def read_intake_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_running_accuracy(
     rows: DataFrame, model: Forest, spec: TableSpec, group: str, output_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Keep ``running_accuracy`` per group current. The state is three counts per group."""
-    return start_upserts(
-        gated_accuracy(rows, spec, model, group), f"{output_dir}/running_accuracy", output_dir, schedule
-    )
+    """Rewrite ``running_accuracy``, one row per group, after each arrival. The state is three counts per group."""
+
+    def write(figures: DataFrame, _batch_id: int) -> None:
+        store(figures.hint("rebalance"), f"{output_dir}/running_accuracy")
+
+    return start_query(gated_accuracy(rows, spec, model, group), write, output_dir, schedule, "complete")
 
 
-def read_running_accuracy(spark: SparkSession, group: str, output_dir: str) -> DataFrame:
+def read_running_accuracy(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current figures of :func:`start_running_accuracy`."""
-    return read_upserted(spark, f"{output_dir}/running_accuracy", [group])
+    return spark.read.parquet(f"{output_dir}/running_accuracy")

@@ -11,16 +11,9 @@ from coppice.functions.traces import UNKNOWN_TRACE, is_traced
 from coppice.operators.events import BATCH_PREDICTION, PREDICTION
 from coppice.operators.logs import event_id, event_lines, parse_bodies, span_ms
 from coppice.operators.served_answers import daily_mix
+from coppice.sources.sinks import KeyedTable
 from coppice.spec import TableSpec
-from coppice.streaming.common import (
-    WATERMARKED,
-    Schedule,
-    first_arrivals,
-    read_upserted,
-    start_query,
-    start_upserts,
-    write_batch,
-)
+from coppice.streaming.common import WATERMARKED, Schedule, first_arrivals, start_query, start_upserts, write_batch
 
 BATCH_SPAN = "model_prediction_batch"
 
@@ -33,17 +26,23 @@ def _new_events(lines: DataFrame, spec: TableSpec, name: str, schedule: Schedule
     return parse_bodies(first_arrivals(bodies, "event_id", "logged_at", schedule), spec, [name])
 
 
+def _mix_table(spec: TableSpec, output_dir: str) -> KeyedTable:
+    return KeyedTable(f"{output_dir}/prediction_mix", key=["event_day", spec.label], partition="event_month")
+
+
 def start_prediction_mix(
     lines: DataFrame, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Keep ``prediction_mix`` per day and class current; a late line corrects the day of its event."""
     mix = daily_mix(_new_events(lines, spec, PREDICTION, schedule), spec)
-    return start_upserts(mix, f"{output_dir}/prediction_mix", output_dir, schedule)
+    by_month = mix.withColumn("event_month", F.trunc("event_day", "month"))
+    return start_upserts(by_month, _mix_table(spec, output_dir), output_dir, schedule)
 
 
 def read_prediction_mix(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:
     """The current figures of :func:`start_prediction_mix`."""
-    return read_upserted(spark, f"{output_dir}/prediction_mix", ["event_day", spec.label])
+    schema = f"event_day date, `{spec.label}` string, predictions bigint, mean_confidence double, confident bigint"
+    return _mix_table(spec, output_dir).read(spark, schema).drop("event_month")
 
 
 def _time_slot(time: str, shift: int = 0) -> Column:

@@ -6,40 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coppice.operators.answers import answer_requests, responses, unanswered
 from coppice.operators.events import all_events
 from coppice.operators.forest import Forest
-from coppice.operators.requests import (
-    BATCH,
-    ENDPOINTS,
-    FAILED,
-    OK,
-    REJECTED,
-    SINGLE,
-    answer_requests,
-    ok_records,
-    parse_payloads,
-    responses,
-    unanswered,
-)
+from coppice.operators.requests import BATCH, ENDPOINTS, OK, SINGLE, ok_records, parse_payloads
 from coppice.operators.scoring import score
 from coppice.operators.traffic import hourly_outcomes
 from coppice.runtime import cached
 from coppice.sources.audit_log import as_logged, read_events
 from coppice.sources.responses import read_responses, write_responses
+from coppice.sources.sinks import KeyedTable
 from coppice.spec import TableSpec
-from coppice.streaming.common import (
-    Schedule,
-    batch_path,
-    first_arrivals,
-    read_upserted,
-    start_query,
-    start_upserts,
-    write_batch,
-)
-
-
-def _new_requests(calls: DataFrame, spec: TableSpec, schedule: Schedule) -> DataFrame:
-    requests = calls.where(F.col("endpoint").isin(*ENDPOINTS))
+from coppice.streaming.common import Schedule, batch_path, first_arrivals, start_query, start_upserts, write_batch
+
+
+def _new_requests(calls: DataFrame, spec: TableSpec, schedule: Schedule, *carried: str) -> DataFrame:
+    """Each request once, parsed. The shuffle that drops repeats also spreads a micro-batch of few files."""
+    requests = calls.select("request_id", "endpoint", "received_at", "payload", *carried)
+    requests = requests.where(F.col("endpoint").isin(*ENDPOINTS))
     return parse_payloads(first_arrivals(requests, "request_id", "received_at", schedule), spec.features)
 
 
@@ -51,11 +35,11 @@ def start_service(
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as answered:
             write_responses(responses(answered), batch_path(f"{output_dir}/responses", batch_id))
-            write_batch(unanswered(answered, REJECTED, FAILED), f"{output_dir}/quarantine", batch_id)
+            write_batch(unanswered(answered), f"{output_dir}/quarantine", batch_id)
             write_batch(as_logged(all_events(answered, spec.features)), f"{output_dir}/audit", batch_id, "json")
 
-    answered = answer_requests(_new_requests(calls, spec, schedule), model, spec.label)
-    return start_query(answered, write, output_dir, schedule)
+    requests = _new_requests(calls, spec, schedule, "trace_id", "answered_at")
+    return start_query(answer_requests(requests, model, spec.label), write, output_dir, schedule)
 
 
 def read_service_ledger(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:
@@ -84,10 +68,9 @@ def start_record_scoring(
                 "request_id", "record_no", "received_at", F.col("prediction").alias(spec.label), "confidence"
             )
             write_batch(scored, f"{output_dir}/scored_records", batch_id)
-            write_batch(unanswered(parsed, REJECTED, FAILED), f"{output_dir}/quarantine", batch_id)
+            write_batch(unanswered(parsed), f"{output_dir}/quarantine", batch_id)
 
-    needed = calls.select("request_id", "endpoint", "received_at", "payload")
-    return start_query(_new_requests(needed, spec, schedule), write, output_dir, schedule)
+    return start_query(_new_requests(calls, spec, schedule), write, output_dir, schedule)
 
 
 def read_scored_records(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -95,14 +78,23 @@ def read_scored_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/scored_records").drop("batch_id")
 
 
+def _outcome_table(output_dir: str) -> KeyedTable:
+    return KeyedTable(f"{output_dir}/hourly_outcomes", key=["hour_start", "endpoint"], partition="month")
+
+
 def start_outcome_counts(
     calls: DataFrame, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Keep ``hourly_outcomes`` current; a late request updates the hour in which it was received."""
-    parsed = _new_requests(calls.select("request_id", "endpoint", "received_at", "payload"), spec, schedule)
-    return start_upserts(hourly_outcomes(parsed), f"{output_dir}/hourly_outcomes", output_dir, schedule)
+    counts = hourly_outcomes(_new_requests(calls, spec, schedule))
+    by_month = counts.withColumn("month", F.trunc(F.col("hour_start").cast("date"), "month"))
+    return start_upserts(by_month, _outcome_table(output_dir), output_dir, schedule)
 
 
 def read_outcome_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current counts of :func:`start_outcome_counts`."""
-    return read_upserted(spark, f"{output_dir}/hourly_outcomes", ["hour_start", "endpoint"])
+    schema = (
+        "hour_start timestamp_ntz, endpoint string, "
+        "ok_requests bigint, rejected_requests bigint, failed_requests bigint, ok_records bigint"
+    )
+    return _outcome_table(output_dir).read(spark, schema).drop("month")

@@ -86,6 +86,12 @@ def many_partitions(spark):
     return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def many_splits(spark):
+    """Read even a small file with more tasks than there are cores, as a large table would be."""
+    tasks = str(3 * spark.sparkContext.defaultParallelism)
+    return settings(spark, {"spark.sql.files.minPartitionNum": tasks, "spark.sql.files.openCostInBytes": "0"})
+
+
 def final_plan(frame):
     """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
     frame.collect()

@@ -62,6 +62,22 @@ def test_serve_trains_when_there_is_no_model(spark, run, tmp_path, mode):
     ]
 
 
+def test_whole_number_labels_can_be_released(run, tmp_path):
+    boxes = (tmp_path / "boxes.csv").read_text()
+    (tmp_path / "coded.csv").write_text(boxes.replace("narrow", "2").replace("wide", "10"))
+    assert run(f"release @coded.csv {COLUMNS} {QUICK} --classes 2 10 --model @model --output @out") == 0
+
+
+def test_the_report_on_a_change_is_printed(spark, run, odd_data, tmp_path, capsys):
+    assert run(f"run change_reports --data {odd_data} --output @out") == 0
+    reports = spark.read.parquet(str(tmp_path / "out/reports"))
+    for condition, status in [("data_passed AND gate_passed", 0), ("NOT gate_passed", 1)]:
+        stored = reports.where(condition).first()
+        assert run(f"report {stored.run_id} --output @out") == status
+        assert stored.report in capsys.readouterr().out
+    assert run("report 99999 --output @out") == 1
+
+
 def test_ready_made_jobs(spark, run, small_data, tmp_path, capsys):
     assert run("jobs") == 0
     assert "validate_datasets" in capsys.readouterr().out

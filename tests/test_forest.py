@@ -75,19 +75,34 @@ def test_equal_tables_give_equal_forests(spark, noisy, model):
 def test_condensing_keeps_the_weight_of_every_row(spark, spec):
     large = ruled_table(spark, 100_000)
     training = prepare_training(large, spec, replace(SMALL, condense_above=5_000), CLASSES, 100_000)
-    assert training.points.count() < 10_000
-    weights = training.points.groupBy("_code").agg(F.round(F.sum("_weight"), 3))
+    points = training.points()
+    assert points.count() < 10_000
+    weights = points.groupBy("_code").agg(F.round(F.sum("_weight"), 3))
     assert [weight for _, weight in tuples(weights)] == [rows for _, rows in tuples(large.groupBy("label").count())]
     assert accuracy(score(large, training.fit(SMALL).export(spark)), "label").first().accuracy == 1
 
 
+def test_a_part_of_a_condensed_table_weighs_as_much_as_its_rows(spark):
+    large = ruled_table(spark, 30_000).withColumn("early", F.col("id") < 12_345)
+    training = prepare_training(large, SPEC, replace(SMALL, condense_above=1_000), CLASSES, 30_000, carried=["early"])
+    weight = training.part(F.col("early"), 12_345).points().agg(F.sum("_weight")).first()[0]
+    assert weight == pytest.approx(12_345)
+
+
+def test_a_table_too_wide_to_condense_is_fitted_as_it_is(spark):
+    spec = TableSpec(tuple("abcdefgh"), "label", key=("id",))
+    wide = ruled_table(spark, 2_000).withColumns({name: F.hash("id", F.lit(name)) for name in spec.features})
+    points = prepare_training(wide, spec, replace(SMALL, condense_above=100), CLASSES, 2_000).points()
+    assert tuples(points.select(vector_to_array(F.col("_features")))) == tuples(wide.select(F.array(*spec.features)))
+
+
 def test_condensing_copes_with_a_constant_feature_and_a_hot_row(spark):
     large = ruled_table(spark, 30_000).withColumn("noise", F.lit(-1.0))
     hot = large.unionByName(
         spark.range(30_000, 60_000).selectExpr("id", "7 AS size", "-1d AS noise", "'small' AS label")
     )
     training = prepare_training(hot, SPEC, replace(SMALL, condense_above=1_000), CLASSES, 60_000)
-    assert training.points.agg(F.max("_weight")).first()[0] <= 60
+    assert training.points().agg(F.max("_weight")).first()[0] <= 60
 
 
 @pytest.mark.parametrize(

@@ -5,8 +5,10 @@ import math
 import pytest
 
 from coppice.operators import labels, profile, quality
+from coppice.operators.deliveries import DATASET_CHECKS
 from coppice.plans import intake
 from coppice.queries import labelled
+from coppice.queries.inputs import clean_specimens
 from coppice.runtime import small_table
 from coppice.sources.tables import read_table
 from coppice.spec import TableSpec
@@ -83,6 +85,13 @@ def test_a_source_is_reported_on_even_if_it_is_unusable(spark, tmp_path, text, f
     assert {name for name, _ in failures(report)} == failed
 
 
+def test_exported_training_files_pass_every_check(spark, odd_data):
+    report = labelled.validate_exported_csv(spark, odd_data).collect()
+    assert {row.check_name for row in report} == {"loads", *DATASET_CHECKS}
+    assert all(row.passed for row in report)
+    assert max(row.rows_checked for row in report) == clean_specimens(spark, odd_data).count() > 0
+
+
 def test_training_table_and_quarantine_hold_every_row_unchanged(spark, odd_data, tmp_path):
     labelled.quarantine_specimens(spark, odd_data, str(tmp_path))
     training, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("training.parquet", "quarantine"))

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from coppice.operators import requests
+from coppice.operators import answers, requests
 from coppice.operators.requests import BATCH, SINGLE
 from coppice.runtime import small_table
 from coppice.sources.registry import ModelRegistry
@@ -15,6 +15,7 @@ from coppice.spec import MEASURES
 from tests.odd_tables import BATCHES, SINGLES, record
 from tests.support import assert_rows, final_plan, mutated, tuples
 
+FAULT_FIELDS = ("record_no", "field_name", "reason")
 FLOAT_TEXT = re.compile(
     r" *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *", re.IGNORECASE | re.ASCII
 )
@@ -73,6 +74,26 @@ def test_awkward_and_randomly_damaged_payloads(spark):
     assert_rows(judged, [(index, *judged_in_python(*call)) for index, call in enumerate(calls)])
 
 
+def turned_away_in_python(endpoint, payload):
+    outcome, records, faults = judged_in_python(endpoint, payload)
+    if outcome == "rejected":
+        return 422, {"detail": [dict(zip(FAULT_FIELDS, fault, strict=True)) for fault in faults]}
+    opening = "Prediction failed" if endpoint == SINGLE else "Batch prediction failed"
+    for number, values in enumerate(records):
+        for name, value in zip(MEASURES, values, strict=True):
+            if not math.isfinite(value):
+                return 500, {"detail": f"{opening}: {name} of record {number} is not finite"}
+    return None
+
+
+def test_exactly_the_requests_without_an_answer_get_an_error_response(spark):
+    calls = [(SINGLE, payload) for payload in SINGLES] + [(BATCH, payload) for payload in BATCHES]
+    errors = tuples(answers.error_responses(parse(spark, *calls), MEASURES))
+    assert [(index, (status, json.loads(body))) for index, _, status, body in errors] == [
+        (index, error) for index, call in enumerate(calls) if (error := turned_away_in_python(*call))
+    ]
+
+
 @pytest.mark.parametrize(
     ("value", "outcome"),
     [
@@ -100,7 +121,7 @@ def test_very_long_payloads_are_read_whole(spark):
 def test_answers_keep_the_order_of_records_and_need_one_shuffle(spark, odd_data):
     mixed = "[" + ",".join(record(third=length) for length in ["9", "1", "4", "9"] * 500) + "]"
     parsed = parse(spark, (BATCH, mixed), (BATCH, "[]"), (BATCH, "[1]"), (SINGLE, record('"inf"')), (SINGLE, record()))
-    answered = requests.answer_requests(parsed, ModelRegistry.read(spark, odd_data).current(), "species")
+    answered = answers.answer_requests(parsed, ModelRegistry.read(spark, odd_data).current(), "species")
     assert tuples(answered, "request_id", "answers.species") == [
         (0, ["tessarine", "corvella", "melandra", "tessarine"] * 500),
         (1, []),
@@ -109,6 +130,6 @@ def test_answers_keep_the_order_of_records_and_need_one_shuffle(spark, odd_data)
         (4, ["melandra"]),
     ]
     assert final_plan(answered).count("Exchange hashpartitioning") == 1
-    bodies = dict(tuples(requests.responses(answered), "request_id", "response_json"))
+    bodies = dict(tuples(answers.responses(answered), "request_id", "response_json"))
     assert bodies[1] == "[]"
     assert list(json.loads(bodies[4]).items()) == [("species", "melandra"), ("confidence", 1.625 / 3)]

@@ -11,7 +11,7 @@ from coppice.operators.labels import decode_labels, encode_labels
 from coppice.queries.catalog import jobs
 from coppice.runtime import TooLargeError, collect_bounded, pin, run_folder, shared_folder
 from coppice.spec import SplitSettings, TableSpec
-from tests.support import final_plan, settings
+from tests.support import final_plan, many_splits, settings
 
 SKEW_AT_TEST_SIZE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -75,6 +75,14 @@ def test_the_large_table_is_scanned_once_and_shuffled_no_more_than_needed(spark,
     assert plan.count("ArrowEvalPython") <= 1
 
 
+def test_a_large_table_of_requests_is_shuffled_without_its_payloads(spark, small_data):
+    with many_splits(spark):
+        plan = final_plan(jobs()["caller_outcomes"](spark, small_data))
+    from_the_shuffles_on, _ = plan.rsplit("Exchange", 1)
+    assert "payload" not in from_the_shuffles_on
+    assert "(records#" not in from_the_shuffles_on
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(jobs()["explode_batches"](spark, small_data))

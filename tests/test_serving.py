@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from coppice.operators.requests import answer_requests, ok_records
+from coppice.operators.answers import answer_requests
+from coppice.operators.requests import ok_records
 from coppice.plans import serving
 from coppice.plans.rescoring import rescore
 from coppice.queries import logs, requests, streams
@@ -46,8 +47,8 @@ def test_every_request_ends_up_in_the_right_outputs_once(calls, model, tmp_path)
         assert bodies[row.request_id] == (answers[0] if row.endpoint == "/predict" else answers)
 
     quarantine = calls.sparkSession.read.parquet(str(tmp_path / "quarantine")).collect()
-    assert sorted(row.request_id for row in quarantine) == sorted(row.request_id for row in rejected)
-    assert all(row.faults for row in quarantine)
+    assert sorted(row.request_id for row in quarantine if row.faults) == sorted(row.request_id for row in rejected)
+    assert sorted(row.request_id for row in quarantine if not row.faults) == sorted(row.request_id for row in failed)
 
     def event_of(row):
         name = "prediction" if row.endpoint == "/predict" else "batch_prediction"

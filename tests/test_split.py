@@ -12,6 +12,7 @@ from coppice.operators.split import (
     class_quotas,
     fold_sizes,
     nested_samples,
+    number_copies,
     stable_split,
     stratified_folds,
     stratified_split,
@@ -106,6 +107,12 @@ def test_a_keyless_table_keeps_all_copies_and_splits_a_hot_row(spark):
     assert held_out(split) == {"a": 7_506, "b": 3}
 
 
+def test_the_copies_of_a_hot_row_are_numbered_by_several_tasks(spark):
+    numbered = number_copies(spark.range(400_000).select(F.lit("hot").alias("label")), 400_000)
+    assert numbered.distinct().count() == numbered.count() == 400_000
+    assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300_000
+
+
 def test_folds_have_their_planned_sizes(spark):
     parts = fold_sizes({("a",): 10, ("b",): 1, ("c",): 2}, 3)
     folded = stratified_folds(table_of(spark, a=10, b=1, c=2), KEYED, parts, seed=42)

@@ -1,21 +1,29 @@
 """Streaming jobs survive a crash, revise stored rows and don't depend on how rows arrive."""
 
+import os
+import shutil
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coppice.queries import streams
 from coppice.queries.expected import expected_sql
 from coppice.queries.inputs import current_model
 from coppice.runtime import small_table
-from coppice.sources.tables import STREAM_SCHEMAS, stream_table
+from coppice.sources.sinks import KeyedTable
+from coppice.sources.tables import STREAM_SCHEMAS, read_table, stream_table
 from coppice.spec import FLOWERS
 from coppice.streaming import common, logs, requests
 from coppice.streaming.common import Schedule
-from coppice.streaming.replay import replay
+from coppice.streaming.feeding import replay
 from tests.odd_tables import at, record
 from tests.support import assert_matches_sql, tuples
 
+EARLY, LATE = datetime(2025, 3, 3, 10), datetime(2026, 3, 3, 10)
+
 
 def land(spark, folder, *calls):
     rows = [(request_id, None, "/predict", None, received_at, None, record()) for request_id, received_at in calls]
@@ -23,18 +31,15 @@ def land(spark, folder, *calls):
     return stream_table(spark, str(folder), "score_requests")
 
 
+def count_landed(spark, folder):
+    """Let the hourly counts catch up with the calls in a data folder, and return them."""
+    counts = streams.stream_request_outcomes(spark, str(folder), str(folder / "out"), Schedule())
+    return tuples(counts, "hour_start", "ok_requests")
+
+
 def test_a_crash_between_two_sinks_loses_and_repeats_nothing(spark, odd_data, tmp_path, monkeypatch):
-    model, output = current_model(spark, odd_data), str(tmp_path)
-
-    def run():
-        replay(
-            spark,
-            odd_data,
-            ["score_requests"],
-            output,
-            lambda calls: requests.start_record_scoring(calls, model, FLOWERS, output),
-            3,
-        )
+    output = str(tmp_path)
+    job = partial(requests.start_record_scoring, model=current_model(spark, odd_data), spec=FLOWERS, output_dir=output)
 
     def crashing(rows, table, batch_id):
         if batch_id == 1 and table.endswith("quarantine"):
@@ -43,40 +48,71 @@ def test_a_crash_between_two_sinks_loses_and_repeats_nothing(spark, odd_data, tm
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="the disk is gone"):
         patched.setattr(requests, "write_batch", crashing)
-        run()
+        replay(spark, odd_data, ["score_requests"], output, job, runs=3)
     assert (tmp_path / "scored_records/batch_id=1").exists()
-    run()
+    replay(spark, odd_data, ["score_requests"], output, job, runs=3)
     assert_matches_sql(requests.read_scored_records(spark, output), odd_data, expected_sql("stream_score_records"))
 
 
+def test_a_crash_while_partitions_are_swapped_loses_no_stored_row(spark, tmp_path, monkeypatch):
+    next_hour = EARLY.replace(hour=11)
+    land(spark, tmp_path / "score_requests.parquet", (1, EARLY))
+    count_landed(spark, tmp_path)
+
+    def crashing(table, rows):
+        shutil.rmtree(tmp_path / "out/hourly_outcomes/month=2025-03-01")
+        raise OSError("the disk is gone")
+
+    land(spark, tmp_path / "score_requests.parquet", (2, next_hour))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="the disk is gone"):
+        patched.setattr(KeyedTable, "replace_partitions", crashing)
+        count_landed(spark, tmp_path)
+    assert count_landed(spark, tmp_path) == [(EARLY, 1), (next_hour, 1)]
+
+
 def test_a_late_request_revises_its_hour_and_a_late_copy_does_not(spark, tmp_path):
-    early, late, output = datetime(2025, 3, 3, 10), datetime(2026, 3, 3, 10), str(tmp_path / "out")
-    arrivals = [[(1, early), (2, late)], [(3, early.replace(minute=59))], [(1, early)]]
     counts = []
-    for calls in arrivals:
-        requests.start_outcome_counts(land(spark, tmp_path / "in", *calls), FLOWERS, output).awaitTermination()
-        counts.append(tuples(requests.read_outcome_counts(spark, output), "hour_start", "ok_requests"))
-    assert counts == [[(early, 1), (late, 1)], [(early, 2), (late, 1)], [(early, 2), (late, 1)]]
+    for calls in [[(1, EARLY), (2, LATE)], [(3, EARLY.replace(minute=59))], [(1, EARLY)]]:
+        land(spark, tmp_path / "score_requests.parquet", *calls)
+        counts.append(count_landed(spark, tmp_path))
+    assert counts == [[(EARLY, 1), (LATE, 1)], [(EARLY, 2), (LATE, 1)], [(EARLY, 2), (LATE, 1)]]
+    assert spark.read.parquet(str(tmp_path / "out/hourly_outcomes")).count() == 2
+
+
+def test_a_file_that_was_written_long_before_it_landed_is_read(spark, tmp_path):
+    calls = tmp_path / "score_requests.parquet"
+    land(spark, calls, (1, EARLY))
+    count_landed(spark, tmp_path)
+    seen = set(calls.glob("part-*"))
+    land(spark, calls, (2, EARLY))
+    [old_file] = set(calls.glob("part-*")) - seen
+    os.utime(old_file, (1e9, 1e9))
+    assert count_landed(spark, tmp_path) == [(EARLY, 2)]
+
+
+def test_a_table_of_several_files_is_streamed_in_place_and_only_once(spark, odd_data, tmp_path):
+    read_table(spark, odd_data, "csv_files").repartition(4).write.parquet(str(tmp_path / "csv_files.parquet"))
+    for _ in range(2):
+        ledger = streams.stream_file_intake(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_matches_sql(ledger, odd_data, expected_sql("stream_file_intake"))
+    assert sorted(path.name for path in (tmp_path / "out/quarantine").iterdir()) == ["batch_id=0", "batch_id=1"]
+    assert not (tmp_path / "out/landing").exists()
 
 
 def test_the_copies_of_a_hot_request_are_thinned_out_before_the_shuffle(spark, tmp_path):
-    calls = land(spark, tmp_path / "in", *[(1, datetime(2025, 3, 3))] * 30_000)
+    calls = land(spark, tmp_path / "in", *[(1, EARLY)] * 30_000)
     query = requests.start_outcome_counts(calls, FLOWERS, str(tmp_path / "out"))
     query.awaitTermination()
     assert tuples(requests.read_outcome_counts(spark, str(tmp_path / "out")), "ok_requests") == [(1,)]
-    assert sum(
-        state.customMetrics.get("numDroppedDuplicateRows", 0) for state in query.lastProgress.stateOperators
-    ) < 10
+    dropped = [state.customMetrics.get("numDroppedDuplicateRows", 0) for state in query.lastProgress.stateOperators]
+    assert sum(dropped) < 10
 
 
-@pytest.mark.parametrize("arrivals", [1, 4])
-def test_events_meet_their_spans_however_they_arrive(spark, odd_data, tmp_path, arrivals):
+@pytest.mark.parametrize("runs", [1, 4])
+def test_events_meet_their_spans_however_they_arrive(spark, odd_data, tmp_path, runs):
     output = str(tmp_path)
-
-    def start(lines, spans):
-        return logs.start_batch_traces(lines, spans, FLOWERS, output)
-
-    replay(spark, odd_data, ["service_logs", "trace_spans"], output, start, arrivals)
+    job = partial(logs.start_batch_traces, spec=FLOWERS, output_dir=output)
+    replay(spark, odd_data, ["service_logs", "trace_spans"], output, job, runs)
     joined = logs.read_batch_traces(spark, output)
     times = set(tuples(joined.where(f"trace_id = '{'c' * 32}'"), "event_time"))
     assert times == {(at(seconds=offset),) for offset in (-60, 0, 60)}
@@ -90,25 +126,22 @@ def test_starting_a_query_leaves_the_session_settings_as_they_were(spark, tmp_pa
 
 
 def test_a_limit_on_lateness_frees_the_state_of_old_requests(spark, tmp_path):
-    early, late, output = datetime(2025, 3, 3, 10), datetime(2026, 3, 3, 10), str(tmp_path / "out")
-    removed = 0
-    for calls in [[(1, early), (1, early), (2, late)], [(2, late)], [(3, early)]]:
-        query = requests.start_outcome_counts(
-            land(spark, tmp_path / "in", *calls), FLOWERS, output, Schedule(None, "30 days")
-        )
+    output, schedule, removed = str(tmp_path / "out"), Schedule(max_lateness="30 days"), 0
+    for calls in [[(1, EARLY), (1, EARLY), (2, LATE)], [(2, LATE)], [(3, EARLY)]]:
+        query = requests.start_outcome_counts(land(spark, tmp_path / "in", *calls), FLOWERS, output, schedule)
         query.awaitTermination()
         removed += sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
-    assert tuples(requests.read_outcome_counts(spark, output), "hour_start", "ok_requests") == [(early, 1), (late, 1)]
+    assert tuples(requests.read_outcome_counts(spark, output), "hour_start", "ok_requests") == [(EARLY, 1), (LATE, 1)]
     assert removed == 1
 
 
 def test_a_limit_on_lateness_frees_the_state_of_the_join(spark, small_data, tmp_path):
     output, started = str(tmp_path), []
 
-    def start(lines, spans):
-        started.append(logs.start_batch_traces(lines, spans, FLOWERS, output, Schedule(None, "1 day")))
+    def job(lines, spans, schedule):
+        started.append(logs.start_batch_traces(lines, spans, FLOWERS, output, replace(schedule, max_lateness="1 day")))
         return started[0]
 
-    replay(spark, small_data, ["service_logs", "trace_spans"], output, start, arrivals=1)
+    replay(spark, small_data, ["service_logs", "trace_spans"], output, job, runs=1)
     assert_matches_sql(logs.read_batch_traces(spark, output), small_data, expected_sql("stream_batch_traces"))
     assert all(state.numRowsRemoved for state in started[0].lastProgress.stateOperators)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.plans import experiments, release
+from coppice.plans import experiments, per_group, release
 from coppice.plans.training import fit_with_holdout
 from coppice.queries import training
 from coppice.queries.expected import expected_sql
@@ -177,7 +177,7 @@ def test_each_group_learns_its_own_rule_and_small_ones_are_skipped(spark, tmp_pa
     rows = [(site, float(x % 2), labels[x % 2]) for site, labels in [("../a b", "uv"), ("", "vu")] for x in range(40)]
     rows += [("lonely", 0.0, "u"), ("lonely", 0.0, "u"), ("lonely", 1.0, "v"), (None, 0.0, "u")]
     table = small_table(spark, rows, "site string, x double, label string")
-    summary = experiments.train_per_group(table, TableSpec(("x",), "label"), "site", str(tmp_path), forest=QUICK)
+    summary = per_group.train_per_group(table, TableSpec(("x",), "label"), "site", str(tmp_path), forest=QUICK)
     assert tuples(summary) == [
         ("", 40, 2, True, 12, 1.0, True),
         ("../a b", 40, 2, True, 12, 1.0, True),
