@@ -56,14 +56,21 @@ def parse_float(text: Column) -> Column:
     return F.coalesce(parse_number(text), word)
 
 
+def as_doubles(names: Iterable[str]) -> list[Column]:
+    """The named columns as doubles, under the same names."""
+    return [F.expr(f"double(`{name}`) AS `{name}`") for name in names]
+
+
 def is_finite(value: Column) -> Column:
-    """Whether a number is neither null, NaN nor infinite. Parquet scans can push this test down."""
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    """Whether a number is neither null, NaN nor infinite."""
+    return value.isNotNull() & (F.abs(value) < math.inf)
 
 
-def all_finite(names: Iterable[str]) -> Column:
-    """Whether all the named columns are finite."""
-    return all_of(is_finite(F.col(name).cast("double")) for name in names)
+def all_finite(names: Iterable[str], minimum: float | None = None) -> Column:
+    """Whether all the named columns are finite, and at least ``minimum``. Parquet scans can push this test down."""
+    above = "> double('-inf')" if minimum is None else f">= double('{minimum}')"
+    test = "`{0}` IS NOT NULL AND double(`{0}`) {1} AND double(`{0}`) < double('inf')"
+    return F.expr(" AND ".join(test.format(name, above) for name in names))
 
 
 def is_missing(value: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from coppice.functions.numbers import all_finite
+from coppice.functions.numbers import all_finite, as_doubles
 from coppice.operators.labels import class_code
 from coppice.operators.tree_walk import Tree, mean_shares
 from coppice.runtime import TooLargeError, small_table
@@ -104,7 +104,7 @@ def probabilities_by(forests: Sequence[Forest], choice: Column, required: Sequen
         return pa.ListArray.from_arrays(offsets, flat, mask=pa.array(chosen < 0))
 
     usable = F.coalesce(F.when(all_finite(required), choice), F.lit(-1))
-    return walk_trees(usable, *[F.col(name).cast("double") for name in required])
+    return walk_trees(usable, *as_doubles(required))
 
 
 def answers_to(records: Column, model: Forest, label: str) -> Column:
@@ -149,7 +149,7 @@ def accuracy_by_tree_count(table: DataFrame, label: str, model: Forest) -> DataF
         yield pa.record_batch([num_trees, *counts.T], names=["num_trees", "num_rows", "correct", "changed"])
 
     code = F.coalesce(class_code(model.classes, label), F.lit(-1))
-    coded = table.select(*[F.col(name).cast("double") for name in model.features], code.alias("_code"))
+    coded = table.select(*as_doubles(model.features), code.alias("_code"))
     zeros = small_table(table.sparkSession, [(count + 1, 0, 0, 0) for count in range(len(trees))], schema)
     return (
         coded.mapInArrow(tally, schema)

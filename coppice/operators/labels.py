@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.arrays import position_in
-from coppice.functions.numbers import all_finite
+from coppice.functions.numbers import all_finite, as_doubles
 from coppice.operators.ordering import RunningSum, scan_in_order
 from coppice.runtime import collect_bounded
 from coppice.spec import TableSpec
@@ -27,8 +27,7 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
 def select_features(table: DataFrame, spec: TableSpec, *carried: str) -> DataFrame:
     """The key, the features as doubles in declared order, the label and any ``carried`` columns."""
     require_columns(table, (*spec.key, *spec.columns, *carried))
-    features = [F.col(name).cast("double").alias(name) for name in spec.features]
-    return table.select(*spec.key, *features, spec.label, *carried)
+    return table.select(*spec.key, *as_doubles(spec.features), spec.label, *carried)
 
 
 def class_sizes(table: DataFrame, columns: Sequence[str]) -> dict[tuple, int]:

@@ -97,13 +97,13 @@ def log_events(lines: DataFrame, spec: TableSpec, names: Sequence[str] = ()) ->
 
 
 def access_lines(lines: DataFrame) -> DataFrame:
-    """``method``, ``path`` and ``code`` of every access line, once per ``line_id``."""
+    """``method``, ``path`` and ``code`` of every access line. Lines that were shipped again stay repeated."""
     matched = lines.select(
         "line_id", "pod", "logged_at", F.explode(F.regexp_extract_all("log_line", F.lit(_ACCESS_LINE))).alias("_call")
     )
     words = F.split("_call", " ")
     call = {"method": words[0], "path": words[1], "code": words[3].cast("int")}
-    return matched.withColumns(call).drop("_call").distinct()
+    return matched.withColumns(call).drop("_call")
 
 
 def span_ms() -> Column:

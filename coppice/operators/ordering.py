@@ -11,8 +11,9 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.runtime import pin
@@ -49,48 +50,61 @@ class Next:
     value: Column
 
 
-def _preceding(groups: Sequence[str], order: Sequence[str], backwards: bool, last: int) -> WindowSpec:
-    keys = [F.desc(name) if backwards else F.asc(name) for name in order]
-    return Window.partitionBy(*groups).orderBy(*keys).rowsBetween(Window.unboundedPreceding, last)
+Scan = RunningSum | Total | Previous | Next
 
 
-def scan_in_order(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **scans: RunningSum | Total | Previous | Next
-) -> DataFrame:
+class _Frames:
+    """The windows over a partition in a given order: all its rows, and those up to, before and after a row."""
+
+    def __init__(self, partition: Sequence[str], order: Sequence[str]) -> None:
+        self.whole = Window.partitionBy(*partition)
+        forwards, backwards = self.whole.orderBy(*order), self.whole.orderBy(*map(F.desc, order))
+        self.up_to = forwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        self.before = forwards.rowsBetween(Window.unboundedPreceding, -1)
+        # Spark would recompute a frame of following rows for each row, so they are walked from the far end.
+        self.after = backwards.rowsBetween(Window.unboundedPreceding, -1)
+
+
+class _Steps(NamedTuple):
+    """A scan's aggregate of one range, what a range gets from the others, and the result for a row."""
+
+    summary: Column
+    carry: Column
+    result: Column
+
+
+def _steps(name: str, scan: Scan, order: Sequence[str], rows: _Frames, ranges: _Frames) -> _Steps:
+    value, carried = F.col(name), F.col(f"_carried_{name}")
+    if isinstance(scan, Total):
+        return _Steps(F.sum(value), F.sum(value).over(ranges.whole), F.zeroifnull(carried))
+    if isinstance(scan, RunningSum):
+        total = F.sum(value)
+        return _Steps(total, total.over(ranges.before), F.zeroifnull(total.over(rows.up_to)) + F.zeroifnull(carried))
+    nearest, place = F.last(value, ignorenulls=True), F.when(value.isNotNull(), F.struct(*order))
+    if isinstance(scan, Previous):
+        return _Steps(F.max_by(value, place), nearest.over(ranges.before), F.ifnull(nearest.over(rows.before), carried))
+    return _Steps(F.min_by(value, place), nearest.over(ranges.after), F.ifnull(nearest.over(rows.after), carried))
+
+
+def scan_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed over each group in ascending ``order``.
 
     ``order`` should tell a group's rows apart. Nulls form a group of their own, and with no ``group``
     columns the whole table is one group.
     """
     inputs = rows.withColumns({name: scan.value for name, scan in scans.items()})
+    piece = {"_group": F.struct(*group) if group else F.lit(0), "_range": F.spark_partition_id()}
     # Range bounds are sampled, so the assignment is pinned before two branches of the plan read it.
-    ranged = pin(
-        inputs.repartitionByRange(*group, *order).withColumns(
-            {"_group": F.struct(*group) if group else F.lit(0), "_range": F.spark_partition_id()}
-        )
+    ranged = pin(inputs.repartitionByRange(*group, *order).withColumns(piece))
+    within_range, across_ranges = _Frames(list(piece), order), _Frames(["_group"], ["_range"])
+    steps = {name: _steps(name, scan, order, within_range, across_ranges) for name, scan in scans.items()}
+    carried = (
+        ranged.groupBy(*piece)
+        .agg(*[step.summary.alias(name) for name, step in steps.items()])
+        .select(*piece, *[step.carry.alias(f"_carried_{name}") for name, step in steps.items()])
     )
-    place = ["_group", "_range"]
-    totals, carries, results = [], [], {}
-    for name, scan in scans.items():
-        value, carry, backwards = F.col(name), f"_carried_{name}", isinstance(scan, Next)
-        other_ranges = _preceding(["_group"], ["_range"], backwards, -1)
-        if isinstance(scan, RunningSum):
-            totals.append(F.sum(value).alias(name))
-            carries.append(F.sum(value).over(other_ranges).alias(carry))
-            inside = F.sum(value).over(_preceding(place, order, backwards, Window.currentRow))
-            results[name] = F.zeroifnull(inside) + F.zeroifnull(carry)
-        elif isinstance(scan, Total):
-            totals.append(F.sum(value).alias(name))
-            carries.append(F.sum(value).over(Window.partitionBy("_group")).alias(carry))
-            results[name] = F.zeroifnull(carry)
-        else:
-            outermost = F.min_by if backwards else F.max_by
-            totals.append(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias(name))
-            carries.append(F.last(value, ignorenulls=True).over(other_ranges).alias(carry))
-            inside = F.last(value, ignorenulls=True).over(_preceding(place, order, backwards, -1))
-            results[name] = F.coalesce(inside, carry)
-    carried = ranged.groupBy(*place).agg(*totals).select(*place, *carries)
-    return ranged.join(carried, place).withColumns(results).select(*inputs.columns)
+    results = {name: step.result for name, step in steps.items()}
+    return ranged.join(carried, list(piece)).withColumns(results).select(*inputs.columns)
 
 
 def as_of_join(

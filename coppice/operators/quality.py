@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType, StructType
 
-from coppice.functions.numbers import all_finite, all_of, any_of, holds, is_finite, is_missing
+from coppice.functions.numbers import all_finite, any_of, holds, is_finite, is_missing
 from coppice.operators.labels import require_columns
 from coppice.spec import TableSpec
 
@@ -126,12 +126,9 @@ def all_passed(report: DataFrame) -> bool:
 
 def is_clean(spec: TableSpec) -> Column:
     """Whether a row is fit for training: finite features within bounds, and an expected label."""
-    rules = [all_finite(spec.features), F.col(spec.label).isNotNull()]
-    if spec.minimum is not None:
-        rules += [F.col(name).cast("double") >= spec.minimum for name in spec.features]
-    if spec.classes is not None:
-        rules.append(F.col(spec.label).isin(*spec.classes))
-    return all_of(rules)
+    label = F.col(spec.label)
+    usable = all_finite(spec.features, spec.minimum) & label.isNotNull()
+    return usable if spec.classes is None else usable & label.isin(*spec.classes)
 
 
 def clean_rows(table: DataFrame, spec: TableSpec) -> DataFrame:

@@ -26,10 +26,11 @@ _POD_ORDER = ("logged_at", "line_id")
 
 def hourly_report(events: DataFrame, calls: DataFrame) -> DataFrame:
     """Per clock hour: what was scored, what failed or was refused, and how many replicas were active."""
-    activity = events.select(hour_start(F.col("event_time")).alias("hour_start"), "pod", "event_name", "batch_size")
-    activity = activity.unionByName(
-        calls.select(hour_start(F.col("logged_at")).alias("hour_start"), "pod", "code"), allowMissingColumns=True
-    )
+    logged = events.select(hour_start(F.col("event_time")).alias("hour_start"), "pod", "event_name", "batch_size")
+    # Only refused calls are counted. The others just show a replica to be active, and collapse before the shuffle.
+    refusal_id = F.when(F.col("code").isin(UNPROCESSABLE, UNAVAILABLE), F.col("line_id")).alias("line_id")
+    called = calls.select(hour_start(F.col("logged_at")).alias("hour_start"), "pod", "code", refusal_id).distinct()
+    activity = logged.unionByName(called, allowMissingColumns=True)
     name = F.col("event_name")
     predictions, batches = F.count_if(name == PREDICTION), F.count_if(name == BATCH_PREDICTION)
     batched_records = F.zeroifnull(F.sum(F.when(name == BATCH_PREDICTION, F.col("batch_size"))))
@@ -170,6 +171,7 @@ def unavailable_spells(lines: DataFrame) -> DataFrame:
         access_lines(lines.where(F.col("log_line").contains(f'"GET {HEALTH_PATH} ')))
         .where((F.col("method") == "GET") & (F.col("path") == HEALTH_PATH) & code.isin(HEALTHY, UNAVAILABLE))
         .select("pod", *_POD_ORDER, code)
+        .distinct()
     )
     scanned = scan_in_order(probes, ["pod"], _POD_ORDER, recovery=Next(F.when(code == HEALTHY, F.struct(*_POD_ORDER))))
     return (

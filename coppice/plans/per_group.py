@@ -58,10 +58,9 @@ def _stage_splits(
         sizes |= group.sizes
         quotas |= class_quotas(group.sizes, split.test_rows(group.num_rows))
     sides = hold_out(table, [column, spec.label], spec.key, sizes, quotas, split.seed)
-    numbers = [(group.name, group.number) for group in groups]
-    numbered = sides.join(F.broadcast(small_table(spark, numbers, schema_with(table, [column], "group_no int"))), column)
-    path = run_folder(spark)
-    numbered.drop(column).write.partitionBy("group_no").parquet(path)
+    schema, path = schema_with(table, [column], "group_no int"), run_folder(spark)
+    numbers = small_table(spark, [(group.name, group.number) for group in groups], schema)
+    sides.join(F.broadcast(numbers), column).drop(column).write.partitionBy("group_no").parquet(path)
     return path
 
 

@@ -31,6 +31,8 @@ class TableSpec:
             raise ValueError("a labelled table needs at least one feature")
         if len(set(names)) < len(names):
             raise ValueError(f"a column can play only one role: {names}")
+        if self.minimum is not None and not math.isfinite(self.minimum):
+            raise ValueError(f"the minimum must be finite, not {self.minimum}")
         if any("." in name or "`" in name for name in names):
             raise ValueError(f"column names must not contain dots or backticks: {names}")
 

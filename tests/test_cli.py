@@ -1,11 +1,14 @@
 """The commands work on a table of the user's own and tell through their exit status how it went."""
 
 import json
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from coppice.cli import main
+from coppice.queries.catalog import jobs
 from coppice.runtime import small_table
 from coppice.sources.tables import STREAM_SCHEMAS
 from tests.support import json_lines
@@ -78,6 +81,11 @@ def test_the_report_on_a_change_is_printed(spark, run, odd_data, tmp_path, capsy
     assert run("report 99999 --output @out") == 1
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(jobs())
+
+
 def test_ready_made_jobs(spark, run, small_data, tmp_path, capsys):
     assert run("jobs") == 0
     assert "validate_datasets" in capsys.readouterr().out
