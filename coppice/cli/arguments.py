@@ -78,6 +78,10 @@ def build_parser() -> ArgumentParser:
     command("health", commands.health, _model)
     command("score", commands.score, _table, _model, _output)
 
+    predict = command("predict", commands.predict, _model, _output)
+    predict.add_argument("lines", help="a text file, or a folder of them")
+    predict.add_argument("--label", default=FLOWERS.label, help="what to call the class in a response")
+
     serve = command("serve", commands.serve, _columns, _forest, _model, _output, _schedule)
     serve.add_argument("calls", help="Parquet files of captured calls")
     serve.add_argument("--table", nargs="+", default=(), help="where to look for training data if there is no model")

@@ -106,6 +106,13 @@ def score(spark: SparkSession, args: Namespace) -> bool:
     return _show(store(scored, f"{args.output}/scored"))
 
 
+def predict(spark: SparkSession, args: Namespace) -> bool:
+    """Answer text files that hold one JSON record, or one array of them, on each line."""
+    payloads = spark.read.text(args.lines).toDF("payload").where(F.trim("payload") != "")
+    answered = serving.answer_payloads(payloads, load_model(spark, args.model), args.label)
+    return _show(store(answered, f"{args.output}/predictions"))
+
+
 def serve(spark: SparkSession, args: Namespace) -> bool:
     """Answer captured requests, once or as a stream; train first if there is no model yet."""
     spec = _spec(args)

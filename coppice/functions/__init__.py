@@ -1 +1 @@
-"""Column expressions: numbers, times, CSV text and JSON text. All of them run in the JVM."""
+"""Column expressions: numbers, times, random draws, CSV text and JSON text. All of them run in the JVM."""

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import is_finite
-from coppice.operators.forest import Forest, answers_to
+from coppice.operators.forest import Forest
+from coppice.operators.inference import answers_to
 from coppice.operators.requests import FAILED, OK, REJECTED, has_outcome, is_single, with_faults
 from coppice.operators.scoring import require_model
 from coppice.runtime import with_fields
 
-# How the error text of a failed request begins.
+# The HTTP status of each outcome, and how the error text of a failed request begins.
+STATUS_CODES = {OK: 200, REJECTED: 422, FAILED: 500}
 SINGLE_FAILURE, BATCH_FAILURE = "Prediction failed: ", "Batch prediction failed: "
 
 
@@ -24,10 +25,13 @@ def answer_requests(parsed: DataFrame, model: Forest | None, label: str) -> Data
     return with_fields(parsed, F.struct(answers_to(answerable, require_model(model), label).alias("answers")))
 
 
+def _answer_json() -> Column:
+    return F.when(is_single(), F.to_json(F.get("answers", 0))).otherwise(F.to_json("answers"))
+
+
 def responses(answered: DataFrame) -> DataFrame:
     """The ``response_json`` of every ok request: an object for a single record, an array for a batch."""
-    body = F.when(is_single(), F.to_json(F.get("answers", 0))).otherwise(F.to_json("answers"))
-    return answered.where(has_outcome(OK)).select("request_id", "endpoint", body.alias("response_json"))
+    return answered.where(has_outcome(OK)).select("request_id", "endpoint", _answer_json().alias("response_json"))
 
 
 def with_failure(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -42,24 +46,31 @@ def with_failure(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     return with_fields(parsed, F.get(F.array_compact(F.transform("records", culprit)), 0))
 
 
-def error_responses(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The ``status_code`` and ``response_json`` of every request that gets no answer.
+def _with_response(parsed: DataFrame, features: Sequence[str], answer_json: Column) -> DataFrame:
+    def error_json(detail: Column) -> Column:
+        return F.to_json(F.struct(detail.alias("detail")))
 
-    The response's one field ``detail`` lists the faults of a rejected request, and is a sentence for a failed one.
-    """
-    rejected = has_outcome(REJECTED)
-    status = F.when(rejected, HTTPStatus.UNPROCESSABLE_ENTITY.value).otherwise(HTTPStatus.INTERNAL_SERVER_ERROR.value)
     sentence = F.concat(F.when(is_single(), SINGLE_FAILURE).otherwise(BATCH_FAILURE), "error_text")
+    body = F.when(has_outcome(REJECTED), error_json(F.col("faults"))).when(has_outcome(FAILED), error_json(sentence))
+    status = F.coalesce(*[F.when(has_outcome(outcome), code) for outcome, code in STATUS_CODES.items()])
+    explained = with_failure(with_faults(parsed), features)
+    return explained.select(
+        *parsed.columns, status.alias("status_code"), body.otherwise(answer_json).alias("response_json")
+    )
 
-    def body(detail: Column) -> Column:
-        return F.to_json(F.struct(detail.alias("detail")))
 
-    return with_failure(with_faults(parsed.where(has_outcome(REJECTED, FAILED))), features).select(
-        "request_id",
-        "endpoint",
-        status.alias("status_code"),
-        F.when(rejected, body(F.col("faults"))).otherwise(body(sentence)).alias("response_json"),
-    )
+def with_response(answered: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``status_code`` and ``response_json`` of every request, whatever its outcome.
+
+    An error has the one field ``detail``: the list of a rejected request's faults, or a sentence for a failed one.
+    """
+    return _with_response(answered, features, _answer_json())
+
+
+def error_responses(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Like :func:`with_response` for just the requests that get no answer, which takes no model."""
+    turned_away = _with_response(parsed.where(has_outcome(REJECTED, FAILED)), features, F.lit(None))
+    return turned_away.select("request_id", "endpoint", "status_code", "response_json")
 
 
 def unanswered(parsed: DataFrame) -> DataFrame:

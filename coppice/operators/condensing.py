@@ -15,7 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.runtime import pin
+from coppice.functions.draws import draw, draw_quantile
+from coppice.runtime import fetch_bounded, pin
 from coppice.spec import ForestSettings, TableSpec
 
 ROWS, WEIGHT = "_rows", "_weight"
@@ -33,11 +34,11 @@ def value_grids(table: DataFrame, spec: TableSpec, num_rows: int, settings: Fore
     """
     population = table if spec.key else pin(table.select(*spec.columns).distinct())
     size = num_rows if spec.key else population.count()
-    draw = F.pmod(F.xxhash64(F.lit(f"grid:{settings.seed}"), *(spec.key or spec.columns)), F.lit(size))
-    sample = population.where(draw < _GRID_SAMPLE_ROWS).select(*spec.features).limit(2 * _GRID_SAMPLE_ROWS)
+    is_drawn = draw(spec.key or spec.columns, settings.seed, "grid") <= draw_quantile(_GRID_SAMPLE_ROWS / size)
+    sample = population.where(is_drawn).select(*spec.features)
     levels = (np.arange(settings.condensed_bins) + 0.5) / settings.condensed_bins
     grids = []
-    for column in sample.toArrow().columns:
+    for column in fetch_bounded(sample, 2 * _GRID_SAMPLE_ROWS, "sampled rows; the key must be unique").columns:
         values = column.to_numpy()
         few = len(np.unique(values)) <= settings.max_bins
         grids.append(np.unique(values if few else np.quantile(values, levels, method="nearest")))

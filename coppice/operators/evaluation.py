@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coppice.functions.numbers import holds
 from coppice.operators.forest import Forest
 from coppice.operators.quality import is_clean
-from coppice.operators.scoring import score, score_with_each
+from coppice.operators.scoring import count_predictions, score, score_with_each
 from coppice.runtime import collect_bounded, small_table
 from coppice.spec import Gate, TableSpec
 
@@ -32,8 +32,8 @@ def accuracy(scored: DataFrame, label: str, *groups: str) -> DataFrame:
 def count_correct(table: DataFrame, label: str, models: Sequence[Forest]) -> list[int]:
     """How many of a table's rows each model predicts as their label, from one pass."""
     numbered = [replace(model, model_id=number) for number, model in enumerate(models)]
-    tallies = accuracy(score_with_each(table, numbered), label, "model_id").select("model_id", "correct")
-    correct = dict(collect_bounded(tallies, len(models), "models"))
+    right = count_predictions(table, label, numbered).where(is_correct(label))
+    correct = dict(collect_bounded(right.groupBy("model_id").sum("num_rows"), len(models), "models"))
     return [correct.get(model.model_id, 0) for model in numbered]
 
 
@@ -96,8 +96,8 @@ def calibration(scored: DataFrame, label: str, num_bands: int = 10) -> DataFrame
 
 def _class_tallies(table: DataFrame, spec: TableSpec, models: Sequence[Forest]) -> DataFrame:
     """``support``, ``predicted_rows`` and ``correct`` per model and class, with all expected classes."""
-    pairs = score_with_each(table, models, spec.features).groupBy("model_id", spec.label, "prediction").count()
-    rows, zero = F.col("count"), F.lit(0).cast("bigint")
+    pairs = count_predictions(table, spec.label, models, spec.features)
+    rows, zero = F.col("num_rows"), F.lit(0).cast("bigint")
     as_label = [F.col(spec.label), rows, zero, F.when(is_correct(spec.label), rows).otherwise(zero)]
     as_prediction = [F.col("prediction"), zero, rows, zero]
     counts = ["support", "predicted_rows", "correct"]
@@ -125,7 +125,8 @@ def per_class_report(table: DataFrame, spec: TableSpec, models: Sequence[Forest]
 def model_metrics(table: DataFrame, spec: TableSpec, models: Sequence[Forest], gate: Gate = Gate()) -> DataFrame:
     """The four metrics of every model on one table, and whether it passes the gate."""
     widths = [F.lit(value) for model in models for value in (model.model_id, len(model.features))]
-    totals = _class_tallies(table, spec, models).groupBy("model_id").agg(
+    tallies = _class_tallies(table, spec, models)
+    totals = tallies.groupBy("model_id").agg(
         F.sum("support").alias("num_samples"),
         F.create_map(*widths).cast("map<bigint,int>")[F.col("model_id")].alias("num_features"),
         F.count_if(F.col("support") > 0).cast("int").alias("num_classes"),
@@ -135,9 +136,7 @@ def model_metrics(table: DataFrame, spec: TableSpec, models: Sequence[Forest], g
     return totals.withColumn("passed", passes(gate))
 
 
-def check_golden_rows(
-    golden: DataFrame, spec: TableSpec, models: Sequence[Forest], gate: Gate = Gate()
-) -> DataFrame:
+def check_golden_rows(golden: DataFrame, spec: TableSpec, models: Sequence[Forest], gate: Gate = Gate()) -> DataFrame:
     """Every model's answer for every golden row, and whether it is right and confident enough."""
     return score_with_each(golden, models, spec.features).select(
         "model_id",

@@ -1,27 +1,17 @@
-"""A forest in the form in which it is applied, whether it was just fitted or comes from the registry.
-
-Each task walks the trees for a whole Arrow batch at a time. MLlib can't load trees it didn't write and
-walks its own row by row, several times slower; thousands of nested ``CASE`` branches are too large for
-generated code. Only the walk is done in Python: choosing rows, decoding and grouping stay in Spark.
-"""
+"""A forest in the form in which it is applied, whether it was just fitted or comes from the registry."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql import DataFrame
 
-from coppice.functions.numbers import all_finite, as_doubles
-from coppice.operators.labels import class_code
-from coppice.operators.tree_walk import Tree, mean_shares
-from coppice.runtime import TooLargeError, small_table
+from coppice.operators.tree_walk import Tree
+from coppice.runtime import fetch_bounded
 
 MAX_NODES = 5_000_000
 
@@ -45,119 +35,32 @@ class Forest:
         ``threshold``, ``low_node`` and ``high_node``; a leaf has only ``shares``, one per class.
         """
         nodes = nodes.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
-        is_leaf, own = nodes["measure"].is_null(), nodes["node_no"]
+        is_leaf, node_no = nodes["measure"].is_null(), nodes["node_no"]
         features = tuple(dict.fromkeys([*features, *nodes["measure"].drop_null().unique().to_pylist()]))
+
+        feature = pc.index_in(nodes["measure"], pa.array(features, pa.string())).fill_null(0).to_numpy()
+        threshold = nodes["threshold"].fill_null(0.0).to_numpy()
+        children = np.column_stack([pc.if_else(is_leaf, node_no, nodes[side]) for side in ("low_node", "high_node")])
         shares = np.zeros((len(nodes), len(classes)))
         leaf_shares = pc.list_flatten(nodes["shares"].filter(is_leaf))
         shares[is_leaf.to_numpy()] = leaf_shares.to_numpy().reshape(-1, len(classes))
-        columns = [
-            pc.index_in(nodes["measure"], pa.array(features, pa.string())).fill_null(0).to_numpy().astype(np.intp),
-            nodes["threshold"].fill_null(0.0).to_numpy(),
-            np.column_stack(
-                [pc.if_else(is_leaf, own, nodes[side]) for side in ("low_node", "high_node")]
-            ).astype(np.intp),
-            shares,
-        ]
-        roots = np.flatnonzero(own.to_numpy() == 0)[1:]
-        per_tree = zip(*(np.split(column, roots) for column in columns), strict=True)
-        return cls(features, tuple(classes), [Tree(*arrays, _depth(arrays[2])) for arrays in per_tree], model_id)
 
+        later_roots = np.flatnonzero(node_no.to_numpy() == 0)[1:]
+        columns = (feature.astype(np.intp), threshold, children.astype(np.intp), shares)
+        per_tree = zip(*(np.split(column, later_roots) for column in columns), strict=True)
+        return cls(features, tuple(classes), [_tree(*arrays) for arrays in per_tree], model_id)
 
-def fetch_nodes(nodes: DataFrame) -> pa.Table:
-    """Fetch a table of tree nodes, or fail if it is too large to be sent to every task."""
-    fetched = nodes.coalesce(1).limit(MAX_NODES + 1).toArrow()
-    if len(fetched) > MAX_NODES:
-        raise TooLargeError(f"the trees have more than {MAX_NODES:,} nodes")
-    return fetched
 
-
-def _depth(children: np.ndarray) -> int:
+def _tree(feature: np.ndarray, threshold: np.ndarray, children: np.ndarray, shares: np.ndarray) -> Tree:
     level = np.array([0])
     for depth in range(len(children)):
-        level = children[level[children[level, 0] != level]].ravel()
-        if not len(level):
-            return depth
+        splits = level[children[level, 0] != level]
+        if not len(splits):
+            return Tree(feature, threshold, children, shares, depth)
+        level = children[splits].ravel()
     raise ValueError("the nodes don't form a tree")
 
 
-def probabilities_by(forests: Sequence[Forest], choice: Column, required: Sequence[str]) -> Column:
-    """The mean leaf shares of the forest at position ``choice``.
-
-    The result is null if ``choice`` is, or if one of the ``required`` columns is not finite. These must
-    include the features of all the forests.
-    """
-    trees_of = [forest.trees for forest in forests]
-    inputs_of = [[required.index(name) for name in forest.features] for forest in forests]
-    widths = np.array([len(forest.classes) for forest in forests] + [0])
-
-    @F.arrow_udf("array<double>")
-    def walk_trees(choices: pa.Array, *columns: pa.Array) -> pa.Array:
-        chosen, values = choices.to_numpy(), np.stack(columns)
-        means = np.zeros((len(chosen), widths.max()))
-        for position in np.unique(chosen[chosen >= 0]):
-            rows = np.flatnonzero(chosen == position)
-            own = values[np.ix_(inputs_of[position], rows)]
-            means[rows, : widths[position]] = mean_shares(trees_of[position], own)
-        lengths = widths[chosen]
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        flat = means[np.arange(means.shape[1]) < lengths[:, None]]
-        return pa.ListArray.from_arrays(offsets, flat, mask=pa.array(chosen < 0))
-
-    usable = F.coalesce(F.when(all_finite(required), choice), F.lit(-1))
-    return walk_trees(usable, *as_doubles(required))
-
-
-def answers_to(records: Column, model: Forest, label: str) -> Column:
-    """For an array of finite records, the array of their ``(label, confidence)``; null for null.
-
-    Scoring the arrays as they are spares taking them apart and the shuffle that would rejoin them.
-    """
-    trees, classes = model.trees, pa.array(model.classes)
-
-    @F.arrow_udf(ArrayType(StructType().add(label, from_arrow_type(classes.type)).add("confidence", "double")))
-    def answer_records(*features: pa.Array) -> pa.Array:
-        means = mean_shares(trees, np.stack([values.flatten() for values in features]))
-        answers = pa.StructArray.from_arrays(
-            [classes.take(means.argmax(axis=1)), means.max(axis=1)], [label, "confidence"]
-        )
-        offsets = np.concatenate([[0], np.cumsum(features[0].value_lengths().fill_null(0))]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, answers, mask=features[0].is_null())
-
-    return answer_records(*[records[name] for name in model.features])
-
-
-def accuracy_by_tree_count(table: DataFrame, label: str, model: Forest) -> DataFrame:
-    """For each forest made of a model's first trees: its correct rows, accuracy and changed predictions.
-
-    Every task adds up its own rows, so just one row per tree and task is shuffled.
-    """
-    schema = "num_trees int, num_rows bigint, correct bigint, changed bigint"
-    trees = model.trees
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(trees), 3), dtype=np.int64)
-        for batch in batches:
-            values, codes = np.stack(batch.columns[:-1]), batch["_code"].to_numpy()
-            sums, before = 0, None
-            for position, tree in enumerate(trees):
-                sums += tree.leaf_shares(values)
-                predicted = sums.argmax(axis=1)
-                changed = 0 if before is None else np.count_nonzero(predicted != before)
-                counts[position] += (batch.num_rows, np.count_nonzero(predicted == codes), changed)
-                before = predicted
-        num_trees = np.arange(1, len(trees) + 1, dtype=np.int32)
-        yield pa.record_batch([num_trees, *counts.T], names=["num_trees", "num_rows", "correct", "changed"])
-
-    code = F.coalesce(class_code(model.classes, label), F.lit(-1))
-    coded = table.select(*as_doubles(model.features), code.alias("_code"))
-    zeros = small_table(table.sparkSession, [(count + 1, 0, 0, 0) for count in range(len(trees))], schema)
-    return (
-        coded.mapInArrow(tally, schema)
-        .unionByName(zeros)
-        .groupBy("num_trees")
-        .agg(
-            F.sum("correct").alias("correct"),
-            F.try_divide(F.sum("correct"), F.sum("num_rows")).alias("accuracy"),
-            F.sum("changed").alias("changed"),
-        )
-    )
+def fetch_nodes(nodes: DataFrame) -> pa.Table:
+    """Fetch a table of tree nodes, or fail if it is too large to be sent to every task."""
+    return fetch_bounded(nodes, MAX_NODES, "nodes in the trees")

@@ -144,6 +144,12 @@ def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def parse_bare(payloads: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``endpoint``, ``outcome`` and ``records`` to rows that have only a ``payload``. An array is a batch."""
+    endpoint = F.when(F.col("payload").rlike(r"\A\s*+\["), BATCH).otherwise(SINGLE)
+    return with_fields(payloads.withColumn("endpoint", endpoint), _parse_payload(tuple(features)))
+
+
 def with_faults(parsed: DataFrame) -> DataFrame:
     """Add ``faults``, a list of ``(record_no, field_name, reason)`` that is empty unless the request is rejected.
 

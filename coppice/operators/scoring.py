@@ -1,4 +1,4 @@
-"""Adding predictions to tables and streams. Nothing here shuffles.
+"""Adding predictions to tables and streams, without moving their rows.
 
 Scoring adds ``probabilities`` (in code order), ``class_code`` and ``prediction`` (the most probable
 class, ties going to the lowest code) and ``confidence`` (its probability). All four are null for a row
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.arrays import arg_max, position_in
-from coppice.operators.forest import Forest, probabilities_by
+from coppice.operators.forest import Forest
+from coppice.operators.inference import class_codes_by_each, probabilities_by
 from coppice.operators.labels import require_columns
 from coppice.operators.ordering import as_of_join
 from coppice.runtime import small_table, with_fields
@@ -62,12 +63,16 @@ def _ids(models: Sequence[Forest]) -> Column:
     return F.lit([model.model_id for model in models]).cast("array<bigint>")
 
 
+def _dictionaries(models: Sequence[Forest]) -> Column:
+    dictionaries = [list(model.classes) for model in models]
+    return F.lit(dictionaries) if models else F.array().cast("array<array<string>>")
+
+
 def score_by_model_id(rows: DataFrame, models: Sequence[Forest], required: Sequence[str] = ()) -> DataFrame:
     """Score each row with the model that its ``model_id`` names, if that is one of ``models``."""
     choice = position_in(_ids(models), F.col("model_id"))
-    dictionaries = [F.lit(list(model.classes)) for model in models] or [F.array().cast("array<string>")]
     probabilities = probabilities_by(models, choice, _inputs(rows, models, required))
-    return _decode(rows, probabilities, F.get(F.array(*dictionaries), choice))
+    return _decode(rows, probabilities, F.get(_dictionaries(models), choice))
 
 
 def score_with_each(rows: DataFrame, models: Sequence[Forest], required: Sequence[str] = ()) -> DataFrame:
@@ -75,6 +80,19 @@ def score_with_each(rows: DataFrame, models: Sequence[Forest], required: Sequenc
     return score_by_model_id(rows.withColumn("model_id", F.explode(_ids(models))), models, required)
 
 
+def count_predictions(rows: DataFrame, label: str, models: Sequence[Forest], required: Sequence[str] = ()) -> DataFrame:
+    """``num_rows`` for every ``model_id``, label and ``prediction`` among the rows that can be scored.
+
+    Rows are counted by all their predictions together, so none is repeated for each model.
+    """
+    codes = class_codes_by_each(models, _inputs(rows, models, required))
+    together = rows.select(label, codes.alias("_codes")).groupBy(label, "_codes").count()
+    apart, choice = together.select(label, "count", F.posexplode("_codes").alias("_choice", "_code")), F.col("_choice")
+    model_id, prediction = _ids(models)[choice], _dictionaries(models)[choice][F.col("_code")]
+    pairs = apart.groupBy(model_id.alias("model_id"), label, prediction.alias("prediction"))
+    return pairs.agg(F.sum("count").alias("num_rows"))
+
+
 def with_rollout(requests: DataFrame, rollouts: DataFrame, complete_ids: Sequence[int]) -> DataFrame:
     """Add ``rollout_id``, ``model_id`` and ``model_loaded`` for the rollout in force on arrival.
 

@@ -14,11 +14,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coppice.functions.draws import draw, draw_quantile
 from coppice.operators.labels import class_sizes
-from coppice.runtime import pin, schema_with, small_table
+from coppice.runtime import fetch_bounded, pin, schema_with, small_table
 from coppice.spec import SplitSettings, TableSpec
 
 _COPY_NO = "_copy_no"
@@ -65,15 +66,10 @@ def number_copies(table: DataFrame, num_rows: int) -> DataFrame:
     return chunks.select(*table.columns, F.explode(F.sequence("_start", stop)).alias(_COPY_NO))
 
 
-def _draw(key: Sequence[str], seed: int, purpose: str) -> Column:
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
-
-
 def _band(rank: int, size: int) -> tuple[int, int]:
     """Draws between which the ticket of this rank lies, except with a probability below 1e-13."""
     margin = 4 / math.sqrt(size) + 1 / size
-    low, high = (math.floor((rank / size + side * margin) * 2**64) - 2**63 for side in (-1, 1))
-    return max(low, -(2**63)), min(high, 2**63 - 1)
+    return draw_quantile(rank / size - margin), draw_quantile(rank / size + margin)
 
 
 def _cutoffs(drawn: DataFrame, strata: Sequence[str], parts: Mapping[tuple, Sequence[int]], num_cuts: int) -> DataFrame:
@@ -86,26 +82,21 @@ def _cutoffs(drawn: DataFrame, strata: Sequence[str], parts: Mapping[tuple, Sequ
     ]
     schema = schema_with(drawn, strata, "_cut int, _rank bigint, _low bigint, _high bigint")
     bands = small_table(drawn.sparkSession, cuts, schema)
-    draw, cut = F.col("_ticket.draw"), [*strata, "_cut", "_rank"]
+    number, cut = F.col("_ticket.draw"), [*strata, "_cut", "_rank"]
+    # All tickets below a band become one row, so a stratum of n rows leaves about 8 * sqrt(n) to be ranked.
     counted = (
         drawn.join(F.broadcast(bands), list(strata))
-        .where(draw <= F.col("_high"))
-        .groupBy(*cut, F.when(draw >= F.col("_low"), F.col("_ticket")).alias("_near"))
+        .where(number <= F.col("_high"))
+        .groupBy(*cut, F.when(number >= F.col("_low"), F.col("_ticket")).alias("_near"))
         .agg(F.count("*").alias("_rows"))
     )
     rank = F.sum("_rows").over(Window.partitionBy(*cut).orderBy(F.asc_nulls_first("_near")))
     nullable_ticket = drawn.schema.toNullable()["_ticket"].dataType
     cutoff = F.when(F.col("_reached") == F.col("_rank"), F.col("_near").cast(nullable_ticket))
-    found = (
-        counted.repartition(*strata)
-        .withColumn("_reached", rank)
-        .groupBy(*strata)
-        .agg(
-            F.array(*[F.max(F.when(F.col("_cut") == index, cutoff)) for index in range(num_cuts)]).alias("_cutoffs"),
-            F.count(cutoff).alias("_found"),
-        )
-        .toArrow()
-    )
+    in_order = F.array(*[F.max(F.when(F.col("_cut") == index, cutoff)) for index in range(num_cuts)])
+    ranked = counted.repartition(*strata).withColumn("_reached", rank)
+    per_stratum = ranked.groupBy(*strata).agg(in_order.alias("_cutoffs"), F.count(cutoff).alias("_found"))
+    found = fetch_bounded(per_stratum, len(parts), "strata")
     if sum(found["_found"].to_pylist()) < len(cuts):
         raise ValueError("the rows can't be dealt out exactly; their key must be unique")
     return drawn.sparkSession.createDataFrame(found.drop_columns("_found"))
@@ -128,7 +119,7 @@ def deal(
     if not key:
         numbered = number_copies(table, sum(map(sum, parts.values())))
         return deal(numbered, strata, numbered.columns, parts, seed, name).drop(_COPY_NO)
-    drawn = table.withColumn("_ticket", F.struct(_draw(key, seed, name).alias("draw"), F.struct(*key).alias("key")))
+    drawn = table.withColumn("_ticket", F.struct(draw(key, seed, name).alias("draw"), F.struct(*key).alias("key")))
     num_cuts = max(map(len, parts.values()), default=2) - 1
     passed = [F.coalesce(F.col("_ticket") > F.col("_cutoffs")[cut], F.lit(True)).cast("int") for cut in range(num_cuts)]
     dealt = drawn.join(F.broadcast(_cutoffs(drawn, strata, parts, num_cuts)), list(strata), "left")
@@ -215,8 +206,7 @@ def stable_split(table: DataFrame, spec: TableSpec, settings: SplitSettings = Sp
     """
     if not spec.key:
         raise ValueError("a stable split needs a key")
-    cutoff = math.floor(settings.test_share * 2**64) - 2**63
-    return table.withColumn("is_test", _draw(spec.key, settings.seed, "is_test") < cutoff)
+    return table.withColumn("is_test", draw(spec.key, settings.seed, "is_test") < draw_quantile(settings.test_share))
 
 
 def fold_sizes(sizes: Mapping[tuple, int], num_folds: int) -> dict[tuple, list[int]]:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.times import hour_start
-from coppice.operators.forest import Forest, answers_to
+from coppice.operators.forest import Forest
+from coppice.operators.inference import answers_to
 from coppice.operators.requests import OK, OUTCOMES, has_outcome, ok_records
 from coppice.runtime import pin
 

@@ -1,12 +1,14 @@
-"""Walking trees with a batch of rows. This runs inside tasks."""
+"""Walking trees with a batch of rows, given as one array of values per feature. This runs inside tasks."""
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Sends the walk along with each job, so executors don't need this package installed.
@@ -15,6 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Few enough rows for a step's arrays to stay in the processor's cache.
 _ROWS_PER_STEP = 10_000
 _SMALL_TREE = 63
+_MAX_CELLS = 2**62
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,7 +31,7 @@ class Tree:
     depth: int
 
     def leaf_shares(self, columns: np.ndarray) -> np.ndarray:
-        """The class shares of the leaf that each row reaches, given one array of values per feature."""
+        """The class shares of the leaf that each row reaches."""
         leaves = self._select(columns, 0) if len(self.children) <= _SMALL_TREE else self._descend(columns)
         return self.shares.take(np.broadcast_to(leaves, columns.shape[1]), axis=0)
 
@@ -48,7 +51,48 @@ class Tree:
         return nodes
 
 
-def mean_shares(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
-    """For each row, the mean over all trees of the class shares that it reaches."""
+def _mean_shares(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
     steps = map(np.ascontiguousarray, np.hsplit(columns, range(_ROWS_PER_STEP, columns.shape[1], _ROWS_PER_STEP)))
     return np.concatenate([sum(tree.leaf_shares(step) for tree in trees) for step in steps]) / len(trees)
+
+
+class RememberingWalk:
+    """Applies one forest to the successive batches of a task. Its features are the columns at ``inputs``.
+
+    The thresholds cut the feature space into cells, and all rows of a cell reach the same leaves. A long
+    table fills few cells, so the answers of recent ones are kept and only the other rows walk the trees.
+    """
+
+    def __init__(self, trees: Sequence[Tree], inputs: list[int], memory_bytes: int) -> None:
+        features = np.concatenate([tree.feature for tree in trees])
+        thresholds = np.concatenate([tree.threshold for tree in trees])
+        self._trees, self._inputs, self._num_classes = trees, inputs, trees[0].shares.shape[1]
+        self._cuts = [np.unique(thresholds[features == feature]) for feature in range(len(inputs))]
+        # An odd number of slots spreads the cell numbers better.
+        self._num_slots = memory_bytes // (8 * (1 + self._num_classes)) | 1
+        # Each slot's cell number, or 0, and its answer. They are allocated in the task rather than sent to it.
+        self._cells = self._means = None
+
+    def __call__(self, columns: np.ndarray) -> np.ndarray:
+        """For each row, whose features must be finite, the mean over all trees of the shares that it reaches."""
+        columns = columns[self._inputs]
+        if math.prod(len(cuts) + 1 for cuts in self._cuts) >= _MAX_CELLS:
+            return _mean_shares(self._trees, columns)
+        if self._cells is None:
+            self._cells = np.zeros(self._num_slots, np.int64)
+            self._means = np.zeros((self._num_slots, self._num_classes))
+        cells = np.ones(columns.shape[1], np.int64)
+        for cuts, values in zip(self._cuts, columns, strict=True):
+            cells = cells * (len(cuts) + 1) + np.searchsorted(cuts, values)
+        slots = cells % self._num_slots
+        means, unknown = self._means[slots], np.flatnonzero(self._cells[slots] != cells)
+        means[unknown] = _mean_shares(self._trees, columns[:, unknown])
+        taken, first = np.unique(slots[unknown], return_index=True)
+        self._cells[taken], self._means[taken] = cells[unknown[first]], means[unknown[first]]
+        return means
+
+
+def as_lists(values: pa.Array | np.ndarray, lengths: pa.Array) -> pa.Array:
+    """Cut ``values`` into consecutive lists of these lengths. A null length gives a null list."""
+    offsets = np.concatenate([[0], np.cumsum(lengths.fill_null(0))]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values, mask=lengths.is_null())

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import holds
-from coppice.operators.answers import answer_requests, responses, unanswered
+from coppice.operators.answers import answer_requests, responses, unanswered, with_response
 from coppice.operators.evaluation import is_golden_answer
 from coppice.operators.events import all_events, exception_events
 from coppice.operators.forest import Forest
-from coppice.operators.requests import ENDPOINTS, OK, REJECTED, has_outcome, is_single, parse_requests
+from coppice.operators.requests import ENDPOINTS, OK, REJECTED, has_outcome, is_single, parse_bare, parse_requests
 from coppice.operators.scoring import describe_model, score
 from coppice.runtime import concurrently, pin
 from coppice.sources.audit_log import append_events
@@ -45,6 +45,12 @@ def serve(
     return answered
 
 
+def answer_payloads(payloads: DataFrame, model: Forest, label: str) -> DataFrame:
+    """Add ``status_code`` and ``response_json`` to bare request bodies, without a shuffle and without logging them."""
+    answered = answer_requests(parse_bare(payloads, model.features), model, label)
+    return with_response(answered, model.features).select(*payloads.columns, "status_code", "response_json")
+
+
 def _tally(name: str, cases: Column, failures: Column) -> Column:
     return F.struct(
         F.lit(name).alias("check_name"), F.zeroifnull(cases).alias("cases"), F.zeroifnull(failures).alias("failures")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_finite
-from coppice.operators import evaluation, forest
+from coppice.operators import evaluation, tree_count
 from coppice.operators.scoring import score
 from coppice.queries.inputs import clean_specimens, current_model, specimens
 from coppice.runtime import run_folder
@@ -76,4 +76,5 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the current model's accuracy from its first tree to all of them."""
-    return forest.accuracy_by_tree_count(clean_specimens(spark, data_dir), "species", current_model(spark, data_dir))
+    model = current_model(spark, data_dir)
+    return tree_count.accuracy_by_tree_count(clean_specimens(spark, data_dir), "species", model)

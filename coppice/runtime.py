@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -69,11 +69,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _require_at_most(fetched: Sized, limit: int, what: str) -> None:
+    if len(fetched) > limit:
+        raise TooLargeError(f"there are more than {limit:,} {what}")
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch all of a result that is meant to be small, or fail if it has more than ``limit`` rows."""
     fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise TooLargeError(f"there are more than {limit:,} {what}")
+    _require_at_most(fetched, limit, what)
+    return fetched
+
+
+def fetch_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    """Like :func:`collect_bounded`, but by columns."""
+    fetched = rows.limit(limit + 1).toArrow()
+    _require_at_most(fetched, limit, what)
     return fetched
 
 

@@ -55,6 +55,22 @@ def test_release_health_and_score(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/scored")).where("prediction = kind").count() == 60
 
 
+def test_predict_answers_every_line(spark, run, tmp_path):
+    wide, narrow = {"kind": "wide", "confidence": 1.0}, {"kind": "narrow", "confidence": 1.0}
+    expected = {
+        '{"height": 2, "width": 10}': (200, wide),
+        ' [{"width": 1, "height": 2}, {"width": "9", "height": 0}]': (200, [narrow, wide]),
+        "[]": (200, []),
+        '{"width": 1}': (422, {"detail": [{"record_no": 0, "field_name": "height", "reason": "missing"}]}),
+        '{"width": "nan", "height": 2}': (500, {"detail": "Prediction failed: width of record 0 is not finite"}),
+    }
+    (tmp_path / "bodies.jsonl").write_text("\n\n".join(expected))
+    assert run(f"train @boxes.csv {COLUMNS} {QUICK} --model @model") == 0
+    assert run("predict @bodies.jsonl --label kind --model @model --output @out") == 0
+    stored = spark.read.parquet(str(tmp_path / "out/predictions")).collect()
+    assert {row.payload: (row.status_code, json.loads(row.response_json)) for row in stored} == expected
+
+
 @pytest.mark.parametrize("mode", ["", "--stream"])
 def test_serve_trains_when_there_is_no_model(spark, run, tmp_path, mode):
     call = (7, None, "/predict", None, datetime(2025, 3, 3), None, json.dumps({"height": 2, "width": "10"}))
