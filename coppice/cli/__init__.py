@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from coppice.cli.arguments import build_parser
+from coppice.operators.scoring import NoModelError
 from coppice.queries.catalog import jobs
 from coppice.session import build_session
 
+PASSED, CHECK_FAILED, UNUSABLE_INPUT = 0, 1, 2
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in the given session or a new one, and return its exit status."""
@@ -18,8 +22,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "jobs":
         for name, job in jobs().items():
             print(f"{name:28}{job.__doc__.splitlines()[0]}")
-        return 0
+        return PASSED
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
     spark = spark or build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
-    return 0 if args.handler(spark, args) else 1
+    try:
+        return PASSED if args.handler(spark, args) else CHECK_FAILED
+    except (FileNotFoundError, NoModelError, ValueError) as error:
+        print(f"coppice {args.command}: {error}", file=sys.stderr)
+        return UNUSABLE_INPUT

@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser
 from collections.abc import Callable
 
+import coppice
 from coppice.cli import commands
 from coppice.queries.catalog import jobs
 from coppice.spec import FLOWERS, ForestSettings, Gate, SplitSettings
@@ -56,7 +57,8 @@ def _schedule(parser: ArgumentParser) -> None:
 
 def build_parser() -> ArgumentParser:
     """The parser of the whole command line. Its result names the function to call as ``handler``."""
-    parser = ArgumentParser(prog="coppice", description="Exits with 0 if a command's checks passed, and else with 1.")
+    statuses = "The exit status is 0 if all checks passed, 1 if one failed and 2 if the input can't be used."
+    parser = ArgumentParser(prog="coppice", description=coppice.__doc__, epilog=statuses)
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or this machine")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     subparsers = parser.add_subparsers(required=True, dest="command")

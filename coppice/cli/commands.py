@@ -116,6 +116,8 @@ def predict(spark: SparkSession, args: Namespace) -> bool:
 def serve(spark: SparkSession, args: Namespace) -> bool:
     """Answer captured requests, once or as a stream; train first if there is no model yet."""
     spec = _spec(args)
+    if not args.table and not has_model(spark, args.model):
+        raise scoring.NoModelError(f"{args.model} holds no whole model, and there is no --table to train one on")
     model = training.load_or_train(spark, args.model, lambda: _training_rows(spark, args), spec, _forest(args)).model
     if schedule := _schedule(args):
         calls = stream_table(spark, args.calls, "score_requests")

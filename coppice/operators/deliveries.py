@@ -1,7 +1,7 @@
 """Delivered CSV files, held one per row in a ``file_text`` column.
 
-A file is parsed and judged inside its own row, so no file text is ever shuffled and every operator
-here, except the search for a dataset's file, also works on a stream.
+A file is parsed and judged inside its own row, so its lines never have to be regrouped and every
+operator here, except the search for a dataset's file, also works on a stream.
 """
 
 from __future__ import annotations

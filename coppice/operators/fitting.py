@@ -25,6 +25,20 @@ _HISTOGRAM_COST_IN_POINTS = 500
 _MAX_POINTS_PER_TASK = 250_000
 
 
+class _Model(RandomForestClassificationModel):
+    @property
+    def trees(self) -> list:
+        # PySpark reads every cached property of a new model, and wrapping a hundred trees takes a second.
+        return super().trees
+
+
+class _Classifier(RandomForestClassifier):
+    """MLlib's forest, whose model wraps its trees for Python only when they are asked for."""
+
+    def _create_model(self, java_model) -> _Model:
+        return _Model(java_model)
+
+
 def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes: Sequence) -> Forest:
     """The trees of a saved MLlib forest, ready for scoring."""
     stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
@@ -121,7 +135,7 @@ class TrainingSet:
         points = self.points()
 
         def grow(settings: ForestSettings) -> FittedForest:
-            estimator = RandomForestClassifier(
+            estimator = _Classifier(
                 featuresCol=_VECTOR,
                 labelCol=_CODE,
                 weightCol=WEIGHT,

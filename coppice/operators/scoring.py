@@ -52,10 +52,11 @@ def _decode(rows: DataFrame, probabilities: Column, classes: Column) -> DataFram
     return with_fields(walked, F.struct(*[value.alias(name) for name, value in answer.items()])).drop("_shares")
 
 
-def score(rows: DataFrame, model: Forest | None, required: Sequence[str] = ()) -> DataFrame:
-    """Score every row whose features, and any further ``required`` columns, are finite."""
+def score(rows: DataFrame, model: Forest | None, required: Sequence[str] = (), only: Column | None = None) -> DataFrame:
+    """Score every row, or ``only`` some, whose features and any further ``required`` columns are finite."""
     model = require_model(model)
-    probabilities = probabilities_by([model], F.lit(0), _inputs(rows, [model], required))
+    choice = F.lit(0) if only is None else F.when(only, 0)
+    probabilities = probabilities_by([model], choice, _inputs(rows, [model], required))
     return _decode(rows, probabilities, F.lit(list(model.classes)))
 
 

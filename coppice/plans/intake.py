@@ -22,6 +22,7 @@ from coppice.operators.quality import (
     validate,
 )
 from coppice.runtime import cached, run_folder, small_table
+from coppice.sources.files import first_existing
 from coppice.sources.sinks import store
 from coppice.sources.tables import is_parquet, read_first
 from coppice.spec import TableSpec
@@ -48,8 +49,9 @@ def store_training_table(table: DataFrame, spec: TableSpec, output_dir: str) ->
 
 def open_training_table(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
     """The clean rows at the first of ``paths`` that exists. Training reads them often, so CSV is parsed just once."""
-    rows = select_features(clean_rows(read_first(spark, paths), spec), spec)
-    return rows if all(map(is_parquet, paths)) else store(rows, run_folder(spark))
+    path = first_existing(spark, paths)
+    rows = select_features(clean_rows(read_first(spark, [path]), spec), spec)
+    return rows if is_parquet(path) else store(rows, run_folder(spark))
 
 
 def encode_table(table: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.quality import all_passed, expect_finite, standard_checks, validate
-from coppice.plans.training import train_and_evaluate, train_and_save
+from coppice.plans.training import Evaluation, train_and_evaluate, train_and_save
 from coppice.runtime import collect_bounded, small_table
 from coppice.sources import files
 from coppice.sources.metrics_file import has_metrics_header, read_metrics
@@ -61,17 +62,10 @@ def _blank_metrics_file(spark: SparkSession, output_dir: str) -> str:
     return path
 
 
-def _gated_evaluation(
-    table: DataFrame, spec: TableSpec, output_dir: str, split: SplitSettings, forest: ForestSettings, gate: Gate
-) -> tuple[float, DataFrame]:
-    path = _blank_metrics_file(table.sparkSession, output_dir)
-    evaluation = train_and_evaluate(table, spec, path, split, forest)
-    expected = {
-        "num_samples": table.count(),
-        "num_features": len(spec.features),
-        "num_classes": len(spec.classes or evaluation.run.model.classes),
-    }
-    return evaluation.metrics.accuracy, gate_metrics_file(table.sparkSession, path, expected, gate)
+def _expected_counts(spec: TableSpec, num_rows: int, evaluation: Evaluation) -> dict[str, int]:
+    """What the metrics file must say about a table. If any label is allowed, so is any number of them."""
+    num_classes = len(spec.classes or evaluation.run.model.classes)
+    return {"num_samples": num_rows, "num_features": len(spec.features), "num_classes": num_classes}
 
 
 def evaluate_and_gate(
@@ -83,7 +77,17 @@ def evaluate_and_gate(
     gate: Gate = Gate(),
 ) -> DataFrame:
     """Train and evaluate on a table, then judge the metrics file that this very run wrote."""
-    return _gated_evaluation(table, spec, output_dir, split, forest, gate)[1]
+    spark, path = table.sparkSession, _blank_metrics_file(table.sparkSession, output_dir)
+    evaluation = train_and_evaluate(table, spec, path, split, forest)
+    return gate_metrics_file(spark, path, _expected_counts(spec, table.count(), evaluation), gate)
+
+
+def _write_data_report(candidate: DataFrame, spec: TableSpec, path: str) -> tuple[int, bool]:
+    """Check a table in one scan and write the report. Return its number of rows, and whether it passed."""
+    checks = standard_checks(spec) + [expect_finite(name) for name in spec.features]
+    report = collect_bounded(validate(candidate, checks), len(checks), "checks")
+    files.write_text(candidate.sparkSession, path, "".join(f"{json.dumps(row.asDict())}\n" for row in report))
+    return report[0].rows_checked, all(row.passed for row in report)
 
 
 def release(
@@ -102,13 +106,12 @@ def release(
     """
     spark = candidate.sparkSession
     attempt = files.next_numbered(spark, output_dir, "attempt-")
-    checked = validate(candidate, standard_checks(spec) + [expect_finite(name) for name in spec.features])
-    checked.write.json(f"{attempt}/data_checks")
-    report = spark.read.json(f"{attempt}/data_checks", checked.schema)
-    data_passed, accuracy, released = all_passed(report), None, False
+    num_rows, data_passed = _write_data_report(candidate, spec, f"{attempt}/data_checks.jsonl")
+    accuracy, released, metrics_path = None, False, f"{attempt}/metrics.csv"
     if data_passed:
-        accuracy, verdict = _gated_evaluation(candidate, spec, attempt, split, forest, gate)
-        released = all_passed(verdict)
+        evaluation = train_and_evaluate(candidate, spec, metrics_path, split, forest)
+        verdict = gate_metrics_file(spark, metrics_path, _expected_counts(spec, num_rows, evaluation), gate)
+        accuracy, released = evaluation.metrics.accuracy, all_passed(verdict)
     if released:
         train_and_save(candidate, spec, model_dir, forest)
-    return Release(report.first().rows_checked, data_passed, accuracy, released, saved_training_rows(spark, model_dir))
+    return Release(num_rows, data_passed, accuracy, released, saved_training_rows(spark, model_dir))

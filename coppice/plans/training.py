@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.deliveries import ROW_KEY, source_files
-from coppice.operators.evaluation import accuracy
+from coppice.operators.evaluation import count_correct
 from coppice.operators.fitting import fit_forest, prepare_training
 from coppice.operators.forest import Forest
 from coppice.operators.labels import select_features
@@ -37,8 +37,7 @@ class HoldoutRun:
 
     def predictions(self) -> DataFrame:
         """All rows with ``is_test``. Only the held-out ones are scored; the others have nulls."""
-        marked = self.split.rows.withColumn("_held_out", F.when(F.col("is_test"), 1))
-        return score(marked, self.model, required=["_held_out"]).drop("_held_out")
+        return score(self.split.rows, self.model, only=F.col("is_test"))
 
 
 @dataclass(frozen=True)
@@ -81,11 +80,11 @@ def train_and_evaluate(
 ) -> Evaluation:
     """Measure a forest's hold-out accuracy and write the metrics file."""
     run = fit_with_holdout(table, spec, split, forest, allow_rare)
-    measured = accuracy(score(run.split.test, run.model), spec.label).first()
-    metrics = Metrics(measured.accuracy, run.split.num_rows, len(spec.features), len(run.split.classes))
+    [correct] = count_correct(run.split.test, spec.label, [run.model])
+    metrics = Metrics(correct / run.split.test_rows, run.split.num_rows, len(spec.features), len(run.split.classes))
     write_metrics(table.sparkSession, metrics, metrics_path)
-    log.info("hold-out accuracy %.4f on %d rows", measured.accuracy, measured.num_rows)
-    return Evaluation(run, measured.correct, metrics)
+    log.info("hold-out accuracy %.4f on %d rows", metrics.accuracy, run.split.test_rows)
+    return Evaluation(run, correct, metrics)
 
 
 def evaluate_deliveries(files: DataFrame, spec: TableSpec, output_dir: str) -> tuple[int, Evaluation]:

@@ -7,22 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from coppice.operators import deliveries, run_history
 from coppice.plans.change_report import write_change_reports
 from coppice.plans.intake import load_deliveries
+from coppice.queries.inputs import delivered_files
 from coppice.runtime import run_folder
-from coppice.sources.tables import read_table
+from coppice.sources.tables import read_spread, read_table
 from coppice.spec import FLOWERS
 
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.parse_files(read_table(spark, data_dir, "csv_files"))
+    return deliveries.parse_files(delivered_files(spark, data_dir))
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spread(spark, data_dir, "metric_files")
 
 
 def _measured_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_history.with_metrics(read_table(spark, data_dir, "metric_files"))
+    return run_history.with_metrics(_runs(spark, data_dir))
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gather the rows of all readable deliveries in one typed table, and list the unreadable files."""
-    return load_deliveries(read_table(spark, data_dir, "csv_files"), FLOWERS, run_folder(spark, output_dir))
+    return load_deliveries(delivered_files(spark, data_dir), FLOWERS, run_folder(spark, output_dir))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +50,14 @@ def scan_first_existing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every dataset's file through the eight data checks, with a row for each."""
-    datasets, files = read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "csv_files")
+    datasets, files = read_table(spark, data_dir, "datasets"), delivered_files(spark, data_dir)
     checked = deliveries.check_datasets(datasets, files, FLOWERS)
     return checked.unpivot("dataset_id", list(deliveries.DATASET_CHECKS), "check_name", "passed")
 
 
 def read_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every metric that any training run recorded."""
-    return run_history.metric_rows(read_table(spark, data_dir, "metric_files"))
+    return run_history.metric_rows(_runs(spark, data_dir))
 
 
 def gate_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +73,5 @@ def accuracy_against_main(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a Markdown report for each proposed change: data checks, metrics and the change in accuracy."""
-    runs, datasets, files = (read_table(spark, data_dir, name) for name in ("metric_files", "datasets", "csv_files"))
-    return write_change_reports(runs, datasets, files, FLOWERS, run_folder(spark, output_dir))
+    datasets, files = read_table(spark, data_dir, "datasets"), delivered_files(spark, data_dir)
+    return write_change_reports(_runs(spark, data_dir), datasets, files, FLOWERS, run_folder(spark, output_dir))

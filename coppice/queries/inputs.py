@@ -11,10 +11,15 @@ from coppice.operators.quality import clean_rows
 from coppice.operators.requests import ENDPOINTS, OUTCOMES, parse_requests
 from coppice.plans.training import Startup, load_or_train
 from coppice.sources.registry import ModelRegistry
-from coppice.sources.tables import read_table
+from coppice.sources.tables import read_spread, read_table
 from coppice.spec import MEASURES, SPECIMENS
 
 
+def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every delivered CSV file."""
+    return read_spread(spark, data_dir, "csv_files")
+
+
 def specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large labelled table."""
     return read_table(spark, data_dir, "specimens")

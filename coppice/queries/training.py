@@ -11,7 +11,7 @@ from coppice.operators.gini_tree import grow_tree
 from coppice.operators.labels import class_code
 from coppice.operators.scoring import HEALTH_COLUMNS, model_health, score
 from coppice.plans import experiments, per_group, release, training
-from coppice.queries.inputs import clean_specimens, specimens, start_up
+from coppice.queries.inputs import clean_specimens, delivered_files, specimens, start_up
 from coppice.runtime import concurrently, pin, run_folder, small_table
 from coppice.sources.model_store import load_model, save_dictionary
 from coppice.sources.tables import read_table
@@ -27,7 +27,7 @@ WIDE_FOREST = ForestSettings(max_depth=6, max_bins=32)
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a forest on 70% of the clean delivered rows, test it on the rest and write ``metrics.csv``."""
-    files = read_table(spark, data_dir, "csv_files")
+    files = delivered_files(spark, data_dir)
     rows_read, result = training.evaluate_deliveries(files, FLOWERS, run_folder(spark, output_dir))
     held_out_accuracy, *counts = result.metrics
     return small_table(
@@ -41,7 +41,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
 def train_and_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the serving forest on the datasets' files, save it, and show per species how it does once reloaded."""
     output_dir = run_folder(spark, output_dir)
-    datasets, files = read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "csv_files")
+    datasets, files = read_table(spark, data_dir, "datasets"), delivered_files(spark, data_dir)
     rows = training.train_on_datasets(datasets, files, FLOWERS, f"{output_dir}/model", output_dir)
     model = load_model(spark, f"{output_dir}/model")
     return accuracy(score(rows, model), "species", "species").select(

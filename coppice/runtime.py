@@ -30,6 +30,11 @@ class TooLargeError(ValueError):
     """Something that has to fit in one process is larger than its stated bound."""
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session's executors all run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds checkpoints and scratch tables.
 
@@ -40,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_single_machine(spark):
                 raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="coppice-")
         if not context.getCheckpointDir():

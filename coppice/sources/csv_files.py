@@ -47,7 +47,10 @@ def _column_type(cell: Column) -> Column:
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, file_text)`` of every ``.csv`` file below a folder, for files small enough to be a row."""
+    """``(file_path, file_text)`` of every ``.csv`` file below a folder, for files small enough to be a row.
+
+    Spark passes over files of zero bytes, so these are neither loaded nor listed as unreadable.
+    """
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     return texts.select("_metadata.file_path", F.col("value").alias("file_text"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The first of some paths or glob patterns at which there is anything. It is an error if there is none."""
+    for path in paths:
+        system, location = _locate(spark, path)
+        if system.globStatus(location):
+            return path
+    raise FileNotFoundError(f"none of these paths exists: {list(paths)}")
+
+
 def measure(spark: SparkSession, path: str) -> Size:
     """The size of a file, or of all files below a folder."""
     system, location = _locate(spark, path)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.sources.csv_files import scan_csv
+from coppice.sources.files import first_existing, measure
 
 # The declared schemas of the tables that can be read as streams.
 STREAM_SCHEMAS = {
@@ -29,6 +29,7 @@ STREAM_SCHEMAS = {
     ),
 }
 
+_MIN_BYTES_PER_TASK = 2**17
 _BYTES_PER_CORE_AND_BATCH = 256 * 2**20
 
 # By default Spark skips a file that was written a week before the newest one, even if it has only just landed.
@@ -45,6 +46,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for texts that are costly to parse. The table's first column must be its key.
+
+    A task reads at least a whole row group, which can take many seconds to parse. So a table that would
+    leave cores idle is dealt out to them. One that keeps them busy is not shuffled.
+    """
+    table, size = read_table(spark, data_dir, name), measure(spark, table_path(data_dir, name))
+    num_tasks = min(spark.sparkContext.defaultParallelism, size.num_bytes // _MIN_BYTES_PER_TASK)
+    if num_tasks > 1 and num_tasks > table.rdd.getNumPartitions():
+        return table.repartition(num_tasks, table.columns[0])
+    return table
+
+
 def is_parquet(path: str) -> bool:
     """Whether a file or folder is named as Parquet. Any other is taken to be CSV."""
     return path.rstrip("/").endswith(".parquet")
@@ -52,13 +66,8 @@ def is_parquet(path: str) -> bool:
 
 def read_first(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The table at the first of ``paths`` that exists, and at no other."""
-    for path in paths:
-        try:
-            return spark.read.parquet(path) if is_parquet(path) else scan_csv(spark, path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-    raise FileNotFoundError(f"none of these paths exists: {list(paths)}")
+    path = first_existing(spark, paths)
+    return spark.read.parquet(path) if is_parquet(path) else scan_csv(spark, path)
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, max_batch_bytes: int = sys.maxsize) -> DataFrame:

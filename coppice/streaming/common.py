@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.functions.times import epoch_seconds
-from coppice.runtime import pin
+from coppice.runtime import is_single_machine, pin
 from coppice.sources.sinks import KeyedTable, store_once
 
 # The column that carries the watermark, if there is one.
@@ -49,9 +49,13 @@ class Schedule:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Streams don't merge small partitions, and Spark's usual 200 would each open a store and write files.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -33,6 +33,20 @@ def test_validate_and_profile(run, capsys):
     assert "[width, height, kind]" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("profile @absent.csv", "none of these paths exists"),
+        ("score @boxes.csv --model @model --output @out", "holds no whole model"),
+        ("serve @calls --model @model --output @out", "no --table"),
+        ("train @box*.csv --model @model", "lacks the columns"),
+    ],
+)
+def test_unusable_input_is_explained(run, capsys, command, complaint):
+    assert run(command) == 2
+    assert complaint in capsys.readouterr().err
+
+
 def test_intake_and_train(run):
     assert run(f"intake @ {COLUMNS} --output @out") == 0
     assert run(f"train @out/training.parquet {COLUMNS} {QUICK} --model @model") == 0

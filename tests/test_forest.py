@@ -12,10 +12,12 @@ from coppice.operators.evaluation import accuracy
 from coppice.operators.fitting import fit_forest, prepare_training
 from coppice.operators.scoring import NoModelError, describe_model, score
 from coppice.plans.training import load_or_train
+from coppice.queries import saved_models
 from coppice.runtime import TooLargeError, small_table
 from coppice.sources import model_store
 from coppice.sources.registry import ModelRegistry
 from coppice.spec import ForestSettings, TableSpec
+from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_rows, final_plan, snapshot, tuples
 
 SPEC = TableSpec(("size", "noise"), "label", key=("id",))
@@ -165,6 +167,15 @@ def test_the_registry_refuses_too_few_and_too_large_models(spark, odd_data, monk
         saved.current()
 
 
+def test_without_a_complete_model_reports_are_empty_and_scoring_fails(spark, tmp_path):
+    data = write_tables(tmp_path, odd_rows() | {"saved_trees": []})
+    for job in (saved_models.saved_model_accuracy, saved_models.per_class_report, saved_models.check_golden_specimens):
+        assert job(spark, data).collect() == []
+    assert tuples(saved_models.describe_models(spark, data), "status", "is_current") == [("unavailable", False)] * 4
+    with pytest.raises(NoModelError):
+        saved_models.score_specimens(spark, data)
+
+
 def test_a_warm_start_neither_reads_data_nor_writes(spark, table, fitted, model, tmp_path):
     model_store.save_model(spark, fitted, str(tmp_path))
     before = snapshot(tmp_path)

@@ -10,6 +10,7 @@ from coppice.operators.deliveries import resolve_sources
 from coppice.operators.labels import decode_labels, encode_labels
 from coppice.queries.catalog import jobs
 from coppice.runtime import TooLargeError, collect_bounded, pin, run_folder, shared_folder
+from coppice.sources.tables import read_spread
 from coppice.spec import SplitSettings, TableSpec
 from tests.support import final_plan, many_splits, settings
 
@@ -83,6 +84,14 @@ def test_a_large_table_of_requests_is_shuffled_without_its_payloads(spark, small
     assert "(records#" not in from_the_shuffles_on
 
 
+def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    several_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in final_plan(read_spread(spark, folder, "csv_files"))) == several_cores
+    with many_splits(spark):
+        assert "Exchange" not in final_plan(read_spread(spark, folder, "csv_files"))
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(jobs()["explode_batches"](spark, small_data))

@@ -1,5 +1,6 @@
 """The jobs that fit forests, judged by held-out accuracy and by what they write."""
 
+import json
 import math
 from collections import Counter
 
@@ -111,6 +112,8 @@ def test_only_a_sound_and_accurate_candidate_is_released(spark, small_data, num_
     assert (clean.data_passed, clean.released, clean.serving_rows) == (True, True, num_clean)
     assert raw[2:] == (False, None, False, num_clean)
     assert [(tmp_path / f"attempt-00000{number}/metrics.csv").exists() for number in (1, 2)] == [True, False]
+    reports = [(tmp_path / f"attempt-00000{number}/data_checks.jsonl").read_text().splitlines() for number in (1, 2)]
+    assert [all(json.loads(line)["passed"] for line in report) for report in reports] == [True, False]
 
     before = snapshot(tmp_path / "model")
     blind = clean_specimens(spark, small_data).withColumns(dict.fromkeys(MEASURES, F.abs(F.hash("specimen_id") / 1e9)))
