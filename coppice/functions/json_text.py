@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from coppice.functions.arrays import let
+from coppice.functions.numbers import parse_float
 
 # Switches off the extensions to standard JSON that Spark accepts by default.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -107,3 +108,8 @@ def as_whole_number(value: Column) -> Column:
 def as_boolean(value: Column) -> Column:
     """A tagged value as a boolean if it is JSON true or false, else null."""
     return F.when(value == "true", True).when(value == "false", False)
+
+
+def coerce_float(value: Column) -> Column:
+    """A tagged value as a double if it is a number, a boolean or a string that spells a float, else null."""
+    return F.coalesce(as_number(value), as_boolean(value).cast("double"), parse_float(as_string(value)))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import is_finite
+from coppice.operators.faults import with_faults
 from coppice.operators.forest import Forest
 from coppice.operators.inference import answers_to
-from coppice.operators.requests import FAILED, OK, REJECTED, has_outcome, is_single, with_faults
+from coppice.operators.requests import FAILED, OK, REJECTED, has_outcome, is_single
 from coppice.operators.scoring import require_model
 from coppice.runtime import with_fields
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.arrays import let
-from coppice.functions.csv_text import narrowest_type, null_if_missing, split_cells, split_lines
+from coppice.functions.csv_text import MISSING_CELLS, narrowest_type, null_if_missing, split_cells, split_lines
 from coppice.functions.numbers import holds, is_number, parse_number
 from coppice.runtime import pin, with_fields
 from coppice.spec import TableSpec
@@ -106,29 +106,30 @@ def infer_types(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 
 @cache
 def _file_checks(spec: TableSpec) -> Column:
-    def every_feature_cell(rule) -> Column:
-        positions = F.transform(F.lit(list(spec.features)), _position)
-        return F.forall(positions, lambda at: (at >= 0) & F.forall(_cells(at), rule))
-
-    def is_full(row: Column) -> Column:
-        return (F.size(row) == F.size("header")) & F.forall(row, lambda cell: null_if_missing(cell).isNotNull())
+    features = F.lit(list(spec.features))
 
     def in_range(cell: Column) -> Column:
         return is_number(cell) if spec.minimum is None else holds(parse_number(cell) >= spec.minimum)
 
-    def results(labels: Column) -> Column:
+    def results(distinct: Column) -> Column:
+        labels, values = distinct["labels"], distinct["values"]
         expected = F.array_compact(labels) if spec.classes is None else F.lit([str(name) for name in spec.classes])
+        has_features = F.size(F.array_except(features, "header")) == 0
+        rows_are_full = F.forall("rows", lambda row: F.size(row) == F.size("header"))
+        holds_no_words = F.forall(F.array_compact(values), is_number)
         checks = {
             "columns": F.col("header") == F.lit(list(spec.columns)),
-            "no_missing": F.forall("rows", is_full),
-            "numeric": (F.size("rows") > 0) & every_feature_cell(lambda cell: cell.isNull() | is_number(cell)),
+            "no_missing": rows_are_full & ~F.arrays_overlap(F.flatten("rows"), F.lit(list(MISSING_CELLS))),
+            "numeric": has_features & (F.size("rows") > 0) & holds_no_words,
             "label_text": F.exists(labels, lambda cell: cell.isNotNull() & ~is_number(cell)),
             "classes": F.sort_array(labels) == F.sort_array(expected),
-            "non_negative": every_feature_cell(in_range),
+            "non_negative": has_features & F.forall(values, in_range),
         }
         return F.struct(*[holds(checks[name]).alias(name) for name in FILE_CHECKS])
 
-    return F.struct(let(_distinct_labels(spec), results).alias("checks"))
+    feature_cells = F.flatten(F.transform(F.transform(features, _position), _cells))
+    distinct_cells = F.struct(_distinct_labels(spec).alias("labels"), F.array_distinct(feature_cells).alias("values"))
+    return F.struct(let(distinct_cells, results).alias("checks"))
 
 
 def check_files(parsed: DataFrame, spec: TableSpec) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators.labels import class_sizes, select_features
-from coppice.operators.ordering import Next, RunningSum, Total, scan_in_order
-from coppice.runtime import collect_bounded, small_table
+from coppice.operators.ordering import Previous, RunningSum, scan_in_order
+from coppice.runtime import cached, collect_bounded, small_table
 from coppice.spec import TableSpec
 
 MAX_DEPTH = 10
@@ -28,8 +28,7 @@ _TIE = 1e-12
 class _Split:
     feature: str
     threshold: float
-    low_counts: Sequence[int]
-    high_counts: Sequence[int]
+    low_counts: list[int]
 
 
 def _node_of_row(splits: Mapping[int, _Split], node: int = 1) -> Column:
@@ -44,43 +43,40 @@ def _rows_times_gini(counts: Sequence[Column]) -> Column:
     return rows - F.try_divide(sum(F.pow(count, 2) for count in counts), rows)
 
 
-def _best_splits(placed: DataFrame, spec: TableSpec, classes: Sequence) -> dict[int, _Split]:
-    """The best split of every node in ``placed`` whose rows differ in some feature."""
+def _candidates(placed: DataFrame, spec: TableSpec, classes: Sequence, counts: Mapping[int, list[int]]) -> DataFrame:
+    """Every possible ``split`` of the nodes whose class ``counts`` are given, with its ``impurity``."""
     codes = range(len(classes))
-    histogram = (
-        placed.select(
-            "_node", F.col(spec.label).alias("_label"), F.posexplode(F.array(*spec.features)).alias("feature", "value")
-        )
-        .groupBy("_node", "feature", "value")
-        .agg(*[F.count_if(F.col("_label") == classes[code]).alias(f"rows_{code}") for code in codes])
+    cells = placed.select(
+        "_node", F.col(spec.label).alias("_label"), F.posexplode(F.array(*spec.features)).alias("feature", "value")
     )
-    scanned = scan_in_order(
-        histogram,
-        ["_node", "feature"],
-        ["value"],
-        next_value=Next(F.col("value")),
-        **{f"low_{code}": RunningSum(F.col(f"rows_{code}")) for code in codes},
-        **{f"all_{code}": Total(F.col(f"rows_{code}")) for code in codes},
+    histogram = cells.groupBy("_node", "feature", "value").agg(
+        *[F.count_if(F.col("_label") == classes[code]).alias(f"rows_{code}") for code in codes]
     )
-    low = [F.col(f"low_{code}") for code in codes]
-    high = [F.col(f"all_{code}") - low[code] for code in codes]
-    midpoint = F.col("value") / 2 + F.col("next_value") / 2
+    running = {f"up_to_{code}": RunningSum(F.col(f"rows_{code}")) for code in codes}
+    value, smaller = F.col("value"), F.col("smaller")
+    scanned = scan_in_order(histogram, ["_node", "feature"], ["value"], smaller=Previous(value), **running)
+
+    # Each value stands for the split just below it.
+    totals = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("_node")]
+    low = [F.col(f"up_to_{code}") - F.col(f"rows_{code}") for code in codes]
+    high = [totals[code] - low[code] for code in codes]
     # Between two neighbouring doubles the midpoint may round up to the greater one.
-    threshold = F.when(midpoint < F.col("next_value"), midpoint).otherwise(F.col("value"))
-    candidates = scanned.where(F.col("next_value").isNotNull()).select(
+    midpoint = smaller / 2 + value / 2
+    threshold = F.when(midpoint < value, midpoint).otherwise(smaller)
+    return scanned.where(smaller.isNotNull()).select(
         "_node",
         ((_rows_times_gini(low) + _rows_times_gini(high)) / sum(low + high)).alias("impurity"),
-        F.struct("feature", threshold, F.array(*low), F.array(*high)).alias("split"),
+        F.struct("feature", threshold, *low).alias("split"),
     )
-    lowest = candidates.groupBy("_node").agg(F.min("impurity").alias("lowest"))
-    best = (
-        candidates.join(F.broadcast(lowest), "_node")
-        .where(F.col("impurity") <= F.col("lowest") + _TIE)
-        .groupBy("_node")
-        .agg(F.min("split"))
-    )
-    chosen = collect_bounded(best, 2**MAX_DEPTH, "nodes in one level")
-    return {node: _Split(spec.features[feature], *rest) for node, (feature, *rest) in chosen}
+
+
+def _best_splits(candidates: DataFrame, features: Sequence[str]) -> dict[int, _Split]:
+    """The best split of every node that has a candidate."""
+    with cached(candidates):
+        lowest = candidates.groupBy("_node").agg(F.min("impurity").alias("lowest"))
+        tied = candidates.join(F.broadcast(lowest), "_node").where(F.col("impurity") <= F.col("lowest") + _TIE)
+        chosen = collect_bounded(tied.groupBy("_node").agg(F.min("split")), 2**MAX_DEPTH, "nodes in one level")
+    return {node: _Split(features[feature], threshold, low) for node, (feature, threshold, *low) in chosen}
 
 
 def grow_tree(table: DataFrame, spec: TableSpec, max_depth: int = 4) -> DataFrame:
@@ -94,16 +90,16 @@ def grow_tree(table: DataFrame, spec: TableSpec, max_depth: int = 4) -> DataFram
     table = select_features(table, spec)
     sizes = class_sizes(table, [spec.label])
     classes = [label for (label,) in sizes]
-    counts: dict[int, Sequence[int]] = {1: list(sizes.values())} if sizes else {}
+    counts = {1: list(sizes.values())} if sizes else {}
     splits: dict[int, _Split] = {}
     for depth in range(max_depth):
-        mixed = [node for node, rows in counts.items() if node >= 2**depth and max(rows) < sum(rows)]
+        mixed = {node: rows for node, rows in counts.items() if node >= 2**depth and max(rows) < sum(rows)}
         if not mixed:
             break
-        placed = table.withColumn("_node", _node_of_row(splits)).where(F.col("_node").isin(mixed))
-        for node, split in _best_splits(placed, spec, classes).items():
-            splits[node] = split
-            counts |= {2 * node: split.low_counts, 2 * node + 1: split.high_counts}
+        placed = table.withColumn("_node", _node_of_row(splits)).where(F.col("_node").isin(*mixed))
+        for node, split in _best_splits(_candidates(placed, spec, classes, mixed), spec.features).items():
+            splits[node], counts[2 * node] = split, split.low_counts
+            counts[2 * node + 1] = [total - low for total, low in zip(counts[node], split.low_counts, strict=True)]
 
     nodes = []
     for node, rows in sorted(counts.items()):

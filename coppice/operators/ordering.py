@@ -80,7 +80,8 @@ def _steps(name: str, scan: Scan, order: Sequence[str], rows: _Frames, ranges: _
     if isinstance(scan, RunningSum):
         total = F.sum(value)
         return _Steps(total, total.over(ranges.before), F.zeroifnull(total.over(rows.up_to)) + F.zeroifnull(carried))
-    nearest, place = F.last(value, ignorenulls=True), F.when(value.isNotNull(), F.struct(*order))
+    nearest = F.last(value, ignorenulls=True)
+    place = F.when(value.isNotNull(), F.struct(*order) if len(order) > 1 else F.col(order[0]))
     if isinstance(scan, Previous):
         return _Steps(F.max_by(value, place), nearest.over(ranges.before), F.ifnull(nearest.over(rows.before), carried))
     return _Steps(F.min_by(value, place), nearest.over(ranges.after), F.ifnull(nearest.over(rows.after), carried))

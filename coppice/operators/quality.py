@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType, StructType
 
 from coppice.functions.numbers import all_finite, any_of, holds, is_finite, is_missing
 from coppice.operators.labels import require_columns
+from coppice.runtime import small_table
 from coppice.spec import TableSpec
 
 # Stands in the report where a check is about no single column.
@@ -119,6 +120,13 @@ def validate(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return report.withColumn("passed", F.col("violations") == 0)
 
 
+def report_outcomes(spark: SparkSession, outcomes: Mapping[str, bool]) -> DataFrame:
+    """Rows like those of :func:`validate` for checks that were decided without looking at any row."""
+    rows = [(name, WHOLE_TABLE, 0, int(not passed), passed) for name, passed in outcomes.items()]
+    schema = "check_name string, column_name string, rows_checked bigint, violations bigint, passed boolean"
+    return small_table(spark, rows, schema)
+
+
 def all_passed(report: DataFrame) -> bool:
     """Whether every row of a report has ``passed``."""
     return report.where(~holds(F.col("passed"))).isEmpty()

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from coppice.functions import json_text
 from coppice.functions.arrays import let
-from coppice.functions.numbers import all_of, is_finite, parse_float
+from coppice.functions.numbers import all_of, is_finite
 from coppice.runtime import is_large, with_fields
 
 SINGLE, BATCH = "/predict", "/predict_batch"
@@ -24,9 +24,6 @@ ENDPOINTS = (SINGLE, BATCH)
 OK, REJECTED, FAILED = "ok", "rejected", "failed"
 OUTCOMES = (OK, REJECTED, FAILED)
 
-# The record_no of a fault that lies in the payload as a whole.
-WHOLE_PAYLOAD = -1
-
 # Every field's value starts like a number, and the only closing bracket comes last, so nothing can trail.
 _ONLY_NUMBERS = r"\A\[(?:[^\]:]++|:\s*+[-0-9])*+\]\z"
 
@@ -67,17 +64,11 @@ def _parse_plain(features: Sequence[str]) -> Column:
     )
 
 
-def _to_float(value: Column) -> Column:
-    return F.coalesce(
-        json_text.as_number(value), json_text.as_boolean(value).cast("double"), parse_float(json_text.as_string(value))
-    )
-
-
 def _parse_any(features: Sequence[str]) -> Column:
     """Read any payload, converting booleans and numeric strings."""
 
     def convert(found: Column) -> Column:
-        return F.struct(*[_to_float(json_text.field(found, name)).alias(name) for name in features])
+        return F.struct(*[json_text.coerce_float(json_text.field(found, name)).alias(name) for name in features])
 
     def conclude(records: Column) -> Column:
         return (
@@ -94,45 +85,6 @@ def _parse_payload(features: tuple[str, ...]) -> Column:
     return F.coalesce(_parse_plain(features), _parse_any(features))
 
 
-def _fault(record_no: Column, field_name: Column, reason: Column) -> Column:
-    return F.struct(record_no.alias("record_no"), field_name.alias("field_name"), reason.alias("reason"))
-
-
-@cache
-def _diagnosis(features: tuple[str, ...]) -> Column:
-    """Take a rejected payload apart level by level, to count its elements and name every fault."""
-
-    def record_faults(element: Column, record_no: Column) -> Column:
-        def field_fault(value: Column, name: Column) -> Column:
-            reason = (
-                F.when(value.isNotNull(), "not_number")
-                .when(json_text.has_field(element, name), "null_value")
-                .otherwise("missing")
-            )
-            return F.when(_to_float(value).isNull(), _fault(record_no, name, reason))
-
-        def judge(found: Column) -> Column:
-            values = F.array(*[json_text.field(found, name) for name in features])
-            no_object = F.array(_fault(record_no, F.lit(""), F.lit("not_object")))
-            return F.when(found.isNull(), no_object).otherwise(F.zip_with(values, F.lit(list(features)), field_fault))
-
-        return let(json_text.fields(element, features), judge)
-
-    def judge_document(document: Column) -> Column:
-        reason = F.when(document.isNull(), "no_json").otherwise("not_array")
-        wrong_shape = F.array(_fault(F.lit(WHOLE_PAYLOAD), F.lit(""), reason))
-
-        def conclude(elements: Column) -> Column:
-            faults = F.coalesce(F.array_compact(F.flatten(F.transform(elements, record_faults))), wrong_shape)
-            return F.struct(F.array_size(elements).alias("num_elements"), faults.alias("faults"))
-
-        return let(F.when(is_single(), document).otherwise(json_text.elements(document[0])), conclude)
-
-    faultless = F.struct(F.array_size("records").alias("num_elements"), F.array().alias("faults"))
-    document = json_text.read_document(F.col("payload"))
-    return F.when(has_outcome(REJECTED), let(document, judge_document)).otherwise(faultless)
-
-
 def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``outcome``, ``records`` (one struct of features each) and ``num_records`` to a table or stream.
 
@@ -150,14 +102,6 @@ def parse_bare(payloads: DataFrame, features: Sequence[str]) -> DataFrame:
     return with_fields(payloads.withColumn("endpoint", endpoint), _parse_payload(tuple(features)))
 
 
-def with_faults(parsed: DataFrame) -> DataFrame:
-    """Add ``faults``, a list of ``(record_no, field_name, reason)`` that is empty unless the request is rejected.
-
-    ``num_elements`` is added too: the payload's elements of any kind, or null if it has the wrong shape.
-    """
-    return with_fields(parsed, _diagnosis(tuple(parsed.schema["records"].dataType.elementType.names)))
-
-
 def distinct_requests(calls: DataFrame) -> DataFrame:
     """One row per request, however often it was captured. Copies collapse before the shuffle."""
     return calls.where(F.col("endpoint").isin(*ENDPOINTS)).dropDuplicates(["request_id"])
@@ -166,7 +110,7 @@ def distinct_requests(calls: DataFrame) -> DataFrame:
 def parse_requests(
     calls: DataFrame, features: Sequence[str], endpoints: Sequence[str] = ENDPOINTS, outcomes: Sequence[str] = OUTCOMES
 ) -> DataFrame:
-    """One parsed row per request to these endpoints that has one of these outcomes.
+    """From a stored table of calls, one parsed row per request to these endpoints with one of these outcomes.
 
     A large table is parsed where it is read, so the one shuffle carries just the requests and columns that are
     asked for, and not their JSON. A smaller one is shuffled first, which spreads the parsing over all cores.
@@ -195,20 +139,3 @@ def single_records(parsed: DataFrame) -> DataFrame:
     valid = ~has_outcome(REJECTED)
     singles = parsed.where(is_single()).withColumn("_record", F.when(valid, F.get("records", 0)))
     return singles.select("request_id", valid.alias("is_valid"), "_record.*")
-
-
-def list_faults(parsed: DataFrame) -> DataFrame:
-    """One row per fault of every rejected request."""
-    return with_faults(parsed.where(has_outcome(REJECTED))).select("request_id", F.inline("faults"))
-
-
-def batch_verdicts(parsed: DataFrame) -> DataFrame:
-    """For every batch its size, how many records are invalid and which is the first, and its outcome."""
-    invalid = F.when(F.col("num_elements").isNotNull(), F.array_distinct("faults.record_no"))
-    return with_faults(parsed.where(~is_single())).select(
-        "request_id",
-        F.col("num_elements").alias("num_records"),
-        F.array_size(invalid).alias("invalid_records"),
-        F.array_min(invalid).alias("first_invalid"),
-        "outcome",
-    )

@@ -60,6 +60,16 @@ def score(rows: DataFrame, model: Forest | None, required: Sequence[str] = (), o
     return _decode(rows, probabilities, F.lit(list(model.classes)))
 
 
+def probability_per_class(rows: DataFrame, model: Forest, key: Sequence[str]) -> DataFrame:
+    """One row per row that can be scored and class: its code, name and probability, and whether it is predicted."""
+    per_class = score(rows, model).select(
+        *key, F.col("class_code").alias("_predicted"), F.posexplode("probabilities").alias("class_code", "probability")
+    )
+    code = F.col("class_code")
+    name, is_predicted = F.lit(list(model.classes))[code], code == F.col("_predicted")
+    return per_class.select(*key, code, name.alias("class_name"), "probability", is_predicted.alias("is_predicted"))
+
+
 def _ids(models: Sequence[Forest]) -> Column:
     return F.lit([model.model_id for model in models]).cast("array<bigint>")
 

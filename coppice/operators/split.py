@@ -184,6 +184,15 @@ class Split:
         quotas = small_table(table.sparkSession, [(*name, quota) for name, quota in self.quotas.items()], schema)
         return table.join(F.broadcast(quotas), self.label, "left").select(*table.columns, "class_test_rows")
 
+    def count_copies(self) -> DataFrame:
+        """Every distinct row with its number of copies, in all and on each side, and its class's quota."""
+        copies = self.rows.groupBy(*self.train.columns).agg(
+            F.count("*").alias("num_rows"),
+            F.count_if(~F.col("is_test")).alias("train_rows"),
+            F.count_if("is_test").alias("test_rows"),
+        )
+        return self.with_quota(copies)
+
 
 def stratified_split(
     table: DataFrame, spec: TableSpec, settings: SplitSettings = SplitSettings(), allow_rare: bool = False

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 from coppice.operators.deliveries import labelled_rows, parse_files
 from coppice.operators.labels import decode_labels, encode_labels, feature_matrix, label_dictionary, select_features
 from coppice.operators.quality import (
-    WHOLE_TABLE,
     clean_rows,
     expect_columns,
     expect_shape,
     faulty_rows,
+    report_outcomes,
     standard_checks,
     validate,
 )
-from coppice.runtime import cached, run_folder, small_table
+from coppice.operators.split import Split
+from coppice.runtime import cached, run_folder
 from coppice.sources.files import first_existing
 from coppice.sources.sinks import store
 from coppice.sources.tables import is_parquet, read_first
@@ -54,6 +56,13 @@ def open_training_table(spark: SparkSession, paths: Sequence[str], spec: TableSp
     return rows if is_parquet(path) else store(rows, run_folder(spark))
 
 
+def store_sides(split: Split, output_dir: str) -> Split:
+    """Write the sides of a split to ``train.parquet`` and ``test.parquet``, and return it as stored."""
+    train = store(split.train, f"{output_dir}/train.parquet").withColumn("is_test", F.lit(False))
+    test = store(split.test, f"{output_dir}/test.parquet").withColumn("is_test", F.lit(True))
+    return replace(split, rows=train.unionByName(test))
+
+
 def encode_table(table: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:
     """The feature matrix with class codes, and the labels that the saved ``label_dictionary`` gives back.
 
@@ -79,14 +88,7 @@ def validate_source(
         found = False
     except (PySparkException, Py4JJavaError, ValueError) as error:
         log.warning("can't load %s: %s", list(paths), error)
-    access = small_table(
-        spark,
-        [
-            (name, WHOLE_TABLE, 0, int(not passed), passed)
-            for name, passed in [("exists", found), ("loads", table is not None)]
-        ],
-        "check_name string, column_name string, rows_checked bigint, violations bigint, passed boolean",
-    )
+    access = report_outcomes(spark, {"exists": found, "loads": table is not None})
     if table is None:
         return access
     columns = (*spec.key, *spec.columns)

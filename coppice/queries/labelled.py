@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coppice.operators import profile, quality, split
 from coppice.plans import intake
 from coppice.queries.inputs import clean_specimens, specimens
 from coppice.runtime import run_folder
 from coppice.sources.csv_files import read_written_csv, write_csv
-from coppice.sources.sinks import store
 from coppice.sources.tables import read_table
 from coppice.spec import FLOWERS, SPECIMENS, TableSpec
 
@@ -99,16 +97,5 @@ def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_keyless_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split order lines, which have no key, into two tables, and count each distinct row's copies in both."""
     table = read_table(spark, data_dir, "lineitem").select(*ORDER_LINES.columns).dropna(subset=ORDER_LINES.label)
-    sides, output_dir = split.stratified_split(table, ORDER_LINES, allow_rare=True), run_folder(spark, output_dir)
-    train = store(sides.train, f"{output_dir}/train").withColumn("is_test", F.lit(False))
-    test = store(sides.test, f"{output_dir}/test").withColumn("is_test", F.lit(True))
-    copies = (
-        train.unionByName(test)
-        .groupBy(*ORDER_LINES.columns)
-        .agg(
-            F.count("*").alias("num_rows"),
-            F.count_if(~F.col("is_test")).alias("train_rows"),
-            F.count_if("is_test").alias("test_rows"),
-        )
-    )
-    return sides.with_quota(copies)
+    sides = split.stratified_split(table, ORDER_LINES, allow_rare=True)
+    return intake.store_sides(sides, run_folder(spark, output_dir)).count_copies()

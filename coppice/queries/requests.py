@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators import answers, events, requests, traffic
+from coppice.operators import answers, events, faults, requests, traffic
 from coppice.operators.requests import BATCH, ENDPOINTS, FAILED, OK, REJECTED, SINGLE, ok_records
 from coppice.operators.scoring import score, score_by_model_id, with_rollout
 from coppice.plans import serving
+from coppice.plans.acceptance import check_scoring
 from coppice.plans.rescoring import read_answers, rescore
 from coppice.plans.training import train_and_save
 from coppice.queries.inputs import clean_specimens, current_model, parsed_requests, start_up
@@ -54,7 +55,7 @@ def parse_single_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every rejection: which record, which field and what is wrong with it."""
-    return requests.list_faults(parsed_requests(spark, data_dir, outcomes=[REJECTED]))
+    return faults.list_faults(parsed_requests(spark, data_dir, outcomes=[REJECTED]))
 
 
 def error_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def error_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each batch's outcome and the records that are to blame."""
-    return requests.batch_verdicts(parsed_requests(spark, data_dir, [BATCH]))
+    return faults.batch_verdicts(parsed_requests(spark, data_dir, [BATCH]))
 
 
 def explode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,4 +179,4 @@ def scoring_acceptance(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Fit and save a fresh model, then test it on the captured requests and the golden specimens."""
     table = clean_specimens(spark, data_dir)
     model = train_and_save(table, SPECIMENS, f"{run_folder(spark, output_dir)}/model")
-    return serving.acceptance(model, read_table(spark, data_dir, "score_requests"), table.where("golden"), FLOWERS)
+    return check_scoring(model, read_table(spark, data_dir, "score_requests"), table.where("golden"), FLOWERS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_finite
 from coppice.operators import evaluation, tree_count
-from coppice.operators.scoring import score
+from coppice.operators.scoring import probability_per_class, score
 from coppice.queries.inputs import clean_specimens, current_model, specimens
 from coppice.runtime import run_folder
 from coppice.sources.registry import ModelRegistry
@@ -30,19 +30,8 @@ def score_specimens(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current model's probability of each class for each specimen that it can score."""
-    model = current_model(spark, data_dir)
-    scored = score(specimens(spark, data_dir).where(all_finite(MEASURES)), model)
-    per_class = scored.select(
-        "specimen_id", "prediction", F.posexplode("probabilities").alias("class_code", "probability")
-    )
-    name = F.lit(list(model.classes))[F.col("class_code")]
-    return per_class.select(
-        "specimen_id",
-        "class_code",
-        name.alias("class_name"),
-        "probability",
-        (name == F.col("prediction")).alias("is_predicted"),
-    )
+    usable = specimens(spark, data_dir).where(all_finite(MEASURES))
+    return probability_per_class(usable, current_model(spark, data_dir), SPECIMENS.key)
 
 
 def saved_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

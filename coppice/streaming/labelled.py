@@ -34,13 +34,9 @@ def start_file_intake(
 
 def read_intake_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every file that :func:`start_file_intake` has seen, its verdict and its rows in the training table."""
-    appended = spark.read.parquet(f"{output_dir}/training").groupBy("file_path").agg(
-        F.lit(ACCEPTED).alias("verdict"), F.count("*").alias("rows_appended")
-    )
-    refused = spark.read.parquet(f"{output_dir}/quarantine").select(
-        "file_path", "verdict", F.lit(0).alias("rows_appended")
-    )
-    return appended.unionByName(refused)
+    training, quarantine = (spark.read.parquet(f"{output_dir}/{name}") for name in ("training", "quarantine"))
+    appended = training.groupBy("file_path").agg(F.lit(ACCEPTED).alias("verdict"), F.count("*").alias("rows_appended"))
+    return appended.unionByName(quarantine.select("file_path", "verdict", F.lit(0).alias("rows_appended")))
 
 
 def start_running_accuracy(

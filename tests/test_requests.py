@@ -8,6 +8,7 @@ import re
 import pytest
 
 from coppice.operators import answers, requests
+from coppice.operators.faults import batch_verdicts, with_faults
 from coppice.operators.requests import BATCH, SINGLE
 from coppice.runtime import small_table
 from coppice.sources.registry import ModelRegistry
@@ -70,7 +71,7 @@ def test_awkward_and_randomly_damaged_payloads(spark):
         (endpoint, mutated(payload, '[]{}",:\\ \n\f0.e-~t', draw))
         for endpoint, payload in draw.choices(seeds, k=20_000)
     ]
-    judged = requests.with_faults(parse(spark, *calls)).select("request_id", "outcome", "records", "faults")
+    judged = with_faults(parse(spark, *calls)).select("request_id", "outcome", "records", "faults")
     assert_rows(judged, [(index, *judged_in_python(*call)) for index, call in enumerate(calls)])
 
 
@@ -114,7 +115,7 @@ def test_very_long_payloads_are_read_whole(spark):
     note = ', "note": "' + '\\"]' * 200_000 + '"'
     many = "[" + ",".join([record()] * 50_000)
     parsed = parse(spark, (SINGLE, record(extra=note)), (BATCH, many + "]"), (BATCH, f"{many},{record('null')}]"))
-    assert tuples(requests.batch_verdicts(parsed)) == [(1, 50_000, 0, None, "ok"), (2, 50_001, 1, 50_000, "rejected")]
+    assert tuples(batch_verdicts(parsed)) == [(1, 50_000, 0, None, "ok"), (2, 50_001, 1, 50_000, "rejected")]
     assert tuples(requests.single_records(parsed)) == [(0, True, 1.0, 2.0, 3.0, 4.0)]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coppice.operators.answers import answer_requests
 from coppice.operators.requests import ok_records
 from coppice.plans import serving
+from coppice.plans.acceptance import check_answered
 from coppice.plans.rescoring import rescore
 from coppice.queries import logs, requests, streams
 from coppice.queries.inputs import clean_specimens, current_model, parsed_requests
@@ -137,7 +138,7 @@ def test_a_fresh_model_is_accepted(spark, small_data):
 def test_acceptance_notices_wrong_answers(spark, odd_data, model, answers, failed):
     answered = answer_requests(parsed_requests(spark, odd_data), model, "species")
     answered = answered.withColumn("answers", F.expr(answers))
-    assert {row.check_name for row in serving.check_answered(answered, FLOWERS).collect() if not row.passed} == failed
+    assert {row.check_name for row in check_answered(answered, FLOWERS).collect() if not row.passed} == failed
 
 
 def test_rescoring_touches_only_its_days_and_a_repeat_nothing(calls, model, tmp_path):
