@@ -70,7 +70,7 @@ def all_finite(names: Iterable[str], minimum: float | None = None) -> Column:
     """Whether all the named columns are finite, and at least ``minimum``. Parquet scans can push this test down."""
     above = "> double('-inf')" if minimum is None else f">= double('{minimum}')"
     test = "`{0}` IS NOT NULL AND double(`{0}`) {1} AND double(`{0}`) < double('inf')"
-    return F.expr(" AND ".join(test.format(name, above) for name in names))
+    return F.expr(" AND ".join(test.format(name, above) for name in names) or "true")
 
 
 def is_missing(value: Column) -> Column:

@@ -39,6 +39,8 @@ def rescore(
         rows = rows if since is None else rows.where(F.col(column) >= F.lit(since))
         return rows if before is None else rows.where(F.col(column) < F.lit(before))
 
+    table = _answer_table(path)
+    table.publish_staged(calls.sparkSession)
     stored = in_range(read_answers(calls.sparkSession, path, spec), "received_day")
     # A request's records share a partition and so are written together: the first stands for all.
     answered = stored.where((F.col("model_id") == model.model_id) & (F.col("record_no") == 0))
@@ -53,4 +55,4 @@ def rescore(
         F.lit(None).cast("string").alias(replaced),
         F.col("received_at").cast("date").alias("received_day"),
     )
-    _answer_table(path).upsert(answers, remember={replaced: spec.label})
+    table.upsert(answers, remember={replaced: spec.label})

@@ -32,9 +32,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_once(rows: DataFrame, path: str, version: int = 0) -> DataFrame:
-    """Like :func:`store`, but keeping the table as it is if this ``version`` of it was already written whole."""
-    spark, seal = rows.sparkSession, f"{path}/_VERSION_{version}"
+def store_once(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`store`, but keeping the table as it is if it was already written whole."""
+    spark, seal = rows.sparkSession, f"{path}/_STORED"
     if not files.exists(spark, seal):
         store(rows, path)
         files.write_text(spark, seal, "")
@@ -43,12 +43,21 @@ def store_once(rows: DataFrame, path: str, version: int = 0) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A plain partitioned table that holds one row per ``key``."""
+    """A plain partitioned table that holds one row per key. It allows one writer at a time.
+
+    Attributes:
+        path: The table's folder.
+        key: The columns that identify a row.
+        partition: The column that it is partitioned by.
+        file_format: The format of its files.
+        compact: Whether partitions are small enough to be written as one file each, as those of a summary are.
+    """
 
     path: str
     key: Sequence[str]
     partition: str
     file_format: str = "parquet"
+    compact: bool = False
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
@@ -62,34 +71,55 @@ class KeyedTable:
         self._writer(rows).save(self.path, mode="append")
 
     def upsert(self, rows: DataFrame, remember: Mapping[str, str] | None = None) -> None:
-        """Insert the rows, replacing stored ones of the same key. Other partitions are not rewritten."""
-        rows = pin(rows)
-        if not rows.isEmpty():
-            self.replace_partitions(self.merged(rows, remember))
-
-    def merged(self, rows: DataFrame, remember: Mapping[str, str] | None = None) -> DataFrame:
-        """What the partitions of ``rows``, which is read twice, hold after an upsert. Null keys are equal.
+        """Insert the rows, replacing stored ones of the same key, where nulls are equal.
 
         With ``remember={"a": "b"}``, a row's column ``a`` gets the ``b`` of the row that it replaces.
+        Swapping partitions isn't atomic, so their new content is first staged beside the table.
         """
-        if not files.exists(rows.sparkSession, self.path):
-            return rows
-        whole_row, old, new = F.struct(*rows.columns), F.col("old"), F.col("new")
-        stored, incoming = self._beside(rows).select(whole_row.alias("old")), rows.select(whole_row.alias("new"))
-        pairs = stored.join(incoming, [old[name].eqNullSafe(new[name]) for name in self.key], "full")
-        for name, replaced in (remember or {}).items():
-            new = new.withField(f"`{name}`", old[replaced])
-        return pairs.select(F.coalesce(new, old).alias("row")).select("row.*")
+        spark = rows.sparkSession
+        if not files.exists(spark, self.path):
+            self.replace_partitions(rows)
+            return
+        self.publish_staged(spark)
+        rows = pin(rows)
+        if not rows.isEmpty():
+            store(self._merged(rows, remember or {}), self._staged)
+            files.write_text(spark, self._pending_note, "not yet published")
+            self.publish_staged(spark)
+
+    def publish_staged(self, spark: SparkSession) -> None:
+        """Finish an upsert that has staged its partitions, as after a stop while they were being swapped."""
+        if files.exists(spark, self._pending_note) and files.measure(spark, self._pending_note).num_bytes:
+            self.replace_partitions(spark.read.parquet(self._staged))
+            files.write_text(spark, self._pending_note, "")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into."""
+        """Make ``rows`` the whole content of the partitions that they fall into. Others are left alone."""
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
+    @property
+    def _staged(self) -> str:
+        return f"{self.path.rstrip('/')}.staged"
+
+    @property
+    def _pending_note(self) -> str:
+        """A file that has content only from when the partitions are staged whole until they are all swapped."""
+        return f"{self._staged}/_PENDING"
+
     def _beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
         touched = collect_bounded(rows.select(self.partition).distinct(), _MAX_PARTITIONS, "partitions")
         stored = self.read(rows.sparkSession, rows.schema)
         return stored.where(F.col(self.partition).isin([value for (value,) in touched]))
 
+    def _merged(self, rows: DataFrame, remember: Mapping[str, str]) -> DataFrame:
+        whole_row, old, new = F.struct(*rows.columns), F.col("old"), F.col("new")
+        stored, incoming = self._beside(rows).select(whole_row.alias("old")), rows.select(whole_row.alias("new"))
+        pairs = stored.join(incoming, [old[name].eqNullSafe(new[name]) for name in self.key], "full")
+        for name, replaced in remember.items():
+            new = new.withField(f"`{name}`", old[replaced])
+        return pairs.select(F.coalesce(new, old).alias("row")).select("row.*")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.repartition(self.partition) if self.compact else rows
         return rows.write.format(self.file_format).partitionBy(self.partition)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.functions.times import epoch_seconds
-from coppice.runtime import is_single_machine, pin
-from coppice.sources.sinks import KeyedTable, store_once
+from coppice.runtime import is_single_machine
+from coppice.sources.sinks import KeyedTable
 
 # The column that carries the watermark, if there is one.
 WATERMARKED = "watermarked_at"
@@ -108,14 +108,9 @@ def write_batch(rows: DataFrame, table: str, batch_id: int, file_format: str = "
 
 
 def start_upserts(aggregate: DataFrame, table: KeyedTable, output_dir: str, schedule: Schedule) -> StreamingQuery:
-    """Keep a streaming aggregate in a table: every micro-batch upserts the rows that it changed.
+    """Keep a streaming aggregate in a table: every micro-batch upserts the rows that it changed."""
 
-    Swapping partitions isn't atomic. So their new content is staged first, and a batch that is run again
-    publishes what it had staged instead of merging with a table that may be half swapped.
-    """
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        merged = table.merged(pin(changed)).hint("rebalance")
-        table.replace_partitions(store_once(merged, f"{output_dir}/checkpoint/staged", version=batch_id))
+    def write(changed: DataFrame, _batch_id: int) -> None:
+        table.upsert(changed)
 
     return start_query(aggregate, write, output_dir, schedule, "update")

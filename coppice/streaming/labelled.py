@@ -45,7 +45,7 @@ def start_running_accuracy(
     """Rewrite ``running_accuracy``, one row per group, after each arrival. The state is three counts per group."""
 
     def write(figures: DataFrame, _batch_id: int) -> None:
-        store(figures.hint("rebalance"), f"{output_dir}/running_accuracy")
+        store(figures, f"{output_dir}/running_accuracy")
 
     return start_query(gated_accuracy(rows, spec, model, group), write, output_dir, schedule, "complete")
 

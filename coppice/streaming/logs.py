@@ -27,7 +27,7 @@ def _new_events(lines: DataFrame, spec: TableSpec, name: str, schedule: Schedule
 
 
 def _mix_table(spec: TableSpec, output_dir: str) -> KeyedTable:
-    return KeyedTable(f"{output_dir}/prediction_mix", key=["event_day", spec.label], partition="event_month")
+    return KeyedTable(f"{output_dir}/prediction_mix", key=["event_day", spec.label], partition="month", compact=True)
 
 
 def start_prediction_mix(
@@ -35,14 +35,14 @@ def start_prediction_mix(
 ) -> StreamingQuery:
     """Keep ``prediction_mix`` per day and class current; a late line corrects the day of its event."""
     mix = daily_mix(_new_events(lines, spec, PREDICTION, schedule), spec)
-    by_month = mix.withColumn("event_month", F.trunc("event_day", "month"))
+    by_month = mix.withColumn("month", F.trunc("event_day", "month"))
     return start_upserts(by_month, _mix_table(spec, output_dir), output_dir, schedule)
 
 
 def read_prediction_mix(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:
     """The current figures of :func:`start_prediction_mix`."""
     schema = f"event_day date, `{spec.label}` string, predictions bigint, mean_confidence double, confident bigint"
-    return _mix_table(spec, output_dir).read(spark, schema).drop("event_month")
+    return _mix_table(spec, output_dir).read(spark, schema).drop("month")
 
 
 def _time_slot(time: str, shift: int = 0) -> Column:

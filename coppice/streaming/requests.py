@@ -79,7 +79,7 @@ def read_scored_records(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _outcome_table(output_dir: str) -> KeyedTable:
-    return KeyedTable(f"{output_dir}/hourly_outcomes", key=["hour_start", "endpoint"], partition="month")
+    return KeyedTable(f"{output_dir}/hourly_outcomes", key=["hour_start", "endpoint"], partition="month", compact=True)
 
 
 def start_outcome_counts(

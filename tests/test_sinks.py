@@ -1,5 +1,7 @@
 """Appends and upserts keep one row per key and leave other partitions alone."""
 
+import shutil
+
 import pytest
 
 from coppice.runtime import small_table
@@ -43,8 +45,20 @@ def test_an_upsert_replaces_by_key_also_a_null_one_and_remembers_what_it_replace
     assert snapshot(tmp_path / "table/day=2") == other_day
 
 
-def test_a_version_is_stored_once_and_a_half_written_table_again(spark, tmp_path):
+def test_an_upsert_that_stopped_while_swapping_is_finished_by_the_next(spark, table, tmp_path, monkeypatch):
+    def crashing(self, rows):
+        shutil.rmtree(tmp_path / "table/day=1")
+        raise OSError("the disk is gone")
+
+    table.upsert(rows_of(spark, ("changed", 1, 1), ("kept", 2, 1)))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="the disk is gone"):
+        patched.setattr(KeyedTable, "replace_partitions", crashing)
+        table.upsert(rows_of(spark, ("changed", 3, 1)), remember={"before": "value"})
+    table.upsert(rows_of(spark, ("new", 4, 1)))
+    assert tuples(table.read(spark, SCHEMA)) == [("changed", 3, 1, 1), ("kept", 2, None, 1), ("new", 4, None, 1)]
+
+
+def test_a_half_written_table_is_stored_again_and_a_whole_one_is_not(spark, tmp_path):
     path = str(tmp_path / "table")
     spark.range(9).write.parquet(path)
-    attempts = [(1, 0), (2, 0), (3, 1)]
-    assert [store_once(spark.range(size), path, version).count() for size, version in attempts] == [1, 1, 3]
+    assert [store_once(spark.range(size), path).count() for size in (1, 2)] == [1, 1]
