@@ -16,21 +16,28 @@ class Size(NamedTuple):
     num_bytes: int
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same place on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
     """The first of some paths or glob patterns at which there is anything. It is an error if there is none."""
     for path in paths:
-        system, location = _locate(spark, path)
+        system, location = locate(spark, path)
         if system.globStatus(location):
             return path
     raise FileNotFoundError(f"none of these paths exists: {list(paths)}")
@@ -38,14 +45,14 @@ def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def measure(spark: SparkSession, path: str) -> Size:
     """The size of a file, or of all files below a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     summary = system.getContentSummary(location)
     return Size(summary.getFileCount(), summary.getLength())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     entries = system.listStatus(location) if system.exists(location) else []
     return sorted(entry.getPath().getName() for entry in entries)
 
@@ -63,7 +70,7 @@ def next_numbered(spark: SparkSession, folder: str, prefix: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text as one UTF-8 file, replacing that file's earlier content."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
