@@ -40,6 +40,12 @@ def _forest(parser: ArgumentParser) -> None:
     add("--depth", type=int, default=ForestSettings.max_depth, help="the greatest depth of a tree, up to 30")
     add("--bins", type=int, default=ForestSettings.max_bins, help="the bins per feature")
     add("--seed", type=int, default=ForestSettings.seed, help="the seed of the split and the forest")
+    add(
+        "--max-training-rows",
+        type=int,
+        default=ForestSettings.max_training_rows,
+        help="fit on a stratified sample of this size if there are more rows; 0 fits on all",
+    )
 
 
 def _gate(parser: ArgumentParser) -> None:

@@ -35,7 +35,7 @@ def _spec(args: Namespace) -> TableSpec:
 
 
 def _forest(args: Namespace) -> ForestSettings:
-    return ForestSettings(args.trees, args.depth, args.bins, args.seed)
+    return ForestSettings(args.trees, args.depth, args.bins, args.seed, args.max_training_rows or None)
 
 
 def _evaluation(args: Namespace) -> tuple[SplitSettings, ForestSettings, Gate]:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_finite
-from coppice.operators.condensing import WEIGHT, as_blocks, count_cells, is_worth_condensing, value_grids
 from coppice.operators.forest import Forest, fetch_nodes
 from coppice.operators.labels import class_code, class_sizes, select_features
-from coppice.runtime import concurrently, pin, run_folder
+from coppice.operators.split import stratified_sample
+from coppice.runtime import concurrently, pin
+from coppice.sources.scratch import Scratch
 from coppice.spec import ForestSettings, TableSpec
 
 _CODE, _VECTOR = "_code", "_features"
@@ -39,8 +40,8 @@ class _Classifier(RandomForestClassifier):
         return _Model(java_model)
 
 
-def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes: Sequence) -> Forest:
-    """The trees of a saved MLlib forest, ready for scoring."""
+def read_nodes(spark: SparkSession, path: str, features: Sequence[str], classes: Sequence) -> DataFrame:
+    """One row per node of a saved MLlib forest, as :meth:`Forest.from_nodes` describes them."""
     stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
     is_split = F.col("leftChild") >= 0
     weight = F.aggregate("impurityStats", F.lit(0.0), lambda total, part: total + part)
@@ -48,25 +49,33 @@ def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes
     shares = F.transform(
         "impurityStats", lambda part: F.coalesce(F.try_divide(part, "weight"), F.lit(1 / len(classes)))
     )
-    nodes = stored.withColumn("weight", weight).select(
+    return stored.withColumn("weight", weight).select(
         F.col("treeID").alias("tree_id"),
         F.col("id").alias("node_no"),
         F.get(F.lit(list(features)), F.col("split.featureIndex")).alias("measure"),
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.col("leftChild").alias("low_node"),
-        F.col("rightChild").alias("high_node"),
+        F.when(is_split, F.col("leftChild")).alias("low_node"),
+        F.when(is_split, F.col("rightChild")).alias("high_node"),
         F.when(~is_split, shares).alias("shares"),
     )
-    return Forest.from_nodes(fetch_nodes(nodes), features, classes)
+
+
+def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes: Sequence) -> Forest:
+    """The trees of a saved MLlib forest, ready for scoring."""
+    return Forest.from_nodes(fetch_nodes(read_nodes(spark, path, features, classes), len(classes)), features, classes)
 
 
 @dataclass(frozen=True)
 class FittedForest:
-    """An MLlib forest together with its label dictionary: a class's code is its position in ``classes``."""
+    """An MLlib forest together with its label dictionary: a class's code is its position in ``classes``.
+
+    It saw ``sampled_rows`` of a table's ``training_rows``: all of them, unless they exceed the bound of its settings.
+    """
 
     features: tuple[str, ...]
     classes: tuple
     training_rows: int
+    sampled_rows: int
     mllib: RandomForestClassificationModel
 
     @property
@@ -75,10 +84,11 @@ class FittedForest:
         return dict(zip(self.features, self.mllib.featureImportances.toArray().tolist(), strict=True))
 
     def export(self, spark: SparkSession, path: str | None = None) -> Forest:
-        """Write the forest in MLlib's format, by default to scratch space, and return it ready for scoring."""
-        path = run_folder(spark, path)
-        self.mllib.save(path)
-        return read_forest(spark, path, self.features, self.classes)
+        """The forest ready for scoring. On the way it is written in MLlib's format, which is kept only at ``path``."""
+        with Scratch(spark) as scratch:
+            path = path or scratch.new_path()
+            self.mllib.save(path)
+            return read_forest(spark, path, self.features, self.classes)
 
 
 def _num_tasks(num_points: int) -> int:
@@ -87,103 +97,62 @@ def _num_tasks(num_points: int) -> int:
     return max(2 ** max(0, round(math.log2(balanced))), math.ceil(num_points / _MAX_POINTS_PER_TASK))
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Coded rows on which, or on parts of which, any number of forests can be fitted.
-
-    Attributes:
-        features: The input columns, in order.
-        classes: The label dictionary.
-        num_rows: How many rows of the table the set stands for.
-        rows: Those rows, or their grid cells if the table was condensed.
-        min_blocks: Into how many points the cells are cut at least. ``None`` if the table wasn't condensed.
-    """
+def _points(table: DataFrame, spec: TableSpec, classes: Sequence, num_rows: int) -> DataFrame:
+    """The vectors and class codes that MLlib is given.
 
-    features: tuple[str, ...]
-    classes: tuple
-    num_rows: int
-    rows: DataFrame
-    min_blocks: int | None = None
-
-    def __post_init__(self) -> None:
-        if not self.num_rows:
-            raise ValueError("there are no rows to train on")
-
-    def part(self, condition: Column, num_rows: int) -> TrainingSet:
-        """The ``num_rows`` rows that meet a condition on the carried columns."""
-        return replace(self, rows=self.rows.where(condition), num_rows=num_rows)
-
-    def points(self) -> DataFrame:
-        """The weighted vectors that MLlib is given.
-
-        MLlib draws bootstrap weights by partition and position. Both are made to depend on the rows alone,
-        so equal tables give equal forests on any cluster, and a lost executor doesn't change the sample.
-        """
-        columns = [*self.features, _CODE]
-        if self.min_blocks is None:
-            points, num_points = self.rows.select(*columns, F.lit(1.0).alias(WEIGHT)), self.num_rows
-        else:
-            points = as_blocks(self.rows, columns, math.ceil(self.num_rows / self.min_blocks))
-            num_points = points.count()
-        ordered = points.repartition(_num_tasks(num_points), *points.columns).sortWithinPartitions(*points.columns)
-        vector = array_to_vector(F.array(*self.features)).alias(_VECTOR)
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
-        return pin(ordered.select(vector, F.col(_CODE).alias(_CODE, metadata=nominal), WEIGHT))
-
-    def fit_each(self, shapes: Sequence[ForestSettings]) -> list[FittedForest]:
-        """Grow one forest per entry of ``shapes``, a few side by side."""
-        points = self.points()
-
-        def grow(settings: ForestSettings) -> FittedForest:
-            estimator = _Classifier(
-                featuresCol=_VECTOR,
-                labelCol=_CODE,
-                weightCol=WEIGHT,
-                rawPredictionCol="",
-                numTrees=settings.num_trees,
-                maxDepth=settings.max_depth,
-                maxBins=settings.max_bins,
-                seed=settings.seed,
-                impurity="gini",
-                featureSubsetStrategy="sqrt",
-                cacheNodeIds=True,
-            )
-            return FittedForest(self.features, self.classes, self.num_rows, estimator.fit(points))
-
-        return concurrently(points.sparkSession, grow, shapes)
-
-    def fit(self, settings: ForestSettings) -> FittedForest:
-        """Grow one forest."""
-        return self.fit_each([settings])[0]
-
-
-def prepare_training(
-    table: DataFrame,
-    spec: TableSpec,
-    settings: ForestSettings,
-    classes: Sequence,
-    num_rows: int,
-    carried: Sequence[str] = (),
-) -> TrainingSet:
-    """Code a table of ``num_rows`` finite rows, all labelled with one of ``classes``, and condense it if it is large.
-
-    The ``carried`` columns are kept for :meth:`TrainingSet.part`, so that all parts share one pass over the table.
+    MLlib draws bootstrap weights by partition and position. Both are made to depend on the rows alone,
+    so equal tables give equal forests on any cluster, and a lost executor doesn't change the sample.
     """
-    table, code = select_features(table, spec, *carried), class_code(classes, spec.label)
+    code = class_code(classes, spec.label)
     checked_code = F.when(all_finite(spec.features) & code.isNotNull(), code).otherwise(
         F.raise_error("every training row needs finite features and a label of the dictionary")
     )
-    coded = table.select(*spec.features, checked_code.cast("double").alias(_CODE), *carried)
-    training = TrainingSet(spec.features, tuple(classes), num_rows, coded)
-    if num_rows <= settings.condense_above:
-        return training
-    grids = value_grids(table, spec, num_rows, settings)
-    if not is_worth_condensing(grids, num_rows):
-        return training
-    return replace(training, rows=pin(count_cells(coded, spec.features, grids)), min_blocks=settings.condense_above)
-
-
-def fit_forest(table: DataFrame, spec: TableSpec, settings: ForestSettings = ForestSettings()) -> FittedForest:
-    """Fit one forest on all rows of a table, coding its labels in sorted order."""
-    sizes = class_sizes(select_features(table, spec), [spec.label])
-    return prepare_training(table, spec, settings, [label for (label,) in sizes], sum(sizes.values())).fit(settings)
+    coded = table.select(*spec.features, checked_code.cast("double").alias(_CODE))
+    ordered = coded.repartition(_num_tasks(num_rows), *coded.columns).sortWithinPartitions(*coded.columns)
+    vector = array_to_vector(F.array(*spec.features)).alias(_VECTOR)
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+    return pin(ordered.select(vector, F.col(_CODE).alias(_CODE, metadata=nominal)))
+
+
+def fit_forests(
+    table: DataFrame, spec: TableSpec, sizes: Mapping[tuple, int], shapes: Sequence[ForestSettings]
+) -> list[FittedForest]:
+    """Grow one forest per entry of ``shapes`` on the same finite rows, a few side by side.
+
+    ``sizes`` gives the table's rows per ``(label,)`` in code order, which may be 0. The first shape's bound on the
+    rows holds for all.
+    """
+    classes, num_rows = tuple(label for (label,) in sizes), sum(sizes.values())
+    if not num_rows:
+        raise ValueError("there are no rows to train on")
+    sampled_rows = min(num_rows, shapes[0].max_training_rows or num_rows)
+    sample = stratified_sample(select_features(table, spec), spec, sizes, sampled_rows, shapes[0].seed)
+    points = _points(sample, spec, classes, sampled_rows)
+
+    def grow(settings: ForestSettings) -> FittedForest:
+        estimator = _Classifier(
+            featuresCol=_VECTOR,
+            labelCol=_CODE,
+            rawPredictionCol="",
+            numTrees=settings.num_trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            seed=settings.seed,
+            impurity="gini",
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+        )
+        return FittedForest(spec.features, classes, num_rows, sampled_rows, estimator.fit(points))
+
+    return concurrently(table.sparkSession, grow, shapes)
+
+
+def fit_forest(
+    table: DataFrame,
+    spec: TableSpec,
+    settings: ForestSettings = ForestSettings(),
+    sizes: Mapping[tuple, int] | None = None,
+) -> FittedForest:
+    """Fit one forest on a table. Unless its class ``sizes`` are given, they are counted and coded in sorted order."""
+    sizes = class_sizes(select_features(table, spec), [spec.label]) if sizes is None else sizes
+    return fit_forests(table, spec, sizes, [settings])[0]

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from coppice.operators.tree_walk import Tree
 from coppice.runtime import fetch_bounded
 
-MAX_NODES = 5_000_000
+# What the forests of one job may take up in every process that applies them.
+MAX_MODEL_BYTES = 512 * 2**20
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,6 +62,7 @@ def _tree(feature: np.ndarray, threshold: np.ndarray, children: np.ndarray, shar
     raise ValueError("the nodes don't form a tree")
 
 
-def fetch_nodes(nodes: DataFrame) -> pa.Table:
-    """Fetch a table of tree nodes, or fail if it is too large to be sent to every task."""
-    return fetch_bounded(nodes, MAX_NODES, "nodes in the trees")
+def fetch_nodes(nodes: DataFrame, num_classes: int) -> pa.Table:
+    """Fetch a table of tree nodes, or fail if they would take more than ``MAX_MODEL_BYTES``."""
+    bytes_per_node = 8 * (4 + num_classes)
+    return fetch_bounded(nodes, MAX_MODEL_BYTES // bytes_per_node, "nodes in the trees; fit on fewer rows or levels")

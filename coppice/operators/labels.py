@@ -13,7 +13,7 @@ from coppice.operators.ordering import RunningSum, scan_in_order
 from coppice.runtime import collect_bounded
 from coppice.spec import TableSpec
 
-# A column with more distinct values than this is an identifier, and nothing to stratify by or predict.
+# A column with more distinct values than this is an identifier, and nothing to predict.
 MAX_CLASSES = 100_000
 
 

@@ -5,26 +5,35 @@ enough to know its ``q``-th smallest ticket. Tickets are uniform, so that one li
 ``q / n``: one scan counts the tickets below the band and ranks the few in it (Meng, "Scalable simple random
 sampling and stratified sampling", 2013). Each row is then compared with the cut-off where it lies. The
 result depends on the rows alone, not on their order, the file layout or retried tasks.
+
+Sizes, quotas and cut-offs are tables, so there may be any number of classes. They are broadcast if they are few.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.draws import draw, draw_quantile
-from coppice.operators.labels import class_sizes
-from coppice.runtime import fetch_bounded, pin, schema_with, small_table
+from coppice.operators.labels import MAX_CLASSES
+from coppice.operators.ordering import RunningSum, Total, scan_in_order
+from coppice.runtime import collect_bounded, pin, schema_with, small_table
 from coppice.spec import SplitSettings, TableSpec
 
 _COPY_NO = "_copy_no"
 _MIN_COPIES_PER_TASK, _MAX_COPIES_PER_TASK = 50_000, 10_000_000
 _CHUNKS_PER_TASK = 100
+_MAX_BROADCAST_STRATA = 10_000
+
+# A sample takes this many rows of every class, where it can, before it shares out the rest by size.
+_SAMPLE_FLOOR = 1_000
 
 
 def class_quotas(sizes: Mapping[tuple, int], places: int) -> dict[tuple, int]:
@@ -37,15 +46,13 @@ def class_quotas(sizes: Mapping[tuple, int], places: int) -> dict[tuple, int]:
     return quotas
 
 
-def split_obstacle(sizes: Mapping[tuple, int], settings: SplitSettings) -> str | None:
-    """Why classes of these sizes can't be represented on both sides of a split, if they can't."""
-    total = sum(sizes.values())
-    test_rows = settings.test_rows(total)
-    lonely = [name[-1] for name, size in sizes.items() if size < 2]
-    if lonely:
-        return f"the class {lonely[0]!r} has only one row"
-    if min(test_rows, total - test_rows) < len(sizes):
-        return f"sides of {total - test_rows} and {test_rows} rows can't both hold {len(sizes)} classes"
+def split_obstacle(num_rows: int, num_classes: int, smallest: tuple[int, object], settings: SplitSettings) -> str | None:
+    """Why not every class can be on both sides of a split, given the size and label of the smallest; or ``None``."""
+    test_rows = settings.test_rows(num_rows)
+    if num_classes and smallest[0] < 2:
+        return f"the class {smallest[1]!r} has only one row"
+    if min(test_rows, num_rows - test_rows) < num_classes:
+        return f"sides of {num_rows - test_rows} and {test_rows} rows can't both hold {num_classes} classes"
     return None
 
 
@@ -66,87 +73,127 @@ def number_copies(table: DataFrame, num_rows: int) -> DataFrame:
     return chunks.select(*table.columns, F.explode(F.sequence("_start", stop)).alias(_COPY_NO))
 
 
-def _band(rank: int, size: int) -> tuple[int, int]:
-    """Draws between which the ticket of this rank lies, except with a probability below 1e-13."""
-    margin = 4 / math.sqrt(size) + 1 / size
-    return draw_quantile(rank / size - margin), draw_quantile(rank / size + margin)
+@dataclass(frozen=True)
+class Cuts:
+    """Where the rows of each stratum are cut into parts.
+
+    Attributes:
+        rows: Per stratum its columns, its ``_size``, and as ``_ranks`` the number of rows before each cut.
+        num_strata: The number of those rows.
+        num_cuts: The number of cuts in every stratum.
+        num_rows: The size of all strata together.
+    """
+
+    rows: DataFrame
+    num_strata: int
+    num_cuts: int
+    num_rows: int
+
+    @classmethod
+    def between(cls, table: DataFrame, strata: Sequence[str], parts: Mapping[tuple, Sequence[int]]) -> Cuts:
+        """The cuts that give each of a few strata parts of these sizes, which add up to its own."""
+        listed = [(*stratum, sum(sizes), list(accumulate(sizes[:-1]))) for stratum, sizes in parts.items()]
+        rows = small_table(table.sparkSession, listed, schema_with(table, strata, "_size bigint, _ranks array<bigint>"))
+        return cls(rows, len(parts), max(map(len, parts.values()), default=2) - 1, sum(map(sum, parts.values())))
+
+    @property
+    def strata(self) -> list[str]:
+        """The columns that name a stratum."""
+        return self.rows.columns[:-2]
+
+
+def _broadcast_if_few(per_stratum: DataFrame, num_strata: int) -> DataFrame:
+    """Rows per stratum, ready to be joined to a table. If they are many, adaptive execution splits large strata."""
+    return F.broadcast(per_stratum) if num_strata <= _MAX_BROADCAST_STRATA else per_stratum
 
 
-def _cutoffs(drawn: DataFrame, strata: Sequence[str], parts: Mapping[tuple, Sequence[int]], num_cuts: int) -> DataFrame:
-    """One row per stratum with ``_cutoffs``: the last ticket of each part but the last, null at rank 0."""
-    cuts = [
-        (*stratum, cut, rank, *_band(rank, sum(sizes)))
-        for stratum, sizes in parts.items()
-        for cut, rank in enumerate(accumulate(sizes[:-1]))
-        if rank
-    ]
-    schema = schema_with(drawn, strata, "_cut int, _rank bigint, _low bigint, _high bigint")
-    bands = small_table(drawn.sparkSession, cuts, schema)
-    number, cut = F.col("_ticket.draw"), [*strata, "_cut", "_rank"]
+def _cutoffs(drawn: DataFrame, cuts: Cuts) -> DataFrame:
+    """One row per stratum with ``_cutoffs``: the last ticket before each cut, null at rank 0."""
+    bands = cuts.rows.select("*", F.posexplode("_ranks").alias("_cut", "_rank")).where(F.col("_rank") > 0)
+    # The ticket of a rank lies within this margin of its expected share, except with a probability below 1e-13.
+    margin = 4 / F.sqrt("_size") + 1 / F.col("_size")
+    offset = F.col("_ticket.draw") / 2.0**64 + 0.5 - F.col("_rank") / F.col("_size")
+    cut = [*cuts.strata, "_cut", "_rank"]
     # All tickets below a band become one row, so a stratum of n rows leaves about 8 * sqrt(n) to be ranked.
     counted = (
-        drawn.join(F.broadcast(bands), list(strata))
-        .where(number <= F.col("_high"))
-        .groupBy(*cut, F.when(number >= F.col("_low"), F.col("_ticket")).alias("_near"))
+        drawn.join(_broadcast_if_few(bands, cuts.num_strata), cuts.strata)
+        .where(offset <= margin)
+        .groupBy(*cut, F.when(offset >= -margin, F.col("_ticket")).alias("_near"))
         .agg(F.count("*").alias("_rows"))
     )
     rank = F.sum("_rows").over(Window.partitionBy(*cut).orderBy(F.asc_nulls_first("_near")))
     nullable_ticket = drawn.schema.toNullable()["_ticket"].dataType
-    cutoff = F.when(F.col("_reached") == F.col("_rank"), F.col("_near").cast(nullable_ticket))
-    in_order = F.array(*[F.max(F.when(F.col("_cut") == index, cutoff)) for index in range(num_cuts)])
-    ranked = counted.repartition(*strata).withColumn("_reached", rank)
-    per_stratum = ranked.groupBy(*strata).agg(in_order.alias("_cutoffs"), F.count(cutoff).alias("_found"))
-    found = fetch_bounded(per_stratum, len(parts), "strata")
-    if sum(found["_found"].to_pylist()) < len(cuts):
-        raise ValueError("the rows can't be dealt out exactly; their key must be unique")
-    return drawn.sparkSession.createDataFrame(found.drop_columns("_found"))
 
+    def cutoff(index: int) -> Column:
+        is_last = (F.col("_cut") == index) & (F.col("_reached") == F.col("_rank"))
+        found = F.max(F.when(is_last, F.col("_near").cast(nullable_ticket)))
+        missed = F.bool_or(F.col("_cut") == index) & found.isNull()
+        complaint = F.raise_error("the rows can't be dealt out exactly; their key must be unique")
+        return F.when(missed, complaint).otherwise(found)
 
-def deal(
-    table: DataFrame,
-    strata: Sequence[str],
-    key: Sequence[str],
-    parts: Mapping[tuple, Sequence[int]],
-    seed: int,
-    name: str,
-) -> DataFrame:
-    """Deal each stratum's rows at random into parts of the given sizes, which add up to its own.
+    ranked = counted.repartition(*cuts.strata).withColumn("_reached", rank)
+    try:
+        return pin(ranked.groupBy(*cuts.strata).agg(F.array(*map(cutoff, range(cuts.num_cuts))).alias("_cutoffs")))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise ValueError(error.getMessageParameters()["errorMessage"]) from error
+
+
+def deal(table: DataFrame, key: Sequence[str], cuts: Cuts, seed: int, name: str) -> DataFrame:
+    """Deal each stratum's rows at random into the parts between its cuts.
 
     The new column ``name`` numbers the parts from 0. Deals under different names are independent.
-    Without a ``key``, rows are told apart by their values and a copy number. What is fetched and
-    broadcast is one row per entry of ``parts``.
+    Without a ``key``, rows are told apart by their values and a copy number.
     """
     if not key:
-        numbered = number_copies(table, sum(map(sum, parts.values())))
-        return deal(numbered, strata, numbered.columns, parts, seed, name).drop(_COPY_NO)
+        numbered = number_copies(table, cuts.num_rows)
+        return deal(numbered, numbered.columns, cuts, seed, name).drop(_COPY_NO)
     drawn = table.withColumn("_ticket", F.struct(draw(key, seed, name).alias("draw"), F.struct(*key).alias("key")))
-    num_cuts = max(map(len, parts.values()), default=2) - 1
-    passed = [F.coalesce(F.col("_ticket") > F.col("_cutoffs")[cut], F.lit(True)).cast("int") for cut in range(num_cuts)]
-    dealt = drawn.join(F.broadcast(_cutoffs(drawn, strata, parts, num_cuts)), list(strata), "left")
-    return dealt.select(*table.columns, sum(passed, F.lit(0)).alias(name))
+    passed = [F.coalesce(F.col("_ticket") > F.col("_cutoffs")[cut], F.lit(True)) for cut in range(cuts.num_cuts)]
+    dealt = drawn.join(_broadcast_if_few(_cutoffs(drawn, cuts), cuts.num_strata), cuts.strata, "left")
+    return dealt.select(*table.columns, sum((flag.cast("int") for flag in passed), F.lit(0)).alias(name))
 
 
-def hold_out(
+def pick(
     table: DataFrame,
     strata: Sequence[str],
     key: Sequence[str],
     sizes: Mapping[tuple, int],
     quotas: Mapping[tuple, int],
     seed: int,
+    name: str,
 ) -> DataFrame:
-    """Add ``is_test``, true for exactly each stratum's quota of rows; none if it has no quota."""
+    """Add the flag ``name``, true for exactly each of a few strata's quota of rows; none if it has no quota."""
     parts = {stratum: [quota, sizes[stratum] - quota] for stratum, quota in quotas.items()}
-    return deal(table, strata, key, parts, seed, "is_test").withColumn("is_test", F.col("is_test") == 0)
+    return deal(table, key, Cuts.between(table, strata, parts), seed, name).withColumn(name, F.col(name) == 0)
+
+
+def stratified_sample(table: DataFrame, spec: TableSpec, sizes: Mapping[tuple, int], count: int, seed: int) -> DataFrame:
+    """Exactly ``count`` rows of a table whose classes have these sizes, in proportion except that rare ones stay."""
+    if count >= sum(sizes.values()):
+        return table
+    if count < len(sizes):
+        raise ValueError(f"a sample of {count} rows can't hold {len(sizes)} classes")
+    floor = min(_SAMPLE_FLOOR, max(1, count // (2 * len(sizes))))
+    first = {name: min(size, floor) for name, size in sizes.items()}
+    rest = class_quotas({name: size - first[name] for name, size in sizes.items()}, count - sum(first.values()))
+    quotas = {name: first[name] + rest[name] for name in sizes}
+    return pick(table, [spec.label], spec.key, sizes, quotas, seed, "_sampled").where("_sampled").drop("_sampled")
 
 
 @dataclass(frozen=True)
 class Split:
-    """A table with ``is_test`` added, and for each class its size and its number of held-out rows."""
+    """A table with ``is_test`` added, which is true for ``test_rows`` of its ``num_rows``.
+
+    ``quotas`` has one row per label, with its ``class_rows`` and the ``class_test_rows`` that are held out of them.
+    """
 
     rows: DataFrame
     label: str
-    sizes: Mapping[tuple, int]
-    quotas: Mapping[tuple, int]
+    quotas: DataFrame
+    num_rows: int
+    test_rows: int
 
     @property
     def train(self) -> DataFrame:
@@ -159,30 +206,31 @@ class Split:
         return self.rows.where("is_test").drop("is_test")
 
     @property
-    def classes(self) -> tuple:
-        """The labels of both sides together, sorted."""
-        return tuple(label for (label,) in self.sizes)
+    def train_rows(self) -> int:
+        """The size of the training side."""
+        return self.num_rows - self.test_rows
 
-    @property
-    def num_rows(self) -> int:
-        """The size of both sides together."""
-        return sum(self.sizes.values())
+    @cached_property
+    def _classes(self) -> list[Row]:
+        return sorted(collect_bounded(self.quotas, MAX_CLASSES, "classes, which is too many to predict"))
 
     @property
-    def test_rows(self) -> int:
-        """The size of the held-out side."""
-        return sum(self.quotas.values())
+    def sizes(self) -> dict[tuple, int]:
+        """The rows per ``(label,)`` in sorted order, where the labels are few enough for a model."""
+        return {(label,): size for label, size, _ in self._classes}
 
     @property
-    def train_rows(self) -> int:
-        """The size of the training side."""
-        return self.num_rows - self.test_rows
+    def train_sizes(self) -> dict[tuple, int]:
+        """Like :attr:`sizes` for the training side alone."""
+        return {(label,): size - held_out for label, size, held_out in self._classes}
+
+    def pinned(self) -> Split:
+        """The same split, computed once so that its sides can be read many times."""
+        return replace(self, rows=pin(self.rows))
 
     def with_quota(self, table: DataFrame) -> DataFrame:
         """Add ``class_test_rows``, the number of rows held out of each row's class."""
-        schema = schema_with(table, [self.label], "class_test_rows bigint")
-        quotas = small_table(table.sparkSession, [(*name, quota) for name, quota in self.quotas.items()], schema)
-        return table.join(F.broadcast(quotas), self.label, "left").select(*table.columns, "class_test_rows")
+        return table.join(self.quotas, self.label, "left").select(*table.columns, "class_test_rows")
 
     def count_copies(self) -> DataFrame:
         """Every distinct row with its number of copies, in all and on each side, and its class's quota."""
@@ -194,6 +242,16 @@ class Split:
         return self.with_quota(copies)
 
 
+def _quota_table(sizes: DataFrame, label: str, num_rows: int, places: int) -> DataFrame:
+    """What :func:`class_quotas` gives, as ``class_test_rows``, for a table of any number of ``class_rows``."""
+    exact = F.col("class_rows").cast("decimal(19,0)") * F.lit(places).cast("decimal(18,0)")
+    total = F.lit(max(num_rows, 1))
+    shared = sizes.withColumns({"_whole": F.call_function("div", exact, total), "_behind": -(exact % total)})
+    ranked = scan_in_order(shared, [], ["_behind", label], _turn=RunningSum(F.lit(1)), _given=Total(F.col("_whole")))
+    quota = F.col("_whole") + (F.col("_turn") <= places - F.col("_given")).cast("int")
+    return ranked.select(label, "class_rows", quota.alias("class_test_rows"))
+
+
 def stratified_split(
     table: DataFrame, spec: TableSpec, settings: SplitSettings = SplitSettings(), allow_rare: bool = False
 ) -> Split:
@@ -201,11 +259,23 @@ def stratified_split(
 
     Unless ``allow_rare`` is set, it is an error if a class is too small to appear on both sides.
     """
-    sizes = class_sizes(table, [spec.label])
-    if not allow_rare and (obstacle := split_obstacle(sizes, settings)):
+    sizes = pin(table.groupBy(spec.label).agg(F.count("*").alias("class_rows")))
+    num_rows, num_classes, smallest, unlabelled = sizes.agg(
+        F.zeroifnull(F.sum("class_rows")),
+        F.count("*"),
+        F.min(F.struct("class_rows", spec.label)),
+        F.bool_or(F.isnull(spec.label)),
+    ).first()
+    if unlabelled:
+        raise ValueError(f"{spec.label} must not be null; set unlabelled rows aside first")
+    if not allow_rare and (obstacle := split_obstacle(num_rows, num_classes, smallest, settings)):
         raise ValueError(f"the table can't be stratified: {obstacle}")
-    quotas = class_quotas(sizes, settings.test_rows(sum(sizes.values())))
-    return Split(hold_out(table, [spec.label], spec.key, sizes, quotas, settings.seed), spec.label, sizes, quotas)
+    test_rows = settings.test_rows(num_rows)
+    quotas = pin(_quota_table(sizes, spec.label, num_rows, test_rows))
+    ranks = quotas.select(spec.label, F.col("class_rows").alias("_size"), F.array("class_test_rows").alias("_ranks"))
+    dealt = deal(table, spec.key, Cuts(ranks, num_classes, 1, num_rows), settings.seed, "is_test")
+    rows = dealt.withColumn("is_test", F.col("is_test") == 0)
+    return Split(rows, spec.label, _broadcast_if_few(quotas, num_classes), num_rows, test_rows)
 
 
 def stable_split(table: DataFrame, spec: TableSpec, settings: SplitSettings = SplitSettings()) -> DataFrame:
@@ -232,7 +302,8 @@ def fold_sizes(sizes: Mapping[tuple, int], num_folds: int) -> dict[tuple, list[i
 
 def stratified_folds(table: DataFrame, spec: TableSpec, parts: Mapping[tuple, Sequence[int]], seed: int) -> DataFrame:
     """Add ``fold_no``, from 1, for folds of the sizes that :func:`fold_sizes` gave."""
-    return deal(table, [spec.label], spec.key, parts, seed, "fold_no").withColumn("fold_no", F.col("fold_no") + 1)
+    dealt = deal(table, spec.key, Cuts.between(table, [spec.label], parts), seed, "fold_no")
+    return dealt.withColumn("fold_no", F.col("fold_no") + 1)
 
 
 def nested_samples(table: DataFrame, spec: TableSpec, sizes: Sequence[int], seed: int) -> DataFrame:
@@ -241,5 +312,6 @@ def nested_samples(table: DataFrame, spec: TableSpec, sizes: Sequence[int], seed
     The sizes ascend, and the last is that of the table.
     """
     parts = {(0,): [size - smaller for smaller, size in pairwise([0, *sizes])]}
-    dealt = deal(table.withColumn("_whole", F.lit(0)), ["_whole"], spec.key, parts, seed, "sample_no")
+    whole = table.withColumn("_whole", F.lit(0))
+    dealt = deal(whole, spec.key, Cuts.between(whole, ["_whole"], parts), seed, "sample_no")
     return dealt.drop("_whole").withColumn("sample_no", F.col("sample_no") + 1)

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators.evaluation import count_correct
-from coppice.operators.fitting import fit_forest, prepare_training
+from coppice.operators.fitting import fit_forest, fit_forests
 from coppice.operators.forest import Forest
 from coppice.operators.labels import class_sizes, select_features
 from coppice.operators.scoring import score_by_model_id
 from coppice.operators.split import fold_sizes, nested_samples, stratified_folds, stratified_split
-from coppice.runtime import concurrently, small_table
+from coppice.runtime import concurrently, pin, small_table
 from coppice.sources.model_store import save_model
 from coppice.spec import ForestSettings, Gate, SplitSettings, TableSpec
 
@@ -29,14 +29,13 @@ def cross_validate(
     """Every row with its ``fold_no``, scored by the forest that was fitted on the other folds."""
     spark, table = table.sparkSession, select_features(table, spec)
     sizes = class_sizes(table, [spec.label])
-    folds, num_rows = fold_sizes(sizes, num_folds), sum(sizes.values())
-    folded = stratified_folds(table, spec, folds, forest.seed)
-    training = prepare_training(folded, spec, forest, [label for (label,) in sizes], num_rows, carried=["fold_no"])
+    folds = fold_sizes(sizes, num_folds)
+    folded = pin(stratified_folds(table, spec, folds, forest.seed))
 
     def fit_without(fold_no: int) -> Forest:
-        fold_rows = sum(class_folds[fold_no - 1] for class_folds in folds.values())
-        others = training.part(F.col("fold_no") != fold_no, num_rows - fold_rows)
-        return replace(others.fit(forest).export(spark), model_id=fold_no)
+        other_sizes = {name: size - folds[name][fold_no - 1] for name, size in sizes.items()}
+        fitted = fit_forest(folded.where(F.col("fold_no") != fold_no), spec, forest, other_sizes)
+        return replace(fitted.export(spark), model_id=fold_no)
 
     models = concurrently(spark, fit_without, range(1, num_folds + 1))
     return score_by_model_id(folded.withColumn("model_id", F.col("fold_no")), models).drop("model_id")
@@ -50,13 +49,12 @@ def learning_curve(
     forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """The hold-out accuracy of forests fitted on nested samples that double up to the whole training side."""
-    spark, sides = table.sparkSession, stratified_split(select_features(table, spec), spec, split)
+    spark, sides = table.sparkSession, stratified_split(select_features(table, spec), spec, split).pinned()
     sizes = {step: -(-sides.train_rows // 2 ** (num_steps - step)) for step in range(1, num_steps + 1)}
-    samples = nested_samples(sides.train, spec, list(sizes.values()), split.seed)
-    training = prepare_training(samples, spec, forest, sides.classes, sides.train_rows, carried=["sample_no"])
+    samples = pin(nested_samples(sides.train, spec, list(sizes.values()), split.seed))
 
     def fit_sample(step: int) -> Forest:
-        return training.part(F.col("sample_no") <= step, sizes[step]).fit(forest).export(spark)
+        return fit_forest(samples.where(F.col("sample_no") <= step), spec, forest).export(spark)
 
     results = count_correct(sides.test, spec.label, concurrently(spark, fit_sample, sizes))
     rows = [
@@ -78,11 +76,11 @@ def smallest_passing_forest(
     gate: Gate = Gate(),
 ) -> DataFrame:
     """Try every tree count with every depth, and save the passing forest of fewest trees, then least depth."""
-    spark, sides = table.sparkSession, stratified_split(select_features(table, spec), spec, split)
-    training = prepare_training(sides.train, spec, forest, sides.classes, sides.train_rows)
+    spark, sides = table.sparkSession, stratified_split(select_features(table, spec), spec, split).pinned()
     # The largest forest takes longest, so it starts first.
     shapes = sorted(((trees, depth) for trees in tree_counts for depth in depths), reverse=True)
-    fitted = training.fit_each([replace(forest, num_trees=trees, max_depth=depth) for trees, depth in shapes])
+    settings = [replace(forest, num_trees=trees, max_depth=depth) for trees, depth in shapes]
+    fitted = fit_forests(sides.train, spec, sides.train_sizes, settings)
     models = concurrently(spark, lambda model: model.export(spark), fitted)
     results = dict(zip(shapes, count_correct(sides.test, spec.label, models), strict=True))
 

@@ -57,10 +57,10 @@ def open_training_table(spark: SparkSession, paths: Sequence[str], spec: TableSp
 
 
 def store_sides(split: Split, output_dir: str) -> Split:
-    """Write the sides of a split to ``train.parquet`` and ``test.parquet``, and return it as stored."""
-    train = store(split.train, f"{output_dir}/train.parquet").withColumn("is_test", F.lit(False))
-    test = store(split.test, f"{output_dir}/test.parquet").withColumn("is_test", F.lit(True))
-    return replace(split, rows=train.unionByName(test))
+    """Write a split in one pass as the tables ``sides/side=train`` and ``sides/side=test``, and return it as stored."""
+    sided = split.rows.withColumn("side", F.when(F.col("is_test"), "test").otherwise("train")).drop("is_test")
+    stored = store(sided, f"{output_dir}/sides", "side")
+    return replace(split, rows=stored.withColumn("is_test", F.col("side") == "test").drop("side"))
 
 
 def encode_table(table: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:

@@ -10,17 +10,19 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators.evaluation import count_correct, passes
-from coppice.operators.fitting import prepare_training
+from coppice.operators.fitting import fit_forest
 from coppice.operators.labels import class_sizes, select_features
-from coppice.operators.split import class_quotas, hold_out, split_obstacle
-from coppice.runtime import concurrently, run_folder, schema_with, small_table
+from coppice.operators.split import class_quotas, pick, split_obstacle
+from coppice.runtime import concurrently, schema_with, small_table
 from coppice.sources.metrics_file import Metrics, write_metrics
+from coppice.sources.scratch import Scratch
 from coppice.spec import ForestSettings, Gate, SplitSettings, TableSpec
 
 log = logging.getLogger(__name__)
@@ -38,6 +40,13 @@ class _Group:
     def num_rows(self) -> int:
         return sum(self.sizes.values())
 
+    def obstacle(self, split: SplitSettings) -> str | None:
+        smallest = min((size, label) for (_, label), size in self.sizes.items())
+        return split_obstacle(self.num_rows, len(self.sizes), smallest, split)
+
+    def quotas(self, split: SplitSettings) -> dict[tuple, int]:
+        return class_quotas(self.sizes, split.test_rows(self.num_rows))
+
     @property
     def file_stem(self) -> str:
         """A unique file name that hints at the group, whatever characters its name has."""
@@ -49,19 +58,18 @@ def _find_groups(table: DataFrame, strata: Sequence[str]) -> list[_Group]:
     return [_Group(number, name, dict(sizes)) for number, (name, sizes) in enumerate(by_name, start=1)]
 
 
-def _stage_splits(
+def _split_groups(
     table: DataFrame, spec: TableSpec, column: str, groups: Sequence[_Group], split: SplitSettings
-) -> str:
-    """Write the groups' rows with ``is_test`` to a scratch table partitioned by ``group_no``; return its path."""
-    spark, sizes, quotas = table.sparkSession, {}, {}
+) -> DataFrame:
+    """The groups' rows with ``is_test``, and with ``group_no`` in place of the grouping column."""
+    sizes, quotas = {}, {}
     for group in groups:
         sizes |= group.sizes
-        quotas |= class_quotas(group.sizes, split.test_rows(group.num_rows))
-    sides = hold_out(table, [column, spec.label], spec.key, sizes, quotas, split.seed)
-    schema, path = schema_with(table, [column], "group_no int"), run_folder(spark)
-    numbers = small_table(spark, [(group.name, group.number) for group in groups], schema)
-    sides.join(F.broadcast(numbers), column).drop(column).write.partitionBy("group_no").parquet(path)
-    return path
+        quotas |= group.quotas(split)
+    sides = pick(table, [column, spec.label], spec.key, sizes, quotas, split.seed, "is_test")
+    schema = schema_with(table, [column], "group_no int")
+    numbers = small_table(table.sparkSession, [(group.name, group.number) for group in groups], schema)
+    return sides.join(F.broadcast(numbers), column).drop(column)
 
 
 def train_per_group(
@@ -79,21 +87,22 @@ def train_per_group(
     """
     spark, table = table.sparkSession, select_features(table, spec, column).where(F.col(column).isNotNull())
     groups = _find_groups(table, [column, spec.label])
-    splittable = [group for group in groups if not split_obstacle(group.sizes, split)]
-    staged = _stage_splits(table, spec, column, splittable, split)
+    sides = _split_groups(table, spec, column, [group for group in groups if not group.obstacle(split)], split)
 
-    def evaluate(group: _Group) -> tuple:
-        classes = [label for _, label in group.sizes]
-        if obstacle := split_obstacle(group.sizes, split):
+    def evaluate(staged: DataFrame, group: _Group) -> tuple:
+        if obstacle := group.obstacle(split):
             log.warning("skipping %s %r: %s", column, group.name, obstacle)
-            return group.name, group.num_rows, len(classes), False, None, None
-        rows, test_rows = spark.read.parquet(f"{staged}/group_no={group.number}"), split.test_rows(group.num_rows)
-        training = prepare_training(rows.where(~F.col("is_test")), spec, forest, classes, group.num_rows - test_rows)
-        [correct] = count_correct(rows.where("is_test"), spec.label, [training.fit(forest).export(spark)])
-        metrics = Metrics(correct / test_rows, group.num_rows, len(spec.features), len(classes))
+            return group.name, group.num_rows, len(group.sizes), False, None, None
+        rows, test_rows = staged.where(F.col("group_no") == group.number), split.test_rows(group.num_rows)
+        train_sizes = {stratum[1:]: group.sizes[stratum] - quota for stratum, quota in group.quotas(split).items()}
+        model = fit_forest(rows.where(~F.col("is_test")), spec, forest, train_sizes).export(spark)
+        [correct] = count_correct(rows.where("is_test"), spec.label, [model])
+        metrics = Metrics(correct / test_rows, group.num_rows, len(spec.features), len(group.sizes))
         write_metrics(spark, metrics, f"{metrics_dir}/{group.file_stem}.csv")
-        return group.name, group.num_rows, len(classes), True, test_rows, metrics.accuracy
+        return group.name, group.num_rows, len(group.sizes), True, test_rows, metrics.accuracy
 
-    results = concurrently(spark, evaluate, sorted(groups, key=lambda group: -group.num_rows))
+    with Scratch(spark) as scratch:
+        largest_first = sorted(groups, key=lambda group: -group.num_rows)
+        results = concurrently(spark, partial(evaluate, scratch.table(sides, "group_no")), largest_first)
     figures = "num_samples bigint, num_classes int, trained boolean, test_rows bigint, accuracy double"
     return small_table(spark, results, schema_with(table, [column], figures)).withColumn("passed", passes(gate))

@@ -79,7 +79,7 @@ def evaluate_and_gate(
     """Train and evaluate on a table, then judge the metrics file that this very run wrote."""
     spark, path = table.sparkSession, _blank_metrics_file(table.sparkSession, output_dir)
     evaluation = train_and_evaluate(table, spec, path, split, forest)
-    return gate_metrics_file(spark, path, _expected_counts(spec, table.count(), evaluation), gate)
+    return gate_metrics_file(spark, path, _expected_counts(spec, evaluation.run.split.num_rows, evaluation), gate)
 
 
 def _write_data_report(candidate: DataFrame, spec: TableSpec, path: str) -> tuple[int, bool]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coppice.operators.deliveries import ROW_KEY, source_files
 from coppice.operators.evaluation import count_correct
-from coppice.operators.fitting import fit_forest, prepare_training
+from coppice.operators.fitting import fit_forest
 from coppice.operators.forest import Forest
 from coppice.operators.labels import select_features
 from coppice.operators.quality import clean_rows
@@ -65,8 +65,8 @@ def fit_with_holdout(
     allow_rare: bool = False,
 ) -> HoldoutRun:
     """Split a table of labelled, finite rows and fit on one side, with the labels of both coded."""
-    sides = stratified_split(select_features(table, spec), spec, split, allow_rare)
-    fitted = prepare_training(sides.train, spec, forest, sides.classes, sides.train_rows).fit(forest)
+    sides = stratified_split(select_features(table, spec), spec, split, allow_rare).pinned()
+    fitted = fit_forest(sides.train, spec, forest, sides.train_sizes)
     return HoldoutRun(sides, fitted.export(table.sparkSession))
 
 
@@ -81,7 +81,7 @@ def train_and_evaluate(
     """Measure a forest's hold-out accuracy and write the metrics file."""
     run = fit_with_holdout(table, spec, split, forest, allow_rare)
     [correct] = count_correct(run.split.test, spec.label, [run.model])
-    metrics = Metrics(correct / run.split.test_rows, run.split.num_rows, len(spec.features), len(run.split.classes))
+    metrics = Metrics(correct / run.split.test_rows, run.split.num_rows, len(spec.features), len(run.model.classes))
     write_metrics(table.sparkSession, metrics, metrics_path)
     log.info("hold-out accuracy %.4f on %d rows", metrics.accuracy, run.split.test_rows)
     return Evaluation(run, correct, metrics)
@@ -109,9 +109,9 @@ def evaluate_deliveries(files: DataFrame, spec: TableSpec, output_dir: str) -> t
 def train_and_save(
     table: DataFrame, spec: TableSpec, model_dir: str, forest: ForestSettings = ForestSettings()
 ) -> Forest:
-    """Fit a forest on all rows and make it the model of ``model_dir``."""
+    """Fit a forest with nothing held out, and make it the model of ``model_dir``."""
     fitted = fit_forest(table, spec, forest)
-    log.info("saving a forest fitted on %d rows to %s", fitted.training_rows, model_dir)
+    log.info("saving a forest fitted on %d of %d rows to %s", fitted.sampled_rows, fitted.training_rows, model_dir)
     return save_model(table.sparkSession, fitted, model_dir)
 
 

@@ -25,15 +25,13 @@ def _whole_version(spark: SparkSession, model_dir: str) -> str | None:
     return None
 
 
-def save_dictionary(
-    spark: SparkSession, model: FittedForest | Forest, model_dir: str, training_rows: int | None = None
-) -> str:
+def save_dictionary(spark: SparkSession, model: FittedForest | Forest, model_dir: str, **row_counts: int) -> str:
     """The first half of a save: open a new version, write the dictionary and return the version's folder."""
     version = files.next_numbered(spark, model_dir, "v")
     dictionary = spark.range(1, numPartitions=1).select(
         F.lit(list(model.features)).alias("features"),
         F.lit(list(model.classes)).alias("classes"),
-        F.lit(training_rows).cast("bigint").alias("training_rows"),
+        *[F.lit(count).cast("bigint").alias(name) for name, count in row_counts.items()],
     )
     dictionary.write.parquet(f"{version}/{_DICTIONARY}")
     return version
@@ -41,7 +39,8 @@ def save_dictionary(
 
 def save_model(spark: SparkSession, model: FittedForest, model_dir: str) -> Forest:
     """Make ``model`` the folder's model in place of any earlier one, and return it ready for scoring."""
-    version = save_dictionary(spark, model, model_dir, model.training_rows)
+    row_counts = {"training_rows": model.training_rows, "sampled_rows": model.sampled_rows}
+    version = save_dictionary(spark, model, model_dir, **row_counts)
     forest = model.export(spark, f"{version}/{_FOREST}")
     files.write_text(spark, f"{version}/{_SEAL}", "")
     return forest
@@ -62,6 +61,6 @@ def load_model(spark: SparkSession, model_dir: str) -> Forest:
 
 
 def saved_training_rows(spark: SparkSession, model_dir: str) -> int | None:
-    """How many rows the folder's model was fitted on, if there is one."""
+    """The size of the table that the folder's model was fitted on, if there is a model."""
     version = _whole_version(spark, model_dir)
     return spark.read.parquet(f"{version}/{_DICTIONARY}").first().training_rows if version else None

@@ -71,7 +71,8 @@ class ModelRegistry:
         """Those of the models that have trees."""
         wanted = self.trees.where(F.col("model_id").isin([model.model_id for model in models]))
         numbered = wanted.select("model_id", "tree_id", F.posexplode("nodes").alias("node_no", "node"))
-        nodes = fetch_nodes(numbered.select("model_id", "tree_id", "node_no", "node.*"))
+        num_classes = max((len(model.classes) for model in models), default=0)
+        nodes = fetch_nodes(numbered.select("model_id", "tree_id", "node_no", "node.*"), num_classes)
         return [
             Forest.from_nodes(own, model.feature_names, model.classes, model.model_id)
             for model in models

@@ -26,9 +26,9 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str, file_f
     return spark.read.schema(schema).format(file_format).load(path)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Overwrite a Parquet table with ``rows`` and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -68,20 +68,19 @@ class ForestSettings:
 
     Attributes:
         num_trees: The number of trees.
-        max_depth: The most splits on a path, up to 30. Fully grown trees would get bigger with every noisy
-            row; with a limit, a forest's size has a bound that doesn't depend on the table.
+        max_depth: The most splits on a path, up to 30. By default trees grow until no split helps.
         max_bins: The number of quantile bins between which a feature can be split.
         seed: The seed of the bootstrap samples and feature subsets.
-        condense_above: A table with more rows is first aggregated to weighted points.
-        condensed_bins: In doing so, a feature with more than ``max_bins`` values gets this many bins.
+        max_training_rows: The bound on the labelled rows that one forest is fitted on, or ``None`` for no bound.
+            Fully grown trees get bigger with every noisy row, and a forest must fit in one process. Of a larger
+            table, a seeded sample of exactly this size is drawn that keeps the proportions and every class.
     """
 
     num_trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 30
     max_bins: int = 64
     seed: int = 42
-    condense_above: int = 100_000
-    condensed_bins: int = 32
+    max_training_rows: int | None = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from coppice.operators.evaluation import accuracy
-from coppice.operators.fitting import fit_forest, prepare_training
+from coppice.operators.fitting import fit_forest
 from coppice.operators.scoring import NoModelError, describe_model, score
 from coppice.plans.training import load_or_train
 from coppice.queries import saved_models
@@ -73,38 +73,37 @@ def test_equal_tables_give_equal_forests(spark, noisy, model):
     assert tuples(score(noisy, again)) == tuples(score(noisy, model))
 
 
-@pytest.mark.parametrize("spec", [SPEC, SPEC.keyed_by()])
-def test_condensing_keeps_the_weight_of_every_row(spark, spec):
-    large = ruled_table(spark, 100_000)
-    training = prepare_training(large, spec, replace(SMALL, condense_above=5_000), CLASSES, 100_000)
-    points = training.points()
-    assert points.count() < 10_000
-    weights = points.groupBy("_code").agg(F.round(F.sum("_weight"), 3))
-    assert [weight for _, weight in tuples(weights)] == [rows for _, rows in tuples(large.groupBy("label").count())]
-    assert accuracy(score(large, training.fit(SMALL).export(spark)), "label").first().accuracy == 1
-
-
-def test_a_part_of_a_condensed_table_weighs_as_much_as_its_rows(spark):
-    large = ruled_table(spark, 30_000).withColumn("early", F.col("id") < 12_345)
-    training = prepare_training(large, SPEC, replace(SMALL, condense_above=1_000), CLASSES, 30_000, carried=["early"])
-    weight = training.part(F.col("early"), 12_345).points().agg(F.sum("_weight")).first()[0]
-    assert weight == pytest.approx(12_345)
-
-
-def test_a_table_too_wide_to_condense_is_fitted_as_it_is(spark):
-    spec = TableSpec(tuple("abcdefgh"), "label", key=("id",))
-    wide = ruled_table(spark, 2_000).withColumns({name: F.hash("id", F.lit(name)) for name in spec.features})
-    points = prepare_training(wide, spec, replace(SMALL, condense_above=100), CLASSES, 2_000).points()
-    assert tuples(points.select(vector_to_array(F.col("_features")))) == tuples(wide.select(F.array(*spec.features)))
-
-
-def test_condensing_copes_with_a_constant_feature_and_a_hot_row(spark):
-    large = ruled_table(spark, 30_000).withColumn("noise", F.lit(-1.0))
-    hot = large.unionByName(
-        spark.range(30_000, 60_000).selectExpr("id", "7 AS size", "-1d AS noise", "'small' AS label")
+def uniform(salt):
+    return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(10**9)) / 1e9
+
+
+@pytest.mark.parametrize("num_rows", [100_000, 100_001])
+def test_a_small_class_in_the_tail_of_a_continuous_feature_is_learnt_at_any_size(spark, num_rows):
+    large = spark.range(num_rows).withColumns({"size": uniform(1), "noise": uniform(2)})
+    large = large.withColumn("label", F.when(F.col("size") > 0.987, "tail").otherwise("bulk"))
+    learnt = fit_forest(large, SPEC, ForestSettings(num_trees=20))
+    assert learnt.sampled_rows == num_rows
+    assert accuracy(score(large.where("label = 'tail'"), learnt.export(spark)), "label").first().accuracy > 0.95
+
+
+def test_a_rule_that_needs_more_than_ten_levels_is_recovered(spark):
+    board = spark.range(5 * 40 * 40).selectExpr("id", "id % 40 AS size", "id div 40 % 40 AS noise")
+    board = board.withColumn("label", F.pmod(F.hash("size", "noise"), F.lit(4)))
+    deep, shallow = (
+        accuracy(score(board, fit_forest(board, SPEC, settings).export(spark)), "label").first().accuracy
+        for settings in (ForestSettings(num_trees=5), ForestSettings(num_trees=5, max_depth=10))
     )
-    training = prepare_training(hot, SPEC, replace(SMALL, condense_above=1_000), CLASSES, 60_000)
-    assert training.points().agg(F.max("_weight")).first()[0] <= 60
+    assert deep > 0.99 and shallow < 0.9
+
+
+@pytest.mark.parametrize("spec", [SPEC, SPEC.keyed_by()])
+def test_a_bound_on_the_rows_keeps_every_class_and_is_saved_with_the_model(spark, spec, tmp_path):
+    rare = spark.range(30_000, 30_020).selectExpr("id", "99 AS size", "0d AS noise", "'rare' AS label")
+    large = ruled_table(spark, 30_000).unionByName(rare)
+    learnt = model_store.save_model(spark, fit_forest(large, spec, replace(SMALL, max_training_rows=900)), str(tmp_path))
+    assert accuracy(score(large, learnt), "label").first().accuracy == 1
+    saved = spark.read.parquet(str(tmp_path / "v000001/dictionary"))
+    assert tuples(saved, "training_rows", "sampled_rows") == [(30_020, 900)]
 
 
 @pytest.mark.parametrize(
@@ -162,7 +161,7 @@ def test_the_registry_refuses_too_few_and_too_large_models(spark, odd_data, monk
     assert [model.model_id for model in saved.newest(2)] == [3, 1]
     with pytest.raises(NoModelError):
         saved.newest(3)
-    monkeypatch.setattr("coppice.operators.forest.MAX_NODES", 5)
+    monkeypatch.setattr("coppice.operators.forest.MAX_MODEL_BYTES", 280)
     with pytest.raises(TooLargeError):
         saved.current()
 

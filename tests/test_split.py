@@ -15,6 +15,7 @@ from coppice.operators.split import (
     number_copies,
     stable_split,
     stratified_folds,
+    stratified_sample,
     stratified_split,
 )
 from coppice.queries import labelled
@@ -92,6 +93,20 @@ def test_a_large_split_is_exact_random_and_needs_no_shuffle(spark):
     assert "ShuffleQueryStage" not in final_plan(split.rows.where("id < 10"))
 
 
+def test_two_hundred_thousand_labels_and_a_hot_one_split_exactly(spark):
+    label = F.when(F.col("id") < 500_000, F.col("id") % 200_000).otherwise(-1).alias("label")
+    split = stratified_split(spark.range(750_001).select("id", F.lit(1.0).alias("x"), label), KEYED, allow_rare=True)
+    sizes = {(-1,): 250_001} | {(label,): 2 + (label < 100_000) for label in range(200_000)}
+    held = split.rows.groupBy("label").agg(F.count_if("is_test")).toArrow().to_pydict().values()
+    assert {(label,): count for label, count in zip(*held, strict=True)} == class_quotas(sizes, 225_001)
+
+
+def test_a_sample_is_exact_proportional_and_keeps_rare_classes_whole(spark):
+    sizes = {("a",): 9_100, ("b",): 1_100, ("c",): 7}
+    sample = stratified_sample(table_of(spark, a=9_100, b=1_100, c=7), KEYED, sizes, 604, seed=42)
+    assert Counter(tuples(sample, "label")) == {("a",): 100 + 357, ("b",): 100 + 40, ("c",): 7}
+
+
 def test_the_split_does_not_depend_on_layout_but_on_the_seed(spark):
     table = table_of(spark, a=300, b=77)
     first = tuples(stratified_split(table, KEYED).rows)

@@ -82,6 +82,19 @@ def test_the_gate_passes_on_the_specimens(spark, small_data, num_clean):
     assert report["num_samples"].observed == num_clean
 
 
+def test_an_evaluation_reads_its_table_at_most_three_times(spark, small_data, num_clean, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = clean_specimens(spark, small_data)
+    release.evaluate_and_gate(table.mapInArrow(counting, table.schema), SPECIMENS, str(tmp_path), forest=QUICK)
+    assert num_clean <= rows_read.value <= 3 * num_clean
+
+
 @pytest.mark.parametrize(
     ("text", "failed"),
     [
