@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators import scoring
+from coppice.operators.labels import with_numeric_features
 from coppice.operators.profile import class_distribution, profile_table
 from coppice.operators.quality import all_passed
 from coppice.plans import intake, serving, training
@@ -46,8 +47,8 @@ def _schedule(args: Namespace) -> Schedule | None:
     return Schedule(args.interval, args.max_lateness) if args.stream or args.interval or args.max_lateness else None
 
 
-def _training_rows(spark: SparkSession, args: Namespace) -> DataFrame:
-    return intake.open_training_table(spark, args.table, _spec(args))
+def _training_rows(spark: SparkSession, args: Namespace, output_dir: str | None = None) -> DataFrame:
+    return intake.open_training_table(spark, args.table, _spec(args), output_dir)
 
 
 def _show(result: DataFrame) -> bool:
@@ -77,7 +78,8 @@ def profile(spark: SparkSession, args: Namespace) -> bool:
 
 def evaluate(spark: SparkSession, args: Namespace) -> bool:
     """Measure hold-out accuracy on the clean rows, write metrics.csv and apply the gate to it."""
-    return _show(releasing.evaluate_and_gate(_training_rows(spark, args), _spec(args), args.output, *_evaluation(args)))
+    rows = _training_rows(spark, args, args.output)
+    return _show(releasing.evaluate_and_gate(rows, _spec(args), args.output, *_evaluation(args)))
 
 
 def train(spark: SparkSession, args: Namespace) -> bool:
@@ -102,7 +104,8 @@ def health(spark: SparkSession, args: Namespace) -> bool:
 
 def score(spark: SparkSession, args: Namespace) -> bool:
     """Add a saved model's predictions to a table."""
-    scored = scoring.score(read_first(spark, args.table), load_model(spark, args.model))
+    model = load_model(spark, args.model)
+    scored = scoring.score(with_numeric_features(read_first(spark, args.table), model.features), model)
     return _show(store(scored, f"{args.output}/scored"))
 
 

@@ -16,6 +16,8 @@ from coppice.functions.numbers import holds, is_number, is_whole_number
 # The cell texts that stand for a missing value.
 MISSING_CELLS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 
+Test = Callable[[Column], Column]
+
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
@@ -42,7 +44,7 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_CELLS), cell)
 
 
-def narrowest_type(has_rows: Column, every_cell: Callable[[Callable[[Column], Column]], Column]) -> Column:
+def narrowest_type(has_rows: Column, every_cell: Callable[[Test], Column], is_double: Test = is_number) -> Column:
     """The name of the first type that fits a whole column, whose missing cells are null.
 
     ``every_cell(test)`` tells whether all cells pass a test. Only doubles and strings can have gaps.
@@ -51,6 +53,6 @@ def narrowest_type(has_rows: Column, every_cell: Callable[[Callable[[Column], Co
         F.when(~has_rows, "string")
         .when(every_cell(lambda cell: holds(cell.rlike(r"\A(?i:true|false)\z"))), "boolean")
         .when(every_cell(is_whole_number), "bigint")
-        .when(every_cell(lambda cell: cell.isNull() | is_number(cell)), "double")
+        .when(every_cell(lambda cell: cell.isNull() | is_double(cell)), "double")
         .otherwise("string")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # The spellings of a number. Spark's own cast is laxer: it also takes "5d", "0x1p3" and outer tabs.
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_NOT_FINITE = r"(?i:nan|inf|infinity)"
+_INFINITE = r"\A[+-]?(?i:inf|infinity)\z"
+_NOT_A_NUMBER = r"\A[+-]?(?i:nan)\z"
 _WHOLE = r"[0-9]++"
 
 
@@ -45,15 +46,19 @@ def is_whole_number(text: Column) -> Column:
     return _spells(text, _WHOLE) & text.try_cast("bigint").isNotNull()
 
 
+def is_number_or_infinity(text: Column) -> Column:
+    """Whether text is a decimal number or exactly a word for infinity."""
+    return is_number(text) | holds(text.rlike(_INFINITE))
+
+
 def parse_number(text: Column) -> Column:
     """The double that text spells in digits, or null."""
     return F.when(is_number(text), text.try_cast("double"))
 
 
 def parse_float(text: Column) -> Column:
-    """Like :func:`parse_number`, but also reading the words for NaN and infinity."""
-    word = F.when(_spells(text, _NOT_FINITE), F.coalesce(text.try_cast("double"), F.lit(math.nan)))
-    return F.coalesce(parse_number(text), word)
+    """Like :func:`parse_number`, but also reading the words for NaN and infinity, which take no outer spaces."""
+    return F.when(is_number_or_infinity(text), text.try_cast("double")).when(text.rlike(_NOT_A_NUMBER), math.nan)
 
 
 def as_doubles(names: Iterable[str]) -> list[Column]:

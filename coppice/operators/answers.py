@@ -2,28 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import is_finite
+from coppice.functions.traces import format_trace_id
 from coppice.operators.faults import with_faults
 from coppice.operators.forest import Forest
 from coppice.operators.inference import answers_to
 from coppice.operators.requests import FAILED, OK, REJECTED, has_outcome, is_single
-from coppice.operators.scoring import require_model
+from coppice.operators.scoring import model_choice, require_model, with_rollout
 from coppice.runtime import with_fields
 
-# The HTTP status of each outcome, and how the error text of a failed request begins.
-STATUS_CODES = {OK: 200, REJECTED: 422, FAILED: 500}
+# Outcomes that are the service's fault rather than the request's.
+UNAVAILABLE, BROKEN = "unavailable", "broken"
+
+# The HTTP status of each outcome, the texts of the service's own errors, and how that of a failed request begins.
+STATUS_CODES = {OK: 200, REJECTED: 422, FAILED: 500, BROKEN: 500, UNAVAILABLE: 503}
+NO_MODEL, INTERNAL_ERROR = "Model not loaded", "Internal Server Error"
 SINGLE_FAILURE, BATCH_FAILURE = "Prediction failed: ", "Batch prediction failed: "
 
 
 def answer_requests(parsed: DataFrame, model: Forest | None, label: str) -> DataFrame:
     """Add ``answers``: one ``(label, confidence)`` per record in input order; null unless the request is ok."""
     answerable = F.when(has_outcome(OK), F.col("records"))
-    return with_fields(parsed, F.struct(answers_to(answerable, require_model(model), label).alias("answers")))
+    answers = answers_to(answerable, [require_model(model)], label)
+    return with_fields(parsed, F.struct(answers.alias("answers")))
+
+
+def route_by_rollout(parsed: DataFrame, rollouts: DataFrame, complete_ids: Sequence[int]) -> DataFrame:
+    """Add the columns of :func:`with_rollout`. A valid request that arrived while no model was loaded is unavailable."""
+    routed = with_rollout(parsed, rollouts, complete_ids)
+    stranded = has_outcome(OK, FAILED) & ~F.col("model_loaded")
+    return routed.withColumn("outcome", F.when(stranded, UNAVAILABLE).otherwise(F.col("outcome")))
+
+
+def answer_by_rollout(parsed: DataFrame, rollouts: DataFrame, models: Sequence[Forest], label: str) -> DataFrame:
+    """Like :func:`answer_requests` with the model that was in service on arrival, whose ``model_id`` is added."""
+    routed = route_by_rollout(parsed, rollouts, [model.model_id for model in models])
+    answers = answers_to(F.when(has_outcome(OK), F.col("records")), models, label, model_choice(models))
+    loaded_id = F.when(F.col("model_loaded"), F.col("model_id"))
+    return with_fields(routed, F.struct(answers.alias("answers"))).withColumn("model_id", loaded_id)
+
+
+def run_guarded(parsed: DataFrame, step: Callable[..., object], *columns: str) -> DataFrame:
+    """Call a ``step`` of the deployment's own with these columns of each request.
+
+    A request for which it raises becomes ``broken``, with the error as its ``breakdown``. No other is affected.
+    """
+
+    def attempt(*values: object) -> str | None:
+        try:
+            step(*values)
+        except Exception as error:
+            return f"{type(error).__name__}: {error}"
+        return None
+
+    @F.arrow_udf("string")
+    def attempt_each(*batch: pa.Array) -> pa.Array:
+        return pa.array(list(map(attempt, *(values.to_pylist() for values in batch))), pa.string())
+
+    tried = parsed.withColumn("breakdown", attempt_each.asNondeterministic()(*columns))
+    return tried.withColumn("outcome", F.when(F.col("breakdown").isNull(), F.col("outcome")).otherwise(BROKEN))
 
 
 def _answer_json() -> Column:
@@ -32,7 +75,8 @@ def _answer_json() -> Column:
 
 def responses(answered: DataFrame) -> DataFrame:
     """The ``response_json`` of every ok request: an object for a single record, an array for a batch."""
-    return answered.where(has_outcome(OK)).select("request_id", "endpoint", _answer_json().alias("response_json"))
+    body = _answer_json().alias("response_json")
+    return answered.where(has_outcome(OK)).select("request_id", "endpoint", "received_at", body)
 
 
 def with_failure(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -48,11 +92,14 @@ def with_failure(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _with_response(parsed: DataFrame, features: Sequence[str], answer_json: Column) -> DataFrame:
-    def error_json(detail: Column) -> Column:
-        return F.to_json(F.struct(detail.alias("detail")))
+    def error_json(detail: Column, *more: Column) -> Column:
+        return F.to_json(F.struct(detail.alias("detail"), *more))
 
     sentence = F.concat(F.when(is_single(), SINGLE_FAILURE).otherwise(BATCH_FAILURE), "error_text")
     body = F.when(has_outcome(REJECTED), error_json(F.col("faults"))).when(has_outcome(FAILED), error_json(sentence))
+    trace_id = format_trace_id(F.col("trace_id") if "trace_id" in parsed.columns else F.lit(None)).alias("trace_id")
+    body = body.when(has_outcome(UNAVAILABLE), error_json(F.lit(NO_MODEL)))
+    body = body.when(has_outcome(BROKEN), error_json(F.lit(INTERNAL_ERROR), trace_id))
     status = F.coalesce(*[F.when(has_outcome(outcome), code) for outcome, code in STATUS_CODES.items()])
     explained = with_failure(with_faults(parsed), features)
     return explained.select(
@@ -63,7 +110,8 @@ def _with_response(parsed: DataFrame, features: Sequence[str], answer_json: Colu
 def with_response(answered: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``status_code`` and ``response_json`` of every request, whatever its outcome.
 
-    An error has the one field ``detail``: the list of a rejected request's faults, or a sentence for a failed one.
+    An error has the field ``detail``: the list of a rejected request's faults, or else a sentence. That of a breakdown
+    gives nothing away, and comes with the ``trace_id`` under which the cause is logged.
     """
     return _with_response(answered, features, _answer_json())
 

@@ -6,6 +6,7 @@ operator here, except the search for a dataset's file, also works on a stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from coppice.functions.arrays import let
 from coppice.functions.csv_text import MISSING_CELLS, narrowest_type, null_if_missing, split_cells, split_lines
 from coppice.functions.numbers import holds, is_number, parse_number
+from coppice.operators.joins import join_on
 from coppice.runtime import pin, with_fields
 from coppice.spec import TableSpec
 
@@ -153,37 +155,50 @@ def judge_files(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def resolve_sources(datasets: DataFrame, files: DataFrame) -> DataFrame:
-    """Replace ``search_paths`` by the first of them that is in ``files``.
+    """Replace ``search_paths`` by the first of them that is in ``files``, reading no file.
 
-    The result has that entry's ``path_no``, from 1, and all columns of ``files``, which should be
-    narrow; they are null if no entry exists. A path that many datasets share is left to the adaptive
-    skew join.
+    The result has that entry's ``path_no``, from 1, and its ``file_path``; they are null if no entry exists.
+    A path that many datasets share is left to the adaptive skew join.
     """
     own = [name for name in datasets.columns if name != "search_paths"]
     candidates = datasets.select(*own, F.posexplode_outer("search_paths").alias("_index", "file_path"))
-    matched = candidates.join(files.withColumn("_exists", F.lit(True)), "file_path", "left")
-    source = F.when(F.col("_exists"), F.struct((F.col("_index") + 1).alias("path_no"), *files.columns))
+    matched = candidates.join(files.select("file_path", F.lit(True).alias("_exists")), "file_path", "left")
+    source = F.when(F.col("_exists"), F.struct((F.col("_index") + 1).alias("path_no"), "file_path"))
     return matched.groupBy(*own).agg(F.min(source).alias("_source")).select(*own, "_source.*")
 
 
+def _used(files: DataFrame, resolved: DataFrame) -> DataFrame:
+    return files.join(resolved.select("file_path").distinct(), "file_path", "left_semi")
+
+
 def source_files(datasets: DataFrame, files: DataFrame) -> DataFrame:
     """The files that are some dataset's source, each once. It is an error if there is none."""
-    resolved = resolve_sources(datasets.select("dataset_id", "search_paths"), files.select("file_path"))
-    paths = pin(resolved.select("file_path").dropna().distinct())
-    if paths.isEmpty():
+    resolved = pin(resolve_sources(datasets.select("dataset_id", "search_paths"), files).select("file_path").dropna())
+    if resolved.isEmpty():
         raise FileNotFoundError("no dataset has a file at any of its search paths")
-    return files.join(paths, "file_path", "left_semi")
+    return _used(files, resolved)
+
+
+def describe_sources(datasets: DataFrame, files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The resolved datasets with what ``describe`` says about their parsed source files.
+
+    Only those files are parsed, and each once however many datasets share it.
+    """
+    resolved = pin(resolve_sources(datasets, files))
+    return join_on(resolved, describe(parse_files(_used(files, resolved))), ["file_path"], "left")
 
 
 def check_datasets(datasets: DataFrame, files: DataFrame, spec: TableSpec) -> DataFrame:
     """``dataset_id`` and one flag for each of the ``DATASET_CHECKS`` on the dataset's source file."""
-    facts = check_files(parse_files(files), spec).select(
-        "file_path", F.array_size("rows").alias("num_rows"), F.array_size("header").alias("num_columns"), "checks"
-    )
+
+    def facts(parsed: DataFrame) -> DataFrame:
+        shape = [F.array_size("rows").alias("num_rows"), F.array_size("header").alias("num_columns")]
+        return check_files(parsed, spec).select("file_path", *shape, "checks")
+
     checks = {
         "exists": F.col("file_path").isNotNull(),
         "shape": (F.col("num_rows") == F.col("expected_rows")) & (F.col("num_columns") == len(spec.columns)),
         **{name: F.col("checks")[name] for name in FILE_CHECKS},
     }
     results = [holds(passed).alias(name) for name, passed in checks.items()]
-    return resolve_sources(datasets, facts).select("dataset_id", *results)
+    return describe_sources(datasets, files, facts).select("dataset_id", *results)

@@ -66,12 +66,12 @@ def error_events(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     return failed.select(*_heading(name), "record_no", "field_name", "error_text")
 
 
-def exception_events(requests: DataFrame, error: BaseException) -> DataFrame:
+def exception_events(requests: DataFrame, error_text: Column) -> DataFrame:
     """One event per request that an unexpected error left without an answer."""
     return requests.select(
         *_heading(F.lit(UNHANDLED_EXCEPTION)),
         F.col("endpoint").alias("request_path"),
-        F.lit(f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]).alias("error_text"),
+        error_text.alias("error_text"),
     )
 
 

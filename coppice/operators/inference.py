@@ -68,18 +68,27 @@ def class_codes_by_each(forests: Sequence[Forest], required: Sequence[str]) -> C
     return walk_all(all_finite(required), *as_doubles(required))
 
 
-def answers_to(records: Column, model: Forest, label: str) -> Column:
-    """For an array of finite records, the array of their ``(label, confidence)``; null for null.
+def answers_to(records: Column, forests: Sequence[Forest], label: str, choice: Column | int = 0) -> Column:
+    """For an array of finite records, their ``(label, confidence)`` by the forest at position ``choice``; null for null.
 
     Scoring the arrays as they are spares taking them apart and the shuffle that would rejoin them.
     """
-    [walk], classes = _walks([model], model.features), pa.array(model.classes)
+    if not forests:
+        return F.lit(None).cast(ArrayType(StructType().add(label, "string").add("confidence", "double")))
+    features = list(dict.fromkeys(name for forest in forests for name in forest.features))
+    walks, classes = _walks(forests, features), pa.array([name for forest in forests for name in forest.classes])
+    first_class = np.cumsum([0, *(len(forest.classes) for forest in forests)])
     answer = StructType().add(label, from_arrow_type(classes.type)).add("confidence", "double")
 
     @F.arrow_udf(ArrayType(answer))
-    def answer_records(*features: pa.Array) -> pa.Array:
-        means = walk(np.stack([values.flatten() for values in features]))
-        answers = pa.StructArray.from_arrays([classes.take(means.argmax(axis=1)), means.max(axis=1)], answer.names)
-        return as_lists(answers, features[0].value_lengths())
+    def answer_records(choices: pa.Array, *columns: pa.Array) -> pa.Array:
+        values, lengths = np.stack([column.flatten() for column in columns]), columns[0].value_lengths()
+        chosen = np.repeat(choices.fill_null(0).to_numpy(), lengths.fill_null(0))
+        codes, confidences = np.zeros(len(chosen), np.intp), np.zeros(len(chosen))
+        for position in np.unique(chosen):
+            rows = np.flatnonzero(chosen == position)
+            means = walks[position](values[:, rows])
+            codes[rows], confidences[rows] = first_class[position] + means.argmax(axis=1), means.max(axis=1)
+        return as_lists(pa.StructArray.from_arrays([classes.take(codes), confidences], answer.names), lengths)
 
-    return answer_records(*[records[name] for name in model.features])
+    return answer_records(F.lit(choice), *[records[name] for name in features])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.arrays import position_in
-from coppice.functions.numbers import all_finite, as_doubles
+from coppice.functions.numbers import all_finite, as_doubles, parse_float
 from coppice.operators.ordering import RunningSum, scan_in_order
 from coppice.runtime import collect_bounded
 from coppice.spec import TableSpec
@@ -24,9 +24,17 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"the table lacks the columns {absent}; it has {table.columns}")
 
 
+def with_numeric_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The table with any feature that is stored as text read as a double, and null where it spells none."""
+    require_columns(table, features)
+    textual = [name for name, kind in table.dtypes if kind == "string" and name in features]
+    return table.withColumns({name: parse_float(F.col(name)) for name in textual}) if textual else table
+
+
 def select_features(table: DataFrame, spec: TableSpec, *carried: str) -> DataFrame:
     """The key, the features as doubles in declared order, the label and any ``carried`` columns."""
     require_columns(table, (*spec.key, *spec.columns, *carried))
+    table = with_numeric_features(table, spec.features)
     return table.select(*spec.key, *as_doubles(spec.features), spec.label, *carried)
 
 

@@ -28,16 +28,20 @@ _ACCESS_LINE = r'\AINFO: {5}\S+:[0-9]+ - "(\S+ \S+ HTTP/1\.1" [0-9]{3})'
 _LATEST_EPOCH_SECOND = 10**10
 
 
+def _bodies(line: Column) -> Column:
+    """An array of the line's event body, or an empty one."""
+    return F.when(line.startswith("{"), F.regexp_extract_all(line, F.lit(_WRAPPED_EVENT))).otherwise(
+        F.regexp_extract_all(line, F.lit(_PLAIN_EVENT))
+    )
+
+
 def event_lines(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """``(line_id, pod, logged_at, body)`` of the lines that may hold an event with one of these names, or any."""
     line = F.col("log_line")
     if names:
         # Drops most other lines before the shuffle. An escape could spell a name differently.
         lines = lines.where(any_of(line.contains(text) for text in [*(f'"{name}"' for name in names), "\\u"]))
-    bodies = F.when(line.startswith("{"), F.regexp_extract_all(line, F.lit(_WRAPPED_EVENT))).otherwise(
-        F.regexp_extract_all(line, F.lit(_PLAIN_EVENT))
-    )
-    return lines.select("line_id", "pod", "logged_at", F.explode(bodies).alias("body"))
+    return lines.select("line_id", "pod", "logged_at", F.explode(_bodies(line)).alias("body"))
 
 
 def event_id() -> Column:
@@ -72,6 +76,11 @@ def _parsed_body(spec: TableSpec) -> Column:
     return let(json_text.read_object(F.col("body"), schema), typed)
 
 
+def with_event_fields(bodies: DataFrame, spec: TableSpec) -> DataFrame:
+    """Replace ``body`` by its typed fields, which are all null if it is."""
+    return with_fields(bodies, _parsed_body(spec)).drop("body")
+
+
 def parse_bodies(bodies: DataFrame, spec: TableSpec, names: Sequence[str] = ()) -> DataFrame:
     """Replace ``body`` by its typed fields, keeping the events with one of these names, or with any.
 
@@ -79,7 +88,7 @@ def parse_bodies(bodies: DataFrame, spec: TableSpec, names: Sequence[str] = ())
     absent or of the wrong JSON type.
     """
     named = F.col("event_name").isin(*names) if names else F.col("event_name").isNotNull()
-    return with_fields(bodies, _parsed_body(spec)).where(named & F.col("event_time").isNotNull()).drop("body")
+    return with_event_fields(bodies, spec).where(named & F.col("event_time").isNotNull())
 
 
 def log_events(lines: DataFrame, spec: TableSpec, names: Sequence[str] = ()) -> DataFrame:
@@ -106,6 +115,14 @@ def access_lines(lines: DataFrame) -> DataFrame:
     return matched.withColumns(call).drop("_call")
 
 
+def sorted_lines(lines: DataFrame) -> DataFrame:
+    """The lines with an event's ``body`` or an access line's ``code``, from one pass. The other of the two is null."""
+    line = F.col("log_line")
+    code = F.substring(F.regexp_extract(line, _ACCESS_LINE, 1), -3, 3).try_cast("int")
+    found = with_fields(lines, F.struct(F.get(_bodies(line), 0).alias("body"), code.alias("code")))
+    return found.dropna(how="all", subset=["body", "code"]).select("line_id", "pod", "logged_at", "body", "code")
+
+
 def span_ms() -> Column:
     """A span's duration in milliseconds, unrounded."""
     return millis_between(F.col("started_at"), F.col("ended_at")).alias("span_ms")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType, StructType
 
 from coppice.functions.numbers import all_finite, any_of, holds, is_finite, is_missing
-from coppice.operators.labels import require_columns
+from coppice.operators.labels import require_columns, with_numeric_features
 from coppice.runtime import small_table
 from coppice.spec import TableSpec
 
@@ -142,12 +142,13 @@ def is_clean(spec: TableSpec) -> Column:
 def clean_rows(table: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that are fit for training."""
     require_columns(table, spec.columns)
-    return table.where(is_clean(spec))
+    return with_numeric_features(table, spec.features).where(is_clean(spec))
 
 
 def faulty_rows(table: DataFrame, spec: TableSpec) -> DataFrame:
-    """The other rows, with the ``FAULT_FLAGS`` added."""
+    """The other rows, with the ``FAULT_FLAGS`` added. A word in place of a number counts as missing."""
     require_columns(table, spec.columns)
+    table = with_numeric_features(table, spec.features)
     values, label = [F.col(name).cast("double") for name in spec.features], F.col(spec.label)
     minimum = -math.inf if spec.minimum is None else spec.minimum
     flags = {

@@ -79,9 +79,14 @@ def _dictionaries(models: Sequence[Forest]) -> Column:
     return F.lit(dictionaries) if models else F.array().cast("array<array<string>>")
 
 
+def model_choice(models: Sequence[Forest]) -> Column:
+    """The position among ``models`` of the one that a row's ``model_id`` names, or null."""
+    return position_in(_ids(models), F.col("model_id"))
+
+
 def score_by_model_id(rows: DataFrame, models: Sequence[Forest], required: Sequence[str] = ()) -> DataFrame:
     """Score each row with the model that its ``model_id`` names, if that is one of ``models``."""
-    choice = position_in(_ids(models), F.col("model_id"))
+    choice = model_choice(models)
     probabilities = probabilities_by(models, choice, _inputs(rows, models, required))
     return _decode(rows, probabilities, F.get(_dictionaries(models), choice))
 

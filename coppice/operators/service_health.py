@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from coppice.functions.times import hour_start, seconds_between
 from coppice.functions.traces import bare_trace_id, is_traced
 from coppice.operators.events import BATCH_PREDICTION, ERROR_EVENTS, PREDICTION, SCORING_EVENTS
-from coppice.operators.logs import access_lines, span_ms
+from coppice.operators.logs import access_lines, sorted_lines, span_ms, with_event_fields
 from coppice.operators.ordering import Next, RunningSum, Total, scan_in_order
 from coppice.operators.profile import QUANTILE_ACCURACY
+from coppice.spec import TableSpec
 
 LATENCY_PERCENTS = (50, 95, 99)
 
@@ -24,14 +25,15 @@ MODEL_LOADED, TRAINING, MODEL_SAVED = "startup: model loaded", "startup: trainin
 _POD_ORDER = ("logged_at", "line_id")
 
 
-def hourly_report(events: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per clock hour: what was scored, what failed or was refused, and how many replicas were active."""
-    logged = events.select(hour_start(F.col("event_time")).alias("hour_start"), "pod", "event_name", "batch_size")
+def hourly_report(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per clock hour of the raw log: what was scored, what failed or was refused, and how many replicas were active."""
     # Only refused calls are counted. The others just show a replica to be active, and collapse before the shuffle.
-    refusal_id = F.when(F.col("code").isin(UNPROCESSABLE, UNAVAILABLE), F.col("line_id")).alias("line_id")
-    called = calls.select(hour_start(F.col("logged_at")).alias("hour_start"), "pod", "code", refusal_id).distinct()
-    activity = logged.unionByName(called, allowMissingColumns=True)
+    refusal_id = F.when(F.col("code").isin(UNPROCESSABLE, UNAVAILABLE), F.col("line_id")).alias("refusal_id")
+    call_hour = F.when(F.col("code").isNotNull(), hour_start(F.col("logged_at"))).alias("call_hour")
+    distinct = sorted_lines(lines).select("pod", "body", "code", call_hour, refusal_id).distinct()
     name = F.col("event_name")
+    hour = F.coalesce("call_hour", F.when(name.isNotNull(), hour_start(F.col("event_time"))))
+    activity = with_event_fields(distinct, spec).withColumn("hour_start", hour).dropna(subset="hour_start")
     predictions, batches = F.count_if(name == PREDICTION), F.count_if(name == BATCH_PREDICTION)
     batched_records = F.zeroifnull(F.sum(F.when(name == BATCH_PREDICTION, F.col("batch_size"))))
     errors = F.count_if(name.isin(*ERROR_EVENTS))

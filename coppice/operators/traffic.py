@@ -61,8 +61,8 @@ def compare_models(parsed: DataFrame, previous: Forest, current: Forest, label:
     """How many records of ok requests, and how many such requests, get each pair of answers from two models."""
     before, after = f"previous_{label}", f"current_{label}"
     answered = parsed.where(has_outcome(OK)).select(
-        answers_to(F.col("records"), previous, before).alias("earlier"),
-        answers_to(F.col("records"), current, after).alias("later"),
+        answers_to(F.col("records"), [previous], before).alias("earlier"),
+        answers_to(F.col("records"), [current], after).alias("later"),
     )
     pairs = F.arrays_zip(F.col("earlier")[before].alias(before), F.col("later")[after].alias(after))
     per_record = F.arrays_zip(

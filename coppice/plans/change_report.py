@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_of, holds
 from coppice.operators.deliveries import DATASET_CHECKS, check_datasets
+from coppice.operators.joins import join_on
 from coppice.operators.run_history import against_baseline, gate_runs, with_metrics
 from coppice.runtime import pin
 from coppice.sources.sinks import store
@@ -78,6 +79,24 @@ def _markdown(spec: TableSpec, gate: Gate, main_branch: str) -> Column:
     return F.concat_ws("\n", *map(F.lit, lines))
 
 
+def change_facts(
+    runs: DataFrame,
+    datasets: DataFrame,
+    files: DataFrame,
+    spec: TableSpec,
+    gate: Gate = Gate(),
+    main_branch: str = "main",
+) -> DataFrame:
+    """Every run off the main branch with its gate, its baseline and the checks on its dataset."""
+    measured = pin(with_metrics(runs))
+    proposed = measured.where(~F.col("branch_name").eqNullSafe(main_branch))
+    gated = gate_runs(proposed, datasets, spec, gate).withColumnRenamed("passed", "gate_passed")
+    compared = gated.join(against_baseline(measured, main_branch).drop("dataset_id", "accuracy"), "run_id", "left")
+    used = datasets.join(proposed.select("dataset_id").distinct(), "dataset_id", "left_semi")
+    checked = join_on(compared, check_datasets(used, files, spec), ["dataset_id"], "left")
+    return checked.withColumn("data_passed", holds(all_of(map(F.col, DATASET_CHECKS))))
+
+
 def write_change_reports(
     runs: DataFrame,
     datasets: DataFrame,
@@ -88,14 +107,7 @@ def write_change_reports(
     main_branch: str = "main",
 ) -> DataFrame:
     """Write one report per run off the main branch to the table ``reports``, and return that table."""
-    measured = pin(with_metrics(runs))
-    proposed = gate_runs(measured.where(~F.col("branch_name").eqNullSafe(main_branch)), datasets, spec, gate)
-    facts = (
-        proposed.withColumnRenamed("passed", "gate_passed")
-        .join(against_baseline(measured, main_branch).drop("dataset_id", "accuracy"), "run_id", "left")
-        .join(check_datasets(datasets, files, spec), "dataset_id", "left")
-        .withColumn("data_passed", holds(all_of(map(F.col, DATASET_CHECKS))))
-    )
+    facts = change_facts(runs, datasets, files, spec, gate, main_branch)
     reports = facts.select(
         "run_id",
         "dataset_id",

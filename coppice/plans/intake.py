@@ -23,7 +23,7 @@ from coppice.operators.quality import (
     validate,
 )
 from coppice.operators.split import Split
-from coppice.runtime import cached, run_folder
+from coppice.runtime import cached, pin
 from coppice.sources.files import first_existing
 from coppice.sources.sinks import store
 from coppice.sources.tables import is_parquet, read_first
@@ -49,11 +49,19 @@ def store_training_table(table: DataFrame, spec: TableSpec, output_dir: str) ->
     return store(clean_rows(table, spec), f"{output_dir}/training.parquet")
 
 
-def open_training_table(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
-    """The clean rows at the first of ``paths`` that exists. Training reads them often, so CSV is parsed just once."""
+def open_training_table(
+    spark: SparkSession, paths: Sequence[str], spec: TableSpec, output_dir: str | None = None
+) -> DataFrame:
+    """The clean rows at the first of ``paths`` that exists. Training reads them often, so CSV is parsed just once.
+
+    The other rows are counted in the log, and set aside in ``output_dir`` if there is one.
+    """
     path = first_existing(spark, paths)
-    rows = select_features(clean_rows(read_first(spark, [path]), spec), spec)
-    return rows if is_parquet(path) else store(rows, run_folder(spark))
+    rows = select_features(read_first(spark, [path]), spec)
+    rows = rows if is_parquet(path) else pin(rows)
+    if num_faulty := (set_aside_faulty(rows, spec, output_dir) if output_dir else faulty_rows(rows, spec)).count():
+        log.warning("setting aside %d rows of %s that are not fit for training", num_faulty, path)
+    return clean_rows(rows, spec)
 
 
 def store_sides(split: Split, output_dir: str) -> Split:

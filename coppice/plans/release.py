@@ -8,16 +8,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coppice.operators.fitting import FittedForest, read_nodes
 from coppice.operators.quality import all_passed, expect_finite, standard_checks, validate
 from coppice.plans.training import Evaluation, train_and_evaluate, train_and_save
 from coppice.runtime import collect_bounded, small_table
 from coppice.sources import files
-from coppice.sources.metrics_file import has_metrics_header, read_metrics
+from coppice.sources.metrics_file import read_metrics
 from coppice.sources.model_store import saved_training_rows
+from coppice.sources.registry import ModelRegistry
+from coppice.sources.scratch import Scratch
 from coppice.spec import ForestSettings, Gate, SplitSettings, TableSpec
 
-_MAX_METRICS = 10_000
-
 
 class Release(NamedTuple):
     """What became of a candidate table, and how many rows the released model has seen afterwards."""
@@ -35,8 +36,8 @@ def gate_metrics_file(spark: SparkSession, path: str, expected: dict[str, int],
     ``expected`` maps the names of the counts to their values. An absent metric fails its checks.
     """
     found = files.exists(spark, path)
-    readable = found and has_metrics_header(spark, path)
-    values = dict(collect_bounded(read_metrics(spark, path), _MAX_METRICS, "metrics")) if readable else {}
+    values = (found and read_metrics(spark, path)) or {}
+    readable = bool(values)
 
     def check(name: str, metric: str, rule) -> tuple:
         value = values.get(metric)
@@ -115,3 +116,14 @@ def release(
     if released:
         train_and_save(candidate, spec, model_dir, forest)
     return Release(num_rows, data_passed, accuracy, released, saved_training_rows(spark, model_dir))
+
+
+def publish(fitted: FittedForest, registry: ModelRegistry, output_dir: str) -> ModelRegistry:
+    """Write the registry with ``fitted`` as its current model to a new numbered folder, and return it as stored."""
+    spark = registry.models.sparkSession
+    folder = files.next_numbered(spark, output_dir, "registry-")
+    with Scratch(spark) as scratch:
+        fitted.mllib.save(saved := scratch.new_path())
+        nodes = read_nodes(spark, saved, fitted.features, fitted.classes)
+        registry.with_model(nodes, fitted.features, fitted.classes).write(folder)
+    return ModelRegistry.read(spark, folder)

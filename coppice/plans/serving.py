@@ -1,46 +1,70 @@
-"""Answering requests in bulk."""
+"""Answering requests in bulk, and accounting for them afterwards."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coppice.operators.answers import answer_requests, responses, unanswered, with_response
-from coppice.operators.events import all_events, exception_events
+from coppice.operators.answers import answer_requests, with_response
+from coppice.operators.events import exception_events
 from coppice.operators.forest import Forest
-from coppice.operators.requests import ENDPOINTS, OK, has_outcome, parse_bare, parse_requests
-from coppice.runtime import concurrently, pin
-from coppice.sources.audit_log import append_events
-from coppice.sources.responses import write_responses
-from coppice.sources.sinks import store
+from coppice.operators.requests import ENDPOINTS, OK, REJECTED, has_outcome, parse_bare, parse_requests
+from coppice.runtime import pin
+from coppice.sources.service_outputs import ServiceOutputs
 from coppice.spec import TableSpec
 
 
+@contextmanager
+def logging_breakdown(parsed: DataFrame, outputs: ServiceOutputs) -> Iterator[None]:
+    """If the block fails, log an unhandled exception for every waiting request, once however often it is tried."""
+    try:
+        yield
+    except Exception as error:
+        summary = f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
+        outputs.log(exception_events(parsed.where(has_outcome(OK)), F.lit(summary)))
+        raise
+
+
 def serve(
     calls: DataFrame, model: Forest | None, spec: TableSpec, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
 ) -> DataFrame:
     """Answer every request once and return the requests with their ``outcome`` and ``answers``.
 
-    ``output_dir`` gets this run's ``responses`` and ``quarantine``, and new events in its ``audit`` log.
-    If scoring breaks down, every waiting request is logged as an unhandled exception before the job fails.
+    The :class:`ServiceOutputs` in ``output_dir`` keep what earlier runs stored and gain the other requests.
     """
-    parsed = parse_requests(calls, spec.features, endpoints)
+    parsed, outputs = parse_requests(calls, spec.features, endpoints), ServiceOutputs(output_dir, spec)
     pending = answer_requests(parsed, model, spec.label)
-    try:
+    with logging_breakdown(parsed, outputs):
         answered = pin(pending)
-    except Exception as error:
-        append_events(exception_events(parsed.where(has_outcome(OK)), error), f"{output_dir}/audit")
-        raise
-    writes = [
-        lambda: append_events(all_events(answered, spec.features), f"{output_dir}/audit"),
-        lambda: write_responses(responses(answered), f"{output_dir}/responses"),
-        lambda: store(unanswered(answered), f"{output_dir}/quarantine"),
-    ]
-    concurrently(calls.sparkSession, lambda write: write(), writes)
+    outputs.record(answered)
     return answered
 
 
+def reconcile(calls: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:
+    """Per request, how many ``responses``, ``rejections`` and ``audit_events`` are stored, and its ``answers``.
+
+    Rows are counted rather than matched, so a loss shows as 0 and a repeat as 2. What is stored for a request that
+    was never captured shows with a null ``endpoint``.
+    """
+    spark, outputs = calls.sparkSession, ServiceOutputs(output_dir, spec)
+    entries = parse_requests(calls, spec.features).select("request_id", "endpoint", "outcome")
+    stored = {
+        "responses": outputs.responses(spark).select("request_id", "answers"),
+        "rejections": outputs.quarantine(spark).where(has_outcome(REJECTED)).select("request_id"),
+        "audit_events": outputs.events(spark).select("request_id"),
+    }
+    for name, rows in stored.items():
+        entries = entries.unionByName(rows.withColumn(name, F.lit(1)), allowMissingColumns=True)
+    return entries.groupBy("request_id").agg(
+        *[F.max(name).alias(name) for name in ("endpoint", "outcome")],
+        *[F.count(name).cast("int").alias(name) for name in stored],
+        F.max("answers").alias("answers"),
+    )
+
+
 def answer_payloads(payloads: DataFrame, model: Forest, label: str) -> DataFrame:
     """Add ``status_code`` and ``response_json`` to bare request bodies, without a shuffle and without logging them."""
     answered = answer_requests(parse_bare(payloads, model.features), model, label)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators import deliveries, run_history
@@ -42,9 +44,9 @@ def profile_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_first_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the file behind each dataset, the first search path that exists, and count its rows."""
-    sizes = profile_csv_files(spark, data_dir).select("file_path", "loads", "num_rows")
     datasets = read_table(spark, data_dir, "datasets").select("dataset_id", "search_paths")
-    resolved = deliveries.resolve_sources(datasets, sizes).fillna({"loads": False})
+    profile = partial(deliveries.profile_files, spec=FLOWERS)
+    resolved = deliveries.describe_sources(datasets, delivered_files(spark, data_dir), profile).fillna({"loads": False})
     return resolved.select("dataset_id", "file_path", "path_no", "loads", "num_rows")
 
 

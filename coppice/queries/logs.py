@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice.operators import served_answers, service_health
 from coppice.operators.events import ERROR_EVENTS, PREDICTION, SCORING_EVENTS
-from coppice.operators.logs import access_lines, log_events
+from coppice.operators.logs import log_events
 from coppice.queries.inputs import clean_specimens, current_model
 from coppice.runtime import run_folder
 from coppice.sources.sinks import KeyedTable
@@ -33,7 +33,7 @@ def parse_log_events(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def hourly_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each hour: records scored, errors, refused calls and active replicas."""
-    return service_health.hourly_report(_events(spark, data_dir), access_lines(_lines(spark, data_dir)))
+    return service_health.hourly_report(_lines(spark, data_dir), FLOWERS)
 
 
 def latency_by_batch_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from coppice.operators.requests import BATCH, ENDPOINTS, FAILED, OK, REJECTED, S
 from coppice.operators.scoring import score, score_by_model_id, with_rollout
 from coppice.plans import serving
 from coppice.plans.acceptance import check_scoring
+from coppice.plans.deployments import report_rollouts
 from coppice.plans.rescoring import read_answers, rescore
 from coppice.plans.training import train_and_save
 from coppice.queries.inputs import clean_specimens, current_model, parsed_requests, start_up
@@ -20,6 +21,7 @@ from coppice.runtime import run_folder
 from coppice.sources.audit_log import append_events, read_events
 from coppice.sources.registry import ModelRegistry
 from coppice.sources.responses import read_responses, write_responses
+from coppice.sources.sinks import store
 from coppice.sources.tables import read_table
 from coppice.spec import FLOWERS, MEASURES, SPECIMENS
 
@@ -90,7 +92,7 @@ def collect_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_response_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the current model's JSON response to each ok request, and return them as stored."""
-    path = f"{run_folder(spark, output_dir)}/responses"
+    path = f"{run_folder(spark, output_dir)}/response_export"
     write_responses(answers.responses(_answered(spark, data_dir, ENDPOINTS)), path)
     is_array = F.col("response_json").startswith("[").alias("is_array")
     return read_responses(spark, path, "species").select(
@@ -144,6 +146,15 @@ def score_by_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rollout_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a report on every deployment: when it served, how good its model is and what became of its requests."""
+    rollouts = read_table(spark, data_dir, "rollouts")
+    models = ModelRegistry.read(spark, data_dir).among(rollouts).complete()
+    labelled, parsed = clean_specimens(spark, data_dir), parsed_requests(spark, data_dir)
+    report = report_rollouts(rollouts, models, labelled, parsed, SPECIMENS)
+    return store(report, f"{run_folder(spark, output_dir)}/rollout_report")
+
+
 def rescore_and_upsert(
     spark: SparkSession,
     data_dir: str,

@@ -29,7 +29,7 @@ measure_fields AS (
         WHEN kind = 'BOOLEAN' THEN (content = 'true')::DOUBLE
         WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(content AS DOUBLE)
         WHEN kind = 'VARCHAR' AND regexp_full_match(
-            content, '(?i) *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *'
+            content, '(?i)( *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)? *|[+-]?(nan|inf|infinity))'
         ) THEN TRY_CAST(trim(content, ' ') AS DOUBLE)
     END AS value
     FROM (

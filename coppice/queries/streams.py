@@ -6,18 +6,23 @@ instead follows the files that land in the tables' folders, resuming from the ch
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coppice.operators.requests import ENDPOINTS
+from coppice.plans import serving
 from coppice.queries.inputs import current_model, start_up
 from coppice.runtime import run_folder
+from coppice.sources.tables import read_table
 from coppice.spec import FLOWERS
 from coppice.streaming import labelled, logs, requests
 from coppice.streaming.common import Schedule
-from coppice.streaming.feeding import feed
+from coppice.streaming.feeding import feed, replay
 
 
 def serve_request_stream(
@@ -42,6 +47,41 @@ def serve_request_stream(
     )
 
 
+def serve_by_rollout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda parsed: parsed,
+) -> DataFrame:
+    """Reply to every arriving request through rollouts, spells without a model and breakdowns of ``prepare``."""
+    output_dir = run_folder(spark, output_dir)
+    service = {"registry_dir": data_dir, "spec": FLOWERS, "output_dir": output_dir, "prepare": prepare}
+    feed(spark, data_dir, ["score_requests"], output_dir, partial(requests.start_rollout_service, **service), schedule)
+    return requests.read_reply_ledger(spark, FLOWERS, output_dir)
+
+
+def backfill_and_reconcile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    backfill_before: date = date(2025, 3, 12),
+    stream_since: date = date(2025, 3, 9),
+) -> DataFrame:
+    """Answer past requests in bulk, hand over to an overlapping stream, and count what is stored for each request."""
+    output_dir, model = run_folder(spark, output_dir), current_model(spark, data_dir)
+    calls, received_at = read_table(spark, data_dir, "score_requests"), F.col("received_at")
+    for endpoint in ENDPOINTS:
+        serving.serve(calls.where(received_at < F.lit(backfill_before)), model, FLOWERS, output_dir, [endpoint])
+
+    def start(arriving: DataFrame, schedule: Schedule) -> StreamingQuery:
+        recent = arriving.where(received_at >= F.lit(stream_since))
+        return requests.start_service(recent, model, FLOWERS, output_dir, schedule)
+
+    replay(spark, data_dir, ["score_requests"], output_dir, start, runs=1)
+    return serving.reconcile(calls, FLOWERS, output_dir).select("*", "answers.species").drop("answers")
+
+
 def stream_score_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule | None = None
 ) -> DataFrame:

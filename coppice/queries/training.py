@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.numbers import is_finite
 from coppice.operators.evaluation import accuracy, count_correct
+from coppice.operators.fitting import fit_forest
 from coppice.operators.gini_tree import grow_tree
 from coppice.operators.labels import class_code
 from coppice.operators.scoring import HEALTH_COLUMNS, model_health, score
@@ -14,13 +15,17 @@ from coppice.plans import experiments, per_group, release, training
 from coppice.queries.inputs import clean_specimens, delivered_files, specimens, start_up
 from coppice.runtime import concurrently, pin, run_folder, small_table
 from coppice.sources.model_store import load_model, save_dictionary
+from coppice.sources.registry import ModelRegistry
 from coppice.sources.tables import read_table
-from coppice.spec import FLOWERS, SPECIMENS, TableSpec
+from coppice.spec import FLOWERS, SPECIMENS, ForestSettings, TableSpec
 
 LETTERS = "aeho"
 DOCUMENTS = TableSpec(features=tuple(f"share_of_{letter}" for letter in LETTERS), label="lang", key=("doc_id",))
 EMBEDDINGS = TableSpec(features=tuple(f"x{index}" for index in range(64)), label="label", key=("vec_id",))
 
+# To tell nearly all of its training rows apart, a forest needs finer thresholds than usual.
+FULL_FOREST = ForestSettings(max_bins=256)
+
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a forest on 70% of the clean delivered rows, test it on the rest and write ``metrics.csv``."""
@@ -88,6 +93,23 @@ def gated_release(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def publish_full_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add a fully grown forest of the clean specimens to the registry, and list its trees as they were stored."""
+    fitted = fit_forest(clean_specimens(spark, data_dir), SPECIMENS, FULL_FOREST)
+    registry = release.publish(fitted, ModelRegistry.read(spark, data_dir), run_folder(spark, output_dir))
+    model = registry.current()
+    trees = registry.trees.where(F.col("model_id") == model.model_id)
+    tree_no = (F.col("tree_id") - trees.agg(F.min("tree_id")).first()[0]).cast("int")
+    return trees.select(
+        tree_no.alias("tree_no"),
+        "model_id",
+        F.lit(list(model.classes)).alias("classes"),
+        F.lit(fitted.training_rows).cast("bigint").alias("training_rows"),
+        F.lit([tree.depth for tree in model.trees])[tree_no].alias("depth"),
+        "nodes",
+    )
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each held-out specimen's class probabilities under a forest that never saw it."""
     scored = training.fit_with_holdout(clean_specimens(spark, data_dir), SPECIMENS).predictions()

@@ -13,7 +13,7 @@ from coppice.spec import TableSpec
 _LOGGED_NAMES = {"event_name": "event", "event_time": "timestamp", "error_text": "error", "request_path": "path"}
 
 
-def as_logged(events: DataFrame) -> DataFrame:
+def _as_logged(events: DataFrame) -> DataFrame:
     """Events with the field names of the log, and their time in epoch seconds."""
     return events.withColumn("event_time", epoch_seconds(F.col("event_time"))).withColumnsRenamed(_LOGGED_NAMES)
 
@@ -21,7 +21,7 @@ def as_logged(events: DataFrame) -> DataFrame:
 def append_events(events: DataFrame, path: str) -> None:
     """Log the events that aren't logged yet."""
     dated = events.withColumn("event_day", F.col("event_time").cast("date"))
-    KeyedTable(path, ["request_id", "event"], "event_day", "json").append_new(as_logged(dated))
+    KeyedTable(path, ["request_id", "event"], "event_day", "json").append_new(_as_logged(dated))
 
 
 def read_events(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

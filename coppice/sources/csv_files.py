@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from coppice.functions.csv_text import narrowest_type, null_if_missing, split_cells
-from coppice.functions.numbers import holds
+from coppice.functions.numbers import holds, is_number_or_infinity
+from coppice.runtime import small_table
+from coppice.sources.files import full_uri
+
+_DELIVERY_BYTES_PER_TASK = 64 * 2**20
+_COST_OF_OPENING_IN_BYTES = 2**16
 
 _RAGGED_LINE = "_ragged_line"
 _DIALECT = {
@@ -19,20 +28,37 @@ _DIALECT = {
 }
 
 
+def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
+    """How the files must be read: in splits at any line end, or each as a whole if a quoted cell spans lines.
+
+    Spark's reader makes up rows if it is told the wrong one, and lets an unclosed quote swallow the rest of a file.
+    """
+    lines, line = spark.read.text(path, lineSep="\n"), F.col("value")
+    uneven = lines.where(line.contains('"') & ((F.regexp_count(line, F.lit('"')) % 2 == 1) | line.rlike(r"(?s)\r.")))
+    per_file = uneven.groupBy("_metadata.file_path").agg(F.sum(F.regexp_count(line, F.lit('"'))).alias("quotes"))
+    spanning, unclosed = per_file.agg(F.count("*"), F.min(F.when(F.col("quotes") % 2 == 1, F.col("file_path")))).first()
+    if unclosed:
+        raise ValueError(f"{unclosed} has a quote that is never closed")
+    if not spanning:
+        return {}
+    line_end = "\r\n" if lines.where(F.col("_metadata.file_block_start") == 0).first().value.endswith("\r") else "\n"
+    return {"multiLine": True, "lineSep": line_end, "unescapedQuoteHandling": "RAISE_ERROR"}
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headed CSV file or folder of any size, in parallel.
+    """Read a headed CSV file or folder of any size, in parallel. If a cell holds a line break, a task reads whole files.
 
-    The usual missing-value texts become null, as do the cells that a short row lacks. A row longer than
-    the header is an error, as is a header or cell that doesn't fit ``schema``. Without a schema, one pass
-    over all rows finds each column's narrowest type.
+    The usual missing-value texts become null, as do the cells that a short row lacks. A quote that is never closed
+    is an error, as are a row longer than the header and a header or cell that doesn't fit ``schema``. Without a
+    schema, one pass over all rows finds each column's narrowest type; infinities count as doubles.
     """
-    names = spark.read.options(**_DIALECT).csv(path).columns if schema is None else schema.names
+    reader = spark.read.options(**_DIALECT, **_line_options(spark, path))
+    names = reader.csv(path).columns if schema is None else schema.names
     if not names:
         raise ValueError(f"{path} has no header")
     as_text = StructType([StructField(name, StringType()) for name in [*names, _RAGGED_LINE]])
-    texts = spark.read.options(**_DIALECT).csv(
-        path, as_text, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED_LINE
-    )
+    texts = reader.csv(path, as_text, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED_LINE)
+    names = [name.removeprefix("\N{BYTE ORDER MARK}") for name in names]
     texts = texts.toDF(*[f"cell_{position}" for position in range(len(names))], _RAGGED_LINE)
     cells = [null_if_missing(texts[position]) for position in range(len(names))]
     too_long = holds(F.array_size(split_cells(texts[_RAGGED_LINE])) > len(names))
@@ -43,16 +69,30 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def _column_type(cell: Column) -> Column:
-    return narrowest_type(F.count("*") > 0, lambda fits: F.bool_and(fits(cell)))
+    return narrowest_type(F.count("*") > 0, lambda fits: F.bool_and(fits(cell)), is_number_or_infinity)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, file_text)`` of every ``.csv`` file below a folder, for files small enough to be a row.
 
-    Spark passes over files of zero bytes, so these are neither loaded nor listed as unreadable.
+    Spark's readers silently pass over empty files and over names that begin with ``_`` or a dot. Every delivery must
+    be accounted for, so the files are listed here and opened by the tasks.
     """
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return texts.select("_metadata.file_path", F.col("value").alias("file_text"))
+    uri = full_uri(spark, folder)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(uri)
+        for batch in batches:
+            for path in batch["file_path"].to_pylist():
+                with system.open_input_stream(path) as stream:
+                    yield pa.record_batch({"file_path": [path], "file_text": [stream.read().decode(errors="replace")]})
+
+    system, root = FileSystem.from_uri(uri)
+    entries = system.get_file_info(FileSelector(root, recursive=True))
+    sizes = {entry.path: entry.size for entry in entries if entry.is_file and entry.extension == "csv"}
+    num_tasks = 1 + (sum(sizes.values()) + _COST_OF_OPENING_IN_BYTES * len(sizes)) // _DELIVERY_BYTES_PER_TASK
+    paths = small_table(spark, zip(sizes), "file_path string").repartition(num_tasks, "file_path")
+    return paths.mapInArrow(read_files, "file_path string, file_text string")
 
 
 def write_csv(table: DataFrame, path: str) -> None:

@@ -29,9 +29,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and from the root, so that it means the same place on every machine."""
+    """``path`` with its scheme and from the root, as PyArrow takes it on any machine."""
     system, location = locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:

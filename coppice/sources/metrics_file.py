@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from coppice.operators.run_history import with_metrics
 from coppice.sources import files
 from coppice.spec import METRIC_HEADER, METRIC_NAMES
 
@@ -25,11 +26,10 @@ def write_metrics(spark: SparkSession, metrics: Metrics, path: str) -> None:
     files.write_text(spark, path, "".join(f"{name},{value}\n" for name, value in rows))
 
 
-def has_metrics_header(spark: SparkSession, path: str) -> bool:
-    """Whether an existing CSV file has exactly the columns of a metrics file."""
-    return tuple(spark.read.csv(path, header=True).columns) == METRIC_HEADER
+def read_metrics(spark: SparkSession, path: str) -> dict[str, float | None] | None:
+    """The standard metrics of an existing file, or ``None`` if it is no well-formed metrics file.
 
-
-def read_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """``(metric, value)`` with every value as a double. Another header is an error."""
-    return spark.read.csv(path, schema="metric string, value double", header=True, enforceSchema=False)
+    It is read by the same rules as the files of the run history, so that the two gates can't disagree.
+    """
+    parsed = with_metrics(spark.read.text(path, wholetext=True).toDF("file_text")).first()
+    return {name: parsed[name] for name in METRIC_NAMES} if parsed and parsed.file_ok else None

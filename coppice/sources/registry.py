@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coppice.operators.forest import Forest, fetch_nodes
 from coppice.operators.scoring import HEALTHY, UNAVAILABLE, NoModelError
 from coppice.runtime import collect_bounded
-from coppice.sources.tables import read_table
+from coppice.sources.tables import read_table, table_path
 
 MAX_MODELS = 100_000
 
@@ -30,6 +30,32 @@ class ModelRegistry:
         """The registry of a data folder."""
         return cls(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "saved_trees"))
 
+    def write(self, data_dir: str) -> None:
+        """Write both tables to a folder that has neither. Models go last, so none is ever listed without its trees."""
+        self.trees.write.parquet(table_path(data_dir, "saved_trees"))
+        self.models.write.parquet(table_path(data_dir, "saved_models"))
+
+    def among(self, rows: DataFrame) -> ModelRegistry:
+        """The registry of just the models whose ``model_id`` occurs in ``rows``."""
+        return ModelRegistry(self.models.join(rows, "model_id", "left_semi"), self.trees)
+
+    def with_model(self, nodes: DataFrame, features: Sequence[str], classes: Sequence) -> ModelRegistry:
+        """The registry with one more model, given as one row per node, under ids that neither table has used."""
+        model_ids = self.models.select("model_id").union(self.trees.select("model_id"))
+        model_id = F.lit((model_ids.agg(F.max("model_id")).first()[0] or 0) + 1).cast("bigint").alias("model_id")
+        first_tree_id = F.lit((self.trees.agg(F.max("tree_id")).first()[0] or 0) + 1).cast("bigint")
+        node = F.struct("measure", "threshold", "low_node", "high_node", "shares").alias("node")
+        trees = nodes.groupBy((first_tree_id + F.col("tree_id")).alias("tree_id")).agg(
+            model_id, F.sort_array(F.collect_list(F.struct("node_no", node)))["node"].alias("nodes")
+        )
+        model = nodes.sparkSession.range(1, numPartitions=1).select(
+            model_id,
+            F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("saved_at"),
+            F.lit(list(features)).alias("feature_names"),
+            F.lit([str(label) for label in classes]).alias("classes"),
+        )
+        return ModelRegistry(self.models.unionByName(model), self.trees.unionByName(trees))
+
     def describe(self) -> DataFrame:
         """The health of every model, and which one is current."""
         sizes = self.trees.groupBy("model_id").agg(F.count("*").cast("int").alias("num_trees"))

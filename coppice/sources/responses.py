@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.sources.sinks import read_stored
+from coppice.sources.sinks import KeyedTable, read_stored
+
+
+def _as_lines(responses: DataFrame, *carried: str) -> DataFrame:
+    line = F.concat(F.lit('{"request_id":'), "request_id", F.lit(',"response":'), "response_json", F.lit("}"))
+    return responses.select(line.alias("line"), *carried)
+
+
+class ResponseTable(KeyedTable):
+    """Responses that several runs add to, stored in the same lines as by :func:`write_responses`."""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(_as_lines(rows, self.partition)).format("text")
 
 
 def write_responses(responses: DataFrame, path: str) -> None:
     """Overwrite a folder with one line per ``(request_id, response_json)``."""
-    line = F.concat(F.lit('{"request_id":'), "request_id", F.lit(',"response":'), "response_json", F.lit("}"))
-    responses.select(line).write.mode("overwrite").text(path)
+    _as_lines(responses).write.mode("overwrite").text(path)
+
+
+def parse_answers(response_json: str, label: str) -> Column:
+    """The answers in a column of responses as an array, also where a response is a lone object."""
+    return F.from_json(response_json, f"array<struct<`{label}`: string, confidence: double>>")
 
 
 def read_responses(spark: SparkSession, path: str, label: str) -> DataFrame:
-    """``request_id``, ``response_json`` and its ``answers`` as an array, also where it is a lone object."""
+    """``request_id``, ``response_json`` and its ``answers``."""
     lines = read_stored(spark, path, "request_id bigint, response string", "json")
-    answers = F.from_json("response", f"array<struct<`{label}`: string, confidence: double>>")
-    return lines.select("request_id", F.col("response").alias("response_json"), answers.alias("answers"))
+    answers = parse_answers("response", label).alias("answers")
+    return lines.select("request_id", F.col("response").alias("response_json"), answers)

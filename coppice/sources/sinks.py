@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coppice.runtime import collect_bounded, pin, small_table
+from coppice.runtime import cached, collect_bounded, small_table
 from coppice.sources import files
 
 _MAX_PARTITIONS = 200_000
@@ -50,14 +50,12 @@ class KeyedTable:
         key: The columns that identify a row.
         partition: The column that it is partitioned by.
         file_format: The format of its files.
-        compact: Whether partitions are small enough to be written as one file each, as those of a summary are.
     """
 
     path: str
     key: Sequence[str]
     partition: str
     file_format: str = "parquet"
-    compact: bool = False
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
@@ -65,10 +63,12 @@ class KeyedTable:
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key, which must not be null, isn't there yet."""
-        if files.exists(rows.sparkSession, self.path):
-            rows = pin(rows)
-            rows = rows.join(self._beside(rows), list(self.key), "left_anti").select(*rows.columns)
-        self._writer(rows).save(self.path, mode="append")
+        if not files.exists(rows.sparkSession, self.path):
+            self._writer(rows).save(self.path, mode="append")
+            return
+        with cached(rows) as rows:
+            unseen = rows.join(self._beside(rows), list(self.key), "left_anti").select(*rows.columns)
+            self._writer(unseen).save(self.path, mode="append")
 
     def upsert(self, rows: DataFrame, remember: Mapping[str, str] | None = None) -> None:
         """Insert the rows, replacing stored ones of the same key, where nulls are equal.
@@ -81,11 +81,12 @@ class KeyedTable:
             self.replace_partitions(rows)
             return
         self.publish_staged(spark)
-        rows = pin(rows)
-        if not rows.isEmpty():
+        with cached(rows) as rows:
+            if rows.isEmpty():
+                return
             store(self._merged(rows, remember or {}), self._staged)
-            files.write_text(spark, self._pending_note, "not yet published")
-            self.publish_staged(spark)
+        files.write_text(spark, self._pending_note, "not yet published")
+        self.publish_staged(spark)
 
     def publish_staged(self, spark: SparkSession) -> None:
         """Finish an upsert that has staged its partitions, as after a stop while they were being swapped."""
@@ -121,5 +122,5 @@ class KeyedTable:
         return pairs.select(F.coalesce(new, old).alias("row")).select("row.*")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.repartition(self.partition) if self.compact else rows
-        return rows.write.format(self.file_format).partitionBy(self.partition)
+        """Rebalancing gives every partition a few large files, rather than a small one from each task."""
+        return rows.hint("rebalance", self.partition).write.format(self.file_format).partitionBy(self.partition)

@@ -97,14 +97,14 @@ def first_arrivals(stream: DataFrame, key: str, time: str, schedule: Schedule) -
     return timed.withWatermark(WATERMARKED, schedule.max_lateness).dropDuplicatesWithinWatermark([key])
 
 
-def batch_path(table: str, batch_id: int) -> str:
+def _batch_path(table: str, batch_id: int) -> str:
     """A micro-batch's own partition of a table. A batch that is run again overwrites just this."""
     return f"{table}/batch_id={batch_id}"
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int, file_format: str = "parquet") -> None:
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Add one micro-batch to a table, once however often it is retried."""
-    rows.write.save(batch_path(table, batch_id), file_format, mode="overwrite")
+    rows.write.parquet(_batch_path(table, batch_id), mode="overwrite")
 
 
 def start_upserts(aggregate: DataFrame, table: KeyedTable, output_dir: str, schedule: Schedule) -> StreamingQuery:

@@ -27,7 +27,7 @@ def _new_events(lines: DataFrame, spec: TableSpec, name: str, schedule: Schedule
 
 
 def _mix_table(spec: TableSpec, output_dir: str) -> KeyedTable:
-    return KeyedTable(f"{output_dir}/prediction_mix", key=["event_day", spec.label], partition="month", compact=True)
+    return KeyedTable(f"{output_dir}/prediction_mix", key=["event_day", spec.label], partition="month")
 
 
 def start_prediction_mix(

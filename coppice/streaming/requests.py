@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coppice.operators.answers import answer_requests, responses, unanswered
-from coppice.operators.events import all_events
+from coppice.operators.answers import BROKEN, STATUS_CODES, answer_by_rollout, answer_requests, unanswered, with_response
+from coppice.operators.events import UNHANDLED_EXCEPTION, all_events, exception_events
 from coppice.operators.forest import Forest
-from coppice.operators.requests import BATCH, ENDPOINTS, OK, SINGLE, ok_records, parse_payloads
+from coppice.operators.requests import BATCH, ENDPOINTS, OK, SINGLE, has_outcome, ok_records, parse_payloads
 from coppice.operators.scoring import score
 from coppice.operators.traffic import hourly_outcomes
+from coppice.plans.serving import logging_breakdown
 from coppice.runtime import cached
-from coppice.sources.audit_log import as_logged, read_events
-from coppice.sources.responses import read_responses, write_responses
+from coppice.sources.registry import ModelRegistry
+from coppice.sources.responses import parse_answers
+from coppice.sources.service_outputs import ServiceOutputs
 from coppice.sources.sinks import KeyedTable
+from coppice.sources.tables import read_table
 from coppice.spec import TableSpec
-from coppice.streaming.common import Schedule, batch_path, first_arrivals, start_query, start_upserts, write_batch
+from coppice.streaming.common import Schedule, first_arrivals, start_query, start_upserts, write_batch
 
 
 def _new_requests(calls: DataFrame, spec: TableSpec, schedule: Schedule, *carried: str) -> DataFrame:
@@ -30,37 +35,79 @@ def _new_requests(calls: DataFrame, spec: TableSpec, schedule: Schedule, *carrie
 def start_service(
     calls: DataFrame, model: Forest, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Answer each request once into ``responses``, ``quarantine`` and ``audit``. No request stops the job."""
+    """Add each request to the :class:`ServiceOutputs`, unless a batch run already has. No request stops the job.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as answered:
-            write_responses(responses(answered), batch_path(f"{output_dir}/responses", batch_id))
-            write_batch(unanswered(answered), f"{output_dir}/quarantine", batch_id)
-            write_batch(as_logged(all_events(answered, spec.features)), f"{output_dir}/audit", batch_id, "json")
+    If scoring as a whole breaks down, that is logged and the query fails; a restart takes the micro-batch up again.
+    """
+    outputs = ServiceOutputs(output_dir, spec)
 
-    requests = _new_requests(calls, spec, schedule, "trace_id", "answered_at")
-    return start_query(answer_requests(requests, model, spec.label), write, output_dir, schedule)
+    def write(parsed: DataFrame, _batch_id: int) -> None:
+        with cached(answer_requests(parsed, model, spec.label)) as answered:
+            with logging_breakdown(parsed, outputs):
+                answered.count()
+            outputs.record(answered)
+
+    return start_query(_new_requests(calls, spec, schedule, "trace_id", "answered_at"), write, output_dir, schedule)
 
 
 def read_service_ledger(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:
     """What the outputs of :func:`start_service` say about each request: outcome, answers and event."""
-    answered = read_responses(spark, f"{output_dir}/responses", spec.label).select(
+    outputs = ServiceOutputs(output_dir, spec)
+    answered = outputs.responses(spark).select(
         "request_id",
         F.when(F.col("response_json").startswith("["), BATCH).otherwise(SINGLE).alias("endpoint"),
         F.lit(OK).alias("outcome"),
         "answers",
     )
-    refused = spark.read.parquet(f"{output_dir}/quarantine").select(
-        "request_id", "endpoint", "outcome", F.array().alias("answers")
-    )
-    events = read_events(spark, f"{output_dir}/audit", spec).select("request_id", "event_name")
+    refused = outputs.quarantine(spark).withColumn("answers", F.array())
+    events = outputs.events(spark).where(F.col("event_name") != UNHANDLED_EXCEPTION).select("request_id", "event_name")
     return answered.unionByName(refused).join(events, "request_id", "left")
 
 
+def start_rollout_service(
+    calls: DataFrame,
+    registry_dir: str,
+    spec: TableSpec,
+    output_dir: str,
+    schedule: Schedule = Schedule(),
+    prepare: Callable[[DataFrame], DataFrame] = lambda parsed: parsed,
+) -> StreamingQuery:
+    """Give each request one reply, by the model that was rolled out when it arrived or with a 503 if there was none.
+
+    Rollouts and models are read anew for every micro-batch, so a rollout needs no restart. ``prepare`` may put the
+    parsed requests through steps of the deployment's own with :func:`~coppice.operators.answers.run_guarded`; a
+    request that breaks one gets a 500 and an ``unhandled_exception`` event.
+    """
+    outputs = ServiceOutputs(output_dir, spec)
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        rollouts = read_table(batch.sparkSession, registry_dir, "rollouts")
+        models = ModelRegistry.read(batch.sparkSession, registry_dir).among(rollouts).complete()
+        with cached(prepare(batch.withColumn("breakdown", F.lit(None).cast("string")))) as parsed:
+            with cached(answer_by_rollout(parsed, rollouts, models, spec.label)) as answered:
+                with logging_breakdown(parsed, outputs):
+                    answered.count()
+                outputs.record_replies(with_response(answered, spec.features))
+                breakdowns = exception_events(answered.where(has_outcome(BROKEN)), F.col("breakdown"))
+                outputs.log(all_events(answered, spec.features).unionByName(breakdowns, allowMissingColumns=True))
+
+    return start_query(_new_requests(calls, spec, schedule, "trace_id", "answered_at"), write, output_dir, schedule)
+
+
+def read_reply_ledger(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:
+    """Each stored reply of :func:`start_rollout_service` with its predictions, its event and where it broke down."""
+    outputs = ServiceOutputs(output_dir, spec)
+    answers = F.when(F.col("status_code") == STATUS_CODES[OK], parse_answers("response_json", spec.label))
+    trace_id = F.when(F.col("event_name") == UNHANDLED_EXCEPTION, F.col("trace_id")).alias("trace_id")
+    return outputs.replies(spark).join(outputs.events(spark), "request_id", "left").select(
+        "request_id", "model_id", "status_code", "event_name", answers[spec.label].alias(spec.label), "request_path", trace_id
+    )
+
+
 def start_record_scoring(
     calls: DataFrame, model: Forest, spec: TableSpec, output_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Append every record of every ok request to ``scored_records``, and other requests to ``quarantine``."""
+    """Append every record of every ok request to ``scored_records``, and other requests to ``record_quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
@@ -68,7 +115,7 @@ def start_record_scoring(
                 "request_id", "record_no", "received_at", F.col("prediction").alias(spec.label), "confidence"
             )
             write_batch(scored, f"{output_dir}/scored_records", batch_id)
-            write_batch(unanswered(parsed), f"{output_dir}/quarantine", batch_id)
+            write_batch(unanswered(parsed), f"{output_dir}/record_quarantine", batch_id)
 
     return start_query(_new_requests(calls, spec, schedule), write, output_dir, schedule)
 
@@ -79,7 +126,7 @@ def read_scored_records(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _outcome_table(output_dir: str) -> KeyedTable:
-    return KeyedTable(f"{output_dir}/hourly_outcomes", key=["hour_start", "endpoint"], partition="month", compact=True)
+    return KeyedTable(f"{output_dir}/hourly_outcomes", key=["hour_start", "endpoint"], partition="month")
 
 
 def start_outcome_counts(

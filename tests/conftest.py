@@ -7,6 +7,7 @@ import pytest
 
 from coppice.session import build_session
 from tests.odd_tables import MODELS, SCHEMAS, TREES, odd_rows, write_tables
+from tests.worked_example import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the test tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +51,11 @@ def odd_data(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
 
 
+@pytest.fixture(scope="session")
+def worked_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("worked"), TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
     """A data folder with models, and no rows in any other table."""

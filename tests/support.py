@@ -2,11 +2,12 @@
 
 import json
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 
+from coppice.runtime import session_settings
+
 _DUCKDB_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -65,31 +66,15 @@ def assert_matches_sql(frame, data_dir, sql):
         assert_rows(frame, relation.fetchall())
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def many_partitions(spark):
     """Keep small shuffles spread over all partitions, as large ones would be."""
-    return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def many_splits(spark):
     """Read even a small file with more tasks than there are cores, as a large table would be."""
     tasks = str(3 * spark.sparkContext.defaultParallelism)
-    return settings(spark, {"spark.sql.files.minPartitionNum": tasks, "spark.sql.files.openCostInBytes": "0"})
+    return session_settings(spark, {"spark.sql.files.minPartitionNum": tasks, "spark.sql.files.openCostInBytes": "0"})
 
 
 def final_plan(frame):

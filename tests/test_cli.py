@@ -122,3 +122,12 @@ def test_ready_made_jobs(spark, run, small_data, tmp_path, capsys):
     assert run(f"run validate_datasets --data {small_data} --output @out") == 1
     assert run(f"run scan_csv_files --data {small_data} --output @out") == 0
     assert not spark.read.parquet(str(tmp_path / "out/unreadable_files")).isEmpty()
+
+
+def test_a_word_in_a_measure_is_set_aside(run, spark, tmp_path):
+    (tmp_path / "worded.csv").write_text((tmp_path / "boxes.csv").read_text() + "\nbroad,1,wide\ninf,1,wide")
+    assert run(f"evaluate @worded.csv {COLUMNS} {QUICK} --output @out") == 0
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 2
+    assert run(f"train @worded.csv {COLUMNS} {QUICK} --max-training-rows 40 --model @model") == 0
+    assert spark.read.parquet(str(tmp_path / "model/v000001/dictionary")).first().sampled_rows == 40
+    assert run("score @worded.csv --model @model --output @out") == 0

@@ -73,11 +73,13 @@ def test_a_folder_of_deliveries_loads_and_lists_unreadable_files(spark, tmp_path
     (tmp_path / "in/deep").mkdir(parents=True)
     (tmp_path / "in/deep/turned.csv").write_text("\ufeffspecies,petal_width\r\n melandra,2\r\n", newline="")
     (tmp_path / "in/broken.csv").write_text("a,a\n1,2\n")
+    (tmp_path / "in/empty.csv").write_text("")
+    (tmp_path / "in/_hidden.csv").write_text("sepal_length\n7\n")
     (tmp_path / "in/notes.txt").write_text("not a delivery")
     rows = load_deliveries(read_deliveries(spark, str(tmp_path / "in")), FLOWERS, str(tmp_path / "out"))
-    assert tuples(rows.drop("file_path")) == [(1, None, None, None, 2.0, " melandra")]
-    [(unreadable,)] = tuples(spark.read.parquet(str(tmp_path / "out/unreadable_files")))
-    assert unreadable.endswith("broken.csv")
+    assert tuples(rows.drop("file_path")) == [(1, None, None, None, 2.0, " melandra"), (1, 7.0, None, None, None, None)]
+    unreadable = tuples(spark.read.parquet(str(tmp_path / "out/unreadable_files")))
+    assert unreadable == [(str(tmp_path / "in" / name),) for name in ("broken.csv", "empty.csv")]
 
 
 def test_types_are_inferred_past_a_byte_order_mark_and_missing_cells(spark, tmp_path):
@@ -87,6 +89,31 @@ def test_types_are_inferred_past_a_byte_order_mark_and_missing_cells(spark, tmp_
     assert tuples(table) == [(1, None, True, "a"), (2, 3.0, False, None)]
 
 
+def test_line_breaks_and_infinities_come_back_without_a_schema(spark, tmp_path):
+    texts = ["a\nb", "\n\n", 'say "hi",\r\nbye\r', "#" + "long\n" * 50_000, " plain "]
+    rows = list(zip(range(5), texts, [math.inf, -math.inf, None, 0.1, 2.0], strict=True))
+    table = small_table(spark, rows, "n bigint, text string, x double")
+    write_csv(table, str(tmp_path / "out"))
+    scanned = scan_csv(spark, str(tmp_path / "out"))
+    assert (scanned.dtypes, tuples(scanned)) == (table.dtypes, rows)
+
+
+def test_a_cell_may_span_lines_in_a_file_from_a_spreadsheet(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('\ufeffnote,n\r\n"a\nb",1\r\nc,2\r\n', newline="")
+    table = scan_csv(spark, str(tmp_path / "t.csv"))
+    assert (table.columns, tuples(table)) == (["note", "n"], [("a\nb", 1), ("c", 2)])
+
+
+@pytest.mark.parametrize(
+    ("body", "complaint"),
+    [('1,"open\n2,b\n', "never closed"), ('1,"open\n2,"again\n', "Unescaped quote"), ('1,"a\nb",3\n', "more cells")],
+)
+def test_bad_quoting_is_an_error_rather_than_wrong_rows(spark, tmp_path, body, complaint):
+    (tmp_path / "t.csv").write_text(f"n,text\n{body}")
+    with pytest.raises(Exception, match=complaint):
+        scan_csv(spark, str(tmp_path / "t.csv")).collect()
+
+
 def test_a_header_in_another_order_than_declared_is_an_error(spark, tmp_path):
     (tmp_path / "t.csv").write_text("b,a\n1,2\n")
     assert tuples(scan_csv(spark, str(tmp_path), StructType.fromDDL("b double, a int"))) == [(1.0, 2)]
@@ -121,4 +148,4 @@ def test_the_metrics_file_is_one_plain_file_in_fixed_order(spark, tmp_path):
     write_metrics(spark, Metrics(0.123456789, 9_999, 9, 9), str(path))
     write_metrics(spark, Metrics(0.9, 150, 4, 3), str(path))
     assert path.read_text() == "metric,value\naccuracy,0.9\nnum_samples,150\nnum_features,4\nnum_classes,3\n"
-    assert dict(tuples(read_metrics(spark, str(path))))["num_samples"] == 150.0
+    assert read_metrics(spark, str(path))["num_samples"] == 150.0

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.operators.ordering import INLINE_HISTORY_ROWS, Next, Previous, RunningSum, Total, as_of_join, scan_in_order
-from coppice.runtime import small_table
-from tests.support import assert_rows, final_plan, many_partitions, settings
+from coppice.runtime import session_settings, small_table
+from tests.support import assert_rows, final_plan, many_partitions
 
 
 def scanned_by_loop(rows):
@@ -35,7 +35,7 @@ def test_scans_carry_across_ranges(spark, filled, coalesced):
         for index in draw.sample(range(10_000), 800)
     ]
     value = F.col("value")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesced}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesced}):
         scanned = scan_in_order(
             small_table(spark, rows, "name string, time int, value int"),
             ["name"],

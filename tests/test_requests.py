@@ -18,7 +18,7 @@ from tests.support import assert_rows, final_plan, mutated, tuples
 
 FAULT_FIELDS = ("record_no", "field_name", "reason")
 FLOAT_TEXT = re.compile(
-    r" *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *", re.IGNORECASE | re.ASCII
+    r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)? *|[+-]?(nan|inf|infinity)", re.IGNORECASE | re.ASCII
 )
 
 
@@ -102,6 +102,9 @@ def test_exactly_the_requests_without_an_answer_get_an_error_response(spark):
         ('" 5.1 "', "ok"),
         ("true", "ok"),
         ('"nan"', "failed"),
+        ('"-Infinity"', "failed"),
+        ('" nan "', "rejected"),
+        ('" inf"', "rejected"),
         ('"invalid"', "rejected"),
         ("null", "rejected"),
     ],

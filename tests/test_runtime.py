@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from coppice.operators.deliveries import resolve_sources
 from coppice.operators.labels import decode_labels, encode_labels
+from coppice.plans.change_report import change_facts
 from coppice.queries.catalog import jobs
-from coppice.runtime import TooLargeError, collect_bounded, pin, run_folder, shared_folder
-from coppice.sources.tables import read_spread
-from coppice.spec import SplitSettings, TableSpec
-from tests.support import final_plan, many_splits, settings
+from coppice.runtime import TooLargeError, collect_bounded, pin, run_folder, session_settings, shared_folder
+from coppice.sources.tables import read_spread, read_table
+from coppice.spec import FLOWERS, SplitSettings, TableSpec
+from tests.support import final_plan, many_splits
 
 SKEW_AT_TEST_SIZE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,6 +68,7 @@ def test_the_hold_out_size_has_no_rounding_error():
         ("compare_models", 2),
         ("caller_outcomes", 2),
         ("check_logged_predictions", 2),
+        ("hourly_service_report", 3),
     ],
 )
 def test_the_large_table_is_scanned_once_and_shuffled_no_more_than_needed(spark, small_data, name, shuffles):
@@ -93,7 +95,7 @@ def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, data_root):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_data):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(jobs()["explode_batches"](spark, small_data))
     assert "EqualTo(endpoint,/predict_batch)" in plan
     assert "ReadSchema: struct<request_id:bigint,endpoint:string,payload:string>" in plan
@@ -111,10 +113,35 @@ def test_hot_join_keys_are_split_when_nothing_is_broadcast(spark):
     dictionary = spark.range(100_000).select(
         F.col("id").cast("int").alias("class_code"), F.col("id").cast("string").alias("label")
     )
-    with settings(spark, SKEW_AT_TEST_SIZE):
+    with session_settings(spark, SKEW_AT_TEST_SIZE):
         decoded = decode_labels(encode_labels(rows, "name", dictionary), dictionary, "again")
         assert final_plan(decoded).count("skew=true") == 2
         datasets = rows.select("dataset_id", F.array("name").alias("search_paths"))
         assert "skew=true" in final_plan(
             resolve_sources(datasets, dictionary.select(F.col("label").alias("file_path")))
         )
+
+
+def test_a_dataset_with_a_third_of_all_runs_is_split_in_both_of_its_joins(spark, worked_data):
+    runs = spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS run_id",
+        "if(id % 3 = 0, 1, id) AS dataset_id",
+        "md5(string(id)) AS branch_name",
+        "TIMESTAMP_NTZ '2025-03-09' AS finished_at",
+        "'' AS file_text",
+    )
+    datasets = spark.range(60_000).selectExpr("id AS dataset_id", "array('good') AS search_paths", "3L AS expected_rows")
+    with session_settings(spark, SKEW_AT_TEST_SIZE):
+        facts = change_facts(runs, pin(datasets), read_table(spark, worked_data, "csv_files"), FLOWERS)
+        joins = [line for line in final_plan(facts).splitlines() if "SortMergeJoin" in line and "dataset_id" in line]
+    assert len(joins) == 2 and all("skew=true" in join for join in joins)
+
+
+@pytest.mark.parametrize("name", ["scan_first_existing", "validate_datasets", "change_reports"])
+def test_only_files_that_a_dataset_resolves_to_are_parsed(spark, small_data, name):
+    if name == "change_reports":
+        result = change_facts(*(read_table(spark, small_data, t) for t in ("metric_files", "datasets", "csv_files")), FLOWERS)
+    else:
+        result = jobs()[name](spark, small_data)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("split(regexp_replace(file_text") < plan.rindex("Join LeftSemi, (file_path")

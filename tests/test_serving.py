@@ -4,13 +4,14 @@ import json
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from coppice.operators.answers import answer_requests
+from coppice.operators.answers import answer_requests, run_guarded
 from coppice.operators.requests import ok_records
 from coppice.plans import serving
 from coppice.plans.acceptance import check_answered
@@ -19,7 +20,11 @@ from coppice.queries import logs, requests, streams
 from coppice.queries.inputs import clean_specimens, current_model, parsed_requests
 from coppice.sources.tables import read_table
 from coppice.spec import FLOWERS, MEASURES
+from coppice.streaming.feeding import replay
+from coppice.streaming.requests import start_service
+from tests.odd_tables import write_tables
 from tests.support import json_lines, snapshot, tuples
+from tests.worked_example import RESULTS, TABLES
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +68,58 @@ def test_every_request_ends_up_in_the_right_outputs_once(calls, model, tmp_path)
     assert 1.7e9 < single["timestamp"] < 1.8e9
 
 
+def test_runs_add_up_in_one_folder_and_reconciling_hides_no_loss_or_repeat(spark, odd_data, calls, model, tmp_path):
+    def counts():
+        return serving.reconcile(calls, FLOWERS, str(tmp_path)).collect()
+
+    serving.serve(calls, model, FLOWERS, str(tmp_path), ["/predict"])
+    assert all(row.responses == (row.outcome == "ok" and row.endpoint == "/predict") for row in counts())
+    before = snapshot(tmp_path / "responses/received_day=2025-03-08")
+    streams.backfill_and_reconcile(spark, odd_data, str(tmp_path))
+    assert before.items() < snapshot(tmp_path / "responses").items()
+    for row in counts():
+        assert (row.responses, row.rejections) == (row.outcome == "ok", row.outcome == "rejected")
+        assert row.audit_events == (bool(row.answers) or row.outcome == "failed")
+
+    part = next(path for path in before if path.name.startswith("part-"))
+    part.with_name("part-again.txt").write_bytes(part.read_bytes())
+    assert max(row.responses for row in counts()) == 2
+
+
+def test_a_broken_micro_batch_is_logged_once_and_answered_after_a_restart(spark, odd_data, calls, model, tmp_path):
+    def stream_with(forest):
+        job = partial(start_service, model=forest, spec=FLOWERS, output_dir=str(tmp_path))
+        replay(spark, odd_data, ["score_requests"], str(tmp_path), job, runs=1)
+
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            stream_with(replace(model, classes=model.classes[:1]))
+    logged = sorted((event["request_id"], event["event"]) for event in json_lines(tmp_path / "audit"))
+    stream_with(model)
+    answered = sorted(line["request_id"] for line in json_lines(tmp_path / "responses"))
+    assert logged == [(request_id, "unhandled_exception") for request_id in answered] != []
+
+
+def test_outages_and_breakdowns_get_their_replies_and_spare_other_requests(spark, worked_data, tmp_path):
+    def prepare(parsed):
+        return run_guarded(parsed, lambda request_id: 1 / (request_id - 1), "request_id")
+
+    ledger = tuples(streams.serve_by_rollout(spark, worked_data, str(tmp_path), prepare=prepare))
+    trace_id = "0" * 30 + "ab"
+    assert ledger == [(1, 1, 500, "unhandled_exception", None, "/predict", trace_id), *RESULTS["serve_by_rollout"][1:]]
+    replies = spark.read.parquet(str(tmp_path / "replies"))
+    bodies = {request_id: json.loads(body) for request_id, body in tuples(replies, "request_id", "response_json")}
+    assert bodies[1] == {"detail": "Internal Server Error", "trace_id": trace_id}
+    assert bodies[4] == bodies[5] == {"detail": "Model not loaded"}
+    [error] = [event["error"] for event in json_lines(tmp_path / "audit") if "error" in event]
+    assert error == "ZeroDivisionError: division by zero"
+
+
+def test_without_any_rollout_every_valid_request_is_turned_away(spark, tmp_path):
+    ledger = streams.serve_by_rollout(spark, write_tables(tmp_path, TABLES | {"rollouts": []}))
+    assert Counter(tuples(ledger, "model_id", "status_code")) == {(None, 503): 5, (None, 422): 1}
+
+
 def test_a_breakdown_is_logged_for_the_waiting_requests(calls, model, tmp_path):
     broken = replace(model, classes=model.classes[:1])
     with pytest.raises(PythonException):
@@ -86,6 +143,7 @@ def test_batch_and_stream_service_agree_and_answer_sensibly(spark, small_data, t
     }
 
     streamed = streams.serve_request_stream(spark, small_data).collect()
+    assert sorted(streams.serve_request_stream(spark, small_data, str(tmp_path)).collect()) == sorted(streamed)
     assert sorted((row.request_id, row.outcome) for row in streamed) == sorted(row[:2] for row in singles + batches)
     for row in streamed:
         assert list(zip(row.species, row.confidences, strict=True)) == answers.get(row.request_id, [])

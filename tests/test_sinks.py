@@ -31,6 +31,11 @@ def test_an_append_keeps_the_rows_that_came_first(spark, table):
     assert tuples(table.read(spark, SCHEMA), "name", "value") == [("a", 1), ("b", 3), ("c", 4)]
 
 
+def test_an_append_from_many_tasks_writes_one_file_per_small_partition(spark, table, tmp_path):
+    table.append_new(rows_of(spark, *((str(n), n, n % 2) for n in range(100))).repartition(8))
+    assert len(list(tmp_path.glob("table/day=*/part-*"))) == 2
+
+
 def test_an_upsert_replaces_by_key_also_a_null_one_and_remembers_what_it_replaced(spark, table, tmp_path):
     table.upsert(rows_of(spark, (None, 1, 1), ("", 2, 1), ("kept", 3, 1), ("far", 4, 2)))
     other_day = snapshot(tmp_path / "table/day=2")

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from coppice.queries import streams
 from coppice.queries.expected import expected_sql
 from coppice.queries.inputs import current_model
-from coppice.runtime import small_table
+from coppice.runtime import shared_folder, small_table
 from coppice.sources.sinks import KeyedTable
 from coppice.sources.tables import STREAM_SCHEMAS, read_table, stream_table
 from coppice.spec import FLOWERS
@@ -20,7 +20,7 @@ from coppice.streaming import common, logs, requests
 from coppice.streaming.common import Schedule
 from coppice.streaming.feeding import replay
 from tests.odd_tables import at, record
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, snapshot, tuples
 
 EARLY, LATE = datetime(2025, 3, 3, 10), datetime(2026, 3, 3, 10)
 
@@ -79,6 +79,16 @@ def test_a_late_request_revises_its_hour_and_a_late_copy_does_not(spark, tmp_pat
     assert spark.read.parquet(str(tmp_path / "out/hourly_outcomes")).count() == 2
 
 
+def test_micro_batches_leave_nothing_in_the_shared_folder(spark, odd_data, tmp_path):
+    shared, model = shared_folder(spark), current_model(spark, odd_data)
+    before = snapshot(shared)
+    for request_id in range(3):
+        calls = land(spark, tmp_path / "score_requests.parquet", (request_id, EARLY))
+        count_landed(spark, tmp_path)
+        requests.start_service(calls, model, FLOWERS, str(tmp_path / "service")).awaitTermination()
+    assert snapshot(shared).keys() <= before.keys()
+
+
 def test_a_file_that_was_written_long_before_it_landed_is_read(spark, tmp_path):
     calls = tmp_path / "score_requests.parquet"
     land(spark, calls, (1, EARLY))

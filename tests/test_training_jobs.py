@@ -7,6 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from coppice.operators.fitting import fit_forest
+from coppice.operators.scoring import score
 from coppice.plans import experiments, per_group, release
 from coppice.plans.training import fit_with_holdout
 from coppice.queries import training
@@ -14,6 +16,7 @@ from coppice.queries.expected import expected_sql
 from coppice.queries.inputs import clean_specimens
 from coppice.runtime import small_table
 from coppice.sources.model_store import has_model, load_model
+from coppice.sources.registry import ModelRegistry
 from coppice.spec import MEASURES, SPECIES, SPECIMENS, ForestSettings, Gate, TableSpec
 from tests.support import duck, snapshot, tuples
 
@@ -103,6 +106,8 @@ def test_an_evaluation_reads_its_table_at_most_three_times(spark, small_data, nu
         ("metric,value\naccuracy,95\n", {"accuracy_range", "num_samples"}),
         ("metric,value\naccuracy,NaN\nnum_samples,NaN\n", {"accuracy_range", "accuracy_min", "num_samples"}),
         ("name,value\naccuracy,0.9\nnum_samples,150\n", {"header", "accuracy_range", "accuracy_min", "num_samples"}),
+        ("metric,value\naccuracy,0.9d\nnum_samples,150\n", {"accuracy_range", "accuracy_min"}),
+        ("metric,value\nnum_samples,150,junk\n", {"header", "accuracy_range", "accuracy_min", "num_samples"}),
         (None, {"file", "header", "accuracy_range", "accuracy_min", "num_samples"}),
     ],
 )
@@ -135,6 +140,20 @@ def test_only_a_sound_and_accurate_candidate_is_released(spark, small_data, num_
     assert snapshot(tmp_path / "model") == before
 
 
+def test_a_published_forest_becomes_current_and_answers_as_the_fitted_one(spark, small_data, num_clean, tmp_path):
+    trees = training.publish_full_forest(spark, small_data, str(tmp_path))
+    before, after = (ModelRegistry.read(spark, folder) for folder in (small_data, str(tmp_path / "registry-000001")))
+    new_id = max(tuples(before.models, "model_id") + tuples(before.trees, "model_id"))[0] + 1
+    assert tuples(trees.drop("depth", "nodes")) == [(number, new_id, list(SPECIES), num_clean) for number in range(100)]
+    assert tuples(after.models)[:-1] == tuples(before.models)
+    assert tuples(after.trees)[:-100] == tuples(before.trees)
+
+    table = clean_specimens(spark, small_data)
+    scored = score(table, after.current())
+    assert tuples(scored) == tuples(score(table, fit_forest(table, SPECIMENS, training.FULL_FOREST).export(spark)))
+    assert scored.where("prediction = species").count() >= 0.994 * num_clean
+
+
 def test_only_held_out_rows_get_predictions(spark, small_data, num_clean):
     rows = training.holdout_predictions(spark, small_data).collect()
     tested = [row for row in rows if row.is_test]
