@@ -136,7 +136,9 @@ def _close_blocks(candidates: DataFrame, blocks: DataFrame, threshold: float) ->
     """The pairs of blocks between which a link is possible, and whether ``all_link``."""
     summary, a, b = ("cell", "block", "weight", "ball", "size"), F.col("a_ball"), F.col("b_ball")
     blocks = blocks.withColumn("size", F.size("members.point"))
-    pairs = join_on(join_on(candidates, _side(blocks, "a", *summary), ["a_cell"]), _side(blocks, "b", *summary), ["b_cell"])
+    pairs = candidates
+    for side in "ab":
+        pairs = join_on(pairs, _side(blocks, side, *summary), [f"{side}_cell"])
     same = F.col("a_block") == F.col("b_block")
     once = (F.col("a_cell") < F.col("b_cell")) | (F.col("a_block") < F.col("b_block")) | (same & (F.col("a_size") > 1))
     cosine = F.aggregate(F.zip_with(a.centre, b.centre, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
@@ -162,7 +164,8 @@ def _connected(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _verify(a: pa.StructArray, b: pa.StructArray, threshold: float) -> Iterator[tuple[bytes, int, bytes]]:
     """``(point, n_links, hub)`` for the points of two blocks, or of one with itself, that link with the other side."""
-    x, y, a_points, b_points = _matrix(a.field("vector")), _matrix(b.field("vector")), a.field("point"), b.field("point")
+    x, y = _matrix(a.field("vector")), _matrix(b.field("vector"))
+    a_points, b_points = a.field("point"), b.field("point")
     linked = x @ y.T / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)) >= threshold
     if a_points[0] == b_points[0]:
         linked = np.triu(linked, 1)
@@ -180,12 +183,13 @@ def _links(pairs: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             found = [row for a, b in zip(*batch.columns, strict=True) for row in _verify(a.values, b.values, threshold)]
             if found:
-                yield pa.record_batch([pa.array(column) for column in zip(*found, strict=True)], ["point", "n_links", "hub"])
+                yield pa.record_batch(list(map(pa.array, zip(*found, strict=True))), ["point", "n_links", "hub"])
 
     unsure = pairs.where(~F.col("all_link"))
     for side in "ab":
         unsure = join_on(unsure, _side(blocks, side, "block", "members"), [f"{side}_block"])
-    verified = unsure.select("a_members", "b_members").mapInArrow(verify_pairs, "point binary, n_links long, hub binary")
+    members = unsure.select("a_members", "b_members")
+    verified = members.mapInArrow(verify_pairs, "point binary, n_links long, hub binary")
 
     sure = pairs.where("all_link")
     between = sure.select("a_block", "b_weight", "b_block").union(sure.select("b_block", "a_weight", "a_block"))

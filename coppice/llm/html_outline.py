@@ -31,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_NEVER_WRAPPERS = frozenset("comment comments header masthead related replies reply".split())
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 _BOOST_BY_TAG = {"article": 4, "main": 1.5}
 _DESCRIBES_CONTENTS = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S+")
@@ -101,7 +102,8 @@ def _open(tag: str, raw_attributes: str, outer: _Element, nodes: list[Node]) ->
     hidden = outer.hidden or tag in _UNSEEN or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     if tag not in _CONTAINERS and not (furniture and tag in _BLOCKS):
         in_code = outer.tag in ("code", "pre")
-        return _Element(tag, outer.node, bool(hidden or furniture and not in_code), outer.linked or "href" in attributes)
+        hidden = hidden or furniture and not in_code
+        return _Element(tag, outer.node, bool(hidden), outer.linked or "href" in attributes)
     step = ".".join([tag, *re.findall(r"[\w-]+", _SERIAL_NUMBER.sub("", labels))[:1]])
     nodes.append(Node(step, outer.node, tag, words, furniture))
     outer.node.children.append(nodes[-1])
@@ -163,16 +165,22 @@ class Outline:
         self._score()
 
     def _settle_furniture(self) -> None:
-        """Clear wrappers, such as a form around the whole page, and mark all that lies inside real furniture."""
+        """Clear wrappers, such as a form around the whole page, and mark all that lies inside real furniture.
+
+        A wrapper plainly holds the article, or else most of the page and some sign of an article.
+        """
         prose = {node: node.prose for node in self._nodes}
-        landmark = {node: node.has_headline or node.tag == "main" for node in self._nodes}
+        plain = {node for node in self._nodes if node.tag == "main" or node.tag == "article" and node.has_headline}
+        hinted = {node for node in self._nodes if node.tag == "article" or node.has_headline}
         for node in reversed(self._nodes[1:]):
             prose[node.parent] += prose[node]
-            landmark[node.parent] |= landmark[node]
+            for holders in (plain, hinted):
+                if node in holders:
+                    holders.add(node.parent)
         for node in self._nodes[1:]:
-            may_wrap = node.tag in _CONTAINERS or node.tag == "form"
-            wraps = may_wrap and landmark[node] and 3 * prose[node] > 2 * prose[self._nodes[0]]
-            node.furniture = node.parent.furniture or node.furniture and not (wraps and "header" not in node.words)
+            dominates = 3 * prose[node] > 2 * prose[self._nodes[0]] and node.words.isdisjoint(_NEVER_WRAPPERS)
+            wraps = (node.tag in _CONTAINERS or node.tag == "form") and (node in plain or node in hinted and dominates)
+            node.furniture = node.parent.furniture or node.furniture and not wraps
 
     def _score(self) -> None:
         """Prose counts in full for its own container and half as much for each one further out."""
@@ -201,7 +209,8 @@ class Outline:
         """The highest-scoring container with this path that isn't furniture, if the page has one."""
         matching = self._nodes[:1]
         for step in path.split("/")[1:]:
-            matching = [node for outer in matching for node in outer.children if node.step == step and not node.furniture]
+            children = (node for outer in matching for node in outer.children)
+            matching = [node for node in children if node.step == step and not node.furniture]
         return max(matching, key=attrgetter("score"), default=None)
 
     def text(self, container: Node | None) -> str:

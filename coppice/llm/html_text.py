@@ -51,7 +51,8 @@ def vote_on_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     tally = ballots.groupBy("host", "path").agg(F.count("path").alias("votes")).where(F.col("votes") >= MIN_VOTES)
     by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     leading = tally.withColumn("rank", F.row_number().over(by_votes)).where(F.col("rank") <= PATHS_PER_HOST)
-    ranked = leading.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "votes", "path"))).alias("ranked"))
+    entries = F.sort_array(F.collect_list(F.struct("rank", "votes", "path")))
+    ranked = leading.groupBy("host").agg(entries.alias("ranked"))
     winners = F.filter("ranked", lambda entry: entry.votes >= MIN_SHARE_OF_LEADER * F.col("ranked")[0].votes)
     return ranked.select("host", winners.path.alias("paths"))
 
@@ -101,6 +102,7 @@ def extract_main_text(
             found.append((outline.text(container), container and container.path))
         return pa.array(found, pa.struct({"text": pa.string(), "content_path": pa.string()}))
 
-    rows = pages.select(F.struct(id_col, url_col).alias("page"), host_of(url_col).alias("host"), _markup(html_col).alias("html"))
+    page = F.struct(id_col, url_col).alias("page")
+    rows = pages.select(page, host_of(url_col).alias("host"), _markup(html_col).alias("html"))
     guided = join_on(rows, host_paths, ["host"], "left")
     return guided.select("page", extract("html", "paths").alias("found")).select("page.*", "found.*")

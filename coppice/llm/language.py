@@ -158,7 +158,8 @@ def _train(sample: DataFrame, duels: list[tuple[list[str], list[str]]], settings
     def train_machine(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("lang", "ascending"), ("rank", "ascending")])
         labelled = zip(rows["text"].to_pylist(), rows["positive"].to_pylist(), strict=True)
-        examples, positive = zip(*((example, side) for text, side in labelled for example in _examples(text)), strict=True)
+        pairs = [(example, side) for text, side in labelled for example in _examples(text)]
+        examples, positive = zip(*pairs, strict=True)
         weights = fit_svm(examples, np.array(positive), DIMENSIONS, settings.cost, settings.seed)
         return pa.table({"machine": rows["machine"][:1], "weights": [weights.astype(np.float32)]})
 
@@ -167,7 +168,8 @@ def _train(sample: DataFrame, duels: list[tuple[list[str], list[str]]], settings
     sides = small_table(sample.sparkSession, sides, "machine int, lang string, positive boolean, quota int")
     dealt = sample.join(F.broadcast(sides), "lang").where(F.col("rank") <= F.col("quota"))
     machines = dealt.repartition(len(duels), "machine").groupBy("machine")
-    trained = fetch_bounded(machines.applyInArrow(train_machine, "machine int, weights array<float>"), MAX_MACHINES, "machines")
+    trained = machines.applyInArrow(train_machine, "machine int, weights array<float>")
+    trained = fetch_bounded(trained, MAX_MACHINES, "machines")
     return trained.sort_by("machine")["weights"].combine_chunks().flatten().to_numpy().reshape(len(duels), DIMENSIONS)
 
 
@@ -204,7 +206,8 @@ def fit_language_model(
         raise TooLargeError(f"these languages need more than {MAX_MACHINES} machines; group them into families")
     with Scratch(docs.sparkSession) as scratch:
         weights = _train(scratch.table(_sample(labelled, sizes, settings.texts_per_language)), duels, settings)
-    top, *inner = (part.T.copy() for part in np.split(weights, np.cumsum([len(duels) for duels in rounds[:-1]], dtype=int)))
+    round_starts = np.cumsum([len(duels_of_round) for duels_of_round in rounds[:-1]], dtype=int)
+    top, *inner = (part.T.copy() for part in np.split(weights, round_starts))
     within = {family: Tournament(names, part) for (family, names), part in zip(members.items(), inner, strict=True)}
     return LanguageModel(Tournament(list(members), top), within)
 

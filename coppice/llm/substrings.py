@@ -87,9 +87,10 @@ def _extend(sites: DataFrame) -> DataFrame:
     """
     place = F.struct(*IDENTITY, F.col("positions")[0].alias("position"))
     candidates = sites.where("leads").groupBy("anchor")
-    pivots = candidates.agg(F.min(F.struct(place.alias("place"), "left", "right")).alias("pivot"), F.count("*").alias("n"))
+    first = F.min(F.struct(place.alias("place"), "left", "right"))
+    pivots = candidates.agg(first.alias("pivot"), F.count("*").alias("n_rows"))
     pivot = F.col("pivot")
-    is_pivot = (place == pivot.place) & (F.col("n") == 1) & (F.size("positions") == 1)
+    is_pivot = (place == pivot.place) & (F.col("n_rows") == 1) & (F.size("positions") == 1)
     differs = (F.col("left") != pivot.left) | (F.col("right") != pivot.right)
     return (
         join_on(sites, pivots, ["anchor"])

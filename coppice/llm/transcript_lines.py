@@ -20,7 +20,15 @@ _ROLE_OF = {name: ROLES.index(role) for role, names in _SPEAKERS.items() for nam
 # Ways to write a marker, which may follow a time of day: "### Name:", "**Name:**", "<|name|>", "[Name]", "<Name>",
 # "Name:" and "Name>".
 _NAME = r"([^\W\d_][\w.-]{0,23})"
-_STYLES = (r"#{1,6} ?NAME(?::|(?=\s*$))", r"\*\*NAME(?::\*\*|\*\*:)", r"<\|NAME\|>", r"\[NAME\]:?", "<NAME>", "NAME ?:(?!//)", "NAME>")
+_STYLES = (
+    r"#{1,6} ?NAME(?::|(?=\s*$))",
+    r"\*\*NAME(?::\*\*|\*\*:)",
+    r"<\|NAME\|>",
+    r"\[NAME\]:?",
+    "<NAME>",
+    "NAME ?:(?!//)",
+    "NAME>",
+)
 _MARKER = re.compile(r"(?:\[?\d\d?:\d\d(?::\d\d)?\]? )?(?:" + "|".join(_STYLES).replace("NAME", _NAME) + ") ?")
 
 # A marker names a role, or the first, second or a later speaker of unknown name.
@@ -53,10 +61,12 @@ def observe(lines: list[str]) -> list[Line]:
     """The features of a transcript's lines, leaving out the blank ones."""
     filled = [number for number, line in enumerate(lines) if line.strip()]
     fences = [number for number in filled if lines[number].count("```") % 2]
-    fenced = {number for start, end in zip(fences[::2], fences[1::2], strict=False) for number in range(start + 1, end + 1)}
+    code_blocks = zip(fences[::2], fences[1::2], strict=False)
+    fenced = {number for start, end in code_blocks for number in range(start + 1, end + 1)}
     markers = {number: found for number in filled if number not in fenced and (found := _MARKER.match(lines[number]))}
     style, strangers, observed = _house_style(markers), {}, []
-    gaps = [not lines[number - 1].strip() for number in markers if number > filled[0] and markers[number].lastindex == style]
+    later_turns = [number for number, found in markers.items() if number > filled[0] and found.lastindex == style]
+    gaps = [not lines[number - 1].strip() for number in later_turns]
     gaps_part_turns = 2 * sum(gaps) >= len(gaps)
 
     for number in filled:
@@ -70,5 +80,6 @@ def observe(lines: list[str]) -> list[Line]:
             marker = FENCED if number in fenced else _UNMARKED + bool(markers)
         layout = 0 if number == filled[0] else 1 + 2 * gaps_part_turns + (not lines[number - 1].strip())
         length = min(len(text).bit_length() // 2, _LENGTH_CLASSES - 1)
-        observed.append(Line(number, found.end() if found else 0, (marker, layout, length, _ENDINGS.find(text[-1]) + 1)))
+        ending = _ENDINGS.find(text[-1]) + 1
+        observed.append(Line(number, found.end() if found else 0, (marker, layout, length, ending)))
     return observed

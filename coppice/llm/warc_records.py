@@ -114,7 +114,7 @@ def read_pages(stream: BinaryIO) -> Iterator[tuple]:
         size, digest = int(re.search(rb"Content-Length: (\d+)", http_head)[1]), headers["WARC-Payload-Digest"]
         if kind == "response" and (size, digest) != (len(payload), _digest(payload)):
             raise DamagedArchiveError(f"the payload of record {headers['WARC-Record-ID']} is damaged")
-        page_id, refers_to = (int(headers[name]) if name in headers else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (value and int(value) for value in map(headers.get, ("Page-ID", "Refers-To-Page-ID")))
         stored = payload if kind == "response" else None
         url = None if url == _NO_URL else url
         yield page_id, url, headers["WARC-Record-ID"], kind, refers_to, stored, size, digest.removeprefix("sha256:")

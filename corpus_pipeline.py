@@ -7,6 +7,8 @@ They accept nulls in any column, repeated rows, extra columns and empty tables.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from coppice.llm import bpe, mixing, quality_rules, simhash, substrings
 from coppice.llm.documents import WORD
 from coppice.llm.queries import RECIPE, tokenizer_path
 from coppice.runtime import run_folder
+from coppice.session import build_session
 from coppice.sources.sinks import store
 from coppice.sources.tables import read_table
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the tables of the stages")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output).agg(F.count("*"), F.sum("n_tokens")).show()

@@ -18,9 +18,11 @@ from tests.llm.support import prose, texts_table, with_clashing_columns
 from tests.support import final_plan, tuples
 
 AWKWARD = [
-    None, "", " ", "\n\t ", "a", "It's DON'T we'll ''s", "ΟΔΟΣ Σ ΑΣ.", "İstanbul ǅ ẞ", "é Å ́", "한글 하",
-    "a b c\u0085d\x1ce​f﻿", "12345 ½ ٣", "👩‍👩‍👧 !!!???", "\x00\x7f", "x<|endoftext|>y <|startoftext|><|endoftext|>",
-    "<|ENDOFTEXT|> <|endoftext", "<|endoftext|≯", "  two  spaces \n\n", "ab" * 4, "a" * 63, "a" * 64, "漢字" * 300,
+    None, "", " ", "\n\t ", "a", "It's DON'T we'll ''s", "ΟΔΟΣ Σ ΑΣ.", "İstanbul ǅ ẞ",
+    "e\u0301 A\u030a \u0301", "한글 \u1112\u1161", "a\u00a0b\u2003c\u0085d\x1ce\u200bf\ufeff",
+    "12345 ½ ٣", "👩\u200d👩\u200d👧 !!!???", "\x00\x7f",
+    "x<|endoftext|>y <|startoftext|><|endoftext|>", "<|ENDOFTEXT|> <|endoftext", "<|endoftext|>\u0338",
+    "  two  spaces \n\n", "ab" * 4, "a" * 63, "a" * 64, "漢字" * 300,
 ]
 
 
@@ -38,7 +40,8 @@ def expected(library, text):
 def test_awkward_and_long_texts_equal_the_library(spark, tokenizer):
     path, _, library = tokenizer
     texts = [*AWKWARD, *AWKWARD, prose(40_000, 1), prose(20_000, 2).replace(" ", ""), "a" * 100_000]
-    decoded = bpe.decode(bpe.encode(with_clashing_columns(texts_table(spark, texts), "token_ids", "decoded"), path), path)
+    docs = with_clashing_columns(texts_table(spark, texts), "token_ids", "decoded")
+    decoded = bpe.decode(bpe.encode(docs, path), path)
     wanted = [(number, *expected(library, text)) for number, text in enumerate(texts)]
     assert tuples(decoded, "doc_id", "token_ids", "decoded") == wanted
 

@@ -19,7 +19,8 @@ def conversation(seed):
     draw = random.Random(seed)
     markers = dict(zip(("system", "user", "assistant"), draw.choice(MARKERS), strict=True))
     roles = ["system"] * draw.randrange(2) + ["user", "assistant"] * draw.randint(1, 4)
-    turns = [(role, "\n".join(prose(draw.randint(1, 20), draw.random()) for _ in range(draw.randint(1, 3)))) for role in roles]
+    texts = ["\n".join(prose(draw.randint(1, 20), draw.random()) for _ in range(draw.randint(1, 3))) for _ in roles]
+    turns = list(zip(roles, texts, strict=True))
     transcript, starts = "", []
     for place, (role, text) in enumerate(turns):
         starts.append((transcript.count("\n"), role))
@@ -52,7 +53,8 @@ def test_viterbi_finds_the_likeliest_of_all_paths(model):
 
     def likelihood(states):
         moves = sum(model.transitions[before, after] for before, after in zip((-1, *states), states))
-        return moves + sum(table[value, state] for line, state in zip(lines, states) for table, value in zip(model.emissions, line.features))
+        seen = [(feature, state) for line, state in zip(lines, states) for feature in enumerate(line.features)]
+        return moves + sum(model.emissions[table][value, state] for (table, value), state in seen)
 
     assert likelihood(model.likeliest_states(lines)) == pytest.approx(max(map(likelihood, product(range(8), repeat=4))))
 
@@ -60,8 +62,10 @@ def test_viterbi_finds_the_likeliest_of_all_paths(model):
 def test_odd_transcripts_are_rendered_without_a_shuffle(spark, model):
     pair = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nho<|im_end|>\n"
     rows = [(None, None), (1, " \n"), *[(2, "User: a <|im_end|> b")] * 2, (3, "User: hi\n\nAssistant: ho\n\n" * 5000)]
-    found = format_transcripts(with_clashing_columns(spark.createDataFrame(rows, "n int, transcript string"), "turns", "rendered"), model)
-    assert tuples(found, "n", "rendered") == [(None, ""), (1, ""), *[(2, "<|im_start|>user\na < |im_end|> b<|im_end|>\n")] * 2, (3, pair * 5000)]
+    transcripts = with_clashing_columns(spark.createDataFrame(rows, "n int, transcript string"), "turns", "rendered")
+    found = format_transcripts(transcripts, model)
+    defused = (2, "<|im_start|>user\na < |im_end|> b<|im_end|>\n")
+    assert tuples(found, "n", "rendered") == [(None, ""), (1, ""), defused, defused, (3, pair * 5000)]
     assert "Exchange" not in final_plan(found)
 
 

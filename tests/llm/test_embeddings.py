@@ -22,21 +22,25 @@ def at_cosine(vectors, cosine, random):
 def test_pairs_chains_and_large_groups_equal_brute_force(spark):
     random = np.random.default_rng(0)
     base = random.standard_normal((300, 48))
-    groups = [at_cosine(np.tile(base[n], (count, 1)), cosine, random) for n, count, cosine in [(0, 400, 0.999), (1, 150, 0.95), (2, 60, 0.91)]]
+    shapes = [(400, 0.999), (150, 0.95), (60, 0.91)]
+    groups = [at_cosine(np.tile(base[n], (count, 1)), cosine, random) for n, (count, cosine) in enumerate(shapes)]
     near = at_cosine(base[10:110], 0.9001, random)
-    vectors = np.vstack([base, *groups, near, at_cosine(near, 0.92, random), at_cosine(base[110:210], 0.8999, random), np.tile(base[0], (200, 1)), 3 * base[5:9]])
+    chained, almost = at_cosine(near, 0.92, random), at_cosine(base[110:210], 0.8999, random)
+    vectors = np.vstack([base, *groups, near, chained, almost, np.tile(base[0], (200, 1)), 3 * base[5:9]])
     vectors = random.permutation(vectors)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
     smallest = smallest_reachable(range(len(units)), np.argwhere(np.triu(linked)).tolist())
 
-    found = near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA), SearchSettings(block_size=32))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    found = near_duplicate_vectors(table, SearchSettings(block_size=32))
     assert tuples(found) == [(n, linked[n].sum(), smallest[n], smallest[n] == n) for n in range(len(units))]
 
 
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
-    rows = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.1]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
+    rows = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.1])]
+    rows += [(22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
     vectors = spark.createDataFrame([*enumerate(unusable), *rows, (24, [1.0] * 100), (25, [2.5] * 100)], SCHEMA)
     assert tuples(near_duplicate_vectors(with_clashing_columns(vectors, "point", "n_links", "kept"))) == [
         (None, 3, 20, False),

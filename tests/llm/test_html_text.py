@@ -17,16 +17,29 @@ BODY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
 MENU = "<div><a href=/a>Home</a> | <a href=/b>About</a></div>"
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{NOISE}</nav><main><article>{BODY}</article><aside>{NOISE}</aside></main><footer>{NOISE}</footer>",
-    "named": f'<div id="cookieBanner">{NOISE}</div><div class="wrap has-sidebar"><div class="post-7">{BODY}</div><div class="sidebar">{NOISE}</div></div>',
+    "semantic": (
+        f"<header><h1>Site</h1></header><nav>{NOISE}</nav>"
+        f"<main><article>{BODY}</article><aside>{NOISE}</aside></main><footer>{NOISE}</footer>"
+    ),
+    "named": (
+        f'<div id="cookieBanner">{NOISE}</div>'
+        f'<div class="wrap has-sidebar"><div class="post-7">{BODY}</div><div class="sidebar">{NOISE}</div></div>'
+    ),
     "unnamed": f"<div>{MENU}<div>{BODY}</div><div>All rights reserved.</div></div>",
     "comments": f'<article>{BODY}<section id="comments"><article><p>{NOISE}</article></section></article>',
-    "interrupted": f'<article><h1>Title</h1><p>{ONE}<div class="ad">Buy</div><form><label>Mail</label></form>{MENU}<p>{TWO}</article>',
+    "interrupted": (
+        f'<article><h1>Title</h1><p>{ONE}<div class="ad">Buy</div>'
+        f"<form><label>Mail</label></form>{MENU}<p>{TWO}</article>"
+    ),
     "sections": f"<div><h1>Title</h1><section><div><p>{ONE}</div></section><section class=b><p>{TWO}</section></div>",
     "table": f"<table><tr><td>{MENU}<td class=c>{BODY}</table>",
     "in a form": f"<form>{MENU}<div>{BODY}</div></form>",
+    "misnamed": f'<div class="sidebar-left"><article class="comments-open">{BODY}</article></div><footer>{NOISE}',
     "bare": f"<title>Tab</title>{BODY}",
-    "hidden": f'<article>{BODY}<p hidden>x</p><div style="display: none">x</div><script>"</p><div>"</script><!-- <p>x --><style>p>b{{}}</style></article>',
+    "hidden": (
+        f'<article>{BODY}<p hidden>x</p><div style="display: none">x</div>'
+        '<script>"</p><div>"</script><!-- <p>x --><style>p>b{}</style></article>'
+    ),
 }
 
 
@@ -41,11 +54,15 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_blocks_references_and_white_space():
-    page = '<ARTICLE><p title="a>b"> x&amp;lt;\n y&nbsp;&#x41; <b>bo</b>ld<br>1 < 2<ul><li>one<li><a href=x>two</a></ul>end'
+    page = '<ARTICLE><p title="a>b"> x&amp;lt;\n y&nbsp;&#x41; <b>bo</b>ld<br>1 < 2'
+    page += "<ul><li>one<li><a href=x>two</a></ul>end"
     assert main_text(page) == "x&lt; y A bold\n1 < 2\none\ntwo\nend"
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;a", "<div", "</div>", "<p>", "<nav>", "<!--", "<script>", "<td>", "<a href", "&#99999999;"])))
+FRAGMENTS = [*"<>/=\"' &#;a", "<div", "</div>", "<p>", "<nav>", "<!--", "<script>", "<td>", "<a href", "&#99999999;"]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     assert all(line and line == " ".join(line.split()) for line in main_text("".join(parts)).splitlines())
 
@@ -72,7 +89,9 @@ def test_a_host_outvotes_a_page_whose_reply_is_longer_than_its_article(spark):
 
 def test_odd_rows(spark):
     long = prose(200_000, 4)
-    rows = [(None, None, "plain"), (1, "no url", None), (2, "http://a.example", ""), (3, "", "<nav>x</nav>"), *[(4, "//a.example", f"<p>{long}")] * 2]
+    rows = [(None, None, "plain"), (1, "no url", None), (2, "http://a.example", ""), (3, "", "<nav>x</nav>")]
+    rows += [(4, "//a.example", f"<p>{long}")] * 2
     pages = with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "text", "host", "paths")
-    assert tuples(extract_main_text(pages), "page_id", "text") == [(None, "plain"), (1, ""), (2, ""), (3, ""), (4, long), (4, long)]
+    wanted = [(None, "plain"), (1, ""), (2, ""), (3, ""), (4, long), (4, long)]
+    assert tuples(extract_main_text(pages), "page_id", "text") == wanted
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -31,9 +31,11 @@ def test_held_out_documents_get_their_language(spark, medium_data):
 
 
 def test_close_relatives_are_told_apart_by_a_model_that_ignores_partitioning(spark):
-    docs = spark.createDataFrame([(n, invented(language, n), language) for language in SYLLABLES for n in range(200)], SCHEMA)
-    model, again = (fit_language_model(rows, TrainingSettings(texts_per_language=30)) for rows in (docs, docs.repartition(3)))
-    assert {family: inner.classes for family, inner in model.languages.items()} == {"germanic": ["da", "nb", "sv"], "xx": ["xx"]}
+    rows = [(n, invented(language, n), language) for language in SYLLABLES for n in range(200)]
+    docs, settings = spark.createDataFrame(rows, SCHEMA), TrainingSettings(texts_per_language=30)
+    model, again = fit_language_model(docs, settings), fit_language_model(docs.repartition(3), settings)
+    members = {family: inner.classes for family, inner in model.languages.items()}
+    assert members == {"germanic": ["da", "nb", "sv"], "xx": ["xx"]}
     for language in SYLLABLES:
         for text in (invented(language, "new"), invented(language, "loud").upper()):
             assert model.predict(text)[0] == language and model.predict(text) == again.predict(text)
@@ -41,10 +43,11 @@ def test_close_relatives_are_told_apart_by_a_model_that_ignores_partitioning(spa
 
 
 def test_odd_rows_one_language_and_none(spark):
-    rows = [(None, "word", "en"), (1, None, "fr"), (2, "", "fr"), (3, "12 ́ ?!", "fr"), (4, "漢", None), (4, "漢", None)]
+    rows = [(None, "word", "en"), (1, None, "fr"), (2, "", "fr"), (3, "12 \u0301 ?!", "fr"), *[(4, "漢", None)] * 2]
     docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "score", "draw", "_answer")
     found = identify_language(docs, fit_language_model(docs))
-    assert tuples(found, "doc_id", "lang_pred", "score") == [(None, "en", 1), *((n, "und", 0) for n in (1, 2, 3)), *[(4, "en", 1)] * 2]
+    wanted = [(None, "en", 1), (1, "und", 0), (2, "und", 0), (3, "und", 0), (4, "en", 1), (4, "en", 1)]
+    assert tuples(found, "doc_id", "lang_pred", "score") == wanted
     assert "Exchange" not in final_plan(found)
     untrained = fit_language_model(docs.limit(0))
     assert set(tuples(identify_language(docs, untrained), "lang_pred")) == {("und",)}

@@ -17,7 +17,8 @@ def run(spark, docs, folder):
 
 def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     clean, passage = {n: prose(60, n) for n in range(20)}, prose(55, "passage")
-    planted = {20: None, 21: "", 22: "spam " * 99, 23: clean[0], 24: clean[1].capitalize(), 25: f"{prose(70, 25)} {passage}", 26: passage}
+    planted = {20: None, 21: "", 22: "spam " * 99, 23: clean[0], 24: clean[1].capitalize()}
+    planted |= {25: f"{prose(70, 25)} {passage}", 26: passage}
     rows = [(n, text, None, ["a", None][n % 2], None) for n, text in (clean | planted).items()]
     docs = spark.createDataFrame([*rows, rows[2], (None, prose(20_000, "long"), "en", "b", 1)], DOCUMENTS)
     docs = with_clashing_columns(docs, "n_words", "fingerprint", "copies", "token_ids", "n_tokens")
@@ -30,7 +31,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert tuples(cut, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in left.items()]
     assert tuples(mixed, "doc_id") == [(None,), *sorted([(n,) for n in (*clean, 25)] * 3)]
     library = Tokenizer.from_file(str(tokenizer_path()))
-    assert tuples(encoded, "doc_id", "token_ids") == [(n, library.encode(text).ids) for n, text in tuples(mixed, "doc_id", "text")]
+    wanted = [(n, library.encode(text).ids) for n, text in tuples(mixed, "doc_id", "text")]
+    assert tuples(encoded, "doc_id", "token_ids") == wanted
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

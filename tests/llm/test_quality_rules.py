@@ -38,8 +38,10 @@ def plain_counts(text):
 
 def test_counts_equal_their_definitions(spark):
     draw = random.Random(0)
-    texts = [None, "", " \n\n ", "😀 a b\x0bc\x1cd", "a\r\na\na \na\n\n\n", "x " * 8, "x " * 9, "y " * 30_000, prose(30_000, 0)]
-    texts += ["".join(draw.choices(["a ", "b ", "a\n", "<|> "], [9, 9, 2, 1], k=draw.randrange(90))) for _ in range(150)]
+    texts = [None, "", " \n\n ", "😀 a\u00a0b\x0bc\x1cd", "a\r\na\na \na\n\n\n"]
+    texts += ["x " * 8, "x " * 9, "y " * 30_000, prose(30_000, 0)]
+    parts = ["a ", "b ", "a\n", "<|> "]
+    texts += ["".join(draw.choices(parts, [9, 9, 2, 1], k=draw.randrange(90))) for _ in range(150)]
     ledger = quality.build_ledger(texts_table(spark, texts))
     found = tuples(ledger, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert found == [(number, *plain_counts(text)) for number, text in enumerate(texts)]
@@ -82,7 +84,8 @@ def test_an_unknown_rule_is_an_error():
 
 def test_the_current_policy_agrees_with_human_labels(spark, medium_data):
     judged = quality.apply_policy(quality.build_ledger(read_table(spark, medium_data, "documents")))
-    labelled = judged.where(quality.BASE.keeps(F.col("failure_bits"))).join(read_table(spark, medium_data, "labels"), "doc_id")
+    labels = read_table(spark, medium_data, "labels")
+    labelled = judged.where(quality.BASE.keeps(F.col("failure_bits"))).join(labels, "doc_id")
     kind = F.when(F.col("quality") == 0, "junk").when(F.col("toxic") == 0, "clean")
     # Some texts are labelled toxic without holding one abusive word, which no rule can see.
     kind = kind.when(F.col("n_insults") > 0, "toxic")

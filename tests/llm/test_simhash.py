@@ -31,7 +31,7 @@ def test_documents_are_grouped_as_by_all_pairs(spark):
     prints = dict(enumerate(map(plain_fingerprint, texts)))
     smallest = smallest_reachable(prints, near_pairs(prints, 2))
     found = tuples(simhash.near_duplicate_groups(with_clashing_columns(texts_table(spark, texts), "fingerprint")))
-    assert [(number, bits % 2**64, group) for number, bits, group in found] == [(n, prints[n], smallest[n]) for n in prints]
+    assert [(n, bits % 2**64, group) for n, bits, group in found] == [(n, prints[n], smallest[n]) for n in prints]
     assert len(set(prints.values())) > len(set(smallest.values()))
 
 

@@ -22,7 +22,8 @@ def kept_by_all_windows(texts, length):
 
 def assert_exact(spark, texts, length):
     found = tuples(find_repeats(texts_table(spark, texts), min_words=length))
-    assert [(total, removed, words_of(kept)) for _, total, removed, _, kept in found] == list(kept_by_all_windows(texts, length))
+    wanted = list(kept_by_all_windows(texts, length))
+    assert [(total, removed, words_of(kept)) for _, total, removed, _, kept in found] == wanted
     for *_, spans, _ in found:
         assert all(end - start >= length for start, end in spans)
         assert all(before.end < after.start for before, after in zip(spans, spans[1:]))
@@ -30,11 +31,13 @@ def assert_exact(spark, texts, length):
 
 def test_copies_passages_edits_and_loops(spark):
     draw, passage, long = random.Random(1), prose(60, "passage"), prose(30_000, "long")
-    edited = [" ".join(word if draw.random() > 0.02 else "edit" for word in prose(300, "base").split()) for _ in range(40)]
-    texts = [None, "", " \n", long, long[90_000:91_000], "x " * 500, "x " * 35, "y " * 35, "z " * 36, "a b c " * 100, *edited]
-    texts += [f"{prose(n, n)}\n{passage}\t{prose(50 - n, -n)}" for n in range(50)]
-    texts += [f"{prose(9, (n, k).__repr__())} {prose(n, 'edge%d' % n)} end{k}" for n in (34, 35, 36) for k in range(2)]
-    texts += [passage.upper(), passage.replace(" ", " "), f"{prose(40, 'self')} between {prose(40, 'self')}"]
+    base = prose(300, "base").split()
+    edited = [" ".join(word if draw.random() > 0.02 else "edit" for word in base) for _ in range(40)]
+    texts = [None, "", " \n", long, long[90_000:91_000]]
+    texts += ["x " * 500, "x " * 35, "y " * 35, "z " * 36, "a b c " * 100, *edited]
+    texts += [f"{prose(n, n)}\n{passage}\t{prose(50 - n, 100 + n)}" for n in range(50)]
+    texts += [f"{prose(9, 1000 * n + k)} {prose(n, 100 * n)} end{k}" for n in (34, 35, 36) for k in range(2)]
+    texts += [passage.upper(), passage.replace(" ", "\u00a0"), f"{prose(40, 'self')} between {prose(40, 'self')}"]
     assert_exact(spark, texts, 35)
 
 
@@ -46,7 +49,8 @@ def test_texts_of_few_words_in_which_seeds_mostly_mislead(spark, length, alphabe
 
 def test_removal_keeps_rows_columns_and_layout_whatever_the_ids(spark):
     shared, twice = prose(35, 1), prose(40, 2)
-    rows = [(None, f"one\ntwo {shared}\nthree"), (None, " untouched\n"), (1, f"{shared} four"), (1, "other"), (2, twice), (2, twice), (3, None)]
+    rows = [(None, f"one\ntwo {shared}\nthree"), (None, " untouched\n"), (1, f"{shared} four"), (1, "other")]
+    rows += [(2, twice), (2, twice), (3, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"), "repeats", "anchor")
     cut = remove_repeats(docs)
     assert cut.columns == docs.columns

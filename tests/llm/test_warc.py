@@ -24,16 +24,20 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
     htmls = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "é" * 50, "a\r\n\r\nWARC/1.1\r\n\x00", prose(300_000, 0)]
     rows = [(n, f"https://a.example/{n}é", html) for n, html in enumerate(htmls)]
     pages = [*rows, rows[4], rows[5], (None, None, "é" * 50), (20, "https://a.example/\r\nWARC-Type: x", "y")]
-    write_archive(with_clashing_columns(spark.createDataFrame(pages, SCHEMA), "payload", "shard"), str(tmp_path / "a b"))
+    table = with_clashing_columns(spark.createDataFrame(pages, SCHEMA), "payload", "shard")
+    write_archive(table, str(tmp_path / "a b"))
     records = read_archive(spark, str(tmp_path / "a b"))
-    assert tuples(restore_pages(records)) == [pages[-2], (0, rows[0][1], ""), *rows[1:], (20, "https://a.example/%0D%0AWARC-Type:%20x", "y")]
+    defused = (20, "https://a.example/%0D%0AWARC-Type:%20x", "y")
+    assert tuples(restore_pages(records)) == [pages[-2], (0, rows[0][1], ""), *rows[1:], defused]
     digest = hashlib.sha256(("é" * 50).encode()).hexdigest()
-    revisits = tuples(records.where("record_type = 'revisit'"), "page_id", "refers_to", "payload", "payload_bytes", "payload_digest")
+    columns = ("page_id", "refers_to", "payload", "payload_bytes", "payload_digest")
+    revisits = tuples(records.where("record_type = 'revisit'"), *columns)
     assert revisits == [(page_id, 4, None, 100, digest) for page_id in (None, 5, 6)]
 
 
 def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_path):
-    pages = spark.createDataFrame([(n * n - 99, f"https://a.example/{n}", prose(80, n % 3 and n)) for n in range(300)], SCHEMA)
+    rows = [(n * n - 99, f"https://a.example/{n}", prose(80, n % 3 and n)) for n in range(300)]
+    pages = spark.createDataFrame(rows, SCHEMA)
     manifest = tuples(write_archive(pages, str(tmp_path / "one"), SMALL))
     with many_partitions(spark):
         write_archive(pages.repartition(7), str(tmp_path / "two"), SMALL)
@@ -42,7 +46,8 @@ def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_pa
     assert len(written) > 3 * len({name.split("-")[1] for name in written}) > 15
     assert sum(count for _, count, *_ in manifest) == 300
     for name, _, size, digest, _, _ in manifest:
-        assert size == len(written[name]) <= SMALL.max_file_bytes and digest == hashlib.sha256(written[name]).hexdigest()
+        assert size == len(written[name]) <= SMALL.max_file_bytes
+        assert digest == hashlib.sha256(written[name]).hexdigest()
         assert gzip.decompress(written[name]).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
     bounds = [page_id for row in manifest for page_id in row[-2:]]
     assert bounds == sorted(bounds)
