@@ -34,7 +34,7 @@ def answer_requests(parsed: DataFrame, model: Forest | None, label: str) -> Data
 
 
 def route_by_rollout(parsed: DataFrame, rollouts: DataFrame, complete_ids: Sequence[int]) -> DataFrame:
-    """Add the columns of :func:`with_rollout`. A valid request that arrived while no model was loaded is unavailable."""
+    """Add the columns of :func:`with_rollout`. A valid request that finds no model loaded is unavailable."""
     routed = with_rollout(parsed, rollouts, complete_ids)
     stranded = has_outcome(OK, FAILED) & ~F.col("model_loaded")
     return routed.withColumn("outcome", F.when(stranded, UNAVAILABLE).otherwise(F.col("outcome")))

@@ -69,7 +69,7 @@ def class_codes_by_each(forests: Sequence[Forest], required: Sequence[str]) -> C
 
 
 def answers_to(records: Column, forests: Sequence[Forest], label: str, choice: Column | int = 0) -> Column:
-    """For an array of finite records, their ``(label, confidence)`` by the forest at position ``choice``; null for null.
+    """The ``(label, confidence)`` of each of some finite records by the forest at position ``choice``, or null.
 
     Scoring the arrays as they are spares taking them apart and the shuffle that would rejoin them.
     """

@@ -46,7 +46,9 @@ def class_quotas(sizes: Mapping[tuple, int], places: int) -> dict[tuple, int]:
     return quotas
 
 
-def split_obstacle(num_rows: int, num_classes: int, smallest: tuple[int, object], settings: SplitSettings) -> str | None:
+def split_obstacle(
+    num_rows: int, num_classes: int, smallest: tuple[int, object], settings: SplitSettings
+) -> str | None:
     """Why not every class can be on both sides of a split, given the size and label of the smallest; or ``None``."""
     test_rows = settings.test_rows(num_rows)
     if num_classes and smallest[0] < 2:
@@ -169,7 +171,9 @@ def pick(
     return deal(table, key, Cuts.between(table, strata, parts), seed, name).withColumn(name, F.col(name) == 0)
 
 
-def stratified_sample(table: DataFrame, spec: TableSpec, sizes: Mapping[tuple, int], count: int, seed: int) -> DataFrame:
+def stratified_sample(
+    table: DataFrame, spec: TableSpec, sizes: Mapping[tuple, int], count: int, seed: int
+) -> DataFrame:
     """Exactly ``count`` rows of a table whose classes have these sizes, in proportion except that rare ones stay."""
     if count >= sum(sizes.values()):
         return table
@@ -192,6 +196,7 @@ class Split:
     rows: DataFrame
     label: str
     quotas: DataFrame
+    num_classes: int
     num_rows: int
     test_rows: int
 
@@ -230,7 +235,8 @@ class Split:
 
     def with_quota(self, table: DataFrame) -> DataFrame:
         """Add ``class_test_rows``, the number of rows held out of each row's class."""
-        return table.join(self.quotas, self.label, "left").select(*table.columns, "class_test_rows")
+        quotas = _broadcast_if_few(self.quotas, self.num_classes)
+        return table.join(quotas, self.label, "left").select(*table.columns, "class_test_rows")
 
     def count_copies(self) -> DataFrame:
         """Every distinct row with its number of copies, in all and on each side, and its class's quota."""
@@ -275,7 +281,7 @@ def stratified_split(
     ranks = quotas.select(spec.label, F.col("class_rows").alias("_size"), F.array("class_test_rows").alias("_ranks"))
     dealt = deal(table, spec.key, Cuts(ranks, num_classes, 1, num_rows), settings.seed, "is_test")
     rows = dealt.withColumn("is_test", F.col("is_test") == 0)
-    return Split(rows, spec.label, _broadcast_if_few(quotas, num_classes), num_rows, test_rows)
+    return Split(rows, spec.label, quotas, num_classes, num_rows, test_rows)
 
 
 def stable_split(table: DataFrame, spec: TableSpec, settings: SplitSettings = SplitSettings()) -> DataFrame:

@@ -13,10 +13,10 @@ def _expand(sql: str) -> str:
     return _INCLUDE.sub(lambda match: _expand((_FOLDER / "shared" / f"{match[1]}.sql").read_text("utf-8").strip()), sql)
 
 
-def expected_sql(job_name: str) -> str | None:
-    """The statement for a job, or ``None`` if its result is random or estimated.
+def expected_sql(job_name: str, package: str = __package__) -> str | None:
+    """The statement for a job of a package, or ``None`` if its result is random or estimated.
 
     ``{{name}}`` in a statement stands for the common table expressions in ``sql/shared/name.sql``.
     """
-    statement = _FOLDER / f"{job_name}.sql"
+    statement = files(package) / "sql" / f"{job_name}.sql"
     return _expand(statement.read_text("utf-8")) if statement.is_file() else None

@@ -46,7 +46,7 @@ def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headed CSV file or folder of any size, in parallel. If a cell holds a line break, a task reads whole files.
+    """Read a headed CSV file or folder of any size, in parallel. If a cell spans lines, tasks take whole files.
 
     The usual missing-value texts become null, as do the cells that a short row lacks. A quote that is never closed
     is an error, as are a row longer than the header and a header or cell that doesn't fit ``schema``. Without a

@@ -6,6 +6,7 @@ with the history. A key must always fall into the same partition.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -64,11 +65,10 @@ class KeyedTable:
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key, which must not be null, isn't there yet."""
         if not files.exists(rows.sparkSession, self.path):
-            self._writer(rows).save(self.path, mode="append")
+            self._append(rows)
             return
         with cached(rows) as rows:
-            unseen = rows.join(self._beside(rows), list(self.key), "left_anti").select(*rows.columns)
-            self._writer(unseen).save(self.path, mode="append")
+            self._append(rows.join(self._beside(rows), list(self.key), "left_anti").select(*rows.columns))
 
     def upsert(self, rows: DataFrame, remember: Mapping[str, str] | None = None) -> None:
         """Insert the rows, replacing stored ones of the same key, where nulls are equal.
@@ -121,6 +121,11 @@ class KeyedTable:
             new = new.withField(f"`{name}`", old[replaced])
         return pairs.select(F.coalesce(new, old).alias("row")).select("row.*")
 
+    def _append(self, rows: DataFrame) -> None:
+        """Under a number of its own, a write doesn't commit the files that a killed one left pending."""
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self.path, mode="append")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives every partition a few large files, rather than a small one from each task."""
         return rows.hint("rebalance", self.partition).write.format(self.file_format).partitionBy(self.partition)

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coppice.operators.answers import BROKEN, STATUS_CODES, answer_by_rollout, answer_requests, unanswered, with_response
+from coppice.operators.answers import (
+    BROKEN,
+    STATUS_CODES,
+    answer_by_rollout,
+    answer_requests,
+    unanswered,
+    with_response,
+)
 from coppice.operators.events import UNHANDLED_EXCEPTION, all_events, exception_events
 from coppice.operators.forest import Forest
 from coppice.operators.requests import BATCH, ENDPOINTS, OK, SINGLE, has_outcome, ok_records, parse_payloads
@@ -98,9 +105,10 @@ def read_reply_ledger(spark: SparkSession, spec: TableSpec, output_dir: str) ->
     """Each stored reply of :func:`start_rollout_service` with its predictions, its event and where it broke down."""
     outputs = ServiceOutputs(output_dir, spec)
     answers = F.when(F.col("status_code") == STATUS_CODES[OK], parse_answers("response_json", spec.label))
+    predictions = answers[spec.label].alias(spec.label)
     trace_id = F.when(F.col("event_name") == UNHANDLED_EXCEPTION, F.col("trace_id")).alias("trace_id")
     return outputs.replies(spark).join(outputs.events(spark), "request_id", "left").select(
-        "request_id", "model_id", "status_code", "event_name", answers[spec.label].alias(spec.label), "request_path", trace_id
+        "request_id", "model_id", "status_code", "event_name", predictions, "request_path", trace_id
     )
 
 

@@ -100,7 +100,8 @@ def test_a_rule_that_needs_more_than_ten_levels_is_recovered(spark):
 def test_a_bound_on_the_rows_keeps_every_class_and_is_saved_with_the_model(spark, spec, tmp_path):
     rare = spark.range(30_000, 30_020).selectExpr("id", "99 AS size", "0d AS noise", "'rare' AS label")
     large = ruled_table(spark, 30_000).unionByName(rare)
-    learnt = model_store.save_model(spark, fit_forest(large, spec, replace(SMALL, max_training_rows=900)), str(tmp_path))
+    bounded = fit_forest(large, spec, replace(SMALL, max_training_rows=900))
+    learnt = model_store.save_model(spark, bounded, str(tmp_path))
     assert accuracy(score(large, learnt), "label").first().accuracy == 1
     saved = spark.read.parquet(str(tmp_path / "v000001/dictionary"))
     assert tuples(saved, "training_rows", "sampled_rows") == [(30_020, 900)]

@@ -130,7 +130,8 @@ def test_a_dataset_with_a_third_of_all_runs_is_split_in_both_of_its_joins(spark,
         "TIMESTAMP_NTZ '2025-03-09' AS finished_at",
         "'' AS file_text",
     )
-    datasets = spark.range(60_000).selectExpr("id AS dataset_id", "array('good') AS search_paths", "3L AS expected_rows")
+    columns = ("id AS dataset_id", "array('good') AS search_paths", "3L AS expected_rows")
+    datasets = spark.range(60_000).selectExpr(*columns)
     with session_settings(spark, SKEW_AT_TEST_SIZE):
         facts = change_facts(runs, pin(datasets), read_table(spark, worked_data, "csv_files"), FLOWERS)
         joins = [line for line in final_plan(facts).splitlines() if "SortMergeJoin" in line and "dataset_id" in line]
@@ -140,7 +141,8 @@ def test_a_dataset_with_a_third_of_all_runs_is_split_in_both_of_its_joins(spark,
 @pytest.mark.parametrize("name", ["scan_first_existing", "validate_datasets", "change_reports"])
 def test_only_files_that_a_dataset_resolves_to_are_parsed(spark, small_data, name):
     if name == "change_reports":
-        result = change_facts(*(read_table(spark, small_data, t) for t in ("metric_files", "datasets", "csv_files")), FLOWERS)
+        tables = [read_table(spark, small_data, table) for table in ("metric_files", "datasets", "csv_files")]
+        result = change_facts(*tables, FLOWERS)
     else:
         result = jobs()[name](spark, small_data)
     plan = result._jdf.queryExecution().optimizedPlan().toString()

@@ -31,6 +31,13 @@ def test_an_append_keeps_the_rows_that_came_first(spark, table):
     assert tuples(table.read(spark, SCHEMA), "name", "value") == [("a", 1), ("b", 3), ("c", 4)]
 
 
+def test_files_that_a_killed_append_left_pending_never_become_rows(spark, table, tmp_path):
+    rows = rows_of(spark, ("a", 1, 1))
+    rows.write.parquet(str(tmp_path / "table/_temporary/0/task_1_0001_m_000000"), partitionBy="day")
+    table.append_new(rows)
+    assert tuples(table.read(spark, SCHEMA)) == tuples(rows)
+
+
 def test_an_append_from_many_tasks_writes_one_file_per_small_partition(spark, table, tmp_path):
     table.append_new(rows_of(spark, *((str(n), n, n % 2) for n in range(100))).repartition(8))
     assert len(list(tmp_path.glob("table/day=*/part-*"))) == 2

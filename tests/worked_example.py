@@ -4,7 +4,19 @@ from datetime import date, datetime
 from math import inf, nan, sqrt
 
 from coppice.spec import MEASURES, SPECIES
-from tests.odd_tables import HEADER, NOW, SOUND_ROWS, access, at, event_body, fork, leaf, prediction_body, printed, record
+from tests.odd_tables import (
+    HEADER,
+    NOW,
+    SOUND_ROWS,
+    access,
+    at,
+    event_body,
+    fork,
+    leaf,
+    prediction_body,
+    printed,
+    record,
+)
 
 C, M, T = SPECIES
 SL, SW, PL, PW = MEASURES
@@ -56,7 +68,9 @@ TABLES = {
         ("s1", "0x" + "c" * 32, "b", "model_prediction_batch", NOW, at(milliseconds=8), "UNSET", (5, "Forest", 4)),
         ("s2", "0x" + "d" * 32, "a", "model_inference", NOW, at(milliseconds=1), "ERROR", None),
     ],
-    "csv_files": [("good", NOW, f"{HEADER}\n{SOUND_ROWS}"), ("odd", NOW, f"species,{SL}\nx,NA"), ("bad", NOW, 'a\n"open')],
+    "csv_files": [
+        ("good", NOW, f"{HEADER}\n{SOUND_ROWS}"), ("odd", NOW, f"species,{SL}\nx,NA"), ("bad", NOW, 'a\n"open')
+    ],
     "datasets": [(1, ["gone", "good"], 3), (2, ["bad", "good"], 3), (3, None, None)],
     "metric_files": [
         (1, 1, "main", NOW, "metric,value\naccuracy,0.88\nnum_samples,3.9\nnum_features,4\nnum_classes,3"),
@@ -87,7 +101,9 @@ _FILES = {
         ("bad", False, None, None, None, None, None),
     ],
     "scan_first_existing": [(1, "good", 2, True, 3), (2, "bad", 1, False, None), (3, None, None, False, None)],
-    "validate_datasets": [(n, name, n == 1 or (n, name) == (2, "exists")) for n in (1, 2, 3) for name in _DATASET_CHECKS],
+    "validate_datasets": [
+        (n, name, n == 1 or (n, name) == (2, "exists")) for n in (1, 2, 3) for name in _DATASET_CHECKS
+    ],
     "stream_file_intake": [("good", "accepted", 3), ("odd", "columns", 0), ("bad", "unreadable", 0)],
     "read_metric_files": [
         *[(1, "accuracy", 0.88), (1, "num_samples", 3.9), (1, "num_features", 4.0), (1, "num_classes", 3.0)],
@@ -141,11 +157,15 @@ _MODELS = {
     "per_class_report": [
         (n, *row) for n in (1, 2) for row in [(C, 1, 1, 1, 1, 1, 1), (M, 1, 2, 1, 0.5, 1, 2 / 3), (T, 1, 0, 0, 0, 0, 0)]
     ],
-    "check_golden_specimens": [(1, 1, C, 1, True), (1, 3, M, 0.75, False), (2, 1, C, 0.875, True), (2, 3, M, 0.5, False)],
+    "check_golden_specimens": [
+        (1, 1, C, 1, True), (1, 3, M, 0.75, False), (2, 1, C, 0.875, True), (2, 3, M, 0.5, False)
+    ],
     "confusion_matrix": [(C, C, 1, 0.5, 0.875), (C, T, 1, 0.5, 0.625), (M, M, 1, 1, 0.5), (T, M, 1, 1, 0.5)],
     "confidence_calibration": [(5, 2, 0.5, 0.5, 3, 2 / 3), (8, 1, 0.875, 1, 1, 1)],
     "accuracy_by_tree_count": [(1, 2, 2 / 3, 0), (2, 2, 2 / 3, 0)],
-    "stream_running_accuracy": [("north", 2, 2, 2, 1, True), ("south", 2, 1, 0, 0, False), (None, 1, 0, 0, None, False)],
+    "stream_running_accuracy": [
+        ("north", 2, 2, 2, 1, True), ("south", 2, 1, 0, 0, False), (None, 1, 0, 0, None, False)
+    ],
 }
 
 _REQUESTS = {
@@ -167,7 +187,9 @@ _REQUESTS = {
         *[(T, 1, 2, 0, 0.625, 1, 2, 9, 4), (T, 2, 6, 0, 0.625, 1, 2, 9, 4)],
     ],
     "score_by_rollout": [(1, 1, 1, True, C, 1), (6, 4, 3, False, None, None)],
-    "rescore_and_upsert": [(1, 0, 1, C, 1, None), (2, 0, 2, T, 0.625, M), (2, 1, 2, M, 0.5, M), (6, 0, 2, T, 0.625, None)],
+    "rescore_and_upsert": [
+        (1, 0, 1, C, 1, None), (2, 0, 2, T, 0.625, M), (2, 1, 2, M, 0.5, M), (6, 0, 2, T, 0.625, None)
+    ],
     "stream_score_records": [
         *[(1, 0, at(days=-1), C, 0.875), (6, 0, at(days=4), T, 0.625)],
         *[(2, 0, NOW, T, 0.625), (2, 1, NOW, M, 0.5)],
