@@ -22,6 +22,7 @@ from coppice.llm.batches import bound_batches
 from coppice.llm.documents import text_or_empty
 from coppice.llm.merge_tree import EMPTY
 from coppice.llm.vocabulary import Vocabulary, load_vocabulary
+from coppice.operators.joins import unused_name
 
 # No UTF-8 text holds this byte, so a piece that begins with it can only be a special token.
 _SPECIAL = b"\xff"
@@ -44,16 +45,18 @@ def _encode_parts(parts: pa.ListArray, encode_distinct: Callable[[pa.Array], pa.
     return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
 
 
-def _pieces(text: str, vocabulary: Vocabulary) -> list[str | bytes]:
-    pieces = []
-    for place, part in enumerate(vocabulary.special_pattern.split(text)):
-        if place % 2:
-            pieces.append(_SPECIAL + part.encode())
-        else:
-            for normalize in vocabulary.normalizers:
-                part = normalize(part)
-            pieces += vocabulary.pattern.findall(part)
-    return pieces
+def _pieces(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    pieces, offsets = [], [0]
+    for text in texts.to_numpy(zero_copy_only=False):
+        for place, part in enumerate(vocabulary.special_pattern.split(text)):
+            if place % 2:
+                pieces.append(_SPECIAL + part.encode())
+            else:
+                for normalize in vocabulary.normalizers:
+                    part = normalize(part)
+                pieces += vocabulary.pattern.findall(part)
+        offsets.append(len(pieces))
+    return pa.ListArray.from_arrays(offsets, pa.array(pieces, pa.binary()))
 
 
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -72,8 +75,7 @@ def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each text, none of which may be null."""
 
     def encode_whole(chunks: pa.Array) -> pa.ListArray:
-        pieces = pa.array([_pieces(chunk, vocabulary) for chunk in chunks.to_pylist()], pa.list_(pa.binary()))
-        return _encode_parts(pieces, lambda distinct: _encode_pieces(distinct, vocabulary))
+        return _encode_parts(_pieces(chunks, vocabulary), lambda distinct: _encode_pieces(distinct, vocabulary))
 
     if vocabulary.drops_spaces:
         return _encode_parts(pc.ascii_split_whitespace(texts), encode_whole)
@@ -120,3 +122,23 @@ def decode(rows: DataFrame, tokenizer: str | Path, ids_col: str = "token_ids", t
         return decode_batch(ids, vocabulary)
 
     return rows.withColumn(text_col, bpe_decode(ids_col))
+
+
+def round_trip(docs: DataFrame, tokenizer: str | Path, text_col: str = "text") -> DataFrame:
+    """Add the ``token_ids`` of :func:`encode` and their ``decoded`` text of :func:`decode`, by the same rules.
+
+    ``packed_ids`` has the ids as little-endian 32-bit numbers, the form in which trainers map them into memory.
+    Prefer this to chaining the two operators, for which Catalyst encodes a text anew for every use of its ids.
+    """
+    bound_batches(docs.sparkSession)
+    vocabulary, names = load_vocabulary(tokenizer), ("token_ids", "packed_ids", "decoded")
+
+    @F.arrow_udf("token_ids array<int>, packed_ids binary, decoded string")
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(texts, vocabulary)
+        packed = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
+        return pa.StructArray.from_arrays([ids, packed, decode_batch(ids, vocabulary)], names)
+
+    result = unused_name(docs, "result")
+    encoded = docs.withColumn(result, bpe_round_trip(F.make_valid_utf8(text_or_empty(text_col))))
+    return encoded.withColumns({name: F.col(result)[name] for name in names}).drop(result)

@@ -5,12 +5,10 @@ Where an operator's output is bulky, the job returns digests of it, so that two
 
 from __future__ import annotations
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm import bpe, embeddings, html_text, language, mixing, quality_rules, simhash, substrings, warc
@@ -27,22 +25,12 @@ def tokenizer_path(folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _ids_digest(ids: str) -> Column:
-    @F.arrow_udf("string")
-    def little_endian_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in lists], pa.string())
-
-    return little_endian_sha256(ids)
-
-
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count with digests of the ids and the decoded text."""
-    tokenizer = tokenizer_path(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
-    return decoded.select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
