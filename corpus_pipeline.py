@@ -43,9 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``token_ids`` and ``n_tokens`` in place of its text. A null or empty text has no tokens."""
-    encoded = bpe.encode(docs, tokenizer_path())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its ``token_ids``, their number and a digest of what they decode to. Null has no tokens."""
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return bpe.round_trip(docs, tokenizer_path()).withColumns(summary).drop("text", "packed_ids", "decoded")
 
 
 STAGES = [
