@@ -73,10 +73,10 @@ def _answer_json() -> Column:
     return F.when(is_single(), F.to_json(F.get("answers", 0))).otherwise(F.to_json("answers"))
 
 
-def responses(answered: DataFrame) -> DataFrame:
+def responses(answered: DataFrame, *carried: str) -> DataFrame:
     """The ``response_json`` of every ok request: an object for a single record, an array for a batch."""
     body = _answer_json().alias("response_json")
-    return answered.where(has_outcome(OK)).select("request_id", "endpoint", "received_at", body)
+    return answered.where(has_outcome(OK)).select("request_id", "endpoint", *carried, body)
 
 
 def with_failure(parsed: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -35,7 +35,7 @@ class ServiceOutputs:
         """Add what isn't stored yet about answered requests. They are read several times, so cache or pin them."""
         writes = [
             lambda: self.log(all_events(answered, self.spec.features)),
-            lambda: self._append(responses(answered), "responses", ResponseTable, "json"),
+            lambda: self._append(responses(answered, "received_at"), "responses", ResponseTable, "json"),
             lambda: self._append(unanswered(answered), "quarantine"),
         ]
         concurrently(answered.sparkSession, lambda write: write(), writes)
