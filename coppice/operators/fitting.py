@@ -23,6 +23,7 @@ _CODE, _VECTOR = "_code", "_features"
 
 # Sending a task's histograms costs about as much as visiting this many points.
 _HISTOGRAM_COST_IN_POINTS = 500
+_MAX_BALANCED_TASKS = 8
 _MAX_POINTS_PER_TASK = 250_000
 
 
@@ -92,8 +93,11 @@ class FittedForest:
 
 
 def _num_tasks(num_points: int) -> int:
-    """More tasks each visit fewer points but send more histograms; the square root balances the two."""
-    balanced = math.sqrt(num_points / _HISTOGRAM_COST_IN_POINTS)
+    """More tasks each visit fewer points but send more histograms; the square root balances the two.
+
+    Every task sends one histogram per node, and fully grown trees gain nodes with the points, so it levels off.
+    """
+    balanced = min(math.sqrt(num_points / _HISTOGRAM_COST_IN_POINTS), _MAX_BALANCED_TASKS)
     return max(2 ** max(0, round(math.log2(balanced))), math.ceil(num_points / _MAX_POINTS_PER_TASK))
 
 
