@@ -106,17 +106,23 @@ def _candidates(hashed: DataFrame) -> DataFrame:
 
 
 def _blocks(hashed: DataFrame, block_size: int) -> DataFrame:
-    """The points gathered into blocks, each named after its first point and enclosed by a ``ball``."""
+    """The points gathered into blocks, each named after its first point and enclosed by a ``ball``.
 
-    @F.arrow_udf("centre array<double>, radius double")
+    A ball travels with every candidate pair, so its centre is rounded to bytes. The radius makes up for that.
+    """
+
+    @F.arrow_udf("centre array<tinyint>, norm double, radius double")
     def enclose(blocks: pa.Array) -> pa.Array:
         balls = []
         for block in blocks:
             vectors = _matrix(block.values)
             units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            centre = units.sum(axis=0) / np.linalg.norm(units.sum(axis=0))
-            balls.append((centre, math.acos(np.clip((units @ centre).min(), -1, 1))))
-        return pa.array(balls, pa.struct({"centre": pa.list_(pa.float64()), "radius": pa.float64()}))
+            mean = units.mean(axis=0)
+            centre = np.round(127 * mean / np.abs(mean).max())
+            norm = np.linalg.norm(centre)
+            balls.append((centre.astype(np.int8), norm, math.acos(np.clip((units @ centre).min() / norm, -1, 1))))
+        fields = {"centre": pa.list_(pa.int8()), "norm": pa.float64(), "radius": pa.float64()}
+        return pa.array(balls, pa.struct(fields))
 
     sized = join_on(hashed, hashed.groupBy("cell").count(), ["cell"])
     part = F.pmod(F.xxhash64("point"), F.ceil(F.col("count") / block_size))
@@ -141,7 +147,8 @@ def _close_blocks(candidates: DataFrame, blocks: DataFrame, threshold: float) ->
         pairs = join_on(pairs, _side(blocks, side, *summary), [f"{side}_cell"])
     same = F.col("a_block") == F.col("b_block")
     once = (F.col("a_cell") < F.col("b_cell")) | (F.col("a_block") < F.col("b_block")) | (same & (F.col("a_size") > 1))
-    cosine = F.aggregate(F.zip_with(a.centre, b.centre, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+    products = F.zip_with(a.centre, b.centre, lambda x, y: x.cast("int") * y)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product) / (a.norm * b.norm)
     apart = F.when(F.size(a.centre) == F.size(b.centre), F.acos(F.greatest(F.lit(-1.0), F.least(cosine, F.lit(1.0)))))
     leeway, limit = a.radius + b.radius + _ANGLE_MARGIN, math.acos(threshold)
     close = pairs.where(once & (apart - leeway <= limit))
