@@ -118,7 +118,8 @@ def access_lines(lines: DataFrame) -> DataFrame:
 def sorted_lines(lines: DataFrame) -> DataFrame:
     """The lines with an event's ``body`` or an access line's ``code``, from one pass. The other of the two is null."""
     line = F.col("log_line")
-    code = F.substring(F.regexp_extract(line, _ACCESS_LINE, 1), -3, 3).try_cast("int")
+    call = F.when(line.contains(" HTTP/1.1"), F.regexp_extract(line, _ACCESS_LINE, 1))
+    code = F.nullif(F.substring(call, -3, 3), F.lit("")).cast("int")
     found = with_fields(lines, F.struct(F.get(_bodies(line), 0).alias("body"), code.alias("code")))
     return found.dropna(how="all", subset=["body", "code"]).select("line_id", "pod", "logged_at", "body", "code")
 
