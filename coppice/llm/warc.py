@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,8 +72,9 @@ def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
 
 def _range_starts(index: DataFrame, shard_bytes: int) -> list[dict]:
     """The identity at which each range but the first begins."""
-    size = F.col("size") + _HEADER_BYTES
-    summed = scan_in_order(index.select(*IDENTITY, "size"), [], IDENTITY, end=RunningSum(size), total=Total(size))
+    size = F.col("size")
+    sized = index.select(*IDENTITY, ((size + _HEADER_BYTES) * F.col("copies")).alias("size"))
+    summed = scan_in_order(sized, [], IDENTITY, end=RunningSum(size), total=Total(size))
     range_bytes = F.greatest(F.lit(shard_bytes), F.ceil(F.col("total") / MAX_SHARDS))
     ranges = summed.groupBy(F.floor((F.col("end") - size) / range_bytes).alias("number"))
     starts = collect_bounded(ranges.agg(F.min(F.struct(*IDENTITY))), MAX_SHARDS, "shards")
@@ -90,14 +92,24 @@ def _shard(starts: list[dict]) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def _page_records(rows: Iterable[tuple], settings: ArchiveSettings) -> Iterator[tuple[int | None, bytes]]:
+    """``(page id, record)`` for a range's rows, where a page's note of its original comes before all its copies."""
+    for (page_id, key), same_page in groupby(rows, itemgetter(1, 2)):
+        original, copy = None, 0
+        for *_, url, payload, note in same_page:
+            if note:
+                original = Capture(**note)
+                continue
+            page, copy = Capture(page_id, key, url, copy), copy + 1
+            yield page_id, page_record(page, payload, original, settings.date)
+            if not original and len(payload) >= settings.min_revisit_bytes:
+                original = page
+
+
 def _rolled(shard: int, rows: Iterable[tuple], settings: ArchiveSettings) -> Iterator[tuple[int, int | None, bytes]]:
-    """``(file number, page id, record)`` for a range's rows, where a page's note of its original comes before it."""
+    """``(file number, page id, record)`` for a range's rows."""
     number, size = -1, settings.max_file_bytes
-    for _, same_page in groupby(rows, itemgetter(1, 2)):
-        _, page_id, key, url, payload, original = next(same_page)
-        if original:
-            *_, url, payload, _ = next(same_page)
-        record = page_record(Capture(page_id, key, url), payload, original and Capture(**original), settings.date)
+    for page_id, record in _page_records(rows, settings):
         if size + len(record) > settings.max_file_bytes:
             number += 1
             size = len(info_record(shard, number, settings.date))
@@ -130,12 +142,13 @@ def write_archive(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Write one record per page into ``folder``, which all executors must reach, and return the manifest.
+    """Write one record per row into ``folder``, which all executors must reach, and return the manifest.
 
     The payload is the whole html in UTF-8, and empty for null. Of pages with equal payloads, the one with the
     smallest integer id is the ``response`` and the others ``revisit`` it; a null id counts as the greatest, and a hash
-    breaks ties. A row that is repeated is one page. Spaces and control characters in a URL are percent-encoded, and
-    a null or empty URL reads back as null. Other columns are ignored, and no rows give an archive without files.
+    breaks ties. Each copy of a repeated row gets a record by the same rule, and so may revisit its own id. Spaces and
+    control characters in a URL are percent-encoded, and a null or empty URL reads back as null. Other columns are
+    ignored, and no rows give an archive without files.
 
     Writing again adds a manifest that supersedes the earlier ones. Nothing is deleted.
     """
@@ -154,7 +167,8 @@ def write_archive(
 
     with Scratch(spark) as scratch:
         measured = {"size": F.length("payload").cast("long"), "digest": F.unhex(F.sha2("payload", 256))}
-        index = scratch.table(records.withColumns(measured).drop("payload").dropDuplicates(list(IDENTITY)))
+        distinct = records.withColumns(measured).groupBy(*IDENTITY, "url", *measured)
+        index = scratch.table(distinct.agg(F.count("*").alias("copies")))
         starts = _range_starts(index, settings.shard_bytes)
         # Revisits are sorted in among the pages rather than joined to them, so payloads are shuffled only once.
         noted = records.unionByName(_revisits(index, settings.min_revisit_bytes), allowMissingColumns=True)
@@ -174,6 +188,17 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     raise FileNotFoundError(f"there is no complete archive in {folder}")
 
 
+class _DigestingStream:
+    """A readable stream that hashes the bytes which pass through it."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self.digest = stream, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        self.digest.update(data := self._stream.read(size))
+        return data
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One row per page of an archive. Files are streamed, and a missing, cut or altered one is an error.
 
@@ -183,16 +208,13 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_files(entries: Iterator[tuple]) -> Iterator[tuple]:
         system, location = FileSystem.from_uri(folder_uri)
-        for name, expected in entries:
-            found = 0
-            with system.open_input_stream(f"{location}/{name}", compression=None) as raw, gzip.open(raw) as stream:
-                for page in read_pages(stream):
-                    found += 1
-                    yield page
-            if found != expected:
-                raise DamagedArchiveError(f"{name} has {found} records instead of {expected}")
-
-    entries = manifest.select("file", "n_records").repartitionByRange(max(1, manifest.count()), "file")
+        for name, sha256 in entries:
+            with system.open_input_stream(f"{location}/{name}", compression=None, buffer_size=2**20) as raw:
+                yield from read_pages(gzip.open(checked := _DigestingStream(raw)))
+            if checked.digest.hexdigest() != sha256:
+                raise DamagedArchiveError(f"{name} is not the file that the manifest lists")
+
+    entries = manifest.select("file", "sha256").repartitionByRange(max(1, manifest.count()), "file")
     return map_rows(entries, read_files, PAGE_SCHEMA)
 
 

@@ -24,11 +24,12 @@ class DamagedArchiveError(ValueError):
 
 
 class Capture(NamedTuple):
-    """What names a page in an archive. ``key`` is a hash of its content."""
+    """What names a page in an archive. ``key`` is a hash of its content, and ``copy`` numbers repeated rows."""
 
     id: int | None
     key: int
     url: str | None
+    copy: int = 0
 
 
 def _digest(data: bytes) -> str:
@@ -66,7 +67,7 @@ def page_record(page: Capture, payload: bytes, original: Capture | None, date: s
     """A page's compressed ``response`` record, or a ``revisit`` without the payload if ``original`` holds that."""
     headers = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page.id, page.key, date),
+        "WARC-Record-ID": _record_id(page.id, page.key, page.copy, date),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page.url),
         "WARC-Payload-Digest": _digest(payload),
@@ -78,7 +79,7 @@ def page_record(page: Capture, payload: bytes, original: Capture | None, date: s
         return _member(headers, http_head + payload)
     reference = {
         "WARC-Profile": _REVISIT_PROFILE,
-        "WARC-Refers-To": _record_id(original.id, original.key, date),
+        "WARC-Refers-To": _record_id(original.id, original.key, original.copy, date),
         "WARC-Refers-To-Target-URI": _target(original.url),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original.id,

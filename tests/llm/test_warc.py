@@ -28,11 +28,20 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
     write_archive(table, str(tmp_path / "a b"))
     records = read_archive(spark, str(tmp_path / "a b"))
     defused = (20, "https://a.example/%0D%0AWARC-Type:%20x", "y")
-    assert tuples(restore_pages(records)) == [pages[-2], (0, rows[0][1], ""), *rows[1:], defused]
+    with_repeats = sorted([*rows[1:], rows[4], rows[5]])
+    assert tuples(restore_pages(records)) == [pages[-2], (0, rows[0][1], ""), *with_repeats, defused]
     digest = hashlib.sha256(("é" * 50).encode()).hexdigest()
     columns = ("page_id", "refers_to", "payload", "payload_bytes", "payload_digest")
     revisits = tuples(records.where("record_type = 'revisit'"), *columns)
-    assert revisits == [(page_id, 4, None, 100, digest) for page_id in (None, 5, 6)]
+    assert revisits == [(page_id, 4, None, 100, digest) for page_id in (None, 4, 5, 5, 6)]
+
+
+def test_every_copy_of_a_repeated_row_has_a_record_of_its_own(spark, tmp_path):
+    write_archive(spark.createDataFrame([(1, "u", "short"), (2, "v", "x" * 100)] * 3, SCHEMA), str(tmp_path))
+    records = read_archive(spark, str(tmp_path))
+    expected = [(1, "response", None)] * 3 + [(2, "response", None)] + [(2, "revisit", 2)] * 2
+    assert tuples(records, "page_id", "record_type", "refers_to") == expected
+    assert len(set(tuples(records, "record_id"))) == 6
 
 
 def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_path):
@@ -65,6 +74,9 @@ def test_only_a_sealed_manifest_counts_and_damage_is_noticed(spark, tmp_path):
     (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(content).replace(b"first", b"fxrst")))
     with pytest.raises(PythonException, match="is damaged"):
         read_archive(spark, str(tmp_path)).collect()
+    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(content).replace(b"Page-ID: 1", b"Page-ID: 2")))
+    with pytest.raises(PythonException, match="not the file that the manifest lists"):
+        read_archive(spark, str(tmp_path)).collect()
 
 
 def test_no_rows_give_an_empty_archive(spark, tmp_path):
