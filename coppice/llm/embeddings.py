@@ -5,8 +5,10 @@ Pairs of vectors are never listed, so a large group of copies can't flood a shuf
 - Equal vectors are one *point* with a weight.
 - Points that share their bucket of the first table form a *cell*, which probes all that its members probe. Nearly all
   cells hold one point. Large ones are split into *blocks* of bounded size.
-- Two blocks of candidate cells are first judged by their centres and radii. By the triangle inequality on angles,
-  that mostly proves that none or all of their pairs link. Only the others are multiplied out.
+- The blocks of a cell that lie so close together that all their points link are one *cluster*, however many they
+  are. Any other block is a cluster of its own.
+- Two clusters of candidate cells are first judged by their centres and radii. By the triangle inequality on angles,
+  that mostly proves that none or all of their pairs link. Only the others are multiplied out, block by block.
 - A pair of blocks yields a count per point and just enough links to keep the same points connected.
 """
 
@@ -138,22 +140,42 @@ def _side(blocks: DataFrame, side: str, *columns: str) -> DataFrame:
     return blocks.select(*(F.col(name).alias(f"{side}_{name}") for name in columns))
 
 
-def _close_blocks(candidates: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of blocks between which a link is possible, and whether ``all_link``."""
-    summary, a, b = ("cell", "block", "weight", "ball", "size"), F.col("a_ball"), F.col("b_ball")
-    blocks = blocks.withColumn("size", F.size("members.point"))
-    pairs = candidates
-    for side in "ab":
-        pairs = join_on(pairs, _side(blocks, side, *summary), [f"{side}_cell"])
-    same = F.col("a_block") == F.col("b_block")
-    once = (F.col("a_cell") < F.col("b_cell")) | (F.col("a_block") < F.col("b_block")) | (same & (F.col("a_size") > 1))
+def _angle(a: Column, b: Column) -> Column:
+    """The angle between the centres of two balls, or null if their lengths differ."""
     products = F.zip_with(a.centre, b.centre, lambda x, y: x.cast("int") * y)
     cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product) / (a.norm * b.norm)
-    apart = F.when(F.size(a.centre) == F.size(b.centre), F.acos(F.greatest(F.lit(-1.0), F.least(cosine, F.lit(1.0)))))
-    leeway, limit = a.radius + b.radius + _ANGLE_MARGIN, math.acos(threshold)
+    return F.when(F.size(a.centre) == F.size(b.centre), F.acos(F.greatest(F.lit(-1.0), F.least(cosine, F.lit(1.0)))))
+
+
+def _clustered(blocks: DataFrame, threshold: float) -> DataFrame:
+    """Each block without its members, but with its ``cluster`` and a ``ball`` around that cluster's centre.
+
+    A cell's tightest block leads a cluster of all its blocks that lie within half the linking angle of that centre.
+    """
+    summaries = blocks.select("cell", "block", "weight", "ball", F.size("members.point").alias("size"))
+    tightest = F.min_by(F.struct("block", "ball"), F.struct("ball.radius", "block"))
+    leads = summaries.groupBy("cell").agg(tightest.alias("lead"), F.count("*").alias("count")).where("count > 1")
+    ball, lead, reach = F.col("ball"), F.col("lead"), F.col("reach")
+    measured = join_on(summaries, leads, ["cell"], "left").withColumn("reach", _angle(ball, lead.ball) + ball.radius)
+    follows = reach + _ANGLE_MARGIN <= math.acos(threshold) / 2
+    cluster = F.when(follows, lead.block).otherwise(F.col("block"))
+    recentred = F.when(follows, lead.ball.withField("radius", reach)).otherwise(ball)
+    return measured.select("cell", "block", "weight", "size", cluster.alias("cluster"), recentred.alias("ball"))
+
+
+def _close_clusters(candidates: DataFrame, clustered: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of clusters between which a link is possible, and whether ``all_link``."""
+    clusters = clustered.groupBy("cell", "cluster").agg(
+        F.sum("weight").alias("weight"), F.sum("size").alias("size"), F.max_by("ball", "ball.radius").alias("ball")
+    )
+    pairs, a, b = candidates, F.col("a_ball"), F.col("b_ball")
+    for side in "ab":
+        pairs = join_on(pairs, _side(clusters, side, *clusters.columns), [f"{side}_cell"])
+    with_itself = (F.col("a_cluster") == F.col("b_cluster")) & (F.col("a_size") > 1)
+    once = (F.col("a_cell") < F.col("b_cell")) | (F.col("a_cluster") < F.col("b_cluster")) | with_itself
+    apart, leeway, limit = _angle(a, b), a.radius + b.radius + _ANGLE_MARGIN, math.acos(threshold)
     close = pairs.where(once & (apart - leeway <= limit))
-    all_link = ~same & (apart + leeway <= limit)
-    return close.select("a_block", "b_block", "a_weight", "b_weight", all_link.alias("all_link"))
+    return close.select("a_cluster", "b_cluster", "a_weight", "b_weight", (apart + leeway <= limit).alias("all_link"))
 
 
 def _connected(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -183,7 +205,7 @@ def _verify(a: pa.StructArray, b: pa.StructArray, threshold: float) -> Iterator[
             yield point, count, points[0]
 
 
-def _links(pairs: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
+def _verified_links(pairs: DataFrame, clustered: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
     """Rows of ``(point, n_links, hub)``: some of a point's links, and a point that it is connected to."""
 
     def verify_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,18 +214,24 @@ def _links(pairs: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
             if found:
                 yield pa.record_batch(list(map(pa.array, zip(*found, strict=True))), ["point", "n_links", "hub"])
 
-    unsure = pairs.where(~F.col("all_link"))
     for side in "ab":
-        unsure = join_on(unsure, _side(blocks, side, "block", "members"), [f"{side}_block"])
-    members = unsure.select("a_members", "b_members")
-    verified = members.mapInArrow(verify_pairs, "point binary, n_links long, hub binary")
+        pairs = join_on(pairs, _side(clustered, side, "cluster", "block"), [f"{side}_cluster"])
+    for side in "ab":
+        pairs = join_on(pairs, _side(blocks, side, "block", "members"), [f"{side}_block"])
+    return pairs.select("a_members", "b_members").mapInArrow(verify_pairs, "point binary, n_links long, hub binary")
+
 
-    sure = pairs.where("all_link")
-    between = sure.select("a_block", "b_weight", "b_block").union(sure.select("b_block", "a_weight", "a_block"))
-    between = between.toDF("block", "n_links", "hub")
-    gains = join_on(blocks, between.groupBy("block").agg(F.sum("n_links").alias("n_links")), ["block"])
-    within = gains.select(F.explode("members.point"), "n_links", "block")
-    return verified.union(within).union(between.select("block", F.lit(0), "hub"))
+def _proven_links(pairs: DataFrame, clustered: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Rows like those of :func:`_verified_links` for pairs of clusters in which all points link."""
+    is_own = F.col("cluster") == F.col("hub")
+    forth = pairs.select("a_cluster", "b_weight", "b_cluster").toDF("cluster", "n_links", "hub")
+    between = forth.union(pairs.select("b_cluster", "a_weight", "a_cluster").toDF(*forth.columns).where(~is_own))
+    gains = between.groupBy("cluster").agg(F.sum("n_links").alias("n_links"), F.bool_or(is_own).alias("counts_itself"))
+    per_block = join_on(clustered.select("cluster", "block"), gains, ["cluster"])
+    points = join_on(blocks.select("block", F.inline("members")).drop("vector"), per_block, ["block"])
+    to_others = F.col("n_links") - F.when(F.col("counts_itself"), F.col("weight")).otherwise(0)
+    within = points.select("point", to_others.alias("n_links"), F.col("cluster").alias("hub"))
+    return within.union(between.select("cluster", F.lit(0), "hub"))
 
 
 def near_duplicate_vectors(
@@ -228,8 +256,10 @@ def near_duplicate_vectors(
         points = usable.groupBy("point").agg(F.first("vector").alias("vector"), F.count("*").alias("weight"))
         hashed = scratch.table(_hashed(points, _families(usable, settings)))
         blocks = scratch.table(_blocks(hashed, settings.block_size))
-        pairs = scratch.table(_close_blocks(_candidates(hashed), blocks, settings.threshold))
-        links = scratch.table(_links(pairs, blocks, settings.threshold))
+        clustered = scratch.table(_clustered(blocks, settings.threshold))
+        pairs = scratch.table(_close_clusters(_candidates(hashed), clustered, settings.threshold))
+        verified = _verified_links(pairs.where(~F.col("all_link")), clustered, blocks, settings.threshold)
+        links = scratch.table(verified.union(_proven_links(pairs.where("all_link"), clustered, blocks)))
 
         copies = hashed.where(F.col("weight") > 1).select("point", F.col("weight") - 1)
         counts = links.drop("hub").union(copies).groupBy("point").agg(F.sum("n_links").alias("n_links"))

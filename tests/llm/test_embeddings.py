@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from coppice.llm import embeddings
 from coppice.llm.cross_polytope import hadamard, tune_family
 from coppice.llm.embeddings import SearchSettings, near_duplicate_vectors
 from tests.llm.support import smallest_reachable, with_clashing_columns
@@ -37,6 +38,22 @@ def test_pairs_chains_and_large_groups_equal_brute_force(spark):
     assert tuples(found) == [(n, linked[n].sum(), smallest[n], smallest[n] == n) for n in range(len(units))]
 
 
+def test_a_tight_group_of_many_blocks_is_linked_without_pairing_its_blocks(spark, monkeypatch):
+    random, judged, close_clusters = np.random.default_rng(2), [], embeddings._close_clusters
+
+    def recorded(*arguments):
+        pairs = close_clusters(*arguments)
+        judged.extend(pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(embeddings, "_close_clusters", recorded)
+    group = at_cosine(np.tile(random.standard_normal(48), (3000, 1)), 0.998, random)
+    table = spark.createDataFrame(list(enumerate(group.tolist())), SCHEMA)
+    found = near_duplicate_vectors(table, SearchSettings(block_size=8))
+    assert tuples(found) == [(n, 2999, 0, n == 0) for n in range(3000)]
+    assert len(judged) < 100 and all(pair.all_link for pair in judged)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.1])]
