@@ -1,10 +1,16 @@
-"""Fitting a random forest with MLlib: Gini splits, bootstrap samples and sqrt(p) features per split."""
+"""Fitting a random forest with MLlib: Gini splits, bootstrap samples and sqrt(p) features per split.
+
+MLlib sends all the trees of a fit to each of its tasks, at every level. Fully grown trees make that the main cost, so
+a forest is grown as several *groves*: independent fits of a few trees each on the same rows, which run side by side.
+"""
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -15,11 +21,18 @@ from coppice.functions.numbers import all_finite
 from coppice.operators.forest import Forest, fetch_nodes
 from coppice.operators.labels import class_code, class_sizes, select_features
 from coppice.operators.split import stratified_sample
-from coppice.runtime import concurrently, pin
+from coppice.runtime import CONCURRENT_JOBS, concurrently, pin
+from coppice.sources import files
 from coppice.sources.scratch import Scratch
 from coppice.spec import ForestSettings, TableSpec
 
+TREES_PER_GROVE = 25
+
 _CODE, _VECTOR = "_code", "_features"
+_GROVE_FOLDER = r"grove-(\d+)-of-(\d+)"
+
+# MLlib adds a task's number to the seed, so the seeds of groves lie far apart.
+_SEED_STRIDE = 1_000_003
 
 # Sending a task's histograms costs about as much as visiting this many points.
 _HISTOGRAM_COST_IN_POINTS = 500
@@ -41,9 +54,18 @@ class _Classifier(RandomForestClassifier):
         return _Model(java_model)
 
 
+def _grove_paths(path: str, count: int) -> list[str]:
+    """Where a forest's groves are saved. Each name holds their count, so that a missing one is noticed."""
+    return [path] if count == 1 else [f"{path}/grove-{number + 1}-of-{count}" for number in range(count)]
+
+
 def read_nodes(spark: SparkSession, path: str, features: Sequence[str], classes: Sequence) -> DataFrame:
-    """One row per node of a saved MLlib forest, as :meth:`Forest.from_nodes` describes them."""
-    stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    """One row per node of a saved forest, as :meth:`Forest.from_nodes` describes them."""
+    folders = filter(None, (re.fullmatch(_GROVE_FOLDER, name) for name in files.list_names(spark, path)))
+    groves = _grove_paths(path, max((int(folder[2]) for folder in folders), default=1))
+    grove_no = F.regexp_extract("_metadata.file_path", rf"{_GROVE_FOLDER}/data/[^/]+$", 1).try_cast("int")
+    tree_id = F.zeroifnull(grove_no - 1) * TREES_PER_GROVE + F.col("treeID")
+    stored = spark.read.parquet(*(f"{grove}/data" for grove in groves)).select(tree_id.alias("tree_id"), "nodeData.*")
     is_split = F.col("leftChild") >= 0
     weight = F.aggregate("impurityStats", F.lit(0.0), lambda total, part: total + part)
     # On a tiny table a bootstrap sample can be empty, and its tree then favours no class.
@@ -51,7 +73,7 @@ def read_nodes(spark: SparkSession, path: str, features: Sequence[str], classes:
         "impurityStats", lambda part: F.coalesce(F.try_divide(part, "weight"), F.lit(1 / len(classes)))
     )
     return stored.withColumn("weight", weight).select(
-        F.col("treeID").alias("tree_id"),
+        "tree_id",
         F.col("id").alias("node_no"),
         F.get(F.lit(list(features)), F.col("split.featureIndex")).alias("measure"),
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
@@ -62,13 +84,13 @@ def read_nodes(spark: SparkSession, path: str, features: Sequence[str], classes:
 
 
 def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes: Sequence) -> Forest:
-    """The trees of a saved MLlib forest, ready for scoring."""
+    """The trees of a saved forest, ready for scoring."""
     return Forest.from_nodes(fetch_nodes(read_nodes(spark, path, features, classes), len(classes)), features, classes)
 
 
 @dataclass(frozen=True)
 class FittedForest:
-    """An MLlib forest together with its label dictionary: a class's code is its position in ``classes``.
+    """MLlib's groves together with their label dictionary: a class's code is its position in ``classes``.
 
     It saw ``sampled_rows`` of a table's ``training_rows``: all of them, unless they exceed the bound of its settings.
     """
@@ -77,31 +99,39 @@ class FittedForest:
     classes: tuple
     training_rows: int
     sampled_rows: int
-    mllib: RandomForestClassificationModel
+    groves: tuple[RandomForestClassificationModel, ...]
 
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in Gini impurity, averaged over the trees."""
-        return dict(zip(self.features, self.mllib.featureImportances.toArray().tolist(), strict=True))
+        summed = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        return dict(zip(self.features, (summed / (summed.sum() or 1)).tolist(), strict=True))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write every grove in MLlib's format, at or below a ``path`` where there is nothing yet."""
+        places = dict(zip(_grove_paths(path, len(self.groves)), self.groves, strict=True))
+        concurrently(spark, lambda place: places[place].save(place), places)
 
     def export(self, spark: SparkSession, path: str | None = None) -> Forest:
         """The forest ready for scoring. On the way it is written in MLlib's format, which is kept only at ``path``."""
         with Scratch(spark) as scratch:
             path = path or scratch.new_path()
-            self.mllib.save(path)
+            self.save(spark, path)
             return read_forest(spark, path, self.features, self.classes)
 
 
-def _num_tasks(num_points: int) -> int:
+def _num_tasks(num_points: int, num_groves: int) -> int:
     """More tasks each visit fewer points but send more histograms; the square root balances the two.
 
     Every task sends one histogram per node, and fully grown trees gain nodes with the points, so it levels off.
+    Groves that grow side by side share that number.
     """
     balanced = min(math.sqrt(num_points / _HISTOGRAM_COST_IN_POINTS), _MAX_BALANCED_TASKS)
+    balanced /= min(num_groves, CONCURRENT_JOBS)
     return max(2 ** max(0, round(math.log2(balanced))), math.ceil(num_points / _MAX_POINTS_PER_TASK))
 
 
-def _points(table: DataFrame, spec: TableSpec, classes: Sequence, num_rows: int) -> DataFrame:
+def _points(table: DataFrame, spec: TableSpec, classes: Sequence, num_tasks: int) -> DataFrame:
     """The vectors and class codes that MLlib is given.
 
     MLlib draws bootstrap weights by partition and position. Both are made to depend on the rows alone,
@@ -112,12 +142,20 @@ def _points(table: DataFrame, spec: TableSpec, classes: Sequence, num_rows: int)
         F.raise_error("every training row needs finite features and a label of the dictionary")
     )
     coded = table.select(*spec.features, checked_code.cast("double").alias(_CODE))
-    ordered = coded.repartition(_num_tasks(num_rows), *coded.columns).sortWithinPartitions(*coded.columns)
+    ordered = coded.repartition(num_tasks, *coded.columns).sortWithinPartitions(*coded.columns)
     vector = array_to_vector(F.array(*spec.features)).alias(_VECTOR)
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
     return pin(ordered.select(vector, F.col(_CODE).alias(_CODE, metadata=nominal)))
 
 
+def _groves(forest: ForestSettings) -> list[ForestSettings]:
+    """The settings of a forest's groves, which depend on nothing but its own."""
+    if forest.num_trees < 1:
+        raise ValueError("a forest needs at least one tree")
+    sizes = [min(TREES_PER_GROVE, left) for left in range(forest.num_trees, 0, -TREES_PER_GROVE)]
+    return [replace(forest, num_trees=size, seed=forest.seed + n * _SEED_STRIDE) for n, size in enumerate(sizes)]
+
+
 def fit_forests(
     table: DataFrame, spec: TableSpec, sizes: Mapping[tuple, int], shapes: Sequence[ForestSettings]
 ) -> list[FittedForest]:
@@ -131,9 +169,10 @@ def fit_forests(
         raise ValueError("there are no rows to train on")
     sampled_rows = min(num_rows, shapes[0].max_training_rows or num_rows)
     sample = stratified_sample(select_features(table, spec), spec, sizes, sampled_rows, shapes[0].seed)
-    points = _points(sample, spec, classes, sampled_rows)
+    plans = [_groves(shape) for shape in shapes]
+    points = _points(sample, spec, classes, _num_tasks(sampled_rows, sum(map(len, plans))))
 
-    def grow(settings: ForestSettings) -> FittedForest:
+    def grow(settings: ForestSettings) -> RandomForestClassificationModel:
         estimator = _Classifier(
             featuresCol=_VECTOR,
             labelCol=_CODE,
@@ -146,9 +185,11 @@ def fit_forests(
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
         )
-        return FittedForest(spec.features, classes, num_rows, sampled_rows, estimator.fit(points))
+        return estimator.fit(points)
 
-    return concurrently(table.sparkSession, grow, shapes)
+    grown = iter(concurrently(table.sparkSession, grow, [grove for plan in plans for grove in plan]))
+    groves = [tuple(islice(grown, len(plan))) for plan in plans]
+    return [FittedForest(spec.features, classes, num_rows, sampled_rows, own) for own in groves]
 
 
 def fit_forest(

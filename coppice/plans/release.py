@@ -123,7 +123,7 @@ def publish(fitted: FittedForest, registry: ModelRegistry, output_dir: str) -> M
     spark = registry.models.sparkSession
     folder = files.next_numbered(spark, output_dir, "registry-")
     with Scratch(spark) as scratch:
-        fitted.mllib.save(saved := scratch.new_path())
+        fitted.save(spark, saved := scratch.new_path())
         nodes = read_nodes(spark, saved, fitted.features, fitted.classes)
         registry.with_model(nodes, fitted.features, fitted.classes).write(folder)
     return ModelRegistry.read(spark, folder)

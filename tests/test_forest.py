@@ -62,12 +62,28 @@ def test_a_known_rule_is_recovered(spark, table):
 
 def test_scores_equal_those_of_mllib(table, fitted, model):
     vectors = table.withColumn("_features", array_to_vector(F.array(*SPEC.features)))
-    theirs = fitted.mllib.transform(vectors).select(
+    [grove] = fitted.groves
+    theirs = grove.transform(vectors).select(
         "id", vector_to_array(F.col("probability")), F.col("prediction").cast("int")
     )
     assert_rows(score(table, model).select("id", "probabilities", "class_code"), theirs.collect())
 
 
+def test_groves_are_saved_as_one_forest_in_which_every_tree_counts_alike(spark, noisy, tmp_path):
+    learnt = fit_forest(noisy, SPEC, replace(SMALL, num_trees=53))
+    sizes = [grove.getNumTrees for grove in learnt.groves]
+    assert sizes == [25, 25, 3] and math.isclose(sum(learnt.importances.values()), 1)
+    vectors = noisy.withColumn("_features", array_to_vector(F.array(*SPEC.features))).orderBy("id")
+    votes = [[row.probability.toArray() for row in grove.transform(vectors).collect()] for grove in learnt.groves]
+    assert not np.allclose(votes[0], votes[1])
+    scores = score(noisy, model_store.save_model(spark, learnt, str(tmp_path))).orderBy("id").collect()
+    assert np.allclose([row.probabilities for row in scores], np.average(votes, axis=0, weights=sizes))
+
+    (tmp_path / "v000001/forest/grove-3-of-3").rename(tmp_path / "mislaid")
+    with pytest.raises(Exception, match="grove-3-of-3"):
+        model_store.load_model(spark, str(tmp_path))
+
+
 def test_equal_tables_give_equal_forests(spark, noisy, model):
     again = fit_forest(noisy.repartition(3).sortWithinPartitions(F.desc("id")), SPEC, SMALL).export(spark)
     assert tuples(score(noisy, again)) == tuples(score(noisy, model))
