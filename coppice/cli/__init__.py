@@ -28,6 +28,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
         return PASSED if args.handler(spark, args) else CHECK_FAILED
-    except (FileNotFoundError, NoModelError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, NoModelError, ValueError) as error:
         print(f"coppice {args.command}: {error}", file=sys.stderr)
         return UNUSABLE_INPUT

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from coppice.operators.forest import Forest
 from coppice.operators.requests import distinct_requests, ok_records, parse_payloads
 from coppice.operators.scoring import score
-from coppice.sources.sinks import KeyedTable
+from coppice.sources.upserts import RevisedTable
 from coppice.spec import TableSpec
 
 
-def _answer_table(path: str) -> KeyedTable:
-    return KeyedTable(path, key=["request_id", "record_no"], partition="received_day")
+def _answer_table(path: str) -> RevisedTable:
+    return RevisedTable(path, key=["request_id", "record_no"], partition="received_day")
 
 
 def read_answers(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -39,8 +39,6 @@ def rescore(
         rows = rows if since is None else rows.where(F.col(column) >= F.lit(since))
         return rows if before is None else rows.where(F.col(column) < F.lit(before))
 
-    table = _answer_table(path)
-    table.publish_staged(calls.sparkSession)
     stored = in_range(read_answers(calls.sparkSession, path, spec), "received_day")
     # A request's records share a partition and so are written together: the first stands for all.
     answered = stored.where((F.col("model_id") == model.model_id) & (F.col("record_no") == 0))
@@ -55,4 +53,4 @@ def rescore(
         F.lit(None).cast("string").alias(replaced),
         F.col("received_at").cast("date").alias("received_day"),
     )
-    table.upsert(answers, remember={replaced: spec.label})
+    _answer_table(path).upsert(answers, remember={replaced: spec.label})

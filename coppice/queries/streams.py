@@ -119,7 +119,7 @@ def stream_running_accuracy(
     output_dir, model = run_folder(spark, output_dir), current_model(spark, data_dir)
     start = partial(labelled.start_running_accuracy, model=model, spec=FLOWERS, group="site", output_dir=output_dir)
     feed(spark, data_dir, ["specimens"], output_dir, start, schedule)
-    return labelled.read_running_accuracy(spark, output_dir)
+    return labelled.read_running_accuracy(spark, "site", output_dir)
 
 
 def stream_prediction_mix(

@@ -14,6 +14,7 @@ from coppice.functions.csv_text import narrowest_type, null_if_missing, split_ce
 from coppice.functions.numbers import holds, is_number_or_infinity
 from coppice.runtime import small_table
 from coppice.sources.files import full_uri
+from coppice.sources.publishing import publish
 
 _DELIVERY_BYTES_PER_TASK = 64 * 2**20
 _COST_OF_OPENING_IN_BYTES = 2**16
@@ -96,7 +97,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Overwrite a folder of headed CSV files. Null, NaN and empty text become empty cells."""
+    """Publish a folder of headed CSV files in place of an earlier one. Null, NaN and empty text become empty cells."""
 
     def cell(field: StructField) -> Column:
         value = F.col(field.name)
@@ -105,7 +106,7 @@ def write_csv(table: DataFrame, path: str) -> None:
         return F.when(value != "", value) if isinstance(field.dataType, StringType) else value
 
     cells = table.select(*[cell(field).alias(field.name) for field in table.schema])
-    cells.write.options(**_DIALECT, lineSep="\n").csv(path, mode="overwrite")
+    publish(table.sparkSession, path, cells.write.options(**_DIALECT, lineSep="\n").csv)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

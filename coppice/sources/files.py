@@ -68,6 +68,22 @@ def next_numbered(spark: SparkSession, folder: str, prefix: str) -> str:
     return f"{folder}/{prefix}{latest + 1:06d}"
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a ``target`` at which there is nothing yet."""
+    (system, source), (_, destination) = locate(spark, path), locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(f"{target} exists already")
+    system.mkdirs(system.makeQualified(destination).getParent())
+    if not system.rename(source, destination):
+        raise OSError(f"can't rename {path} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text as one UTF-8 file, replacing that file's earlier content."""
     system, location = locate(spark, path)

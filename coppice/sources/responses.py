@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.sources.publishing import publish
 from coppice.sources.sinks import KeyedTable, read_stored
 
 
@@ -21,8 +22,8 @@ class ResponseTable(KeyedTable):
 
 
 def write_responses(responses: DataFrame, path: str) -> None:
-    """Overwrite a folder with one line per ``(request_id, response_json)``."""
-    _as_lines(responses).write.mode("overwrite").text(path)
+    """Publish a folder with one line per ``(request_id, response_json)`` in place of an earlier one."""
+    publish(responses.sparkSession, path, _as_lines(responses).write.text)
 
 
 def parse_answers(response_json: str, label: str) -> Column:

@@ -28,8 +28,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        system, location = files.locate(self._spark, self._folder)
-        system.delete(location, True)
+        files.remove(self._spark, self._folder)
 
     def new_path(self) -> str:
         """A path in the folder at which there is nothing yet."""

@@ -1,14 +1,11 @@
-"""Writes to tables that can be repeated without doubling rows.
-
-Appends and upserts read only the partitions that the new rows fall into, so their cost doesn't grow
-with the history. A key must always fall into the same partition.
-"""
+"""Writes to tables that can be repeated without doubling rows, and that delete nothing."""
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from coppice.runtime import cached, collect_bounded, small_table
 from coppice.sources import files
+from coppice.sources.publishing import is_published, publish
 
 _MAX_PARTITIONS = 200_000
 
@@ -28,23 +26,35 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str, file_f
 
 
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Overwrite a Parquet table with ``rows`` and return it as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Publish ``rows`` as the Parquet table at ``path``, superseding an earlier one, and return it as stored."""
+    publish(rows.sparkSession, path, partial(rows.write.parquet, partitionBy=list(partition_by) or None))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store_once(rows: DataFrame, path: str) -> DataFrame:
-    """Like :func:`store`, but keeping the table as it is if it was already written whole."""
-    spark, seal = rows.sparkSession, f"{path}/_STORED"
-    if not files.exists(spark, seal):
-        store(rows, path)
-        files.write_text(spark, seal, "")
-    return read_stored(spark, path, rows.schema)
+    """Like :func:`store`, but keeping the table as it is if it was already published."""
+    spark = rows.sparkSession
+    return read_stored(spark, path, rows.schema) if is_published(spark, path) else store(rows, path)
+
+
+def in_partitions_of(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
+    """The part of a ``stored`` table that lies in the partitions which ``rows`` fall into. No other is read."""
+    touched = collect_bounded(rows.select(partition).distinct(), _MAX_PARTITIONS, "partitions")
+    values = [value for (value,) in touched]
+    return stored.where(F.col(partition).isin(values) | (F.col(partition).isNull() & F.lit(None in values)))
+
+
+def partitioned_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
+    """Rebalancing gives every partition a few large files, rather than a small one from each task."""
+    return rows.hint("rebalance", partition).write.partitionBy(partition)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A plain partitioned table that holds one row per key. It allows one writer at a time.
+    """A plain partitioned table that grows by one row per key. It allows one writer at a time.
+
+    An append reads only the partitions that the new rows fall into, so its cost doesn't grow with the history.
+    A key must always fall into the same partition.
 
     Attributes:
         path: The table's folder.
@@ -64,62 +74,13 @@ class KeyedTable:
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key, which must not be null, isn't there yet."""
-        if not files.exists(rows.sparkSession, self.path):
-            self._append(rows)
-            return
-        with cached(rows) as rows:
-            self._append(rows.join(self._beside(rows), list(self.key), "left_anti").select(*rows.columns))
-
-    def upsert(self, rows: DataFrame, remember: Mapping[str, str] | None = None) -> None:
-        """Insert the rows, replacing stored ones of the same key, where nulls are equal.
-
-        With ``remember={"a": "b"}``, a row's column ``a`` gets the ``b`` of the row that it replaces.
-        Swapping partitions isn't atomic, so their new content is first staged beside the table.
-        """
         spark = rows.sparkSession
         if not files.exists(spark, self.path):
-            self.replace_partitions(rows)
+            self._append(rows)
             return
-        self.publish_staged(spark)
         with cached(rows) as rows:
-            if rows.isEmpty():
-                return
-            store(self._merged(rows, remember or {}), self._staged)
-        files.write_text(spark, self._pending_note, "not yet published")
-        self.publish_staged(spark)
-
-    def publish_staged(self, spark: SparkSession) -> None:
-        """Finish an upsert that has staged its partitions, as after a stop while they were being swapped."""
-        if files.exists(spark, self._pending_note) and files.measure(spark, self._pending_note).num_bytes:
-            self.replace_partitions(spark.read.parquet(self._staged))
-            files.write_text(spark, self._pending_note, "")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into. Others are left alone."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-
-    @property
-    def _staged(self) -> str:
-        return f"{self.path.rstrip('/')}.staged"
-
-    @property
-    def _pending_note(self) -> str:
-        """A file that has content only from when the partitions are staged whole until they are all swapped."""
-        return f"{self._staged}/_PENDING"
-
-    def _beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        touched = collect_bounded(rows.select(self.partition).distinct(), _MAX_PARTITIONS, "partitions")
-        stored = self.read(rows.sparkSession, rows.schema)
-        return stored.where(F.col(self.partition).isin([value for (value,) in touched]))
-
-    def _merged(self, rows: DataFrame, remember: Mapping[str, str]) -> DataFrame:
-        whole_row, old, new = F.struct(*rows.columns), F.col("old"), F.col("new")
-        stored, incoming = self._beside(rows).select(whole_row.alias("old")), rows.select(whole_row.alias("new"))
-        pairs = stored.join(incoming, [old[name].eqNullSafe(new[name]) for name in self.key], "full")
-        for name, replaced in remember.items():
-            new = new.withField(f"`{name}`", old[replaced])
-        return pairs.select(F.coalesce(new, old).alias("row")).select("row.*")
+            beside = in_partitions_of(self.read(spark, rows.schema), rows, self.partition)
+            self._append(rows.join(beside, list(self.key), "left_anti").select(*rows.columns))
 
     def _append(self, rows: DataFrame) -> None:
         """Under a number of its own, a write doesn't commit the files that a killed one left pending."""
@@ -127,5 +88,4 @@ class KeyedTable:
         writer.save(self.path, mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives every partition a few large files, rather than a small one from each task."""
-        return rows.hint("rebalance", self.partition).write.format(self.file_format).partitionBy(self.partition)
+        return partitioned_writer(rows, self.partition).format(self.file_format)

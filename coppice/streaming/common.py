@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coppice.functions.times import epoch_seconds
 from coppice.runtime import is_single_machine
-from coppice.sources.sinks import KeyedTable
+from coppice.sources.publishing import publish
+from coppice.sources.upserts import RevisedTable
 
 # The column that carries the watermark, if there is one.
 WATERMARKED = "watermarked_at"
@@ -97,17 +98,12 @@ def first_arrivals(stream: DataFrame, key: str, time: str, schedule: Schedule) -
     return timed.withWatermark(WATERMARKED, schedule.max_lateness).dropDuplicatesWithinWatermark([key])
 
 
-def _batch_path(table: str, batch_id: int) -> str:
-    """A micro-batch's own partition of a table. A batch that is run again overwrites just this."""
-    return f"{table}/batch_id={batch_id}"
-
-
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Add one micro-batch to a table, once however often it is retried."""
-    rows.write.parquet(_batch_path(table, batch_id), mode="overwrite")
+    """Add one micro-batch to a table as a partition of its own. A batch that is run again supersedes just that."""
+    publish(rows.sparkSession, f"{table}/batch_id={batch_id}", rows.write.parquet)
 
 
-def start_upserts(aggregate: DataFrame, table: KeyedTable, output_dir: str, schedule: Schedule) -> StreamingQuery:
+def start_upserts(aggregate: DataFrame, table: RevisedTable, output_dir: str, schedule: Schedule) -> StreamingQuery:
     """Keep a streaming aggregate in a table: every micro-batch upserts the rows that it changed."""
 
     def write(changed: DataFrame, _batch_id: int) -> None:

@@ -10,9 +10,11 @@ from coppice.operators.deliveries import ACCEPTED, judge_files, labelled_rows, p
 from coppice.operators.evaluation import gated_accuracy
 from coppice.operators.forest import Forest
 from coppice.runtime import cached
-from coppice.sources.sinks import store
+from coppice.sources.upserts import RevisedTable
 from coppice.spec import TableSpec
-from coppice.streaming.common import Schedule, start_query, write_batch
+from coppice.streaming.common import Schedule, start_query, start_upserts, write_batch
+
+_ACCURACY_BUCKETS = 4
 
 
 def start_file_intake(
@@ -39,17 +41,20 @@ def read_intake_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
     return appended.unionByName(quarantine.select("file_path", "verdict", F.lit(0).alias("rows_appended")))
 
 
+def _accuracy_table(group: str, output_dir: str) -> RevisedTable:
+    return RevisedTable(f"{output_dir}/running_accuracy", key=[group], partition="bucket")
+
+
 def start_running_accuracy(
     rows: DataFrame, model: Forest, spec: TableSpec, group: str, output_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Rewrite ``running_accuracy``, one row per group, after each arrival. The state is three counts per group."""
-
-    def write(figures: DataFrame, _batch_id: int) -> None:
-        store(figures, f"{output_dir}/running_accuracy")
-
-    return start_query(gated_accuracy(rows, spec, model, group), write, output_dir, schedule, "complete")
+    """Keep ``running_accuracy``, one row per group, current after each arrival. The state is three counts per group."""
+    figures = gated_accuracy(rows, spec, model, group)
+    bucketed = figures.withColumn("bucket", F.pmod(F.hash(group), F.lit(_ACCURACY_BUCKETS)))
+    return start_upserts(bucketed, _accuracy_table(group, output_dir), output_dir, schedule)
 
 
-def read_running_accuracy(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_running_accuracy(spark: SparkSession, group: str, output_dir: str, group_type: str = "string") -> DataFrame:
     """The current figures of :func:`start_running_accuracy`."""
-    return spark.read.parquet(f"{output_dir}/running_accuracy")
+    figures = "rows_seen bigint, clean_rows bigint, correct bigint, accuracy double, passed boolean"
+    return _accuracy_table(group, output_dir).read(spark, f"`{group}` {group_type}, {figures}").drop("bucket")

@@ -11,7 +11,7 @@ from coppice.functions.traces import UNKNOWN_TRACE, is_traced
 from coppice.operators.events import BATCH_PREDICTION, PREDICTION
 from coppice.operators.logs import event_id, event_lines, parse_bodies, span_ms
 from coppice.operators.served_answers import daily_mix
-from coppice.sources.sinks import KeyedTable
+from coppice.sources.upserts import RevisedTable
 from coppice.spec import TableSpec
 from coppice.streaming.common import WATERMARKED, Schedule, first_arrivals, start_query, start_upserts, write_batch
 
@@ -26,8 +26,8 @@ def _new_events(lines: DataFrame, spec: TableSpec, name: str, schedule: Schedule
     return parse_bodies(first_arrivals(bodies, "event_id", "logged_at", schedule), spec, [name])
 
 
-def _mix_table(spec: TableSpec, output_dir: str) -> KeyedTable:
-    return KeyedTable(f"{output_dir}/prediction_mix", key=["event_day", spec.label], partition="month")
+def _mix_table(spec: TableSpec, output_dir: str) -> RevisedTable:
+    return RevisedTable(f"{output_dir}/prediction_mix", key=["event_day", spec.label], partition="month")
 
 
 def start_prediction_mix(

@@ -26,7 +26,7 @@ from coppice.runtime import cached
 from coppice.sources.registry import ModelRegistry
 from coppice.sources.responses import parse_answers
 from coppice.sources.service_outputs import ServiceOutputs
-from coppice.sources.sinks import KeyedTable
+from coppice.sources.upserts import RevisedTable
 from coppice.sources.tables import read_table
 from coppice.spec import TableSpec
 from coppice.streaming.common import Schedule, first_arrivals, start_query, start_upserts, write_batch
@@ -133,8 +133,8 @@ def read_scored_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/scored_records").drop("batch_id")
 
 
-def _outcome_table(output_dir: str) -> KeyedTable:
-    return KeyedTable(f"{output_dir}/hourly_outcomes", key=["hour_start", "endpoint"], partition="month")
+def _outcome_table(output_dir: str) -> RevisedTable:
+    return RevisedTable(f"{output_dir}/hourly_outcomes", key=["hour_start", "endpoint"], partition="month")
 
 
 def start_outcome_counts(

@@ -83,6 +83,11 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def lose_the_disk(*_):
+    """Stands in for a file operation that fails."""
+    raise OSError("the disk is gone")
+
+
 def snapshot(folder):
     """Every file below a folder, with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -202,9 +202,9 @@ def test_acceptance_notices_wrong_answers(spark, odd_data, model, answers, faile
 def test_rescoring_touches_only_its_days_and_a_repeat_nothing(calls, model, tmp_path):
     path = tmp_path / "answers"
     rescore(calls, replace(model, model_id=0), FLOWERS, str(path))
-    old_day = snapshot(path / "received_day=2025-03-08")
+    old_day = snapshot(path / "revision=000001/received_day=2025-03-08")
     rescore(calls, model, FLOWERS, str(path), since=date(2025, 3, 9))
-    assert snapshot(path / "received_day=2025-03-08") == old_day != {}
+    assert snapshot(path / "revision=000001/received_day=2025-03-08") == old_day != {}
     everything = snapshot(path)
     rescore(calls, model, FLOWERS, str(path), since=date(2025, 3, 9))
     assert snapshot(path) == everything

@@ -1,12 +1,14 @@
-"""Appends and upserts keep one row per key and leave other partitions alone."""
-
-import shutil
+"""Writes keep one row per key, leave other partitions alone and never destroy what an earlier run left."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from coppice.runtime import small_table
-from coppice.sources.sinks import KeyedTable, store_once
-from tests.support import snapshot, tuples
+from coppice.sources import files
+from coppice.sources.csv_files import write_csv
+from coppice.sources.sinks import KeyedTable, store, store_once
+from coppice.sources.upserts import RevisedTable
+from tests.support import lose_the_disk, snapshot, tuples
 
 SCHEMA = "name string, value int, before int, day int"
 
@@ -16,13 +18,17 @@ def table(tmp_path):
     return KeyedTable(str(tmp_path / "table"), key=["name"], partition="day")
 
 
+def revised(folder):
+    return RevisedTable(str(folder / "table"), key=["name"], partition="day")
+
+
 def rows_of(spark, *rows):
     return small_table(spark, [(name, value, None, day) for name, value, day in rows], SCHEMA)
 
 
-def test_a_table_that_was_never_written_is_empty(spark, table):
-    table.upsert(rows_of(spark))
-    assert tuples(table.read(spark, SCHEMA)) == []
+def test_a_table_that_was_never_written_is_empty(spark, table, tmp_path):
+    revised(tmp_path).upsert(rows_of(spark))
+    assert tuples(table.read(spark, SCHEMA)) == tuples(revised(tmp_path).read(spark, SCHEMA)) == []
 
 
 def test_an_append_keeps_the_rows_that_came_first(spark, table):
@@ -43,9 +49,10 @@ def test_an_append_from_many_tasks_writes_one_file_per_small_partition(spark, ta
     assert len(list(tmp_path.glob("table/day=*/part-*"))) == 2
 
 
-def test_an_upsert_replaces_by_key_also_a_null_one_and_remembers_what_it_replaced(spark, table, tmp_path):
+def test_an_upsert_replaces_by_key_also_a_null_one_and_remembers_what_it_replaced(spark, tmp_path):
+    table, other_day = revised(tmp_path), tmp_path / "table/revision=000001/day=2"
     table.upsert(rows_of(spark, (None, 1, 1), ("", 2, 1), ("kept", 3, 1), ("far", 4, 2)))
-    other_day = snapshot(tmp_path / "table/day=2")
+    untouched = snapshot(other_day)
     table.upsert(rows_of(spark, (None, 5, 1), ("", None, 1), ("new", 6, 1)), remember={"before": "value"})
     assert tuples(table.read(spark, SCHEMA)) == [
         (None, 5, 1, 1),
@@ -54,23 +61,59 @@ def test_an_upsert_replaces_by_key_also_a_null_one_and_remembers_what_it_replace
         ("kept", 3, None, 1),
         ("new", 6, None, 1),
     ]
-    assert snapshot(tmp_path / "table/day=2") == other_day
+    assert snapshot(other_day) == untouched != {}
 
 
-def test_an_upsert_that_stopped_while_swapping_is_finished_by_the_next(spark, table, tmp_path, monkeypatch):
-    def crashing(self, rows):
-        shutil.rmtree(tmp_path / "table/day=1")
-        raise OSError("the disk is gone")
+def test_an_upsert_keeps_the_other_rows_of_the_null_partition(spark, tmp_path):
+    for name in "ab":
+        revised(tmp_path).upsert(rows_of(spark, (name, 1, None)))
+    assert tuples(revised(tmp_path).read(spark, SCHEMA), "name", "day") == [("a", None), ("b", None)]
 
+
+@pytest.mark.parametrize(("failing_step", "changed"), [("move", (1, None)), ("remove", (3, 1))])
+def test_an_interrupted_upsert_counts_wholly_or_not_at_all(spark, tmp_path, monkeypatch, failing_step, changed):
+    table = revised(tmp_path)
     table.upsert(rows_of(spark, ("changed", 1, 1), ("kept", 2, 1)))
     with monkeypatch.context() as patched, pytest.raises(OSError, match="the disk is gone"):
-        patched.setattr(KeyedTable, "replace_partitions", crashing)
+        patched.setattr(files, failing_step, lose_the_disk)
         table.upsert(rows_of(spark, ("changed", 3, 1)), remember={"before": "value"})
-    table.upsert(rows_of(spark, ("new", 4, 1)))
-    assert tuples(table.read(spark, SCHEMA)) == [("changed", 3, 1, 1), ("kept", 2, None, 1), ("new", 4, None, 1)]
+    revised(tmp_path).upsert(rows_of(spark, ("new", 4, 1)))
+    assert tuples(table.read(spark, SCHEMA)) == [("changed", *changed, 1), ("kept", 2, None, 1), ("new", 4, None, 1)]
+
 
+def test_upserts_remove_their_own_outdated_copies_but_not_those_of_an_earlier_run(spark, tmp_path):
+    revised(tmp_path).upsert(rows_of(spark, ("a", 0, 1)))
+    earlier, table = snapshot(tmp_path), revised(tmp_path)
+    for value in (1, 2, 3):
+        table.upsert(rows_of(spark, ("a", value, 1)))
+    assert tuples(table.read(spark, SCHEMA), "name", "value") == [("a", 3)]
+    assert files.list_names(spark, table.path) == ["revision=000001", "revision=000004"]
+    assert earlier.items() <= snapshot(tmp_path).items()
 
-def test_a_half_written_table_is_stored_again_and_a_whole_one_is_not(spark, tmp_path):
+
+def test_a_half_written_table_is_stored_again_and_a_whole_one_is_not(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "table")
-    spark.range(9).write.parquet(path)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="the disk is gone"):
+        patched.setattr(files, "write_text", lose_the_disk)
+        store_once(spark.range(9), path)
     assert [store_once(spark.range(size), path).count() for size in (1, 2)] == [1, 1]
+
+
+def test_a_result_outlives_a_failed_rewrite_and_is_kept_when_it_is_superseded(spark, tmp_path):
+    path = str(tmp_path / "table")
+    first = store(spark.range(3), path)
+    before = snapshot(tmp_path)
+    with pytest.raises(Exception, match="a task broke"):
+        store(first.coalesce(1).select(F.raise_error("a task broke").cast("long").alias("id")), path)
+    assert snapshot(tmp_path) == before
+    assert tuples(store(first.where("id > 1"), path)) == [(2,)]
+    assert spark.read.parquet(str(tmp_path / "_superseded/table/v000001")).count() == 3
+
+
+@pytest.mark.parametrize("write", [store, store_once, write_csv])
+def test_a_folder_that_is_no_earlier_result_is_left_alone(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("the only copy")
+    before = snapshot(tmp_path)
+    with pytest.raises(FileExistsError, match="not an earlier result"):
+        write(spark.range(3), str(tmp_path))
+    assert snapshot(tmp_path) == before

@@ -1,7 +1,6 @@
 """Streaming jobs survive a crash, revise stored rows and don't depend on how rows arrive."""
 
 import os
-import shutil
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -13,14 +12,14 @@ from coppice.queries import streams
 from coppice.queries.expected import expected_sql
 from coppice.queries.inputs import current_model
 from coppice.runtime import shared_folder, small_table
-from coppice.sources.sinks import KeyedTable
+from coppice.sources import files
 from coppice.sources.tables import STREAM_SCHEMAS, read_table, stream_table
 from coppice.spec import FLOWERS
 from coppice.streaming import common, logs, requests
 from coppice.streaming.common import Schedule
 from coppice.streaming.feeding import replay
 from tests.odd_tables import at, record
-from tests.support import assert_matches_sql, snapshot, tuples
+from tests.support import assert_matches_sql, lose_the_disk, snapshot, tuples
 
 EARLY, LATE = datetime(2025, 3, 3, 10), datetime(2026, 3, 3, 10)
 
@@ -58,14 +57,9 @@ def test_a_crash_while_partitions_are_swapped_loses_no_stored_row(spark, tmp_pat
     next_hour = EARLY.replace(hour=11)
     land(spark, tmp_path / "score_requests.parquet", (1, EARLY))
     count_landed(spark, tmp_path)
-
-    def crashing(table, rows):
-        shutil.rmtree(tmp_path / "out/hourly_outcomes/month=2025-03-01")
-        raise OSError("the disk is gone")
-
     land(spark, tmp_path / "score_requests.parquet", (2, next_hour))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="the disk is gone"):
-        patched.setattr(KeyedTable, "replace_partitions", crashing)
+        patched.setattr(files, "move", lose_the_disk)
         count_landed(spark, tmp_path)
     assert count_landed(spark, tmp_path) == [(EARLY, 1), (next_hour, 1)]
 
@@ -76,7 +70,8 @@ def test_a_late_request_revises_its_hour_and_a_late_copy_does_not(spark, tmp_pat
         land(spark, tmp_path / "score_requests.parquet", *calls)
         counts.append(count_landed(spark, tmp_path))
     assert counts == [[(EARLY, 1), (LATE, 1)], [(EARLY, 2), (LATE, 1)], [(EARLY, 2), (LATE, 1)]]
-    assert spark.read.parquet(str(tmp_path / "out/hourly_outcomes")).count() == 2
+    written = tuples(spark.read.parquet(str(tmp_path / "out/hourly_outcomes")), "revision", "hour_start", "ok_requests")
+    assert written == [(1, EARLY, 1), (1, LATE, 1), (2, EARLY, 2)]
 
 
 def test_micro_batches_leave_nothing_in_the_shared_folder(spark, odd_data, tmp_path):
