@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
 
@@ -28,6 +28,12 @@ from coppice.spec import ForestSettings, TableSpec
 
 TREES_PER_GROVE = 25
 
+# A class that fills fewer bins than RARE_BELOW_BINS is rare, and bins are then made so fine that it fills
+# RARE_CLASS_BINS. Each node counts rows per bin and class, and finer bins stop at MAX_COUNTERS of those a feature.
+RARE_BELOW_BINS = 4
+RARE_CLASS_BINS = 16
+MAX_COUNTERS = 4096
+
 _CODE, _VECTOR = "_code", "_features"
 _GROVE_FOLDER = r"grove-(\d+)-of-(\d+)"
 
@@ -148,6 +154,17 @@ def _points(table: DataFrame, spec: TableSpec, classes: Sequence, num_tasks: int
     return pin(ordered.select(vector, F.col(_CODE).alias(_CODE, metadata=nominal)))
 
 
+def bins_for(class_rows: Collection[int], bins: int) -> int:
+    """How many quantile bins a feature needs for classes of these sizes: ``bins``, or more if one of them is rare.
+
+    Trees split only between bins, so at each of its borders a class can lose up to half a bin to its neighbour.
+    """
+    share = min(rows for rows in class_rows if rows) / sum(class_rows)
+    if share * bins >= RARE_BELOW_BINS:
+        return bins
+    return max(bins, min(math.ceil(RARE_CLASS_BINS / share), MAX_COUNTERS // len(class_rows)))
+
+
 def _groves(forest: ForestSettings) -> list[ForestSettings]:
     """The settings of a forest's groves, which depend on nothing but its own."""
     if forest.num_trees < 1:
@@ -179,7 +196,7 @@ def fit_forests(
             rawPredictionCol="",
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
+            maxBins=bins_for(sizes.values(), settings.max_bins),
             seed=settings.seed,
             impurity="gini",
             featureSubsetStrategy="sqrt",

@@ -69,7 +69,8 @@ class ForestSettings:
     Attributes:
         num_trees: The number of trees.
         max_depth: The most splits on a path, up to 30. By default trees grow until no split helps.
-        max_bins: The number of quantile bins between which a feature can be split.
+        max_bins: The number of quantile bins between which a feature can be split. If a class is so rare that it
+            would fill fewer than four, finer bins are used: up to 4,096 divided by the number of classes.
         seed: The seed of the bootstrap samples and feature subsets.
         max_training_rows: The bound on the labelled rows that one forest is fitted on, or ``None`` for no bound.
             Fully grown trees get bigger with every noisy row, and a forest must fit in one process. Of a larger

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from coppice.operators.evaluation import accuracy
-from coppice.operators.fitting import fit_forest
+from coppice.operators.fitting import bins_for, fit_forest
 from coppice.operators.scoring import NoModelError, describe_model, score
 from coppice.plans.training import load_or_train
 from coppice.queries import saved_models
@@ -102,6 +102,24 @@ def test_a_small_class_in_the_tail_of_a_continuous_feature_is_learnt_at_any_size
     assert accuracy(score(large.where("label = 'tail'"), learnt.export(spark)), "label").first().accuracy > 0.95
 
 
+@pytest.mark.parametrize(("low", "high", "seed"), [(0.987, 1, 1), (0.995, 1, 2), (0.402, 0.41, 3)])
+def test_a_class_narrower_than_a_usual_bin_is_told_apart_on_unseen_rows(spark, low, high, seed):
+    rows = spark.range(120_000).withColumns({"size": uniform(seed), "noise": uniform(0)})
+    rows = rows.withColumn("label", F.when(F.col("size").between(low, high), "rare").otherwise("bulk"))
+    learnt = fit_forest(rows.where("id < 40000"), SPEC, ForestSettings(num_trees=10, seed=seed)).export(spark)
+    scored = score(rows.where("id >= 40000"), learnt)
+    for column in ("label", "prediction"):
+        assert accuracy(scored.where(F.col(column) == "rare"), "label").first().accuracy > 0.95
+
+
+def test_only_a_rare_class_makes_the_bins_finer():
+    assert bins_for([50, 50, 0], 64) == bins_for([93, 7], 64) == 64
+    assert bins_for([98, 2], 64) == 800
+    assert bins_for([10**6, 1], 64) == 2048
+    assert bins_for([10] * 1000, 64) == 64
+    assert bins_for([10**6, 1], 5000) == 5000
+
+
 def test_a_rule_that_needs_more_than_ten_levels_is_recovered(spark):
     board = spark.range(5 * 40 * 40).selectExpr("id", "id % 40 AS size", "id div 40 % 40 AS noise")
     board = board.withColumn("label", F.pmod(F.hash("size", "noise"), F.lit(4)))
