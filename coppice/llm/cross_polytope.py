@@ -54,20 +54,23 @@ class HashFamily:
         return np.ascontiguousarray(columns.T)
 
     def buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        """Per row of ``vectors``, the buckets that it probes in one table: its own, then the next most likely."""
-        rows = np.arange(len(vectors))[:, None]
-        names = np.full((len(vectors), 1), vectors.shape[1] << 32 | table, np.int64)
+        """Per row of ``vectors``, the buckets that it probes in one table: its own, then the next most likely.
+
+        Buckets are numbered densely from an offset per vector length, so their names compress well in a shuffle.
+        """
+        rows, base = np.arange(len(vectors))[:, None], 2 * self.width + 1
+        names = np.full((len(vectors), 1), table, np.int64)
         costs = np.zeros((len(vectors), 1), np.float32)
         for number in range(self.hashes):
             rotated = self._rotated(vectors, table, number)
             axes = np.argsort(-np.abs(rotated), axis=1)[:, : self.probes]
             nearest = rotated[rows, axes]
             shortfall = (np.abs(nearest[:, :1]) - np.abs(nearest)) ** 2
-            names = (names[:, :, None] * _MIXER + (2 * axes + (nearest < 0))[:, None, :]).reshape(len(vectors), -1)
+            names = (names[:, :, None] * base + (2 * axes + (nearest < 0))[:, None, :]).reshape(len(vectors), -1)
             costs = (costs[:, :, None] + shortfall[:, None, :]).reshape(len(vectors), -1)
             cheapest = np.argsort(costs, axis=1)[:, : self.probes]
             names, costs = names[rows, cheapest], costs[rows, cheapest]
-        return names
+        return names + np.int64([vectors.shape[1]]) * _MIXER
 
 
 def tune_family(width: int, count: int, threshold: float, miss_rate: float, probes: int, seed: int) -> HashFamily:

@@ -99,15 +99,28 @@ def _hashed(points: DataFrame, families: dict[int, HashFamily]) -> DataFrame:
     return points.select("point", "vector", "weight").mapInArrow(add_buckets, schema)
 
 
-def _candidates(hashed: DataFrame) -> DataFrame:
+def _with_cell_sizes(hashed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``count`` of points in each point's cell. Only the few cells with several need to be looked up."""
+    shared = scratch.table(hashed.groupBy("cell").count().where(F.col("count") > 1))
+    return join_on(hashed, shared, ["cell"], "left").fillna(1, "count")
+
+
+def _buckets_of_cells(sized: DataFrame, buckets: Column) -> DataFrame:
+    """The distinct pairs of ``cell`` and ``bucket``. Those of a lone point are distinct without a shuffle."""
+    lone, shared = (
+        sized.where(kind).select("cell", F.explode(buckets).alias("bucket")) for kind in ("count = 1", "count > 1")
+    )
+    return lone.union(shared.distinct())
+
+
+def _candidates(sized: DataFrame) -> DataFrame:
     """The distinct pairs of cells, each with itself too, of which one probes a home of the other."""
-    homes = hashed.select(F.col("cell").alias("other"), F.explode("homes").alias("bucket")).distinct()
-    probes = hashed.select("cell", F.explode(F.concat("homes", "probes")).alias("bucket")).distinct()
-    met = join_on(probes, homes, ["bucket"])
+    homes = _buckets_of_cells(sized, F.col("homes")).withColumnRenamed("cell", "other")
+    met = join_on(_buckets_of_cells(sized, F.concat("homes", "probes")), homes, ["bucket"])
     return met.select(F.least("cell", "other").alias("a_cell"), F.greatest("cell", "other").alias("b_cell")).distinct()
 
 
-def _blocks(hashed: DataFrame, block_size: int) -> DataFrame:
+def _blocks(sized: DataFrame, block_size: int) -> DataFrame:
     """The points gathered into blocks, each named after its first point and enclosed by a ``ball``.
 
     A ball travels with every candidate pair, so its centre is rounded to bytes. The radius makes up for that.
@@ -126,7 +139,6 @@ def _blocks(hashed: DataFrame, block_size: int) -> DataFrame:
         fields = {"centre": pa.list_(pa.int8()), "norm": pa.float64(), "radius": pa.float64()}
         return pa.array(balls, pa.struct(fields))
 
-    sized = join_on(hashed, hashed.groupBy("cell").count(), ["cell"])
     part = F.pmod(F.xxhash64("point"), F.ceil(F.col("count") / block_size))
     blocks = sized.groupBy("cell", part.alias("part")).agg(
         F.min("point").alias("block"),
@@ -255,9 +267,10 @@ def near_duplicate_vectors(
         usable = rows.where(F.col("point").isNotNull())
         points = usable.groupBy("point").agg(F.first("vector").alias("vector"), F.count("*").alias("weight"))
         hashed = scratch.table(_hashed(points, _families(usable, settings)))
-        blocks = scratch.table(_blocks(hashed, settings.block_size))
+        sized = _with_cell_sizes(hashed, scratch)
+        blocks = scratch.table(_blocks(sized, settings.block_size))
         clustered = scratch.table(_clustered(blocks, settings.threshold))
-        pairs = scratch.table(_close_clusters(_candidates(hashed), clustered, settings.threshold))
+        pairs = scratch.table(_close_clusters(_candidates(sized), clustered, settings.threshold))
         verified = _verified_links(pairs.where(~F.col("all_link")), clustered, blocks, settings.threshold)
         links = scratch.table(verified.union(_proven_links(pairs.where("all_link"), clustered, blocks)))
 
