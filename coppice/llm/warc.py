@@ -43,6 +43,9 @@ _MANIFEST = "manifest-"
 _SEAL = "_COMMITTED"
 _HEADER_BYTES = 512
 
+# The order of the archive: by page, and among the copies of a repeated row by their number.
+_PLACE = (*IDENTITY, "copy")
+
 
 @dataclass(frozen=True)
 class ArchiveSettings:
@@ -61,49 +64,65 @@ class ArchiveSettings:
     date: str = "1970-01-01T00:00:00Z"
 
 
-def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
-    """The identity of every page whose payload an earlier page has too, and that ``original``."""
-    large = index.where(F.col("size") >= min_bytes)
+def _each_once(records: DataFrame, index: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per identity, with its number of ``copies``. Only repeated rows are shuffled to be merged."""
+    repeated = scratch.table(index.where(F.col("copies") > 1).select(*IDENTITY, "copies"))
+    single = join_on(records, repeated, IDENTITY, "left").where(F.col("copies").isNull()).fillna(1, "copies")
+    return single.unionByName(join_on(records, repeated, IDENTITY).dropDuplicates(list(IDENTITY)))
+
+
+def _in_runs(pages: DataFrame, size: Column, shard_bytes: int) -> DataFrame:
+    """Cut each page's ``copies`` into runs that fit in one range. ``copy`` is the number of a run's first."""
+    length = F.greatest(F.floor(shard_bytes / (size + _HEADER_BYTES)), F.ceil(F.col("copies") / MAX_SHARDS))
+    runs = pages.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, length)))
+    return runs.withColumn("copies", F.least(length, F.col("copies") - F.col("copy")))
+
+
+def _revisits(runs: DataFrame, min_bytes: int) -> DataFrame:
+    """The place of every run whose payload an earlier one has too, and that ``original``."""
+    large = runs.where(F.col("size") >= min_bytes)
     first = F.min_by(F.struct(*IDENTITY, "url"), F.struct(F.col("id").isNull(), *IDENTITY))
     originals = large.groupBy("digest").agg(first.alias("original"), F.count("*").alias("count"))
     paired = join_on(large, originals.where(F.col("count") > 1), ["digest"])
-    return paired.where(F.struct(*IDENTITY, "url") != F.col("original")).select(*IDENTITY, "original")
+    is_later = (F.struct(*IDENTITY, "url") != F.col("original")) | (F.col("copy") > 0)
+    return paired.where(is_later).select(*_PLACE, "original")
 
 
-def _range_starts(index: DataFrame, shard_bytes: int) -> list[dict]:
-    """The identity at which each range but the first begins."""
+def _range_starts(runs: DataFrame, shard_bytes: int) -> list[dict]:
+    """The place at which each range but the first begins."""
     size = F.col("size")
-    sized = index.select(*IDENTITY, ((size + _HEADER_BYTES) * F.col("copies")).alias("size"))
-    summed = scan_in_order(sized, [], IDENTITY, end=RunningSum(size), total=Total(size))
+    sized = runs.select(*_PLACE, ((size + _HEADER_BYTES) * F.col("copies")).alias("size"))
+    summed = scan_in_order(sized, [], _PLACE, end=RunningSum(size), total=Total(size))
     range_bytes = F.greatest(F.lit(shard_bytes), F.ceil(F.col("total") / MAX_SHARDS))
     ranges = summed.groupBy(F.floor((F.col("end") - size) / range_bytes).alias("number"))
-    starts = collect_bounded(ranges.agg(F.min(F.struct(*IDENTITY))), MAX_SHARDS, "shards")
+    starts = collect_bounded(ranges.agg(F.min(F.struct(*_PLACE))), MAX_SHARDS, "shards")
     return [start.asDict() for _, start in sorted(starts)[1:]]
 
 
 def _shard(starts: list[dict]) -> Column:
     """How many of the ascending starts are at or before a row, by binary search."""
-    bounds = F.from_json(F.lit(json.dumps(starts)), "array<struct<id: bigint, key: bigint>>")
+    bounds = F.from_json(F.lit(json.dumps(starts)), "array<struct<id: bigint, key: bigint, copy: bigint>>")
     steps = F.lit([2**power for power in range(len(starts).bit_length(), -1, -1)])
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= F.struct(*IDENTITY), passed + step).otherwise(passed)
+        return F.when(F.get(bounds, passed + step - 1) <= F.struct(*_PLACE), passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), advance)
 
 
 def _page_records(rows: Iterable[tuple], settings: ArchiveSettings) -> Iterator[tuple[int | None, bytes]]:
-    """``(page id, record)`` for a range's rows, where a page's note of its original comes before all its copies."""
-    for (page_id, key), same_page in groupby(rows, itemgetter(1, 2)):
-        original, copy = None, 0
-        for *_, url, payload, note in same_page:
-            if note:
-                original = Capture(**note)
-                continue
-            page, copy = Capture(page_id, key, url, copy), copy + 1
+    """``(page id, record)`` for a range's runs, each of which follows the note of its original if it has one."""
+    original = None
+    for _, page_id, key, first_copy, copies, url, payload, note in rows:
+        if note:
+            original = Capture(**note)
+            continue
+        for copy in range(first_copy, first_copy + copies):
+            page = Capture(page_id, key, url, copy)
             yield page_id, page_record(page, payload, original, settings.date)
             if not original and len(payload) >= settings.min_revisit_bytes:
                 original = page
+        original = None
 
 
 def _rolled(shard: int, rows: Iterable[tuple], settings: ArchiveSettings) -> Iterator[tuple[int, int | None, bytes]]:
@@ -169,11 +188,14 @@ def write_archive(
         measured = {"size": F.length("payload").cast("long"), "digest": F.unhex(F.sha2("payload", 256))}
         distinct = records.withColumns(measured).groupBy(*IDENTITY, "url", *measured)
         index = scratch.table(distinct.agg(F.count("*").alias("copies")))
-        starts = _range_starts(index, settings.shard_bytes)
+        runs = _in_runs(index, F.col("size"), settings.shard_bytes)
+        starts = _range_starts(runs, settings.shard_bytes)
+        filled = _in_runs(_each_once(records, index, scratch), measured["size"], settings.shard_bytes)
         # Revisits are sorted in among the pages rather than joined to them, so payloads are shuffled only once.
-        noted = records.unionByName(_revisits(index, settings.min_revisit_bytes), allowMissingColumns=True)
-        ranges = noted.select(_shard(starts).alias("shard"), "*").repartitionById(len(starts) + 1, F.col("shard"))
-        ordered = ranges.sortWithinPartitions(*IDENTITY, F.col("original").isNull())
+        noted = filled.unionByName(_revisits(runs, settings.min_revisit_bytes), allowMissingColumns=True)
+        placed = noted.select(_shard(starts).alias("shard"), *_PLACE, "copies", "url", "payload", "original")
+        ranges = placed.repartitionById(len(starts) + 1, F.col("shard"))
+        ordered = ranges.sortWithinPartitions(*_PLACE, F.col("original").isNull())
         manifest = files.next_numbered(spark, folder, _MANIFEST)
         map_rows(ordered, write_ranges, MANIFEST_SCHEMA).write.json(manifest)
     files.write_text(spark, f"{manifest}/{_SEAL}", "")

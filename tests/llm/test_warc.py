@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,21 @@ def test_every_copy_of_a_repeated_row_has_a_record_of_its_own(spark, tmp_path):
     assert len(set(tuples(records, "record_id"))) == 6
 
 
+def test_the_copies_of_a_hot_row_are_shared_by_many_shards(spark, tmp_path):
+    rows = [(None, None, None), (2, "v", "x" * 100), (3, "w", "x" * 100)] * 500 + [(4, "u", "y" * 100)]
+    manifest = write_archive(spark.createDataFrame(rows, SCHEMA), str(tmp_path), ArchiveSettings(shard_bytes=40_000))
+    assert max(row.n_records for row in manifest.collect()) < 160
+    records = tuples(read_archive(spark, str(tmp_path)), "page_id", "record_type", "refers_to", "record_id")
+    assert len({record_id for *_, record_id in records}) == len(rows)
+    assert Counter(record[:3] for record in records) == {
+        (None, "response", None): 500,
+        (2, "response", None): 1,
+        (2, "revisit", 2): 499,
+        (3, "revisit", 2): 500,
+        (4, "response", None): 1,
+    }
+
+
 def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_path):
     rows = [(n * n - 99, f"https://a.example/{n}", prose(80, n % 3 and n)) for n in range(300)]
     pages = spark.createDataFrame(rows, SCHEMA)
