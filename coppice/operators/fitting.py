@@ -1,7 +1,9 @@
-"""Fitting a random forest with MLlib: Gini splits, bootstrap samples and sqrt(p) features per split.
+"""Fitting a random forest: Gini splits, bootstrap samples and sqrt(p) features per split.
 
-MLlib sends all the trees of a fit to each of its tasks, at every level. Fully grown trees make that the main cost, so
-a forest is grown as several *groves*: independent fits of a few trees each on the same rows, which run side by side.
+MLlib keeps all the trees of a fit on the driver and sends them to each of its tasks, at every level. Fully grown trees
+make that the main cost, so a small table's forest is grown as several *groves*: independent fits of a few trees each
+on the same rows, which run side by side. The trees of a larger table are too big for that. They are grown by
+:mod:`coppice.operators.growing` under the same rules, and kept as a table.
 """
 
 from __future__ import annotations
@@ -10,15 +12,18 @@ import math
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import islice
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import all_finite
-from coppice.operators.forest import Forest, fetch_nodes
+from coppice.operators.forest import Forest, fetch_nodes, fetch_packed, list_nodes
+from coppice.operators.growing import grow_trees
 from coppice.operators.labels import class_code, class_sizes, select_features
 from coppice.operators.split import stratified_sample
 from coppice.runtime import CONCURRENT_JOBS, concurrently, pin
@@ -27,6 +32,8 @@ from coppice.sources.scratch import Scratch
 from coppice.spec import ForestSettings, TableSpec
 
 TREES_PER_GROVE = 25
+MAX_MLLIB_ROWS = 10_000
+MAX_DEPTH = 30
 
 # A class that fills fewer bins than RARE_BELOW_BINS is rare, and bins are then made so fine that it fills
 # RARE_CLASS_BINS. Each node counts rows per bin and class, and finer bins stop at MAX_COUNTERS of those a feature.
@@ -36,14 +43,13 @@ MAX_COUNTERS = 4096
 
 _CODE, _VECTOR = "_code", "_features"
 _GROVE_FOLDER = r"grove-(\d+)-of-(\d+)"
+_PACKED_FOLDER = "packed"
 
 # MLlib adds a task's number to the seed, so the seeds of groves lie far apart.
 _SEED_STRIDE = 1_000_003
 
 # Sending a task's histograms costs about as much as visiting this many points.
 _HISTOGRAM_COST_IN_POINTS = 500
-_MAX_BALANCED_TASKS = 8
-_MAX_POINTS_PER_TASK = 250_000
 
 
 class _Model(RandomForestClassificationModel):
@@ -66,7 +72,7 @@ def _grove_paths(path: str, count: int) -> list[str]:
 
 
 def read_nodes(spark: SparkSession, path: str, features: Sequence[str], classes: Sequence) -> DataFrame:
-    """One row per node of a saved forest, as :meth:`Forest.from_nodes` describes them."""
+    """One row per node of saved groves, as :meth:`Forest.from_nodes` describes them."""
     folders = filter(None, (re.fullmatch(_GROVE_FOLDER, name) for name in files.list_names(spark, path)))
     groves = _grove_paths(path, max((int(folder[2]) for folder in folders), default=1))
     grove_no = F.regexp_extract("_metadata.file_path", rf"{_GROVE_FOLDER}/data/[^/]+$", 1).try_cast("int")
@@ -89,14 +95,33 @@ def read_nodes(spark: SparkSession, path: str, features: Sequence[str], classes:
     )
 
 
+def _read_packed(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(f"{path}/{_PACKED_FOLDER}") if _PACKED_FOLDER in files.list_names(spark, path) else None
+
+
+def read_trees(spark: SparkSession, path: str, features: Sequence[str], classes: Sequence) -> DataFrame:
+    """The ``tree_id`` and the array of ``nodes`` of each tree of a saved forest."""
+    if (packed := _read_packed(spark, path)) is not None:
+        # A listed tree can take many megabytes, so each gets a task, and thus a file, of its own.
+        return list_nodes(packed.repartitionById(packed.count(), F.col("tree_id").cast("int")), features, len(classes))
+    node = F.struct("measure", "threshold", "low_node", "high_node", "shares").alias("node")
+    nodes = F.sort_array(F.collect_list(F.struct("node_no", node)))["node"].alias("nodes")
+    return read_nodes(spark, path, features, classes).groupBy("tree_id").agg(nodes)
+
+
 def read_forest(spark: SparkSession, path: str, features: Sequence[str], classes: Sequence) -> Forest:
     """The trees of a saved forest, ready for scoring."""
+    if (packed := _read_packed(spark, path)) is not None:
+        trees = fetch_packed(packed)
+        if trees["num_trees"].unique().to_pylist() != [len(trees)]:
+            raise ValueError(f"some trees of the forest at {path} are missing")
+        return Forest.from_packed(trees, features, classes)
     return Forest.from_nodes(fetch_nodes(read_nodes(spark, path, features, classes), len(classes)), features, classes)
 
 
 @dataclass(frozen=True)
 class FittedForest:
-    """MLlib's groves together with their label dictionary: a class's code is its position in ``classes``.
+    """MLlib's ``groves`` or a table of ``packed`` trees, and their label dictionary: ``classes`` in code order.
 
     It saw ``sampled_rows`` of a table's ``training_rows``: all of them, unless they exceed the bound of its settings.
     """
@@ -105,21 +130,28 @@ class FittedForest:
     classes: tuple
     training_rows: int
     sampled_rows: int
-    groves: tuple[RandomForestClassificationModel, ...]
+    groves: tuple[RandomForestClassificationModel, ...] = ()
+    packed: DataFrame | None = None
 
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in Gini impurity, averaged over the trees."""
-        summed = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        if self.packed is None:
+            summed = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        else:
+            summed = sum(np.array(own) for _, own in sorted(self.packed.select("tree_id", "importances").collect()))
         return dict(zip(self.features, (summed / (summed.sum() or 1)).tolist(), strict=True))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write every grove in MLlib's format, at or below a ``path`` where there is nothing yet."""
+        """Write the packed trees, or every grove in MLlib's format, at or below a ``path`` that holds nothing yet."""
+        if self.packed is not None:
+            self.packed.withColumn("num_trees", F.lit(self.packed.count())).write.parquet(f"{path}/{_PACKED_FOLDER}")
+            return
         places = dict(zip(_grove_paths(path, len(self.groves)), self.groves, strict=True))
         concurrently(spark, lambda place: places[place].save(place), places)
 
     def export(self, spark: SparkSession, path: str | None = None) -> Forest:
-        """The forest ready for scoring. On the way it is written in MLlib's format, which is kept only at ``path``."""
+        """The forest ready for scoring. On the way it is saved, and that copy is kept only at ``path``."""
         with Scratch(spark) as scratch:
             path = path or scratch.new_path()
             self.save(spark, path)
@@ -129,25 +161,26 @@ class FittedForest:
 def _num_tasks(num_points: int, num_groves: int) -> int:
     """More tasks each visit fewer points but send more histograms; the square root balances the two.
 
-    Every task sends one histogram per node, and fully grown trees gain nodes with the points, so it levels off.
     Groves that grow side by side share that number.
     """
-    balanced = min(math.sqrt(num_points / _HISTOGRAM_COST_IN_POINTS), _MAX_BALANCED_TASKS)
-    balanced /= min(num_groves, CONCURRENT_JOBS)
-    return max(2 ** max(0, round(math.log2(balanced))), math.ceil(num_points / _MAX_POINTS_PER_TASK))
+    balanced = math.sqrt(num_points / _HISTOGRAM_COST_IN_POINTS) / min(num_groves, CONCURRENT_JOBS)
+    return 2 ** max(0, round(math.log2(balanced)))
+
+
+def _coded(table: DataFrame, spec: TableSpec, classes: Sequence) -> DataFrame:
+    code = class_code(classes, spec.label)
+    checked_code = F.when(all_finite(spec.features) & code.isNotNull(), code).otherwise(
+        F.raise_error("every training row needs finite features and a label of the dictionary")
+    )
+    return table.select(*spec.features, checked_code.cast("double").alias(_CODE))
 
 
-def _points(table: DataFrame, spec: TableSpec, classes: Sequence, num_tasks: int) -> DataFrame:
+def _points(coded: DataFrame, spec: TableSpec, classes: Sequence, num_tasks: int) -> DataFrame:
     """The vectors and class codes that MLlib is given.
 
     MLlib draws bootstrap weights by partition and position. Both are made to depend on the rows alone,
     so equal tables give equal forests on any cluster, and a lost executor doesn't change the sample.
     """
-    code = class_code(classes, spec.label)
-    checked_code = F.when(all_finite(spec.features) & code.isNotNull(), code).otherwise(
-        F.raise_error("every training row needs finite features and a label of the dictionary")
-    )
-    coded = table.select(*spec.features, checked_code.cast("double").alias(_CODE))
     ordered = coded.repartition(num_tasks, *coded.columns).sortWithinPartitions(*coded.columns)
     vector = array_to_vector(F.array(*spec.features)).alias(_VECTOR)
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
@@ -167,8 +200,6 @@ def bins_for(class_rows: Collection[int], bins: int) -> int:
 
 def _groves(forest: ForestSettings) -> list[ForestSettings]:
     """The settings of a forest's groves, which depend on nothing but its own."""
-    if forest.num_trees < 1:
-        raise ValueError("a forest needs at least one tree")
     sizes = [min(TREES_PER_GROVE, left) for left in range(forest.num_trees, 0, -TREES_PER_GROVE)]
     return [replace(forest, num_trees=size, seed=forest.seed + n * _SEED_STRIDE) for n, size in enumerate(sizes)]
 
@@ -184,10 +215,19 @@ def fit_forests(
     classes, num_rows = tuple(label for (label,) in sizes), sum(sizes.values())
     if not num_rows:
         raise ValueError("there are no rows to train on")
+    if any(shape.num_trees < 1 for shape in shapes):
+        raise ValueError("a forest needs at least one tree")
+    if any(shape.max_bins < 2 or not 0 <= shape.max_depth <= MAX_DEPTH for shape in shapes):
+        raise ValueError(f"a forest needs at least two bins and a depth from 0 to {MAX_DEPTH}")
     sampled_rows = min(num_rows, shapes[0].max_training_rows or num_rows)
     sample = stratified_sample(select_features(table, spec), spec, sizes, sampled_rows, shapes[0].seed)
+    coded = _coded(sample, spec, classes)
+    shapes = [replace(shape, max_bins=bins_for(sizes.values(), shape.max_bins)) for shape in shapes]
+    if sampled_rows > MAX_MLLIB_ROWS:
+        tables = concurrently(table.sparkSession, partial(grow_trees, coded, sampled_rows, len(classes)), shapes)
+        return [FittedForest(spec.features, classes, num_rows, sampled_rows, packed=trees) for trees in tables]
     plans = [_groves(shape) for shape in shapes]
-    points = _points(sample, spec, classes, _num_tasks(sampled_rows, sum(map(len, plans))))
+    points = _points(coded, spec, classes, _num_tasks(sampled_rows, sum(map(len, plans))))
 
     def grow(settings: ForestSettings) -> RandomForestClassificationModel:
         estimator = _Classifier(
@@ -196,7 +236,7 @@ def fit_forests(
             rawPredictionCol="",
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
-            maxBins=bins_for(sizes.values(), settings.max_bins),
+            maxBins=settings.max_bins,
             seed=settings.seed,
             impurity="gini",
             featureSubsetStrategy="sqrt",

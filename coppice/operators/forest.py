@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coppice.operators.tree_walk import Tree
-from coppice.runtime import fetch_bounded
+from coppice.operators.tree_walk import PACKED_TREE, Tree, as_lists, tree_of_nodes
+from coppice.runtime import TooLargeError, fetch_bounded, schema_with
 
 # What the forests of one job may take up in every process that applies them.
 MAX_MODEL_BYTES = 512 * 2**20
 
+_NODE = "measure string, threshold double, low_node int, high_node int, shares array<double>"
+
 
 @dataclass(frozen=True, eq=False)
 class Forest:
@@ -36,30 +40,61 @@ class Forest:
         ``threshold``, ``low_node`` and ``high_node``; a leaf has only ``shares``, one per class.
         """
         nodes = nodes.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
-        is_leaf, node_no = nodes["measure"].is_null(), nodes["node_no"]
         features = tuple(dict.fromkeys([*features, *nodes["measure"].drop_null().unique().to_pylist()]))
+        borders = [*np.flatnonzero(nodes["node_no"].to_numpy() == 0), len(nodes)]
+        trees = [tree_of_nodes(nodes[start:end], features) for start, end in pairwise(borders)]
+        return cls(features, tuple(classes), trees, model_id)
 
-        feature = pc.index_in(nodes["measure"], pa.array(features, pa.string())).fill_null(0).to_numpy()
-        threshold = nodes["threshold"].fill_null(0.0).to_numpy()
-        children = np.column_stack([pc.if_else(is_leaf, node_no, nodes[side]) for side in ("low_node", "high_node")])
-        shares = np.zeros((len(nodes), len(classes)))
-        leaf_shares = pc.list_flatten(nodes["shares"].filter(is_leaf))
-        shares[is_leaf.to_numpy()] = leaf_shares.to_numpy().reshape(-1, len(classes))
-
-        later_roots = np.flatnonzero(node_no.to_numpy() == 0)[1:]
-        columns = (feature.astype(np.intp), threshold, children.astype(np.intp), shares)
-        per_tree = zip(*(np.split(column, later_roots) for column in columns), strict=True)
-        return cls(features, tuple(classes), [_tree(*arrays) for arrays in per_tree], model_id)
-
-
-def _tree(feature: np.ndarray, threshold: np.ndarray, children: np.ndarray, shares: np.ndarray) -> Tree:
-    level = np.array([0])
-    for depth in range(len(children)):
-        splits = level[children[level, 0] != level]
-        if not len(splits):
-            return Tree(feature, threshold, children, shares, depth)
-        level = children[splits].ravel()
-    raise ValueError("the nodes don't form a tree")
+    @classmethod
+    def from_packed(
+        cls, packed: pa.Table, features: Sequence[str], classes: Sequence, model_id: int | None = None
+    ) -> Forest:
+        """Assemble a forest from one packed tree per ``tree_id``."""
+        packed = packed.sort_by("tree_id")
+        features = tuple(dict.fromkeys([*features, *pc.list_flatten(packed["measures"]).unique().to_pylist()]))
+        trees = [Tree.unpack(row, features, len(classes)) for row in packed.to_struct_array()]
+        return cls(features, tuple(classes), trees, model_id)
+
+
+def pack_trees(trees: DataFrame) -> DataFrame:
+    """Replace each row's array of ``nodes`` by the packed tree, which is a small part of its size."""
+    kept = [name for name in trees.columns if name != "nodes"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(position, 1) for batch in batches for position in range(len(batch))):
+            nodes = pa.Table.from_struct_array(row["nodes"].flatten())
+            measures = nodes["measure"].drop_null().unique().to_pylist()
+            yield pa.record_batch({name: row[name] for name in kept} | tree_of_nodes(nodes, measures).pack(measures))
+
+    return trees.where(F.size("nodes") > 0).mapInArrow(pack, schema_with(trees, kept, PACKED_TREE))
+
+
+def list_nodes(packed: DataFrame, features: Sequence[str], num_classes: int) -> DataFrame:
+    """The ``tree_id`` and the array of ``nodes`` of each packed tree."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            tree = Tree.unpack(row, features, num_classes)
+            is_leaf, low = tree.rule < len(tree.shares), tree.low.astype(np.int32)
+            lengths = pa.array(is_leaf * num_classes, mask=~is_leaf)
+            fields = {
+                "measure": pa.array(features).take(pa.array(tree.feature[tree.rule], mask=is_leaf)),
+                "threshold": pa.array(tree.threshold[tree.rule], mask=is_leaf),
+                "low_node": pa.array(low, mask=is_leaf),
+                "high_node": pa.array(low + 1, mask=is_leaf),
+                "shares": as_lists(tree.shares[tree.rule[is_leaf]].ravel(), lengths),
+            }
+            nodes = as_lists(pa.record_batch(fields).to_struct_array(), pa.array([len(low)]))
+            yield pa.record_batch({"tree_id": [row["tree_id"].as_py()], "nodes": nodes})
+
+    return packed.mapInArrow(unpack, f"tree_id bigint, nodes array<struct<{_NODE}>>")
+
+
+def fetch_packed(packed: DataFrame) -> pa.Table:
+    """Fetch packed trees, or fail if they would take more than ``MAX_MODEL_BYTES``. They are read twice."""
+    if (packed.agg(F.sum("num_bytes")).first()[0] or 0) > MAX_MODEL_BYTES:
+        raise TooLargeError(f"the trees take more than {MAX_MODEL_BYTES:,} bytes; fit on fewer rows or levels")
+    return packed.toArrow()
 
 
 def fetch_nodes(nodes: DataFrame, num_classes: int) -> pa.Table:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import sys
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Sends the walk along with each job, so executors don't need this package installed.
@@ -17,38 +19,137 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Few enough rows for a step's arrays to stay in the processor's cache.
 _ROWS_PER_STEP = 10_000
 _SMALL_TREE = 63
+_LEVELS_PER_SWEEP = 4
 _MAX_CELLS = 2**62
+_TREE_OVERHEAD_BYTES = 1024
+
+# A tree as a row of a table: what it takes up when unpacked, the names that its features count, and its arrays.
+PACKED_TREE = (
+    "num_bytes bigint, measures array<string>, depth bigint, "
+    "rule binary, feature array<bigint>, threshold array<double>, shares array<double>"
+)
+
+
+def low_children(is_split: np.ndarray) -> np.ndarray:
+    """For nodes in level order, each split's low child, which its high child follows. A leaf is its own child."""
+    return np.where(is_split, 2 * np.cumsum(is_split) - 1, np.arange(len(is_split)))
+
+
+def levels_of(is_split: np.ndarray, children: np.ndarray) -> list[np.ndarray]:
+    """The nodes of each level of a tree whose root is node 0."""
+    levels, num_nodes = [np.array([0])], 1
+    while len(splits := levels[-1][is_split[levels[-1]]]):
+        levels.append(children[splits].ravel())
+        if (num_nodes := num_nodes + 2 * len(splits)) > len(children):
+            raise ValueError("the nodes don't form a tree")
+    return levels
+
+
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    whole = np.ascontiguousarray(rows).view(f"V{rows.itemsize * rows.shape[1]}").ravel()
+    _, first, positions = np.unique(whole, return_index=True, return_inverse=True)
+    return rows[first], positions
 
 
 @dataclass(frozen=True, eq=False)
 class Tree:
-    """One array entry per node, the root first. ``children`` holds (low, high); a leaf is its own child."""
+    """Nodes in level order, each with its ``low`` child and the number of its ``rule``, in about six bytes.
 
+    A large tree repeats few rules, so the other arrays have one entry per distinct rule. Those of leaves come first:
+    only they have ``shares``, and their threshold is infinite, which keeps a row where it is.
+    """
+
+    low: np.ndarray
+    rule: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    children: np.ndarray
     shares: np.ndarray
     depth: int
 
+    @classmethod
+    def of(
+        cls, is_split: np.ndarray, children: np.ndarray, feature: np.ndarray, threshold: np.ndarray, shares: np.ndarray
+    ) -> Tree:
+        """The tree with one array entry per node, the root first. ``children`` holds (low, high)."""
+        levels = levels_of(is_split, children)
+        nodes = np.concatenate(levels)
+        is_split, rule = is_split[nodes], np.zeros(len(nodes), np.intp)
+        shares, rule[~is_split] = _distinct(shares[nodes[~is_split]])
+        tests, rule[is_split] = _distinct(np.column_stack([feature, threshold])[nodes[is_split]])
+        feature, threshold = np.concatenate([np.tile([0, np.inf], (len(shares), 1)), tests]).T.copy()
+        return cls._with_rules(rule + is_split * len(shares), feature, threshold, shares, len(levels) - 1)
+
+    @classmethod
+    def _with_rules(
+        cls, rule: np.ndarray, feature: np.ndarray, threshold: np.ndarray, shares: np.ndarray, depth: int
+    ) -> Tree:
+        low = low_children(rule >= len(shares)).astype(np.min_scalar_type(len(rule)))
+        rule = rule.astype(np.min_scalar_type(len(feature)))
+        return cls(low, rule, feature.astype(np.intp), threshold, shares, depth)
+
+    @classmethod
+    def unpack(cls, row: pa.StructScalar, features: Sequence[str], num_classes: int) -> Tree:
+        """The tree in a row with the columns of ``PACKED_TREE``, for a forest with these features."""
+        positions = np.array([features.index(name) for name in row["measures"].as_py()] or [0])
+        feature, threshold, shares = (np.array(row[name].values) for name in ("feature", "threshold", "shares"))
+        rule, depth = np.frombuffer(zlib.decompress(row["rule"].as_py()), "<u4"), row["depth"].as_py()
+        return cls._with_rules(rule, positions[feature], threshold, shares.reshape(-1, num_classes), depth)
+
+    def pack(self, features: Sequence[str]) -> dict[str, Sequence]:
+        """The columns of ``PACKED_TREE``, with one row."""
+        return {
+            "num_bytes": [self.num_bytes],
+            "measures": pa.array([features], pa.list_(pa.string())),
+            "depth": [self.depth],
+            "rule": [zlib.compress(self.rule.astype("<u4").tobytes(), 3)],
+            "feature": [self.feature],
+            "threshold": [self.threshold],
+            "shares": [self.shares.ravel()],
+        }
+
+    @property
+    def num_bytes(self) -> int:
+        """What the tree takes up in memory."""
+        arrays = self.low, self.rule, self.feature, self.threshold, self.shares
+        return _TREE_OVERHEAD_BYTES + sum(array.nbytes for array in arrays)
+
     def leaf_shares(self, columns: np.ndarray) -> np.ndarray:
         """The class shares of the leaf that each row reaches."""
-        leaves = self._select(columns, 0) if len(self.children) <= _SMALL_TREE else self._descend(columns)
-        return self.shares.take(np.broadcast_to(leaves, columns.shape[1]), axis=0)
+        rules = self._select(columns, 0) if len(self.low) <= _SMALL_TREE else self._descend(columns)
+        return self.shares.take(np.broadcast_to(rules, columns.shape[1]), axis=0)
 
     def _select(self, columns: np.ndarray, node: int) -> np.ndarray:
         """Test every split on all rows, which needs no lookups and so is fastest while splits are few."""
-        if self.children[node, 0] == node:
-            return np.int8(node)
-        low, high = (self._select(columns, child) for child in self.children[node])
-        return low + (columns[self.feature[node]] > self.threshold[node]).view(np.int8) * (high - low)
+        rule, child = int(self.rule[node]), int(self.low[node])
+        if child == node:
+            return np.int8(rule)
+        low, high = self._select(columns, child), self._select(columns, child + 1)
+        return low + (columns[self.feature[rule]] > self.threshold[rule]).view(np.int8) * (high - low)
 
     def _descend(self, columns: np.ndarray) -> np.ndarray:
-        """Move all rows down one level at a time, at a cost that depends only on the depth."""
-        rows, starts = np.arange(columns.shape[1]), self.feature * columns.shape[1]
-        values, children, nodes = columns.ravel(), self.children.ravel(), 0
-        for _ in range(self.depth):
-            nodes = children[nodes + nodes + (values[starts[nodes] + rows] > self.threshold[nodes])]
-        return nodes
+        """Move the rows down one level at a time, every few levels leaving behind those that have reached a leaf."""
+        values, rows, starts = columns.ravel(), np.arange(columns.shape[1]), self.feature * columns.shape[1]
+        nodes, rules, reached = np.zeros_like(rows), np.full_like(rows, self.rule[0]), np.empty_like(rows)
+        for level in range(1, self.depth + 1):
+            goes_high = values.take(starts.take(rules) + rows) > self.threshold.take(rules)
+            nodes = (self.low.take(nodes) + goes_high).astype(np.intp)
+            rules = self.rule.take(nodes).astype(np.intp)
+            if level % _LEVELS_PER_SWEEP == 0:
+                reached[rows], moving = rules, np.flatnonzero(rules >= len(self.shares))
+                rows, nodes, rules = rows.take(moving), nodes.take(moving), rules.take(moving)
+        reached[rows] = rules
+        return reached
+
+
+def tree_of_nodes(nodes: pa.Table, features: Sequence[str]) -> Tree:
+    """The tree of one row per node: a split's ``measure``, ``threshold`` and children, or a leaf's ``shares``."""
+    is_split = nodes["measure"].is_valid().to_numpy()
+    feature = pc.index_in(nodes["measure"], pa.array(features, pa.string())).fill_null(0).to_numpy()
+    children = np.column_stack([nodes[side].fill_null(0) for side in ("low_node", "high_node")])
+    leaves = pc.list_flatten(nodes["shares"].filter(~is_split)).to_numpy().reshape(np.count_nonzero(~is_split), -1)
+    shares = np.zeros((len(nodes), leaves.shape[1]))
+    shares[~is_split] = leaves
+    return Tree.of(is_split, children, feature, nodes["threshold"].fill_null(0.0).to_numpy(), shares)
 
 
 def _mean_shares(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:

@@ -72,16 +72,15 @@ class ForestSettings:
         max_bins: The number of quantile bins between which a feature can be split. If a class is so rare that it
             would fill fewer than four, finer bins are used: up to 4,096 divided by the number of classes.
         seed: The seed of the bootstrap samples and feature subsets.
-        max_training_rows: The bound on the labelled rows that one forest is fitted on, or ``None`` for no bound.
-            Fully grown trees get bigger with every noisy row, and a forest must fit in one process. Of a larger
-            table, a seeded sample of exactly this size is drawn that keeps the proportions and every class.
+        max_training_rows: A bound on the labelled rows that one forest is fitted on; by default it sees them all. Of
+            a larger table, a seeded sample of exactly this size is drawn that keeps the proportions and every class.
     """
 
     num_trees: int = 100
     max_depth: int = 30
     max_bins: int = 64
     seed: int = 42
-    max_training_rows: int | None = 1_000_000
+    max_training_rows: int | None = None
 
 
 @dataclass(frozen=True)
