@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.operators.fitting import FittedForest, read_nodes
+from coppice.operators.fitting import FittedForest, read_trees
 from coppice.operators.quality import all_passed, expect_finite, standard_checks, validate
 from coppice.plans.training import Evaluation, train_and_evaluate, train_and_save
 from coppice.runtime import collect_bounded, small_table
@@ -124,6 +124,6 @@ def publish(fitted: FittedForest, registry: ModelRegistry, output_dir: str) -> M
     folder = files.next_numbered(spark, output_dir, "registry-")
     with Scratch(spark) as scratch:
         fitted.save(spark, saved := scratch.new_path())
-        nodes = read_nodes(spark, saved, fitted.features, fitted.classes)
-        registry.with_model(nodes, fitted.features, fitted.classes).write(folder)
+        trees = read_trees(spark, saved, fitted.features, fitted.classes)
+        registry.with_model(trees, fitted.features, fitted.classes).write(folder)
     return ModelRegistry.read(spark, folder)

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators.forest import Forest, fetch_nodes
+from coppice.operators.forest import Forest, fetch_packed, pack_trees
 from coppice.operators.scoring import HEALTHY, UNAVAILABLE, NoModelError
-from coppice.runtime import collect_bounded
+from coppice.runtime import cached, collect_bounded
 from coppice.sources.tables import read_table, table_path
 
 MAX_MODELS = 100_000
@@ -39,16 +39,13 @@ class ModelRegistry:
         """The registry of just the models whose ``model_id`` occurs in ``rows``."""
         return ModelRegistry(self.models.join(rows, "model_id", "left_semi"), self.trees)
 
-    def with_model(self, nodes: DataFrame, features: Sequence[str], classes: Sequence) -> ModelRegistry:
-        """The registry with one more model, given as one row per node, under ids that neither table has used."""
+    def with_model(self, trees: DataFrame, features: Sequence[str], classes: Sequence) -> ModelRegistry:
+        """The registry with one more model, given as ``nodes`` per ``tree_id``, under ids that neither table used."""
         model_ids = self.models.select("model_id").union(self.trees.select("model_id"))
         model_id = F.lit((model_ids.agg(F.max("model_id")).first()[0] or 0) + 1).cast("bigint").alias("model_id")
         first_tree_id = F.lit((self.trees.agg(F.max("tree_id")).first()[0] or 0) + 1).cast("bigint")
-        node = F.struct("measure", "threshold", "low_node", "high_node", "shares").alias("node")
-        trees = nodes.groupBy((first_tree_id + F.col("tree_id")).alias("tree_id")).agg(
-            model_id, F.sort_array(F.collect_list(F.struct("node_no", node)))["node"].alias("nodes")
-        )
-        model = nodes.sparkSession.range(1, numPartitions=1).select(
+        trees = trees.select((first_tree_id + F.col("tree_id")).alias("tree_id"), model_id, "nodes")
+        model = trees.sparkSession.range(1, numPartitions=1).select(
             model_id,
             F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("saved_at"),
             F.lit(list(features)).alias("feature_names"),
@@ -96,11 +93,10 @@ class ModelRegistry:
     def _fetch(self, models: Sequence[Row]) -> list[Forest]:
         """Those of the models that have trees."""
         wanted = self.trees.where(F.col("model_id").isin([model.model_id for model in models]))
-        numbered = wanted.select("model_id", "tree_id", F.posexplode("nodes").alias("node_no", "node"))
-        num_classes = max((len(model.classes) for model in models), default=0)
-        nodes = fetch_nodes(numbered.select("model_id", "tree_id", "node_no", "node.*"), num_classes)
+        with cached(pack_trees(wanted.select("model_id", "tree_id", "nodes"))) as packed:
+            trees = fetch_packed(packed)
         return [
-            Forest.from_nodes(own, model.feature_names, model.classes, model.model_id)
+            Forest.from_packed(own, model.feature_names, model.classes, model.model_id)
             for model in models
-            if len(own := nodes.filter(pc.equal(nodes["model_id"], model.model_id)))
+            if len(own := trees.filter(pc.equal(trees["model_id"], model.model_id)))
         ]

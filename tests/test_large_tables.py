@@ -1,11 +1,18 @@
 """Every job that fits forests takes a large table whole, and keeps the growing trees off the driver."""
 
+from dataclasses import replace
+
 import pytest
 
+from coppice.operators.fitting import fit_forest
+from coppice.operators.scoring import score
+from coppice.plans import release
 from coppice.queries import requests
+from coppice.sources.registry import ModelRegistry
 from coppice.spec import MEASURES, SPECIES
-from tests.large_tables import forbid_mllib, noisy_table
+from tests.large_tables import FEW_TREES, SPEC, forbid_mllib, noisy_table
 from tests.odd_tables import odd_rows, write_tables
+from tests.support import tuples
 
 NUM_ROWS = 30_000
 
@@ -39,3 +46,10 @@ def test_single_requests_are_answered(spark, large_data):
     rows = requests.serve_single_requests(spark, large_data).collect()
     forms = {(row.outcome == "ok", row.species in SPECIES, 1 / 3 <= (row.confidence or 0) <= 1) for row in rows}
     assert forms == {(True, True, True), (False, False, False)}
+
+
+def test_published_trees_answer_as_the_fitted_ones(spark, table, odd_data, tmp_path):
+    fitted = fit_forest(table, SPEC, replace(FEW_TREES, max_bins=256))
+    published = release.publish(fitted, ModelRegistry.read(spark, odd_data), str(tmp_path)).current()
+    answers = [tuples(score(table, model), "id", "probabilities") for model in (published, fitted.export(spark))]
+    assert answers[0] == answers[1]
