@@ -6,7 +6,7 @@ import pytest
 
 from coppice.operators.fitting import fit_forest
 from coppice.operators.scoring import score
-from coppice.plans import release
+from coppice.plans import release, training
 from coppice.queries import requests
 from coppice.sources.registry import ModelRegistry
 from coppice.spec import MEASURES, SPECIES
@@ -48,6 +48,11 @@ def test_single_requests_are_answered(spark, large_data):
     assert forms == {(True, True, True), (False, False, False)}
 
 
+def test_held_out_rows_are_predicted(table):
+    scored = training.fit_with_holdout(table, SPEC, forest=FEW_TREES).predictions()
+    assert 0.9 * 9_000 < scored.where("prediction = label").count() < scored.dropna().count() == 9_000
+
+
 def test_published_trees_answer_as_the_fitted_ones(spark, table, odd_data, tmp_path):
     fitted = fit_forest(table, SPEC, replace(FEW_TREES, max_bins=256))
     published = release.publish(fitted, ModelRegistry.read(spark, odd_data), str(tmp_path)).current()
