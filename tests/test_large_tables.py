@@ -8,9 +8,10 @@ from coppice.operators.fitting import fit_forest
 from coppice.operators.scoring import score
 from coppice.plans import release, training
 from coppice.queries import requests
+from coppice.sources.model_store import load_model
 from coppice.sources.registry import ModelRegistry
-from coppice.spec import MEASURES, SPECIES
-from tests.large_tables import FEW_TREES, SPEC, forbid_mllib, noisy_table
+from coppice.spec import MEASURES, SPECIES, TableSpec
+from tests.large_tables import FEW_TREES, SPEC, forbid_mllib, noisy_table, uniform
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import tuples
 
@@ -58,3 +59,13 @@ def test_published_trees_answer_as_the_fitted_ones(spark, table, odd_data, tmp_p
     published = release.publish(fitted, ModelRegistry.read(spark, odd_data), str(tmp_path)).current()
     answers = [tuples(score(table, model), "id", "probabilities") for model in (published, fitted.export(spark))]
     assert answers[0] == answers[1]
+
+
+def test_a_forest_that_memorises_wide_rows_takes_few_bytes_a_node(spark, tmp_path):
+    spec = TableSpec(tuple(f"x{index}" for index in range(16)), "label")
+    wide = spark.range(NUM_ROWS).withColumns({name: uniform(name) for name in spec.features})
+    wide = wide.withColumn("label", F.col("id") % 10)
+    training.train_and_save(wide, spec, str(tmp_path), FEW_TREES)
+    model = load_model(spark, str(tmp_path))
+    assert all(tree.num_bytes < 10 * len(tree.low) for tree in model.trees)
+    assert score(wide, model).where("prediction = label").count() > 0.8 * NUM_ROWS
