@@ -7,11 +7,14 @@ decoding and grouping stay in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, StructType
@@ -20,15 +23,34 @@ from coppice.functions.numbers import all_finite, as_doubles
 from coppice.operators.forest import Forest
 from coppice.operators.tree_walk import RememberingWalk, as_lists
 
-# What a task may spend on remembering answers, over all its forests.
+# What a task may spend on remembering answers, over all its forests. Those of large forests are worth more.
 _MEMORY_BYTES = 12 * 2**20
+_LARGE_MEMORY_BYTES = 64 * 2**20
+_LARGE_FOREST_BYTES = 2**20
 
 
-def _walks(forests: Sequence[Forest], columns: Sequence[str]) -> list[RememberingWalk]:
-    return [
-        RememberingWalk(forest.trees, [columns.index(name) for name in forest.features], _MEMORY_BYTES // len(forests))
-        for forest in forests
-    ]
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as its walk, also where this package isn't installed."""
+
+    walk: RememberingWalk
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.walk),)
+
+
+def _walk(forest: Forest, columns: Sequence[str], num_forests: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A large forest is broadcast, so that a worker keeps one copy of it, and its answers, from task to task."""
+    inputs = [columns.index(name) for name in forest.features]
+    if sum(tree.num_bytes for tree in forest.trees) < _LARGE_FOREST_BYTES:
+        return RememberingWalk(forest.trees, inputs, _MEMORY_BYTES // num_forests)
+    walk = RememberingWalk(forest.trees, inputs, _LARGE_MEMORY_BYTES // num_forests)
+    shared = SparkSession.active().sparkContext.broadcast(_WithCode(walk))
+    return lambda values: shared.value(values)
+
+
+def _walks(forests: Sequence[Forest], columns: Sequence[str]) -> list[Callable[[np.ndarray], np.ndarray]]:
+    return [_walk(forest, columns, len(forests)) for forest in forests]
 
 
 def probabilities_by(forests: Sequence[Forest], choice: Column, required: Sequence[str]) -> Column:

@@ -3,8 +3,10 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import cloudpickle
 
 from coppice.operators.fitting import fit_forest
+from coppice.operators.inference import _walks
 from coppice.operators.scoring import score
 from coppice.plans import release, training
 from coppice.queries import requests
@@ -69,3 +71,9 @@ def test_a_forest_that_memorises_wide_rows_takes_few_bytes_a_node(spark, tmp_pat
     model = load_model(spark, str(tmp_path))
     assert all(tree.num_bytes < 10 * len(tree.low) for tree in model.trees)
     assert score(wide, model).where("prediction = label").count() > 0.8 * NUM_ROWS
+
+
+def test_a_large_forest_is_not_copied_into_every_task(spark, table):
+    model = fit_forest(table, SPEC, replace(FEW_TREES, num_trees=60)).export(spark)
+    assert len(cloudpickle.dumps(_walks([model], SPEC.features))) < 10_000
+    assert score(table, model).where("prediction = label").count() > 0.98 * NUM_ROWS
