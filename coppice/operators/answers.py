@@ -88,7 +88,8 @@ def with_failure(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
         found = F.struct(record_no.alias("record_no"), field_name.alias("field_name"), message.alias("error_text"))
         return F.when(field_name.isNotNull(), found)
 
-    return with_fields(parsed, F.get(F.array_compact(F.transform("records", culprit)), 0))
+    first = F.get(F.array_compact(F.transform("records", culprit)), 0)
+    return with_fields(parsed, F.when(~has_outcome(OK), first))
 
 
 def _with_response(parsed: DataFrame, features: Sequence[str], answer_json: Column) -> DataFrame:

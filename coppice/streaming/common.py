@@ -25,12 +25,14 @@ from coppice.sources.upserts import RevisedTable
 # The column that carries the watermark, if there is one.
 WATERMARKED = "watermarked_at"
 
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A micro-batch is cached only briefly, and dictionaries of its ids and texts are costly to try and never pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -49,8 +51,8 @@ class Schedule:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    defaults = dict(_STATE_SETTINGS)
+    """Fill in the settings that the session leaves open. A query copies them as it starts."""
+    defaults = dict(_STREAM_SETTINGS)
     if is_single_machine(spark):
         # Streams don't merge small partitions, and Spark's usual 200 would each open a store and write files.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,10 @@ def start_rollout_service(
     def write(batch: DataFrame, _batch_id: int) -> None:
         rollouts = read_table(batch.sparkSession, registry_dir, "rollouts")
         models = ModelRegistry.read(batch.sparkSession, registry_dir).among(rollouts).complete()
-        with cached(prepare(batch.withColumn("breakdown", F.lit(None).cast("string")))) as parsed:
+        batch = batch.withColumn("breakdown", F.lit(None).cast("string"))
+        prepared = prepare(batch)
+        # Only a deployment's own steps, which may have effects, are worth a second copy of the micro-batch.
+        with nullcontext(batch) if prepared is batch else cached(prepared) as parsed:
             with cached(answer_by_rollout(parsed, rollouts, models, spec.label)) as answered:
                 with logging_breakdown(parsed, outputs):
                     answered.count()
@@ -107,8 +111,9 @@ def read_reply_ledger(spark: SparkSession, spec: TableSpec, output_dir: str) ->
     answers = F.when(F.col("status_code") == STATUS_CODES[OK], parse_answers("response_json", spec.label))
     predictions = answers[spec.label].alias(spec.label)
     trace_id = F.when(F.col("event_name") == UNHANDLED_EXCEPTION, F.col("trace_id")).alias("trace_id")
-    return outputs.replies(spark).join(outputs.events(spark), "request_id", "left").select(
-        "request_id", "model_id", "status_code", "event_name", predictions, "request_path", trace_id
+    replies = outputs.replies(spark).select("request_id", "model_id", "status_code", predictions)
+    return replies.join(outputs.events(spark), "request_id", "left").select(
+        "request_id", "model_id", "status_code", "event_name", spec.label, "request_path", trace_id
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from coppice.queries import streams
 from coppice.queries.expected import expected_sql
 from coppice.queries.inputs import current_model
-from coppice.runtime import shared_folder, small_table
+from coppice.runtime import cached, shared_folder, small_table
 from coppice.sources import files
 from coppice.sources.tables import STREAM_SCHEMAS, read_table, stream_table
 from coppice.spec import FLOWERS
@@ -150,3 +150,17 @@ def test_a_limit_on_lateness_frees_the_state_of_the_join(spark, small_data, tmp_
     replay(spark, small_data, ["service_logs", "trace_spans"], output, job, runs=1)
     assert_matches_sql(logs.read_batch_traces(spark, output), small_data, expected_sql("stream_batch_traces"))
     assert all(state.numRowsRemoved for state in started[0].lastProgress.stateOperators)
+
+
+def test_the_rollout_service_keeps_one_plain_copy_of_a_micro_batch(spark, odd_data, tmp_path, monkeypatch):
+    compressed = []
+
+    def noting(rows):
+        compressed.append(rows.sparkSession.conf.get("spark.sql.inMemoryColumnarStorage.compressed"))
+        return cached(rows)
+
+    monkeypatch.setattr(requests, "cached", noting)
+    calls, output_dir = land(spark, tmp_path / "calls", (1, EARLY), (2, LATE)), str(tmp_path / "out")
+    requests.start_rollout_service(calls, odd_data, FLOWERS, output_dir).awaitTermination()
+    assert compressed == ["false"]
+    assert tuples(requests.read_reply_ledger(spark, FLOWERS, output_dir), "request_id") == [(1,), (2,)]
