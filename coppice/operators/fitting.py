@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import threading
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -51,6 +52,9 @@ _SEED_STRIDE = 1_000_003
 # Sending a task's histograms costs about as much as visiting this many points.
 _HISTOGRAM_COST_IN_POINTS = 500
 
+# Groves are grown and saved from the driver's memory, so forests that are fitted side by side share these turns.
+_grove_turns = threading.Semaphore(CONCURRENT_JOBS)
+
 
 class _Model(RandomForestClassificationModel):
     @property
@@ -148,7 +152,12 @@ class FittedForest:
             self.packed.withColumn("num_trees", F.lit(self.packed.count())).write.parquet(f"{path}/{_PACKED_FOLDER}")
             return
         places = dict(zip(_grove_paths(path, len(self.groves)), self.groves, strict=True))
-        concurrently(spark, lambda place: places[place].save(place), places)
+
+        def save_grove(place: str) -> None:
+            with _grove_turns:
+                places[place].save(place)
+
+        concurrently(spark, save_grove, places)
 
     def export(self, spark: SparkSession, path: str | None = None) -> Forest:
         """The forest ready for scoring. On the way it is saved, and that copy is kept only at ``path``."""
@@ -242,7 +251,8 @@ def fit_forests(
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
         )
-        return estimator.fit(points)
+        with _grove_turns:
+            return estimator.fit(points)
 
     grown = iter(concurrently(table.sparkSession, grow, [grove for plan in plans for grove in plan]))
     groves = [tuple(islice(grown, len(plan))) for plan in plans]

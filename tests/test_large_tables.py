@@ -1,15 +1,19 @@
 """Every job that fits forests takes a large table whole, and keeps the growing trees off the driver."""
 
+import threading
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.ml.classification import RandomForestClassifier
 
 from coppice.operators.fitting import fit_forest
 from coppice.operators.inference import _walks
 from coppice.operators.scoring import score
-from coppice.plans import release, training
-from coppice.queries import requests
+from coppice.plans import experiments, per_group, release, training
+from coppice.queries import requests, streams
+from coppice.runtime import CONCURRENT_JOBS, concurrently
 from coppice.sources.model_store import load_model
 from coppice.sources.registry import ModelRegistry
 from coppice.spec import MEASURES, SPECIES, TableSpec
@@ -51,11 +55,64 @@ def test_single_requests_are_answered(spark, large_data):
     assert forms == {(True, True, True), (False, False, False)}
 
 
+def test_a_release_is_fitted_on_all_rows(spark, table, tmp_path):
+    named = table.withColumn("label", F.col("label").cast("string"))
+    outcome = release.release(named, SPEC, str(tmp_path / "model"), str(tmp_path), forest=FEW_TREES)
+    saved = spark.read.parquet(str(tmp_path / "model/v000001/dictionary")).first()
+    assert (outcome.released, outcome.serving_rows, saved.sampled_rows) == (True, NUM_ROWS, NUM_ROWS)
+
+
 def test_held_out_rows_are_predicted(table):
     scored = training.fit_with_holdout(table, SPEC, forest=FEW_TREES).predictions()
     assert 0.9 * 9_000 < scored.where("prediction = label").count() < scored.dropna().count() == 9_000
 
 
+def test_a_learning_curve_reaches_the_whole_training_side(table):
+    steps = experiments.learning_curve(table, SPEC, num_steps=2, forest=FEW_TREES).collect()
+    assert [(step.train_rows, step.accuracy > 0.9) for step in steps] == [(10_500, True), (21_000, True)]
+
+
+def test_a_warm_start_answers_as_the_cold_one(spark, table, tmp_path):
+    cold, warm = (training.load_or_train(spark, str(tmp_path), lambda: table, SPEC, FEW_TREES) for _ in range(2))
+    assert (cold.action, warm.action) == ("trained", "loaded")
+    assert tuples(score(table, cold.model)) == tuples(score(table, warm.model))
+
+
+def test_a_fresh_model_is_accepted(spark, large_data):
+    assert tuples(requests.scoring_acceptance(spark, large_data), "failures") == [(0,)] * 7
+
+
+def test_batches_are_answered(spark, large_data):
+    rows = requests.serve_batch_requests(spark, large_data).where("outcome = 'ok'").collect()
+    assert any(row.batch_size for row in rows) and all(len(row.species) == row.batch_size for row in rows)
+    assert all(1 / 3 <= confidence <= 1 for row in rows for confidence in row.confidences)
+
+
+def test_a_stream_is_answered_before_and_after_a_restart(spark, large_data):
+    rows = streams.serve_request_stream(spark, large_data).collect()
+    assert any(row.answers for row in rows) and len(rows) == len({row.request_id for row in rows})
+    assert all(1 / 3 <= confidence <= 1 for row in rows for confidence in row.confidences)
+
+
+def test_every_fold_is_predicted(table):
+    scored = experiments.cross_validate(table, SPEC, forest=FEW_TREES)
+    assert 0.9 * NUM_ROWS < scored.where("prediction = label").count() < scored.dropna().count() == NUM_ROWS
+
+
+def test_small_forests_fitted_side_by_side_take_turns_on_the_driver(spark, monkeypatch):
+    running, seen = set(), []
+
+    def fit(*_):
+        running.add(threading.get_ident())
+        time.sleep(0.5)
+        seen.append(len(running))
+        running.remove(threading.get_ident())
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit)
+    concurrently(spark, lambda num_rows: fit_forest(noisy_table(spark, num_rows), SPEC), [50, 60, 70])
+    assert len(seen) == 12 and max(seen) <= CONCURRENT_JOBS
+
+
 def test_published_trees_answer_as_the_fitted_ones(spark, table, odd_data, tmp_path):
     fitted = fit_forest(table, SPEC, replace(FEW_TREES, max_bins=256))
     published = release.publish(fitted, ModelRegistry.read(spark, odd_data), str(tmp_path)).current()
@@ -63,6 +120,17 @@ def test_published_trees_answer_as_the_fitted_ones(spark, table, odd_data, tmp_p
     assert answers[0] == answers[1]
 
 
+def test_the_gate_passes(table, tmp_path):
+    assert tuples(release.evaluate_and_gate(table, SPEC, str(tmp_path), forest=FEW_TREES), "passed") == [(True,)] * 7
+
+
+def test_each_large_group_gets_its_own_forest(table, tmp_path):
+    site = F.col("id") % 2
+    sites = table.withColumns({"site": site, "label": (F.col("label") + site) % 3})
+    summary = per_group.train_per_group(sites, SPEC, "site", str(tmp_path), forest=FEW_TREES)
+    assert tuples(summary, "site", "test_rows", "passed") == [(0, 4_500, True), (1, 4_500, True)]
+
+
 def test_a_forest_that_memorises_wide_rows_takes_few_bytes_a_node(spark, tmp_path):
     spec = TableSpec(tuple(f"x{index}" for index in range(16)), "label")
     wide = spark.range(NUM_ROWS).withColumns({name: uniform(name) for name in spec.features})
