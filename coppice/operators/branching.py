@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import cloudpickle
@@ -17,6 +17,10 @@ UNSPLIT = -1
 # A decrease in impurity below this is a rounding error.
 _MIN_GAIN = 1e-15
 _MAX_SLOTS_PER_KEY = 16
+_MAX_COUNTERS_PER_KEY = 2
+
+# Dropping the points that have reached a leaf copies all the others, so it waits until they are this share.
+_MAX_IDLE_SHARE = 0.2
 
 
 def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,7 +32,7 @@ def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     present[keys] = True
     distinct = np.flatnonzero(present)
     positions[distinct] = np.arange(len(distinct))
-    return distinct, positions[keys]
+    return distinct, positions.take(keys)
 
 
 def purity(counts: np.ndarray) -> np.ndarray:
@@ -57,19 +61,25 @@ class Points:
         """The points at the ``wanted`` nodes of their level."""
         if wanted.all():
             return self
-        rows = np.flatnonzero(wanted[self.nodes])
-        return Points(self.bins, self.starts[rows], self.labels[rows], self.weights[rows], self.nodes[rows])
+        rows = np.flatnonzero(wanted.take(self.nodes))
+        return Points(self.bins, *(own.take(rows) for own in (self.starts, self.labels, self.weights, self.nodes)))
 
     def bins_of(self, feature: np.ndarray) -> np.ndarray:
         """Each point's bin in the feature that is given for its node."""
-        return self.bins.take(self.starts + feature[self.nodes])
+        places = feature.take(self.nodes)
+        places += self.starts
+        return self.bins.take(places)
+
+    def moved(self, feature: np.ndarray, cut: np.ndarray, targets: np.ndarray) -> Points:
+        """The points after one test each. ``targets`` has a row per node: where its low and its high points go."""
+        sides = self.nodes + self.nodes
+        sides += self.bins_of(feature) > cut.astype(self.bins.dtype).take(self.nodes)
+        return replace(self, nodes=targets.take(sides))
 
     def below(self, feature: np.ndarray, cut: np.ndarray) -> Points:
         """The points one level down, where the children of the i-th split are the nodes 2i and 2i + 1."""
         is_split = feature != UNSPLIT
-        own, low = self.where(is_split), 2 * np.cumsum(is_split) - 2
-        nodes = low[own.nodes] + (own.bins_of(feature) > cut[own.nodes])
-        return Points(own.bins, own.starts, own.labels, own.weights, nodes)
+        return self.where(is_split).moved(feature, cut, 2 * np.cumsum(is_split)[:, None] - [2, 1])
 
 
 @dataclass(frozen=True)
@@ -87,24 +97,46 @@ class Splitter:
 
     def keys(self, points: Points, feature: np.ndarray) -> np.ndarray:
         """Each point's node and bin as one number."""
-        return points.nodes * self.num_bins + points.bins_of(feature)
+        keys = points.nodes * self.num_bins
+        keys += points.bins_of(feature)
+        return keys
 
     def by_class(self, slots: np.ndarray, num_slots: int, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The weight in each slot, in one row per class."""
-        return np.bincount(labels * num_slots + slots, weights, self.num_classes * num_slots).reshape(-1, num_slots)
+        counters = labels * num_slots
+        counters += slots
+        return np.bincount(counters, weights, self.num_classes * num_slots).reshape(self.num_classes, num_slots)
+
+    def histogram(self, keys: np.ndarray, labels: np.ndarray, weights: np.ndarray, num_nodes: int) -> tuple:
+        """The distinct keys in order, and their weights by class. Dense keys are counted without ranking them."""
+        num_slots = num_nodes * self.num_bins
+        if num_slots * self.num_classes > _MAX_COUNTERS_PER_KEY * len(keys):
+            keys, slots = ranked(keys)
+            return keys, self.by_class(slots, len(keys), labels, weights)
+        counts = self.by_class(keys, num_slots, labels, weights)
+        keys = np.flatnonzero(counts.sum(axis=0) > 0)
+        return keys, counts.take(keys, axis=1)
+
+    def histograms(self, points: Points, tried: np.ndarray) -> Iterator[tuple]:
+        """The histogram of each try."""
+        return (self.histogram(self.keys(points, own), points.labels, points.weights, len(own)) for own in tried)
 
     def best_splits(self, tried: np.ndarray, tallies: Iterable[Sequence], counts: np.ndarray) -> tuple:
         """The level that lowers impurity most, given the ``(keys, labels, weights)`` of each try."""
+        feature, cut, _ = self._choose(tried, (self.histogram(*tally, counts.shape[1]) for tally in tallies), counts)
+        return feature, cut, counts
+
+    def _choose(self, tried: np.ndarray, histograms: Iterable[tuple], counts: np.ndarray) -> tuple:
+        """The feature, the cut and the low child's counts for the nodes of ``counts``. Later nodes are ignored."""
         feature, cut = np.full(counts.shape[1], UNSPLIT), np.zeros(counts.shape[1], np.int32)
-        best = purity(counts) + _MIN_GAIN * counts.sum(axis=0)
-        for candidate, (keys, labels, weights) in zip(tried, tallies, strict=True):
-            if not len(keys):
+        best, low_counts = purity(counts) + _MIN_GAIN * counts.sum(axis=0), np.zeros_like(counts)
+        for candidate, (keys, low) in zip(tried, histograms, strict=True):
+            if not (num_keys := np.searchsorted(keys, len(feature) * self.num_bins)):
                 break
-            keys, slots = ranked(keys)
-            nodes, bins = np.divmod(keys, self.num_bins)
-            first = np.flatnonzero(np.diff(nodes, prepend=-1))
+            keys, low = keys[:num_keys], low[:, :num_keys]
+            nodes = keys // self.num_bins
+            first = np.flatnonzero(np.diff(nodes, prepend=-1) > 0)
             own, lengths = nodes[first], np.diff(first, append=len(keys))
-            low = self.by_class(slots, len(keys), labels, weights)
             low[:, first[1:]] -= counts[:, own[:-1]]
             np.cumsum(low, axis=1, out=low)
             scores = purity(low) + purity(np.repeat(counts[:, own], lengths, axis=1) - low)
@@ -113,20 +145,37 @@ class Splitter:
             peaks = np.flatnonzero(scores == np.repeat(np.maximum.reduceat(scores, first), lengths))
             peaks = peaks[np.searchsorted(peaks, first)]
             peaks = peaks[scores[peaks] > best[own]]
-            won = nodes[peaks]
-            best[won], feature[won], cut[won] = scores[peaks], candidate[won], (bins[peaks] + bins[peaks + 1] - 1) // 2
+            won, middle = nodes[peaks], (keys[peaks] + keys[peaks + 1] - 1) // 2 % self.num_bins
+            best[won], feature[won], cut[won], low_counts[:, won] = scores[peaks], candidate[won], middle, low[:, peaks]
         feature[np.count_nonzero(counts, axis=0) < 2] = UNSPLIT
-        return feature, cut, counts
+        return feature, cut, low_counts
 
     def grow(self, points: Points, depth: int, draw: np.random.Generator) -> list[tuple]:
-        """All levels of a branch with at most ``depth`` splits on a path."""
-        levels, num_nodes = [], 1
-        while num_nodes:
-            counts = self.by_class(points.nodes, num_nodes, points.labels, points.weights)
-            points = points.where((np.count_nonzero(counts, axis=0) > 1) & (len(levels) < depth))
-            tried = self.tried(draw, num_nodes)
-            tallies = [(self.keys(points, feature), points.labels, points.weights) for feature in tried]
-            feature, cut, _ = level = self.best_splits(tried, tallies, counts)
-            levels.append(level)
-            points, num_nodes = points.below(feature, cut), 2 * np.count_nonzero(feature != UNSPLIT)
+        """All levels of a branch with at most ``depth`` splits on a path.
+
+        Only a level's *open* nodes, which hold several classes, are numbered for the points; the other points idle at
+        one further node. The counts of children follow from their parent's histogram.
+        """
+
+        def open_nodes(counts: np.ndarray) -> np.ndarray:
+            return np.flatnonzero((np.count_nonzero(counts, axis=0) > 1) & (len(levels) < depth))
+
+        levels, counts = [], self.by_class(points.nodes, 1, points.labels, points.weights)
+        opened = open_nodes(counts)
+        while num_nodes := counts.shape[1]:
+            feature, cut = np.full(num_nodes, UNSPLIT), np.zeros(num_nodes, np.int32)
+            levels.append((feature, cut, counts))
+            if not len(opened):
+                break
+            with_idle, parents = np.append(opened, 0), counts[:, opened]
+            tried = self.tried(draw, num_nodes).take(with_idle, axis=1)
+            feature[opened], cut[opened], low = self._choose(tried, self.histograms(points, tried), parents)
+            splits = np.flatnonzero(feature[opened] != UNSPLIT)
+            counts = np.stack([low, parents - low], axis=2)[:, splits].reshape(self.num_classes, -1)
+            opened = open_nodes(counts)
+            targets = np.full((len(with_idle), 2), len(opened))
+            targets[splits[opened // 2], opened % 2] = np.arange(len(opened))
+            points = points.moved(feature[with_idle], cut[with_idle], targets)
+            if np.count_nonzero(points.nodes == len(opened)) > _MAX_IDLE_SHARE * len(points.nodes):
+                points = points.where(np.arange(len(opened) + 1) < len(opened))
         return levels

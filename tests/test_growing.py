@@ -44,6 +44,20 @@ def test_each_node_gets_the_best_split_among_its_tried_features(num_bins):
         assert feature == UNSPLIT or math.isclose(impurity(node, feature, cut), least, abs_tol=1e-9)
 
 
+@pytest.mark.parametrize("num_bins", [4, 256])
+def test_a_branch_tallies_its_points_only_for_the_tried_features(monkeypatch, num_bins):
+    draw, splitter, tallies, by_class = np.random.default_rng(1), Splitter(4, num_bins, 3), [], Splitter.by_class
+    bins = draw.integers(0, num_bins, (3_000, 4), np.uint8)
+    points = Points.at_root(bins, draw.integers(0, 3, 3_000), draw.poisson(1, 3_000))
+    monkeypatch.setattr(Splitter, "by_class", lambda *args: tallies.append(1) or by_class(*args))
+    levels = splitter.grow(points, 12, draw)
+    assert len(levels) > 6 and len(tallies) <= 1 + 2 * len(levels)
+    for feature, cut, counts in levels:
+        assert counts.tolist() == splitter.by_class(points.nodes, len(feature), points.labels, points.weights).tolist()
+        points = points.below(feature, cut)
+    assert not len(points.nodes)
+
+
 def test_trunks_and_branches_make_the_same_kind_of_forest_as_mllib(spark, monkeypatch):
     table, settings = noisy_table(spark, 8_000), ForestSettings(num_trees=20)
     theirs = fit_forest(table.where("id < 4000"), SPEC, settings)
