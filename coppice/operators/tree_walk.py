@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import sys
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ROWS_PER_STEP = 10_000
 _SMALL_TREE = 63
 _LEVELS_PER_SWEEP = 4
+_MIN_MOVING_SHARE = 0.7
 _MAX_CELLS = 2**62
+_WORD_BITS = 63
 _TREE_OVERHEAD_BYTES = 1024
 
 # A tree as a row of a table: what it takes up when unpacked, the names that its features count, and its arrays.
@@ -152,9 +156,74 @@ def tree_of_nodes(nodes: pa.Table, features: Sequence[str]) -> Tree:
     return Tree.of(is_split, children, feature, nodes["threshold"].fill_null(0.0).to_numpy(), shares)
 
 
+def _in_steps(columns: np.ndarray) -> Iterator[np.ndarray]:
+    num_steps = max(1, math.ceil(columns.shape[1] / _ROWS_PER_STEP))
+    return map(np.ascontiguousarray, np.array_split(columns, num_steps, axis=1))
+
+
 def _mean_shares(trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
-    steps = map(np.ascontiguousarray, np.hsplit(columns, range(_ROWS_PER_STEP, columns.shape[1], _ROWS_PER_STEP)))
-    return np.concatenate([sum(tree.leaf_shares(step) for tree in trees) for step in steps]) / len(trees)
+    return np.concatenate([sum(tree.leaf_shares(step) for tree in trees) for step in _in_steps(columns)]) / len(trees)
+
+
+class _WordWalk:
+    """Walks trees with one lookup a level, where a row's cell and a node's number fit into one word together.
+
+    A row's word has a field per feature: its rank among that feature's ``cuts``, below a spare bit. A node's word has
+    its low child above all fields, and in the tested field what makes just the higher ranks carry into the spare bit.
+    """
+
+    def __init__(self, trees: Sequence[Tree], cuts: Sequence[np.ndarray]) -> None:
+        *starts, self._shift = borders = self._borders(cuts)
+        self._trees, self._cuts, self._starts = trees, cuts, starts
+        self._spare_bits = [1 << (end - 1) for end in borders[1:]]
+        self._words = [self._words_of(tree) if len(tree.rule) > _SMALL_TREE else None for tree in trees]
+
+    @staticmethod
+    def _borders(cuts: Sequence[np.ndarray]) -> list[int]:
+        return list(accumulate((len(own).bit_length() + 1 for own in cuts), initial=0))
+
+    @classmethod
+    def suits(cls, trees: Sequence[Tree], cuts: Sequence[np.ndarray]) -> bool:
+        """Whether a word has bits enough for these trees."""
+        return cls._borders(cuts)[-1] + max(len(tree.rule) for tree in trees).bit_length() <= _WORD_BITS
+
+    def _words_of(self, tree: Tree) -> np.ndarray:
+        tests = np.zeros(len(tree.feature), np.int64)
+        for feature, (cuts, start, spare) in enumerate(zip(self._cuts, self._starts, self._spare_bits, strict=True)):
+            own = tree.feature == feature
+            tests[own] = spare - ((np.searchsorted(cuts, tree.threshold[own]) + 1) << start)
+        return (low_children(tree.rule >= len(tree.shares)) << self._shift) | tests.take(tree.rule)
+
+    def _leaves(self, words: np.ndarray, depth: int, cells: np.ndarray) -> np.ndarray:
+        fields = (1 << self._shift) - 1
+        kept, rows = ~fields | sum(self._spare_bits), np.arange(len(cells))
+        nodes, reached = np.zeros_like(rows), np.empty_like(rows)
+        for level in range(1, depth + 1):
+            before, nodes = nodes, words.take(nodes)
+            nodes += cells
+            nodes &= kept
+            # A spare bit that is set carries on into the child's number, which makes it the high one.
+            nodes += fields
+            nodes >>= self._shift
+            if level % _LEVELS_PER_SWEEP == 0 and np.count_nonzero(nodes != before) < _MIN_MOVING_SHARE * len(rows):
+                reached[rows], moving = nodes, np.flatnonzero(nodes != before)
+                rows, nodes, cells = rows.take(moving), nodes.take(moving), cells.take(moving)
+        reached[rows] = nodes
+        return reached
+
+    def _summed_shares(self, columns: np.ndarray) -> np.ndarray:
+        fields = zip(self._cuts, columns, self._starts, strict=True)
+        cells = sum(np.searchsorted(cuts, values) << start for cuts, values, start in fields)
+
+        def shares(tree: Tree, words: np.ndarray | None) -> np.ndarray:
+            if words is None:
+                return tree.leaf_shares(columns)
+            return tree.shares.take(tree.rule.take(self._leaves(words, tree.depth, cells)), axis=0)
+
+        return sum(map(shares, self._trees, self._words))
+
+    def __call__(self, columns: np.ndarray) -> np.ndarray:
+        return np.concatenate(list(map(self._summed_shares, _in_steps(columns)))) / len(self._trees)
 
 
 class RememberingWalk:
@@ -172,7 +241,7 @@ class RememberingWalk:
         # An odd number of slots spreads the cell numbers better.
         self._num_slots = memory_bytes // (8 * (1 + self._num_classes)) | 1
         # Each slot's cell number, or 0, and its answer. They are allocated in the task rather than sent to it.
-        self._cells = self._means = None
+        self._cells = self._means = self._walk = None
 
     def __call__(self, columns: np.ndarray) -> np.ndarray:
         """For each row, whose features must be finite, the mean over all trees of the shares that it reaches."""
@@ -182,12 +251,14 @@ class RememberingWalk:
         if self._cells is None:
             self._cells = np.zeros(self._num_slots, np.int64)
             self._means = np.zeros((self._num_slots, self._num_classes))
+            by_words = _WordWalk.suits(self._trees, self._cuts)
+            self._walk = _WordWalk(self._trees, self._cuts) if by_words else partial(_mean_shares, self._trees)
         cells = np.ones(columns.shape[1], np.int64)
         for cuts, values in zip(self._cuts, columns, strict=True):
             cells = cells * (len(cuts) + 1) + np.searchsorted(cuts, values)
         slots = cells % self._num_slots
         means, unknown = self._means[slots], np.flatnonzero(self._cells[slots] != cells)
-        means[unknown] = _mean_shares(self._trees, columns[:, unknown])
+        means[unknown] = self._walk(columns[:, unknown])
         taken, first = np.unique(slots[unknown], return_index=True)
         self._cells[taken], self._means[taken] = cells[unknown[first]], means[unknown[first]]
         return means

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from coppice.operators.forest import Forest
-from coppice.operators.tree_walk import RememberingWalk
+from coppice.operators.tree_walk import RememberingWalk, Tree
 
 NODE_FIELDS = ("measure", "threshold", "low_node", "high_node", "shares")
 
@@ -52,3 +52,20 @@ def test_every_row_gets_its_own_leaves_however_little_is_remembered(num_features
         rows = [{name: draw.randint(-20, 20) / 4 for name in features} for _ in range(batch_rows)]
         values = np.array([[row[name] for row in rows] for name in columns])
         assert walk(values).tolist() == [walked_by_hand(trees, row) for row in rows]
+
+
+def forest_of(trees, features):
+    nodes = [node | {"tree_id": tree, "node_no": no} for tree, own in enumerate(trees) for no, node in enumerate(own)]
+    return Forest.from_nodes(pa.Table.from_pylist(nodes), features, ["a", "b"])
+
+
+@pytest.mark.parametrize("num_features", [1, 4, 8, 9])
+def test_deep_trees_are_walked_by_words_wherever_a_cell_fits_into_one(monkeypatch, num_features):
+    draw, features = random.Random(7), [f"x{index}" for index in range(num_features)]
+    trees, descents, descend = [random_tree(draw, features, 13) for _ in range(3)], [], Tree._descend
+    monkeypatch.setattr(Tree, "_descend", lambda *args: descents.append(1) or descend(*args))
+    walk = RememberingWalk(forest_of(trees, features).trees, list(range(num_features)), 0)
+    rows = [{name: draw.randint(-20, 20) / 4 for name in features} for _ in range(2_000)]
+    values = np.array([[row[name] for row in rows] for name in features])
+    assert walk(values).tolist() == [walked_by_hand(trees, row) for row in rows]
+    assert bool(descents) == (num_features > 8)
