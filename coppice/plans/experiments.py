@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from coppice.operators.scoring import score_by_model_id
 from coppice.operators.split import fold_sizes, nested_samples, stratified_folds, stratified_split
 from coppice.runtime import concurrently, pin, small_table
 from coppice.sources.model_store import save_model
+from coppice.sources.scratch import Scratch
 from coppice.spec import ForestSettings, Gate, SplitSettings, TableSpec
 
 
@@ -51,12 +53,15 @@ def learning_curve(
     """The hold-out accuracy of forests fitted on nested samples that double up to the whole training side."""
     spark, sides = table.sparkSession, stratified_split(select_features(table, spec), spec, split).pinned()
     sizes = {step: -(-sides.train_rows // 2 ** (num_steps - step)) for step in range(1, num_steps + 1)}
-    samples = pin(nested_samples(sides.train, spec, list(sizes.values()), split.seed))
+    samples = nested_samples(sides.train, spec, list(sizes.values()), split.seed)
 
-    def fit_sample(step: int) -> Forest:
-        return fit_forest(samples.where(F.col("sample_no") <= step), spec, forest).export(spark)
+    def fit_sample(staged: DataFrame, step: int) -> Forest:
+        return fit_forest(staged.where(F.col("sample_no") <= step), spec, forest).export(spark)
 
-    results = count_correct(sides.test, spec.label, concurrently(spark, fit_sample, sizes))
+    # With a folder per step, a fit reads only its own rows, and only their labels to count its classes.
+    with Scratch(spark) as scratch:
+        models = concurrently(spark, partial(fit_sample, scratch.table(samples, "sample_no")), sizes)
+    results = count_correct(sides.test, spec.label, models)
     rows = [
         (step, sizes[step], sides.test_rows, correct, correct / sides.test_rows)
         for step, correct in zip(sizes, results, strict=True)

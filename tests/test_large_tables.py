@@ -73,6 +73,19 @@ def test_a_learning_curve_reaches_the_whole_training_side(table):
     assert [(step.train_rows, step.accuracy > 0.9) for step in steps] == [(10_500, True), (21_000, True)]
 
 
+def test_each_step_of_a_learning_curve_reads_only_its_own_rows(spark, table, monkeypatch):
+    rows_in_files = []
+
+    def fit(sample, *settings):
+        paths = [path for (path,) in sample.select(F.input_file_name()).distinct().collect()]
+        rows_in_files.append(spark.read.parquet(*paths).count())
+        return fit_forest(sample, *settings)
+
+    monkeypatch.setattr(experiments, "fit_forest", fit)
+    experiments.learning_curve(table, SPEC, num_steps=2, forest=FEW_TREES)
+    assert sorted(rows_in_files) == [10_500, 21_000]
+
+
 def test_a_warm_start_answers_as_the_cold_one(spark, table, tmp_path):
     cold, warm = (training.load_or_train(spark, str(tmp_path), lambda: table, SPEC, FEW_TREES) for _ in range(2))
     assert (cold.action, warm.action) == ("trained", "loaded")
