@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coppice.functions.numbers import is_finite
 from coppice.operators.evaluation import accuracy, count_correct
 from coppice.operators.fitting import fit_forest
+from coppice.operators.forest import Forest
 from coppice.operators.gini_tree import grow_tree
 from coppice.operators.labels import class_code
 from coppice.operators.scoring import HEALTH_COLUMNS, model_health, score
@@ -58,11 +59,13 @@ def train_and_save(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse three starts, on an empty, a filled and a half-written model folder, and report on each."""
     folder = run_folder(spark)
-    starts = {"cold": start_up(spark, data_dir, f"{folder}/model")}
-    save_dictionary(spark, starts["cold"].model, f"{folder}/interrupted")
-    starts["warm"], starts["partial"] = concurrently(
-        spark, lambda name: start_up(spark, data_dir, f"{folder}/{name}"), ["model", "interrupted"]
-    )
+    save_dictionary(spark, Forest(SPECIMENS.features, SPECIMENS.classes, trees=()), f"{folder}/interrupted")
+    kinds = {"model": ["cold", "warm"], "interrupted": ["partial"]}
+
+    def start_in_turn(name: str) -> dict[str, training.Startup]:
+        return {kind: start_up(spark, data_dir, f"{folder}/{name}") for kind in kinds[name]}
+
+    starts = {kind: start for own in concurrently(spark, start_in_turn, kinds) for kind, start in own.items()}
     table = clean_specimens(spark, data_dir)
     num_rows, results = table.count(), count_correct(table, "species", [start.model for start in starts.values()])
     reports = [

@@ -14,6 +14,7 @@ from coppice.operators.inference import _walks
 from coppice.operators.scoring import score
 from coppice.plans import experiments, per_group, release, training
 from coppice.queries import requests, streams
+from coppice.queries.training import load_or_train
 from coppice.runtime import CONCURRENT_JOBS, concurrently
 from coppice.sources.model_store import load_model
 from coppice.sources.registry import ModelRegistry
@@ -92,6 +93,18 @@ def test_a_warm_start_answers_as_the_cold_one(spark, table, tmp_path):
     assert tuples(score(table, cold.model)) == tuples(score(table, warm.model))
 
 
+def test_starts_on_different_folders_train_side_by_side(spark, large_data, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def fit(*args):
+        both.wait()
+        return fit_forest(*args)
+
+    monkeypatch.setattr(training, "fit_forest", fit)
+    starts = tuples(load_or_train(spark, large_data), "start_kind", "start_action", "correct")
+    assert starts == [("cold", "trained", NUM_ROWS), ("partial", "trained", NUM_ROWS), ("warm", "loaded", NUM_ROWS)]
+
+
 def test_a_fresh_model_is_accepted(spark, large_data):
     assert tuples(requests.scoring_acceptance(spark, large_data), "failures") == [(0,)] * 7
 
