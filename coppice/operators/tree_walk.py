@@ -230,7 +230,7 @@ class RememberingWalk:
     """Applies one forest to the successive batches of a task. Its features are the columns at ``inputs``.
 
     The thresholds cut the feature space into cells, and all rows of a cell reach the same leaves. A long
-    table fills few cells, so the answers of recent ones are kept and only the other rows walk the trees.
+    table fills few cells, so the answers of recent ones are kept and one row of each other cell walks the trees.
     """
 
     def __init__(self, trees: Sequence[Tree], inputs: list[int], memory_bytes: int) -> None:
@@ -257,10 +257,12 @@ class RememberingWalk:
         for cuts, values in zip(self._cuts, columns, strict=True):
             cells = cells * (len(cuts) + 1) + np.searchsorted(cuts, values)
         slots = cells % self._num_slots
-        means, unknown = self._means[slots], np.flatnonzero(self._cells[slots] != cells)
-        means[unknown] = self._walk(columns[:, unknown])
-        taken, first = np.unique(slots[unknown], return_index=True)
-        self._cells[taken], self._means[taken] = cells[unknown[first]], means[unknown[first]]
+        means, unknown = self._means.take(slots, axis=0), np.flatnonzero(self._cells.take(slots) != cells)
+        new_cells, first, positions = np.unique(cells[unknown], return_index=True, return_inverse=True)
+        new_means = self._walk(columns[:, unknown[first]])
+        means[unknown] = new_means.take(positions, axis=0)
+        taken, kept = np.unique(new_cells % self._num_slots, return_index=True)
+        self._cells[taken], self._means[taken] = new_cells[kept], new_means[kept]
         return means
 
 

@@ -69,3 +69,12 @@ def test_deep_trees_are_walked_by_words_wherever_a_cell_fits_into_one(monkeypatc
     values = np.array([[row[name] for row in rows] for name in features])
     assert walk(values).tolist() == [walked_by_hand(trees, row) for row in rows]
     assert bool(descents) == (num_features > 8)
+
+
+def test_the_rows_of_a_new_cell_are_walked_once_for_their_whole_batch(monkeypatch):
+    trees, walked, leaf_shares = [random_tree(random.Random(8), ["x"], 3)], [], Tree.leaf_shares
+    monkeypatch.setattr(Tree, "leaf_shares", lambda tree, rows: walked.append(rows.shape[1]) or leaf_shares(tree, rows))
+    values = np.linspace(-5, 5, 5_000)
+    means = RememberingWalk(forest_of(trees, ["x"]).trees, [0], 2**20)(values[None])
+    assert means.tolist() == [walked_by_hand(trees, {"x": value}) for value in values]
+    assert 1 < sum(walked) <= 2**3
