@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,36 +35,64 @@ def _heading(event_name: Column) -> list[Column]:
     ]
 
 
-def _success() -> list[Column]:
-    return [latency_ms(F.col("received_at"), F.col("answered_at")).alias("latency_ms"), F.lit(SUCCESS).alias("status")]
+class _Kind(NamedTuple):
+    """Which requests get an event of this kind, its name, and its fields after the heading."""
+
+    applies: Column
+    name: Column
+    fields: dict[str, Column]
+
+
+def _success() -> dict[str, Column]:
+    return {"latency_ms": latency_ms(F.col("received_at"), F.col("answered_at")), "status": F.lit(SUCCESS)}
+
+
+def _prediction() -> _Kind:
+    fields = {"input": F.get("records", 0), "result": F.get("answers", 0), **_success()}
+    return _Kind(is_single() & has_outcome(OK), F.lit(PREDICTION), fields)
+
+
+def _batch(features: Sequence[str]) -> _Kind:
+    model = {"model_type": F.lit(MODEL_TYPE), "feature_count": F.lit(len(features))}
+    fields = {"batch_size": F.col("num_records"), **_success(), **model}
+    return _Kind(~is_single() & has_outcome(OK) & (F.col("num_records") > 0), F.lit(BATCH_PREDICTION), fields)
+
+
+def _error() -> _Kind:
+    name = F.when(is_single(), PREDICTION_ERROR).otherwise(BATCH_PREDICTION_ERROR)
+    fields = {field: F.col(field) for field in ("record_no", "field_name", "error_text")}
+    return _Kind(has_outcome(FAILED), name, fields)
+
+
+def _any_of(*kinds: _Kind) -> _Kind:
+    """Kinds that exclude one another as one, with null for the fields that a request's own kind lacks."""
+    names = dict.fromkeys(name for kind in kinds for name in kind.fields)
+    fields = {
+        name: F.coalesce(*[F.when(kind.applies, kind.fields[name]) for kind in kinds if name in kind.fields])
+        for name in names
+    }
+    event_name = F.coalesce(*[F.when(kind.applies, kind.name) for kind in kinds])
+    return _Kind(event_name.isNotNull(), event_name, fields)
+
+
+def _events(requests: DataFrame, kind: _Kind) -> DataFrame:
+    fields = [value.alias(name) for name, value in kind.fields.items()]
+    return requests.where(kind.applies).select(*_heading(kind.name), *fields)
 
 
 def prediction_events(answered: DataFrame) -> DataFrame:
     """One event per answered single request, with its ``input`` and ``result``."""
-    return answered.where(is_single() & has_outcome(OK)).select(
-        *_heading(F.lit(PREDICTION)),
-        F.get("records", 0).alias("input"),
-        F.get("answers", 0).alias("result"),
-        *_success(),
-    )
+    return _events(answered, _prediction())
 
 
 def batch_events(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     """One event per ok batch that has records, with its size and the model's attributes."""
-    return parsed.where(~is_single() & has_outcome(OK) & (F.col("num_records") > 0)).select(
-        *_heading(F.lit(BATCH_PREDICTION)),
-        F.col("num_records").alias("batch_size"),
-        *_success(),
-        F.lit(MODEL_TYPE).alias("model_type"),
-        F.lit(len(features)).alias("feature_count"),
-    )
+    return _events(parsed, _batch(features))
 
 
 def error_events(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     """One event per failed request, naming its first value that is not finite."""
-    name = F.when(is_single(), PREDICTION_ERROR).otherwise(BATCH_PREDICTION_ERROR)
-    failed = with_failure(parsed.where(has_outcome(FAILED)), features)
-    return failed.select(*_heading(name), "record_no", "field_name", "error_text")
+    return _events(with_failure(parsed, features), _error())
 
 
 def exception_events(requests: DataFrame, error_text: Column) -> DataFrame:
@@ -76,9 +105,5 @@ def exception_events(requests: DataFrame, error_text: Column) -> DataFrame:
 
 
 def all_events(answered: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The events of all answered and failed requests, in one table with null for what a kind lacks."""
-    return (
-        prediction_events(answered)
-        .unionByName(batch_events(answered, features), allowMissingColumns=True)
-        .unionByName(error_events(answered, features), allowMissingColumns=True)
-    )
+    """The events of all answered and failed requests from one pass, with null for what a kind lacks."""
+    return _events(with_failure(answered, features), _any_of(_prediction(), _batch(features), _error()))
