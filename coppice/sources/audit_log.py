@@ -18,10 +18,10 @@ def _as_logged(events: DataFrame) -> DataFrame:
     return events.withColumn("event_time", epoch_seconds(F.col("event_time"))).withColumnsRenamed(_LOGGED_NAMES)
 
 
-def append_events(events: DataFrame, path: str) -> None:
-    """Log the events that aren't logged yet."""
+def append_events(events: DataFrame, path: str, held: bool = False) -> None:
+    """Log the events that aren't logged yet. ``held`` is as in :meth:`KeyedTable.append_new`."""
     dated = events.withColumn("event_day", F.col("event_time").cast("date"))
-    KeyedTable(path, ["request_id", "event"], "event_day", "json").append_new(_as_logged(dated))
+    KeyedTable(path, ["request_id", "event"], "event_day", "json").append_new(_as_logged(dated), held)
 
 
 def read_events(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from coppice.sources.publishing import publish
 from coppice.sources.sinks import KeyedTable, read_stored
 
+_OPENING, _SEPARATOR, _CLOSING = '{"request_id":', ',"response":', "}"
+
 
 def _as_lines(responses: DataFrame, *carried: str) -> DataFrame:
-    line = F.concat(F.lit('{"request_id":'), "request_id", F.lit(',"response":'), "response_json", F.lit("}"))
+    line = F.concat(F.lit(_OPENING), "request_id", F.lit(_SEPARATOR), "response_json", F.lit(_CLOSING))
     return responses.select(line.alias("line"), *carried)
 
 
@@ -32,7 +34,12 @@ def parse_answers(response_json: str, label: str) -> Column:
 
 
 def read_responses(spark: SparkSession, path: str, label: str) -> DataFrame:
-    """``request_id``, ``response_json`` and its ``answers``."""
-    lines = read_stored(spark, path, "request_id bigint, response string", "json")
-    answers = parse_answers("response", label).alias("answers")
-    return lines.select("request_id", F.col("response").alias("response_json"), answers)
+    """``request_id``, ``response_json`` and its ``answers``. A body is cut out of its line, and so parsed only once."""
+    lines = read_stored(spark, path, "value string", "text").where(F.col("value") != "")
+    head = F.substring_index("value", _SEPARATOR, 1)
+    start = F.length(head) + len(_SEPARATOR)
+    responses = lines.select(
+        F.substr(head, F.lit(len(_OPENING) + 1)).try_cast("bigint").alias("request_id"),
+        F.substr("value", start + 1, F.length("value") - start - len(_CLOSING)).alias("response_json"),
+    )
+    return responses.withColumn("answers", parse_answers("response_json", label))

@@ -29,24 +29,24 @@ class ServiceOutputs:
         self, rows: DataFrame, name: str, kind: type[KeyedTable] = KeyedTable, file_format: str = "parquet"
     ) -> None:
         dated = rows.withColumn("received_day", F.col("received_at").cast("date"))
-        kind(f"{self.folder}/{name}", ["request_id"], "received_day", file_format).append_new(dated)
+        kind(f"{self.folder}/{name}", ["request_id"], "received_day", file_format).append_new(dated, held=True)
 
     def record(self, answered: DataFrame) -> None:
         """Add what isn't stored yet about answered requests. They are read several times, so cache or pin them."""
         writes = [
-            lambda: self.log(all_events(answered, self.spec.features)),
+            lambda: self.log(all_events(answered, self.spec.features), held=True),
             lambda: self._append(responses(answered, "received_at"), "responses", ResponseTable, "json"),
             lambda: self._append(unanswered(answered), "quarantine"),
         ]
         concurrently(answered.sparkSession, lambda write: write(), writes)
 
     def record_replies(self, replied: DataFrame) -> None:
-        """Add the status and body of each request that has no reply yet, whatever its outcome."""
+        """Add the status and body of each request that has no reply yet, whatever its outcome. Cache or pin them."""
         self._append(replied.select("request_id", "received_at", "model_id", "status_code", "response_json"), "replies")
 
-    def log(self, events: DataFrame) -> None:
-        """Add the events that aren't in the audit log yet."""
-        append_events(events, f"{self.folder}/audit")
+    def log(self, events: DataFrame, held: bool = False) -> None:
+        """Add the events that aren't in the audit log yet. ``held`` is as in :meth:`KeyedTable.append_new`."""
+        append_events(events, f"{self.folder}/audit", held)
 
     def responses(self, spark: SparkSession) -> DataFrame:
         """The stored ``response_json`` and ``answers`` of the ok requests."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +17,7 @@ from coppice.sources import files
 from coppice.sources.publishing import is_published, publish
 
 _MAX_PARTITIONS = 200_000
+_MAX_BROADCAST_KEYS = 100_000
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
@@ -72,15 +74,23 @@ class KeyedTable:
         """The stored rows; none if nothing has been written yet."""
         return read_stored(spark, self.path, schema, self.file_format)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key, which must not be null, isn't there yet."""
-        spark = rows.sparkSession
+    def append_new(self, rows: DataFrame, held: bool = False) -> None:
+        """Append the rows whose key, which must not be null, isn't there yet.
+
+        They are cached meanwhile, unless they are ``held``: derived from a cached or pinned table. Only keys are
+        shuffled to find the stored ones, and the rows themselves only if those are many.
+        """
+        spark, key = rows.sparkSession, list(self.key)
         if not files.exists(spark, self.path):
             self._append(rows)
             return
-        with cached(rows) as rows:
+        with nullcontext(rows) if held else cached(rows) as rows:
             beside = in_partitions_of(self.read(spark, rows.schema), rows, self.partition)
-            self._append(rows.join(beside, list(self.key), "left_anti").select(*rows.columns))
+            with cached(beside.select(*key).join(rows.select(*key), key, "left_semi")) as stored:
+                if num_stored := stored.count():
+                    repeats = F.broadcast(stored) if num_stored <= _MAX_BROADCAST_KEYS else stored
+                    rows = rows.join(repeats, key, "left_anti").select(*rows.columns)
+                self._append(rows)
 
     def _append(self, rows: DataFrame) -> None:
         """Under a number of its own, a write doesn't commit the files that a killed one left pending."""
