@@ -160,7 +160,9 @@ class FittedForest:
         concurrently(spark, save_grove, places)
 
     def export(self, spark: SparkSession, path: str | None = None) -> Forest:
-        """The forest ready for scoring. On the way it is saved, and that copy is kept only at ``path``."""
+        """The forest ready for scoring. It is saved at ``path``, if any; groves can only be read from a saved copy."""
+        if self.packed is not None and not path:
+            return Forest.from_packed(fetch_packed(self.packed), self.features, self.classes)
         with Scratch(spark) as scratch:
             path = path or scratch.new_path()
             self.save(spark, path)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from coppice.operators.branching import UNSPLIT, Points, Splitter, purity, ranked
+from coppice.operators.branching import UNSPLIT, Points, Splitter, purity
 from coppice.operators.tree_walk import Tree, levels_of, low_children
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,9 +82,10 @@ class Growth:
             for feature, cut, _ in trunk.levels:
                 points = points.below(feature, cut)
             points, depth, tallies = points.where(trunk.is_open), len(trunk.levels), []
-            for feature in self.splitter.tried(self._draw(_TRUNK, tree_id, depth), len(trunk.is_open)):
-                keys, slots = ranked(self.splitter.keys(points, feature) * num_classes + points.labels)
-                tallies.append((_narrow(keys), _narrow(np.bincount(slots, points.weights))))
+            tried = self.splitter.tried(self._draw(_TRUNK, tree_id, depth), len(trunk.is_open))
+            for keys, counts in self.splitter.histograms(points, tried):
+                labels, slots = np.nonzero(counts)
+                tallies.append((_narrow(keys[slots] * num_classes + labels), _narrow(counts[labels, slots])))
             sizes = np.bincount(points.nodes, minlength=len(trunk.is_open))
             yield pa.record_batch(_parcel(tree_id, depth, 0, (sizes, *tallies)))
 

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from coppice.operators.fitting import fit_forest
+from coppice.operators.fitting import FittedForest, fit_forest
 from coppice.operators.inference import _walks
 from coppice.operators.scoring import score
 from coppice.plans import experiments, per_group, release, training
@@ -151,6 +151,13 @@ def test_the_gate_passes(table, tmp_path):
     assert tuples(release.evaluate_and_gate(table, SPEC, str(tmp_path), forest=FEW_TREES), "passed") == [(True,)] * 7
 
 
+def test_a_forest_that_is_only_evaluated_is_not_saved_on_the_way(spark, table, tmp_path, monkeypatch):
+    fitted = fit_forest(table, SPEC, FEW_TREES)
+    saved = fitted.export(spark, str(tmp_path / "forest"))
+    monkeypatch.setattr(FittedForest, "save", lambda *_: pytest.fail("the trees were written only to be read again"))
+    assert tuples(score(table, fitted.export(spark))) == tuples(score(table, saved))
+
+
 def test_each_large_group_gets_its_own_forest(table, tmp_path):
     site = F.col("id") % 2
     sites = table.withColumns({"site": site, "label": (F.col("label") + site) % 3})
