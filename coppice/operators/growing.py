@@ -3,7 +3,8 @@
 Rows are binned, and those that no split can tell apart are counted as one weighted *point*. The few nodes with many
 points, a tree's *trunk*, are split level by level from histograms that Spark sums over all blocks of points. Then the
 points are shuffled to the nodes below the trunk, where one task grows each *branch* to its end, and the branches are
-grouped by tree. Every draw depends on the rows and the seed alone, so equal tables give equal forests on any cluster.
+grouped by tree. A tree that needs no trunk is grown and packed by one task. Every draw depends on the rows and the seed
+alone, so equal tables give equal forests on any cluster.
 """
 
 from __future__ import annotations
@@ -101,8 +102,13 @@ def grow_trees(coded: DataFrame, num_rows: int, num_classes: int, settings: Fore
 
     dealt = blocks.mapInArrow(growth.deal_points, PARCELS)
     num_tasks = max(num_cores, settings.num_trees * num_points // (_BRANCHES_PER_TASK * branch_points))
-    branches = _per_group(dealt, ["tree_id", "depth", "node"], growth.grow_branch, num_tasks)
+    if num_points > branch_points:
+        parts, finish = _per_group(dealt, ["tree_id", "depth", "node"], growth.grow_branch, num_tasks), growth.join_tree
+    else:
+        parts, finish = dealt, growth.grow_tree
     every_tree = coded.sparkSession.range(settings.num_trees, numPartitions=1).selectExpr("id AS tree_id")
-    parts = branches.unionByName(every_tree, allowMissingColumns=True)
+    parts = parts.unionByName(every_tree, allowMissingColumns=True).withColumn("turn", F.col("tree_id").cast("int"))
+    # Trees are dealt to the tasks in turn, because hashing so few keys would leave some tasks with several times more.
+    trees = parts.repartitionById(min(num_tasks, settings.num_trees), "turn").groupBy("turn")
     schema = f"tree_id bigint, importances array<double>, {PACKED_TREE}"
-    return pin(_per_group(parts, ["tree_id"], growth.join_tree, min(num_tasks, settings.num_trees), schema))
+    return pin(trees.applyInArrow(lambda group: finish(group), schema))

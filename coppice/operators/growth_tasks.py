@@ -122,6 +122,11 @@ class Growth:
         feature, cut, counts = _joined(self.splitter.grow(points, self.max_depth - depth, draw), axis=-1)
         return pa.table(_parcel(tree_id, depth, node, (feature.astype(np.int32), _narrow(cut), _narrow(counts))))
 
+    def grow_tree(self, parcels: pa.Table) -> pa.Table:
+        """A tree that is all one branch, or none if its bootstrap sample is empty, packed."""
+        dealt = parcels.drop_null()
+        return self.join_tree(self.grow_branch(dealt) if len(dealt) else parcels)
+
     def join_tree(self, parcels: pa.Table) -> pa.Table:
         """A trunk with its branches, packed. As in MLlib, two leaves of one split that favour one class are merged."""
         tree_id, branches = parcels["tree_id"][0].as_py(), parcels.drop_null()

@@ -97,3 +97,10 @@ def test_a_large_forest_loads_as_it_was_saved_and_only_if_it_is_whole(spark, tmp
     max(parts, key=lambda part: part.stat().st_size).rename(tmp_path / "mislaid")
     with pytest.raises(ValueError, match="missing"):
         load_model(spark, str(tmp_path))
+
+
+def test_tasks_get_equally_many_trees(spark):
+    packed = fit_forest(noisy_table(spark, 12_000), SPEC, ForestSettings(max_depth=2)).packed
+    loads = [count for _, count in packed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 100 and max(loads) - min(loads) <= 1
+    assert len(loads) == min(100, spark.sparkContext.defaultParallelism)
