@@ -50,9 +50,9 @@ class Forest:
         cls, packed: pa.Table, features: Sequence[str], classes: Sequence, model_id: int | None = None
     ) -> Forest:
         """Assemble a forest from one packed tree per ``tree_id``."""
-        packed = packed.sort_by("tree_id")
         features = tuple(dict.fromkeys([*features, *pc.list_flatten(packed["measures"]).unique().to_pylist()]))
-        trees = [Tree.unpack(row, features, len(classes)) for row in packed.to_struct_array()]
+        rows = sorted(packed.to_struct_array(), key=lambda row: row["tree_id"].as_py())
+        trees = [Tree.unpack(row, features, len(classes)) for row in rows]
         return cls(features, tuple(classes), trees, model_id)
 
 

@@ -6,7 +6,7 @@ import math
 import sys
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import accumulate
 
@@ -63,12 +63,23 @@ class Tree:
     only they have ``shares``, and their threshold is infinite, which keeps a row where it is.
     """
 
-    low: np.ndarray
     rule: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     shares: np.ndarray
     depth: int
+    _derived: dict[str, np.ndarray] = field(default_factory=dict, init=False, repr=False)
+
+    @property
+    def low(self) -> np.ndarray:
+        """Two thirds of a tree, but implied by its rules, so it is worked out only where the tree is walked."""
+        if not self._derived:
+            self._derived["low"] = low_children(self.rule >= len(self.shares)).astype(self._node_type)
+        return self._derived["low"]
+
+    @property
+    def _node_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.rule))
 
     @classmethod
     def of(
@@ -87,9 +98,8 @@ class Tree:
     def _with_rules(
         cls, rule: np.ndarray, feature: np.ndarray, threshold: np.ndarray, shares: np.ndarray, depth: int
     ) -> Tree:
-        low = low_children(rule >= len(shares)).astype(np.min_scalar_type(len(rule)))
         rule = rule.astype(np.min_scalar_type(len(feature)))
-        return cls(low, rule, feature.astype(np.intp), threshold, shares, depth)
+        return cls(rule, feature.astype(np.intp), threshold, shares, depth)
 
     @classmethod
     def unpack(cls, row: pa.StructScalar, features: Sequence[str], num_classes: int) -> Tree:
@@ -113,9 +123,9 @@ class Tree:
 
     @property
     def num_bytes(self) -> int:
-        """What the tree takes up in memory."""
-        arrays = self.low, self.rule, self.feature, self.threshold, self.shares
-        return _TREE_OVERHEAD_BYTES + sum(array.nbytes for array in arrays)
+        """What the tree takes up in memory once it has been walked."""
+        arrays = self.rule, self.feature, self.threshold, self.shares
+        return _TREE_OVERHEAD_BYTES + len(self.rule) * self._node_type.itemsize + sum(array.nbytes for array in arrays)
 
     def leaf_shares(self, columns: np.ndarray) -> np.ndarray:
         """The class shares of the leaf that each row reaches."""

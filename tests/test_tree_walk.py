@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from coppice.operators.forest import Forest
 from coppice.operators.tree_walk import RememberingWalk, Tree
@@ -78,3 +79,13 @@ def test_the_rows_of_a_new_cell_are_walked_once_for_their_whole_batch(monkeypatc
     means = RememberingWalk(forest_of(trees, ["x"]).trees, [0], 2**20)(values[None])
     assert means.tolist() == [walked_by_hand(trees, {"x": value}) for value in values]
     assert 1 < sum(walked) <= 2**3
+
+
+def test_a_large_tree_is_held_and_sent_in_two_bytes_a_node():
+    nodes = np.arange(2**18 - 1)
+    children, shares = 2 * nodes[:, None] + [1, 2], np.eye(2)[nodes % 2]
+    tree = Tree.of(nodes < len(nodes) // 2, children, nodes % 64, nodes % 7 / 7, shares)
+    assert tree.num_bytes > 6 * len(nodes)
+    sent, values = cloudpickle.dumps(RememberingWalk([tree], list(range(64)), 0)), np.eye(64)
+    assert len(sent) < 2.5 * len(nodes)
+    assert cloudpickle.loads(sent)(values).tolist() == tree.leaf_shares(values).tolist()
